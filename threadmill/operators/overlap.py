@@ -1,0 +1,49 @@
+"""How much the members of labels overlap, for a vocabulary of labels such as tags."""
+
+from __future__ import annotations
+
+import math
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from threadmill.operators.sizing import shuffle_partitions
+from threadmill.sources.workspace import materialize_measured
+
+
+def overlap_matrix(memberships: DataFrame, label: str, member: str, page_size: int = 1024) -> DataFrame:
+    """One cell for each ordered pair of labels: ``left``, ``right``, both their sizes, and ``shared``.
+
+    A null member puts its label into the matrix without counting. The data is reduced to the non-zero
+    cells first, and members with the same labels are handled once. Only then are the zeros filled in,
+    which takes time by the size of the vocabulary and not of the data. Both steps cut the vocabulary
+    into pages, so no row holds all labels and no task a whole member's or label's cells.
+    """
+    pairs = memberships.select(F.col(label).alias("label"), F.col(member).alias("member")).distinct()
+    labels, counted = materialize_measured(pairs.groupBy("label").agg(F.count("member").alias("size")))
+    pages = max(math.ceil(counted["rows"] / page_size), 1)
+    page = F.pmod(F.xxhash64("label"), F.lit(pages)).cast("int").alias("page")
+    tasks = shuffle_partitions(memberships.sparkSession)
+
+    held = pairs.dropna().groupBy("member", page).agg(F.sort_array(F.collect_list("label")).alias("labels"))
+    tiles = (
+        held.select("member", F.col("labels").alias("lefts"))
+        .join(held, "member")
+        .groupBy("lefts", "page", "labels")
+        .agg(F.count("*").alias("members"))
+    )
+    filled_cells = (
+        tiles.select(F.explode("lefts").alias("left"), "labels", "members")
+        .select("left", F.explode("labels").alias("right"), "members")
+        .groupBy("left", "right")
+        .agg(F.sum("members").alias("shared"))
+    )
+
+    columns = labels.groupBy(page).agg(F.collect_list(F.struct("label", "size")).alias("columns"))
+    strips = labels.toDF("left", "left_size").withColumn("page", F.explode(F.sequence(F.lit(0), F.lit(pages - 1))))
+    cells = (
+        strips.join(columns, "page")
+        .repartition(tasks, "left", "page")
+        .select("left", "left_size", F.inline("columns").alias("right", "right_size"))
+    )
+    return cells.join(filled_cells, ["left", "right"], "left").fillna({"shared": 0})

@@ -1,0 +1,57 @@
+"""How large is a DataFrame? Cheap answers pick a strategy; measured ones guard a broadcast."""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import AtomicType, BinaryType, StringType
+
+MAX_BROADCAST_BYTES = 128 * 2**20
+
+# Spark's rows spend this much on every field, before any text that it points to.
+FIELD_BYTES = 8
+
+
+def size_setting(spark: SparkSession, name: str) -> int:
+    """A setting such as ``64MB``, in bytes."""
+    return spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes(spark.conf.get(name))
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def task_bytes(spark: SparkSession) -> int:
+    """The amount of data that the session wants one task to handle."""
+    return size_setting(spark, "spark.sql.adaptive.advisoryPartitionSizeInBytes")
+
+
+def input_bytes(rows: DataFrame) -> int:
+    """The stored size of everything the frame is computed from. Reads no data."""
+    leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
+    return sum(int(str(leaves.apply(i).computeStats().sizeInBytes())) for i in range(leaves.size()))
+
+
+def skew_sample(rows: DataFrame) -> DataFrame | None:
+    """About one task's worth of the rows, or None if one task could take them all, however skewed."""
+    fraction = task_bytes(rows.sparkSession) / max(input_bytes(rows), 1)
+    return None if fraction >= 1 else rows.sample(fraction=max(fraction, 1e-6), seed=1)
+
+
+def row_bytes(rows: DataFrame) -> Column:
+    """An expression for the approximate uncompressed size of each row."""
+    sizes = [f"{FIELD_BYTES * (len(rows.columns) + 1)}L"]
+    for field in rows.schema:
+        if isinstance(field.dataType, (StringType, BinaryType)):
+            sizes.append(f"coalesce(octet_length(`{field.name}`), 0)")
+        elif not isinstance(field.dataType, AtomicType):
+            sizes.append(f"coalesce(octet_length(to_json(`{field.name}`)), 0)")
+    return F.expr(" + ".join(sizes))
+
+
+def fits_broadcast(rows: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> bool:
+    """Measure whether the rows stay within ``max_bytes``. Larger inputs are turned down unread."""
+    if input_bytes(rows) > max_bytes:
+        return False
+    return (rows.agg(F.sum(row_bytes(rows))).first()[0] or 0) <= max_bytes

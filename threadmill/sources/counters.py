@@ -1,0 +1,41 @@
+"""Row counts that a job gathers on the way, without a pass of their own."""
+
+from __future__ import annotations
+
+from collections.abc import Mapping
+
+from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import functions as F
+
+Report = dict[str, object]
+
+
+class Counters:
+    """Named counts of the rows that meet a condition.
+
+    They are task metrics: a task that runs again after an executor was lost can be counted again.
+    They go into a job's report and never into its data.
+    """
+
+    def __init__(self) -> None:
+        self._watched: list[tuple[Observation, DataFrame, list[Column]]] = []
+
+    def watch(self, rows: DataFrame, conditions: Mapping[str, Column]) -> DataFrame:
+        """The same rows, which are counted by the first action that reads them."""
+        counts = [F.count_if(condition).alias(name) for name, condition in conditions.items()]
+        observation = Observation()
+        self._watched.append((observation, rows, counts))
+        return rows.observe(observation, *counts)
+
+    def watch_values(self, rows: DataFrame, column: str, values) -> DataFrame:
+        """Count the rows for each of some values of a column."""
+        return self.watch(rows, {value: F.col(column) == value for value in values})
+
+    def report(self) -> Report:
+        """All counts. Call it after an action has read each of the watched frames."""
+        report: Report = {}
+        for observation, rows, counts in self._watched:
+            # Spark forgets what it observed in a branch that turned out empty; that one is counted anew.
+            observed = observation._jo.getRow().length() > 0
+            report.update(observation.get if observed else rows.agg(*counts).first().asDict())
+        return report
