@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -18,3 +20,8 @@ def evaluated_once(costly: Column) -> Column:
     Spark copies a projected expression into every filter that it pushes down, but stops at a generator.
     """
     return F.explode(F.array(costly))
+
+
+def constant(value: list | dict, schema: str) -> Column:
+    """A list or map as one literal. ``lit`` would build it from one expression per element."""
+    return F.from_json(F.lit(json.dumps(value)), schema)

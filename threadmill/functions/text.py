@@ -2,14 +2,13 @@
 
 from __future__ import annotations
 
-import json
 import re
 from html.entities import name2codepoint
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from threadmill.functions import ColumnOrName, as_column
+from threadmill.functions import ColumnOrName, as_column, constant
 
 _BLANKS = "".join(map(chr, range(0x21)))
 _LAST_CODE_POINT = 0x10FFFF
@@ -58,7 +57,7 @@ def decode_entities(text: ColumnOrName) -> Column:
 
 
 def _decode_leading_entity(piece: Column) -> Column:
-    by_name = F.from_json(F.lit(json.dumps(name2codepoint)), "map<string,int>")
+    by_name = constant(name2codepoint, "map<string,int>")
     code_point = F.coalesce(
         F.try_element_at(by_name, F.regexp_extract(piece, r"\A&(\w+);", 1)),
         F.regexp_extract(piece, r"\A&#(\d+);", 1).try_cast("int"),

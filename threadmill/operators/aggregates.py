@@ -18,6 +18,22 @@ def count_items(rows: DataFrame, items: Column, item: str, name: str, keys: Sequ
     return count_by(rows.select(*keys, F.explode(items).alias(item)), [*keys, item], name)
 
 
+def count_within_rows(rows: DataFrame, items: str, item: str, name: str) -> DataFrame:
+    """Replace an array column by one row per distinct element, with its count in that array.
+
+    The counts are the lengths of the runs in the sorted array, so they need no shuffle.
+    """
+    others = rows.drop(items).columns
+    ends = "filter(sequence(0, array_size(_sorted)), i -> not get(_sorted, i - 1) <=> get(_sorted, i))"
+    return (
+        rows.select(*others, F.sort_array(items).alias("_sorted"))
+        .selectExpr("*", f"{ends} as _ends")
+        .selectExpr("*", "posexplode_outer(_ends) as (_run, _end)")
+        .where("_run > 0")
+        .select(*others, F.expr("_sorted[_end - 1]").alias(item), F.expr("_end - _ends[_run - 1]").alias(name))
+    )
+
+
 def distinct_values(rows: DataFrame, column: str) -> DataFrame:
     return rows.select(column).dropna().distinct()
 

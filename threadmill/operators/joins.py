@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -58,15 +58,15 @@ def lookup_join(
     side: DataFrame,
     key: str,
     how: str = "inner",
-    hot: HotKeys | None = None,
+    find_hot_keys: Callable[[], HotKeys] | None = None,
     max_broadcast_bytes: int = MAX_BROADCAST_BYTES,
 ) -> DataFrame:
     """Attach a side table's columns. A left join also keeps the rows that have no key.
 
     The side is measured first. If it is small it is broadcast and the rows are not shuffled at all;
-    otherwise the join is a salted shuffle.
+    otherwise the join is a salted shuffle, and only then are the rows' hot keys looked for.
     """
     how = join_type(how, LOOKUP_TYPES)
     if fits_broadcast(side, max_broadcast_bytes):
         return rows.join(F.broadcast(side), key, how)
-    return salted_join(rows, side, key, how, hot)
+    return salted_join(rows, side, key, how, find_hot_keys and find_hot_keys())

@@ -7,7 +7,6 @@ file: choose their number to suit the size of the data.
 
 from __future__ import annotations
 
-import json
 from bisect import bisect_left
 from collections import Counter
 from collections.abc import Iterable
@@ -15,7 +14,7 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from threadmill.functions import ColumnOrName
+from threadmill.functions import ColumnOrName, constant
 from threadmill.functions.hashing import draw_below, seeded_hash
 
 _SAMPLE_KEYS_PER_FILE = 2_000
@@ -25,16 +24,17 @@ _MAX_SAMPLE_KEYS = 1_000_000
 _ROW_BITS = 2**33 - 1
 
 
-def sort_into_files(rows: DataFrame, key: str, files: int) -> DataFrame:
+def sort_into_files(rows: DataFrame, key: str, files: int, sample: DataFrame | None = None) -> DataFrame:
     """Sort by a non-null text key so that the files, read in turn, form one total order.
 
     Equal keys share a file. ``repartitionByRange`` adds a very frequent key on top of a file that is
-    already nearly full; the boundaries here keep the fullest file as small as the ties allow.
+    already nearly full; the boundaries here keep the fullest file as small as the ties allow. They come
+    from a bounded number of keys, drawn from ``sample`` if that is cheaper to compute than the rows.
     """
     _check_file_count(files)
     size = min(files * _SAMPLE_KEYS_PER_FILE, _MAX_SAMPLE_KEYS)
-    sample = rows.select(key, F.rand(1).alias("_draw")).orderBy("_draw").limit(size).collect()
-    starts = balanced_starts((row[0] for row in sample), files)
+    lots = (rows if sample is None else sample).select(key, F.rand(1).alias("_lot"))
+    starts = balanced_starts((row[0] for row in lots.orderBy("_lot").limit(size).collect()), files)
     return _lay_out(rows, _count_up_to(starts, F.col(key)), files, key)
 
 
@@ -63,7 +63,7 @@ def balanced_starts(keys: Iterable[str], files: int) -> list[str]:
 
 def _count_up_to(starts: list[str], key: Column) -> Column:
     """How many of the sorted ``starts`` are at most ``key``, found by binary search."""
-    table = F.from_json(F.lit(json.dumps(starts)), "array<string>")
+    table = constant(starts, "array<string>")
     steps = F.lit([2**bit for bit in range(len(starts).bit_length(), -1, -1)])
 
     def advance(found: Column, step: Column) -> Column:

@@ -14,7 +14,6 @@ A token that stands in a third of all texts thus never brings two of them togeth
 
 from __future__ import annotations
 
-import json
 from dataclasses import dataclass
 from functools import reduce
 from itertools import combinations
@@ -22,7 +21,7 @@ from itertools import combinations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from threadmill.functions import evaluated_once
+from threadmill.functions import constant, evaluated_once
 from threadmill.functions.text import tokens
 from threadmill.operators.aggregates import count_by
 from threadmill.operators.graphs import connected_components
@@ -134,7 +133,7 @@ def _pairs_in_small_blocks(postings: DataFrame) -> DataFrame:
 def _combinations(common: DataFrame, overlap: Overlap) -> DataFrame:
     """File each text that has few common tokens under every ``block`` of ``min_shared`` of them."""
     by_size = [list(combinations(range(size), overlap.min_shared)) for size in range(overlap.max_combined_tokens + 1)]
-    choices = F.from_json(F.lit(json.dumps(by_size)), "array<array<array<int>>>")
+    choices = constant(by_size, "array<array<array<int>>>")
     chosen = ", ".join(f"terms[choice[{place}]]" for place in range(overlap.min_shared))
     return common.select("_doc", "terms", F.explode(F.get(choices, F.size("terms"))).alias("choice")).selectExpr(
         f"concat_ws(' ', {chosen}) as block", "_doc"

@@ -96,6 +96,14 @@ COMMENTS = Entity(
     },
 )
 
+
+def entity_named(name: str) -> Entity:
+    for entity in (USERS, POSTS, COMMENTS):
+        if entity.name == name:
+            return entity
+    raise ValueError(f"unknown entity {name!r}; choose from users, posts, comments")
+
+
 # Values of post_type_id.
 QUESTION = 1
 ANSWER = 2

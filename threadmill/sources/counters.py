@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
@@ -10,6 +10,14 @@ from pyspark.sql import functions as F
 Report = dict[str, object]
 
 
+class JobFailed(RuntimeError):
+    """A job with several outputs failed for some of them. ``report`` says for which."""
+
+    def __init__(self, report: Report) -> None:
+        super().__init__("; ".join(f"{name}: {outcome}" for name, outcome in report.items()))
+        self.report = report
+
+
 class Counters:
     """Named counts of the rows that meet a condition.
 
@@ -27,7 +35,11 @@ class Counters:
         self._watched.append((observation, rows, counts))
         return rows.observe(observation, *counts)
 
-    def watch_values(self, rows: DataFrame, column: str, values) -> DataFrame:
+    def watch_all(self, rows: DataFrame, name: str = "written") -> DataFrame:
+        """Count every row."""
+        return self.watch(rows, {name: F.lit(True)})
+
+    def watch_values(self, rows: DataFrame, column: str, values: Iterable[str]) -> DataFrame:
         """Count the rows for each of some values of a column."""
         return self.watch(rows, {value: F.col(column) == value for value in values})
 

@@ -34,12 +34,10 @@ DUMP_TABLES = {"user_dump": USERS, "post_dump": POSTS, "comment_dump": COMMENTS,
 
 
 def classify_lines(lines: DataFrame, trim: bool = True) -> DataFrame:
-    """Add each line's ``kind`` and, for records, its raw ``attribute_text`` and decoded ``attributes`` map.
+    """Add each line's ``kind`` and, for records, its still encoded ``attribute_text`` and decoded ``attributes`` map.
 
     Works on batches and streams, and needs no schema. ``trim=False`` keeps the padding of values.
     """
-    raw = F.col("attribute_text")
-    decoded = xml.decode_attributes("_values")
     kind = (
         F.when(F.col("attributes").isNotNull(), RECORD)
         .when(trimmed("line").startswith("<row"), MALFORMED)
@@ -47,10 +45,11 @@ def classify_lines(lines: DataFrame, trim: bool = True) -> DataFrame:
     )
     return (
         lines.withColumn("_element", trimmed("line"))
-        .withColumn("attribute_text", xml.attribute_text("_element", "row"))
-        .withColumn("_values", xml.trim_values(raw) if trim else raw)
-        .select(*lines.columns, raw, evaluated_once(decoded).alias("attributes"))
+        .withColumn("_untrimmed", xml.attribute_text("_element", "row"))
+        .withColumn("attribute_text", xml.trim_values("_untrimmed") if trim else F.col("_untrimmed"))
+        .withColumn("attributes", evaluated_once(xml.decode_attributes("attribute_text")))
         .withColumn("kind", kind)
+        .drop("_element", "_untrimmed")
     )
 
 

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from threadmill.operators.ranking import last_per_key
 from threadmill.sources.files import list_names
 from threadmill.sources.sinks import write_table
+from threadmill.sources.tables import small_table
 
 _CHANGES = "changes"
 _SNAPSHOT = "snapshot"
@@ -46,7 +47,7 @@ class KeyedTable:
         if self.base is not None and not any(name.endswith(_SNAPSHOT) for name in folders):
             layers.insert(0, self.base)
         if not layers:
-            return self.spark.createDataFrame([], self.schema)
+            return small_table(self.spark, [], self.schema)
         if len(layers) == 1:
             return layers[0]
         history = reduce(DataFrame.unionByName, (rows.withColumn("_layer", F.lit(i)) for i, rows in enumerate(layers)))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -19,11 +21,11 @@ def is_parquet(path: str) -> bool:
 
 
 def read_lines(spark: SparkSession, path: str, numbered: bool = False) -> DataFrame:
-    """Read a file, or a folder of plain and gzip files, as ``file_name`` and ``line``.
+    """Read a file, or a folder of plain and gzip files, as ``line_no``, ``file_name`` and ``line``.
 
-    ``numbered`` adds ``line_no``, which runs through the files in name order, with ``file_path`` and
-    ``line_in_file``. That costs one more scan, so ask for it only if the order of delivery matters.
-    A Parquet table of lines brings its own numbers.
+    By default ``line_no`` only tells lines apart. With ``numbered`` it counts from 1 through the files
+    in name order, and ``file_path`` and ``line_in_file`` are added. That costs one more scan, so ask for
+    it only if the order of delivery matters. A Parquet table of lines brings its own numbers.
     """
     if is_parquet(path):
         return spark.read.schema(LINES).parquet(path)
@@ -33,7 +35,7 @@ def read_lines(spark: SparkSession, path: str, numbered: bool = False) -> DataFr
         raise FileNotFoundError(f"{path} holds no file")
     lines = _spread_large_gzip(text) if any(name.endswith(".gz") for name in files) else _with_positions(text)
     if not numbered:
-        return lines.select("file_name", "line")
+        return lines.selectExpr("position as line_no", "file_name", "line")
 
     # Both scans must cut the files at the same places, even if executors come or go in between.
     least_blocks = spark.conf.get("spark.sql.files.minPartitionNum", None) or spark.sparkContext.defaultParallelism
@@ -53,15 +55,16 @@ def locate_lines(text: DataFrame) -> DataFrame:
     )
 
 
-def _with_positions(text: DataFrame) -> DataFrame:
-    return locate_lines(text).withColumn("position", F.monotonically_increasing_id())
+def _with_positions(text: DataFrame, first: int = 0) -> DataFrame:
+    return locate_lines(text).withColumn("position", F.monotonically_increasing_id() + first)
 
 
 def _spread_large_gzip(text: DataFrame) -> DataFrame:
     """One task has to unzip a gzip file, but the work on a large one's lines is handed to many."""
     limit = size_setting(text.sparkSession, "spark.sql.files.maxPartitionBytes")
     large = F.col("_metadata.file_name").endswith(".gz") & (F.col("_metadata.file_size") > limit)
-    return _with_positions(text.where(~large)).union(_with_positions(text.where(large)).hint("rebalance"))
+    spread = _with_positions(text.where(large), first=2**62).hint("rebalance")
+    return _with_positions(text.where(~large)).union(spread)
 
 
 def number_lines(lines: DataFrame, few_blocks: bool = False) -> DataFrame:
@@ -97,6 +100,12 @@ def read_words(spark: SparkSession, path: str) -> DataFrame:
     return read_lines(spark, path).select(F.col("line").alias("word"))
 
 
+def read_tsv(spark: SparkSession, path: str, fields: Mapping[str, str]) -> DataFrame:
+    """Read tab-separated fields by position, given their names and types. A missing or unfit one is null."""
+    typed = (f"try_cast(get(fields, {i}) as {kind}) as `{name}`" for i, (name, kind) in enumerate(fields.items()))
+    return read_lines(spark, path).select(F.split("line", "\t").alias("fields")).selectExpr(*typed)
+
+
 def read_keyed_lines(spark: SparkSession, path: str) -> DataFrame:
     """Split lines at their first tab into ``key_text`` and ``line``."""
     fields = F.split("line", "\t", 2)

@@ -25,7 +25,7 @@ def nested_records(
 ) -> DataFrame:
     """The well-formed lines, with the parent's typed columns and raw ``attribute_text``.
 
-    ``children`` holds one attribute map per child, in order.
+    ``children`` holds one attribute map per child, in order, and ``child_texts`` their raw text.
     """
 
     def shape(name: str, content: str) -> str:
@@ -43,6 +43,7 @@ def nested_records(
             F.when(whole, RECORD).when(trimmed("line") == "", FRAMING).otherwise(MALFORMED).alias("kind"),
             F.expr("get(_texts, 0) as attribute_text"),
             F.expr("get(_maps, 0) as attributes"),
+            F.expr("slice(_texts, 2, array_size(_texts)) as child_texts"),
             F.expr("slice(_maps, 2, array_size(_maps)) as children"),
         )
         .select("*", *xml.typed_columns("attributes", entity))

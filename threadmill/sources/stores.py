@@ -11,10 +11,9 @@ from functools import reduce
 from operator import or_
 from typing import NamedTuple, Protocol
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from threadmill.functions import ColumnOrName
 from threadmill.functions.hashing import routing_hash
 from threadmill.schemas import STORE_ENTRIES
 from threadmill.sources.keyed_table import KeyedTable
@@ -65,12 +64,14 @@ def host_list(hosts: str | Iterable[str]) -> list[str]:
 
 
 def hash_locations(hosts: str | Iterable[str], hash_name: str) -> list[Location]:
-    """Where a hash that is spread over the hosts lies. A host named twice is listed once."""
+    """Where a hash that is spread over the hosts lies, in the order of the hosts."""
     if not hash_name:
         raise ValueError("name the hash")
-    return [Location(host, hash_name) for host in dict.fromkeys(host_list(hosts))]
+    return [Location(host, hash_name) for host in host_list(hosts)]
 
 
-def host_for_key(key: ColumnOrName, hosts: Sequence[str]) -> Column:
-    """The host on which the store's clients look for a key."""
-    return F.get(F.lit(list(hosts)), (F.abs(routing_hash(key)) % len(hosts)).cast("int"))
+def route_entries(pairs: DataFrame, hosts: str | Iterable[str], hash_name: str) -> DataFrame:
+    """Address each ``entry_key`` and ``entry_value`` to the host on which the store's clients look for it."""
+    names = [location.host for location in hash_locations(hosts, hash_name)]
+    host = F.get(F.lit(names), (F.abs(routing_hash("entry_key")) % len(names)).cast("int"))
+    return pairs.select(host.alias("host"), F.lit(hash_name).alias("hash_name"), "entry_key", "entry_value")

@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-import json
 import math
 from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from threadmill.functions import constant
 from threadmill.functions.hashing import draw_below
 from threadmill.operators.nesting import sorted_list
 from threadmill.operators.sizing import row_bytes
@@ -50,7 +50,7 @@ def synthetic_comments(
     slots = F.sequence(F.lit(0), draw(MAX_WORDS, "length").cast("int"))
     if word_bytes <= max_inline_bytes:
         listed = [row.word for row in words.orderBy(F.xxhash64("word"), "word").limit(word_count).collect()]
-        dictionary = F.from_json(F.lit(json.dumps(listed)), "array<string>")
+        dictionary = constant(listed, "array<string>")
         rows = rows.withColumn("words", F.transform(slots, lambda slot: dictionary[draw(word_count, slot).cast("int")]))
     else:
         picks = rows.withColumn("slot", F.explode(slots)).withColumn("place", draw(word_count, F.col("slot")))

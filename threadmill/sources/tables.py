@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from threadmill.functions import ColumnOrName, constant
 from threadmill.schemas import COMMENTS, LINES, POSTS, STORE_ENTRIES, USERS
 
 SCHEMAS = {
@@ -31,7 +33,12 @@ def read_table(spark: SparkSession, tables: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(tables, name))
 
 
-def distinct_comments(comments: DataFrame, *columns) -> DataFrame:
+def small_table(spark: SparkSession, rows: list[dict], schema: str) -> DataFrame:
+    """A few rows, or none, as a frame of one partition that needs no Python worker."""
+    return spark.range(1, numPartitions=1).select(F.inline(constant(rows, f"array<struct<{schema}>>")))
+
+
+def distinct_comments(comments: DataFrame, *columns: ColumnOrName) -> DataFrame:
     """``id`` and the given columns, once per comment.
 
     Deliveries of one comment are equal in all columns, so narrowing first loses nothing and keeps the

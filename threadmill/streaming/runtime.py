@@ -1,0 +1,135 @@
+"""Sources, sinks and settings that all streaming jobs share."""
+
+from __future__ import annotations
+
+from collections import Counter
+from collections.abc import Callable, Iterator, Mapping, Sequence
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader, DataStreamWriter
+
+from threadmill.schemas import LINES
+from threadmill.session import configured
+from threadmill.sources.counters import Report
+from threadmill.sources.files import exists, is_file
+from threadmill.sources.keyed_table import KeyedTable
+from threadmill.sources.lines import is_parquet, locate_lines
+from threadmill.sources.sinks import write_table
+from threadmill.sources.tables import small_table
+from threadmill.sources.workspace import cached
+
+# A backlog is worked off in batches of at most this many files.
+FILES_PER_BATCH = 1_000
+
+_POLL_SECONDS = 5
+_STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+    "spark.sql.streaming.join.stateFormatVersion": "3",
+}
+
+
+def _load(reader: DataStreamReader, spark: SparkSession, path: str) -> DataFrame:
+    if is_file(spark, path):
+        # A file stream takes a folder or a pattern, so a single file is named by a pattern.
+        folder, slash, name = path.rpartition("/")
+        path = f"{folder}{slash}{{{name}}}"
+    # By default Spark skips a file that is a week older than the newest one.
+    return reader.options(maxFilesPerTrigger=FILES_PER_BATCH, maxFileAge="36500d").load(path)
+
+
+def table_stream(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """The rows of the Parquet files that arrive in a folder."""
+    return _load(spark.readStream.format("parquet").schema(schema), spark, path)
+
+
+def line_stream(spark: SparkSession, path: str) -> DataFrame:
+    """The lines of the plain and gzip files that arrive in a folder, or of a growing table of lines."""
+    if is_parquet(path):
+        return table_stream(spark, path, LINES)
+    return locate_lines(_load(spark.readStream.format("text"), spark, path))
+
+
+def drop_redeliveries(rows: DataFrame, key: str) -> DataFrame:
+    """Keep the first row of each non-null key, however much later it comes again.
+
+    Spark sends every copy of a key to the one task that holds its state. Copies are therefore thinned
+    out where they are read, batch by batch, and a flood of them does not land on that task.
+    """
+
+    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            _, first_seen = np.unique(batch[key].dictionary_encode().indices, return_index=True)
+            yield batch.take(first_seen)
+
+    return rows.mapInArrow(thin, rows.schema).dropDuplicates([key])
+
+
+def counted(rows: DataFrame, conditions: Mapping[str, Column]) -> DataFrame:
+    """Count rows for the job's report and for the progress events of each batch."""
+    return rows.observe("counts", *(F.count_if(condition).alias(name) for name, condition in conditions.items()))
+
+
+def run(spark: SparkSession, writer: DataStreamWriter, output: str, every: str | None) -> Report:
+    """Work off what has arrived and stop or, given an interval such as ``1 minute``, keep running."""
+    trigger = {"availableNow": True} if every is None else {"processingTime": every}
+    with configured(spark, {name: spark.conf.get(name, None) or value for name, value in _STATE_SETTINGS.items()}):
+        query = writer.option("checkpointLocation", f"{output}/checkpoint").trigger(**trigger).start()
+    totals, last_batch, finished = Counter(batches=0), -1, False
+    try:
+        while not finished:
+            finished = query.awaitTermination(_POLL_SECONDS)
+            for progress in query.recentProgress:
+                if progress.batchId > last_batch and progress.numInputRows:
+                    last_batch = progress.batchId
+                    totals.update(*(counts.asDict() for counts in progress.observedMetrics.values()), batches=1)
+    finally:
+        query.stop()
+    return dict(totals)
+
+
+def append_to(rows: DataFrame, output: str, every: str | None, by: Sequence[str] = ()) -> Report:
+    """Append to the table in ``output``. Spark's file sink commits each batch exactly once."""
+    writer = rows.writeStream.format("parquet").option("path", f"{output}/table")
+    return run(rows.sparkSession, writer.partitionBy(*by) if by else writer, output, every)
+
+
+def append_through(rows: DataFrame, step: Callable[[DataFrame], DataFrame], output: str, every: str | None) -> Report:
+    """Pass each batch through a batch transformation and append it as a folder of its own, exactly once."""
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        folder = f"{output}/table/batch={batch_id}"
+        with cached(batch) as held:
+            _commit_state(held)
+            if not exists(batch.sparkSession, folder):
+                write_table(step(held), folder)
+
+    return run(rows.sparkSession, rows.writeStream.foreachBatch(write), output, every)
+
+
+def read_appended(spark: SparkSession, output: str, schema: str) -> DataFrame:
+    """The committed rows of a table that a stream appends to; none before its first batch."""
+    if not exists(spark, f"{output}/table"):
+        return small_table(spark, [], schema)
+    return spark.read.schema(schema).parquet(f"{output}/table").drop("batch")
+
+
+def upsert_into(rows: DataFrame, table: KeyedTable, output: str, every: str | None) -> Report:
+    """Write the rows of an aggregate that each batch changes. A replayed batch is recognised by its number."""
+
+    def write(changed: DataFrame, batch_id: int) -> None:
+        if not table.upsert(changed, batch_id):
+            _commit_state(changed)
+
+    return run(rows.sparkSession, rows.writeStream.outputMode("update").foreachBatch(write), output, every)
+
+
+def _commit_state(batch: DataFrame) -> None:
+    """A batch's state is only committed once all of it has been computed, even if its rows are not needed."""
+    batch.write.format("noop").mode("append").save()
