@@ -15,6 +15,7 @@ from threadmill import catalog
 from threadmill.session import build_session
 from threadmill.sources.counters import Counters, JobFailed, Report
 from threadmill.sources.sinks import write_table
+from threadmill.sources.workspace import discarding_intermediates
 
 
 def query(spark: SparkSession, name: str, tables: str, output: str) -> Report:
@@ -59,7 +60,8 @@ def main(argv: Sequence[str] | None = None) -> int:
     job = arguments.pop("job")
     spark = SparkSession.getActiveSession() or build_session(f"threadmill {job.__name__}")
     try:
-        report, status = job(spark, **arguments), 0
+        with discarding_intermediates(spark):
+            report, status = job(spark, **arguments), 0
     except JobFailed as failure:
         report, status = failure.report, 1
     except (ValueError, FileExistsError, FileNotFoundError) as error:

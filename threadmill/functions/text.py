@@ -19,7 +19,10 @@ _FIELD_ESCAPES = (("%", "%25"), ("\t", "%09"), ("\n", "%0A"), ("\r", "%0D"))
 
 def trimmed(text: ColumnOrName) -> Column:
     """The text without the characters U+0000 to U+0020 at either end."""
-    return F.btrim(text, F.lit(_BLANKS))
+    without_spaces = F.trim(text)
+    # Trimming spaces looks only at the ends, whereas btrim walks the whole text. Markup rarely needs more.
+    is_markup = without_spaces.startswith("<") & without_spaces.endswith(">")
+    return F.when(is_markup, without_spaces).otherwise(F.btrim(text, F.lit(_BLANKS)))
 
 
 def tokens(text: ColumnOrName) -> Column:

@@ -19,7 +19,7 @@ from threadmill.functions import ColumnOrName, as_column
 from threadmill.functions.times import format_time
 from threadmill.schemas import DAY, INTEGER, TEXT, TIME, Entity, attribute_name
 
-_MARKER = "end-of-attributes"
+MARKER = "end-of-attributes"
 _READ_OPTIONS = {"attributePrefix": "", "ignoreSurroundingSpaces": "false"}
 
 _DAY_SHAPE = r"(?!0000)\d{4}-\d\d-\d\d"
@@ -36,7 +36,8 @@ _UNICODE_LINE_BREAKS = "\x85\u2028\u2029"
 def attribute_text(element: ColumnOrName, name: str) -> Column:
     """What stands between ``<name`` and ``/>``; null if the text does not start and end that way."""
     element = as_column(element)
-    inner = F.substring(element, len(name) + 2, F.length(element) - (len(name) + 3))
+    # Cutting bytes spares counting the characters of the whole line.
+    inner = F.substring(element.cast("binary"), len(name) + 2, F.octet_length(element) - (len(name) + 3)).cast("string")
     return F.when(element.startswith(f"<{name}") & element.endswith("/>"), inner)
 
 
@@ -50,15 +51,10 @@ def trim_values(attributes: ColumnOrName) -> Column:
 def decode_attributes(attribute_text: ColumnOrName) -> Column:
     """The map from attribute names to decoded values; null unless the text is well-formed attributes alone."""
     attribute_text = as_column(attribute_text)
-    document = F.concat(F.lit("<d><e"), attribute_text, F.lit(f"><{_MARKER}/></e></d>"))
+    document = F.concat(F.lit("<d><e"), attribute_text, F.lit(f"><{MARKER}/></e></d>"))
     return F.when(~attribute_text.contains("<"), F.from_xml(document, "e map<string,string>", _READ_OPTIONS)["e"])
 
 
-def attribute_entries(attributes: ColumnOrName) -> Column:
-    """A decoded map without the marker, for callers that list its entries."""
-    return F.map_filter(attributes, lambda name, _: name != _MARKER)
-
-
 def typed_sql(text: str, kind: str) -> str:
     """SQL that reads the text expression as ``kind`` and gives null for anything but the exact format."""
     if kind == TEXT:

@@ -13,9 +13,19 @@ def count_by(rows: DataFrame, keys: Sequence[str | Column], name: str) -> DataFr
     return rows.groupBy(*keys).agg(F.count("*").alias(name))
 
 
-def count_items(rows: DataFrame, items: Column, item: str, name: str, keys: Sequence[str] = ()) -> DataFrame:
-    """How often each element of an array expression occurs, overall or per key."""
-    return count_by(rows.select(*keys, F.explode(items).alias(item)), [*keys, item], name)
+def each_item(rows: DataFrame, items: Column, item: str, *columns: str) -> DataFrame:
+    """One row per non-null element of an array expression, beside some of its row's columns.
+
+    The array is computed in a step of its own, which keeps the loop over it in generated code even if
+    the expression is not. A plain ``explode`` would then compute it twice, to skip empty arrays.
+    """
+    listed = rows.select(*columns, items.alias(item))
+    return listed.select(*columns, F.explode_outer(item).alias(item)).where(F.col(item).isNotNull())
+
+
+def count_items(rows: DataFrame, items: Column, item: str, name: str) -> DataFrame:
+    """How often each element of an array expression occurs."""
+    return count_by(each_item(rows, items, item), [item], name)
 
 
 def count_within_rows(rows: DataFrame, items: str, item: str, name: str) -> DataFrame:

@@ -58,7 +58,7 @@ class BloomShape:
     def positions_sql(self, digest: str) -> list[str]:
         """The key's bits within its block. The first blocks are one bit longer, so all add up exactly."""
         width, longer = divmod(self.bit_count, self.block_count)
-        own_width = f"{width} + int({self.block_sql(digest)} < {longer})"
+        own_width = f"{width} + int({self.block_sql(digest)} < {longer})" if longer else width
         return [f"int(pmod(xxhash64({digest}, {i}), {own_width}))" for i in range(self.hash_count)]
 
     def test_sql(self, digest: str, words: str) -> str:

@@ -1,4 +1,4 @@
-"""Iterative graph algorithms. Every iteration ends in a reliable checkpoint, so none is ever repeated."""
+"""Iterative graph algorithms. Every iteration is saved to the shared folder, so a lost executor repeats none."""
 
 from __future__ import annotations
 
@@ -7,12 +7,13 @@ from itertools import islice
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from threadmill.functions.hashing import seeded_hash
-from threadmill.operators.skew import HotKeys, salted_join
-from threadmill.sources.workspace import materialize, materialize_measured
+from threadmill.operators.sizing import partitions_for
+from threadmill.operators.skew import NO_HOT_KEYS, HotKeys, Salting, salted_join
+from threadmill.sources.workspace import cached, checkpoint, materialize, materialize_measured
 
 # A task merges this many Arrow batches of edges at a time, by default four million edges.
 _BATCHES_PER_MERGE = 400
@@ -23,24 +24,28 @@ def page_rank(edges: DataFrame, iterations: int = 10, damping: float = 0.85) ->
 
     Nodes without outgoing edges hand their rank to all nodes alike, so the ranks always sum to 1.
     """
-    links = edges.groupBy(F.col("source").alias("node"), "target").agg(F.count("*").alias("weight"))
-    links = materialize(links)
+    links = materialize(edges.groupBy(F.col("source").alias("node"), "target").agg(F.count("*").alias("weight")))
     ends = links.selectExpr("inline(array(struct(node, weight), struct(target as node, 0L as weight)))")
-    nodes = materialize(ends.groupBy("node").agg(F.sum("weight").alias("outgoing")))
-    node_count, idle_count = nodes.agg(F.count("*"), F.count_if(F.col("outgoing") == 0)).first()
-    hot = HotKeys.of(links, "node")
-
-    share = 1 / max(node_count, 1)
-    ranks, idle = nodes.withColumn("rank", F.lit(share)), idle_count * share
+    nodes, counted = materialize_measured(
+        ends.groupBy("node").agg(F.sum("weight").alias("outgoing")), idle=F.expr("count_if(outgoing = 0)")
+    )
+    share = 1 / max(counted["rows"], 1)
+    ranks, idle = nodes.withColumn("rank", F.lit(share)), counted["idle"] * share
     standing = nodes.selectExpr("node", "outgoing", "0D as received")
-    for _ in range(iterations if node_count else 0):
-        sent = salted_join(links, ranks, "node", "inner", hot).selectExpr(
-            "target as node", "0L as outgoing", "rank * weight / outgoing as received"
-        )
-        rank = (1 - damping) * share + damping * (F.sum("received") + idle * share)
-        ranks = sent.union(standing).groupBy("node").agg(F.max("outgoing").alias("outgoing"), rank.alias("rank"))
-        ranks, measured = materialize_measured(ranks, idle=F.expr("sum(if(outgoing = 0, rank, 0))"))
-        idle = measured["idle"]
+
+    # The links are salted, shuffled and sorted once; after that only the ranks move.
+    salting = Salting("node", HotKeys.of(links, "node"), NO_HOT_KEYS)
+    placed = salting.left(links).repartition(partitions_for(links), *salting.columns)
+    with cached(placed.sortWithinPartitions(*salting.columns)) as held:
+        for _ in range(iterations if counted["rows"] else 0):
+            sent = salting.join(held, salting.right(ranks), "inner").selectExpr(
+                "target as node", "0L as outgoing", "rank * weight / outgoing as received"
+            )
+            rank = (1 - damping) * share + damping * (F.sum("received") + idle * share)
+            ranks = sent.union(standing).groupBy("node").agg(F.max("outgoing").alias("outgoing"), rank.alias("rank"))
+            observed = Observation()
+            ranks = checkpoint(ranks.observe(observed, F.expr("sum(if(outgoing = 0, rank, 0)) as idle")))
+            idle = observed.get["idle"]
     return ranks.select("node", "rank")
 
 

@@ -1,13 +1,11 @@
 """Sorted lists per key, such as the children of a parent or the postings of an index.
 
 A list has to fit into one row, and a row into one task. A list that would not is never cut short: it is
-continued over several rows, told apart by ``part``, each of them sorted. All other lists are part 0.
+dealt out over several rows with the same key, each of them sorted.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -21,34 +19,35 @@ MAX_LIST_BYTES = 2**30
 
 # Parts are kept far below the limit, so that several of them still fit into an enclosing list.
 _PARTS_PER_LIMIT = 32
-_GREATEST_COMPRESSION = 16
+_ASSUMED_COMPRESSION = 16
 
 
-def assign_parts(rows: DataFrame, keys: Sequence[str], max_bytes: int = MAX_LIST_BYTES) -> DataFrame:
-    """Add ``part``: 0, except in groups whose rows measure more than ``max_bytes``, which are dealt out.
+def might_exceed(max_bytes: int, *inputs: DataFrame) -> bool:
+    """False for inputs so small that it is not worth measuring their lists."""
+    return sum(map(input_bytes, inputs)) * _ASSUMED_COMPRESSION > max_bytes
 
-    An input too small to hold such a group is not measured.
-    """
-    whole = rows.withColumn("part", F.lit(0))
-    if input_bytes(rows) * _GREATEST_COMPRESSION <= max_bytes:
-        return whole
-    group = F.to_json(F.struct(*keys)).alias("_group")
-    sizes = rows.groupBy(*keys).agg(F.sum(row_bytes(rows)).alias("_bytes"))
-    parts = F.ceil(F.col("_bytes") * _PARTS_PER_LIMIT / max_bytes).alias("_parts")
-    oversized, found = materialize_measured(sizes.where(F.col("_bytes") > max_bytes).select(group, parts))
+
+def group_bytes(rows: DataFrame, key: str) -> DataFrame:
+    """The size of each key's rows, as ``bytes``."""
+    return rows.groupBy(key).agg(F.sum(row_bytes(rows.drop(key))).alias("bytes"))
+
+
+def _deal_into_parts(rows: DataFrame, key: str, max_bytes: int, keep_copies_together: bool) -> DataFrame:
+    """Add ``_part`` if any key's rows measure more than ``max_bytes``. It is null for all other keys."""
+    parts = F.ceil(F.col("bytes") * _PARTS_PER_LIMIT / max_bytes).alias("_parts")
+    oversized, found = materialize_measured(group_bytes(rows, key).where(F.col("bytes") > max_bytes).select(key, parts))
     if not found["rows"]:
-        return whole
-    part = F.pmod(F.xxhash64(F.spark_partition_id(), *rows.columns), "_parts").cast("int")
-    marked = lookup_join(rows.select("*", group), oversized, "_group", "left")
-    return marked.select(*rows.columns, F.coalesce(part, F.lit(0)).alias("part"))
+        return rows
+    lot = F.xxhash64(*rows.columns, F.lit(0) if keep_copies_together else F.spark_partition_id())
+    return lookup_join(rows, oversized, key, "left").select(*rows.columns, F.pmod(lot, "_parts").alias("_part"))
 
 
-def sorted_list(item: ColumnOrName, order: ColumnOrName | None = None) -> Column:
+def sorted_list(item: ColumnOrName, order: ColumnOrName | None = None, distinct: bool = False) -> Column:
     """An aggregate that lists the items by ``order``, or by their own value."""
+    collect = F.collect_set if distinct else F.collect_list
     if order is None:
-        return F.sort_array(F.collect_list(item))
-    entry = F.struct(as_column(order).alias("order"), as_column(item).alias("item"))
-    return F.sort_array(F.collect_list(entry))["item"]
+        return F.sort_array(collect(item))
+    return F.sort_array(collect(F.struct(as_column(order).alias("order"), as_column(item).alias("item"))))["item"]
 
 
 def collect_lists(
@@ -57,24 +56,20 @@ def collect_lists(
     name: str,
     item: ColumnOrName,
     order: ColumnOrName | None = None,
-    max_bytes: int = MAX_LIST_BYTES,
+    max_bytes: int | None = MAX_LIST_BYTES,
+    distinct: bool = False,
 ) -> DataFrame:
-    """One row per key and ``part``, with the sorted list of items under ``name``."""
-    ordering = [] if order is None else [as_column(order).alias("_order")]
-    entries = assign_parts(rows.select(key, as_column(item).alias("_item"), *ordering), [key], max_bytes)
-    return entries.groupBy(key, "part").agg(sorted_list("_item", "_order" if ordering else None).alias(name))
+    """One row per non-null key, with the sorted list of items under ``name``.
 
-
-def attach_lists(parents: DataFrame, key: str, first: DataFrame, *others: DataFrame) -> DataFrame:
-    """Give parents with unique keys their collected lists: empty if there is none; orphans are dropped."""
-    lists = first
-    for other in others:
-        lists = lists.join(other, [key, "part"], "full")
-    empty = {
-        column.name: F.coalesce(column.name, F.array().cast(column.dataType))
-        for column in lists.drop(key, "part").schema
-    }
-    return parents.join(lists, key, "left").withColumns({"part": F.coalesce("part", F.lit(0)), **empty})
+    The lists are measured first, and those above ``max_bytes`` take several rows. Pass None if they
+    are already known to fit.
+    """
+    ordering = [] if order is None else [as_column(order).alias("_order")]
+    entries = rows.dropna(subset=[key]).select(key, as_column(item).alias("_item"), *ordering)
+    if max_bytes is not None and might_exceed(max_bytes, entries):
+        entries = _deal_into_parts(entries, key, max_bytes, keep_copies_together=distinct)
+    listed = sorted_list("_item", "_order" if ordering else None, distinct)
+    return entries.groupBy(*entries.drop("_item", "_order").columns).agg(listed.alias(name)).select(key, name)
 
 
 def nest(
@@ -84,8 +79,13 @@ def nest(
     name: str,
     item: ColumnOrName,
     order: ColumnOrName | None = None,
-    max_bytes: int = MAX_LIST_BYTES,
+    max_bytes: int | None = MAX_LIST_BYTES,
+    distinct: bool = False,
 ) -> DataFrame:
-    """Put each child, as ``item``, into the list ``name`` of the parent that has the same ``key``."""
-    lists = collect_lists(children.dropna(subset=[key]), key, name, item, order, max_bytes)
-    return attach_lists(parents, key, lists)
+    """Put each child, as ``item``, into the list ``name`` of the one parent that has the same ``key``.
+
+    A parent without children gets an empty list, and children without a parent are dropped.
+    """
+    lists = collect_lists(children, key, name, item, order, max_bytes, distinct)
+    empty = F.array().cast(lists.schema[name].dataType)
+    return parents.join(lists, key, "left").withColumn(name, F.coalesce(name, empty))

@@ -18,17 +18,20 @@ from dataclasses import dataclass
 from functools import reduce
 from itertools import combinations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from threadmill.functions import constant, evaluated_once
 from threadmill.functions.text import tokens
-from threadmill.operators.aggregates import count_by
+from threadmill.operators.aggregates import count_by, each_item
 from threadmill.operators.graphs import connected_components
-from threadmill.operators.joins import prefixed
+from threadmill.operators.joins import lookup_join, prefixed
+from threadmill.operators.nesting import sorted_list
 from threadmill.operators.skew import HotKeys, salted_join
 from threadmill.sources.workspace import materialize, materialize_measured
 
+_SIDES = ("left_", "right_")
+
 
 @dataclass(frozen=True)
 class Overlap:
@@ -43,28 +46,37 @@ class Overlap:
             raise ValueError("texts must share at least one token")
 
 
-def shared_token_pairs(
-    rows: DataFrame, key: str, text: str, overlap: Overlap = Overlap(), scope: str | None = None
-) -> DataFrame:
+def shared_token_pairs(rows: DataFrame, key: str, text: str, overlap: Overlap = Overlap()) -> DataFrame:
     """Each pair of matching rows once, with the smaller of their unique integer keys on the left.
 
-    All columns but the text come back as ``left_*`` and ``right_*``, beside the sorted
-    ``shared_tokens``. With a ``scope``, only rows with the same non-null value of that column pair up.
+    All columns but the text come back as ``left_*`` and ``right_*``, beside the sorted ``shared_tokens``.
+    """
+    return _pairs_by_index(_tokenized(rows, key, text), overlap)
+
+
+def shared_token_pairs_within(
+    rows: DataFrame, scope: str, key: str, text: str, overlap: Overlap = Overlap()
+) -> DataFrame:
+    """Like :func:`shared_token_pairs`, among the rows with the same non-null ``scope``. Copies count once.
+
+    A scope that is no larger than a block is a block already, and needs no index.
     """
-    texts = _tokenized(rows, key, text, overlap)
-    if scope is None:
-        texts = materialize(texts)
-        return _pairs_by_index(texts, overlap, scope).drop("left__doc", "right__doc")
-
-    texts = texts.dropna(subset=[scope])
-    sizes = count_by(rows, [scope], "_size")
-    texts = materialize(salted_join(texts, sizes, scope, left_hot=HotKeys.of(rows, scope)))
-    is_small = F.col("_size") <= overlap.max_block
-    # A scope that is no larger than a block needs no index.
-    left, right = (prefixed(texts.where(is_small).drop("_size"), side) for side in ("left_", "right_"))
-    direct = left.join(right, F.expr(f"`left_{scope}` = `right_{scope}` and left__doc < right__doc"))
-    indexed = _pairs_by_index(texts.where(~is_small).drop("_size"), overlap, scope)
-    return _keep_matches(direct, overlap).unionByName(indexed).drop("left__doc", "right__doc")
+    rows = rows.dropna(subset=[scope, text])
+    crowded = materialize(count_by(rows, [scope], "_size").where(F.col("_size") > overlap.max_block))
+    sized = lookup_join(rows, crowded, scope, "left")
+
+    indexed = _tokenized(sized.where("_size is not null").select(*rows.columns).distinct(), key, text)
+
+    def tokenize(row: Column) -> Column:
+        return row.withField("_tokens", F.array_distinct(tokens(row[text]))).dropFields(text)
+
+    small = sized.where("_size is null").groupBy(scope)
+    blocks = small.agg(F.transform(sorted_list(F.struct(*rows.columns), key, distinct=True), tokenize).alias("members"))
+    fields = [*rows.drop(text).columns, "_tokens"]
+    direct = _pair_up(blocks).selectExpr(
+        *(f"{member}.`{name}` as `{side}{name}`" for member, side in zip("ab", _SIDES) for name in fields)
+    )
+    return _keep_matches(direct, overlap).unionByName(_pairs_by_index(indexed, overlap, scope))
 
 
 def shared_token_groups(rows: DataFrame, key: str, text: str, overlap: Overlap = Overlap()) -> DataFrame:
@@ -73,40 +85,37 @@ def shared_token_groups(rows: DataFrame, key: str, text: str, overlap: Overlap =
     Where all texts of a block are known to match, each is linked to just one of them, so a campaign of
     a million copies costs a million links and not half a trillion.
     """
-    rows = materialize(rows.select(key, text))
-    texts = _tokenized(rows, key, text, overlap)
-    rare, common = _index(texts, overlap, None)
+    texts = _tokenized(rows.select(key, text), key, text)
+    rare, common = _index(texts, overlap)
     candidates, certain = [_pairs_in_small_blocks(rare)], []
     if common is not None:
         alike = common.groupBy("terms").agg(F.min("_doc").alias("_doc"))
         candidates.append(_partners_of_long_texts(alike, overlap))
         blocks = common.select(F.array_join("terms", " ").alias("block"), "_doc").union(_combinations(alike, overlap))
-        certain.append(salted_join(blocks, blocks.groupBy("block").agg(F.min("_doc").alias("b")), "block").drop("block"))
-    links = _verify(candidates, texts, overlap).select("left__doc", "right__doc")
-    for more in certain:
-        links = links.union(more)
+        hubs = blocks.groupBy("block").agg(F.min("_doc").alias("hub"))
+        certain.append(salted_join(blocks, hubs, "block").select("_doc", "hub"))
+    verified = _verify(candidates, texts, overlap).select(f"left_{key}", f"right_{key}")
 
-    labels = connected_components(links.toDF("a", "b")).withColumnRenamed("node", key)
-    members = rows.select(key).join(labels, key, "left").withColumn("component", F.coalesce("component", key))
+    labels = connected_components(reduce(DataFrame.union, certain, verified).toDF("a", "b")).toDF(key, "component")
+    members = texts.select(key).join(labels, key, "left").withColumn("component", F.coalesce("component", key))
     groups = members.groupBy("component").agg(F.min(key).alias("group_id"), F.count("*").alias("group_size"))
     return salted_join(members, groups, "component").drop("component")
 
 
-def _tokenized(rows: DataFrame, key: str, text: str, overlap: Overlap) -> DataFrame:
-    """The rows that have enough tokens to match at all, with ``_doc`` and ``_tokens`` in place of the text."""
-    texts = rows.select("*", F.col(key).alias("_doc"), evaluated_once(F.array_distinct(tokens(text))).alias("_tokens"))
-    return texts.drop(text).where(F.size("_tokens") >= overlap.min_shared)
+def _tokenized(rows: DataFrame, key: str, text: str) -> DataFrame:
+    """The rows, computed once, with ``_doc`` and their distinct ``_tokens`` in place of the text."""
+    return materialize(rows.withColumns({"_doc": F.col(key), "_tokens": F.array_distinct(tokens(text))}).drop(text))
 
 
-def _index(texts: DataFrame, overlap: Overlap, scope: str | None) -> tuple[DataFrame, DataFrame | None]:
+def _index(texts: DataFrame, overlap: Overlap, scope: str | None = None) -> tuple[DataFrame, DataFrame | None]:
     """The postings of rare tokens, and each text's common ``terms`` from less to more frequent.
 
     The second is None if no text has enough common tokens to match through them alone.
     """
     scopes = [] if scope is None else [scope]
-    postings = texts.select("_doc", *scopes, F.explode("_tokens").alias("_token")).select(
-        F.concat_ws("\t", *scopes, "_token").alias("block"), "_doc"
-    )
+    long_enough = texts.where(F.size("_tokens") >= overlap.min_shared)
+    postings = each_item(long_enough, F.col("_tokens"), "_token", "_doc", *scopes)
+    postings = postings.select(F.concat_ws("\t", *scopes, "_token").alias("block"), "_doc")
     frequencies = count_by(postings, ["block"], "frequency").where("frequency > 1")
     postings = materialize(salted_join(postings, frequencies, "block"))
     is_rare = F.col("frequency") <= overlap.max_block
@@ -116,7 +125,7 @@ def _index(texts: DataFrame, overlap: Overlap, scope: str | None) -> tuple[DataF
     return postings.where(is_rare), common if found["rows"] else None
 
 
-def _pairs_by_index(texts: DataFrame, overlap: Overlap, scope: str | None) -> DataFrame:
+def _pairs_by_index(texts: DataFrame, overlap: Overlap, scope: str | None = None) -> DataFrame:
     rare, common = _index(texts, overlap, scope)
     candidates = [_pairs_in_small_blocks(rare)]
     if common is not None:
@@ -126,8 +135,13 @@ def _pairs_by_index(texts: DataFrame, overlap: Overlap, scope: str | None) -> Da
 
 
 def _pairs_in_small_blocks(postings: DataFrame) -> DataFrame:
-    blocks = postings.groupBy("block").agg(F.collect_list("_doc").alias("docs"))
-    return blocks.selectExpr("docs", "posexplode(docs) as (place, a)").selectExpr("a", "explode(slice(docs, 1, place)) as b")
+    return _pair_up(postings.groupBy("block").agg(F.collect_list("_doc").alias("members")))
+
+
+def _pair_up(blocks: DataFrame) -> DataFrame:
+    """Each earlier ``a`` with each later ``b`` among the ``members`` of a block of bounded size."""
+    later = blocks.selectExpr("members", "posexplode_outer(members) as (place, b)").where("place > 0")
+    return later.selectExpr("*", "explode(sequence(0, place - 1)) as earlier").selectExpr("members[earlier] as a", "b")
 
 
 def _combinations(common: DataFrame, overlap: Overlap) -> DataFrame:
@@ -158,8 +172,8 @@ def _meetings(first: DataFrame, second: DataFrame) -> DataFrame:
 def _verify(candidates: list[DataFrame], texts: DataFrame, overlap: Overlap) -> DataFrame:
     pairs = reduce(DataFrame.union, candidates)
     pairs = pairs.selectExpr("least(a, b) as left__doc", "greatest(a, b) as right__doc").distinct()
-    for side in ("left_", "right_"):
-        pairs = pairs.join(prefixed(texts, side), f"{side}_doc")
+    for side in _SIDES:
+        pairs = pairs.join(prefixed(texts, side), f"{side}_doc").drop(f"{side}_doc")
     return _keep_matches(pairs, overlap)
 
 

@@ -4,13 +4,16 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import AtomicType, BinaryType, StringType
+from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
 MAX_BROADCAST_BYTES = 128 * 2**20
 
 # Spark's rows spend this much on every field, before any text that it points to.
 FIELD_BYTES = 8
 
+# Less compressed text than this is parsed faster than it is handed to another task.
+_LEAST_TASK_BYTES = 192 * 2**10
+
 
 def size_setting(spark: SparkSession, name: str) -> int:
     """A setting such as ``64MB``, in bytes."""
@@ -39,15 +42,37 @@ def skew_sample(rows: DataFrame) -> DataFrame | None:
     return None if fraction >= 1 else rows.sample(fraction=max(fraction, 1e-6), seed=1)
 
 
+def use_idle_cores(rows: DataFrame, unique_key: str) -> DataFrame:
+    """Deal a small input out before costly work on each row, if its scan would leave most cores idle."""
+    spark = rows.sparkSession
+    size = input_bytes(rows)
+    useful_tasks = min(spark.sparkContext.defaultParallelism, size // _LEAST_TASK_BYTES)
+    scan_tasks = size // size_setting(spark, "spark.sql.files.openCostInBytes") + 1
+    return rows.repartition(useful_tasks, unique_key) if useful_tasks >= 2 * scan_tasks else rows
+
+
+def partitions_for(rows: DataFrame) -> int:
+    """How many partitions to give the rows where adaptive execution cannot choose: by size, within the setting."""
+    return min(shuffle_partitions(rows.sparkSession), input_bytes(rows) // _LEAST_TASK_BYTES + 1)
+
+
 def row_bytes(rows: DataFrame) -> Column:
     """An expression for the approximate uncompressed size of each row."""
-    sizes = [f"{FIELD_BYTES * (len(rows.columns) + 1)}L"]
-    for field in rows.schema:
-        if isinstance(field.dataType, (StringType, BinaryType)):
-            sizes.append(f"coalesce(octet_length(`{field.name}`), 0)")
-        elif not isinstance(field.dataType, AtomicType):
-            sizes.append(f"coalesce(octet_length(to_json(`{field.name}`)), 0)")
-    return F.expr(" + ".join(sizes))
+    return F.expr(" + ".join(_bytes_sql(f"`{field.name}`", field.dataType) for field in rows.schema))
+
+
+def _bytes_sql(value: str, kind: DataType) -> str:
+    if isinstance(kind, (StringType, BinaryType)):
+        content = f"octet_length({value})"
+    elif isinstance(kind, StructType):
+        content = " + ".join(_bytes_sql(f"{value}.`{field.name}`", field.dataType) for field in kind)
+    elif isinstance(kind, ArrayType):
+        content = f"aggregate({value}, 0L, (total, item) -> total + {_bytes_sql('item', kind.elementType)})"
+    elif isinstance(kind, MapType):
+        content = f"octet_length(to_json({value}))"
+    else:
+        return f"{FIELD_BYTES}L"
+    return f"{FIELD_BYTES}L + coalesce({content}, 0)"
 
 
 def fits_broadcast(rows: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> bool:

@@ -11,7 +11,7 @@ from threadmill.sources.counters import Counters, Report
 from threadmill.sources.dumps import classify_lines, count_kinds
 from threadmill.sources.lines import read_lines
 from threadmill.sources.sinks import write_lines, write_tsv
-from threadmill.sources.tables import read_table
+from threadmill.sources.tables import read_landed_lines, read_table
 
 
 def grep_dump_lines(spark: SparkSession, tables: str, pattern: str = "<row [^>]*?/>") -> DataFrame:
@@ -33,7 +33,7 @@ def keyed_by_attribute(classified: DataFrame, attribute: str) -> DataFrame:
 
 def key_lines_by_attribute(spark: SparkSession, tables: str, attribute: str = "UserId") -> DataFrame:
     """The comment dump's lines, each with the value of an attribute in front of it."""
-    classified = classify_lines(read_table(spark, tables, "comment_dump"))
+    classified = classify_lines(read_landed_lines(spark, tables, "comment_dump"))
     return keyed_by_attribute(classified, attribute).select("line_no", "key_text", "line")
 
 

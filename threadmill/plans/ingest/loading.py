@@ -12,7 +12,7 @@ from threadmill.sources.files import publishing
 from threadmill.sources.lines import read_lines
 from threadmill.sources.nested import flatten_children, nested_records
 from threadmill.sources.sinks import write_table
-from threadmill.sources.tables import read_table
+from threadmill.sources.tables import read_landed_lines
 from threadmill.sources.workspace import cached
 
 
@@ -61,7 +61,7 @@ def nested_comments(posts: DataFrame) -> DataFrame:
 
 def flatten_nested_comments(spark: SparkSession, tables: str) -> DataFrame:
     """The comments of the archived posts as a flat table."""
-    return nested_comments(nested_records(read_table(spark, tables, "nested_dump")))
+    return nested_comments(nested_records(read_landed_lines(spark, tables, "nested_dump")))
 
 
 def flatten_nested_comments_job(spark: SparkSession, posts: str, output: str) -> Report:

@@ -15,7 +15,7 @@ from threadmill.sources.counters import Counters, Report
 from threadmill.sources.dumps import DUMP_TABLES, FRAMING, MALFORMED, RECORD, Dump, classify_lines
 from threadmill.sources.lines import read_lines
 from threadmill.sources.sinks import write_lines, write_tsv
-from threadmill.sources.tables import distinct_comments, read_table
+from threadmill.sources.tables import distinct_comments, read_landed_lines, read_table
 
 VALID = "valid"
 
@@ -31,12 +31,13 @@ USER_CHECKS = {
 
 
 def _classified(dumps: Mapping[str, DataFrame]) -> DataFrame:
-    named = (lines.select(F.lit(name).alias("dump_name"), "line_no", "file_name", "line") for name, lines in dumps.items())
+    columns = ("line_no", "file_name", "line")
+    named = (lines.select(F.lit(name).alias("dump_name"), *columns) for name, lines in dumps.items())
     return classify_lines(reduce(DataFrame.union, named))
 
 
 def _landed(spark: SparkSession, tables: str, names: Iterable[str]) -> dict[str, DataFrame]:
-    return {name: read_table(spark, tables, name) for name in names}
+    return {name: read_landed_lines(spark, tables, name) for name in names}
 
 
 def file_audit(dumps: Mapping[str, DataFrame]) -> DataFrame:
@@ -67,10 +68,10 @@ def audit_dump_files_job(spark: SparkSession, dumps: list[str], output: str) ->
 
 def attribute_profile(dumps: Mapping[str, DataFrame]) -> DataFrame:
     """Per dump and attribute, how often it is present, empty, an integer or a time, and its greatest length."""
-    entries = F.explode(xml.attribute_entries("attributes")).alias("attribute", "text")
     return (
         _classified(dumps)
-        .select("dump_name", entries)
+        .select("dump_name", F.explode("attributes").alias("attribute", "text"))
+        .where(F.col("attribute") != xml.MARKER)
         .groupBy("dump_name", "attribute")
         .agg(
             F.count("*").alias("present_count"),

@@ -7,13 +7,13 @@ from pyspark.sql import functions as F
 
 from threadmill.operators.joins import prefixed
 from threadmill.operators.ranking import last_per_key
-from threadmill.operators.similarity import Overlap, shared_token_groups, shared_token_pairs
+from threadmill.operators.similarity import Overlap, shared_token_groups, shared_token_pairs, shared_token_pairs_within
 from threadmill.operators.skew import NO_HOT_KEYS, HotKeys, salted_join
 from threadmill.schemas import COMMENTS
 from threadmill.sources.counters import Counters, Report
 from threadmill.sources.dumps import Dump
 from threadmill.sources.sinks import write_tsv
-from threadmill.sources.tables import distinct_comments, read_table
+from threadmill.sources.tables import read_table
 from threadmill.sources.workspace import materialize
 
 
@@ -78,6 +78,6 @@ def similar_comment_groups_job(spark: SparkSession, comments: str, output: str,
 
 def similar_comments_within_post(spark: SparkSession, tables: str) -> DataFrame:
     """Across the whole site, the pairs of comments on one post that share at least three tokens."""
-    comments = distinct_comments(read_table(spark, tables, "site_comments"), "post_id", "text").dropna()
-    pairs = shared_token_pairs(comments, "id", "text", scope="post_id")
+    comments = read_table(spark, tables, "site_comments").select("id", "post_id", "text")
+    pairs = shared_token_pairs_within(comments, "post_id", "id", "text")
     return pairs.selectExpr("left_id", "right_id", "left_post_id as post_id", "shared_tokens")

@@ -10,15 +10,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from threadmill.functions.xml import element
-from threadmill.operators.nesting import MAX_LIST_BYTES, attach_lists, collect_lists, nest
+from threadmill.operators.nesting import MAX_LIST_BYTES, group_bytes, might_exceed, nest
 from threadmill.operators.ranking import last_per_key
+from threadmill.operators.sizing import row_bytes
 from threadmill.schemas import COMMENTS, POSTS, QUESTION
 from threadmill.sources.counters import Counters, Report
 from threadmill.sources.dumps import Dump
 from threadmill.sources.lines import read_lines
 from threadmill.sources.nested import nested_records
 from threadmill.sources.sinks import write_lines
-from threadmill.sources.tables import distinct_comments, read_table
+from threadmill.sources.tables import read_landed_lines, read_table
 from threadmill.sources.workspace import cached, materialize
 
 
@@ -32,7 +33,7 @@ def posts_with_comments(
 ) -> DataFrame:
     """The ``columns`` of each post's last record, with one ``comment`` per comment record in delivery order."""
     parents = _latest(posts, "post_id", columns)
-    return nest(parents, comments, "post_id", "comments", comment, "line_no", max_list_bytes).drop("part")
+    return nest(parents, comments, "post_id", "comments", comment, "line_no", max_list_bytes)
 
 
 def nest_post_comments(spark: SparkSession, tables: str) -> DataFrame:
@@ -64,13 +65,13 @@ def questions_with_answers(
     """The ``columns`` of each question's last record, with one ``answer`` per record of any other type under it."""
     questions = _latest(posts.where(F.col("post_type_id") == QUESTION), "question_id", columns)
     answers = posts.where(F.col("post_type_id") != QUESTION).withColumnRenamed("parent_id", "question_id")
-    return nest(questions, answers, "question_id", "answers", answer, "line_no", max_list_bytes).drop("part")
+    return nest(questions, answers, "question_id", "answers", answer, "line_no", max_list_bytes)
 
 
 def nest_question_answers(spark: SparkSession, tables: str) -> DataFrame:
     """Each archived question with the list of its answers."""
     columns = ["title", "body", "score", "owner_user_id"]
-    records = nested_records(read_table(spark, tables, "nested_dump"))
+    records = nested_records(read_landed_lines(spark, tables, "nested_dump"))
     posts = materialize(records.select("line_no", "id", "post_type_id", "parent_id", *columns))
     return questions_with_answers(posts, columns, F.struct("id", "post_type_id", "score", "owner_user_id", "body"))
 
@@ -94,20 +95,38 @@ def nest_question_answers_job(
     return counters.report()
 
 
+def _threads_fit(posts: DataFrame, comments: DataFrame, max_bytes: int) -> bool:
+    """Whether every thread fits into one row. Only sizes are shuffled to find out."""
+    if not might_exceed(max_bytes, posts, comments):
+        return True
+    sizes = posts.select("post_id", "question_id", row_bytes(posts).alias("own"))
+    totals = (
+        sizes.join(group_bytes(comments, "post_id"), "post_id", "left")
+        .groupBy("question_id")
+        .agg(F.sum(F.col("own") + F.zeroifnull("bytes")).alias("bytes"))
+    )
+    return totals.where(F.col("bytes") > max_bytes).count() == 0
+
+
 def threads(posts: DataFrame, comments: DataFrame, max_list_bytes: int = MAX_LIST_BYTES) -> DataFrame:
     """Each question with its comments, its answers and their comments, every list ascending by id."""
-    placed = distinct_comments(comments, "post_id", "user_id", "text").dropna(subset=["post_id"])
-    remarks = collect_lists(placed, "post_id", "comments", F.struct("id", "user_id", "text"), max_bytes=max_list_bytes)
-    posts = posts.withColumn("post_id", F.col("id"))
-
-    answers = posts.where(F.col("post_type_id") != QUESTION).dropna(subset=["parent_id"])
-    answers = attach_lists(answers, "post_id", remarks).withColumn("post_id", F.col("parent_id"))
-    answer = F.struct("id", "owner_user_id", "score", "body", "comments")
-    replies = collect_lists(answers, "post_id", "answers", answer, max_bytes=max_list_bytes)
-
-    questions = posts.where(F.col("post_type_id") == QUESTION)
-    return attach_lists(questions, "post_id", remarks, replies).selectExpr(
-        "id as question_id", "title", "body", "comments", "answers"
+    is_question = F.col("post_type_id") == QUESTION
+    thread = F.when(is_question, F.col("id")).when(~is_question, F.col("parent_id")).alias("question_id")
+    own = ("id", "post_type_id", "owner_user_id", "score", "title", "body")
+    posts = posts.select(thread, F.col("id").alias("post_id"), *own).dropna(subset=["question_id"])
+    comments = comments.select("post_id", "id", "user_id", "text")
+    limit = None if _threads_fit(posts, comments, max_list_bytes) else max_list_bytes
+
+    comment = F.struct("id", "user_id", "text")
+    commented = nest(posts, comments, "post_id", "comments", comment, max_bytes=limit, distinct=True)
+    # A question goes into its own thread, without its body, so that all comments take the same route.
+    post = F.struct("id", "owner_user_id", "score", F.when(~is_question, F.col("body")).alias("body"), "comments")
+    return nest(posts.where(is_question), commented, "question_id", "posts", post, max_bytes=limit).selectExpr(
+        "question_id",
+        "title",
+        "body",
+        "sort_array(flatten(filter(posts, post -> post.id = question_id).comments)) as comments",
+        "filter(posts, post -> post.id <> question_id) as answers",
     )
 
 

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,7 +20,7 @@ from threadmill.sources.workspace import materialize, scratch_path
 # What is known of an answer. A missing value counts as 0.
 SIGNALS = {
     "score": "asinh(coalesce(score, 0))",
-    "length": "log1p(coalesce(length, 0))",
+    "length": "log1p(coalesce(size, 0))",
     "delay": "log1p(greatest(delay, 0))",
     "standing": "log1p(greatest(reputation, 0))",
 }
@@ -34,7 +34,7 @@ def answer_features(posts: DataFrame, users: DataFrame) -> DataFrame:
     questions = posts.where(F.col("post_type_id") == QUESTION).dropna(subset=["creation_date"])
     questions = questions.selectExpr("id as question_id", "creation_date as asked", "accepted_answer_id")
     answers = posts.where(F.col("post_type_id") == ANSWER).selectExpr(
-        "id as answer_id", "parent_id as question_id", "owner_user_id", "creation_date", "score", "length(body) as length"
+        "id as answer_id", "parent_id as question_id", "owner_user_id", "creation_date", "score", "length(body) as size"
     )
     busy = HotKeys.of(answers, "question_id")
     answers = salted_join(answers, users.selectExpr("id as owner_user_id", "reputation"), "owner_user_id", "left")
@@ -61,15 +61,17 @@ def answer_features(posts: DataFrame, users: DataFrame) -> DataFrame:
 def train_acceptance(answers: DataFrame) -> LogisticRegressionModel:
     """Fit the model. One blank answer of each outcome is a weak prior that makes any input trainable."""
     blank = F.array_repeat(F.lit(0.0), 1 + 2 * len(SIGNALS))
-    prior = answers.sparkSession.range(2, numPartitions=1).select(F.col("id") == 1, blank)
-    examples = answers.select("accepted", "features").union(prior)
-    examples = examples.select(F.col("accepted").cast("double").alias("label"), array_to_vector("features").alias("features"))
+    prior = answers.sparkSession.range(2, numPartitions=1).select("id", blank)
+    examples = answers.selectExpr("double(accepted) as label", "features").union(prior)
+    examples = examples.withColumn("features", array_to_vector("features"))
     return LogisticRegression(regParam=0.001, tol=1e-4).fit(examples)
 
 
 def score_answers(model: LogisticRegressionModel, answers: DataFrame) -> DataFrame:
-    scored = model.transform(answers.withColumn("features", array_to_vector("features")))
-    return scored.select("answer_id", "question_id", "accepted", vector_to_array("probability")[1].alias("probability"))
+    """Apply the model as a plain expression, so that scoring stays in generated code and ships no model."""
+    terms = (F.col("features")[i] * weight for i, weight in enumerate(model.coefficients.toArray().tolist()))
+    probability = 1 / (1 + F.exp(-sum(terms, F.lit(model.intercept))))
+    return answers.select("answer_id", "question_id", "accepted", probability.alias("probability"))
 
 
 def ranking_quality(scored: DataFrame) -> Report:

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from threadmill.functions.text import post_words, tag_names
-from threadmill.operators.aggregates import count_by
+from threadmill.operators.aggregates import count_by, each_item
 from threadmill.operators.joins import lookup_join
 from threadmill.operators.ranking import top_k_per_group
 from threadmill.plans.models import HOLDOUT_FROM
@@ -37,7 +37,7 @@ def split_questions(posts: DataFrame, holdout_from: str) -> tuple[DataFrame, Dat
 
 
 def _by_word(questions: DataFrame, *columns: str) -> DataFrame:
-    return questions.select(*columns, F.explode(F.array_union(post_words(), F.lit([_ANY_WORD]))).alias("word"))
+    return each_item(questions, F.array_union(post_words(), F.lit([_ANY_WORD])), "word", *columns)
 
 
 def train_tagger(questions: DataFrame) -> DataFrame:
@@ -48,7 +48,8 @@ def train_tagger(questions: DataFrame) -> DataFrame:
     """
     tagged = questions.withColumn("tags", tag_names("tags")).where(F.size("tags") > 0)
     # A null tag counts a word's questions, as the empty word counts a tag's.
-    seen = _by_word(tagged, "tags").select("word", F.explode(F.expr("array_append(tags, null)")).alias("tag"))
+    tagged = tagged.withColumn("tags", F.expr("array_append(tags, null)"))
+    seen = _by_word(tagged, "tags").withColumn("tag", F.explode_outer("tags"))
     counts = materialize(count_by(seen, ["word", "tag"], "together"))
     per_word = counts.where("tag is null").selectExpr("word", "together as uses")
     per_tag = counts.where(F.col("word") == _ANY_WORD).selectExpr("tag", "together as popularity")

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from threadmill.functions import constant
 from threadmill.functions.text import post_words
 from threadmill.operators.aggregates import count_items
-from threadmill.operators.sizing import shuffle_partitions
+from threadmill.operators.sizing import use_idle_cores
 from threadmill.schemas import POSTS
 from threadmill.sources.counters import Report
 from threadmill.sources.files import publishing
@@ -29,15 +29,18 @@ _WORDS_PER_LABEL = 8
 class TopicSettings:
     """The model has ``topics`` times ``vocabulary`` numbers, however many posts there are.
 
-    A word in more than ``max_share`` of the posts, or in only one, says nothing about a topic. Each of
-    the ``steps`` of training learns from a fresh ``step_share`` of the posts.
+    A word in more than ``max_share`` of the posts, or in only one, says nothing about a topic. The
+    ``steps`` of training together read as many posts as there are, and more if that would leave a step
+    with fewer than ``min_step_posts``. ``mixing`` is the prior on a post's topics; much lower values let
+    posts settle on a topic before the topics have formed.
     """
 
     topics: int = 20
-    vocabulary: int = 20_000
+    vocabulary: int = 2_000
     max_share: float = 0.1
     steps: int = 20
-    step_share: float = 0.2
+    min_step_posts: int = 3_000
+    mixing: float = 0.5
     seed: int = 0
 
 
@@ -54,8 +57,7 @@ def topic_mixes(posts: DataFrame, model_path: str, settings: TopicSettings = Top
     are null for a post without any word of the vocabulary.
     """
     spark = posts.sparkSession
-    # Inference costs far more than reading, so the posts are spread over all cores first.
-    spread = posts.select("id", "title", "body").repartition(shuffle_partitions(spark), "id").sortWithinPartitions("id")
+    spread = use_idle_cores(posts.select("id", "title", "body"), "id")
     worded, counted = materialize_measured(spread.select(F.col("id").alias("post_id"), post_words().alias("words")))
     vocabulary = choose_vocabulary(worded, counted["rows"], settings)
     if not vocabulary:
@@ -65,7 +67,9 @@ def topic_mixes(posts: DataFrame, model_path: str, settings: TopicSettings = Top
     topics = LDA(
         k=settings.topics,
         maxIter=settings.steps,
-        subsamplingRate=settings.step_share,
+        subsamplingRate=min(max(1 / settings.steps, settings.min_step_posts / counted["rows"]), 1.0),
+        docConcentration=[settings.mixing],
+        optimizeDocConcentration=False,
         learningOffset=1.0,
         seed=settings.seed,
     ).fit(counter.transform(worded))

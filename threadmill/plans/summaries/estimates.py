@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from threadmill.functions.text import words
 from threadmill.functions.times import month_start
+from threadmill.operators.aggregates import each_item
 from threadmill.operators.sketches import approximate_percentiles, distinct_summaries, estimate_distinct, frequent_items
 from threadmill.plans.summaries.lengths import hourly_lengths
 from threadmill.schemas import COMMENTS
@@ -55,5 +56,5 @@ def approx_length_percentiles(spark: SparkSession, tables: str) -> DataFrame:
 
 def approx_frequent_words(spark: SparkSession, tables: str, min_share: float = 0.001) -> DataFrame:
     """The words that make up at least ``min_share`` of all comment text, with estimated counts."""
-    used = read_table(spark, tables, "site_comments").select(F.explode(words("text")).alias("word"))
+    used = each_item(read_table(spark, tables, "site_comments"), words("text"), "word")
     return frequent_items(used, "word", min_share).withColumnRenamed("total", "total_words")

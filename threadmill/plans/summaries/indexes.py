@@ -26,7 +26,7 @@ def link_index(posts: DataFrame, domain: str, max_list_bytes: int = MAX_LIST_BYT
     """For each ``url``, the ascending ``post_ids`` of all posts but questions, once per citation."""
     citing = posts.where(~F.col("post_type_id").eqNullSafe(QUESTION)).dropna(subset=["id"])
     citations = citing.select("id", F.explode(wiki_links("body", domain)).alias("url"))
-    return collect_lists(citations, "url", "post_ids", "id", max_bytes=max_list_bytes).drop("part")
+    return collect_lists(citations, "url", "post_ids", "id", max_bytes=max_list_bytes)
 
 
 def wiki_link_index(spark: SparkSession, tables: str, domain: str = WIKI_DOMAIN) -> DataFrame:

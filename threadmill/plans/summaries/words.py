@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from threadmill.functions.text import tag_names, tokens, words
 from threadmill.functions.times import month_start
-from threadmill.operators.aggregates import count_by, count_items
+from threadmill.operators.aggregates import count_by, count_items, each_item
 from threadmill.operators.joins import lookup_join
 from threadmill.operators.ranking import top_k_per_group
 from threadmill.operators.skew import HotKeys, salted_join
@@ -53,12 +53,9 @@ def top_words_by_tag(spark: SparkSession, tables: str, k: int = 10, ignored: int
     deliveries = read_table(spark, tables, "site_comments")
     comments = distinct_comments(deliveries, "post_id", "text")
     tags = thread_tags(read_table(spark, tables, "site_posts"))
-    uses = (
-        salted_join(comments, tags, "post_id", "left", HotKeys.of(deliveries, "post_id"))
-        .select(F.expr("array_append(coalesce(tags, array()), null) as tags"), "text")
-        .select("tags", F.explode(words("text")).alias("word"))
-        .select(F.explode_outer("tags").alias("tag"), "word")
-    )
+    filed = salted_join(comments, tags, "post_id", "left", HotKeys.of(deliveries, "post_id"))
+    filed = filed.withColumn("tags", F.expr("array_append(coalesce(tags, array()), null)"))
+    uses = each_item(filed, words("text"), "word", "tags").withColumn("tag", F.explode_outer("tags"))
     counts = materialize(count_by(uses, ["tag", "word"], "occurrences"))
 
     by_use = [F.desc("occurrences"), "word"]

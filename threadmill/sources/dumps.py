@@ -24,7 +24,7 @@ from threadmill.operators.sizing import skew_sample
 from threadmill.schemas import COMMENTS, POSTS, USERS, Entity
 from threadmill.sources.counters import Counters
 from threadmill.sources.lines import read_lines
-from threadmill.sources.tables import read_table
+from threadmill.sources.tables import read_landed_lines
 
 RECORD = "record"
 MALFORMED = "malformed"
@@ -72,7 +72,7 @@ class Dump:
     @classmethod
     def from_table(cls, spark: SparkSession, tables: str, name: str, counters: Counters | None = None) -> Dump:
         """A dump whose lines have been landed in one of the site's tables."""
-        return cls(read_table(spark, tables, name), DUMP_TABLES[name], counters)
+        return cls(read_landed_lines(spark, tables, name), DUMP_TABLES[name], counters)
 
     @cached_property
     def parsed(self) -> DataFrame:

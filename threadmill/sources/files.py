@@ -9,30 +9,31 @@ from contextlib import contextmanager
 from pyspark.sql import SparkSession
 
 
-def _resolve(spark: SparkSession, path: str):
+def resolve(spark: SparkSession, path: str):
+    """The Hadoop file system that a path lies on, and the path in that system's terms."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
 def absolute(spark: SparkSession, path: str) -> str:
     """The path with its scheme and full folder, as the catalog needs it."""
-    system, location = _resolve(spark, path)
+    system, location = resolve(spark, path)
     return system.makeQualified(location).toString()
 
 
 def exists(spark: SparkSession, path: str) -> bool:
-    system, location = _resolve(spark, path)
+    system, location = resolve(spark, path)
     return system.exists(location)
 
 
 def is_file(spark: SparkSession, path: str) -> bool:
-    system, location = _resolve(spark, path)
+    system, location = resolve(spark, path)
     return system.exists(location) and system.getFileStatus(location).isFile()
 
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder; none if it does not exist."""
-    system, location = _resolve(spark, folder)
+    system, location = resolve(spark, folder)
     if not system.exists(location):
         return []
     return sorted(status.getPath().getName() for status in system.listStatus(location))
@@ -40,7 +41,7 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
 
 def write_note(spark: SparkSession, path: str, text: str) -> None:
     """Create a small file, such as the description of a saved layout. Fails if it exists."""
-    system, location = _resolve(spark, path)
+    system, location = resolve(spark, path)
     stream = system.create(location, False)
     try:
         stream.write(text.encode())
@@ -49,7 +50,7 @@ def write_note(spark: SparkSession, path: str, text: str) -> None:
 
 
 def read_note(spark: SparkSession, path: str) -> str:
-    system, location = _resolve(spark, path)
+    system, location = resolve(spark, path)
     if not system.exists(location):
         raise FileNotFoundError(f"{path} does not exist")
     stream = system.open(location)
@@ -66,11 +67,11 @@ def publishing(spark: SparkSession, target: str) -> Iterator[str]:
     Readers see all of the output or none of it, and a stopped job can simply be run again. An existing
     target is an error and is never replaced. After a failure only the hidden folder is removed.
     """
-    system, location = _resolve(spark, absolute(spark, target))
+    system, location = resolve(spark, absolute(spark, target))
     if system.exists(location):
         raise FileExistsError(f"{target} already exists")
     draft = f"{location.getParent().toString()}/_draft-{uuid.uuid4().hex}"
-    _, draft_location = _resolve(spark, draft)
+    _, draft_location = resolve(spark, draft)
     try:
         yield draft
         if system.exists(location) or not system.rename(draft_location, location):

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from threadmill.functions import ColumnOrName, constant
+from threadmill.operators.sizing import use_idle_cores
 from threadmill.schemas import COMMENTS, LINES, POSTS, STORE_ENTRIES, USERS
 
 SCHEMAS = {
@@ -33,6 +34,11 @@ def read_table(spark: SparkSession, tables: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(tables, name))
 
 
+def read_landed_lines(spark: SparkSession, tables: str, name: str) -> DataFrame:
+    """Read a table of dump lines that are about to be parsed."""
+    return use_idle_cores(read_table(spark, tables, name), "line_no")
+
+
 def small_table(spark: SparkSession, rows: list[dict], schema: str) -> DataFrame:
     """A few rows, or none, as a frame of one partition that needs no Python worker."""
     return spark.range(1, numPartitions=1).select(F.inline(constant(rows, f"array<struct<{schema}>>")))

@@ -7,11 +7,16 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from threadmill.sources.files import resolve
+
+_open_scopes: ContextVar[tuple[list[str], ...]] = ContextVar("open_scopes", default=())
+
 
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder under ``spark.checkpoint.dir``.
@@ -32,12 +37,38 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute the rows once into a reliable checkpoint, which cuts their lineage."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
 
 
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute the rows once into a table in the shared folder, which cuts their lineage.
+
+    Unlike a checkpoint, a table tells later steps its true size and lets them skip columns.
+    """
+    path = scratch_path(rows.sparkSession, "intermediate")
+    for made in _open_scopes.get():
+        made.append(path)
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+@contextmanager
+def discarding_intermediates(spark: SparkSession) -> Iterator[None]:
+    """Remove, at the end of a block, the tables that :func:`materialize` made during that block."""
+    made: list[str] = []
+    token = _open_scopes.set((*_open_scopes.get(), made))
+    try:
+        yield
+    finally:
+        _open_scopes.reset(token)
+        for path in made:
+            system, location = resolve(spark, path)
+            system.delete(location, True)
+
+
 def materialize_measured(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
     """Materialize the rows, and in the same pass get their number (``rows``) and further aggregates."""
     observation = Observation()
