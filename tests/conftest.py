@@ -5,6 +5,8 @@ from pathlib import Path
 
 import pytest
 
+from tests.awkward_site import AWKWARD_SITE
+from tests.support import write_site
 from threadmill.session import build_session, configured
 
 
@@ -41,6 +43,28 @@ def tables(data) -> str:
     return str(data / "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def awkward(tmp_path_factory) -> str:
+    return write_site(tmp_path_factory.mktemp("awkward"), **AWKWARD_SITE)
+
+
+@pytest.fixture(scope="session")
+def empty(tmp_path_factory) -> str:
+    return write_site(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture(params=["tables", "awkward"])
+def site(request) -> str:
+    """The typical site, and then the hand-made one of edge cases."""
+    return request.getfixturevalue(request.param)
+
+
+@pytest.fixture
+def out(tmp_path) -> str:
+    """A path that does not exist yet."""
+    return str(tmp_path / "out")
+
+
 @pytest.fixture
 def as_if_large(spark):
     """Make a few kilobytes count as more than a task can take, so that the large-data paths run."""

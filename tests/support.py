@@ -80,7 +80,8 @@ def write_text(path: Path, lines: Iterable[str]) -> str:
 
 def read_text(folder: Path | str) -> list[str]:
     """The lines of an output folder, file by file in name order."""
-    return [line for path in sorted(Path(folder).glob("part-*")) for line in path.read_bytes().decode().split("\n")[:-1]]
+    parts = sorted(Path(folder).glob("part-*"))
+    return [line for part in parts for line in part.read_bytes().decode().split("\n")[:-1]]
 
 
 def read_folders(folder: Path | str) -> dict[str, list[str]]:
@@ -101,6 +102,6 @@ def write_site(folder: Path, **contents: list) -> str:
     for name, schema in SCHEMAS.items():
         rows = contents.get(name, [])
         if rows and isinstance(rows[0], str):
-            rows = [{"line_no": 3 * i + 1, "file_name": f"{name}-{i % 2}.xml", "line": text} for i, text in enumerate(rows)]
+            rows = [dict(line_no=3 * i + 1, file_name=f"{i // 8}.xml", line=text) for i, text in enumerate(rows)]
         write_parquet(folder / f"{name}.parquet", schema, rows)
     return str(folder)

@@ -1,47 +1,90 @@
-"""Laying rows out over a fixed number of files, in sorted or in random order.
+"""Laying rows out over a number of files, in sorted or in random order.
 
-Both layouts give each row a ``file_index`` and a ``row_in_file``. Partition ``i`` of the result is file
-``i``, so writing it yields ``part-00000``, ``part-00001`` and so on, in that order. One task writes each
-file: choose their number to suit the size of the data.
+A file that would be too much for one task is made of several consecutive parts, each sorted and written
+by a task of its own. So a few files do not mean a few tasks, and a small input gets exactly the files
+that were asked for.
 """
 
 from __future__ import annotations
 
-from bisect import bisect_left
+import math
+from bisect import bisect_left, bisect_right
 from collections import Counter
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from threadmill.functions import ColumnOrName, constant
 from threadmill.functions.hashing import draw_below, seeded_hash
+from threadmill.operators.sizing import input_bytes, task_bytes
+from threadmill.sources.workspace import materialize
 
-_SAMPLE_KEYS_PER_FILE = 2_000
+# Spark numbers its output files with five digits, and their names must sort like their numbers.
+_MAX_FILES = 50_000
+_SAMPLE_KEYS_PER_PART = 1_000
 _MAX_SAMPLE_KEYS = 1_000_000
+_LOT_BITS = 44
 
 # monotonically_increasing_id() counts the rows of a partition in its lower 33 bits.
 _ROW_BITS = 2**33 - 1
 
 
-def sort_into_files(rows: DataFrame, key: str, files: int, sample: DataFrame | None = None) -> DataFrame:
+@dataclass(frozen=True)
+class Layout:
+    """Rows with the ``_part`` they go to, their order within it, and the file that each part belongs to."""
+
+    rows: DataFrame
+    order: Sequence[ColumnOrName]
+    file_of_part: list[int]
+
+    def arranged(self) -> DataFrame:
+        """One sorted partition per part. Written as they are, the output's names follow the order."""
+        return self.rows.repartitionById(len(self.file_of_part), "_part").sortWithinPartitions(*self.order)
+
+    def numbered(self) -> DataFrame:
+        """The rows with their ``file_index`` and their ``row_in_file`` from 1. Only parts are counted."""
+        layout, sizes = self, {}
+        if len(set(self.file_of_part)) < len(self.file_of_part):
+            layout = replace(self, rows=materialize(self.rows))
+            sizes = dict(layout.rows.groupBy("_part").count().collect())
+        filled, starts = Counter(), []
+        for part, file in enumerate(self.file_of_part):
+            starts.append({"file": file, "row": filled[file] + 1})
+            filled[file] += sizes.get(part, 0)
+        start = constant(starts, "array<struct<file int, row bigint>>")[F.col("_part")]
+        row = start["row"] + F.monotonically_increasing_id().bitwiseAND(_ROW_BITS)
+        return layout.arranged().withColumns({"file_index": start["file"], "row_in_file": row}).drop("_part")
+
+
+def sort_into_files(rows: DataFrame, key: str, identity: str, files: int, sample: DataFrame | None = None) -> Layout:
     """Sort by a non-null text key so that the files, read in turn, form one total order.
 
-    Equal keys share a file. ``repartitionByRange`` adds a very frequent key on top of a file that is
-    already nearly full; the boundaries here keep the fullest file as small as the ties allow. They come
-    from a bounded number of keys, drawn from ``sample`` if that is cheaper to compute than the rows.
+    Equal keys share a file, though not a part. ``repartitionByRange`` would hand a very frequent key to
+    one task, on top of a share that is already nearly full. The boundaries here come from a bounded
+    number of keys, drawn from ``sample`` if that is cheaper to compute than the rows.
     """
-    _check_file_count(files)
-    size = min(files * _SAMPLE_KEYS_PER_FILE, _MAX_SAMPLE_KEYS)
-    lots = (rows if sample is None else sample).select(key, F.rand(1).alias("_lot"))
-    starts = balanced_starts((row[0] for row in lots.orderBy("_lot").limit(size).collect()), files)
-    return _lay_out(rows, _count_up_to(starts, F.col(key)), files, key)
+    parts = _parts_per_file(rows, files) * files
+    place = F.struct(F.col(key).alias("key"), draw_below(2**_LOT_BITS, 0, identity).alias("lot"))
+    candidates = (rows if sample is None else sample).select(place, seeded_hash(1, identity).alias("_draw"))
+    size = min(parts * _SAMPLE_KEYS_PER_PART, _MAX_SAMPLE_KEYS)
+    drawn = sorted(tuple(row[0]) for row in candidates.orderBy("_draw").limit(size).collect())
+
+    file_starts = [(first_key, 0) for first_key in balanced_starts((text for text, _ in drawn), files)]
+    quantiles = [drawn[len(drawn) * part // parts] for part in range(1, parts)] if drawn and parts > files else []
+    starts = sorted({*file_starts, *quantiles})
+    table = constant([{"key": text, "lot": lot} for text, lot in starts], "array<struct<key string, lot bigint>>")
+    placed = rows.withColumn("_part", _count_up_to(table, len(starts), place))
+    return Layout(placed, [key], [0, *(bisect_right(file_starts, start) for start in starts)])
 
 
-def shuffle_into_files(rows: DataFrame, identity: str, seed: int, files: int) -> DataFrame:
+def shuffle_into_files(rows: DataFrame, identity: str, seed: int, files: int) -> Layout:
     """Deal the rows out at random. Whoever knows the seed can undo the shuffle, so keep it private."""
-    _check_file_count(files)
-    return _lay_out(rows, draw_below(files, seed, F.lit("file"), identity), files, seeded_hash(seed, identity))
+    per_file = _parts_per_file(rows, files)
+    lot = draw_below(2**_LOT_BITS, seed, identity)
+    placed = rows.withColumn("_part", F.shiftright(lot * (files * per_file), _LOT_BITS).cast("int"))
+    return Layout(placed, [lot, identity], [part // per_file for part in range(files * per_file)])
 
 
 def balanced_starts(keys: Iterable[str], files: int) -> list[str]:
@@ -61,26 +104,17 @@ def balanced_starts(keys: Iterable[str], files: int) -> list[str]:
     return starts_for(bisect_left(capacities, True, key=lambda capacity: len(starts_for(capacity)) < files))
 
 
-def _count_up_to(starts: list[str], key: Column) -> Column:
-    """How many of the sorted ``starts`` are at most ``key``, found by binary search."""
-    table = constant(starts, "array<string>")
-    steps = F.lit([2**bit for bit in range(len(starts).bit_length(), -1, -1)])
+def _parts_per_file(rows: DataFrame, files: int) -> int:
+    if not 1 <= files <= _MAX_FILES:
+        raise ValueError(f"there must be 1 to {_MAX_FILES} files")
+    return min(math.ceil(max(input_bytes(rows), 1) / task_bytes(rows.sparkSession) / files), _MAX_FILES // files)
 
-    def advance(found: Column, step: Column) -> Column:
-        return F.when(F.get(table, found + step - 1) <= key, found + step).otherwise(found)
-
-    return F.aggregate(steps, F.lit(0), advance)
 
+def _count_up_to(table: Column, length: int, value: Column) -> Column:
+    """How many elements of a sorted array are at most ``value``, found by binary search."""
+    steps = constant([2**bit for bit in reversed(range(length.bit_length()))], "array<int>")
 
-def _lay_out(rows: DataFrame, file_index: Column, files: int, order: ColumnOrName) -> DataFrame:
-    return (
-        rows.withColumn("file_index", file_index.cast("int"))
-        .repartitionById(files, "file_index")
-        .sortWithinPartitions(order)
-        .withColumn("row_in_file", F.monotonically_increasing_id().bitwiseAND(_ROW_BITS) + 1)
-    )
-
+    def advance(found: Column, step: Column) -> Column:
+        return F.when(F.get(table, found + step - 1) <= value, found + step).otherwise(found)
 
-def _check_file_count(files: int) -> None:
-    if files < 1:
-        raise ValueError("there must be at least one file")
+    return F.aggregate(steps, F.lit(0), advance)

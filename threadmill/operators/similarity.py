@@ -170,6 +170,7 @@ def _meetings(first: DataFrame, second: DataFrame) -> DataFrame:
 
 
 def _verify(candidates: list[DataFrame], texts: DataFrame, overlap: Overlap) -> DataFrame:
+    """Both joins are between plain shuffles, which adaptive execution splits if one text has very many partners."""
     pairs = reduce(DataFrame.union, candidates)
     pairs = pairs.selectExpr("least(a, b) as left__doc", "greatest(a, b) as right__doc").distinct()
     for side in _SIDES:

@@ -11,6 +11,10 @@ MAX_BROADCAST_BYTES = 128 * 2**20
 # Spark's rows spend this much on every field, before any text that it points to.
 FIELD_BYTES = 8
 
+# What Spark reports for a source without statistics, and what such a source is taken for: large.
+_UNKNOWN_BYTES = 2**63 - 1
+_ASSUMED_BYTES = 2**30
+
 # Less compressed text than this is parsed faster than it is handed to another task.
 _LEAST_TASK_BYTES = 192 * 2**10
 
@@ -33,7 +37,8 @@ def task_bytes(spark: SparkSession) -> int:
 def input_bytes(rows: DataFrame) -> int:
     """The stored size of everything the frame is computed from. Reads no data."""
     leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
-    return sum(int(str(leaves.apply(i).computeStats().sizeInBytes())) for i in range(leaves.size()))
+    sizes = (int(str(leaves.apply(i).computeStats().sizeInBytes())) for i in range(leaves.size()))
+    return sum(_ASSUMED_BYTES if size >= _UNKNOWN_BYTES else size for size in sizes)
 
 
 def skew_sample(rows: DataFrame) -> DataFrame | None:

@@ -59,6 +59,9 @@ def frequent_items(rows: DataFrame, item: str, min_share: float) -> DataFrame:
         .groupBy("_branch")
         .agg(F.expr(f"approx_top_k_accumulate(`{item}`, {counters}) as sketch"), F.count("*").alias("total"))
     )
-    merged = branches.agg(F.expr(f"approx_top_k_combine(sketch, {counters}) as sketch"), F.sum("total").alias("total"))
-    top = merged.where("total > 0").selectExpr(f"inline(approx_top_k_estimate(sketch, {most_reported}))", "total")
+    # All branches form one group. An ungrouped merge would fail in every task that holds no sketch.
+    merged = branches.groupBy(F.col("_branch") >= 0).agg(
+        F.expr(f"approx_top_k_combine(sketch, {counters}) as sketch"), F.sum("total").alias("total")
+    )
+    top = merged.selectExpr(f"inline(approx_top_k_estimate(sketch, {most_reported}))", "total")
     return top.toDF(item, "estimate", "total").where(F.col("estimate") >= F.col("total") * (min_share - error))

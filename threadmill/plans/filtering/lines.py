@@ -9,9 +9,10 @@ from threadmill.functions.text import escape_field
 from threadmill.operators.filters import grep, key_by
 from threadmill.sources.counters import Counters, Report
 from threadmill.sources.dumps import classify_lines, count_kinds
-from threadmill.sources.lines import read_lines
+from threadmill.sources.lines import read_keyed_lines, read_lines
 from threadmill.sources.sinks import write_lines, write_tsv
-from threadmill.sources.tables import read_landed_lines, read_table
+from threadmill.sources.tables import read_landed_lines, read_table, table_path
+from threadmill.sources.workspace import scratch_path
 
 
 def grep_dump_lines(spark: SparkSession, tables: str, pattern: str = "<row [^>]*?/>") -> DataFrame:
@@ -43,3 +44,10 @@ def key_lines_by_attribute_job(spark: SparkSession, dump: str, output: str, attr
     classified = count_kinds(classify_lines(read_lines(spark, dump)), "records", counters)
     write_tsv(keyed_by_attribute(classified, attribute).select(escape_field("key_text").alias("key"), "line"), output)
     return counters.report()
+
+
+def reread_keyed_lines(spark: SparkSession, tables: str, attribute: str = "UserId") -> DataFrame:
+    """Write the comment dump as keyed lines and read them back, as the input of a keyed join would be."""
+    path = scratch_path(spark, "keyed-lines")
+    key_lines_by_attribute_job(spark, table_path(tables, "comment_dump"), path, attribute)
+    return read_keyed_lines(spark, path)

@@ -39,5 +39,6 @@ def generate_comments_job(
     spark: SparkSession, tasks: int, records_per_task: int, words: str, output: str, seed: int = 0
 ) -> Report:
     """Write a made-up comment dump of any size, with text drawn from a word list."""
-    write_dump(synthetic_comments(read_words(spark, words), tasks, records_per_task, seed), COMMENTS, output)
+    comments = synthetic_comments(read_words(spark, words), tasks, records_per_task, seed)
+    write_dump(comments, COMMENTS.only("id", "post_id", "score", "text", "creation_date", "user_id"), output)
     return {"written": tasks * records_per_task}

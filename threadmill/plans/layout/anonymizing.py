@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from threadmill.functions import xml
 from threadmill.operators.aggregates import distinct_values
 from threadmill.operators.ordering import shuffle_into_files
-from threadmill.operators.sizing import shuffle_partitions
+from threadmill.operators.sizing import partitions_for
 from threadmill.schemas import COMMENTS, DAY, Entity
 from threadmill.sources.counters import Counters, Report
 from threadmill.sources.dumps import Dump
@@ -43,7 +43,7 @@ def anonymous_line(drop: Sequence[str] = IDENTIFYING) -> Column:
 def anonymize_comments(spark: SparkSession, tables: str, seed: int = 0, files: int = 4) -> DataFrame:
     """What is published of each of the dump's comments, with the file and row that it is dealt to."""
     published = Dump.from_table(spark, tables, "comment_dump").records.selectExpr("line_no", *_PUBLISHED_COLUMNS)
-    return shuffle_into_files(published, "line_no", seed, files).drop("line_no")
+    return shuffle_into_files(published, "line_no", seed, files).numbered().drop("line_no")
 
 
 def anonymize_comments_job(
@@ -53,7 +53,7 @@ def anonymize_comments_job(
     counters = Counters()
     records = Dump.from_files(spark, comments, COMMENTS, counters, numbered=True).records
     lines = records.select("line_no", anonymous_line(drop).alias("line"))
-    write_lines(shuffle_into_files(lines, "line_no", seed, files), output)
+    write_lines(shuffle_into_files(lines, "line_no", seed, files).arranged(), output)
     return counters.report()
 
 
@@ -62,7 +62,7 @@ def deliver_both(comments: Dump, output: str, seed: int) -> None:
     spark = comments.lines.sparkSession
     needed = comments.records.select("line_no", "user_id", anonymous_line().alias("line"))
     with publishing(spark, output) as draft, cached(needed) as rows:
-        write_lines(shuffle_into_files(rows, "line_no", seed, shuffle_partitions(spark)), f"{draft}/anonymize")
+        write_lines(shuffle_into_files(rows, "line_no", seed, partitions_for(rows)).arranged(), f"{draft}/anonymize")
         write_tsv(distinct_values(rows, "user_id"), f"{draft}/distinct")
 
 

@@ -9,12 +9,13 @@ from pyspark.sql import functions as F
 
 from threadmill.functions.text import tag_names
 from threadmill.functions.times import month_numbers
+from threadmill.operators.aggregates import count_by
 from threadmill.operators.filters import route
 from threadmill.schemas import POSTS, USERS
 from threadmill.sources.counters import Counters, Report
 from threadmill.sources.dumps import Dump
 from threadmill.sources.sinks import write_lines, write_table, write_tsv
-from threadmill.sources.tables import read_table
+from threadmill.sources.tables import read_table, small_table, table_path
 from threadmill.sources.workspace import scratch_path
 
 # The tags that have a bin of their own, and the word in a body that has one.
@@ -107,3 +108,12 @@ def bin_posts_by_tag_job(
     binned = bin_posts(Dump.from_files(spark, posts, POSTS, counters).records, tags, word)
     write_lines(counters.watch_values(binned, "bin", bin_names(tags, word)), output, by="bin")
     return counters.report()
+
+
+def bin_counts(spark: SparkSession, tables: str) -> DataFrame:
+    """Write the post dump's bins, and set the count that each reported beside the lines that it holds."""
+    path = scratch_path(spark, "post-bins")
+    report = bin_posts_by_tag_job(spark, table_path(tables, "post_dump"), path)
+    reported = [{"bin": name, "reported_rows": report[name]} for name in bin_names()]
+    written = count_by(spark.read.schema("value string, bin string").text(path), ["bin"], "written_rows")
+    return small_table(spark, reported, "bin string, reported_rows bigint").join(written, "bin", "left").fillna(0)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter
 
 from threadmill.schemas import LINES
-from threadmill.session import configured
+from threadmill.session import configured, is_single_machine
 from threadmill.sources.counters import Report
 from threadmill.sources.files import exists, is_file
 from threadmill.sources.keyed_table import KeyedTable
@@ -76,10 +76,18 @@ def counted(rows: DataFrame, conditions: Mapping[str, Column]) -> DataFrame:
     return rows.observe("counts", *(F.count_if(condition).alias(name) for name, condition in conditions.items()))
 
 
+def _state_settings(spark: SparkSession) -> dict[str, str]:
+    """Defaults for whatever the session leaves unset. One machine needs no more state stores than it has cores."""
+    defaults = dict(_STATE_SETTINGS)
+    if is_single_machine(spark):
+        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    return {name: value for name, value in defaults.items() if spark.conf.get(name, None) is None}
+
+
 def run(spark: SparkSession, writer: DataStreamWriter, output: str, every: str | None) -> Report:
     """Work off what has arrived and stop or, given an interval such as ``1 minute``, keep running."""
     trigger = {"availableNow": True} if every is None else {"processingTime": every}
-    with configured(spark, {name: spark.conf.get(name, None) or value for name, value in _STATE_SETTINGS.items()}):
+    with configured(spark, _state_settings(spark)):
         query = writer.option("checkpointLocation", f"{output}/checkpoint").trigger(**trigger).start()
     totals, last_batch, finished = Counter(batches=0), -1, False
     try:
