@@ -1,8 +1,7 @@
 """Laying rows out over a number of files, in sorted or in random order.
 
-A file that would be too much for one task is made of several consecutive parts, each sorted and written
-by a task of its own. So a few files do not mean a few tasks, and a small input gets exactly the files
-that were asked for.
+A file whose share of the input exceeds ``part_bytes``, by default one task's worth, is made of several
+consecutive parts, each sorted and written by a task of its own. So a few files do not mean a few tasks.
 """
 
 from __future__ import annotations
@@ -21,6 +20,9 @@ from threadmill.functions.hashing import draw_below, seeded_hash
 from threadmill.operators.sizing import input_bytes, task_bytes
 from threadmill.sources.workspace import materialize
 
+# Jobs write exactly the files that were asked for until these would exceed this size.
+MAX_FILE_BYTES = 4 * 2**30
+
 # Spark numbers its output files with five digits, and their names must sort like their numbers.
 _MAX_FILES = 50_000
 _SAMPLE_KEYS_PER_PART = 1_000
@@ -58,14 +60,16 @@ class Layout:
         return layout.arranged().withColumns({"file_index": start["file"], "row_in_file": row}).drop("_part")
 
 
-def sort_into_files(rows: DataFrame, key: str, identity: str, files: int, sample: DataFrame | None = None) -> Layout:
+def sort_into_files(
+    rows: DataFrame, key: str, identity: str, files: int, part_bytes: int | None = None, sample: DataFrame | None = None
+) -> Layout:
     """Sort by a non-null text key so that the files, read in turn, form one total order.
 
     Equal keys share a file, though not a part. ``repartitionByRange`` would hand a very frequent key to
     one task, on top of a share that is already nearly full. The boundaries here come from a bounded
     number of keys, drawn from ``sample`` if that is cheaper to compute than the rows.
     """
-    parts = _parts_per_file(rows, files) * files
+    parts = _parts_per_file(rows, files, part_bytes) * files
     place = F.struct(F.col(key).alias("key"), draw_below(2**_LOT_BITS, 0, identity).alias("lot"))
     candidates = (rows if sample is None else sample).select(place, seeded_hash(1, identity).alias("_draw"))
     size = min(parts * _SAMPLE_KEYS_PER_PART, _MAX_SAMPLE_KEYS)
@@ -79,9 +83,9 @@ def sort_into_files(rows: DataFrame, key: str, identity: str, files: int, sample
     return Layout(placed, [key], [0, *(bisect_right(file_starts, start) for start in starts)])
 
 
-def shuffle_into_files(rows: DataFrame, identity: str, seed: int, files: int) -> Layout:
+def shuffle_into_files(rows: DataFrame, identity: str, seed: int, files: int, part_bytes: int | None = None) -> Layout:
     """Deal the rows out at random. Whoever knows the seed can undo the shuffle, so keep it private."""
-    per_file = _parts_per_file(rows, files)
+    per_file = _parts_per_file(rows, files, part_bytes)
     lot = draw_below(2**_LOT_BITS, seed, identity)
     placed = rows.withColumn("_part", F.shiftright(lot * (files * per_file), _LOT_BITS).cast("int"))
     return Layout(placed, [lot, identity], [part // per_file for part in range(files * per_file)])
@@ -104,10 +108,11 @@ def balanced_starts(keys: Iterable[str], files: int) -> list[str]:
     return starts_for(bisect_left(capacities, True, key=lambda capacity: len(starts_for(capacity)) < files))
 
 
-def _parts_per_file(rows: DataFrame, files: int) -> int:
+def _parts_per_file(rows: DataFrame, files: int, part_bytes: int | None) -> int:
     if not 1 <= files <= _MAX_FILES:
         raise ValueError(f"there must be 1 to {_MAX_FILES} files")
-    return min(math.ceil(max(input_bytes(rows), 1) / task_bytes(rows.sparkSession) / files), _MAX_FILES // files)
+    parts = max(input_bytes(rows), 1) / (part_bytes or task_bytes(rows.sparkSession))
+    return min(math.ceil(parts / files), _MAX_FILES // files)
 
 
 def _count_up_to(table: Column, length: int, value: Column) -> Column:

@@ -15,6 +15,9 @@ FIELD_BYTES = 8
 _UNKNOWN_BYTES = 2**63 - 1
 _ASSUMED_BYTES = 2**30
 
+_TYPICAL_COMPRESSION = 8
+_SAMPLE_BYTES_PER_PARTITION = 64 * 2**10
+
 # Less compressed text than this is parsed faster than it is handed to another task.
 _LEAST_TASK_BYTES = 192 * 2**10
 
@@ -42,9 +45,11 @@ def input_bytes(rows: DataFrame) -> int:
 
 
 def skew_sample(rows: DataFrame) -> DataFrame | None:
-    """About one task's worth of the rows, or None if one task could take them all, however skewed."""
-    fraction = task_bytes(rows.sparkSession) / max(input_bytes(rows), 1)
-    return None if fraction >= 1 else rows.sample(fraction=max(fraction, 1e-6), seed=1)
+    """Some hundred rows per shuffle partition, or None if one task could take all rows, however skewed."""
+    spark, stored = rows.sparkSession, input_bytes(rows)
+    if stored * _TYPICAL_COMPRESSION <= task_bytes(spark):
+        return None
+    return rows.sample(fraction=min(shuffle_partitions(spark) * _SAMPLE_BYTES_PER_PARTITION / stored, 1.0), seed=1)
 
 
 def use_idle_cores(rows: DataFrame, unique_key: str) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from threadmill.functions import xml
 from threadmill.operators.aggregates import distinct_values
-from threadmill.operators.ordering import shuffle_into_files
+from threadmill.operators.ordering import MAX_FILE_BYTES, shuffle_into_files
 from threadmill.operators.sizing import partitions_for
 from threadmill.schemas import COMMENTS, DAY, Entity
 from threadmill.sources.counters import Counters, Report
@@ -47,13 +47,19 @@ def anonymize_comments(spark: SparkSession, tables: str, seed: int = 0, files: i
 
 
 def anonymize_comments_job(
-    spark: SparkSession, comments: str, output: str, seed: int, files: int = 4, drop: Sequence[str] = IDENTIFYING
+    spark: SparkSession,
+    comments: str,
+    output: str,
+    seed: int,
+    files: int = 4,
+    drop: Sequence[str] = IDENTIFYING,
+    max_file_bytes: int = MAX_FILE_BYTES,
 ) -> Report:
     """Write a comment dump without ids or times of day, in random order. Keep the seed private."""
     counters = Counters()
     records = Dump.from_files(spark, comments, COMMENTS, counters, numbered=True).records
     lines = records.select("line_no", anonymous_line(drop).alias("line"))
-    write_lines(shuffle_into_files(lines, "line_no", seed, files).arranged(), output)
+    write_lines(shuffle_into_files(lines, "line_no", seed, files, max_file_bytes).arranged(), output)
     return counters.report()
 
 

@@ -5,21 +5,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from threadmill.operators.ordering import Layout, sort_into_files
+from threadmill.operators.ordering import MAX_FILE_BYTES, Layout, sort_into_files
 from threadmill.schemas import USERS
 from threadmill.sources.counters import Counters, Report
 from threadmill.sources.dumps import Dump
 from threadmill.sources.sinks import write_lines
 
 
-def by_last_access(users: Dump, files: int) -> Layout:
+def by_last_access(users: Dump, files: int, part_bytes: int | None = None) -> Layout:
     """The records in the order of the text of ``LastAccessDate``, valid or not. Those without it are dropped."""
 
     def keyed(dump: Dump) -> DataFrame:
         key = F.col("attributes")["LastAccessDate"].alias("sort_key")
         return dump.records.select("line_no", key, "line").dropna(subset=["sort_key"])
 
-    return sort_into_files(keyed(users), "sort_key", "line_no", files, sample=keyed(users.sampled() or users))
+    return sort_into_files(keyed(users), "sort_key", "line_no", files, part_bytes, sample=keyed(users.sampled() or users))
 
 
 def sort_users_by_last_access(spark: SparkSession, tables: str, files: int = 5) -> DataFrame:
@@ -27,8 +27,11 @@ def sort_users_by_last_access(spark: SparkSession, tables: str, files: int = 5)
     return by_last_access(Dump.from_table(spark, tables, "user_dump"), files).numbered()
 
 
-def sort_users_by_last_access_job(spark: SparkSession, users: str, output: str, files: int = 5) -> Report:
+def sort_users_by_last_access_job(
+    spark: SparkSession, users: str, output: str, files: int = 5, max_file_bytes: int = MAX_FILE_BYTES
+) -> Report:
     """Sort a user dump by last access into files that, read in name order, form one sequence."""
     counters = Counters()
-    write_lines(by_last_access(Dump.from_files(spark, users, USERS, counters), files).arranged(), output)
+    layout = by_last_access(Dump.from_files(spark, users, USERS, counters), files, max_file_bytes)
+    write_lines(layout.arranged(), output)
     return counters.report()
