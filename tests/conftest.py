@@ -16,7 +16,7 @@ def spark(tmp_path_factory):
     session = build_session(
         "threadmill tests",
         {
-            "spark.master": "local[*]",
+            "spark.master": "local[*,2]",
             "spark.driver.memory": "4g",
             "spark.sql.shuffle.partitions": "8",
             "spark.checkpoint.dir": str(scratch / "checkpoints"),

@@ -5,9 +5,11 @@ from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from tests.support import read_text, tuples, write_text
+from threadmill.operators.ordering import shuffle_into_files
 from threadmill.session import configured
 from threadmill.sources.counters import Counters
 from threadmill.sources.files import exists, publishing
@@ -103,3 +105,17 @@ def test_a_keyed_table_upserts_ignores_replays_and_compacts(spark, out):
     read_from = {Path(file).parent.name for file in table.read().inputFiles()}
     assert read_from == {"0000000006-snapshot", "0000000007-changes"}
     assert len(table.superseded_folders()) == 3
+
+
+def test_a_task_that_fails_and_runs_again_neither_loses_nor_doubles_rows(spark, out):
+    @F.udf("string", useArrow=False)
+    def fail_once(number):
+        if number % 100 == 99 and TaskContext.get().attemptNumber() == 0:
+            raise OSError("a made-up loss of the executor")
+        return str(number)
+
+    counters = Counters()
+    shuffled = shuffle_into_files(spark.range(1_000), "id", seed=3, files=2).arranged()
+    write_lines(counters.watch_all(shuffled.select(fail_once("id").alias("line"))), out)
+    assert read_text(out) == [str(found.id) for found in shuffled.collect()]
+    assert counters.report() == {"written": 1_000}

@@ -60,7 +60,7 @@ def test_pairs_stay_within_small_and_crowded_scopes(spark):
     assert tuples(found.select("left_id", "right_id", "shared_tokens")) == expected
 
 
-@pytest.mark.parametrize("route", ["combinations", "mixed"])
+@pytest.mark.parametrize("route", ["combinations", "long", "mixed"])
 def test_groups_equal_brute_force(spark, route):
     texts = made_up_texts(120, 900)
     groups = components(dict(texts), matches(texts, 3))
@@ -76,6 +76,13 @@ def test_a_huge_campaign_is_grouped_without_forming_its_pairs(spark):
     assert tuples(groups.groupBy("group_size").count()) == [(1, 40_000), (20_000, 20_000)]
 
 
+def test_a_huge_campaign_of_long_and_varied_texts_is_grouped_too(spark):
+    # Made-up spam: every text is its own random half of a template of 60 tokens.
+    text = "array_join(filter(sequence(1, 60), token -> id = 0 or xxhash64(id, token) > 0), ' ')"
+    groups = shared_token_groups(spark.range(20_000).selectExpr("id", f"{text} as text"), "id", "text")
+    assert tuples(groups.groupBy("group_id", "group_size").count()) == [(0, 20_000, 20_000)]
+
+
 def test_components_of_long_chains_that_are_scattered_over_tasks(spark):
     nodes = random.Random(1).sample(range(-(10**12), 10**12), 600)
     edges = [(a, b) for i, (a, b) in enumerate(zip(nodes, nodes[1:])) if i not in (1, 99)]

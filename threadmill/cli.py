@@ -12,12 +12,13 @@ from pyspark.sql import SparkSession
 
 import threadmill
 from threadmill import catalog
+from threadmill.plans import batch_job
 from threadmill.session import build_session
 from threadmill.sources.counters import Counters, JobFailed, Report
 from threadmill.sources.sinks import write_table
-from threadmill.sources.workspace import discarding_intermediates
 
 
+@batch_job
 def query(spark: SparkSession, name: str, tables: str, output: str) -> Report:
     """Run a query over the folder of the site's tables and write its result as a Parquet table."""
     known = catalog.queries()
@@ -60,8 +61,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     job = arguments.pop("job")
     spark = SparkSession.getActiveSession() or build_session(f"threadmill {job.__name__}")
     try:
-        with discarding_intermediates(spark):
-            report, status = job(spark, **arguments), 0
+        report, status = job(spark, **arguments), 0
     except JobFailed as failure:
         report, status = failure.report, 1
     except (ValueError, FileExistsError, FileNotFoundError) as error:

@@ -9,7 +9,7 @@ after the size-aware overlap join of Deng, Tao and Li (2018):
 * Texts with **many** would have too many combinations. They look for partners token by token, leaving
   out their most frequent ones: enough shared tokens always include one of the others.
 
-A token that stands in a third of all texts thus never brings two of them together on its own.
+So the few tokens that stand in a large share of all texts never bring two of them together on their own.
 """
 
 from __future__ import annotations
@@ -86,17 +86,16 @@ def shared_token_groups(rows: DataFrame, key: str, text: str, overlap: Overlap =
     a million copies costs a million links and not half a trillion.
     """
     texts = _tokenized(rows.select(key, text), key, text)
-    rare, common = _index(texts, overlap)
-    candidates, certain = [_pairs_in_small_blocks(rare)], []
-    if common is not None:
-        alike = common.groupBy("terms").agg(F.min("_doc").alias("_doc"))
-        candidates.append(_partners_of_long_texts(alike, overlap))
-        blocks = common.select(F.array_join("terms", " ").alias("block"), "_doc").union(_combinations(alike, overlap))
-        hubs = blocks.groupBy("block").agg(F.min("_doc").alias("hub"))
-        certain.append(salted_join(blocks, hubs, "block").select("_doc", "hub"))
-    verified = _verify(candidates, texts, overlap).select(f"left_{key}", f"right_{key}")
-
-    labels = connected_components(reduce(DataFrame.union, certain, verified).toDF("a", "b")).toDF(key, "component")
+    index = _Index.of(texts, overlap)
+    links = [_links(_pairs_in_small_blocks(index.rare), texts, overlap)]
+    if index.has_common:
+        alike = index.common.groupBy("terms").agg(F.min("_doc").alias("_doc"))
+        by_all_terms = index.common.select(F.array_join("terms", " ").alias("block"), "_doc")
+        links.append(_with_hubs(by_all_terms.union(_combinations(alike, overlap))).select("hub", "_doc"))
+        if index.has_long:
+            links.append(_links_of_long_texts(alike, texts, overlap))
+
+    labels = connected_components(reduce(DataFrame.union, links)).toDF(key, "component")
     members = texts.select(key).join(labels, key, "left").withColumn("component", F.coalesce("component", key))
     groups = members.groupBy("component").agg(F.min(key).alias("group_id"), F.count("*").alias("group_size"))
     return salted_join(members, groups, "component").drop("component")
@@ -107,30 +106,44 @@ def _tokenized(rows: DataFrame, key: str, text: str) -> DataFrame:
     return materialize(rows.withColumns({"_doc": F.col(key), "_tokens": F.array_distinct(tokens(text))}).drop(text))
 
 
-def _index(texts: DataFrame, overlap: Overlap, scope: str | None = None) -> tuple[DataFrame, DataFrame | None]:
-    """The postings of rare tokens, and each text's common ``terms`` from less to more frequent.
-
-    The second is None if no text has enough common tokens to match through them alone.
-    """
-    scopes = [] if scope is None else [scope]
-    long_enough = texts.where(F.size("_tokens") >= overlap.min_shared)
-    postings = each_item(long_enough, F.col("_tokens"), "_token", "_doc", *scopes)
-    postings = postings.select(F.concat_ws("\t", *scopes, "_token").alias("block"), "_doc")
-    frequencies = count_by(postings, ["block"], "frequency").where("frequency > 1")
-    postings = materialize(salted_join(postings, frequencies, "block"))
-    is_rare = F.col("frequency") <= overlap.max_block
-    terms = F.sort_array(F.collect_list(F.struct("frequency", "block")))["block"].alias("terms")
-    common = postings.where(~is_rare).groupBy("_doc").agg(terms).where(F.size("terms") >= overlap.min_shared)
-    common, found = materialize_measured(common)
-    return postings.where(is_rare), common if found["rows"] else None
-
-
-def _pairs_by_index(texts: DataFrame, overlap: Overlap, scope: str | None = None) -> DataFrame:
-    rare, common = _index(texts, overlap, scope)
-    candidates = [_pairs_in_small_blocks(rare)]
-    if common is not None:
-        blocks = _combinations(common, overlap)
-        candidates += [_meetings(blocks, blocks).where("a < b"), _partners_of_long_texts(common, overlap)]
+@dataclass(frozen=True)
+class _Index:
+    """The postings of rare tokens, and the common ``terms``, from less to more frequent, of texts with enough."""
+
+    rare: DataFrame
+    common: DataFrame
+    has_common: bool
+    has_long: bool
+
+    @classmethod
+    def of(cls, texts: DataFrame, overlap: Overlap, *scopes: str) -> _Index:
+        long_enough = texts.where(F.size("_tokens") >= overlap.min_shared)
+        postings = each_item(long_enough, F.col("_tokens"), "_token", "_doc", *scopes)
+        postings = postings.select(F.concat_ws("\t", *scopes, "_token").alias("block"), "_doc")
+        frequencies = count_by(postings, ["block"], "frequency").where("frequency > 1")
+        postings = materialize(salted_join(postings, frequencies, "block"))
+
+        is_rare = F.col("frequency") <= overlap.max_block
+        common = postings.where(~is_rare).groupBy("_doc").agg(sorted_list("block", "frequency").alias("terms"))
+        common, found = materialize_measured(
+            common.where(F.size("terms") >= overlap.min_shared), long=F.count_if(_is_long(overlap))
+        )
+        return cls(postings.where(is_rare), common, found["rows"] > 0, found["long"] > 0)
+
+
+def _is_long(overlap: Overlap) -> Column:
+    return F.size("terms") > overlap.max_combined_tokens
+
+
+def _pairs_by_index(texts: DataFrame, overlap: Overlap, *scopes: str) -> DataFrame:
+    index = _Index.of(texts, overlap, *scopes)
+    candidates = _pairs_in_small_blocks(index.rare)
+    if index.has_common:
+        blocks = _combinations(index.common, overlap)
+        candidates = candidates.union(_meetings(blocks, blocks).where("a < b"))
+    if index.has_long:
+        postings = _rarer_terms(index.common, overlap)
+        candidates = candidates.union(_meetings(postings.where("is_long"), postings))
     return _verify(candidates, texts, overlap)
 
 
@@ -154,30 +167,54 @@ def _combinations(common: DataFrame, overlap: Overlap) -> DataFrame:
     )
 
 
-def _partners_of_long_texts(common: DataFrame, overlap: Overlap) -> DataFrame:
-    def rarer_terms(texts: DataFrame) -> DataFrame:
-        kept = F.slice("terms", 1, F.greatest(F.size("terms") - (overlap.min_shared - 1), F.lit(0)))
-        return texts.select(F.explode(kept).alias("block"), "_doc")
+def _rarer_terms(common: DataFrame, overlap: Overlap) -> DataFrame:
+    """File each text under its common tokens, but for the ``min_shared - 1`` most frequent."""
+    kept = F.slice("terms", 1, F.size("terms") - (overlap.min_shared - 1))
+    return common.select(F.explode(kept).alias("block"), "_doc", _is_long(overlap).alias("is_long"))
+
+
+def _with_hubs(postings: DataFrame, value: str = "_doc") -> DataFrame:
+    """Add the least value of each block as its ``hub``."""
+    return salted_join(postings, postings.groupBy("block").agg(F.min(value).alias("hub")), "block")
 
-    long_texts = common.where(F.size("terms") > overlap.max_combined_tokens)
-    return _meetings(rarer_terms(long_texts), rarer_terms(common)).where("a <> b")
+
+def _links_of_long_texts(common: DataFrame, texts: DataFrame, overlap: Overlap) -> DataFrame:
+    """Enough links to connect whatever matches a long text.
+
+    Every text is first tried against the hubs of its blocks, and follows the least one that it matches.
+    Texts with the same leader are connected already, so within a block only those that do not follow its
+    least leader are compared with the rest. Near copies all follow one leader.
+    """
+    postings = _rarer_terms(common, overlap)
+    to_hubs = materialize(_links(_with_hubs(postings).selectExpr("hub as a", "_doc as b"), texts, overlap))
+    leaders = to_hubs.groupBy(F.col("b").alias("_doc")).agg(F.min("a").alias("leader"))
+    led = postings.join(leaders, "_doc", "left").withColumn("leader", F.coalesce("leader", "_doc"))
+    led = materialize(_with_hubs(led, "leader"))
+    long_strays = _meetings(led.where("is_long and leader <> hub"), led)
+    short_strays = _meetings(led.where("not is_long and leader <> hub"), led.where("is_long"))
+    return to_hubs.union(_links(long_strays.union(short_strays), texts, overlap))
 
 
 def _meetings(first: DataFrame, second: DataFrame) -> DataFrame:
     """The texts ``a`` and ``b`` that share a block. A crowded block is cut into a grid of tasks."""
-    first, second = first.toDF("block", "a"), second.toDF("block", "b")
+    first, second = first.selectExpr("block", "_doc as a"), second.selectExpr("block", "_doc as b")
     return salted_join(first, second, "block", right_hot=HotKeys.of(second, "block")).drop("block")
 
 
-def _verify(candidates: list[DataFrame], texts: DataFrame, overlap: Overlap) -> DataFrame:
+def _verify(candidates: DataFrame, texts: DataFrame, overlap: Overlap) -> DataFrame:
     """Both joins are between plain shuffles, which adaptive execution splits if one text has very many partners."""
-    pairs = reduce(DataFrame.union, candidates)
-    pairs = pairs.selectExpr("least(a, b) as left__doc", "greatest(a, b) as right__doc").distinct()
+    pairs = candidates.where("a <> b").selectExpr("least(a, b) as left__doc", "greatest(a, b) as right__doc").distinct()
     for side in _SIDES:
         pairs = pairs.join(prefixed(texts, side), f"{side}_doc").drop(f"{side}_doc")
     return _keep_matches(pairs, overlap)
 
 
+def _links(candidates: DataFrame, texts: DataFrame, overlap: Overlap) -> DataFrame:
+    """The candidates that match, with the lesser text as ``a``."""
+    named = texts.selectExpr("_doc", "_doc as key", "_tokens")
+    return _verify(candidates, named, overlap).selectExpr("left_key as a", "right_key as b")
+
+
 def _keep_matches(pairs: DataFrame, overlap: Overlap) -> DataFrame:
     shared = evaluated_once(F.array_intersect("left__tokens", "right__tokens"))
     matches = pairs.withColumn("shared_tokens", shared).where(F.size("shared_tokens") >= overlap.min_shared)

@@ -7,3 +7,29 @@
 
 The ``.sql`` file named after a query states the same result for DuckDB; the tests compare the two.
 """
+
+from __future__ import annotations
+
+import inspect
+from collections.abc import Callable
+from functools import wraps
+
+from pyspark.sql import SparkSession
+
+from threadmill.sources.counters import Report
+from threadmill.sources.files import exists
+from threadmill.sources.workspace import discarding_intermediates
+
+
+def batch_job(job: Callable[..., Report]) -> Callable[..., Report]:
+    """Make a job refuse an existing ``output`` before it does any work, and leave no intermediate data."""
+
+    @wraps(job)
+    def run(spark: SparkSession, *args, **kwargs) -> Report:
+        output = inspect.signature(job).bind(spark, *args, **kwargs).arguments.get("output")
+        if output is not None and exists(spark, output):
+            raise FileExistsError(f"{output} already exists")
+        with discarding_intermediates(spark):
+            return job(spark, *args, **kwargs)
+
+    return run

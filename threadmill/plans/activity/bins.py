@@ -1,6 +1,6 @@
 """Post owners, split by how much they post or by their reputation.
 
-Counting, averaging, joining and binning are one lazy plan, so no job here writes intermediate data.
+Counting, averaging, joining and binning are one lazy plan: if any step fails, nothing is written.
 """
 
 from __future__ import annotations
@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from threadmill.operators.aggregates import mean_by, with_overall_mean
+from threadmill.plans import batch_job
 from threadmill.plans.summaries.users import post_counts
 from threadmill.schemas import POSTS, USERS
 from threadmill.sources.counters import Counters, JobFailed, Report
@@ -101,6 +102,7 @@ def _delivered(spark: SparkSession, posts: str, users: str, counters: Counters)
     return Dump.from_files(spark, posts, POSTS, counters), Dump.from_files(spark, users, USERS, counters, numbered=True)
 
 
+@batch_job
 def bin_users_by_activity_job(spark: SparkSession, posts: str, users: str, output: str) -> Report:
     """Write id, posts and reputation of the less and the more active owners, one folder for each."""
     counters = Counters()
@@ -109,6 +111,7 @@ def bin_users_by_activity_job(spark: SparkSession, posts: str, users: str, outpu
     return counters.report()
 
 
+@batch_job
 def bin_users_by_reputation_job(
     spark: SparkSession, posts: str, users: str, output: str, threshold: int = REPUTATION_THRESHOLD
 ) -> Report:
@@ -119,6 +122,7 @@ def bin_users_by_reputation_job(
     return counters.report()
 
 
+@batch_job
 def activity_reputation_report_job(spark: SparkSession, posts: str, users: str, output: str) -> Report:
     """Go from raw dumps to the mean reputation of each activity bin, each in its own folder."""
     counters = Counters()
@@ -127,6 +131,7 @@ def activity_reputation_report_job(spark: SparkSession, posts: str, users: str,
     return counters.report()
 
 
+@batch_job
 def mean_reputation_of_bin_files_job(spark: SparkSession, below: str, above: str, output: str) -> Report:
     """Average the reputations in the saved files of both activity bins, side by side.
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from threadmill.functions.text import escape_field
 from threadmill.operators.filters import grep, key_by
+from threadmill.plans import batch_job
 from threadmill.sources.counters import Counters, Report
 from threadmill.sources.dumps import classify_lines, count_kinds
 from threadmill.sources.lines import read_keyed_lines, read_lines
@@ -20,6 +21,7 @@ def grep_dump_lines(spark: SparkSession, tables: str, pattern: str = "<row [^>]*
     return grep(read_table(spark, tables, "post_dump"), "line", pattern).select("line_no", "line")
 
 
+@batch_job
 def grep_dump_lines_job(spark: SparkSession, source: str, output: str, pattern: str) -> Report:
     """Keep, unchanged, the lines that match a regular expression in full once they are trimmed."""
     counters = Counters()
@@ -38,6 +40,7 @@ def key_lines_by_attribute(spark: SparkSession, tables: str, attribute: str = "U
     return keyed_by_attribute(classified, attribute).select("line_no", "key_text", "line")
 
 
+@batch_job
 def key_lines_by_attribute_job(spark: SparkSession, dump: str, output: str, attribute: str) -> Report:
     """Write each record as an attribute's value, a tab and the line, which ``read_keyed_lines`` reads back."""
     counters = Counters()

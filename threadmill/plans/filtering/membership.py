@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from threadmill.functions.text import tokens
 from threadmill.operators.bloom import DEFAULT_RATE, BloomFilter
+from threadmill.plans import batch_job
 from threadmill.schemas import COMMENTS
 from threadmill.sources.counters import Counters, Report
 from threadmill.sources.dumps import Dump
@@ -26,6 +27,7 @@ def bloom_train_commenters(spark: SparkSession, tables: str) -> DataFrame:
     )
 
 
+@batch_job
 def bloom_train_job(
     spark: SparkSession, keys: str, output: str, expected_keys: int | None = None, rate: float = DEFAULT_RATE
 ) -> Report:
@@ -45,6 +47,7 @@ def bloom_filter_comments(spark: SparkSession, tables: str) -> DataFrame:
     return watched_comments(Dump.from_table(spark, tables, "comment_dump"), watched)
 
 
+@batch_job
 def bloom_filter_comments_job(spark: SparkSession, comments: str, output: str, saved_filter: str) -> Report:
     """Keep the lines of a comment dump that probably hold a word of a saved Bloom filter."""
     counters = Counters()

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from threadmill.operators.joins import lookup_join
 from threadmill.operators.sampling import sample_fraction, sample_per_group
+from threadmill.plans import batch_job
 from threadmill.schemas import COMMENTS
 from threadmill.sources.counters import Counters, Report
 from threadmill.sources.lines import read_lines
@@ -21,6 +22,7 @@ def sample_dump_lines(spark: SparkSession, tables: str, fraction: float = 0.05,
     return sample_fraction(lines, "line_no", fraction, seed)
 
 
+@batch_job
 def sample_dump_lines_job(spark: SparkSession, source: str, output: str, fraction: float, seed: int = 0) -> Report:
     """Keep each line, unchanged, with a probability from 0 to 1."""
     counters = Counters()

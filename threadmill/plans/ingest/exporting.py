@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from threadmill.plans import batch_job
 from threadmill.schemas import COMMENTS, POSTS, entity_named
 from threadmill.sources.counters import Counters, Report
 from threadmill.sources.dumps import Dump
@@ -21,6 +22,7 @@ def export_posts_xml(spark: SparkSession, tables: str) -> DataFrame:
     return Dump(read_lines(spark, path), POSTS, trim=False).records.selectExpr(*POSTS.columns, "line")
 
 
+@batch_job
 def export_xml_job(spark: SparkSession, entity: str, table: str, output: str) -> Report:
     """Export a table of users, posts or comments as a dump with one element to a line."""
     counters = Counters()
@@ -35,6 +37,7 @@ def generate_comments(spark: SparkSession, tables: str, tasks: int = 4, seed: in
     return synthetic_comments(read_table(spark, tables, "word_list"), tasks, users, seed)
 
 
+@batch_job
 def generate_comments_job(
     spark: SparkSession, tasks: int, records_per_task: int, words: str, output: str, seed: int = 0
 ) -> Report:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from threadmill.plans import batch_job
 from threadmill.schemas import COMMENTS, entity_named
 from threadmill.sources.counters import Counters, Report
 from threadmill.sources.dumps import MALFORMED, RECORD, Dump
@@ -36,6 +37,7 @@ def ingest_comment_dump(spark: SparkSession, tables: str) -> DataFrame:
     return typed_rows(Dump.from_table(spark, tables, "comment_dump"))
 
 
+@batch_job
 def ingest_dump_job(spark: SparkSession, entity: str, dump: str, output: str) -> Report:
     """Load a dump of users, posts or comments into a typed table.
 
@@ -64,6 +66,7 @@ def flatten_nested_comments(spark: SparkSession, tables: str) -> DataFrame:
     return nested_comments(nested_records(read_landed_lines(spark, tables, "nested_dump")))
 
 
+@batch_job
 def flatten_nested_comments_job(spark: SparkSession, posts: str, output: str) -> Report:
     """Read nested post lines back into a table of their comments."""
     counters = Counters()

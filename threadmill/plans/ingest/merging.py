@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from threadmill.operators.joins import lookup_join
 from threadmill.operators.merging import OUTCOMES, upsert
 from threadmill.operators.ranking import first_per_key, last_per_key
+from threadmill.plans import batch_job
 from threadmill.schemas import COMMENTS, USERS
 from threadmill.sources.counters import Counters, Report
 from threadmill.sources.dumps import Dump
@@ -31,6 +32,7 @@ def upsert_users_from_dump(spark: SparkSession, tables: str) -> DataFrame:
     return write_table(merged, scratch_path(spark, "users"))
 
 
+@batch_job
 def upsert_users_from_dump_job(spark: SparkSession, users: str, dump: str, output: str) -> Report:
     """Merge a user dump into a user table, giving the table's next version.
 
@@ -112,6 +114,7 @@ def append_new_comments(spark: SparkSession, tables: str) -> DataFrame:
     return table.read()
 
 
+@batch_job
 def append_new_comments_job(spark: SparkSession, dump: str, table: str, start_with: str | None = None) -> Report:
     """Add the comments of newly delivered dump files to a table, each comment once.
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from threadmill.functions import xml
 from threadmill.operators.filters import first_failure
+from threadmill.plans import batch_job
 from threadmill.schemas import ANSWER, INTEGER, QUESTION, TIME, USERS
 from threadmill.sources.counters import Counters, Report
 from threadmill.sources.dumps import DUMP_TABLES, FRAMING, MALFORMED, RECORD, Dump, classify_lines
@@ -58,6 +59,7 @@ def audit_dump_files(spark: SparkSession, tables: str) -> DataFrame:
     return file_audit(_landed(spark, tables, DUMP_TABLES))
 
 
+@batch_job
 def audit_dump_files_job(spark: SparkSession, dumps: list[str], output: str) -> Report:
     """Count the good, malformed and framing lines of each plain or gzip file in several folders."""
     counters = Counters()
@@ -88,6 +90,7 @@ def profile_dump_attributes(spark: SparkSession, tables: str) -> DataFrame:
     return attribute_profile(_landed(spark, tables, ("user_dump", "post_dump", "comment_dump")))
 
 
+@batch_job
 def profile_dump_attributes_job(spark: SparkSession, dumps: list[str], output: str) -> Report:
     """List the attributes of dumps of any entity, with the types that their values fit."""
     counters = Counters()
@@ -107,6 +110,7 @@ def validate_user_records(spark: SparkSession, tables: str) -> DataFrame:
     return judge_user_lines(Dump.from_table(spark, tables, "user_dump")).select("line_no", "status", "line")
 
 
+@batch_job
 def validate_user_records_job(spark: SparkSession, users: str, output: str) -> Report:
     """Write the usable user lines to ``status=valid`` and set the others aside in one folder per reason."""
     counters = Counters()

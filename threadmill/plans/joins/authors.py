@@ -22,6 +22,7 @@ from threadmill.operators.joins import LOOKUP_TYPES, equi_join, join_type, looku
 from threadmill.operators.ranking import last_per_key
 from threadmill.operators.sizing import skew_sample
 from threadmill.operators.skew import HotKeys
+from threadmill.plans import batch_job
 from threadmill.schemas import COMMENTS, USERS, Entity
 from threadmill.sources.counters import Counters, Report
 from threadmill.sources.dumps import Dump
@@ -132,6 +133,7 @@ def join_users_comments_anti(spark: SparkSession, tables: str) -> DataFrame:
     return shuffle_join(*_loaded(spark, tables), "anti").selectExpr(*ROW_PAIR)
 
 
+@batch_job
 def join_users_comments_job(spark: SparkSession, users: str, comments: str, output: str, how: str) -> Report:
     """Join users and comments of any size: inner, leftouter, rightouter, fullouter or anti."""
     how, counters = join_type(how), Counters()
@@ -169,6 +171,7 @@ def bloom_join_reputable_full(spark: SparkSession, tables: str) -> DataFrame:
     return bloom_join(*_loaded(spark, tables), "full", scratch_path(spark, "user-filter")).selectExpr(*ROW_PAIR)
 
 
+@batch_job
 def bloom_join_reputable_job(
     spark: SparkSession,
     users: str,
@@ -200,6 +203,7 @@ def lookup_comment_authors_left(spark: SparkSession, tables: str) -> DataFrame:
     return joined.select("comment_line_no", "comment_line", KEY, "user_line_no", "user_line")
 
 
+@batch_job
 def lookup_comment_authors_job(spark: SparkSession, comments: str, users: str, output: str, how: str) -> Report:
     """Attach each comment's author from a side table: inner or leftouter."""
     how, counters = join_type(how, LOOKUP_TYPES), Counters()
@@ -224,6 +228,7 @@ def presorted_join_outer(spark: SparkSession, tables: str) -> DataFrame:
     return presorted_join(*_loaded(spark, tables), "full", scratch_path(spark, "presorted")).selectExpr(*ROW_PAIR)
 
 
+@batch_job
 def presorted_join_job(spark: SparkSession, users: str, comments: str, prepared: str, output: str, how: str) -> Report:
     """Join the copies in ``prepared``, inner or outer. The inputs are read only if the copies are not there yet."""
     how, counters = join_type(how, PRESORTED_JOIN_TYPES), Counters()

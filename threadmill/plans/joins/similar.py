@@ -9,6 +9,7 @@ from threadmill.operators.joins import prefixed
 from threadmill.operators.ranking import last_per_key
 from threadmill.operators.similarity import Overlap, shared_token_groups, shared_token_pairs, shared_token_pairs_within
 from threadmill.operators.skew import NO_HOT_KEYS, HotKeys, salted_join
+from threadmill.plans import batch_job
 from threadmill.schemas import COMMENTS
 from threadmill.sources.counters import Counters, Report
 from threadmill.sources.dumps import Dump
@@ -48,6 +49,7 @@ def similar_comment_pairs(spark: SparkSession, tables: str) -> DataFrame:
     return similar_lines(Dump.from_table(spark, tables, "flagged_dump"))
 
 
+@batch_job
 def similar_comment_pairs_job(spark: SparkSession, comments: str, output: str, min_shared: int = 3) -> Report:
     """Write the comma-separated shared tokens and both lines for every pair of similar comments in a dump."""
     counters = Counters()
@@ -68,6 +70,7 @@ def similar_comment_groups(spark: SparkSession, tables: str) -> DataFrame:
     return campaigns(Dump.from_table(spark, tables, "flagged_dump"))
 
 
+@batch_job
 def similar_comment_groups_job(spark: SparkSession, comments: str, output: str, min_shared: int = 3) -> Report:
     """Write lines of comment id, campaign id and campaign size for a comment dump."""
     counters = Counters()

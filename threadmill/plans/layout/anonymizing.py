@@ -16,6 +16,7 @@ from threadmill.functions import xml
 from threadmill.operators.aggregates import distinct_values
 from threadmill.operators.ordering import MAX_FILE_BYTES, shuffle_into_files
 from threadmill.operators.sizing import partitions_for
+from threadmill.plans import batch_job
 from threadmill.schemas import COMMENTS, DAY, Entity
 from threadmill.sources.counters import Counters, Report
 from threadmill.sources.dumps import Dump
@@ -46,6 +47,7 @@ def anonymize_comments(spark: SparkSession, tables: str, seed: int = 0, files: i
     return shuffle_into_files(published, "line_no", seed, files).numbered().drop("line_no")
 
 
+@batch_job
 def anonymize_comments_job(
     spark: SparkSession,
     comments: str,
@@ -83,6 +85,7 @@ def anonymize_and_distinct(spark: SparkSession, tables: str, seed: int = 0) -> D
     )
 
 
+@batch_job
 def anonymize_and_distinct_job(spark: SparkSession, comments: str, output: str, seed: int | None = None) -> Report:
     """Write the anonymized comments and the distinct commenters of a dump in one run.
 

@@ -11,6 +11,7 @@ from threadmill.functions.text import tag_names
 from threadmill.functions.times import month_numbers
 from threadmill.operators.aggregates import count_by
 from threadmill.operators.filters import route
+from threadmill.plans import batch_job
 from threadmill.schemas import POSTS, USERS
 from threadmill.sources.counters import Counters, Report
 from threadmill.sources.dumps import Dump
@@ -35,6 +36,7 @@ def partition_users_by_year(spark: SparkSession, tables: str) -> DataFrame:
     return with_access_year(records).select("access_year", "line_no", "line")
 
 
+@batch_job
 def partition_users_by_year_job(spark: SparkSession, users: str, output: str) -> Report:
     """Split a user dump into one folder of unchanged lines per year of last access.
 
@@ -67,6 +69,7 @@ def month_folders_pruned_read(spark: SparkSession, tables: str, months: str = "J
     return read_month_folders(spark, path, months)
 
 
+@batch_job
 def month_folders_write_job(spark: SparkSession, users: str, output: str) -> Report:
     """Store the reputations of a user table in one folder per month of last access."""
     counters = Counters()
@@ -74,6 +77,7 @@ def month_folders_write_job(spark: SparkSession, users: str, output: str) -> Rep
     return counters.report()
 
 
+@batch_job
 def month_folders_read_job(spark: SparkSession, folders: str, months: str, output: str) -> Report:
     """Write lines of user id, month and reputation for months such as ``JAN,FEB``, reading no others."""
     counters = Counters()
@@ -100,6 +104,7 @@ def bin_posts_by_tag(spark: SparkSession, tables: str) -> DataFrame:
     return bin_posts(Dump.from_table(spark, tables, "post_dump").records).select("bin", "line_no", "line")
 
 
+@batch_job
 def bin_posts_by_tag_job(
     spark: SparkSession, posts: str, output: str, tags: Sequence[str] = BIN_TAGS, word: str = BIN_WORD
 ) -> Report:

@@ -13,6 +13,7 @@ from threadmill.functions.xml import element
 from threadmill.operators.nesting import MAX_LIST_BYTES, group_bytes, might_exceed, nest
 from threadmill.operators.ranking import last_per_key
 from threadmill.operators.sizing import row_bytes
+from threadmill.plans import batch_job
 from threadmill.schemas import COMMENTS, POSTS, QUESTION
 from threadmill.sources.counters import Counters, Report
 from threadmill.sources.dumps import Dump
@@ -43,6 +44,7 @@ def nest_post_comments(spark: SparkSession, tables: str) -> DataFrame:
     return posts_with_comments(posts, comments, ["post_type_id", "parent_id", "title", "body"], comment)
 
 
+@batch_job
 def nest_post_comments_job(
     spark: SparkSession, posts: str, comments: str, output: str, max_list_bytes: int = MAX_LIST_BYTES
 ) -> Report:
@@ -76,6 +78,7 @@ def nest_question_answers(spark: SparkSession, tables: str) -> DataFrame:
     return questions_with_answers(posts, columns, F.struct("id", "post_type_id", "score", "owner_user_id", "body"))
 
 
+@batch_job
 def nest_question_answers_job(
     spark: SparkSession, posts: str, output: str, keep_comments: bool = False, max_list_bytes: int = MAX_LIST_BYTES
 ) -> Report:
@@ -135,6 +138,7 @@ def question_threads(spark: SparkSession, tables: str) -> DataFrame:
     return threads(read_table(spark, tables, "site_posts"), read_table(spark, tables, "site_comments"))
 
 
+@batch_job
 def question_threads_job(
     spark: SparkSession, posts: str, comments: str, output: str, max_list_bytes: int = MAX_LIST_BYTES
 ) -> Report:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from threadmill.operators.ordering import MAX_FILE_BYTES, Layout, sort_into_files
+from threadmill.plans import batch_job
 from threadmill.schemas import USERS
 from threadmill.sources.counters import Counters, Report
 from threadmill.sources.dumps import Dump
@@ -19,7 +20,8 @@ def by_last_access(users: Dump, files: int, part_bytes: int | None = None) -> La
         key = F.col("attributes")["LastAccessDate"].alias("sort_key")
         return dump.records.select("line_no", key, "line").dropna(subset=["sort_key"])
 
-    return sort_into_files(keyed(users), "sort_key", "line_no", files, part_bytes, sample=keyed(users.sampled() or users))
+    sample = keyed(users.sampled() or users)
+    return sort_into_files(keyed(users), "sort_key", "line_no", files, part_bytes, sample)
 
 
 def sort_users_by_last_access(spark: SparkSession, tables: str, files: int = 5) -> DataFrame:
@@ -27,6 +29,7 @@ def sort_users_by_last_access(spark: SparkSession, tables: str, files: int = 5)
     return by_last_access(Dump.from_table(spark, tables, "user_dump"), files).numbered()
 
 
+@batch_job
 def sort_users_by_last_access_job(
     spark: SparkSession, users: str, output: str, files: int = 5, max_file_bytes: int = MAX_FILE_BYTES
 ) -> Report:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from threadmill.functions.times import MICROS_PER_SECOND, micros_between
 from threadmill.operators.skew import HotKeys, salted_join
+from threadmill.plans import batch_job
 from threadmill.plans.models import HOLDOUT_FROM
 from threadmill.schemas import ANSWER, POSTS, QUESTION, TIME, USERS
 from threadmill.sources.counters import Report
@@ -97,6 +98,7 @@ def predict_accepted_answer(spark: SparkSession, tables: str, holdout_from: str
     return _train_and_score(posts, users, scratch_path(spark, "acceptance-model"), holdout_from)
 
 
+@batch_job
 def predict_accepted_answer_job(
     spark: SparkSession, posts: str, users: str, model: str, output: str, holdout_from: str = HOLDOUT_FROM
 ) -> Report:

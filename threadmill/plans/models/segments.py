@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from threadmill.operators.aggregates import count_by
+from threadmill.plans import batch_job
 from threadmill.plans.summaries.users import with_activity
 from threadmill.schemas import COMMENTS, POSTS, USERS
 from threadmill.sources.counters import Counters, Report
@@ -59,6 +60,7 @@ def cluster_users_by_activity(spark: SparkSession, tables: str, segments: int =
     return segment_users(measures, scratch_path(spark, "segment-centers"), segments, seed)
 
 
+@batch_job
 def cluster_users_by_activity_job(
     spark: SparkSession,
     users: str,

@@ -13,6 +13,7 @@ from threadmill.functions.text import post_words, tag_names
 from threadmill.operators.aggregates import count_by, each_item
 from threadmill.operators.joins import lookup_join
 from threadmill.operators.ranking import top_k_per_group
+from threadmill.plans import batch_job
 from threadmill.plans.models import HOLDOUT_FROM
 from threadmill.schemas import POSTS, QUESTION, TIME
 from threadmill.sources.counters import Report
@@ -84,6 +85,7 @@ def predict_question_tag(spark: SparkSession, tables: str, holdout_from: str = H
     return suggest_tags(write_table(train_tagger(older), scratch_path(spark, "tag-model")), newer)
 
 
+@batch_job
 def predict_question_tag_job(
     spark: SparkSession, posts: str, model: str, output: str, holdout_from: str = HOLDOUT_FROM
 ) -> Report:

@@ -15,6 +15,7 @@ from threadmill.functions import constant
 from threadmill.functions.text import post_words
 from threadmill.operators.aggregates import count_items
 from threadmill.operators.sizing import use_idle_cores
+from threadmill.plans import batch_job
 from threadmill.schemas import POSTS
 from threadmill.sources.counters import Report
 from threadmill.sources.files import publishing
@@ -99,6 +100,7 @@ def discover_post_topics(spark: SparkSession, tables: str) -> DataFrame:
     return topic_mixes(read_table(spark, tables, "site_posts"), scratch_path(spark, "topic-model"))
 
 
+@batch_job
 def discover_post_topics_job(
     spark: SparkSession, posts: str, model: str, output: str, topics: int = 20, seed: int = 0
 ) -> Report:

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from threadmill.functions.text import escape_field
 from threadmill.functions.times import MONTH_NAMES, month_numbers
+from threadmill.plans import batch_job
 from threadmill.schemas import USERS
 from threadmill.sources.counters import Counters, Report
 from threadmill.sources.dumps import Dump
@@ -100,6 +101,7 @@ def _export(entries: DataFrame, output: str) -> Report:
     return counters.report()
 
 
+@batch_job
 def store_read_hash_job(
     spark: SparkSession, hosts: str, hash_name: str, output: str, store_folder: str | None = None
 ) -> Report:
@@ -108,6 +110,7 @@ def store_read_hash_job(
     return _export(entries.select("entry_key", "entry_value"), output)
 
 
+@batch_job
 def store_read_months_job(
     spark: SparkSession, months: str, output: str, hosts: str = SITE_HOSTS, store_folder: str | None = None
 ) -> Report:
@@ -115,6 +118,7 @@ def store_read_months_job(
     return _export(read_months(_open(spark, store_folder), hosts, months), output)
 
 
+@batch_job
 def store_write_reputation_job(
     spark: SparkSession, users: str, hosts: str, hash_name: str, store_folder: str | None = None
 ) -> Report:
@@ -125,6 +129,7 @@ def store_write_reputation_job(
     return counters.report()
 
 
+@batch_job
 def store_write_by_month_job(
     spark: SparkSession, users: str, hosts: str = SITE_HOSTS, store_folder: str | None = None
 ) -> Report:

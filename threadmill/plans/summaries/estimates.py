@@ -9,6 +9,7 @@ from threadmill.functions.text import words
 from threadmill.functions.times import month_start
 from threadmill.operators.aggregates import each_item
 from threadmill.operators.sketches import approximate_percentiles, distinct_summaries, estimate_distinct, frequent_items
+from threadmill.plans import batch_job
 from threadmill.plans.summaries.lengths import hourly_lengths
 from threadmill.schemas import COMMENTS
 from threadmill.sources.counters import Counters, Report
@@ -36,6 +37,7 @@ def approx_distinct_commenters(spark: SparkSession, tables: str) -> DataFrame:
     return commenters_by_period(write_table(summaries, scratch_path(spark, "commenter-summaries")))
 
 
+@batch_job
 def approx_distinct_commenters_job(
     spark: SparkSession, summaries: str, output: str, comments: str | None = None
 ) -> Report:

@@ -13,6 +13,7 @@ from threadmill.functions.times import month_start
 from threadmill.operators.aggregates import count_by, count_within_rows
 from threadmill.operators.nesting import MAX_LIST_BYTES, collect_lists, sorted_list
 from threadmill.operators.sizing import FIELD_BYTES
+from threadmill.plans import batch_job
 from threadmill.schemas import POSTS, QUESTION
 from threadmill.sources.counters import Counters, Report
 from threadmill.sources.dumps import Dump
@@ -34,6 +35,7 @@ def wiki_link_index(spark: SparkSession, tables: str, domain: str = WIKI_DOMAIN)
     return link_index(Dump.from_table(spark, tables, "post_dump").records, domain)
 
 
+@batch_job
 def wiki_link_index_job(
     spark: SparkSession, posts: str, output: str, domain: str = WIKI_DOMAIN, max_list_bytes: int = MAX_LIST_BYTES
 ) -> Report:
@@ -69,6 +71,7 @@ def post_word_index(spark: SparkSession, tables: str) -> DataFrame:
     return word_index(read_table(spark, tables, "site_posts"))
 
 
+@batch_job
 def post_word_index_job(spark: SparkSession, posts: str, output: str, max_list_bytes: int = MAX_LIST_BYTES) -> Report:
     """Write the search index of a post table. Its files are sorted by word, so a look-up skips most of each."""
     counters = Counters()

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from threadmill.operators.aggregates import count_by, histogram_statistics, mean_by
+from threadmill.plans import batch_job
 from threadmill.schemas import COMMENTS
 from threadmill.sources.counters import Counters, Report
 from threadmill.sources.dumps import Dump
@@ -63,6 +64,7 @@ def comment_length_histogram(spark: SparkSession, tables: str) -> DataFrame:
     return length_histogram(read_table(spark, tables, "site_comments"))
 
 
+@batch_job
 def comment_length_mean_by_hour_job(spark: SparkSession, comments: str, output: str) -> Report:
     """Write lines of hour, number of comments and mean length for a comment dump."""
     counters = Counters()
@@ -70,6 +72,7 @@ def comment_length_mean_by_hour_job(spark: SparkSession, comments: str, output:
     return counters.report()
 
 
+@batch_job
 def comment_length_median_by_hour_job(spark: SparkSession, comments: str, output: str) -> Report:
     """Write lines of hour, median length and standard deviation for a comment dump."""
     counters = Counters()
@@ -77,6 +80,7 @@ def comment_length_median_by_hour_job(spark: SparkSession, comments: str, output
     return counters.report()
 
 
+@batch_job
 def comment_length_histogram_job(spark: SparkSession, comments: str, output: str) -> Report:
     """Write lines of hour, length and number of comments for a comment dump."""
     counters = Counters()
@@ -84,6 +88,7 @@ def comment_length_histogram_job(spark: SparkSession, comments: str, output: str
     return counters.report()
 
 
+@batch_job
 def comment_length_median_from_counts_job(
     spark: SparkSession, source: str, output: str, counted: bool = False
 ) -> Report:

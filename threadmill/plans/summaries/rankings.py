@@ -10,6 +10,7 @@ from threadmill.functions.places import us_state
 from threadmill.functions.text import tag_names
 from threadmill.operators.ranking import top_k, top_k_per_group
 from threadmill.operators.skew import salted_join
+from threadmill.plans import batch_job
 from threadmill.schemas import ANSWER, QUESTION, USERS
 from threadmill.sources.counters import Counters, Report
 from threadmill.sources.dumps import Dump
@@ -35,6 +36,7 @@ def top_users_by_reputation(spark: SparkSession, tables: str, k: int = 10) -> Da
     return highest_reputations(Dump.from_table(spark, tables, "user_dump"), k)
 
 
+@batch_job
 def top_users_by_reputation_job(spark: SparkSession, users: str, output: str, k: int = 10) -> Report:
     """Write the lines of a dump's users with the highest reputation to one file, highest first."""
     counters = Counters()

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from threadmill.functions.places import state_label
 from threadmill.operators.aggregates import count_by, distinct_values, span_by, weighted_median, with_overall_mean
 from threadmill.operators.sessions import sessions
+from threadmill.plans import batch_job
 from threadmill.schemas import ANSWER, COMMENTS, QUESTION, USERS
 from threadmill.sources.counters import Counters, Report
 from threadmill.sources.dumps import Dump
@@ -29,6 +30,7 @@ def user_comment_span(spark: SparkSession, tables: str) -> DataFrame:
     return comment_spans(Dump.from_table(spark, tables, "comment_dump").records)
 
 
+@batch_job
 def user_comment_span_job(spark: SparkSession, comments: str, output: str) -> Report:
     """Write lines of user id, first time, last time and number of comments for a comment dump."""
     counters = Counters()
@@ -41,6 +43,7 @@ def distinct_commenters(spark: SparkSession, tables: str) -> DataFrame:
     return distinct_values(Dump.from_table(spark, tables, "comment_dump").records, "user_id")
 
 
+@batch_job
 def distinct_commenters_job(spark: SparkSession, comments: str, output: str) -> Report:
     """Write the id of every user who wrote a comment in a dump, one to a line."""
     counters = Counters()
@@ -57,6 +60,7 @@ def count_users_by_state(spark: SparkSession, tables: str) -> DataFrame:
     return state_counts(Dump.from_table(spark, tables, "user_dump").records)
 
 
+@batch_job
 def count_users_by_state_job(spark: SparkSession, users: str) -> Report:
     """Count a dump's users by US state. There are at most 52 labels, so the report is the only output."""
     counters = Counters()

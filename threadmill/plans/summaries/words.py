@@ -11,6 +11,7 @@ from threadmill.operators.aggregates import count_by, count_items, each_item
 from threadmill.operators.joins import lookup_join
 from threadmill.operators.ranking import top_k_per_group
 from threadmill.operators.skew import HotKeys, salted_join
+from threadmill.plans import batch_job
 from threadmill.schemas import ANSWER, COMMENTS, QUESTION
 from threadmill.sources.counters import Counters, Report
 from threadmill.sources.dumps import Dump
@@ -29,6 +30,7 @@ def comment_word_count(spark: SparkSession, tables: str) -> DataFrame:
     return count_words(Dump.from_table(spark, tables, "comment_dump").records)
 
 
+@batch_job
 def comment_word_count_job(spark: SparkSession, comments: str, output: str) -> Report:
     """Count the words of a comment dump, and write lines of word and count."""
     counters = Counters()

@@ -4,15 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from threadmill.functions.text import unescape_field
-from threadmill.operators.sizing import input_bytes, size_setting
+from threadmill.operators.joins import lookup_join
+from threadmill.operators.sizing import size_setting
 from threadmill.schemas import LINES
-
-# A block's offsets take four numbers, so this many stay within about a hundred megabytes.
-_MAX_BROADCAST_BLOCKS = 2_000_000
+from threadmill.sources.workspace import materialize
 
 
 def is_parquet(path: str) -> bool:
@@ -40,8 +39,7 @@ def read_lines(spark: SparkSession, path: str, numbered: bool = False) -> DataFr
     # Both scans must cut the files at the same places, even if executors come or go in between.
     least_blocks = spark.conf.get("spark.sql.files.minPartitionNum", None) or spark.sparkContext.defaultParallelism
     spark.conf.set("spark.sql.files.minPartitionNum", least_blocks)
-    full_blocks = input_bytes(text) // size_setting(spark, "spark.sql.files.maxPartitionBytes")
-    return number_lines(lines, few_blocks=len(files) + full_blocks + int(least_blocks) <= _MAX_BROADCAST_BLOCKS)
+    return number_lines(lines)
 
 
 def locate_lines(text: DataFrame) -> DataFrame:
@@ -67,7 +65,7 @@ def _spread_large_gzip(text: DataFrame) -> DataFrame:
     return _with_positions(text.where(~large)).union(spread)
 
 
-def number_lines(lines: DataFrame, few_blocks: bool = False) -> DataFrame:
+def number_lines(lines: DataFrame) -> DataFrame:
     """Number located lines that carry their ``position`` in the scan, without sorting them.
 
     Only one count per block is added up; every line then finds its number from its block's offset.
@@ -76,7 +74,7 @@ def number_lines(lines: DataFrame, few_blocks: bool = False) -> DataFrame:
         F.min("position").alias("first"), F.count("*").alias("size")
     )
 
-    def offset(order):
+    def offset(order: WindowSpec) -> Column:
         return F.sum("size").over(order) - F.col("size") - F.col("first") + 1
 
     offsets = blocks.select(
@@ -84,7 +82,7 @@ def number_lines(lines: DataFrame, few_blocks: bool = False) -> DataFrame:
         offset(Window.orderBy("file_path", "block_start")).alias("overall"),
         offset(Window.partitionBy("file_path").orderBy("block_start")).alias("in_file"),
     )
-    return lines.join(F.broadcast(offsets) if few_blocks else offsets, "block", "left").selectExpr(
+    return lookup_join(lines, materialize(offsets), "block", "left").selectExpr(
         "position + coalesce(overall, raise_error('the input changed while it was read')) as line_no",
         "file_name",
         "line",

@@ -14,7 +14,7 @@ from threadmill.sources.dumps import FRAMING, MALFORMED, RECORD, Dump
 from threadmill.sources.keyed_table import KeyedTable
 from threadmill.sources.lines import number_lines
 from threadmill.sources.tables import table_path
-from threadmill.sources.workspace import scratch_path
+from threadmill.sources.workspace import discarding_intermediates, scratch_path
 from threadmill.streaming.runtime import append_to, counted, drop_redeliveries, line_stream, read_appended, run
 
 _LOADED = f"{COMMENTS.ddl}, file_name string, line string, kind string"
@@ -73,10 +73,11 @@ def stream_reputation_upserts_job(spark: SparkSession, dump: str, output: str, e
 
     def write(lines: DataFrame, batch_id: int) -> None:
         counters = Counters()
-        rated = Dump(_in_delivery_order(lines), USERS, counters).records.dropna(subset=["id", "reputation"])
-        rows = rated.selectExpr("id as user_id", "reputation", "last_access_date", "line_no", "file_path")
-        if table.upsert(last_per_key(rows, table.keys, F.struct(*table.precedence)), batch_id):
-            totals.update(counters.report())
+        with discarding_intermediates(spark):
+            rated = Dump(_in_delivery_order(lines), USERS, counters).records.dropna(subset=["id", "reputation"])
+            rows = rated.selectExpr("id as user_id", "reputation", "last_access_date", "line_no", "file_path")
+            if table.upsert(last_per_key(rows, table.keys, F.struct(*table.precedence)), batch_id):
+                totals.update(counters.report())
 
     return run(spark, line_stream(spark, dump).writeStream.foreachBatch(write), output, every) | dict(totals)
 
