@@ -7,7 +7,7 @@ import pytest
 
 from tests.awkward_site import AWKWARD_SITE
 from tests.support import write_site
-from threadmill.session import build_session, configured
+from threadmill.runtime.session import build_session, configured
 
 
 @pytest.fixture(scope="session")
@@ -18,6 +18,8 @@ def spark(tmp_path_factory):
         {
             "spark.master": "local[*,2]",
             "spark.driver.memory": "4g",
+            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -Xms4g",
+            "spark.sql.artifact.isolation.enabled": "false",
             "spark.sql.shuffle.partitions": "8",
             "spark.checkpoint.dir": str(scratch / "checkpoints"),
             "spark.sql.warehouse.dir": str(scratch / "warehouse"),

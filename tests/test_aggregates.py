@@ -18,9 +18,9 @@ from threadmill.operators.ranking import top_k, top_k_per_group
 from threadmill.operators.sessions import sessions
 from threadmill.plans.layout.hierarchies import threads
 from threadmill.plans.summaries.indexes import word_index
-from threadmill.session import configured
+from threadmill.runtime.session import configured
+from threadmill.runtime.workspace import materialize
 from threadmill.sources.tables import read_table
-from threadmill.sources.workspace import materialize
 
 
 def test_statistics_from_counts_equal_those_of_the_single_values(spark):

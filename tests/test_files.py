@@ -10,13 +10,13 @@ from pyspark.sql import functions as F
 
 from tests.support import read_text, tuples, write_text
 from threadmill.operators.ordering import shuffle_into_files
-from threadmill.session import configured
-from threadmill.sources.counters import Counters
-from threadmill.sources.files import exists, publishing
+from threadmill.runtime.counters import Counters
+from threadmill.runtime.files import exists, publishing
+from threadmill.runtime.session import configured
+from threadmill.runtime.workspace import discarding_intermediates, materialize, shared_folder
 from threadmill.sources.keyed_table import KeyedTable
 from threadmill.sources.lines import read_lines, read_tsv
 from threadmill.sources.sinks import write_lines, write_tsv
-from threadmill.sources.workspace import discarding_intermediates, materialize, shared_folder
 
 
 def test_lines_are_numbered_across_blocks_and_files(spark, tmp_path):

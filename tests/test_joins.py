@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 from tests.support import plan, tuples
 from threadmill.operators.joins import JOIN_TYPES, equi_join, join_type, lookup_join
 from threadmill.operators.skew import HotKeys, salted_join
-from threadmill.session import configured
+from threadmill.runtime.session import configured
+from threadmill.runtime.workspace import materialize
 from threadmill.sources.presorted import join_presorted, save_presorted
-from threadmill.sources.workspace import materialize
 
 # Key 1 is frequent on both sides, 2 and 3 on one, and 4 and 5 have no partner.
 LEFT = [(key, f"l{i % 4}") for i, key in enumerate(Counter({1: 6, 2: 9, 3: 1, 4: 7, 6: 1, None: 5}).elements())]

@@ -7,10 +7,10 @@ from itertools import combinations
 import pytest
 
 from tests.support import tuples
+from threadmill.operators.cooccurrence import overlap_matrix
 from threadmill.operators.graphs import connected_components, page_rank
-from threadmill.operators.overlap import overlap_matrix
 from threadmill.operators.similarity import Overlap, shared_token_groups, shared_token_pairs, shared_token_pairs_within
-from threadmill.session import configured
+from threadmill.runtime.session import configured
 
 # Each setting sends the texts down a different mix of the three routes.
 ROUTES = {

@@ -7,7 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from tests.support import assert_matches_sql, row, tuples, write_text
-from threadmill.session import configured
+from threadmill.runtime.session import configured
 from threadmill.sources.tables import table_path
 from threadmill.streaming import ingest, routing, summaries
 

@@ -10,7 +10,7 @@ from pkgutil import walk_packages
 from pyspark.sql import DataFrame
 
 from threadmill import plans, streaming
-from threadmill.sources.counters import Report
+from threadmill.runtime.counters import Report
 
 
 def queries() -> dict[str, Callable[..., DataFrame]]:

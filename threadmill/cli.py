@@ -13,8 +13,8 @@ from pyspark.sql import SparkSession
 import threadmill
 from threadmill import catalog
 from threadmill.plans import batch_job
-from threadmill.session import build_session
-from threadmill.sources.counters import Counters, JobFailed, Report
+from threadmill.runtime.counters import Counters, JobFailed, Report
+from threadmill.runtime.session import build_session
 from threadmill.sources.sinks import write_table
 
 

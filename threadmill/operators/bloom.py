@@ -16,10 +16,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from threadmill.functions import evaluated_once
-from threadmill.operators.sizing import MAX_BROADCAST_BYTES
 from threadmill.operators.skew import salted_join
-from threadmill.sources.files import publishing, read_note, write_note
-from threadmill.sources.workspace import materialize_measured
+from threadmill.runtime.files import publishing, read_note, write_note
+from threadmill.runtime.sizing import MAX_BROADCAST_BYTES
+from threadmill.runtime.workspace import materialize_measured
 
 DEFAULT_RATE = 0.01
 MIN_CAPACITY = 100

@@ -7,8 +7,8 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from threadmill.operators.sizing import shuffle_partitions
-from threadmill.sources.workspace import materialize_measured
+from threadmill.runtime.sizing import shuffle_partitions
+from threadmill.runtime.workspace import materialize_measured
 
 
 def overlap_matrix(memberships: DataFrame, label: str, member: str, page_size: int = 1024) -> DataFrame:

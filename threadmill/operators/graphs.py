@@ -11,9 +11,9 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from threadmill.functions.hashing import seeded_hash
-from threadmill.operators.sizing import partitions_for
 from threadmill.operators.skew import NO_HOT_KEYS, HotKeys, Salting, salted_join
-from threadmill.sources.workspace import cached, checkpoint, materialize, materialize_measured
+from threadmill.runtime.sizing import partitions_for
+from threadmill.runtime.workspace import cached, checkpoint, materialize, materialize_measured
 
 # A task merges this many Arrow batches of edges at a time, by default four million edges.
 _BATCHES_PER_MERGE = 400

@@ -8,8 +8,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from threadmill.operators.sizing import MAX_BROADCAST_BYTES, fits_broadcast
 from threadmill.operators.skew import HotKeys, salted_join
+from threadmill.runtime.sizing import MAX_BROADCAST_BYTES, fits_broadcast
 
 JOIN_TYPES = ("inner", "left", "right", "full", "anti")
 LOOKUP_TYPES = ("inner", "left")

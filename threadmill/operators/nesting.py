@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 from threadmill.functions import ColumnOrName, as_column
 from threadmill.operators.joins import lookup_join
-from threadmill.operators.sizing import input_bytes, row_bytes
-from threadmill.sources.workspace import materialize_measured
+from threadmill.runtime.sizing import input_bytes, row_bytes
+from threadmill.runtime.workspace import materialize_measured
 
 # Half of the two gigabytes that Spark allows a row.
 MAX_LIST_BYTES = 2**30
@@ -67,7 +67,7 @@ def collect_lists(
     ordering = [] if order is None else [as_column(order).alias("_order")]
     entries = rows.dropna(subset=[key]).select(key, as_column(item).alias("_item"), *ordering)
     if max_bytes is not None and might_exceed(max_bytes, entries):
-        entries = _deal_into_parts(entries, key, max_bytes, keep_copies_together=distinct)
+        entries = _deal_into_parts(materialize(entries), key, max_bytes, keep_copies_together=distinct)
     listed = sorted_list("_item", "_order" if ordering else None, distinct)
     return entries.groupBy(*entries.drop("_item", "_order").columns).agg(listed.alias(name)).select(key, name)
 

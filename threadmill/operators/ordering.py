@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 
 from threadmill.functions import ColumnOrName, constant
 from threadmill.functions.hashing import draw_below, seeded_hash
-from threadmill.operators.sizing import input_bytes, task_bytes
-from threadmill.sources.workspace import materialize
+from threadmill.runtime.sizing import input_bytes, task_bytes
+from threadmill.runtime.workspace import materialize
 
 # Jobs write exactly the files that were asked for until these would exceed this size.
 MAX_FILE_BYTES = 4 * 2**30

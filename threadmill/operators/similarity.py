@@ -28,7 +28,7 @@ from threadmill.operators.graphs import connected_components
 from threadmill.operators.joins import lookup_join, prefixed
 from threadmill.operators.nesting import sorted_list
 from threadmill.operators.skew import HotKeys, salted_join
-from threadmill.sources.workspace import materialize, materialize_measured
+from threadmill.runtime.workspace import materialize, materialize_measured
 
 _SIDES = ("left_", "right_")
 

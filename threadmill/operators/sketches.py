@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from threadmill.operators.sizing import shuffle_partitions
+from threadmill.runtime.sizing import shuffle_partitions
 
 # 2^14 registers take 16 kB and give a standard error of 0.8%.
 _REGISTER_BITS = 14

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType
 
-from threadmill.operators.sizing import shuffle_partitions, skew_sample
+from threadmill.runtime.sizing import shuffle_partitions, skew_sample
 
 LEFT_PIECE = "_left_piece"
 RIGHT_PIECE = "_right_piece"

@@ -16,9 +16,9 @@ from functools import wraps
 
 from pyspark.sql import SparkSession
 
-from threadmill.sources.counters import Report
-from threadmill.sources.files import exists
-from threadmill.sources.workspace import discarding_intermediates
+from threadmill.runtime.counters import Report
+from threadmill.runtime.files import exists
+from threadmill.runtime.workspace import discarding_intermediates
 
 
 def batch_job(job: Callable[..., Report]) -> Callable[..., Report]:

@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 from threadmill.operators.aggregates import mean_by, with_overall_mean
 from threadmill.plans import batch_job
 from threadmill.plans.summaries.users import post_counts
+from threadmill.runtime.counters import Counters, JobFailed, Report
 from threadmill.schemas import POSTS, USERS
-from threadmill.sources.counters import Counters, JobFailed, Report
 from threadmill.sources.dumps import Dump
 from threadmill.sources.lines import read_lines
 from threadmill.sources.sinks import write_tsv

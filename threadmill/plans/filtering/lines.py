@@ -8,12 +8,12 @@ from pyspark.sql import functions as F
 from threadmill.functions.text import escape_field
 from threadmill.operators.filters import grep, key_by
 from threadmill.plans import batch_job
-from threadmill.sources.counters import Counters, Report
+from threadmill.runtime.counters import Counters, Report
+from threadmill.runtime.workspace import scratch_path
 from threadmill.sources.dumps import classify_lines, count_kinds
 from threadmill.sources.lines import read_keyed_lines, read_lines
 from threadmill.sources.sinks import write_lines, write_tsv
 from threadmill.sources.tables import read_landed_lines, read_table, table_path
-from threadmill.sources.workspace import scratch_path
 
 
 def grep_dump_lines(spark: SparkSession, tables: str, pattern: str = "<row [^>]*?/>") -> DataFrame:

@@ -8,13 +8,13 @@ from pyspark.sql import functions as F
 from threadmill.functions.text import tokens
 from threadmill.operators.bloom import DEFAULT_RATE, BloomFilter
 from threadmill.plans import batch_job
+from threadmill.runtime.counters import Counters, Report
+from threadmill.runtime.workspace import scratch_path
 from threadmill.schemas import COMMENTS
-from threadmill.sources.counters import Counters, Report
 from threadmill.sources.dumps import Dump
 from threadmill.sources.lines import read_words
 from threadmill.sources.sinks import write_lines
 from threadmill.sources.tables import read_table
-from threadmill.sources.workspace import scratch_path
 
 
 def bloom_train_commenters(spark: SparkSession, tables: str) -> DataFrame:

@@ -8,12 +8,12 @@ from pyspark.sql import functions as F
 from threadmill.operators.joins import lookup_join
 from threadmill.operators.sampling import sample_fraction, sample_per_group
 from threadmill.plans import batch_job
+from threadmill.runtime.counters import Counters, Report
+from threadmill.runtime.workspace import materialize
 from threadmill.schemas import COMMENTS
-from threadmill.sources.counters import Counters, Report
 from threadmill.sources.lines import read_lines
 from threadmill.sources.sinks import write_lines
 from threadmill.sources.tables import distinct_comments, read_table
-from threadmill.sources.workspace import materialize
 
 
 def sample_dump_lines(spark: SparkSession, tables: str, fraction: float = 0.05, seed: int = 0) -> DataFrame:

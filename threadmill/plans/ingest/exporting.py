@@ -5,14 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from threadmill.plans import batch_job
+from threadmill.runtime.counters import Counters, Report
+from threadmill.runtime.workspace import scratch_path
 from threadmill.schemas import COMMENTS, POSTS, entity_named
-from threadmill.sources.counters import Counters, Report
 from threadmill.sources.dumps import Dump
 from threadmill.sources.lines import read_lines, read_words
 from threadmill.sources.sinks import write_dump
 from threadmill.sources.synthetic import synthetic_comments
 from threadmill.sources.tables import read_table
-from threadmill.sources.workspace import scratch_path
 
 
 def export_posts_xml(spark: SparkSession, tables: str) -> DataFrame:

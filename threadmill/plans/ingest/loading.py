@@ -6,15 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from threadmill.plans import batch_job
+from threadmill.runtime.counters import Counters, Report
+from threadmill.runtime.files import publishing
+from threadmill.runtime.workspace import cached
 from threadmill.schemas import COMMENTS, entity_named
-from threadmill.sources.counters import Counters, Report
 from threadmill.sources.dumps import MALFORMED, RECORD, Dump
-from threadmill.sources.files import publishing
 from threadmill.sources.lines import read_lines
 from threadmill.sources.nested import flatten_children, nested_records
 from threadmill.sources.sinks import write_table
 from threadmill.sources.tables import read_landed_lines
-from threadmill.sources.workspace import cached
 
 
 def typed_rows(dump: Dump) -> DataFrame:

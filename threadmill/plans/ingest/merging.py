@@ -11,13 +11,13 @@ from threadmill.operators.joins import lookup_join
 from threadmill.operators.merging import OUTCOMES, upsert
 from threadmill.operators.ranking import first_per_key, last_per_key
 from threadmill.plans import batch_job
+from threadmill.runtime.counters import Counters, Report
+from threadmill.runtime.files import list_names, publishing
+from threadmill.runtime.workspace import scratch_path
 from threadmill.schemas import COMMENTS, USERS
-from threadmill.sources.counters import Counters, Report
 from threadmill.sources.dumps import Dump
-from threadmill.sources.files import list_names, publishing
 from threadmill.sources.sinks import write_table
 from threadmill.sources.tables import read_table
-from threadmill.sources.workspace import scratch_path
 
 
 def merge_users(users: DataFrame, dump: Dump) -> DataFrame:

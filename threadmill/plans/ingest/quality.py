@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 from threadmill.functions import xml
 from threadmill.operators.filters import first_failure
 from threadmill.plans import batch_job
+from threadmill.runtime.counters import Counters, Report
 from threadmill.schemas import ANSWER, INTEGER, QUESTION, TIME, USERS
-from threadmill.sources.counters import Counters, Report
 from threadmill.sources.dumps import DUMP_TABLES, FRAMING, MALFORMED, RECORD, Dump, classify_lines
 from threadmill.sources.lines import read_lines
 from threadmill.sources.sinks import write_lines, write_tsv

@@ -20,18 +20,18 @@ from pyspark.sql import functions as F
 from threadmill.operators.bloom import BloomFilter
 from threadmill.operators.joins import LOOKUP_TYPES, equi_join, join_type, lookup_join, prefixed
 from threadmill.operators.ranking import last_per_key
-from threadmill.operators.sizing import skew_sample
 from threadmill.operators.skew import HotKeys
 from threadmill.plans import batch_job
+from threadmill.runtime.counters import Counters, Report
+from threadmill.runtime.files import exists
+from threadmill.runtime.sizing import skew_sample
+from threadmill.runtime.workspace import materialize, scratch_path
 from threadmill.schemas import COMMENTS, USERS, Entity
-from threadmill.sources.counters import Counters, Report
 from threadmill.sources.dumps import Dump
-from threadmill.sources.files import exists
 from threadmill.sources.lines import is_parquet
 from threadmill.sources.presorted import PRESORTED_JOIN_TYPES, join_presorted, save_presorted
 from threadmill.sources.sinks import write_table, write_tsv
 from threadmill.sources.tables import read_table
-from threadmill.sources.workspace import scratch_path
 
 KEY = "user_id"
 REPUTABLE_ABOVE = 1500
@@ -151,6 +151,7 @@ def bloom_join(users: Side, comments: Side, how: str, filter_path: str, above: i
     if exists(spark, filter_path):
         ids = BloomFilter.load(spark, filter_path)
     else:
+        reputable = Side(materialize(reputable.rows), reputable.sample)
         ids = BloomFilter.train(reputable.rows, KEY).save(filter_path)
     return shuffle_join(reputable, comments.apply(lambda rows: ids.screen(rows, KEY)), how)
 

@@ -10,12 +10,12 @@ from threadmill.operators.ranking import last_per_key
 from threadmill.operators.similarity import Overlap, shared_token_groups, shared_token_pairs, shared_token_pairs_within
 from threadmill.operators.skew import NO_HOT_KEYS, HotKeys, salted_join
 from threadmill.plans import batch_job
+from threadmill.runtime.counters import Counters, Report
+from threadmill.runtime.workspace import materialize
 from threadmill.schemas import COMMENTS
-from threadmill.sources.counters import Counters, Report
 from threadmill.sources.dumps import Dump
 from threadmill.sources.sinks import write_tsv
 from threadmill.sources.tables import read_table
-from threadmill.sources.workspace import materialize
 
 
 def similar_lines(comments: Dump, overlap: Overlap = Overlap()) -> DataFrame:

@@ -15,15 +15,15 @@ from pyspark.sql import functions as F
 from threadmill.functions import xml
 from threadmill.operators.aggregates import distinct_values
 from threadmill.operators.ordering import MAX_FILE_BYTES, shuffle_into_files
-from threadmill.operators.sizing import partitions_for
 from threadmill.plans import batch_job
+from threadmill.runtime.counters import Counters, Report
+from threadmill.runtime.files import publishing
+from threadmill.runtime.sizing import partitions_for
+from threadmill.runtime.workspace import cached, scratch_path
 from threadmill.schemas import COMMENTS, DAY, Entity
-from threadmill.sources.counters import Counters, Report
 from threadmill.sources.dumps import Dump
-from threadmill.sources.files import publishing
 from threadmill.sources.lines import read_tsv
 from threadmill.sources.sinks import write_lines, write_tsv
-from threadmill.sources.workspace import cached, scratch_path
 
 IDENTIFYING = ("Id", "UserId")
 PUBLISHED_COMMENTS = Entity("comments", {**COMMENTS.types, "creation_date": DAY})

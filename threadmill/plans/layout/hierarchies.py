@@ -12,16 +12,16 @@ from pyspark.sql import functions as F
 from threadmill.functions.xml import element
 from threadmill.operators.nesting import MAX_LIST_BYTES, group_bytes, might_exceed, nest
 from threadmill.operators.ranking import last_per_key
-from threadmill.operators.sizing import row_bytes
 from threadmill.plans import batch_job
+from threadmill.runtime.counters import Counters, Report
+from threadmill.runtime.sizing import row_bytes
+from threadmill.runtime.workspace import cached, materialize
 from threadmill.schemas import COMMENTS, POSTS, QUESTION
-from threadmill.sources.counters import Counters, Report
 from threadmill.sources.dumps import Dump
 from threadmill.sources.lines import read_lines
 from threadmill.sources.nested import nested_records
 from threadmill.sources.sinks import write_lines
 from threadmill.sources.tables import read_landed_lines, read_table
-from threadmill.sources.workspace import cached, materialize
 
 
 def _latest(records: DataFrame, key: str, columns: list[str]) -> DataFrame:

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from threadmill.operators.ordering import MAX_FILE_BYTES, Layout, sort_into_files
 from threadmill.plans import batch_job
+from threadmill.runtime.counters import Counters, Report
 from threadmill.schemas import USERS
-from threadmill.sources.counters import Counters, Report
 from threadmill.sources.dumps import Dump
 from threadmill.sources.sinks import write_lines
 

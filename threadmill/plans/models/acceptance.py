@@ -11,12 +11,12 @@ from threadmill.functions.times import MICROS_PER_SECOND, micros_between
 from threadmill.operators.skew import HotKeys, salted_join
 from threadmill.plans import batch_job
 from threadmill.plans.models import HOLDOUT_FROM
+from threadmill.runtime.counters import Report
+from threadmill.runtime.files import publishing
+from threadmill.runtime.workspace import materialize, scratch_path
 from threadmill.schemas import ANSWER, POSTS, QUESTION, TIME, USERS
-from threadmill.sources.counters import Report
-from threadmill.sources.files import publishing
 from threadmill.sources.sinks import write_table
 from threadmill.sources.tables import read_table
-from threadmill.sources.workspace import materialize, scratch_path
 
 # What is known of an answer. A missing value counts as 0.
 SIGNALS = {

@@ -15,11 +15,11 @@ from threadmill.operators.joins import lookup_join
 from threadmill.operators.ranking import top_k_per_group
 from threadmill.plans import batch_job
 from threadmill.plans.models import HOLDOUT_FROM
+from threadmill.runtime.counters import Report
+from threadmill.runtime.workspace import materialize, scratch_path
 from threadmill.schemas import POSTS, QUESTION, TIME
-from threadmill.sources.counters import Report
 from threadmill.sources.sinks import write_table
 from threadmill.sources.tables import read_table
-from threadmill.sources.workspace import materialize, scratch_path
 
 _VOTES_PER_WORD = 3
 # A word starts out as if it had been seen in this many average questions.

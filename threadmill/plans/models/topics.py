@@ -14,14 +14,14 @@ from pyspark.sql import functions as F
 from threadmill.functions import constant
 from threadmill.functions.text import post_words
 from threadmill.operators.aggregates import count_items
-from threadmill.operators.sizing import use_idle_cores
 from threadmill.plans import batch_job
+from threadmill.runtime.counters import Report
+from threadmill.runtime.files import publishing
+from threadmill.runtime.sizing import use_idle_cores
+from threadmill.runtime.workspace import materialize_measured, scratch_path
 from threadmill.schemas import POSTS
-from threadmill.sources.counters import Report
-from threadmill.sources.files import publishing
 from threadmill.sources.sinks import write_table
 from threadmill.sources.tables import read_table
-from threadmill.sources.workspace import materialize_measured, scratch_path
 
 _WORDS_PER_LABEL = 8
 

@@ -14,14 +14,14 @@ from pyspark.sql import functions as F
 from threadmill.functions.text import escape_field
 from threadmill.functions.times import MONTH_NAMES, month_numbers
 from threadmill.plans import batch_job
+from threadmill.runtime.counters import Counters, Report
+from threadmill.runtime.workspace import scratch_path
 from threadmill.schemas import USERS
-from threadmill.sources.counters import Counters, Report
 from threadmill.sources.dumps import Dump
 from threadmill.sources.redis_store import RedisStore
 from threadmill.sources.sinks import write_tsv
 from threadmill.sources.stores import Location, Store, TableStore, hash_locations, host_list, route_entries
 from threadmill.sources.tables import read_table
-from threadmill.sources.workspace import scratch_path
 
 SITE_HOSTS = ",".join(f"kv{number}.example" for number in range(6))
 REPUTATION_HASH = "reputation"

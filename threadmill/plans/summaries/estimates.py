@@ -11,11 +11,11 @@ from threadmill.operators.aggregates import each_item
 from threadmill.operators.sketches import approximate_percentiles, distinct_summaries, estimate_distinct, frequent_items
 from threadmill.plans import batch_job
 from threadmill.plans.summaries.lengths import hourly_lengths
+from threadmill.runtime.counters import Counters, Report
+from threadmill.runtime.workspace import scratch_path
 from threadmill.schemas import COMMENTS
-from threadmill.sources.counters import Counters, Report
 from threadmill.sources.sinks import write_table, write_tsv
 from threadmill.sources.tables import read_table
-from threadmill.sources.workspace import scratch_path
 
 
 def monthly_commenter_summaries(comments: DataFrame) -> DataFrame:

@@ -12,10 +12,10 @@ from threadmill.functions.text import post_words, wiki_links
 from threadmill.functions.times import month_start
 from threadmill.operators.aggregates import count_by, count_within_rows
 from threadmill.operators.nesting import MAX_LIST_BYTES, collect_lists, sorted_list
-from threadmill.operators.sizing import FIELD_BYTES
 from threadmill.plans import batch_job
+from threadmill.runtime.counters import Counters, Report
+from threadmill.runtime.sizing import FIELD_BYTES
 from threadmill.schemas import POSTS, QUESTION
-from threadmill.sources.counters import Counters, Report
 from threadmill.sources.dumps import Dump
 from threadmill.sources.sinks import write_table, write_tsv
 from threadmill.sources.tables import read_table

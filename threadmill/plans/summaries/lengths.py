@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from threadmill.operators.aggregates import count_by, histogram_statistics, mean_by
 from threadmill.plans import batch_job
+from threadmill.runtime.counters import Counters, Report
 from threadmill.schemas import COMMENTS
-from threadmill.sources.counters import Counters, Report
 from threadmill.sources.dumps import Dump
 from threadmill.sources.lines import read_tsv
 from threadmill.sources.sinks import write_tsv

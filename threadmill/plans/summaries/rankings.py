@@ -11,8 +11,8 @@ from threadmill.functions.text import tag_names
 from threadmill.operators.ranking import top_k, top_k_per_group
 from threadmill.operators.skew import salted_join
 from threadmill.plans import batch_job
+from threadmill.runtime.counters import Counters, Report
 from threadmill.schemas import ANSWER, QUESTION, USERS
-from threadmill.sources.counters import Counters, Report
 from threadmill.sources.dumps import Dump
 from threadmill.sources.sinks import write_lines
 from threadmill.sources.tables import read_table

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from threadmill.functions.text import tag_names
 from threadmill.functions.times import MICROS_PER_SECOND, micros_between
 from threadmill.operators.aggregates import count_items
-from threadmill.operators.overlap import overlap_matrix
+from threadmill.operators.cooccurrence import overlap_matrix
 from threadmill.operators.quantiles import exact_quantiles
 from threadmill.operators.skew import salted_join
 from threadmill.schemas import ANSWER, QUESTION

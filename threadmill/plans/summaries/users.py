@@ -11,8 +11,8 @@ from threadmill.functions.places import state_label
 from threadmill.operators.aggregates import count_by, distinct_values, span_by, weighted_median, with_overall_mean
 from threadmill.operators.sessions import sessions
 from threadmill.plans import batch_job
+from threadmill.runtime.counters import Counters, Report
 from threadmill.schemas import ANSWER, COMMENTS, QUESTION, USERS
-from threadmill.sources.counters import Counters, Report
 from threadmill.sources.dumps import Dump
 from threadmill.sources.sinks import write_tsv
 from threadmill.sources.tables import distinct_comments, read_table

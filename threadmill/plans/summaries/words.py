@@ -12,12 +12,12 @@ from threadmill.operators.joins import lookup_join
 from threadmill.operators.ranking import top_k_per_group
 from threadmill.operators.skew import HotKeys, salted_join
 from threadmill.plans import batch_job
+from threadmill.runtime.counters import Counters, Report
+from threadmill.runtime.workspace import materialize
 from threadmill.schemas import ANSWER, COMMENTS, QUESTION
-from threadmill.sources.counters import Counters, Report
 from threadmill.sources.dumps import Dump
 from threadmill.sources.sinks import write_tsv
 from threadmill.sources.tables import distinct_comments, read_table
-from threadmill.sources.workspace import materialize
 
 
 def count_words(comments: DataFrame) -> DataFrame:

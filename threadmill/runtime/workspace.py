@@ -12,8 +12,8 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from threadmill.session import is_single_machine
-from threadmill.sources.files import resolve
+from threadmill.runtime.files import absolute, resolve
+from threadmill.runtime.session import is_single_machine
 
 _open_scopes: ContextVar[tuple[list[str], ...]] = ContextVar("open_scopes", default=())
 
@@ -24,11 +24,13 @@ def shared_folder(spark: SparkSession) -> str:
     Only a single-machine session may leave that unset, and then gets a temporary folder.
     """
     context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        folder = spark.conf.get("spark.checkpoint.dir", None)
-        if folder is None and not is_single_machine(spark):
+    named, in_use = spark.conf.get("spark.checkpoint.dir", None), context.getCheckpointDir()
+    if named and not (in_use or "").startswith(absolute(spark, named)):
+        context.setCheckpointDir(named)
+    elif not in_use:
+        if not is_single_machine(spark):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="threadmill-"))
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="threadmill-"))
     return context.getCheckpointDir()
 
 

@@ -20,9 +20,9 @@ from pyspark.sql import functions as F
 
 from threadmill.functions import evaluated_once, xml
 from threadmill.functions.text import trimmed
-from threadmill.operators.sizing import skew_sample
+from threadmill.runtime.counters import Counters
+from threadmill.runtime.sizing import skew_sample
 from threadmill.schemas import COMMENTS, POSTS, USERS, Entity
-from threadmill.sources.counters import Counters
 from threadmill.sources.lines import read_lines
 from threadmill.sources.tables import read_landed_lines
 
@@ -70,9 +70,9 @@ class Dump:
         return cls(read_lines(spark, path, numbered), entity, counters)
 
     @classmethod
-    def from_table(cls, spark: SparkSession, tables: str, name: str, counters: Counters | None = None) -> Dump:
+    def from_table(cls, spark: SparkSession, tables: str, name: str) -> Dump:
         """A dump whose lines have been landed in one of the site's tables."""
-        return cls(read_landed_lines(spark, tables, name), DUMP_TABLES[name], counters)
+        return cls(read_landed_lines(spark, tables, name), DUMP_TABLES[name])
 
     @cached_property
     def parsed(self) -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from threadmill.operators.ranking import last_per_key
-from threadmill.sources.files import list_names
+from threadmill.runtime.files import list_names
 from threadmill.sources.sinks import write_table
 from threadmill.sources.tables import small_table
 

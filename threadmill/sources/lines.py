@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 from threadmill.functions.text import unescape_field
 from threadmill.operators.joins import lookup_join
-from threadmill.operators.sizing import size_setting
+from threadmill.runtime.sizing import size_setting
+from threadmill.runtime.workspace import materialize
 from threadmill.schemas import LINES
-from threadmill.sources.workspace import materialize
 
 
 def is_parquet(path: str) -> bool:

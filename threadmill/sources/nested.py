@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 from threadmill.functions import evaluated_once, xml
 from threadmill.functions.text import trimmed
+from threadmill.runtime.counters import Counters
 from threadmill.schemas import POSTS, Entity
-from threadmill.sources.counters import Counters
 from threadmill.sources.dumps import FRAMING, MALFORMED, RECORD, count_kinds
 
 

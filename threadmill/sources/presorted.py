@@ -11,9 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from threadmill.operators.joins import join_type
-from threadmill.operators.sizing import input_bytes, shuffle_partitions, task_bytes
 from threadmill.operators.skew import HotKeys, Salting
-from threadmill.sources.files import absolute, publishing, read_note, write_note
+from threadmill.runtime.files import absolute, publishing, read_note, write_note
+from threadmill.runtime.sizing import input_bytes, shuffle_partitions, task_bytes
 
 PRESORTED_JOIN_TYPES = ("inner", "full")
 

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from threadmill.functions.times import format_time
 from threadmill.functions.xml import entity_element
+from threadmill.runtime.files import publishing
 from threadmill.schemas import TIME, Entity
-from threadmill.sources.files import publishing
 
 
 def write_lines(rows: DataFrame, path: str, by: str | None = None) -> None:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from threadmill.functions import constant
 from threadmill.functions.hashing import draw_below
 from threadmill.operators.nesting import sorted_list
-from threadmill.operators.sizing import row_bytes
+from threadmill.runtime.sizing import row_bytes
 
 # The bound below which each number is drawn, the most words in a text, and the years covered.
 NUMBER_BOUNDS = {"id": 1_000_000_000, "post_id": 100_000_000, "user_id": 1_000_000, "score": 15_000}

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from threadmill.functions import ColumnOrName, constant
-from threadmill.operators.sizing import use_idle_cores
+from threadmill.runtime.sizing import use_idle_cores
 from threadmill.schemas import COMMENTS, LINES, POSTS, STORE_ENTRIES, USERS
 
 SCHEMAS = {

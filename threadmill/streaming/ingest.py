@@ -8,14 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from threadmill.operators.ranking import last_per_key
+from threadmill.runtime.counters import Counters, Report
+from threadmill.runtime.workspace import discarding_intermediates, scratch_path
 from threadmill.schemas import COMMENTS, USERS
-from threadmill.sources.counters import Counters, Report
 from threadmill.sources.dumps import FRAMING, MALFORMED, RECORD, Dump
 from threadmill.sources.keyed_table import KeyedTable
 from threadmill.sources.lines import number_lines
 from threadmill.sources.tables import table_path
-from threadmill.sources.workspace import discarding_intermediates, scratch_path
-from threadmill.streaming.runtime import append_to, counted, drop_redeliveries, line_stream, read_appended, run
+from threadmill.streaming.streams import append_to, counted, drop_redeliveries, line_stream, read_appended, run
 
 _LOADED = f"{COMMENTS.ddl}, file_name string, line string, kind string"
 

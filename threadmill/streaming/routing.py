@@ -10,12 +10,12 @@ from threadmill.functions.text import tokens
 from threadmill.operators.joins import lookup_join
 from threadmill.operators.nesting import sorted_list
 from threadmill.plans.layout.folders import bin_names, bin_posts
+from threadmill.runtime.counters import Report
+from threadmill.runtime.workspace import scratch_path
 from threadmill.schemas import COMMENTS, POSTS, USERS
-from threadmill.sources.counters import Report
 from threadmill.sources.lines import read_words
 from threadmill.sources.tables import table_path
-from threadmill.sources.workspace import scratch_path
-from threadmill.streaming.runtime import (
+from threadmill.streaming.streams import (
     append_through,
     append_to,
     counted,

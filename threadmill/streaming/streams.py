@@ -11,24 +11,23 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter
 
+from threadmill.runtime.counters import Report
+from threadmill.runtime.files import exists, is_file
+from threadmill.runtime.session import configured, is_single_machine
+from threadmill.runtime.workspace import cached
 from threadmill.schemas import LINES
-from threadmill.session import configured, is_single_machine
-from threadmill.sources.counters import Report
-from threadmill.sources.files import exists, is_file
 from threadmill.sources.keyed_table import KeyedTable
 from threadmill.sources.lines import is_parquet, locate_lines
 from threadmill.sources.sinks import write_table
 from threadmill.sources.tables import small_table
-from threadmill.sources.workspace import cached
 
 # A backlog is worked off in batches of at most this many files.
 FILES_PER_BATCH = 1_000
 
 _POLL_SECONDS = 5
-_STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
+_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+_ROCKSDB_SETTINGS = {
+    _STATE_STORE: "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
     "spark.sql.streaming.join.stateFormatVersion": "3",
@@ -78,7 +77,7 @@ def counted(rows: DataFrame, conditions: Mapping[str, Column]) -> DataFrame:
 
 def _state_settings(spark: SparkSession) -> dict[str, str]:
     """Defaults for whatever the session leaves unset. One machine needs no more state stores than it has cores."""
-    defaults = dict(_STATE_SETTINGS)
+    defaults = {} if spark.conf.get(_STATE_STORE, None) else dict(_ROCKSDB_SETTINGS)
     if is_single_machine(spark):
         defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
     return {name: value for name, value in defaults.items() if spark.conf.get(name, None) is None}

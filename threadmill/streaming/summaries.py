@@ -9,12 +9,12 @@ from threadmill.functions.times import hour_start
 from threadmill.operators.aggregates import mean_by
 from threadmill.plans.summaries.users import comment_spans
 from threadmill.plans.summaries.words import count_words
+from threadmill.runtime.counters import Report
+from threadmill.runtime.workspace import scratch_path
 from threadmill.schemas import COMMENTS
-from threadmill.sources.counters import Report
 from threadmill.sources.keyed_table import KeyedTable
 from threadmill.sources.tables import table_path
-from threadmill.sources.workspace import scratch_path
-from threadmill.streaming.runtime import drop_redeliveries, table_stream, upsert_into
+from threadmill.streaming.streams import drop_redeliveries, table_stream, upsert_into
 
 
 def word_count_table(spark: SparkSession, output: str) -> KeyedTable:
