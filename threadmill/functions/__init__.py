@@ -14,6 +14,11 @@ def as_column(value: ColumnOrName) -> Column:
     return F.col(value) if isinstance(value, str) else value
 
 
+def present(*columns: str) -> Column:
+    """Whether none of the columns is null. Unlike ``dropna``, this filter is pushed down into a scan."""
+    return F.expr(" and ".join(f"`{name}` is not null" for name in columns))
+
+
 def evaluated_once(costly: Column) -> Column:
     """Select a costly expression so that later filters use its result instead of computing it again.
 

@@ -3,7 +3,10 @@
 from __future__ import annotations
 
 import re
+from collections.abc import Iterable
+from functools import reduce
 from html.entities import name2codepoint
+from operator import or_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -17,6 +20,11 @@ _LAST_CODE_POINT = 0x10FFFF
 _FIELD_ESCAPES = (("%", "%25"), ("\t", "%09"), ("\n", "%0A"), ("\r", "%0D"))
 
 
+def contains_any(text: ColumnOrName, parts: Iterable[str]) -> Column:
+    """Whether one of a few strings occurs, which is far cheaper to find out than with a pattern."""
+    return reduce(or_, map(as_column(text).contains, parts))
+
+
 def trimmed(text: ColumnOrName) -> Column:
     """The text without the characters U+0000 to U+0020 at either end."""
     without_spaces = F.trim(text)
@@ -27,7 +35,9 @@ def trimmed(text: ColumnOrName) -> Column:
 
 def tokens(text: ColumnOrName) -> Column:
     """The runs of characters between ASCII white space, with case and punctuation kept."""
-    return F.regexp_extract_all(text, F.lit(r"\S+"), 0)
+    # Splitting at one plain character needs no pattern matching, and most texts have only spaces.
+    pieces = F.when(contains_any(text, "\t\n\v\f\r"), F.split(text, r"\s")).otherwise(F.split(text, " "))
+    return F.array_remove(pieces, "")
 
 
 def words(text: ColumnOrName) -> Column:

@@ -9,13 +9,12 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterable
-from functools import reduce
-from operator import or_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from threadmill.functions import ColumnOrName, as_column
+from threadmill.functions.text import contains_any
 from threadmill.functions.times import format_time
 from threadmill.schemas import DAY, INTEGER, TEXT, TIME, Entity, attribute_name
 
@@ -27,7 +26,7 @@ _SHAPES = {INTEGER: r"-?\d+", DAY: _DAY_SHAPE, TIME: _DAY_SHAPE + r"T\d\d:\d\d:\
 
 _ASSIGNMENT = r"""[^\s=]++\s*+=\s*+(?:"[^"]*+"|'[^']*+')"""
 _PADDED_VALUE = r"""(")[ \t]*+([^"]*[^" \t])?[ \t]*+"|(')[ \t]*+([^']*[^' \t])?[ \t]*+'"""
-# A value can only be padded if one of these occurs; looking for them is far cheaper than the pattern.
+# A value can only be padded if one of these occurs.
 _PADDING_SIGNS = ('=" ', ' "', "=' ", " '", "\t")
 _FORBIDDEN_CHARACTERS = "".join(chr(c) for c in (*range(0x20), 0xFFFE, 0xFFFF) if chr(c) not in "\t\n\r")
 _UNICODE_LINE_BREAKS = "\x85\u2028\u2029"
@@ -44,7 +43,7 @@ def attribute_text(element: ColumnOrName, name: str) -> Column:
 def trim_values(attributes: ColumnOrName) -> Column:
     """Attribute text with the padding inside its quotes removed. Encoded blanks are not padding."""
     attributes = as_column(attributes)
-    padded = reduce(or_, (attributes.contains(sign) for sign in _PADDING_SIGNS))
+    padded = contains_any(attributes, _PADDING_SIGNS)
     return F.when(padded, F.regexp_replace(attributes, _PADDED_VALUE, "$1$2$1$3$4$3")).otherwise(attributes)
 
 
@@ -62,12 +61,10 @@ def typed_sql(text: str, kind: str) -> str:
     return rf"if({text} rlike r'\A{_SHAPES[kind]}\z', try_cast({text} as {kind}), null)"
 
 
-def typed_columns(attributes: str, entity: Entity) -> list[Column]:
-    """The entity's columns, each read from its attribute in the named map column."""
-    return [
-        F.expr(f"{typed_sql(f'{attributes}[{attribute_name(column)!r}]', kind)} as `{column}`")
-        for column, kind in entity.types.items()
-    ]
+def typed_columns_sql(attributes: str, entity: Entity) -> list[str]:
+    """SQL for the entity's columns, each read from its attribute in the named map column."""
+    texts = {column: f"{attributes}['{attribute_name(column)}']" for column in entity.columns}
+    return [f"{typed_sql(texts[column], kind)} as `{column}`" for column, kind in entity.types.items()]
 
 
 def drop_attributes(attributes: ColumnOrName, names: Iterable[str]) -> Column:

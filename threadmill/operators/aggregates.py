@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from threadmill.functions import present
+
 
 def count_by(rows: DataFrame, keys: Sequence[str | Column], name: str) -> DataFrame:
     """The number of rows per key. With a value among the keys, this is a histogram."""
@@ -45,13 +47,13 @@ def count_within_rows(rows: DataFrame, items: str, item: str, name: str) -> Data
 
 
 def distinct_values(rows: DataFrame, column: str) -> DataFrame:
-    return rows.select(column).dropna().distinct()
+    return rows.where(present(column)).select(column).distinct()
 
 
 def span_by(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     """``least``, ``greatest`` and ``count`` of a value per key. Rows that lack either are skipped."""
     return (
-        rows.dropna(subset=[*keys, value])
+        rows.where(present(*keys, value))
         .groupBy(*keys)
         .agg(F.min(value).alias("least"), F.max(value).alias("greatest"), F.count("*").alias("count"))
     )
@@ -79,7 +81,7 @@ def histogram_statistics(histogram: DataFrame, keys: Sequence[str], value: str,
     A value may come in several rows, as it does when histograms of several runs are put together. The
     sums are exact decimals, so the variance does not suffer from cancellation.
     """
-    merged = histogram.dropna(subset=[value]).groupBy(*keys, value).agg(F.sum(weight).alias(weight))
+    merged = histogram.where(present(value)).groupBy(*keys, value).agg(F.sum(weight).alias(weight))
     exact = F.col(value).cast("decimal(38,0)")
     count = F.sum(weight)
     total = F.sum(exact * F.col(weight))

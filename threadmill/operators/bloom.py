@@ -15,7 +15,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from threadmill.functions import evaluated_once
+from threadmill.functions import evaluated_once, present
+from threadmill.operators.aggregates import distinct_values
 from threadmill.operators.skew import salted_join
 from threadmill.runtime.files import publishing, read_note, write_note
 from threadmill.runtime.sizing import MAX_BROADCAST_BYTES
@@ -82,7 +83,7 @@ class BloomFilter:
     @classmethod
     def train(cls, rows: DataFrame, key: str, capacity: int | None = None, rate: float = DEFAULT_RATE) -> BloomFilter:
         """Hold a column's non-null values. The default capacity is their number, and at least 100."""
-        keys, measured = materialize_measured(rows.select(key).dropna().distinct())
+        keys, measured = materialize_measured(distinct_values(rows, key))
         shape = BloomShape.for_keys(max(measured["rows"], MIN_CAPACITY) if capacity is None else capacity, rate)
         bits = keys.selectExpr(f"{_digest_sql(key)} as digest").selectExpr(
             f"{shape.block_sql('digest')} as block",
@@ -151,4 +152,4 @@ class BloomFilter:
         digests = f"transform(_keys, key -> {_digest_sql('key')})"
         verdicts = f"transform({digests}, digest -> {self.shape.test_sql('digest', words)})"
         first = evaluated_once(F.expr(f"get(_keys, int(array_position({verdicts}, true)) - 1)"))
-        return rows.withColumn("_keys", keys).select(*rows.columns, first.alias(name)).dropna(subset=[name])
+        return rows.withColumn("_keys", keys).select(*rows.columns, first.alias(name)).where(present(name))

@@ -7,6 +7,8 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from threadmill.functions import present
+from threadmill.operators.nesting import sorted_list
 from threadmill.runtime.sizing import shuffle_partitions
 from threadmill.runtime.workspace import materialize_measured
 
@@ -25,7 +27,7 @@ def overlap_matrix(memberships: DataFrame, label: str, member: str, page_size: i
     page = F.pmod(F.xxhash64("label"), F.lit(pages)).cast("int").alias("page")
     tasks = shuffle_partitions(memberships.sparkSession)
 
-    held = pairs.dropna().groupBy("member", page).agg(F.sort_array(F.collect_list("label")).alias("labels"))
+    held = pairs.where(present("member")).groupBy("member", page).agg(sorted_list("label").alias("labels"))
     tiles = (
         held.select("member", F.col("labels").alias("lefts"))
         .join(held, "member")

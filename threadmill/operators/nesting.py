@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from threadmill.functions import ColumnOrName, as_column
+from threadmill.functions import ColumnOrName, as_column, present
 from threadmill.operators.joins import lookup_join
 from threadmill.runtime.sizing import input_bytes, row_bytes
 from threadmill.runtime.workspace import materialize, materialize_measured
@@ -65,7 +65,7 @@ def collect_lists(
     are already known to fit.
     """
     ordering = [] if order is None else [as_column(order).alias("_order")]
-    entries = rows.dropna(subset=[key]).select(key, as_column(item).alias("_item"), *ordering)
+    entries = rows.where(present(key)).select(key, as_column(item).alias("_item"), *ordering)
     if max_bytes is not None and might_exceed(max_bytes, entries):
         entries = _deal_into_parts(materialize(entries), key, max_bytes, keep_copies_together=distinct)
     listed = sorted_list("_item", "_order" if ordering else None, distinct)

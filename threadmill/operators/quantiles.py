@@ -9,6 +9,8 @@ from operator import or_
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from threadmill.functions import present
+
 
 def exact_quantiles(
     rows: DataFrame, keys: Sequence[str], value: str, quantiles: Mapping[str, float], band_width: int = 2**20
@@ -19,7 +21,7 @@ def exact_quantiles(
     ranks, and only those are looked into. So a task sees one row per band of a group, or the distinct
     values of one band, and neither number grows with the size of the group.
     """
-    counts = rows.dropna(subset=[*keys, value]).groupBy(*keys, value).agg(F.count("*").alias("_copies"))
+    counts = rows.where(present(*keys, value)).groupBy(*keys, value).agg(F.count("*").alias("_copies"))
     counts = counts.withColumn("_band", F.col(value) - F.pmod(value, F.lit(band_width)))
 
     bands = counts.groupBy(*keys, "_band").agg(F.sum("_copies").alias("_size"))

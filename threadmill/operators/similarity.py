@@ -21,7 +21,7 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from threadmill.functions import constant, evaluated_once
+from threadmill.functions import constant, evaluated_once, present
 from threadmill.functions.text import tokens
 from threadmill.operators.aggregates import count_by, each_item
 from threadmill.operators.graphs import connected_components
@@ -61,7 +61,7 @@ def shared_token_pairs_within(
 
     A scope that is no larger than a block is a block already, and needs no index.
     """
-    rows = rows.dropna(subset=[scope, text])
+    rows = rows.where(present(scope, text))
     crowded = materialize(count_by(rows, [scope], "_size").where(F.col("_size") > overlap.max_block))
     sized = lookup_join(rows, crowded, scope, "left")
 

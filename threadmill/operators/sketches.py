@@ -8,6 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from threadmill.functions import present
 from threadmill.runtime.sizing import shuffle_partitions
 
 # 2^14 registers take 16 kB and give a standard error of 0.8%.
@@ -54,7 +55,7 @@ def frequent_items(rows: DataFrame, item: str, min_share: float) -> DataFrame:
     most_reported = math.ceil(1 / (min_share - 2 * error))
     branch = F.pmod(F.spark_partition_id(), F.lit(shuffle_partitions(rows.sparkSession)))
     branches = (
-        rows.dropna(subset=[item])
+        rows.where(present(item))
         .withColumn("_branch", branch)
         .groupBy("_branch")
         .agg(F.expr(f"approx_top_k_accumulate(`{item}`, {counters}) as sketch"), F.count("*").alias("total"))

@@ -10,6 +10,7 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from threadmill.functions import present
 from threadmill.operators.aggregates import mean_by, with_overall_mean
 from threadmill.plans import batch_job
 from threadmill.plans.summaries.users import post_counts
@@ -32,7 +33,7 @@ def _owners(posts: Dump) -> DataFrame:
 
 def _reputations(users: Dump) -> DataFrame:
     """Each user's reputation, from their last record that has one."""
-    rated = users.records.dropna(subset=["id", "reputation"])
+    rated = users.records.where(present("id", "reputation"))
     return rated.groupBy(F.col("id").alias("user_id")).agg(F.max_by("reputation", "line_no").alias("reputation"))
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from threadmill.functions import present
 from threadmill.operators.joins import lookup_join
 from threadmill.operators.sampling import sample_fraction, sample_per_group
 from threadmill.plans import batch_job
@@ -33,7 +34,7 @@ def sample_dump_lines_job(spark: SparkSession, source: str, output: str, fractio
 
 def sample_comments_by_year(spark: SparkSession, tables: str, size: int = 500, seed: int = 0) -> DataFrame:
     """Equally many comments from each year. The draw is made among ids; only the drawn texts are fetched."""
-    comments = read_table(spark, tables, "site_comments").dropna(subset=["creation_date"])
+    comments = read_table(spark, tables, "site_comments").where(present("creation_date"))
     ids = distinct_comments(comments, F.year("creation_date").alias("comment_year"))
     drawn = materialize(sample_per_group(ids, "comment_year", "id", size, seed))
     whole = lookup_join(comments, drawn, "id").distinct()

@@ -7,6 +7,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from threadmill.functions import present
 from threadmill.operators.joins import lookup_join
 from threadmill.operators.merging import OUTCOMES, upsert
 from threadmill.operators.ranking import first_per_key, last_per_key
@@ -22,7 +23,7 @@ from threadmill.sources.tables import read_table
 
 def merge_users(users: DataFrame, dump: Dump) -> DataFrame:
     """The users after the last record of each id has replaced or added a row, with each row's ``outcome``."""
-    records = dump.records.selectExpr("line_no", *USERS.columns).dropna(subset=["id"])
+    records = dump.records.selectExpr("line_no", *USERS.columns).where(present("id"))
     return upsert(users, last_per_key(records, ["id"], "line_no"), "id")
 
 
@@ -87,7 +88,7 @@ class CommentTable:
                 return {"comments_read": 0, "comments_malformed": 0, "inserted": 0}
 
         counters = Counters()
-        records = replace(dump, lines=lines, counters=counters).records.dropna(subset=["id"])
+        records = replace(dump, lines=lines, counters=counters).records.where(present("id"))
         records = records.selectExpr(*COMMENTS.columns, "file_name as source_file", "line_no")
         new = first_per_key(records, ["id"], "line_no").drop("line_no").join(self.read().select("id"), "id", "anti")
         with publishing(self._spark, f"{self._path}/{self._LOAD}{len(loads):08d}") as draft:

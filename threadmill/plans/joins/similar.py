@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from threadmill.functions import present
 from threadmill.operators.joins import prefixed
 from threadmill.operators.ranking import last_per_key
 from threadmill.operators.similarity import Overlap, shared_token_groups, shared_token_pairs, shared_token_pairs_within
@@ -23,7 +24,7 @@ def similar_lines(comments: Dump, overlap: Overlap = Overlap()) -> DataFrame:
 
     Records that repeat an id and text are searched as one version, and get their own pairs at the end.
     """
-    records = comments.records.dropna(subset=["id", "text"])
+    records = comments.records.where(present("id", "text"))
     version = F.sha2(F.concat_ws(" ", "id", "text"), 256).alias("version")
     records = materialize(records.select("line_no", "line", "id", "text", version))
     versions = records.groupBy("version", "id", "text").agg(F.min("line_no").alias("first_line"))
@@ -60,7 +61,7 @@ def similar_comment_pairs_job(spark: SparkSession, comments: str, output: str, m
 
 def campaigns(comments: Dump, overlap: Overlap = Overlap()) -> DataFrame:
     """Each comment, by the text of its last record, with the ``group_id`` and ``group_size`` of its campaign."""
-    records = comments.records.select("id", "line_no", "text").dropna(subset=["id"])
+    records = comments.records.select("id", "line_no", "text").where(present("id"))
     groups = shared_token_groups(last_per_key(records, ["id"], "line_no"), "id", "text", overlap)
     return groups.withColumnRenamed("id", "comment_id")
 

@@ -7,6 +7,7 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from threadmill.functions import present
 from threadmill.functions.text import tag_names
 from threadmill.functions.times import month_numbers
 from threadmill.operators.aggregates import count_by
@@ -27,7 +28,7 @@ _MONTH_ROWS = "user_id bigint, reputation bigint, access_month int"
 
 
 def with_access_year(users: DataFrame) -> DataFrame:
-    return users.dropna(subset=["last_access_date"]).withColumn("access_year", F.year("last_access_date"))
+    return users.where(present("last_access_date")).withColumn("access_year", F.year("last_access_date"))
 
 
 def partition_users_by_year(spark: SparkSession, tables: str) -> DataFrame:
@@ -51,7 +52,7 @@ def partition_users_by_year_job(spark: SparkSession, users: str, output: str) ->
 
 def write_month_folders(users: DataFrame, path: str) -> None:
     """Store each user's reputation in the folder of their month of last access, whatever the year."""
-    rated = users.dropna(subset=["reputation", "last_access_date"])
+    rated = users.where(present("reputation", "last_access_date"))
     rows = rated.selectExpr("id as user_id", "reputation", "month(last_access_date) as access_month")
     write_table(rows, path, by=["access_month"])
 
@@ -95,7 +96,7 @@ def bin_posts(posts: DataFrame, tags: Sequence[str] = BIN_TAGS, word: str = BIN_
     Case does not matter. A post without a tag list goes nowhere, whatever its body says.
     """
     rules = [*(F.array_contains("_tags", tag.lower()) for tag in tags), F.lower("body").contains(word.lower())]
-    tagged = posts.dropna(subset=["tags"]).withColumn("_tags", tag_names("tags"))
+    tagged = posts.where(present("tags")).withColumn("_tags", tag_names("tags"))
     return route(tagged, dict(zip(bin_names(tags, word), rules))).drop("_tags")
 
 

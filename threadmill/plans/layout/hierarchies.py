@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from threadmill.functions import present
 from threadmill.functions.xml import element
 from threadmill.operators.nesting import MAX_LIST_BYTES, group_bytes, might_exceed, nest
 from threadmill.operators.ranking import last_per_key
@@ -25,7 +26,7 @@ from threadmill.sources.tables import read_landed_lines, read_table
 
 
 def _latest(records: DataFrame, key: str, columns: list[str]) -> DataFrame:
-    keyed = records.selectExpr(f"id as {key}", "line_no", *columns).dropna(subset=[key])
+    keyed = records.selectExpr(f"id as {key}", "line_no", *columns).where(present(key))
     return last_per_key(keyed, [key], "line_no").drop("line_no")
 
 
@@ -116,7 +117,7 @@ def threads(posts: DataFrame, comments: DataFrame, max_list_bytes: int = MAX_LIS
     is_question = F.col("post_type_id") == QUESTION
     thread = F.when(is_question, F.col("id")).when(~is_question, F.col("parent_id")).alias("question_id")
     own = ("id", "post_type_id", "owner_user_id", "score", "title", "body")
-    posts = posts.select(thread, F.col("id").alias("post_id"), *own).dropna(subset=["question_id"])
+    posts = posts.select(thread, F.col("id").alias("post_id"), *own).where(present("question_id"))
     comments = comments.select("post_id", "id", "user_id", "text")
     limit = None if _threads_fit(posts, comments, max_list_bytes) else max_list_bytes
 

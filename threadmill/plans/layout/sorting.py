@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from threadmill.functions import present
 from threadmill.operators.ordering import MAX_FILE_BYTES, Layout, sort_into_files
 from threadmill.plans import batch_job
 from threadmill.runtime.counters import Counters, Report
@@ -18,7 +19,7 @@ def by_last_access(users: Dump, files: int, part_bytes: int | None = None) -> La
 
     def keyed(dump: Dump) -> DataFrame:
         key = F.col("attributes")["LastAccessDate"].alias("sort_key")
-        return dump.records.select("line_no", key, "line").dropna(subset=["sort_key"])
+        return dump.records.select("line_no", key, "line").where(present("sort_key"))
 
     sample = keyed(users.sampled() or users)
     return sort_into_files(keyed(users), "sort_key", "line_no", files, part_bytes, sample)

@@ -7,6 +7,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from threadmill.functions import present
 from threadmill.functions.times import MICROS_PER_SECOND, micros_between
 from threadmill.operators.skew import HotKeys, salted_join
 from threadmill.plans import batch_job
@@ -32,7 +33,7 @@ def answer_features(posts: DataFrame, users: DataFrame) -> DataFrame:
 
     Answers compete with each other, so each signal also enters as its lead over the question's mean.
     """
-    questions = posts.where(F.col("post_type_id") == QUESTION).dropna(subset=["creation_date"])
+    questions = posts.where(F.col("post_type_id") == QUESTION).where(present("creation_date"))
     questions = questions.selectExpr("id as question_id", "creation_date as asked", "accepted_answer_id")
     answers = posts.where(F.col("post_type_id") == ANSWER).selectExpr(
         "id as answer_id", "parent_id as question_id", "owner_user_id", "creation_date", "score", "length(body) as size"

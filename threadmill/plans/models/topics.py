@@ -11,7 +11,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from threadmill.functions import constant
+from threadmill.functions import constant, present
 from threadmill.functions.text import post_words
 from threadmill.operators.aggregates import count_items
 from threadmill.plans import batch_job
@@ -106,5 +106,5 @@ def discover_post_topics_job(
 ) -> Report:
     """Learn and save topics, write each post's mix, and report each topic's words and number of posts."""
     mixes = topic_mixes(spark.read.schema(POSTS.ddl).parquet(posts), model, TopicSettings(topics=topics, seed=seed))
-    sizes = write_table(mixes, output).dropna(subset=["topic"]).groupBy("topic", "topic_words").count()
+    sizes = write_table(mixes, output).where(present("topic")).groupBy("topic", "topic_words").count()
     return {f"topic_{topic}": f"{count} posts: {' '.join(words)}" for topic, words, count in sorted(sizes.collect())}

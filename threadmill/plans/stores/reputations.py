@@ -11,6 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from threadmill.functions import present
 from threadmill.functions.text import escape_field
 from threadmill.functions.times import MONTH_NAMES, month_numbers
 from threadmill.plans import batch_job
@@ -34,7 +35,7 @@ def month_homes(hosts: str | Sequence[str]) -> list[Location]:
 
 
 def _last_reputations(users: DataFrame, *per: Column) -> DataFrame:
-    rated = users.dropna(subset=["id", "reputation"])
+    rated = users.where(present("id", "reputation"))
     last = rated.groupBy("id", *per).agg(F.max_by("reputation", "line_no").cast("string").alias("entry_value"))
     return last.withColumn("entry_key", F.col("id").cast("string"))
 
@@ -46,7 +47,7 @@ def write_reputations(users: DataFrame, store: Store, hosts: str | Sequence[str]
 
 def write_by_month(users: DataFrame, store: Store, hosts: str | Sequence[str]) -> None:
     """Set each user's reputation in the hash of their month of last access, whatever the year."""
-    dated = users.dropna(subset=["last_access_date"])
+    dated = users.where(present("last_access_date"))
     entries = _last_reputations(dated, F.month("last_access_date").alias("month"))
     columns = zip(Location._fields, zip(*month_homes(hosts)))
     home = (F.element_at(F.lit(list(values)), F.col("month")).alias(name) for name, values in columns)

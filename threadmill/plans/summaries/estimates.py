@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from threadmill.functions import present
 from threadmill.functions.text import words
 from threadmill.functions.times import month_start
 from threadmill.operators.aggregates import each_item
@@ -20,7 +21,7 @@ from threadmill.sources.tables import read_table
 
 def monthly_commenter_summaries(comments: DataFrame) -> DataFrame:
     """One small, mergeable summary of the commenters of each month."""
-    signed = comments.dropna(subset=["user_id", "creation_date"])
+    signed = comments.where(present("user_id", "creation_date"))
     return distinct_summaries(signed, [month_start("creation_date").alias("month_start")], "user_id")
 
 

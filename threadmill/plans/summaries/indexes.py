@@ -8,6 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from threadmill.functions import present
 from threadmill.functions.text import post_words, wiki_links
 from threadmill.functions.times import month_start
 from threadmill.operators.aggregates import count_by, count_within_rows
@@ -25,7 +26,7 @@ WIKI_DOMAIN = "pedia.example"
 
 def link_index(posts: DataFrame, domain: str, max_list_bytes: int = MAX_LIST_BYTES) -> DataFrame:
     """For each ``url``, the ascending ``post_ids`` of all posts but questions, once per citation."""
-    citing = posts.where(~F.col("post_type_id").eqNullSafe(QUESTION)).dropna(subset=["id"])
+    citing = posts.where(~F.col("post_type_id").eqNullSafe(QUESTION)).where(present("id"))
     citations = citing.select("id", F.explode(wiki_links("body", domain)).alias("url"))
     return collect_lists(citations, "url", "post_ids", "id", max_bytes=max_list_bytes)
 

@@ -3,8 +3,8 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+from threadmill.functions import present
 from threadmill.operators.aggregates import count_by, histogram_statistics, mean_by
 from threadmill.plans import batch_job
 from threadmill.runtime.counters import Counters, Report
@@ -19,7 +19,7 @@ HISTOGRAM_FIELDS = {"hour_of_day": "int", "text_length": "bigint", "comment_coun
 
 def hourly_lengths(comments: DataFrame) -> DataFrame:
     """``hour_of_day`` and ``text_length`` of every comment that has a time and a text."""
-    return comments.dropna(subset=["text", "creation_date"]).selectExpr(
+    return comments.where(present("text", "creation_date")).selectExpr(
         "hour(creation_date) as hour_of_day", "bigint(length(text)) as text_length"
     )
 
@@ -99,7 +99,7 @@ def comment_length_median_from_counts_job(
     counters = Counters()
     if counted:
         lines = read_tsv(spark, source, HISTOGRAM_FIELDS)
-        complete = F.expr(" and ".join(f"{name} is not null" for name in HISTOGRAM_FIELDS))
+        complete = present(*HISTOGRAM_FIELDS)
         histogram = counters.watch(lines, {"counts_read": complete, "counts_malformed": ~complete}).where(complete)
     else:
         histogram = length_histogram(Dump.from_files(spark, source, COMMENTS, counters).records)

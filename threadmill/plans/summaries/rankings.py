@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from threadmill.functions import evaluated_once
+from threadmill.functions import evaluated_once, present
 from threadmill.functions.places import us_state
 from threadmill.functions.text import tag_names
 from threadmill.operators.ranking import top_k, top_k_per_group
@@ -56,7 +56,7 @@ def top_distinct_reputations(spark: SparkSession, tables: str, k: int = 10) -> D
 def top_users_by_state(spark: SparkSession, tables: str, k: int = 10) -> DataFrame:
     """The users with the highest reputation in each US state."""
     users = read_table(spark, tables, "site_users").where("reputation >= 0")
-    located = users.withColumn("state", evaluated_once(us_state("location"))).dropna(subset=["state"])
+    located = users.withColumn("state", evaluated_once(us_state("location"))).where(present("state"))
     ranked = top_k_per_group(located, ["state"], [F.desc("reputation"), "id"], k)
     return ranked.selectExpr("state", "place", "id as user_id", "display_name", "reputation")
 
@@ -67,7 +67,7 @@ def top_answerers_by_tag(spark: SparkSession, tables: str, k: int = 10) -> DataF
     questions = posts.where(F.col("post_type_id") == QUESTION).selectExpr("id as parent_id", "tags")
     answers = posts.where(F.col("post_type_id") == ANSWER).selectExpr("parent_id", "owner_user_id as user_id", "score")
     totals = (
-        salted_join(answers.dropna(subset=["user_id"]), questions, "parent_id")
+        salted_join(answers.where(present("user_id")), questions, "parent_id")
         .withColumn("tag", F.explode(tag_names("tags")))
         .groupBy("tag", "user_id")
         .agg(F.count("*").alias("answer_count"), F.sum(F.zeroifnull("score")).alias("total_score"))

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from threadmill.functions import present
 from threadmill.functions.text import tag_names
 from threadmill.functions.times import MICROS_PER_SECOND, micros_between
 from threadmill.operators.aggregates import count_items
@@ -23,7 +24,7 @@ def answer_delay_percentiles_by_tag(spark: SparkSession, tables: str) -> DataFra
 
     An answer that is older than its question is ignored.
     """
-    posts = read_table(spark, tables, "site_posts").dropna(subset=["creation_date"])
+    posts = read_table(spark, tables, "site_posts").where(present("creation_date"))
     questions = posts.where(F.col("post_type_id") == QUESTION).selectExpr(
         "id as parent_id", "creation_date as asked", "tags"
     )

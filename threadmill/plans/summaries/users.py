@@ -7,6 +7,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from threadmill.functions import present
 from threadmill.functions.places import state_label
 from threadmill.operators.aggregates import count_by, distinct_values, span_by, weighted_median, with_overall_mean
 from threadmill.operators.sessions import sessions
@@ -70,7 +71,7 @@ def count_users_by_state_job(spark: SparkSession, users: str) -> Report:
 
 def post_counts(posts: DataFrame) -> DataFrame:
     """The ``post_count`` of every ``owner_user_id``."""
-    return count_by(posts.dropna(subset=["owner_user_id"]), ["owner_user_id"], "post_count")
+    return count_by(posts.where(present("owner_user_id")), ["owner_user_id"], "post_count")
 
 
 def posts_per_owner(spark: SparkSession, tables: str) -> DataFrame:

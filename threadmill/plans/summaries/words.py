@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from threadmill.functions import present
 from threadmill.functions.text import tag_names, tokens, words
 from threadmill.functions.times import month_start
 from threadmill.operators.aggregates import count_by, count_items, each_item
@@ -71,7 +72,7 @@ def hot_word_monthly_trend(spark: SparkSession, tables: str) -> DataFrame:
 
     Redeliveries are removed only from the few mentions, so no comment text is shuffled.
     """
-    comments = read_table(spark, tables, "site_comments").dropna(subset=["text", "creation_date"])
+    comments = read_table(spark, tables, "site_comments").where(present("text", "creation_date"))
     dated = comments.withColumn("month_start", month_start("creation_date"))
     used = dated.select("id", "user_id", "month_start", F.explode(tokens("text")).alias("word"))
     mentions = lookup_join(used, read_table(spark, tables, "hot_words").distinct(), "word").distinct()

@@ -13,9 +13,9 @@ that column null and leaves the rest of the record alone.
 from __future__ import annotations
 
 from dataclasses import dataclass, replace
-from functools import cached_property
+from functools import cache, cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from threadmill.functions import evaluated_once, xml
@@ -38,19 +38,21 @@ def classify_lines(lines: DataFrame, trim: bool = True) -> DataFrame:
 
     Works on batches and streams, and needs no schema. ``trim=False`` keeps the padding of values.
     """
-    kind = (
-        F.when(F.col("attributes").isNotNull(), RECORD)
-        .when(trimmed("line").startswith("<row"), MALFORMED)
-        .otherwise(FRAMING)
-    )
-    return (
-        lines.withColumn("_element", trimmed("line"))
-        .withColumn("_untrimmed", xml.attribute_text("_element", "row"))
-        .withColumn("attribute_text", xml.trim_values("_untrimmed") if trim else F.col("_untrimmed"))
-        .withColumn("attributes", evaluated_once(xml.decode_attributes("attribute_text")))
-        .withColumn("kind", kind)
-        .drop("_element", "_untrimmed")
-    )
+    for name, value in _parsing_steps(trim).items():
+        lines = lines.withColumn(name, value)
+    return lines.drop("_element", "_untrimmed")
+
+
+@cache
+def _parsing_steps(trim: bool) -> dict[str, Column]:
+    other_kind = F.when(trimmed("line").startswith("<row"), MALFORMED).otherwise(FRAMING)
+    return {
+        "_element": trimmed("line"),
+        "_untrimmed": xml.attribute_text("_element", "row"),
+        "attribute_text": xml.trim_values("_untrimmed") if trim else F.col("_untrimmed"),
+        "attributes": evaluated_once(xml.decode_attributes("attribute_text")),
+        "kind": F.when(F.col("attributes").isNotNull(), RECORD).otherwise(other_kind),
+    }
 
 
 @dataclass(frozen=True)
@@ -77,7 +79,8 @@ class Dump:
     @cached_property
     def parsed(self) -> DataFrame:
         """Every line with the columns of :func:`classify_lines` and the entity's typed columns."""
-        parsed = classify_lines(self.lines, self.trim).select("*", *xml.typed_columns("attributes", self.entity))
+        typed = xml.typed_columns_sql("attributes", self.entity)
+        parsed = classify_lines(self.lines, self.trim).selectExpr("*", *typed)
         return count_kinds(parsed, self.entity.name, self.counters)
 
     @cached_property

@@ -46,7 +46,7 @@ def nested_records(
             F.expr("slice(_texts, 2, array_size(_texts)) as child_texts"),
             F.expr("slice(_maps, 2, array_size(_maps)) as children"),
         )
-        .select("*", *xml.typed_columns("attributes", entity))
+        .selectExpr("*", *xml.typed_columns_sql("attributes", entity))
     )
     return count_kinds(parsed, entity.name, counters).where(F.col("kind") == RECORD)
 
@@ -54,5 +54,5 @@ def nested_records(
 def flatten_children(records: DataFrame, entity: Entity, *parent_columns) -> DataFrame:
     """One row per child: the given parent columns, ``child_no`` from 1, and the child's typed columns."""
     children = records.select(*parent_columns, F.posexplode("children").alias("child_no", "_child"))
-    typed = children.select("*", *xml.typed_columns("_child", entity))
+    typed = children.selectExpr("*", *xml.typed_columns_sql("_child", entity))
     return typed.withColumn("child_no", F.col("child_no") + 1).drop("_child")

@@ -8,7 +8,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from threadmill.functions import constant
+from threadmill.functions import constant, present
 from threadmill.functions.hashing import draw_below
 from threadmill.operators.nesting import sorted_list
 from threadmill.runtime.sizing import row_bytes
@@ -34,7 +34,7 @@ def synthetic_comments(
     if tasks < 1 or records_per_task < 0:
         raise ValueError("there must be at least one task, and the number of records cannot be negative")
     spark = words.sparkSession
-    words = words.select("word").dropna()
+    words = words.select("word").where(present("word"))
     word_count, word_bytes = words.agg(F.count("*"), F.sum(row_bytes(words))).first()
     if not word_count:
         raise ValueError("the word list is empty")

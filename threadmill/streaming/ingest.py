@@ -7,6 +7,7 @@ from collections import Counter
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from threadmill.functions import present
 from threadmill.operators.ranking import last_per_key
 from threadmill.runtime.counters import Counters, Report
 from threadmill.runtime.workspace import discarding_intermediates, scratch_path
@@ -74,7 +75,7 @@ def stream_reputation_upserts_job(spark: SparkSession, dump: str, output: str, e
     def write(lines: DataFrame, batch_id: int) -> None:
         counters = Counters()
         with discarding_intermediates(spark):
-            rated = Dump(_in_delivery_order(lines), USERS, counters).records.dropna(subset=["id", "reputation"])
+            rated = Dump(_in_delivery_order(lines), USERS, counters).records.where(present("id", "reputation"))
             rows = rated.selectExpr("id as user_id", "reputation", "last_access_date", "line_no", "file_path")
             if table.upsert(last_per_key(rows, table.keys, F.struct(*table.precedence)), batch_id):
                 totals.update(counters.report())

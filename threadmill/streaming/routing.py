@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from threadmill.functions import evaluated_once
+from threadmill.functions import evaluated_once, present
 from threadmill.functions.text import tokens
 from threadmill.operators.joins import lookup_join
 from threadmill.operators.nesting import sorted_list
@@ -106,9 +106,9 @@ def stream_post_comment_join_job(
     spark: SparkSession, posts: str, comments: str, output: str, every: str | None = None
 ) -> Report:
     """Append each comment that was made within a day of its post, whichever of the two arrives first."""
-    posted = table_stream(spark, posts, POSTS.ddl).dropna(subset=["creation_date"])
+    posted = table_stream(spark, posts, POSTS.ddl).where(present("creation_date"))
     posted = posted.selectExpr("id as post_id", "owner_user_id", "creation_date as post_time")
-    commented = table_stream(spark, comments, COMMENTS.ddl).dropna(subset=["post_id", "creation_date"])
+    commented = table_stream(spark, comments, COMMENTS.ddl).where(present("post_id", "creation_date"))
     commented = commented.selectExpr("id as comment_id", "post_id", "user_id", "creation_date as comment_time")
     matches = (
         drop_redeliveries(commented, "comment_id")

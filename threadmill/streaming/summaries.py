@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from threadmill.functions import present
 from threadmill.functions.times import hour_start
 from threadmill.operators.aggregates import mean_by
 from threadmill.plans.summaries.users import comment_spans
@@ -41,7 +42,8 @@ def comment_span_table(spark: SparkSession, output: str) -> KeyedTable:
 
 def stream_user_comment_span_job(spark: SparkSession, comments: str, output: str, every: str | None = None) -> Report:
     """Keep each user's first time, last time and number of comments up to date, ignoring redeliveries."""
-    signed = table_stream(spark, comments, COMMENTS.only("id", "user_id", "creation_date").ddl).dropna()
+    arriving = table_stream(spark, comments, COMMENTS.only("id", "user_id", "creation_date").ddl)
+    signed = arriving.where(present("user_id", "creation_date"))
     return upsert_into(comment_spans(drop_redeliveries(signed, "id")), comment_span_table(spark, output), output, every)
 
 
@@ -61,7 +63,7 @@ def stream_hourly_comment_length_job(
     spark: SparkSession, comments: str, output: str, every: str | None = None
 ) -> Report:
     """Keep the number and mean length of comments for each clock hour. Late comments correct past hours."""
-    dated = table_stream(spark, comments, COMMENTS.ddl).dropna(subset=["text", "creation_date"])
+    dated = table_stream(spark, comments, COMMENTS.ddl).where(present("text", "creation_date"))
     lengths = dated.select(hour_start("creation_date").alias("hour_start"), F.length("text").alias("length"))
     hours = mean_by(lengths, ["hour_start"], "length").toDF("hour_start", "comment_count", "mean_length")
     return upsert_into(hours, hourly_length_table(spark, output), output, every)
