@@ -14,6 +14,7 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from threadmill import crosscheck
 from threadmill.sources.tables import SCHEMAS
@@ -64,6 +65,12 @@ def plan(frame: DataFrame) -> str:
     return text.getvalue()
 
 
+def largest_share(frame: DataFrame) -> float:
+    """The part of the rows that the busiest task produces."""
+    sizes = [size for _, size in frame.groupBy(F.spark_partition_id()).count().collect()]
+    return max(sizes) / sum(sizes)
+
+
 def row(**attributes) -> str:
     """A dump line."""
     escapes = {'"': "&quot;", "\n": "&#xA;", "\r": "&#xD;", "\t": "&#x9;"}

@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import dicts, duck, plan, tuples
+from tests.support import dicts, duck, largest_share, plan, tuples
 from threadmill import crosscheck
 from threadmill.operators.aggregates import count_within_rows, histogram_statistics, mean_by
 from threadmill.operators.nesting import collect_lists, nest
@@ -97,6 +97,15 @@ def test_only_a_list_that_is_too_long_is_split_and_nothing_is_lost(spark, distin
     assert listed == tuples(rows.distinct() if distinct else rows)
 
 
+def test_the_parts_of_one_parent_never_meet_in_one_task(spark):
+    children = spark.range(3_000).selectExpr("0L as id", "id as child")
+    with configured(spark, {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        nested = nest(spark.range(2), children, "id", "list", "child", max_bytes=4_000)
+        assert largest_share(nested.select(F.explode("list"))) < 0.25
+    assert sorted(child for found in nested.collect() for child in found.list) == list(range(3_000))
+    assert tuples(nested.where("size(list) = 0")) == [(1, [])]
+
+
 def test_split_index_rows_add_up_to_the_whole_index(spark, data):
     site = str(data / "sf0.001")
     parts = word_index(read_table(spark, site, "site_posts"), max_list_bytes=16).collect()

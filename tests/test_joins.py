@@ -2,9 +2,8 @@ import re
 from collections import Counter
 
 import pytest
-from pyspark.sql import functions as F
 
-from tests.support import plan, tuples
+from tests.support import largest_share, plan, tuples
 from threadmill.operators.joins import JOIN_TYPES, equi_join, join_type, lookup_join
 from threadmill.operators.skew import HotKeys, salted_join
 from threadmill.runtime.session import configured
@@ -46,11 +45,6 @@ def counted(joined) -> Counter:
     return Counter(tuples(joined.select("key", "left", "right")))
 
 
-def largest_share(rows) -> float:
-    sizes = [size for _, size in rows.groupBy(F.spark_partition_id()).count().collect()]
-    return max(sizes) / sum(sizes)
-
-
 @pytest.mark.parametrize("how", JOIN_TYPES)
 @pytest.mark.parametrize("hot", [(None, None), (LEFT_HOT, RIGHT_HOT)], ids=["plain", "salted"])
 def test_joins_equal_nested_loops(sides, how, hot):

@@ -1,6 +1,8 @@
 """Streams end with the batch result, however rows are ordered, cut into batches or replayed after a stop."""
 
 import random
+import time
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -120,3 +122,25 @@ def test_bins_report_their_rows_and_the_sessions_settings_stay_as_they_were(spar
     report = routing.stream_bin_posts_job(spark, table_path(awkward, "site_posts"), out)
     assert report == {"batches": 1, "wheels-tag": 1, "chain-tag": 3, "weight-tag": 0, "pedals-tag": 1, "bike-post": 1}
     assert spark.conf.getAll == before
+
+
+def test_a_running_stream_picks_up_files_as_they_arrive(spark, tmp_path, out):
+    def wait_for(count: int) -> None:
+        deadline = time.monotonic() + 120
+        while ingest.reputation_table(spark, out).read().count() < count:
+            assert time.monotonic() < deadline and not running.done()
+            time.sleep(0.2)
+
+    folder = write_text(tmp_path / "in" / "0.xml", [row(Id=1, Reputation=1)])
+    with ThreadPoolExecutor() as pool:
+        running = pool.submit(ingest.stream_reputation_upserts_job, spark, folder, out, every="200 milliseconds")
+        try:
+            wait_for(1)
+            write_text(tmp_path / "1.xml", [row(Id=2, Reputation=1)])
+            (tmp_path / "1.xml").rename(tmp_path / "in" / "1.xml")
+            wait_for(2)
+            spark.streams.active[0].processAllAvailable()
+        finally:
+            for query in spark.streams.active:
+                query.stop()
+    assert running.result()["users_read"] == 2

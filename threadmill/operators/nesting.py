@@ -32,16 +32,6 @@ def group_bytes(rows: DataFrame, key: str) -> DataFrame:
     return rows.groupBy(key).agg(F.sum(row_bytes(rows.drop(key))).alias("bytes"))
 
 
-def _deal_into_parts(rows: DataFrame, key: str, max_bytes: int, keep_copies_together: bool) -> DataFrame:
-    """Add ``_part`` if any key's rows measure more than ``max_bytes``. It is null for all other keys."""
-    parts = F.ceil(F.col("bytes") * _PARTS_PER_LIMIT / max_bytes).alias("_parts")
-    oversized, found = materialize_measured(group_bytes(rows, key).where(F.col("bytes") > max_bytes).select(key, parts))
-    if not found["rows"]:
-        return rows
-    lot = F.xxhash64(*rows.columns, F.lit(0) if keep_copies_together else F.spark_partition_id())
-    return lookup_join(rows, oversized, key, "left").select(*rows.columns, F.pmod(lot, "_parts").alias("_part"))
-
-
 def sorted_list(item: ColumnOrName, order: ColumnOrName | None = None, distinct: bool = False) -> Column:
     """An aggregate that lists the items by ``order``, or by their own value."""
     collect = F.collect_set if distinct else F.collect_list
@@ -64,12 +54,8 @@ def collect_lists(
     The lists are measured first, and those above ``max_bytes`` take several rows. Pass None if they
     are already known to fit.
     """
-    ordering = [] if order is None else [as_column(order).alias("_order")]
-    entries = rows.where(present(key)).select(key, as_column(item).alias("_item"), *ordering)
-    if max_bytes is not None and might_exceed(max_bytes, entries):
-        entries = _deal_into_parts(materialize(entries), key, max_bytes, keep_copies_together=distinct)
-    listed = sorted_list("_item", "_order" if ordering else None, distinct)
-    return entries.groupBy(*entries.drop("_item", "_order").columns).agg(listed.alias(name)).select(key, name)
+    lists, _ = _collect(rows, key, name, item, order, max_bytes, distinct)
+    return lists.select(key, name)
 
 
 def nest(
@@ -86,6 +72,40 @@ def nest(
 
     A parent without children gets an empty list, and children without a parent are dropped.
     """
-    lists = collect_lists(children, key, name, item, order, max_bytes, distinct)
+    lists, oversized = _collect(children, key, name, item, order, max_bytes, distinct)
+    if oversized is None:
+        nested = parents.join(lists, key, "left")
+    else:
+        # The parent goes to each of its parts, so that these never meet in one task.
+        copies = lookup_join(parents, oversized, key, "left")
+        copies = copies.withColumn("_part", F.expr("explode(sequence(0L, coalesce(_parts, 1) - 1))"))
+        nested = copies.join(lists, [key, "_part"], "left").where(present(name) | ~present("_parts"))
     empty = F.array().cast(lists.schema[name].dataType)
-    return parents.join(lists, key, "left").withColumn(name, F.coalesce(name, empty))
+    return nested.drop("_part", "_parts").withColumn(name, F.coalesce(name, empty))
+
+
+def _collect(
+    rows: DataFrame,
+    key: str,
+    name: str,
+    item: ColumnOrName,
+    order: ColumnOrName | None,
+    max_bytes: int | None,
+    distinct: bool,
+) -> tuple[DataFrame, DataFrame | None]:
+    """The lists and, if any are split by ``_part``, those keys with their number of ``_parts``."""
+    ordering = [] if order is None else [as_column(order).alias("_order")]
+    entries = rows.where(present(key)).select(key, as_column(item).alias("_item"), *ordering)
+    listed = sorted_list("_item", "_order" if ordering else None, distinct).alias(name)
+    if max_bytes is not None and might_exceed(max_bytes, entries):
+        entries = materialize(entries)
+        too_long = group_bytes(entries, key).where(F.col("bytes") > max_bytes)
+        parts = F.ceil(F.col("bytes") * _PARTS_PER_LIMIT / max_bytes).alias("_parts")
+        oversized, found = materialize_measured(too_long.select(key, parts))
+        if found["rows"]:
+            # Copies that are to count once must share a part; otherwise they are spread like all rows.
+            lot = F.xxhash64(*entries.columns, F.lit(0) if distinct else F.spark_partition_id())
+            dealt = lookup_join(entries, oversized, key, "left")
+            dealt = dealt.withColumn("_part", F.zeroifnull(F.pmod(lot, "_parts")))
+            return dealt.groupBy(key, "_part").agg(listed), oversized
+    return entries.groupBy(key).agg(listed), None
