@@ -1,5 +1,7 @@
 """Every query with an exact result is compared with an independent statement of it in DuckDB."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from tests.support import assert_matches_sql, plan
@@ -19,17 +21,31 @@ SIZE_DEPENDENT = (
 )
 
 
-@pytest.mark.parametrize("name", EXACT)
-def test_on_the_site(spark, tables, name):
+def compare(spark, name: str, tables: str) -> None:
     result = EXACT[name](spark, tables)
     steps = plan(result)
     assert not [step for step in ("CartesianProduct", "NestedLoopJoin", "EvalPython") if step in steps]
     assert_matches_sql(result, name, tables)
 
 
-@pytest.mark.parametrize("name", EXACT)
-def test_on_edge_cases(spark, awkward, name):
-    assert_matches_sql(EXACT[name](spark, awkward), name, awkward)
+@pytest.fixture(scope="class")
+def comparisons(request, spark, tables, awkward):
+    """The selected comparisons, run side by side, since a query this small keeps only one core busy."""
+    folders = {"typical": tables, "awkward": awkward}
+    selected = [item.callspec.params for item in request.session.items if item.cls is request.cls]
+    pool = ThreadPoolExecutor(4)
+    yield {
+        (case["name"], case["rows"]): pool.submit(compare, spark.newSession(), case["name"], folders[case["rows"]])
+        for case in selected
+    }
+    pool.shutdown(cancel_futures=True)
+
+
+class TestEveryQuery:
+    @pytest.mark.parametrize("rows", ["typical", "awkward"])
+    @pytest.mark.parametrize("name", EXACT)
+    def test_equals_its_sql(self, comparisons, name, rows):
+        comparisons[name, rows].result()
 
 
 @pytest.mark.parametrize("name", SIZE_DEPENDENT)

@@ -16,8 +16,8 @@ from threadmill.runtime.session import configured
 ROUTES = {
     "rare": Overlap(3, max_block=1000),
     "combinations": Overlap(3, max_block=0, max_combined_tokens=30),
-    "long": Overlap(3, max_block=0, max_combined_tokens=0),
-    "mixed": Overlap(3, max_block=6, max_combined_tokens=5),
+    "long": Overlap(3, max_block=0, max_combined_tokens=0, tile_size=7),
+    "mixed": Overlap(3, max_block=6, max_combined_tokens=5, tile_size=2),
     "two shared": Overlap(2, max_block=6, max_combined_tokens=5),
 }
 

@@ -27,7 +27,8 @@ from threadmill.operators.aggregates import count_by, each_item
 from threadmill.operators.graphs import connected_components
 from threadmill.operators.joins import lookup_join, prefixed
 from threadmill.operators.nesting import sorted_list
-from threadmill.operators.skew import HotKeys, salted_join
+from threadmill.operators.skew import salted_join
+from threadmill.runtime.sizing import shuffle_partitions
 from threadmill.runtime.workspace import materialize, materialize_measured
 
 _SIDES = ("left_", "right_")
@@ -40,6 +41,7 @@ class Overlap:
     min_shared: int = 3
     max_block: int = 48
     max_combined_tokens: int = 12
+    tile_size: int = 500
 
     def __post_init__(self) -> None:
         if self.min_shared < 1:
@@ -76,7 +78,7 @@ def shared_token_pairs_within(
     direct = _pair_up(blocks).selectExpr(
         *(f"{member}.`{name}` as `{side}{name}`" for member, side in zip("ab", _SIDES) for name in fields)
     )
-    return _keep_matches(direct, overlap).unionByName(_pairs_by_index(indexed, overlap, scope))
+    return _pairs_by_index(indexed, overlap, scope).unionByName(_keep_matches(direct, overlap))
 
 
 def shared_token_groups(rows: DataFrame, key: str, text: str, overlap: Overlap = Overlap()) -> DataFrame:
@@ -140,10 +142,10 @@ def _pairs_by_index(texts: DataFrame, overlap: Overlap, *scopes: str) -> DataFra
     candidates = _pairs_in_small_blocks(index.rare)
     if index.has_common:
         blocks = _combinations(index.common, overlap)
-        candidates = candidates.union(_meetings(blocks, blocks).where("a < b"))
+        candidates = candidates.union(_meetings(blocks, blocks, overlap).where("a < b"))
     if index.has_long:
         postings = _rarer_terms(index.common, overlap)
-        candidates = candidates.union(_meetings(postings.where("is_long"), postings))
+        candidates = candidates.union(_meetings(postings.where("is_long"), postings, overlap))
     return _verify(candidates, texts, overlap)
 
 
@@ -190,20 +192,43 @@ def _links_of_long_texts(common: DataFrame, texts: DataFrame, overlap: Overlap)
     leaders = to_hubs.groupBy(F.col("b").alias("_doc")).agg(F.min("a").alias("leader"))
     led = postings.join(leaders, "_doc", "left").withColumn("leader", F.coalesce("leader", "_doc"))
     led = materialize(_with_hubs(led, "leader"))
-    long_strays = _meetings(led.where("is_long and leader <> hub"), led)
-    short_strays = _meetings(led.where("not is_long and leader <> hub"), led.where("is_long"))
+    long_strays = _meetings(led.where("is_long and leader <> hub"), led, overlap)
+    short_strays = _meetings(led.where("not is_long and leader <> hub"), led.where("is_long"), overlap)
     return to_hubs.union(_links(long_strays.union(short_strays), texts, overlap))
 
 
-def _meetings(first: DataFrame, second: DataFrame) -> DataFrame:
-    """The texts ``a`` and ``b`` that share a block. A crowded block is cut into a grid of tasks."""
-    first, second = first.selectExpr("block", "_doc as a"), second.selectExpr("block", "_doc as b")
-    return salted_join(first, second, "block", right_hot=HotKeys.of(second, "block")).drop("block")
+def _meetings(first: DataFrame, second: DataFrame, overlap: Overlap) -> DataFrame:
+    """The texts ``a`` and ``b`` that share a block.
+
+    The work of a block grows with the square of its size, so each is cut into a grid of tiles with
+    about ``tile_size`` texts of either side, and the tiles are dealt out over all tasks.
+    """
+    sides = first.selectExpr("block", "_doc as a", "null as b").union(second.selectExpr("block", "null", "_doc"))
+    grids = sides.groupBy("block").agg(
+        F.ceil(F.count("a") / overlap.tile_size).alias("height"),
+        F.ceil(F.count("b") / overlap.tile_size).alias("width"),
+    )
+    return (
+        salted_join(sides, grids.where("height > 0 and width > 0"), "block")
+        .selectExpr("*", "explode(sequence(0L, if(a is null, height, width) - 1)) as step")
+        .withColumn("y", F.expr("if(a is null, step, pmod(xxhash64(a), height))"))
+        .withColumn("x", F.expr("if(b is null, step, pmod(xxhash64(b), width))"))
+        .repartition(shuffle_partitions(first.sparkSession), "block", "y", "x")
+        .groupBy("block", "y", "x")
+        .agg(F.collect_list("a").alias("a"), F.collect_list("b").alias("b"))
+        .selectExpr("explode(a) as a", "b")
+        .selectExpr("a", "explode(b) as b")
+    )
 
 
 def _verify(candidates: DataFrame, texts: DataFrame, overlap: Overlap) -> DataFrame:
-    """Both joins are between plain shuffles, which adaptive execution splits if one text has very many partners."""
-    pairs = candidates.where("a <> b").selectExpr("least(a, b) as left__doc", "greatest(a, b) as right__doc").distinct()
+    """Compare the tokens of each distinct pair of candidates.
+
+    The pairs are few bytes but much work, so the number of their partitions is not left to their size.
+    Both joins are between plain shuffles, which adaptive execution splits if one text has very many partners.
+    """
+    pairs = candidates.where("a <> b").selectExpr("least(a, b) as left__doc", "greatest(a, b) as right__doc")
+    pairs = pairs.repartition(shuffle_partitions(texts.sparkSession), *pairs.columns).distinct()
     for side in _SIDES:
         pairs = pairs.join(prefixed(texts, side), f"{side}_doc").drop(f"{side}_doc")
     return _keep_matches(pairs, overlap)

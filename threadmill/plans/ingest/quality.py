@@ -99,7 +99,7 @@ def profile_dump_attributes_job(spark: SparkSession, dumps: list[str], output: s
     return counters.report()
 
 
-def judge_user_lines(users: Dump) -> DataFrame:
+def check_user_lines(users: Dump) -> DataFrame:
     """Every line but the framing, with its ``status``: the first check that it fails, or ``valid``."""
     status = first_failure({name: F.expr(check) for name, check in USER_CHECKS.items()}, VALID)
     return users.parsed.where(F.col("kind") != FRAMING).withColumn("status", status)
@@ -107,15 +107,15 @@ def judge_user_lines(users: Dump) -> DataFrame:
 
 def validate_user_records(spark: SparkSession, tables: str) -> DataFrame:
     """Say of each line of the user dump whether it is usable, and if not, why."""
-    return judge_user_lines(Dump.from_table(spark, tables, "user_dump")).select("line_no", "status", "line")
+    return check_user_lines(Dump.from_table(spark, tables, "user_dump")).select("line_no", "status", "line")
 
 
 @batch_job
 def validate_user_records_job(spark: SparkSession, users: str, output: str) -> Report:
     """Write the usable user lines to ``status=valid`` and set the others aside in one folder per reason."""
     counters = Counters()
-    judged = judge_user_lines(Dump.from_files(spark, users, USERS))
-    write_lines(counters.watch_values(judged, "status", [VALID, *USER_CHECKS]), output, by="status")
+    checked = check_user_lines(Dump.from_files(spark, users, USERS))
+    write_lines(counters.watch_values(checked, "status", [VALID, *USER_CHECKS]), output, by="status")
     return counters.report()
 
 

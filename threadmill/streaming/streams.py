@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import threading
 from collections import Counter
 from collections.abc import Callable, Iterator, Mapping, Sequence
 
@@ -25,6 +26,9 @@ from threadmill.sources.tables import small_table
 FILES_PER_BATCH = 1_000
 
 _POLL_SECONDS = 5
+
+# A stream copies the session's settings when it starts, so only one at a time may change them for that.
+_STARTING = threading.Lock()
 _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 _ROCKSDB_SETTINGS = {
     _STATE_STORE: "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
@@ -86,7 +90,7 @@ def _state_settings(spark: SparkSession) -> dict[str, str]:
 def run(spark: SparkSession, writer: DataStreamWriter, output: str, every: str | None) -> Report:
     """Work off what has arrived and stop or, given an interval such as ``1 minute``, keep running."""
     trigger = {"availableNow": True} if every is None else {"processingTime": every}
-    with configured(spark, _state_settings(spark)):
+    with _STARTING, configured(spark, _state_settings(spark)):
         query = writer.option("checkpointLocation", f"{output}/checkpoint").trigger(**trigger).start()
     totals, last_batch, finished = Counter(batches=0), -1, False
     try:
