@@ -14,8 +14,8 @@ from threadmill.operators.joins import lookup_join
 from threadmill.runtime.sizing import input_bytes, row_bytes
 from threadmill.runtime.workspace import materialize, materialize_measured
 
-# Half of the two gigabytes that Spark allows a row.
-MAX_LIST_BYTES = 2**30
+# Spark allows a row two gigabytes, but collecting and sorting a list takes many times its size in heap.
+MAX_LIST_BYTES = 256 * 2**20
 
 # Parts are kept far below the limit, so that several of them still fit into an enclosing list.
 _PARTS_PER_LIMIT = 32

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from threadmill.operators.joins import join_type
 from threadmill.operators.skew import HotKeys, Salting
 from threadmill.runtime.files import absolute, publishing, read_note, write_note
-from threadmill.runtime.sizing import input_bytes, shuffle_partitions, task_bytes
+from threadmill.runtime.sizing import input_bytes, partitions_for, task_bytes
 
 PRESORTED_JOIN_TYPES = ("inner", "full")
 
@@ -34,9 +34,7 @@ def save_presorted(
     """
     spark = left.sparkSession
     left, right = (side.where(F.col(key).isNotNull()) for side in (left, right))
-    if buckets is None:
-        buckets = max(shuffle_partitions(spark), (input_bytes(left) + input_bytes(right)) // task_bytes(spark))
-        buckets = min(buckets, int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets")))
+    buckets = buckets or _bucket_count(left, right)
     salting = Salting(
         key,
         HotKeys.of(left, key) if left_hot is None else left_hot,
@@ -73,6 +71,12 @@ def join_presorted(spark: SparkSession, path: str, how: str) -> DataFrame:
     return salting.join(read("left").hint("merge"), read("right"), how)
 
 
+def _bucket_count(*sides: DataFrame) -> int:
+    spark = sides[0].sparkSession
+    wanted = max(*map(partitions_for, sides), sum(map(input_bytes, sides)) // task_bytes(spark))
+    return min(wanted, int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets")))
+
+
 @contextmanager
 def _table_name(spark: SparkSession) -> Iterator[str]:
     """Spark knows buckets only through its catalog. The entry is external, so dropping it keeps the files."""
