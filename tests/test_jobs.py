@@ -222,6 +222,7 @@ def test_a_filter_trained_from_files_screens_words_and_ids(run, tmp_path, out):
     write_text(tmp_path / "keys" / "a.txt", ["the", "3"])
     write_text(tmp_path / "keys" / "b.txt.gz", ["the", "Oil"])
     assert run("bloom-train {tmp}/keys {tmp}/filter") == {"key_count": 3, "bit_count": 958, "hash_count": 7}
+    assert run("bloom-train {site_comments} {tmp}/commenters --column user_id")["key_count"] == 5
     assert run("bloom-filter-comments {comments} {out} {tmp}/filter") == COMMENT_COUNTS | {"kept": 2}
     assert read_text(out) == [FIRST, SECOND]
     run("bloom-join-reputable {users} {comments} {tmp}/joined rightouter {tmp}/filter")
@@ -341,7 +342,8 @@ def test_threads_and_the_word_index_are_saved(spark, run, awkward, tmp_path, out
     assert_matches_sql(spark.read.parquet(str(tmp_path / "index")), "post_word_index", awkward)
 
 
-def test_saved_summaries_answer_without_the_comments(run, tmp_path, out):
-    run("approx-distinct-commenters {tmp}/summaries {tmp}/first --comments {site_comments}")
-    run("approx-distinct-commenters {tmp}/summaries {out}")
-    assert sorted(read_text(out)) == sorted(read_text(tmp_path / "first")) and "all\t12\t4" in read_text(out)
+def test_saved_summaries_of_several_loads_are_merged(run, out):
+    assert run("summarize-commenters {site_comments} {tmp}/first") == {"months": 6}
+    run("summarize-commenters {site_comments} {tmp}/second")
+    run("approx-distinct-commenters {tmp}/first {tmp}/second {out}")
+    assert "all\t24\t4" in read_text(out)

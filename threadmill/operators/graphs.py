@@ -15,8 +15,8 @@ from threadmill.operators.skew import NO_HOT_KEYS, HotKeys, Salting, salted_join
 from threadmill.runtime.sizing import partitions_for
 from threadmill.runtime.workspace import cached, checkpoint, materialize, materialize_measured
 
-# A task merges this many Arrow batches of edges at a time, by default four million edges.
-_BATCHES_PER_MERGE = 400
+# A task merges this many Arrow batches of edges at a time, by default a million edges.
+_BATCHES_PER_MERGE = 100
 
 
 def page_rank(edges: DataFrame, iterations: int = 10, damping: float = 0.85) -> DataFrame:

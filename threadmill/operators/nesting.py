@@ -6,6 +6,8 @@ dealt out over several rows with the same key, each of them sorted.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -32,6 +34,30 @@ def group_bytes(rows: DataFrame, key: str) -> DataFrame:
     return rows.groupBy(key).agg(F.sum(row_bytes(rows.drop(key))).alias("bytes"))
 
 
+@dataclass(frozen=True)
+class Parts:
+    """Rows, the ``columns`` that group them into lists which fit, and the keys that had to be split, if any."""
+
+    rows: DataFrame
+    columns: list[str]
+    oversized: DataFrame | None = None
+
+    @classmethod
+    def of(cls, rows: DataFrame, key: str, max_bytes: int, keep_copies_together: bool = False) -> Parts:
+        """Measure each key's rows, and deal those above ``max_bytes`` out over a number of ``_parts``."""
+        if not might_exceed(max_bytes, rows):
+            return cls(rows, [key])
+        rows = materialize(rows)
+        too_long = group_bytes(rows, key).where(F.col("bytes") > max_bytes)
+        parts = F.ceil(F.col("bytes") * _PARTS_PER_LIMIT / max_bytes).alias("_parts")
+        oversized, found = materialize_measured(too_long.select(key, parts))
+        if not found["rows"]:
+            return cls(rows, [key])
+        lot = F.xxhash64(*rows.columns, F.lit(0) if keep_copies_together else F.spark_partition_id())
+        dealt = lookup_join(rows, oversized, key, "left").withColumn("_part", F.zeroifnull(F.pmod(lot, "_parts")))
+        return cls(dealt, [key, "_part"], oversized)
+
+
 def sorted_list(item: ColumnOrName, order: ColumnOrName | None = None, distinct: bool = False) -> Column:
     """An aggregate that lists the items by ``order``, or by their own value."""
     collect = F.collect_set if distinct else F.collect_list
@@ -97,15 +123,7 @@ def _collect(
     ordering = [] if order is None else [as_column(order).alias("_order")]
     entries = rows.where(present(key)).select(key, as_column(item).alias("_item"), *ordering)
     listed = sorted_list("_item", "_order" if ordering else None, distinct).alias(name)
-    if max_bytes is not None and might_exceed(max_bytes, entries):
-        entries = materialize(entries)
-        too_long = group_bytes(entries, key).where(F.col("bytes") > max_bytes)
-        parts = F.ceil(F.col("bytes") * _PARTS_PER_LIMIT / max_bytes).alias("_parts")
-        oversized, found = materialize_measured(too_long.select(key, parts))
-        if found["rows"]:
-            # Copies that are to count once must share a part; otherwise they are spread like all rows.
-            lot = F.xxhash64(*entries.columns, F.lit(0) if distinct else F.spark_partition_id())
-            dealt = lookup_join(entries, oversized, key, "left")
-            dealt = dealt.withColumn("_part", F.zeroifnull(F.pmod(lot, "_parts")))
-            return dealt.groupBy(key, "_part").agg(listed), oversized
-    return entries.groupBy(key).agg(listed), None
+    if max_bytes is None:
+        return entries.groupBy(key).agg(listed), None
+    parts = Parts.of(entries, key, max_bytes, keep_copies_together=distinct)
+    return parts.rows.groupBy(*parts.columns).agg(listed), parts.oversized

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from threadmill.functions import ColumnOrName, constant
 from threadmill.functions.hashing import draw_below, seeded_hash
-from threadmill.runtime.sizing import input_bytes, task_bytes
+from threadmill.runtime.sizing import input_bytes, skew_sample, task_bytes
 from threadmill.runtime.workspace import materialize
 
 # Jobs write exactly the files that were asked for until these would exceed this size.
@@ -67,11 +67,11 @@ def sort_into_files(
 
     Equal keys share a file, though not a part. ``repartitionByRange`` would hand a very frequent key to
     one task, on top of a share that is already nearly full. The boundaries here come from a bounded
-    number of keys, drawn from ``sample`` if that is cheaper to compute than the rows.
+    number of keys, drawn from a ``sample``, which a caller may supply if it has a cheaper one.
     """
     parts = _parts_per_file(rows, files, part_bytes) * files
     place = F.struct(F.col(key).alias("key"), draw_below(2**_LOT_BITS, 0, identity).alias("lot"))
-    candidates = (rows if sample is None else sample).select(place, seeded_hash(1, identity).alias("_draw"))
+    candidates = (sample or skew_sample(rows) or rows).select(place, seeded_hash(1, identity).alias("_draw"))
     size = min(parts * _SAMPLE_KEYS_PER_PART, _MAX_SAMPLE_KEYS)
     drawn = sorted(tuple(row[0]) for row in candidates.orderBy("_draw").limit(size).collect())
 

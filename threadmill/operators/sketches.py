@@ -9,7 +9,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from threadmill.functions import present
-from threadmill.runtime.sizing import shuffle_partitions
 
 # 2^14 registers take 16 kB and give a standard error of 0.8%.
 _REGISTER_BITS = 14
@@ -17,6 +16,9 @@ _REGISTER_BITS = 14
 # The frequent-items sketch is off by at most this many times the stream's length per counter.
 _ERROR_PER_COUNTER = 3.5
 
+# The sketches of a million tasks are merged a thousand at a time.
+_MERGE_BRANCHES = 1_000
+
 
 def distinct_summaries(rows: DataFrame, keys: Sequence[str | Column], value: str) -> DataFrame:
     """Per key, the exact ``row_count`` and a mergeable HyperLogLog ``summary`` of the values."""
@@ -53,7 +55,7 @@ def frequent_items(rows: DataFrame, item: str, min_share: float) -> DataFrame:
     error = min_share / 5
     counters = math.ceil(_ERROR_PER_COUNTER / error)
     most_reported = math.ceil(1 / (min_share - 2 * error))
-    branch = F.pmod(F.spark_partition_id(), F.lit(shuffle_partitions(rows.sparkSession)))
+    branch = F.pmod(F.spark_partition_id(), F.lit(_MERGE_BRANCHES))
     branches = (
         rows.where(present(item))
         .withColumn("_branch", branch)

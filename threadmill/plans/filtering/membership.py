@@ -29,10 +29,15 @@ def bloom_train_commenters(spark: SparkSession, tables: str) -> DataFrame:
 
 @batch_job
 def bloom_train_job(
-    spark: SparkSession, keys: str, output: str, expected_keys: int | None = None, rate: float = DEFAULT_RATE
+    spark: SparkSession,
+    keys: str,
+    output: str,
+    expected_keys: int | None = None,
+    rate: float = DEFAULT_RATE,
+    column: str = "word",
 ) -> Report:
-    """Train and save a Bloom filter from plain or gzip files with one key to a line."""
-    return BloomFilter.train(read_words(spark, keys), "word", expected_keys, rate).save(output).describe()
+    """Train and save a Bloom filter from plain or gzip files with one key to a line, or from a table's ``column``."""
+    return BloomFilter.train(read_words(spark, keys, column), column, expected_keys, rate).save(output).describe()
 
 
 def watched_comments(comments: Dump, watched: BloomFilter) -> DataFrame:

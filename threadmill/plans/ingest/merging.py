@@ -18,7 +18,7 @@ from threadmill.runtime.workspace import scratch_path
 from threadmill.schemas import COMMENTS, USERS
 from threadmill.sources.dumps import Dump
 from threadmill.sources.sinks import write_table
-from threadmill.sources.tables import read_table
+from threadmill.sources.tables import read_entity, read_table
 
 
 def merge_users(users: DataFrame, dump: Dump) -> DataFrame:
@@ -41,7 +41,7 @@ def upsert_users_from_dump_job(spark: SparkSession, users: str, dump: str, outpu
     """
     counters = Counters()
     changes = Dump.from_files(spark, dump, USERS, counters, numbered=True)
-    merged = merge_users(spark.read.schema(USERS.ddl).parquet(users), changes)
+    merged = merge_users(read_entity(spark, users, USERS), changes)
     write_table(counters.watch_values(merged, "outcome", OUTCOMES), output)
     return counters.report()
 
@@ -123,5 +123,5 @@ def append_new_comments_job(spark: SparkSession, dump: str, table: str, start_wi
     """
     target = CommentTable(spark, table)
     if start_with is not None:
-        target.start_with(spark.read.schema(COMMENTS.ddl).parquet(start_with))
+        target.start_with(read_entity(spark, start_with, COMMENTS))
     return target.append(Dump.from_files(spark, dump, COMMENTS, numbered=True))

@@ -31,7 +31,7 @@ from threadmill.sources.dumps import Dump
 from threadmill.sources.lines import is_parquet
 from threadmill.sources.presorted import PRESORTED_JOIN_TYPES, join_presorted, save_presorted
 from threadmill.sources.sinks import write_table, write_tsv
-from threadmill.sources.tables import read_table
+from threadmill.sources.tables import read_entity, read_table
 
 KEY = "user_id"
 REPUTABLE_ABOVE = 1500
@@ -66,7 +66,7 @@ class Side:
     def at(cls, spark: SparkSession, path: str, entity: Entity, counters: Counters, numbered: bool = False) -> Side:
         """The dump or the loaded table at a path."""
         if is_parquet(path) and "line" not in spark.read.parquet(path).columns:
-            return cls.of_table(spark.read.schema(entity.ddl).parquet(path), entity)
+            return cls.of_table(read_entity(spark, path, entity), entity)
         return cls.of_dump(Dump.from_files(spark, path, entity, counters, numbered))
 
     def apply(self, step: Callable[[DataFrame], DataFrame]) -> Side:

@@ -18,7 +18,7 @@ from threadmill.runtime.workspace import scratch_path
 from threadmill.schemas import POSTS, USERS
 from threadmill.sources.dumps import Dump
 from threadmill.sources.sinks import write_lines, write_table, write_tsv
-from threadmill.sources.tables import read_table, small_table, table_path
+from threadmill.sources.tables import read_entity, read_table, small_table, table_path
 
 # The tags that have a bin of their own, and the word in a body that has one.
 BIN_TAGS = ("wheels", "chain", "weight", "pedals")
@@ -74,7 +74,7 @@ def month_folders_pruned_read(spark: SparkSession, tables: str, months: str = "J
 def month_folders_write_job(spark: SparkSession, users: str, output: str) -> Report:
     """Store the reputations of a user table in one folder per month of last access."""
     counters = Counters()
-    write_month_folders(counters.watch_all(spark.read.schema(USERS.ddl).parquet(users), "users_read"), output)
+    write_month_folders(counters.watch_all(read_entity(spark, users, USERS), "users_read"), output)
     return counters.report()
 
 

@@ -22,7 +22,7 @@ from threadmill.sources.dumps import Dump
 from threadmill.sources.lines import read_lines
 from threadmill.sources.nested import nested_records
 from threadmill.sources.sinks import write_lines
-from threadmill.sources.tables import read_landed_lines, read_table
+from threadmill.sources.tables import read_entity, read_landed_lines, read_table
 
 
 def _latest(records: DataFrame, key: str, columns: list[str]) -> DataFrame:
@@ -145,9 +145,7 @@ def question_threads_job(
 ) -> Report:
     """Write the threads of a post table and a comment table, one JSON document to a line."""
     counters = Counters()
-    nested = threads(
-        spark.read.schema(POSTS.ddl).parquet(posts), spark.read.schema(COMMENTS.ddl).parquet(comments), max_list_bytes
-    )
+    nested = threads(read_entity(spark, posts, POSTS), read_entity(spark, comments, COMMENTS), max_list_bytes)
     documents = nested.select(F.to_json(F.struct("*"), {"ignoreNullFields": "false"}).alias("line"))
     write_lines(counters.watch_all(documents), output)
     return counters.report()

@@ -17,7 +17,7 @@ from threadmill.runtime.files import publishing
 from threadmill.runtime.workspace import materialize, scratch_path
 from threadmill.schemas import ANSWER, POSTS, QUESTION, TIME, USERS
 from threadmill.sources.sinks import write_table
-from threadmill.sources.tables import read_table
+from threadmill.sources.tables import read_entity, read_table
 
 # What is known of an answer. A missing value counts as 0.
 SIGNALS = {
@@ -104,5 +104,5 @@ def predict_accepted_answer_job(
     spark: SparkSession, posts: str, users: str, model: str, output: str, holdout_from: str = HOLDOUT_FROM
 ) -> Report:
     """Train and save an acceptance model, score the answers to newer questions, and report how well it ranks."""
-    inputs = spark.read.schema(POSTS.ddl).parquet(posts), spark.read.schema(USERS.ddl).parquet(users)
+    inputs = read_entity(spark, posts, POSTS), read_entity(spark, users, USERS)
     return ranking_quality(write_table(_train_and_score(*inputs, model, holdout_from), output))

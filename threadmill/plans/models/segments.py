@@ -14,7 +14,7 @@ from threadmill.runtime.counters import Counters, Report
 from threadmill.runtime.workspace import materialize_measured, scratch_path
 from threadmill.schemas import COMMENTS, POSTS, USERS
 from threadmill.sources.sinks import write_table
-from threadmill.sources.tables import distinct_comments, read_table, small_table
+from threadmill.sources.tables import distinct_comments, read_entity, read_table, small_table
 
 # A user's point is ln(1 + x) of these.
 MEASURES = ("question_count", "answer_count", "comment_count", "reputation")
@@ -73,7 +73,7 @@ def cluster_users_by_activity_job(
 ) -> Report:
     """Learn segments of users, save their centers, write each user's segment and report their sizes."""
     sources = zip((USERS, POSTS, COMMENTS), (users, posts, comments))
-    measures = user_measures(*(spark.read.schema(entity.ddl).parquet(path) for entity, path in sources))
+    measures = user_measures(*(read_entity(spark, path, entity) for entity, path in sources))
     counters = Counters()
     sizes = {f"segment_{number}": F.col("segment") == number for number in range(segments)}
     write_table(counters.watch(segment_users(measures, centers, segments, seed), sizes), output)

@@ -19,7 +19,7 @@ from threadmill.runtime.counters import Report
 from threadmill.runtime.workspace import materialize, scratch_path
 from threadmill.schemas import POSTS, QUESTION, TIME
 from threadmill.sources.sinks import write_table
-from threadmill.sources.tables import read_table
+from threadmill.sources.tables import read_entity, read_table
 
 _VOTES_PER_WORD = 3
 # A word starts out as if it had been seen in this many average questions.
@@ -90,6 +90,6 @@ def predict_question_tag_job(
     spark: SparkSession, posts: str, model: str, output: str, holdout_from: str = HOLDOUT_FROM
 ) -> Report:
     """Train and save a tag model, write its suggestions for the newer questions, and report their hit rate."""
-    older, newer = split_questions(spark.read.schema(POSTS.ddl).parquet(posts), holdout_from)
+    older, newer = split_questions(read_entity(spark, posts, POSTS), holdout_from)
     suggestions = write_table(suggest_tags(write_table(train_tagger(older), model), newer), output)
     return tagging_quality(suggestions, newer)

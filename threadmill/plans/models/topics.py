@@ -21,7 +21,7 @@ from threadmill.runtime.sizing import use_idle_cores
 from threadmill.runtime.workspace import materialize_measured, scratch_path
 from threadmill.schemas import POSTS
 from threadmill.sources.sinks import write_table
-from threadmill.sources.tables import read_table
+from threadmill.sources.tables import read_entity, read_table
 
 _WORDS_PER_LABEL = 8
 
@@ -105,6 +105,6 @@ def discover_post_topics_job(
     spark: SparkSession, posts: str, model: str, output: str, topics: int = 20, seed: int = 0
 ) -> Report:
     """Learn and save topics, write each post's mix, and report each topic's words and number of posts."""
-    mixes = topic_mixes(spark.read.schema(POSTS.ddl).parquet(posts), model, TopicSettings(topics=topics, seed=seed))
+    mixes = topic_mixes(read_entity(spark, posts, POSTS), model, TopicSettings(topics=topics, seed=seed))
     sizes = write_table(mixes, output).where(present("topic")).groupBy("topic", "topic_words").count()
     return {f"topic_{topic}": f"{count} posts: {' '.join(words)}" for topic, words, count in sorted(sizes.collect())}

@@ -16,7 +16,7 @@ from threadmill.runtime.counters import Counters, Report
 from threadmill.runtime.workspace import scratch_path
 from threadmill.schemas import COMMENTS
 from threadmill.sources.sinks import write_table, write_tsv
-from threadmill.sources.tables import read_table
+from threadmill.sources.tables import read_entity, read_table
 
 
 def monthly_commenter_summaries(comments: DataFrame) -> DataFrame:
@@ -39,14 +39,19 @@ def approx_distinct_commenters(spark: SparkSession, tables: str) -> DataFrame:
 
 
 @batch_job
-def approx_distinct_commenters_job(
-    spark: SparkSession, summaries: str, output: str, comments: str | None = None
-) -> Report:
-    """Estimate the commenters per period from saved summaries. Given a comment table, save these first."""
-    if comments is not None:
-        write_table(monthly_commenter_summaries(spark.read.schema(COMMENTS.ddl).parquet(comments)), summaries)
+def summarize_commenters_job(spark: SparkSession, comments: str, output: str) -> Report:
+    """Save one small summary of each month's commenters in a comment table, or in one load of it."""
     counters = Counters()
-    write_tsv(counters.watch_all(commenters_by_period(spark.read.parquet(summaries)), "periods"), output)
+    summaries = monthly_commenter_summaries(read_entity(spark, comments, COMMENTS))
+    write_table(counters.watch_all(summaries, "months"), output)
+    return counters.report()
+
+
+@batch_job
+def approx_distinct_commenters_job(spark: SparkSession, summaries: list[str], output: str) -> Report:
+    """Write lines of period, comments and estimated commenters from the saved summaries of any number of loads."""
+    counters = Counters()
+    write_tsv(counters.watch_all(commenters_by_period(spark.read.parquet(*summaries)), "periods"), output)
     return counters.report()
 
 

@@ -12,14 +12,14 @@ from threadmill.functions import present
 from threadmill.functions.text import post_words, wiki_links
 from threadmill.functions.times import month_start
 from threadmill.operators.aggregates import count_by, count_within_rows
-from threadmill.operators.nesting import MAX_LIST_BYTES, collect_lists, sorted_list
+from threadmill.operators.nesting import MAX_LIST_BYTES, Parts, collect_lists, sorted_list
 from threadmill.plans import batch_job
 from threadmill.runtime.counters import Counters, Report
 from threadmill.runtime.sizing import FIELD_BYTES
 from threadmill.schemas import POSTS, QUESTION
 from threadmill.sources.dumps import Dump
 from threadmill.sources.sinks import write_table, write_tsv
-from threadmill.sources.tables import read_table
+from threadmill.sources.tables import read_entity, read_table
 
 WIKI_DOMAIN = "pedia.example"
 
@@ -50,21 +50,15 @@ def wiki_link_index_job(
 def word_index(posts: DataFrame, max_list_bytes: int = MAX_LIST_BYTES) -> DataFrame:
     """For each ``word`` and ``month_start``, the ascending ``post_ids`` and the number of ``occurrences``.
 
-    No list is longer than its month has posts, so counting posts is enough to tell which months need parts.
+    No list is longer than its month has posts, so the lists are measured only if a month has very many.
     """
-    dated = posts.withColumn("month_start", month_start("creation_date"))
-    months = count_by(dated, [F.col("month_start").alias("month")], "posts")
-    part = F.pmod(F.xxhash64("id"), F.ceil(F.col("posts") * FIELD_BYTES / max_list_bytes))
-    # The calendar bounds the broadcast: it has one row per month.
-    worded = dated.join(F.broadcast(months), F.expr("month_start <=> month")).select(
-        "id", "month_start", part.alias("part"), post_words().alias("words")
-    )
-    return (
-        count_within_rows(worded, "words", "word", "uses")
-        .groupBy("word", "month_start", "part")
-        .agg(sorted_list("id").alias("post_ids"), F.sum("uses").alias("occurrences"))
-        .drop("part")
-    )
+    worded = posts.select("id", month_start("creation_date").alias("month_start"), post_words().alias("words"))
+    postings, groups = count_within_rows(worded, "words", "word", "uses"), ["word", "month_start"]
+    if count_by(worded, ["month_start"], "posts").where(F.col("posts") * FIELD_BYTES > max_list_bytes).count():
+        parts = Parts.of(postings.withColumn("list", F.concat_ws(" ", *groups)), "list", max_list_bytes)
+        postings, groups = parts.rows, groups + parts.columns
+    index = postings.groupBy(*groups).agg(sorted_list("id").alias("post_ids"), F.sum("uses").alias("occurrences"))
+    return index.select("word", "month_start", "post_ids", "occurrences")
 
 
 def post_word_index(spark: SparkSession, tables: str) -> DataFrame:
@@ -76,6 +70,6 @@ def post_word_index(spark: SparkSession, tables: str) -> DataFrame:
 def post_word_index_job(spark: SparkSession, posts: str, output: str, max_list_bytes: int = MAX_LIST_BYTES) -> Report:
     """Write the search index of a post table. Its files are sorted by word, so a look-up skips most of each."""
     counters = Counters()
-    index = word_index(spark.read.schema(POSTS.ddl).parquet(posts), max_list_bytes)
+    index = word_index(read_entity(spark, posts, POSTS), max_list_bytes)
     write_table(counters.watch_all(index).sortWithinPartitions("word", "month_start"), output)
     return counters.report()

@@ -8,8 +8,9 @@ from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringTy
 
 MAX_BROADCAST_BYTES = 128 * 2**20
 
-# Spark's rows spend this much on every field, before any text that it points to.
+# Spark's rows spend this much on every field, before any text; a join's hash table this much on every row.
 FIELD_BYTES = 8
+_HASH_ENTRY_BYTES = 48
 
 # What Spark reports for a source without statistics, and what such a source is taken for: large.
 _UNKNOWN_BYTES = 2**63 - 1
@@ -89,4 +90,4 @@ def fits_broadcast(rows: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> boo
     """Measure whether the rows stay within ``max_bytes``. Larger inputs are turned down unread."""
     if input_bytes(rows) > max_bytes:
         return False
-    return (rows.agg(F.sum(row_bytes(rows))).first()[0] or 0) <= max_bytes
+    return (rows.agg(F.sum(row_bytes(rows) + _HASH_ENTRY_BYTES)).first()[0] or 0) <= max_bytes

@@ -91,11 +91,11 @@ def number_lines(lines: DataFrame) -> DataFrame:
     )
 
 
-def read_words(spark: SparkSession, path: str) -> DataFrame:
-    """A list with one ``word`` per line, exactly as written, or a Parquet table with that column."""
+def read_words(spark: SparkSession, path: str, column: str = "word") -> DataFrame:
+    """A list with one word per line, exactly as written, or the column of a Parquet table."""
     if is_parquet(path):
-        return spark.read.parquet(path).select("word")
-    return read_lines(spark, path).select(F.col("line").alias("word"))
+        return spark.read.parquet(path).select(column)
+    return read_lines(spark, path).select(F.col("line").alias(column))
 
 
 def read_tsv(spark: SparkSession, path: str, fields: Mapping[str, str]) -> DataFrame:

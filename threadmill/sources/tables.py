@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from threadmill.functions import ColumnOrName, constant
 from threadmill.runtime.sizing import use_idle_cores
-from threadmill.schemas import COMMENTS, LINES, POSTS, STORE_ENTRIES, USERS
+from threadmill.schemas import COMMENTS, LINES, POSTS, STORE_ENTRIES, USERS, Entity
 
 SCHEMAS = {
     "site_users": USERS.ddl,
@@ -34,6 +34,11 @@ def read_table(spark: SparkSession, tables: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(tables, name))
 
 
+def read_entity(spark: SparkSession, path: str, entity: Entity) -> DataFrame:
+    """Read a table of users, posts or comments from any path."""
+    return spark.read.schema(entity.ddl).parquet(path)
+
+
 def read_landed_lines(spark: SparkSession, tables: str, name: str) -> DataFrame:
     """Read a table of dump lines that are about to be parsed."""
     return use_idle_cores(read_table(spark, tables, name), "line_no")

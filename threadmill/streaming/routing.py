@@ -14,7 +14,7 @@ from threadmill.runtime.counters import Report
 from threadmill.runtime.workspace import scratch_path
 from threadmill.schemas import COMMENTS, POSTS, USERS
 from threadmill.sources.lines import read_words
-from threadmill.sources.tables import table_path
+from threadmill.sources.tables import read_entity, table_path
 from threadmill.streaming.streams import (
     append_through,
     append_to,
@@ -78,7 +78,7 @@ def stream_hot_comment_alerts_job(
     words = read_words(spark, hot_words).distinct()
     listed = [row.word for row in words.limit(MAX_INLINE_WORDS + 1).collect()]
     is_short = len(listed) <= MAX_INLINE_WORDS
-    authors = spark.read.schema(USERS.ddl).parquet(users).selectExpr("id as user_id", "reputation")
+    authors = read_entity(spark, users, USERS).selectExpr("id as user_id", "reputation")
     arriving = table_stream(spark, comments, COMMENTS.ddl).selectExpr(
         "id as comment_id", "post_id", "user_id", "creation_date", "text"
     )
