@@ -208,7 +208,7 @@ ANONYMOUS = sorted(
 def test_anonymized_lines_keep_everything_but_ids_and_times(run, tmp_path, out):
     assert run("anonymize-comments {comments} {out} 7") == COMMENT_COUNTS
     assert sorted(read_text(out)) == ANONYMOUS
-    run("anonymize-comments {comments} {tmp}/stricter 7 --drop Id UserId UserDisplayName")
+    run("anonymize-comments {comments} {tmp}/stricter 7 --also-drop UserDisplayName")
     assert read_text(tmp_path / "stricter") == [re.sub(' UserDisplayName=".*"', "", line) for line in read_text(out)]
 
 

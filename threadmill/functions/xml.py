@@ -27,7 +27,7 @@ _SHAPES = {INTEGER: r"-?\d+", DAY: _DAY_SHAPE, TIME: _DAY_SHAPE + r"T\d\d:\d\d:\
 _ASSIGNMENT = r"""[^\s=]++\s*+=\s*+(?:"[^"]*+"|'[^']*+')"""
 _PADDED_VALUE = r"""(")[ \t]*+([^"]*[^" \t])?[ \t]*+"|(')[ \t]*+([^']*[^' \t])?[ \t]*+'"""
 # A value can only be padded if one of these occurs.
-_PADDING_SIGNS = ('=" ', ' "', "=' ", " '", "\t")
+_PADDING_SIGNS = ('=" ', ' "', "='", "= ", "\t")
 _FORBIDDEN_CHARACTERS = "".join(chr(c) for c in (*range(0x20), 0xFFFE, 0xFFFF) if chr(c) not in "\t\n\r")
 _UNICODE_LINE_BREAKS = "\x85\u2028\u2029"
 

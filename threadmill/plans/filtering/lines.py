@@ -13,7 +13,7 @@ from threadmill.runtime.workspace import scratch_path
 from threadmill.sources.dumps import classify_lines, count_kinds
 from threadmill.sources.lines import read_keyed_lines, read_lines
 from threadmill.sources.sinks import write_lines, write_tsv
-from threadmill.sources.tables import read_landed_lines, read_table, table_path
+from threadmill.sources.tables import read_spread, read_table, table_path
 
 
 def grep_dump_lines(spark: SparkSession, tables: str, pattern: str = "<row [^>]*?/>") -> DataFrame:
@@ -36,7 +36,7 @@ def keyed_by_attribute(classified: DataFrame, attribute: str) -> DataFrame:
 
 def key_lines_by_attribute(spark: SparkSession, tables: str, attribute: str = "UserId") -> DataFrame:
     """The comment dump's lines, each with the value of an attribute in front of it."""
-    classified = classify_lines(read_landed_lines(spark, tables, "comment_dump"))
+    classified = classify_lines(read_spread(spark, tables, "comment_dump"))
     return keyed_by_attribute(classified, attribute).select("line_no", "key_text", "line")
 
 

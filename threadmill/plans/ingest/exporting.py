@@ -12,13 +12,13 @@ from threadmill.sources.dumps import Dump
 from threadmill.sources.lines import read_lines, read_words
 from threadmill.sources.sinks import write_dump
 from threadmill.sources.synthetic import synthetic_comments
-from threadmill.sources.tables import read_entity, read_table
+from threadmill.sources.tables import read_entity, read_spread, read_table
 
 
 def export_posts_xml(spark: SparkSession, tables: str) -> DataFrame:
     """Export the posts as a dump, and return each written ``line`` with the columns read back from it."""
     path = scratch_path(spark, "posts-export")
-    write_dump(read_table(spark, tables, "site_posts"), POSTS, path)
+    write_dump(read_spread(spark, tables, "site_posts"), POSTS, path)
     return Dump(read_lines(spark, path), POSTS, trim=False).records.selectExpr(*POSTS.columns, "line")
 
 

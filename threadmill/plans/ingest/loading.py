@@ -14,7 +14,7 @@ from threadmill.sources.dumps import MALFORMED, RECORD, Dump
 from threadmill.sources.lines import read_lines
 from threadmill.sources.nested import flatten_children, nested_records
 from threadmill.sources.sinks import write_table
-from threadmill.sources.tables import read_landed_lines
+from threadmill.sources.tables import read_spread
 
 
 def typed_rows(dump: Dump) -> DataFrame:
@@ -63,7 +63,7 @@ def nested_comments(posts: DataFrame) -> DataFrame:
 
 def flatten_nested_comments(spark: SparkSession, tables: str) -> DataFrame:
     """The comments of the archived posts as a flat table."""
-    return nested_comments(nested_records(read_landed_lines(spark, tables, "nested_dump")))
+    return nested_comments(nested_records(read_spread(spark, tables, "nested_dump")))
 
 
 @batch_job

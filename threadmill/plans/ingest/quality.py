@@ -16,7 +16,7 @@ from threadmill.schemas import ANSWER, INTEGER, QUESTION, TIME, USERS
 from threadmill.sources.dumps import DUMP_TABLES, FRAMING, MALFORMED, RECORD, Dump, classify_lines
 from threadmill.sources.lines import read_lines
 from threadmill.sources.sinks import write_lines, write_tsv
-from threadmill.sources.tables import distinct_comments, read_landed_lines, read_table
+from threadmill.sources.tables import distinct_comments, read_spread, read_table
 
 VALID = "valid"
 
@@ -38,7 +38,7 @@ def _classified(dumps: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def _landed(spark: SparkSession, tables: str, names: Iterable[str]) -> dict[str, DataFrame]:
-    return {name: read_landed_lines(spark, tables, name) for name in names}
+    return {name: read_spread(spark, tables, name) for name in names}
 
 
 def file_audit(dumps: Mapping[str, DataFrame]) -> DataFrame:

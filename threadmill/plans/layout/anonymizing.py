@@ -1,7 +1,7 @@
 """Publishing comments without ids, times of day or their original order.
 
 All other attributes are kept, including the name that a guest signed with (``UserDisplayName``) and
-whatever the text itself gives away. Add attributes to ``drop`` where that is too much.
+whatever the text itself gives away. Name attributes in ``also_drop`` where that is too much.
 """
 
 from __future__ import annotations
@@ -31,14 +31,14 @@ PUBLISHED_COMMENTS = Entity("comments", {**COMMENTS.types, "creation_date": DAY}
 _PUBLISHED_COLUMNS = ("post_id", "score", "text", "user_display_name", "date(creation_date) as creation_day")
 
 
-def anonymous_line(drop: Sequence[str] = IDENTIFYING) -> Column:
-    """A comment record's line without the dropped attributes, and with only the day of its creation.
+def anonymous_line(also_drop: Sequence[str] = ()) -> Column:
+    """A comment record's line without its identifying attributes, and with only the day of its creation.
 
     An invalid creation time is removed altogether, since part of it may still be a time of day.
     """
-    kept = xml.drop_attributes("attribute_text", [*drop, "CreationDate"])
+    kept = xml.drop_attributes("attribute_text", [*IDENTIFYING, *also_drop, "CreationDate"])
     day = F.concat(F.lit(' CreationDate="'), F.col("creation_date").cast("date").cast("string"), F.lit('"'))
-    return xml.element("row", kept if "CreationDate" in drop else F.concat_ws("", kept, day))
+    return xml.element("row", kept if "CreationDate" in also_drop else F.concat_ws("", kept, day))
 
 
 def anonymize_comments(spark: SparkSession, tables: str, seed: int = 0, files: int = 4) -> DataFrame:
@@ -54,13 +54,13 @@ def anonymize_comments_job(
     output: str,
     seed: int,
     files: int = 4,
-    drop: Sequence[str] = IDENTIFYING,
+    also_drop: Sequence[str] = (),
     max_file_bytes: int = MAX_FILE_BYTES,
 ) -> Report:
     """Write a comment dump without ids or times of day, in random order. Keep the seed private."""
     counters = Counters()
     records = Dump.from_files(spark, comments, COMMENTS, counters, numbered=True).records
-    lines = records.select("line_no", anonymous_line(drop).alias("line"))
+    lines = records.select("line_no", anonymous_line(also_drop).alias("line"))
     write_lines(shuffle_into_files(lines, "line_no", seed, files, max_file_bytes).arranged(), output)
     return counters.report()
 

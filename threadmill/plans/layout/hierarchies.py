@@ -22,7 +22,7 @@ from threadmill.sources.dumps import Dump
 from threadmill.sources.lines import read_lines
 from threadmill.sources.nested import nested_records
 from threadmill.sources.sinks import write_lines
-from threadmill.sources.tables import read_entity, read_landed_lines, read_table
+from threadmill.sources.tables import read_entity, read_spread, read_table
 
 
 def _latest(records: DataFrame, key: str, columns: list[str]) -> DataFrame:
@@ -74,7 +74,7 @@ def questions_with_answers(
 def nest_question_answers(spark: SparkSession, tables: str) -> DataFrame:
     """Each archived question with the list of its answers."""
     columns = ["title", "body", "score", "owner_user_id"]
-    records = nested_records(read_landed_lines(spark, tables, "nested_dump"))
+    records = nested_records(read_spread(spark, tables, "nested_dump"))
     posts = materialize(records.select("line_no", "id", "post_type_id", "parent_id", *columns))
     return questions_with_answers(posts, columns, F.struct("id", "post_type_id", "score", "owner_user_id", "body"))
 

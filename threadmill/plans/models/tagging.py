@@ -19,7 +19,7 @@ from threadmill.runtime.counters import Report
 from threadmill.runtime.workspace import materialize, scratch_path
 from threadmill.schemas import POSTS, QUESTION, TIME
 from threadmill.sources.sinks import write_table
-from threadmill.sources.tables import read_entity, read_table
+from threadmill.sources.tables import read_entity, read_spread
 
 _VOTES_PER_WORD = 3
 # A word starts out as if it had been seen in this many average questions.
@@ -81,7 +81,7 @@ def tagging_quality(suggestions: DataFrame, questions: DataFrame) -> Report:
 
 def predict_question_tag(spark: SparkSession, tables: str, holdout_from: str = HOLDOUT_FROM) -> DataFrame:
     """A tag for each newer question, from a saved model of the older ones."""
-    older, newer = split_questions(read_table(spark, tables, "site_posts"), holdout_from)
+    older, newer = split_questions(read_spread(spark, tables, "site_posts"), holdout_from)
     return suggest_tags(write_table(train_tagger(older), scratch_path(spark, "tag-model")), newer)
 
 

@@ -16,7 +16,7 @@ from threadmill.runtime.counters import Counters, Report
 from threadmill.runtime.workspace import scratch_path
 from threadmill.schemas import COMMENTS
 from threadmill.sources.sinks import write_table, write_tsv
-from threadmill.sources.tables import read_entity, read_table
+from threadmill.sources.tables import read_entity, read_spread, read_table
 
 
 def monthly_commenter_summaries(comments: DataFrame) -> DataFrame:
@@ -64,5 +64,5 @@ def approx_length_percentiles(spark: SparkSession, tables: str) -> DataFrame:
 
 def approx_frequent_words(spark: SparkSession, tables: str, min_share: float = 0.001) -> DataFrame:
     """The words that make up at least ``min_share`` of all comment text, with estimated counts."""
-    used = each_item(read_table(spark, tables, "site_comments"), words("text"), "word")
+    used = each_item(read_spread(spark, tables, "site_comments"), words("text"), "word")
     return frequent_items(used, "word", min_share).withColumnRenamed("total", "total_words")

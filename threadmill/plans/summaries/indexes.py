@@ -19,7 +19,7 @@ from threadmill.runtime.sizing import FIELD_BYTES
 from threadmill.schemas import POSTS, QUESTION
 from threadmill.sources.dumps import Dump
 from threadmill.sources.sinks import write_table, write_tsv
-from threadmill.sources.tables import read_entity, read_table
+from threadmill.sources.tables import read_entity, read_spread
 
 WIKI_DOMAIN = "pedia.example"
 
@@ -63,7 +63,7 @@ def word_index(posts: DataFrame, max_list_bytes: int = MAX_LIST_BYTES) -> DataFr
 
 def post_word_index(spark: SparkSession, tables: str) -> DataFrame:
     """The search index: month by month, the posts that use each word. :func:`post_word_index_job` saves it."""
-    return word_index(read_table(spark, tables, "site_posts"))
+    return word_index(read_spread(spark, tables, "site_posts"))
 
 
 @batch_job

@@ -18,7 +18,7 @@ from threadmill.runtime.workspace import materialize
 from threadmill.schemas import ANSWER, COMMENTS, QUESTION
 from threadmill.sources.dumps import Dump
 from threadmill.sources.sinks import write_tsv
-from threadmill.sources.tables import distinct_comments, read_table
+from threadmill.sources.tables import distinct_comments, read_spread, read_table
 
 
 def count_words(comments: DataFrame) -> DataFrame:
@@ -72,7 +72,7 @@ def hot_word_monthly_trend(spark: SparkSession, tables: str) -> DataFrame:
 
     Redeliveries are removed only from the few mentions, so no comment text is shuffled.
     """
-    comments = read_table(spark, tables, "site_comments").where(present("text", "creation_date"))
+    comments = read_spread(spark, tables, "site_comments").where(present("text", "creation_date"))
     dated = comments.withColumn("month_start", month_start("creation_date"))
     used = dated.select("id", "user_id", "month_start", F.explode(tokens("text")).alias("word"))
     mentions = lookup_join(used, read_table(spark, tables, "hot_words").distinct(), "word").distinct()

@@ -53,13 +53,13 @@ def skew_sample(rows: DataFrame) -> DataFrame | None:
     return rows.sample(fraction=min(shuffle_partitions(spark) * _SAMPLE_BYTES_PER_PARTITION / stored, 1.0), seed=1)
 
 
-def use_idle_cores(rows: DataFrame, unique_key: str) -> DataFrame:
+def use_idle_cores(rows: DataFrame, key: str) -> DataFrame:
     """Deal a small input out before costly work on each row, if its scan would leave most cores idle."""
     spark = rows.sparkSession
     size = input_bytes(rows)
     useful_tasks = min(spark.sparkContext.defaultParallelism, size // _LEAST_TASK_BYTES)
     scan_tasks = size // size_setting(spark, "spark.sql.files.openCostInBytes") + 1
-    return rows.repartition(useful_tasks, unique_key) if useful_tasks >= 2 * scan_tasks else rows
+    return rows.repartition(useful_tasks, key) if useful_tasks >= 2 * scan_tasks else rows
 
 
 def partitions_for(rows: DataFrame) -> int:

@@ -24,7 +24,7 @@ from threadmill.runtime.counters import Counters
 from threadmill.runtime.sizing import skew_sample
 from threadmill.schemas import COMMENTS, POSTS, USERS, Entity
 from threadmill.sources.lines import read_lines
-from threadmill.sources.tables import read_landed_lines
+from threadmill.sources.tables import read_spread
 
 RECORD = "record"
 MALFORMED = "malformed"
@@ -74,7 +74,7 @@ class Dump:
     @classmethod
     def from_table(cls, spark: SparkSession, tables: str, name: str) -> Dump:
         """A dump whose lines have been landed in one of the site's tables."""
-        return cls(read_landed_lines(spark, tables, name), DUMP_TABLES[name])
+        return cls(read_spread(spark, tables, name), DUMP_TABLES[name])
 
     @cached_property
     def parsed(self) -> DataFrame:

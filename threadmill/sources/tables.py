@@ -39,9 +39,10 @@ def read_entity(spark: SparkSession, path: str, entity: Entity) -> DataFrame:
     return spark.read.schema(entity.ddl).parquet(path)
 
 
-def read_landed_lines(spark: SparkSession, tables: str, name: str) -> DataFrame:
-    """Read a table of dump lines that are about to be parsed."""
-    return use_idle_cores(read_table(spark, tables, name), "line_no")
+def read_spread(spark: SparkSession, tables: str, name: str) -> DataFrame:
+    """Read a table whose text is about to be parsed or cut into words, so that even a small one uses all cores."""
+    table = read_table(spark, tables, name)
+    return use_idle_cores(table, table.columns[0])
 
 
 def small_table(spark: SparkSession, rows: list[dict], schema: str) -> DataFrame:
