@@ -5,8 +5,6 @@ from __future__ import annotations
 import gzip
 import math
 from collections.abc import Iterable
-from contextlib import redirect_stdout
-from io import StringIO
 from pathlib import Path
 from xml.sax.saxutils import escape
 
@@ -60,9 +58,8 @@ def assert_matches_sql(frame: DataFrame, name: str, tables: str | Path) -> None:
 
 
 def plan(frame: DataFrame) -> str:
-    with redirect_stdout(StringIO()) as text:
-        frame.explain("formatted")
-    return text.getvalue()
+    """What ``explain`` prints, without going through the standard output that all threads share."""
+    return frame.sparkSession._jvm.PythonSQLUtils.explainString(frame._jdf.queryExecution(), "formatted")
 
 
 def largest_share(frame: DataFrame) -> float:

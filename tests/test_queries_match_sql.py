@@ -24,6 +24,7 @@ SIZE_DEPENDENT = (
 def compare(spark, name: str, tables: str) -> None:
     result = EXACT[name](spark, tables)
     steps = plan(result)
+    assert "Scan" in steps
     assert not [step for step in ("CartesianProduct", "NestedLoopJoin", "EvalPython") if step in steps]
     assert_matches_sql(result, name, tables)
 

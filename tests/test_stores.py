@@ -55,12 +55,14 @@ def test_hosts_and_hash_must_be_named(hosts, name):
         hash_locations(hosts, name)
 
 
-def test_the_jobs_fill_and_export_a_store(spark, tmp_path, out):
+def test_the_jobs_fill_and_export_a_store(spark, store, tmp_path, out, monkeypatch):
+    monkeypatch.setattr(reputations, "RedisStore", lambda _: store)
+    hosts, folder = ",".join(hosts_in(tmp_path, range(6))), out if isinstance(store, TableStore) else None
     lines = [row(Id=7, Reputation=30, LastAccessDate="2013-03-01T00:00:00.000"), row(Id=8, Reputation=4), "<row"]
     dump, counts = write_text(tmp_path / "users" / "0.xml", lines), {"users_read": 2, "users_malformed": 1}
-    assert reputations.store_write_reputation_job(spark, dump, "x,y", "karma", out) == counts
-    assert reputations.store_write_by_month_job(spark, dump, store_folder=out) == counts | {"bad_dates": 1}
-    reputations.store_read_hash_job(spark, "x,y", "karma", str(tmp_path / "hash"), out)
-    reputations.store_read_months_job(spark, "MAR", str(tmp_path / "months"), store_folder=out)
+    assert reputations.store_write_reputation_job(spark, dump, hosts, "karma", folder) == counts
+    assert reputations.store_write_by_month_job(spark, dump, hosts, folder) == counts | {"bad_dates": 1}
+    assert reputations.store_read_hash_job(spark, hosts, "karma", str(tmp_path / "hash"), folder) == {"written": 2}
+    assert reputations.store_read_months_job(spark, "MAR", str(tmp_path / "months"), hosts, folder) == {"written": 1}
     assert sorted(read_text(tmp_path / "hash")) == ["7\t30", "8\t4"]
     assert read_text(tmp_path / "months") == ["3\t7\t30"]

@@ -96,6 +96,14 @@ def test_a_long_watch_list_raises_the_same_alerts(spark, awkward, monkeypatch):
     assert_matches_sql(routing.stream_hot_comment_alerts(spark, awkward), "stream_hot_comment_alerts", awkward)
 
 
+def test_a_flood_of_redeliveries_raises_one_alert(spark, awkward, tmp_path, out):
+    flood = table_path(str(tmp_path), "comments")
+    spark.range(50_000, numPartitions=3).selectExpr("1L as id", "'too hot' as text").write.parquet(flood)
+    fixed = [table_path(awkward, name) for name in ("hot_words", "site_users")]
+    assert routing.stream_hot_comment_alerts_job(spark, flood, *fixed, out) == {"batches": 1, "written": 1}
+    assert tuples(routing.alerts(spark, out)) == [(1, None, None, None, ["hot"], None)]
+
+
 def test_arriving_text_files_are_loaded_and_broken_lines_set_aside(spark, tmp_path, out):
     # Made up, and cut off on purpose.
     broken = '<row Id="2" Te'

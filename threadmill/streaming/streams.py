@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter
 
-from threadmill.runtime.counters import Report
+from threadmill.runtime.counters import Counters, Report
 from threadmill.runtime.files import exists, is_file
 from threadmill.runtime.session import configured, is_single_machine
 from threadmill.runtime.workspace import cached
@@ -113,15 +113,17 @@ def append_to(rows: DataFrame, output: str, every: str | None, by: Sequence[str]
 
 def append_through(rows: DataFrame, step: Callable[[DataFrame], DataFrame], output: str, every: str | None) -> Report:
     """Pass each batch through a batch transformation and append it as a folder of its own, exactly once."""
+    totals: Counter[str] = Counter()
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        folder = f"{output}/table/batch={batch_id}"
+        folder, counters = f"{output}/table/batch={batch_id}", Counters()
         with cached(batch) as held:
             _commit_state(held)
             if not exists(batch.sparkSession, folder):
-                write_table(step(held), folder)
+                write_table(counters.watch_all(step(held)), folder)
+                totals.update(counters.report())
 
-    return run(rows.sparkSession, rows.writeStream.foreachBatch(write), output, every)
+    return run(rows.sparkSession, rows.writeStream.foreachBatch(write), output, every) | dict(totals)
 
 
 def read_appended(spark: SparkSession, output: str, schema: str) -> DataFrame:
