@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from typing import Any
@@ -50,9 +50,24 @@ def materialize(rows: DataFrame) -> DataFrame:
 
     Unlike a checkpoint, a table tells later steps its true size and lets them skip columns.
     """
-    path = scratch_path(rows.sparkSession, "intermediate")
+    return _save(rows, _intermediate_path(rows.sparkSession))
+
+
+def distill(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
+    """Materialize the result of a computation, and at once remove the tables that it made on the way."""
+    path = _intermediate_path(spark)
+    with discarding_intermediates(spark):
+        return _save(compute(), path)
+
+
+def _intermediate_path(spark: SparkSession) -> str:
+    path = scratch_path(spark, "intermediate")
     for made in _open_scopes.get():
         made.append(path)
+    return path
+
+
+def _save(rows: DataFrame, path: str) -> DataFrame:
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
