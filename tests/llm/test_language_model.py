@@ -46,7 +46,7 @@ def test_the_contrastive_gradient_agrees_with_finite_differences(network):
         odds = (contexts[grams[0]] * places[0] + contexts[grams[1]] * places[1]) @ targets.T + biases - math.log(3)
         return np.logaddexp(0, -odds[range(3), grams[2]]).sum() + np.logaddexp(0, odds[:, noise]).sum()
 
-    for place, slope in enumerate(network.gradient(grams, noise)):
+    for place, slope in enumerate(network.gradient(grams, noise[None])):
         before = loss()
         network.weights[place] += 1e-7
         assert (loss() - before) / 1e-7 == pytest.approx(slope, abs=1e-4)

@@ -1,3 +1,4 @@
+import struct
 from pathlib import Path
 
 import pytest
@@ -47,13 +48,11 @@ def test_odd_rows_count_as_in_both_tokenizers(spark):
 
 
 def test_a_unigram_model_is_counted_by_its_scores(spark, tmp_path):
-    # A later field of a protocol buffer overrides an earlier one; these bytes set the model type to unigram.
-    path = tmp_path / "unigram.model"
-    path.write_bytes(Path(vocabulary_path(COUNTING_VOCABULARY)).read_bytes() + b"\x12\x02\x18\x01")
-    model, texts = SentencePieceProcessor(model_file=str(path)), [prose(n, 20) for n in range(50)]
-    # That library sums in single precision, which is exact only for small totals.
-    rows = [(n, text) for n, text in enumerate(texts) if sum(map(model.get_score, model.encode(text))) > -(2**24)]
-    assert len(rows) > 40
+    # The appended field sets the model type to unigram. That library sums in single precision, so the score
+    # of minus a billion that marks the white space pieces is brought into the range of the others.
+    saved, path = Path(vocabulary_path(COUNTING_VOCABULARY)).read_bytes(), tmp_path / "unigram.model"
+    path.write_bytes(saved.replace(struct.pack("<f", -1e9), struct.pack("<f", -32_000)) + b"\x12\x02\x18\x01")
+    model, rows = SentencePieceProcessor(model_file=str(path)), [*AWKWARD, *((n, prose(n, 20)) for n in range(4, 54))]
     found = count_tokens(corpus(spark, rows), str(path)).collect()
     assert in_order(row[:3] for row in found) == in_order((i, *[len(model.encode(text))] * 2) for i, text in rows)
 

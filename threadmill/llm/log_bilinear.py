@@ -6,12 +6,15 @@ score is the product of its own vector with that one, plus a bias, plus the log
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 
 CONTEXT = 2
-NOISE_SAMPLES = 16
+NOISE_SAMPLES = 8
 
 _BATCH = 1024
+_NOISE_GROUPS = 64
 _RATE = 0.2
 
 
@@ -36,15 +39,19 @@ class LogBilinear:
         return vectors[:symbols], vectors[symbols:-CONTEXT], vectors[-CONTEXT:], flat[-symbols:]
 
     def gradient(self, grams: np.ndarray, noise: np.ndarray) -> np.ndarray:
-        """The gradient of the loss of telling each gram's last symbol from the noise symbols, which all share."""
+        """The gradient of the loss of telling each gram's last symbol from noise symbols.
+
+        The grams fall into equal groups, one per row of ``noise``, so the noise scores are one batched product.
+        """
         contexts, targets, places, biases = self.parts(self.weights)
         seen, following = contexts.take(grams[:CONTEXT], axis=0), targets.take(grams[-1], axis=0)
         predicted = np.einsum("pnd,pd->nd", seen, places)
         # The frequency term of a score cancels against the noise probability, which leaves only the noise count.
-        odds = biases - float(np.log(len(noise)))
+        odds = biases - float(np.log(noise.shape[1]))
         to_data = _sigmoid(np.einsum("nd,nd->n", predicted, following) + odds[grams[-1]]) - 1
-        to_noise = _sigmoid(predicted @ targets[noise].T + odds[noise])
-        to_predicted = to_data[:, None] * following + to_noise @ targets[noise]
+        grouped, decoys = predicted.reshape(len(noise), -1, targets.shape[1]), targets.take(noise, axis=0)
+        to_noise = _sigmoid(decoys @ grouped.swapaxes(1, 2) + odds[noise][:, :, None])
+        to_predicted = to_data[:, None] * following + (to_noise.swapaxes(1, 2) @ decoys).reshape(predicted.shape)
 
         slope = np.zeros_like(self.weights)
         to_contexts, to_targets, to_places, to_biases = self.parts(slope)
@@ -52,18 +59,19 @@ class LogBilinear:
             _add_rows(to_contexts, grams[place], to_predicted * places[place])
         to_places[:] = np.einsum("pnd,nd->pd", seen, to_predicted)
         _add_rows(to_targets, grams[-1], to_data[:, None] * predicted)
-        _add_rows(to_targets, noise, to_noise.T @ predicted)
+        _add_rows(to_targets, noise.ravel(), to_noise @ grouped)
         np.add.at(to_biases, grams[-1], to_data)
-        np.add.at(to_biases, noise, to_noise.sum(axis=0))
+        np.add.at(to_biases, noise.ravel(), to_noise.sum(axis=2).ravel())
         return slope
 
     def learn(self, grams: np.ndarray, squares: np.ndarray, random: np.random.Generator) -> None:
         """One pass of AdaGrad over the grams in random order. ``squares`` sums the squared gradients so far."""
         grams = grams.take(random.permutation(grams.shape[1]), axis=1)
         starts = range(0, grams.shape[1], _BATCH)
-        noises = random.choice(len(self.frequencies), (len(starts), NOISE_SAMPLES), p=self.frequencies)
+        noises = random.choice(len(self.frequencies), (len(starts), _NOISE_GROUPS, NOISE_SAMPLES), p=self.frequencies)
         for start, noise in zip(starts, noises):
-            slope = self.gradient(grams[:, start : start + _BATCH], noise)
+            batch = grams[:, start : start + _BATCH]
+            slope = self.gradient(batch, noise[: math.gcd(batch.shape[1], _NOISE_GROUPS)])
             squares += slope * slope
             self.weights -= _RATE * slope / np.sqrt(squares)
 
