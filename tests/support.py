@@ -11,7 +11,7 @@ from xml.sax.saxutils import escape
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from threadmill import crosscheck
@@ -68,6 +68,12 @@ def largest_share(frame: DataFrame) -> float:
     return max(sizes) / sum(sizes)
 
 
+def bytes_read(spark: SparkSession) -> int:
+    """How much the session's process has read from local input files so far."""
+    statistics = spark._jvm.org.apache.hadoop.fs.FileSystem.getAllStatistics()
+    return sum(system.getBytesRead() for system in statistics)
+
+
 def row(**attributes) -> str:
     """A dump line."""
     escapes = {'"': "&quot;", "\n": "&#xA;", "\r": "&#xD;", "\t": "&#x9;"}
@@ -83,8 +89,8 @@ def write_text(path: Path, lines: Iterable[str]) -> str:
 
 
 def read_text(folder: Path | str) -> list[str]:
-    """The lines of an output folder, file by file in name order."""
-    parts = sorted(Path(folder).glob("part-*"))
+    """The lines in and below an output folder, file by file in name order."""
+    parts = sorted(Path(folder).rglob("part-*"))
     return [line for part in parts for line in part.read_bytes().decode().split("\n")[:-1]]
 
 

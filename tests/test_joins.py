@@ -84,6 +84,12 @@ def test_a_lookup_broadcasts_only_what_measures_small(spark, sides, as_if_large)
         lookup_join(left, right, "key", "full")
 
 
+def test_a_tiny_side_of_a_large_table_is_computed_once_and_broadcast(spark, sides, as_if_large):
+    side = spark.range(100_000).selectExpr("id % 3 as key").distinct()
+    steps = plan(lookup_join(sides[0], side, "key", max_broadcast_bytes=1_000))
+    assert "BroadcastHashJoin" in steps and "Aggregate" not in steps
+
+
 def test_a_side_that_compresses_well_is_judged_by_its_true_size(spark, sides, as_if_large):
     padded = materialize(spark.range(200, numPartitions=1).selectExpr("id as key", "repeat('x', 5000) as filler"))
     assert "Broadcast" not in plan(lookup_join(sides[0], padded, "key", max_broadcast_bytes=100_000))

@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from threadmill.operators.skew import HotKeys, salted_join
-from threadmill.runtime.sizing import MAX_BROADCAST_BYTES, fits_broadcast
+from threadmill.runtime.sizing import MAX_BROADCAST_BYTES, broadcast_bytes, fits_broadcast, is_stored
+from threadmill.runtime.workspace import materialize_measured
 
 JOIN_TYPES = ("inner", "left", "right", "full", "anti")
 LOOKUP_TYPES = ("inner", "left")
@@ -63,10 +64,15 @@ def lookup_join(
 ) -> DataFrame:
     """Attach a side table's columns. A left join also keeps the rows that have no key.
 
-    The side is measured first. If it is small it is broadcast and the rows are not shuffled at all;
-    otherwise the join is a salted shuffle, and only then are the rows' hot keys looked for.
+    The side is computed once and measured on the way. If it is small it is broadcast and the rows are not
+    shuffled at all; otherwise the join is a salted shuffle, and only then are the rows' hot keys looked for.
     """
     how = join_type(how, LOOKUP_TYPES)
-    if fits_broadcast(side, max_broadcast_bytes):
+    if is_stored(side):
+        is_small = fits_broadcast(side, max_broadcast_bytes)
+    else:
+        side, measured = materialize_measured(side, bytes=broadcast_bytes(side))
+        is_small = measured["bytes"] <= max_broadcast_bytes
+    if is_small:
         return rows.join(F.broadcast(side), key, how)
     return salted_join(rows, side, key, how, find_hot_keys and find_hot_keys())

@@ -19,6 +19,7 @@ from pyspark.sql import SparkSession
 from threadmill.runtime.counters import Report
 from threadmill.runtime.files import exists
 from threadmill.runtime.workspace import discarding_intermediates
+from threadmill.sources.lines import steady_splits
 
 
 def batch_job(job: Callable[..., Report]) -> Callable[..., Report]:
@@ -29,7 +30,7 @@ def batch_job(job: Callable[..., Report]) -> Callable[..., Report]:
         output = inspect.signature(job).bind(spark, *args, **kwargs).arguments.get("output")
         if output is not None and exists(spark, output):
             raise FileExistsError(f"{output} already exists")
-        with discarding_intermediates(spark):
+        with discarding_intermediates(spark), steady_splits(spark):
             return job(spark, *args, **kwargs)
 
     return run

@@ -39,6 +39,18 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in system.listStatus(location))
 
 
+def make_folder(spark: SparkSession, path: str) -> None:
+    system, location = resolve(spark, path)
+    system.mkdirs(location)
+
+
+def rename(spark: SparkSession, source: str, target: str) -> None:
+    """Give a file or folder a name that is not taken yet."""
+    system, location = resolve(spark, target)
+    if system.exists(location) or not system.rename(resolve(spark, source)[1], location):
+        raise OSError(f"could not rename {source} to {target}")
+
+
 def write_note(spark: SparkSession, path: str, text: str) -> None:
     """Create a small file, such as the description of a saved layout. Fails if it exists."""
     system, location = resolve(spark, path)
@@ -74,8 +86,18 @@ def publishing(spark: SparkSession, target: str) -> Iterator[str]:
     _, draft_location = resolve(spark, draft)
     try:
         yield draft
-        if system.exists(location) or not system.rename(draft_location, location):
-            raise OSError(f"could not publish {target}")
+        rename(spark, draft, target)
     except BaseException:
         system.delete(draft_location, True)
         raise
+
+
+@contextmanager
+def staging(spark: SparkSession, folder: str) -> Iterator[str]:
+    """Yield a new hidden folder inside another, and remove it with whatever the block has left in it."""
+    path = f"{folder}/_staging-{uuid.uuid4().hex}"
+    system, location = resolve(spark, path)
+    try:
+        yield path
+    finally:
+        system.delete(location, True)

@@ -45,12 +45,25 @@ def input_bytes(rows: DataFrame) -> int:
     return sum(_ASSUMED_BYTES if size >= _UNKNOWN_BYTES else size for size in sizes)
 
 
+def fits_one_task(rows: DataFrame) -> bool:
+    """Whether the frame's input is so small that one task could take all its rows."""
+    return input_bytes(rows) * _TYPICAL_COMPRESSION <= task_bytes(rows.sparkSession)
+
+
+def is_stored(rows: DataFrame) -> bool:
+    """Whether the frame is only columns of a stored table, so that reading it twice computes nothing twice."""
+    step = rows._jdf.queryExecution().optimizedPlan()
+    while step.nodeName() == "Project":
+        step = step.child()
+    return step.children().isEmpty()
+
+
 def skew_sample(rows: DataFrame) -> DataFrame | None:
     """Some hundred rows per shuffle partition, or None if one task could take all rows, however skewed."""
-    spark, stored = rows.sparkSession, input_bytes(rows)
-    if stored * _TYPICAL_COMPRESSION <= task_bytes(spark):
+    if fits_one_task(rows):
         return None
-    return rows.sample(fraction=min(shuffle_partitions(spark) * _SAMPLE_BYTES_PER_PARTITION / stored, 1.0), seed=1)
+    wanted = shuffle_partitions(rows.sparkSession) * _SAMPLE_BYTES_PER_PARTITION
+    return rows.sample(fraction=min(wanted / input_bytes(rows), 1.0), seed=1)
 
 
 def use_idle_cores(rows: DataFrame, key: str) -> DataFrame:
@@ -86,8 +99,13 @@ def _bytes_sql(value: str, kind: DataType) -> str:
     return f"{FIELD_BYTES}L + coalesce({content}, 0)"
 
 
+def broadcast_bytes(rows: DataFrame) -> Column:
+    """An aggregate for the approximate size of a join's hash table of the rows."""
+    return F.zeroifnull(F.sum(row_bytes(rows) + _HASH_ENTRY_BYTES))
+
+
 def fits_broadcast(rows: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> bool:
-    """Measure whether the rows stay within ``max_bytes``. Larger inputs are turned down unread."""
+    """Measure whether stored rows stay within ``max_bytes``. Larger tables are turned down unread."""
     if input_bytes(rows) > max_bytes:
         return False
-    return (rows.agg(F.sum(row_bytes(rows) + _HASH_ENTRY_BYTES)).first()[0] or 0) <= max_bytes
+    return rows.agg(broadcast_bytes(rows)).first()[0] <= max_bytes

@@ -50,17 +50,18 @@ def materialize(rows: DataFrame) -> DataFrame:
 
     Unlike a checkpoint, a table tells later steps its true size and lets them skip columns.
     """
-    return _save(rows, _intermediate_path(rows.sparkSession))
+    return _save(rows, intermediate_path(rows.sparkSession))
 
 
 def distill(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
     """Materialize the result of a computation, and at once remove the tables that it made on the way."""
-    path = _intermediate_path(spark)
+    path = intermediate_path(spark)
     with discarding_intermediates(spark):
         return _save(compute(), path)
 
 
-def _intermediate_path(spark: SparkSession) -> str:
+def intermediate_path(spark: SparkSession) -> str:
+    """An unused path in the shared folder, which an enclosing :func:`discarding_intermediates` removes."""
     path = scratch_path(spark, "intermediate")
     for made in _open_scopes.get():
         made.append(path)

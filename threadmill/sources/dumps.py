@@ -68,7 +68,7 @@ class Dump:
     def from_files(
         cls, spark: SparkSession, path: str, entity: Entity, counters: Counters | None = None, numbered: bool = False
     ) -> Dump:
-        """A dump in a file or folder. ``counters`` receives the numbers of records and malformed lines."""
+        """A dump in a file or folder. ``counters`` receives the number of lines of each kind."""
         return cls(read_lines(spark, path, numbered), entity, counters)
 
     @classmethod
@@ -94,8 +94,11 @@ class Dump:
 
 
 def count_kinds(parsed: DataFrame, label: str, counters: Counters | None) -> DataFrame:
-    """Have the records and malformed lines counted as ``<label>_read`` and ``<label>_malformed``."""
+    """Have the lines counted as ``<label>_read``, ``<label>_malformed`` and ``<label>_framing``.
+
+    The last of these shows when an input is not empty but in another format.
+    """
     if counters is None:
         return parsed
-    kind = F.col("kind")
-    return counters.watch(parsed, {f"{label}_read": kind == RECORD, f"{label}_malformed": kind == MALFORMED})
+    names = {"read": RECORD, MALFORMED: MALFORMED, FRAMING: FRAMING}
+    return counters.watch(parsed, {f"{label}_{name}": F.col("kind") == kind for name, kind in names.items()})

@@ -2,17 +2,27 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+import re
+from collections.abc import Iterable, Mapping
+from contextlib import AbstractContextManager
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from threadmill.functions.text import unescape_field
 from threadmill.operators.joins import lookup_join
+from threadmill.runtime.session import configured
 from threadmill.runtime.sizing import size_setting
-from threadmill.runtime.workspace import materialize
 from threadmill.schemas import LINES
 
+_WILDCARD = re.compile(r"[][{}*?\\]")
+_LEAST_TASKS = "spark.sql.files.minPartitionNum"
+_FIXED_SPLITS = {
+    _LEAST_TASKS: "1024",
+    "spark.sql.files.maxPartitionBytes": "128m",
+    "spark.sql.files.openCostInBytes": "4m",
+}
+
 
 def is_parquet(path: str) -> bool:
     """Inputs named ``*.parquet`` are tables; all others are text."""
@@ -20,7 +30,7 @@ def is_parquet(path: str) -> bool:
 
 
 def read_lines(spark: SparkSession, path: str, numbered: bool = False) -> DataFrame:
-    """Read a file, or a folder of plain and gzip files, as ``line_no``, ``file_name`` and ``line``.
+    """Read a file, or all plain and gzip files in and below a folder, as ``line_no``, ``file_name`` and ``line``.
 
     By default ``line_no`` only tells lines apart. With ``numbered`` it counts from 1 through the files
     in name order, and ``file_path`` and ``line_in_file`` are added. That costs one more scan, so ask for
@@ -28,18 +38,41 @@ def read_lines(spark: SparkSession, path: str, numbered: bool = False) -> DataFr
     """
     if is_parquet(path):
         return spark.read.schema(LINES).parquet(path)
-    text = spark.read.text(path)
-    files = text.inputFiles()
-    if not files:
+    text = spark.read.text(path, recursiveFileLookup=True)
+    if not text.inputFiles():
         raise FileNotFoundError(f"{path} holds no file")
-    lines = _spread_large_gzip(text) if any(name.endswith(".gz") for name in files) else _with_positions(text)
-    if not numbered:
-        return lines.selectExpr("position as line_no", "file_name", "line")
+    return _lines_of(text, numbered)
+
+
+def read_listed_files(spark: SparkSession, files: Iterable[str]) -> DataFrame:
+    """The numbered lines of exactly these files, whatever characters their names hold."""
+    return _lines_of(spark.read.text([_WILDCARD.sub(r"\\\g<0>", file) for file in files]), numbered=True)
+
+
+def list_files(spark: SparkSession, path: str) -> DataFrame:
+    """Each ``file`` that is read for a path, with a ``version`` that changes when the file does. Opens none."""
+    files = spark.read.format("binaryFile").load(path, recursiveFileLookup=True)
+    return files.selectExpr("path as file", "concat(length, ' bytes at ', unix_millis(modificationTime)) as version")
+
+
+def steady_splits(spark: SparkSession) -> AbstractContextManager[None]:
+    """Within this block all scans of a file cut it at the same places, even if executors come or go.
+
+    Numbered lines need that, and fail rather than get wrong numbers. Every batch job runs in such a block.
+    """
+    tasks = spark.conf.get(_LEAST_TASKS, None) or spark.sparkContext.defaultParallelism
+    return configured(spark, {_LEAST_TASKS: str(tasks)})
+
+
+def fixed_splits(spark: SparkSession) -> AbstractContextManager[None]:
+    """Within this block the same files get the same unnumbered ``line_no`` on any cluster, in a single scan."""
+    return configured(spark, _FIXED_SPLITS)
+
 
-    # Both scans must cut the files at the same places, even if executors come or go in between.
-    least_blocks = spark.conf.get("spark.sql.files.minPartitionNum", None) or spark.sparkContext.defaultParallelism
-    spark.conf.set("spark.sql.files.minPartitionNum", least_blocks)
-    return number_lines(lines)
+def _lines_of(text: DataFrame, numbered: bool) -> DataFrame:
+    has_gzip = any(name.endswith(".gz") for name in text.inputFiles())
+    lines = _spread_large_gzip(text) if has_gzip else _with_positions(text)
+    return number_lines(lines) if numbered else lines.selectExpr("position as line_no", "file_name", "line")
 
 
 def locate_lines(text: DataFrame) -> DataFrame:
@@ -82,7 +115,7 @@ def number_lines(lines: DataFrame) -> DataFrame:
         offset(Window.orderBy("file_path", "block_start")).alias("overall"),
         offset(Window.partitionBy("file_path").orderBy("block_start")).alias("in_file"),
     )
-    return lookup_join(lines, materialize(offsets), "block", "left").selectExpr(
+    return lookup_join(lines, offsets, "block", "left").selectExpr(
         "position + coalesce(overall, raise_error('the input changed while it was read')) as line_no",
         "file_name",
         "line",
