@@ -1,7 +1,7 @@
 """Laying rows out over a number of files, in sorted or in random order.
 
-A file whose share of the input exceeds ``part_bytes``, by default one task's worth, is made of several
-consecutive parts, each sorted and written by a task of its own. So a few files do not mean a few tasks.
+A file is made of consecutive parts of about ``part_bytes``, by default one task's worth, each sorted and
+written by a task of its own. So a few files do not mean a few tasks.
 """
 
 from __future__ import annotations
@@ -20,9 +20,6 @@ from threadmill.functions.hashing import draw_below, seeded_hash
 from threadmill.runtime.sizing import input_bytes, skew_sample, task_bytes
 from threadmill.runtime.workspace import materialize
 
-# Jobs write exactly the files that were asked for until these would exceed this size.
-MAX_FILE_BYTES = 4 * 2**30
-
 # Spark numbers its output files with five digits, and their names must sort like their numbers.
 _MAX_FILES = 50_000
 _SAMPLE_KEYS_PER_PART = 1_000
@@ -40,10 +37,18 @@ class Layout:
     rows: DataFrame
     order: Sequence[ColumnOrName]
     file_of_part: list[int]
+    files: int
+
+    def file_names(self) -> list[str]:
+        """The files' numbers, written so that they sort alike as text."""
+        return [f"{file:05d}" for file in range(self.files)]
 
     def arranged(self) -> DataFrame:
-        """One sorted partition per part. Written as they are, the output's names follow the order."""
-        return self.rows.repartitionById(len(self.file_of_part), "_part").sortWithinPartitions(*self.order)
+        """One sorted partition per part, in order, with the name of each row's file as ``file_index``."""
+        names = self.file_names()
+        name = constant([names[file] for file in self.file_of_part], "array<string>")[F.col("_part")]
+        placed = self.rows.repartitionById(len(self.file_of_part), "_part").withColumn("file_index", name)
+        return placed.sortWithinPartitions("file_index", *self.order)
 
     def numbered(self) -> DataFrame:
         """The rows with their ``file_index`` and their ``row_in_file`` from 1. Only parts are counted."""
@@ -80,7 +85,7 @@ def sort_into_files(
     starts = sorted({*file_starts, *quantiles})
     table = constant([{"key": text, "lot": lot} for text, lot in starts], "array<struct<key string, lot bigint>>")
     placed = rows.withColumn("_part", _count_up_to(table, len(starts), place))
-    return Layout(placed, [key], [0, *(bisect_right(file_starts, start) for start in starts)])
+    return Layout(placed, [key], [0, *(bisect_right(file_starts, start) for start in starts)], files)
 
 
 def shuffle_into_files(rows: DataFrame, identity: str, seed: int, files: int, part_bytes: int | None = None) -> Layout:
@@ -88,11 +93,14 @@ def shuffle_into_files(rows: DataFrame, identity: str, seed: int, files: int, pa
     per_file = _parts_per_file(rows, files, part_bytes)
     lot = draw_below(2**_LOT_BITS, seed, identity)
     placed = rows.withColumn("_part", F.shiftright(lot * (files * per_file), _LOT_BITS).cast("int"))
-    return Layout(placed, [lot, identity], [part // per_file for part in range(files * per_file)])
+    return Layout(placed, [lot, identity], [part // per_file for part in range(files * per_file)], files)
 
 
 def balanced_starts(keys: Iterable[str], files: int) -> list[str]:
-    """The first key of the second and each later file, chosen to make the fullest file smallest."""
+    """The first key of the second and each later file, chosen to make the fullest file smallest.
+
+    Files stay empty only if there are too few distinct keys.
+    """
     counts = sorted(Counter(keys).items())
 
     def starts_for(capacity: int) -> list[str]:
@@ -105,7 +113,10 @@ def balanced_starts(keys: Iterable[str], files: int) -> list[str]:
         return starts
 
     capacities = range(sum(count for _, count in counts) + 1)
-    return starts_for(bisect_left(capacities, True, key=lambda capacity: len(starts_for(capacity)) < files))
+    starts = starts_for(bisect_left(capacities, True, key=lambda capacity: len(starts_for(capacity)) < files))
+    others = sorted({key for key, _ in counts[1:]} - set(starts))
+    spare = min(files - 1 - len(starts), len(others))
+    return sorted([*starts, *(others[len(others) * (2 * n + 1) // (2 * spare)] for n in range(spare))])
 
 
 def _parts_per_file(rows: DataFrame, files: int, part_bytes: int | None) -> int:

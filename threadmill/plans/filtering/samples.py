@@ -10,9 +10,8 @@ from threadmill.operators.joins import lookup_join
 from threadmill.operators.sampling import sample_fraction, sample_per_group
 from threadmill.plans import batch_job
 from threadmill.runtime.counters import Counters, Report
-from threadmill.runtime.workspace import materialize
 from threadmill.schemas import COMMENTS
-from threadmill.sources.lines import read_lines
+from threadmill.sources.lines import fixed_splits, read_lines
 from threadmill.sources.sinks import write_lines
 from threadmill.sources.tables import distinct_comments, read_table
 
@@ -27,8 +26,9 @@ def sample_dump_lines(spark: SparkSession, tables: str, fraction: float = 0.05,
 def sample_dump_lines_job(spark: SparkSession, source: str, output: str, fraction: float, seed: int = 0) -> Report:
     """Keep each line, unchanged, with a probability from 0 to 1."""
     counters = Counters()
-    kept = sample_fraction(read_lines(spark, source, numbered=True), "line_no", fraction, seed)
-    write_lines(counters.watch_all(kept, "kept"), output)
+    with fixed_splits(spark):
+        kept = sample_fraction(read_lines(spark, source), "line_no", fraction, seed)
+        write_lines(counters.watch_all(kept, "kept"), output)
     return counters.report()
 
 
@@ -36,6 +36,6 @@ def sample_comments_by_year(spark: SparkSession, tables: str, size: int = 500, s
     """Equally many comments from each year. The draw is made among ids; only the drawn texts are fetched."""
     comments = read_table(spark, tables, "site_comments").where(present("creation_date"))
     ids = distinct_comments(comments, F.year("creation_date").alias("comment_year"))
-    drawn = materialize(sample_per_group(ids, "comment_year", "id", size, seed))
+    drawn = sample_per_group(ids, "comment_year", "id", size, seed)
     whole = lookup_join(comments, drawn, "id").distinct()
     return whole.selectExpr(*COMMENTS.columns, "comment_year", "group_size as year_size")

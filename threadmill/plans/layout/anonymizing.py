@@ -14,16 +14,16 @@ from pyspark.sql import functions as F
 
 from threadmill.functions import xml
 from threadmill.operators.aggregates import distinct_values
-from threadmill.operators.ordering import MAX_FILE_BYTES, shuffle_into_files
+from threadmill.operators.ordering import shuffle_into_files
 from threadmill.plans import batch_job
 from threadmill.runtime.counters import Counters, Report
 from threadmill.runtime.files import publishing
 from threadmill.runtime.sizing import partitions_for
-from threadmill.runtime.workspace import cached, scratch_path
+from threadmill.runtime.workspace import materialize, scratch_path
 from threadmill.schemas import COMMENTS, DAY, Entity
 from threadmill.sources.dumps import Dump
-from threadmill.sources.lines import read_tsv
-from threadmill.sources.sinks import write_lines, write_tsv
+from threadmill.sources.lines import fixed_splits, read_tsv
+from threadmill.sources.sinks import write_lines, write_ordered, write_tsv
 
 IDENTIFYING = ("Id", "UserId")
 PUBLISHED_COMMENTS = Entity("comments", {**COMMENTS.types, "creation_date": DAY})
@@ -55,21 +55,21 @@ def anonymize_comments_job(
     seed: int,
     files: int = 4,
     also_drop: Sequence[str] = (),
-    max_file_bytes: int = MAX_FILE_BYTES,
 ) -> Report:
-    """Write a comment dump without ids or times of day, in random order. Keep the seed private."""
+    """Write a comment dump without ids or times of day, in random order, as folders of parts. Keep the seed private."""
     counters = Counters()
-    records = Dump.from_files(spark, comments, COMMENTS, counters, numbered=True).records
-    lines = records.select("line_no", anonymous_line(also_drop).alias("line"))
-    write_lines(shuffle_into_files(lines, "line_no", seed, files, max_file_bytes).arranged(), output)
+    with fixed_splits(spark):
+        records = Dump.from_files(spark, comments, COMMENTS, counters).records
+        lines = records.select("line_no", anonymous_line(also_drop).alias("line"))
+        write_ordered(shuffle_into_files(lines, "line_no", seed, files), output)
     return counters.report()
 
 
 def deliver_both(comments: Dump, output: str, seed: int) -> None:
     """Write ``output/anonymize`` and ``output/distinct`` from one reading of the dump; both or neither."""
     spark = comments.lines.sparkSession
-    needed = comments.records.select("line_no", "user_id", anonymous_line().alias("line"))
-    with publishing(spark, output) as draft, cached(needed) as rows:
+    rows = materialize(comments.records.select("line_no", "user_id", anonymous_line().alias("line")))
+    with publishing(spark, output) as draft:
         write_lines(shuffle_into_files(rows, "line_no", seed, partitions_for(rows)).arranged(), f"{draft}/anonymize")
         write_tsv(distinct_values(rows, "user_id"), f"{draft}/distinct")
 

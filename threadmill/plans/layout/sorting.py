@@ -6,15 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from threadmill.functions import present
-from threadmill.operators.ordering import MAX_FILE_BYTES, Layout, sort_into_files
+from threadmill.operators.ordering import Layout, sort_into_files
 from threadmill.plans import batch_job
 from threadmill.runtime.counters import Counters, Report
 from threadmill.schemas import USERS
 from threadmill.sources.dumps import Dump
-from threadmill.sources.sinks import write_lines
+from threadmill.sources.sinks import write_ordered
 
 
-def by_last_access(users: Dump, files: int, part_bytes: int | None = None) -> Layout:
+def by_last_access(users: Dump, files: int) -> Layout:
     """The records in the order of the text of ``LastAccessDate``, valid or not. Those without it are dropped."""
 
     def keyed(dump: Dump) -> DataFrame:
@@ -22,7 +22,7 @@ def by_last_access(users: Dump, files: int, part_bytes: int | None = None) -> La
         return dump.records.select("line_no", key, "line").where(present("sort_key"))
 
     sample = keyed(users.sampled() or users)
-    return sort_into_files(keyed(users), "sort_key", "line_no", files, part_bytes, sample)
+    return sort_into_files(keyed(users), "sort_key", "line_no", files, sample=sample)
 
 
 def sort_users_by_last_access(spark: SparkSession, tables: str, files: int = 5) -> DataFrame:
@@ -31,11 +31,8 @@ def sort_users_by_last_access(spark: SparkSession, tables: str, files: int = 5)
 
 
 @batch_job
-def sort_users_by_last_access_job(
-    spark: SparkSession, users: str, output: str, files: int = 5, max_file_bytes: int = MAX_FILE_BYTES
-) -> Report:
-    """Sort a user dump by last access into files that, read in name order, form one sequence."""
+def sort_users_by_last_access_job(spark: SparkSession, users: str, output: str, files: int = 5) -> Report:
+    """Sort a user dump by last access into folders of parts that, read in name order, form one sequence."""
     counters = Counters()
-    layout = by_last_access(Dump.from_files(spark, users, USERS, counters), files, max_file_bytes)
-    write_lines(layout.arranged(), output)
+    write_ordered(by_last_access(Dump.from_files(spark, users, USERS, counters), files), output)
     return counters.report()

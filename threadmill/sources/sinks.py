@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from threadmill.functions.times import format_time
 from threadmill.functions.xml import entity_element
-from threadmill.runtime.files import publishing
+from threadmill.operators.ordering import Layout
+from threadmill.runtime.files import make_folder, publishing
 from threadmill.schemas import TIME, Entity
 
 
@@ -38,6 +39,23 @@ def write_dump(rows: DataFrame, entity: Entity, path: str) -> None:
     write_lines(rows.select(entity_element(entity).alias("line")), path)
 
 
+def write_documents(rows: DataFrame, path: str) -> None:
+    """Write each row as one line of JSON, nulls included."""
+    write_lines(rows.select(F.to_json(F.struct("*"), {"ignoreNullFields": "false"}).alias("line")), path)
+
+
+def write_ordered(layout: Layout, path: str) -> None:
+    """Write the column ``line`` as one ``file_index=<n>`` folder per file, also an empty one.
+
+    Folders, and the parts in each, are to be read in name order.
+    """
+    spark = layout.rows.sparkSession
+    with publishing(spark, path) as draft:
+        layout.arranged().select("line", "file_index").write.partitionBy("file_index").text(draft)
+        for name in layout.file_names():
+            make_folder(spark, f"{draft}/file_index={name}")
+
+
 def write_table(rows: DataFrame, path: str, by: Sequence[str] = ()) -> DataFrame:
     """Write a Parquet table and return a frame that reads it back."""
     with publishing(rows.sparkSession, path) as draft:
