@@ -1,26 +1,19 @@
-"""Grouped statistics, rankings, sessions and lists, each against plain Python."""
+"""Grouped statistics, rankings and sessions, each against plain Python."""
 
 import random
 import statistics
-from collections import Counter, defaultdict
 from datetime import datetime, timedelta
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import dicts, duck, largest_share, plan, tuples
-from threadmill import crosscheck
+from tests.support import plan, tuples
 from threadmill.operators.aggregates import count_within_rows, histogram_statistics, mean_by
-from threadmill.operators.nesting import collect_lists, nest
 from threadmill.operators.quantiles import exact_quantiles
 from threadmill.operators.ranking import top_k, top_k_per_group
 from threadmill.operators.sessions import sessions
-from threadmill.plans.layout.hierarchies import threads
-from threadmill.plans.summaries.indexes import word_index
 from threadmill.runtime.session import configured
-from threadmill.runtime.workspace import materialize
-from threadmill.sources.tables import read_table
 
 
 def test_statistics_from_counts_equal_those_of_the_single_values(spark):
@@ -78,61 +71,3 @@ def test_sessions_equal_a_walk_through_time(spark):
             expected.append((key, time, time, 1))
     rows = spark.createDataFrame([*events, (None, start), (1, None)], "key int, time timestamp_ntz")
     assert tuples(sessions(rows, "key", "time", gap)) == expected
-
-
-def test_nesting_keeps_childless_parents_and_drops_orphans(spark):
-    rows = [(0, 2, "a"), (0, 1, "b"), (9, 3, "c"), (None, 4, "d")]
-    children = spark.createDataFrame(rows, "id long, at int, v string")
-    assert tuples(nest(spark.range(2), children, "id", "list", "v", order="at")) == [(0, ["b", "a"]), (1, [])]
-
-
-@pytest.mark.parametrize("distinct", [False, True])
-def test_only_a_list_that_is_too_long_is_split_and_nothing_is_lost(spark, distinct):
-    rows = materialize(spark.range(3_000).selectExpr("if(id < 2900, 0, id % 10 + 1) as key", "id div 2 as item"))
-    lists = collect_lists(rows, "key", "items", "item", max_bytes=4_000, distinct=distinct).collect()
-    rows_per_key = Counter(found.key for found in lists)
-    assert rows_per_key.pop(0) > 1 and set(rows_per_key.values()) == {1}
-    assert all(found["items"] == sorted(found["items"]) and len(found["items"]) < 500 for found in lists)
-    listed = sorted((found.key, item) for found in lists for item in found["items"])
-    assert listed == tuples(rows.distinct() if distinct else rows)
-
-
-def test_the_parts_of_one_parent_never_meet_in_one_task(spark):
-    children = spark.range(3_000).selectExpr("0L as id", "id as child")
-    with configured(spark, {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}):
-        nested = nest(spark.range(2), children, "id", "list", "child", max_bytes=4_000)
-        assert largest_share(nested.select(F.explode("list"))) < 0.25
-    assert sorted(child for found in nested.collect() for child in found.list) == list(range(3_000))
-    assert tuples(nested.where("size(list) = 0")) == [(1, [])]
-
-
-def test_split_index_rows_add_up_to_the_whole_index(spark, data):
-    site = str(data / "sf0.001")
-    parts = word_index(read_table(spark, site, "site_posts"), max_list_bytes=16).collect()
-    posts, uses = defaultdict(list), Counter()
-    for word, month, post_ids, occurrences in parts:
-        posts[word, month] += post_ids
-        uses[word, month] += occurrences
-    expected = duck(site, crosscheck.statement("post_word_index"))
-    whole = {(word, month): rest for word, month, *rest in map(dict.values, expected)}
-    assert len(parts) > len(whole)
-    assert {key: [sorted(posts[key]), uses[key]] for key in posts} == whole
-
-
-def test_split_threads_add_up_to_the_whole_threads(spark, data):
-    def placed_comments(rows: list[dict]) -> list[tuple]:
-        return sorted(
-            (thread["question_id"], post.get("id", 0), comment["id"])
-            for thread in rows
-            for post in (thread, *thread["answers"])
-            for comment in post["comments"]
-        )
-
-    def answers(rows: list[dict]) -> set[tuple]:
-        return {(thread["question_id"], post["id"], post["body"]) for thread in rows for post in thread["answers"]}
-
-    site = str(data / "sf0.001")
-    parts = dicts(threads(read_table(spark, site, "site_posts"), read_table(spark, site, "site_comments"), 2_000))
-    whole = duck(site, crosscheck.statement("question_threads"))
-    assert len(parts) > len(whole)
-    assert placed_comments(parts) == placed_comments(whole) and answers(parts) == answers(whole)

@@ -1,65 +1,39 @@
 """Sorted lists per key, such as the children of a parent or the postings of an index.
 
-A list has to fit into one row, and a row into one task. A list that would not is never cut short: it is
-dealt out over several rows with the same key, each of them sorted.
+A list comes in one of two shapes, and the caller chooses which; the size of the data never does.
+
+* **Whole**: one row per key. A list that is more than one task's worth is sorted in ranges by many tasks, and
+  these are only put end to end. One that no row can hold is an error that names its key.
+* **Paged**, given a ``page_size``: rows of consecutive items, with ``part_no`` from 1 and ``part_count``. No task
+  holds more than a page of any list, so there is no limit.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from threadmill.functions import ColumnOrName, as_column, present
 from threadmill.operators.joins import lookup_join
-from threadmill.runtime.sizing import input_bytes, row_bytes
+from threadmill.operators.numbering import number_rows
+from threadmill.operators.skew import salted_join
+from threadmill.runtime.sizing import fits_one_task, row_bytes, task_bytes
 from threadmill.runtime.workspace import materialize, materialize_measured
 
-# Spark allows a row two gigabytes, but collecting and sorting a list takes many times its size in heap.
-MAX_LIST_BYTES = 256 * 2**20
-
-# Parts are kept far below the limit, so that several of them still fit into an enclosing list.
-_PARTS_PER_LIMIT = 32
-_ASSUMED_COMPRESSION = 16
-
-
-def might_exceed(max_bytes: int, *inputs: DataFrame) -> bool:
-    """False for inputs so small that it is not worth measuring their lists."""
-    return sum(map(input_bytes, inputs)) * _ASSUMED_COMPRESSION > max_bytes
-
+# Spark's own limit. Executors need several times a row's size in heap, so use pages well before it.
+MAX_ROW_BYTES = 2**31 - 1
 
-def group_bytes(rows: DataFrame, key: str) -> DataFrame:
-    """The size of each key's rows, as ``bytes``."""
-    return rows.groupBy(key).agg(F.sum(row_bytes(rows.drop(key))).alias("bytes"))
+PAGE_COLUMNS = ("part_no", "part_count")
 
 
-@dataclass(frozen=True)
-class Parts:
-    """Rows, the ``columns`` that group them into lists which fit, and the keys that had to be split, if any."""
-
-    rows: DataFrame
-    columns: list[str]
-    oversized: DataFrame | None = None
-
-    @classmethod
-    def of(cls, rows: DataFrame, key: str, max_bytes: int, keep_copies_together: bool = False) -> Parts:
-        """Measure each key's rows, and deal those above ``max_bytes`` out over a number of ``_parts``."""
-        if not might_exceed(max_bytes, rows):
-            return cls(rows, [key])
-        rows = materialize(rows)
-        too_long = group_bytes(rows, key).where(F.col("bytes") > max_bytes)
-        parts = F.ceil(F.col("bytes") * _PARTS_PER_LIMIT / max_bytes).alias("_parts")
-        oversized, found = materialize_measured(too_long.select(key, parts))
-        if not found["rows"]:
-            return cls(rows, [key])
-        lot = F.xxhash64(*rows.columns, F.lit(0) if keep_copies_together else F.spark_partition_id())
-        dealt = lookup_join(rows, oversized, key, "left").withColumn("_part", F.zeroifnull(F.pmod(lot, "_parts")))
-        return cls(dealt, [key, "_part"], oversized)
+class ListTooLong(ValueError):
+    """A key has more items than one row can hold."""
 
 
 def sorted_list(item: ColumnOrName, order: ColumnOrName | None = None, distinct: bool = False) -> Column:
-    """An aggregate that lists the items by ``order``, or by their own value."""
+    """An aggregate that lists the items by ``order``, or by their own value. For groups known to be small."""
     collect = F.collect_set if distinct else F.collect_list
     if order is None:
         return F.sort_array(collect(item))
@@ -72,16 +46,33 @@ def collect_lists(
     name: str,
     item: ColumnOrName,
     order: ColumnOrName | None = None,
-    max_bytes: int | None = MAX_LIST_BYTES,
     distinct: bool = False,
+    page_size: int | None = None,
+    carried: Sequence[str] = (),
 ) -> DataFrame:
-    """One row per non-null key, with the sorted list of items under ``name``.
-
-    The lists are measured first, and those above ``max_bytes`` take several rows. Pass None if they
-    are already known to fit.
-    """
-    lists, _ = _collect(rows, key, name, item, order, max_bytes, distinct)
-    return lists.select(key, name)
+    """The sorted list of items of each non-null key, under ``name``. ``carried`` columns follow from the key."""
+    ordering = [] if order is None else [as_column(order).alias("_order")]
+    entries = rows.where(present(key)).select(key, *carried, *ordering, as_column(item).alias("_item"))
+    listed = sorted_list("_item", "_order" if ordering else None, distinct).alias(name)
+    keys, sort_by = [key, *carried], "_order" if ordering else "_item"
+    if page_size is not None:
+        return _pages(entries.distinct() if distinct else entries, keys, sort_by, listed, page_size)
+    if fits_one_task(entries):
+        return entries.groupBy(*keys).agg(listed)
+
+    entries = materialize(entries)
+    long_keys, found = materialize_measured(_keys_above(entries, key, task_bytes(rows.sparkSession)))
+    if not found["rows"]:
+        return entries.groupBy(*keys).agg(listed)
+    marked = lookup_join(entries, long_keys, key, "left")
+    long = marked.where("_bytes is not null").select(*entries.columns)
+    long = materialize(long.distinct() if distinct else long)
+    if too_long := _keys_above(long.select(key, "_item"), key, MAX_ROW_BYTES).first():
+        raise ListTooLong(f"the {name} of {key} {too_long[key]!r} take {too_long['_bytes']} bytes; ask for pages")
+    ranged = long.repartitionByRange(key, sort_by).withColumn("_range", F.spark_partition_id())
+    ranges = materialize(ranged.groupBy(*keys, "_range").agg(listed))
+    joined = ranges.groupBy(*keys).agg(F.flatten(sorted_list(name, "_range")).alias(name))
+    return marked.where("_bytes is null").groupBy(*keys).agg(listed).unionByName(joined)
 
 
 def nest(
@@ -91,39 +82,36 @@ def nest(
     name: str,
     item: ColumnOrName,
     order: ColumnOrName | None = None,
-    max_bytes: int | None = MAX_LIST_BYTES,
     distinct: bool = False,
+    page_size: int | None = None,
 ) -> DataFrame:
     """Put each child, as ``item``, into the list ``name`` of the one parent that has the same ``key``.
 
-    A parent without children gets an empty list, and children without a parent are dropped.
+    A parent without children gets an empty list, on one page. Children without a parent are dropped, and in a
+    large input before they are gathered, so the children of a deleted parent cannot be too many.
     """
-    lists, oversized = _collect(children, key, name, item, order, max_bytes, distinct)
-    if oversized is None:
+    ordering = [] if order is None else [as_column(order).alias("_order")]
+    children = children.select(key, *ordering, as_column(item).alias("_item"))
+    if not fits_one_task(children):
+        parents = materialize(parents)
+        children = salted_join(materialize(children.where(present(key))), parents.select(key), key, "semi")
+    lists = collect_lists(children, key, name, "_item", "_order" if ordering else None, distinct, page_size)
+    if page_size is None:
         nested = parents.join(lists, key, "left")
     else:
-        # The parent goes to each of its parts, so that these never meet in one task.
-        copies = lookup_join(parents, oversized, key, "left")
-        copies = copies.withColumn("_part", F.expr("explode(sequence(0L, coalesce(_parts, 1) - 1))"))
-        nested = copies.join(lists, [key, "_part"], "left").where(present(name) | ~present("_parts"))
+        nested = salted_join(materialize(lists), parents, key, "right").fillna(1, PAGE_COLUMNS)
     empty = F.array().cast(lists.schema[name].dataType)
-    return nested.drop("_part", "_parts").withColumn(name, F.coalesce(name, empty))
+    return nested.select(*parents.columns, *lists.columns[1:]).withColumn(name, F.coalesce(name, empty))
 
 
-def _collect(
-    rows: DataFrame,
-    key: str,
-    name: str,
-    item: ColumnOrName,
-    order: ColumnOrName | None,
-    max_bytes: int | None,
-    distinct: bool,
-) -> tuple[DataFrame, DataFrame | None]:
-    """The lists and, if any are split by ``_part``, those keys with their number of ``_parts``."""
-    ordering = [] if order is None else [as_column(order).alias("_order")]
-    entries = rows.where(present(key)).select(key, as_column(item).alias("_item"), *ordering)
-    listed = sorted_list("_item", "_order" if ordering else None, distinct).alias(name)
-    if max_bytes is None:
-        return entries.groupBy(key).agg(listed), None
-    parts = Parts.of(entries, key, max_bytes, keep_copies_together=distinct)
-    return parts.rows.groupBy(*parts.columns).agg(listed), parts.oversized
+def _keys_above(entries: DataFrame, key: str, limit: int) -> DataFrame:
+    sizes = entries.groupBy(key).agg(F.sum(row_bytes(entries.drop(key))).alias("_bytes"))
+    return sizes.where(F.col("_bytes") > limit)
+
+
+def _pages(entries: DataFrame, keys: list[str], sort_by: str, listed: Column, page_size: int) -> DataFrame:
+    if page_size < 1:
+        raise ValueError("a page must hold at least one item")
+    numbered = number_rows(materialize(entries), keys[:1], [sort_by], "_number")
+    part_no, part_count = (F.expr(f"{place} div {page_size} + 1") for place in ("_number", "(group_rows - 1)"))
+    return numbered.groupBy(*keys, part_no.alias("part_no"), part_count.alias("part_count")).agg(listed)

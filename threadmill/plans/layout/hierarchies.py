@@ -1,7 +1,8 @@
 """Turning flat records into nested documents.
 
-Parents without children stay, and children without a parent are dropped. A parent whose children would
-not fit into one row or line is repeated, each time with a share of them.
+Parents without children stay, and children without a parent are dropped. Every list is whole and in order, in one
+row or line. For parents with more children than that can hold, the jobs take a ``page_size``: every parent is then
+written as numbered pages, however few children it has.
 """
 
 from __future__ import annotations
@@ -10,19 +11,25 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from threadmill.functions import present
-from threadmill.functions.xml import element
-from threadmill.operators.nesting import MAX_LIST_BYTES, group_bytes, might_exceed, nest
+from threadmill.functions.xml import element, typed_columns_sql
+from threadmill.operators.nesting import collect_lists, nest
 from threadmill.operators.ranking import last_per_key
+from threadmill.operators.skew import salted_join
 from threadmill.plans import batch_job
 from threadmill.runtime.counters import Counters, Report
-from threadmill.runtime.sizing import row_bytes
-from threadmill.runtime.workspace import cached, materialize
+from threadmill.runtime.workspace import intermediate_path, materialize
 from threadmill.schemas import COMMENTS, POSTS, QUESTION
 from threadmill.sources.dumps import Dump
 from threadmill.sources.lines import read_lines
 from threadmill.sources.nested import nested_records
-from threadmill.sources.sinks import write_lines
-from threadmill.sources.tables import read_entity, read_spread, read_table
+from threadmill.sources.sinks import write_documents, write_lines
+from threadmill.sources.tables import distinct_comments, read_entity, read_spread, read_table
+
+HISTORY_PAGE_SIZE = 100
+
+_COMMENT = COMMENTS.only("id", "score", "text", "creation_date", "user_id")
+_QUESTION_COLUMNS = ["title", "body", "score", "owner_user_id"]
+_ANSWER_COLUMNS = ["id", "post_type_id", "score", "owner_user_id", "body"]
 
 
 def _latest(records: DataFrame, key: str, columns: list[str]) -> DataFrame:
@@ -30,58 +37,80 @@ def _latest(records: DataFrame, key: str, columns: list[str]) -> DataFrame:
     return last_per_key(keyed, [key], "line_no").drop("line_no")
 
 
+def _write_elements(nested: DataFrame, name: str, children: Column, output: str) -> None:
+    """A page says in the attributes ``PartNo`` and ``PartCount`` which one it is."""
+    attributes = F.col("attribute_text")
+    if "part_no" in nested.columns:
+        attributes = F.format_string('%s PartNo="%d" PartCount="%d"', F.rtrim(attributes), "part_no", "part_count")
+    write_lines(nested.select(element(name, attributes, children).alias("line")), output)
+
+
 def posts_with_comments(
-    posts: DataFrame, comments: DataFrame, columns: list[str], comment: Column, max_list_bytes: int = MAX_LIST_BYTES
+    posts: DataFrame, comments: DataFrame, columns: list[str], comment: Column, page_size: int | None = None
 ) -> DataFrame:
     """The ``columns`` of each post's last record, with one ``comment`` per comment record in delivery order."""
     parents = _latest(posts, "post_id", columns)
-    return nest(parents, comments, "post_id", "comments", comment, "line_no", max_list_bytes)
+    return nest(parents, comments, "post_id", "comments", comment, "line_no", page_size=page_size)
+
+
+def write_nested_posts(posts: Dump, comments: Dump, output: str, page_size: int | None = None) -> None:
+    comment = element("comments", "attribute_text")
+    nested = posts_with_comments(posts.records, comments.records, ["attribute_text"], comment, page_size)
+    _write_elements(nested, "post", F.col("comments"), output)
 
 
 def nest_post_comments(spark: SparkSession, tables: str) -> DataFrame:
     """Each post of the dumps with the list of its comments."""
     posts, comments = (Dump.from_table(spark, tables, name).records for name in ("post_dump", "comment_dump"))
-    comment = F.struct("id", "score", "text", "creation_date", "user_id")
-    return posts_with_comments(posts, comments, ["post_type_id", "parent_id", "title", "body"], comment)
+    columns = ["post_type_id", "parent_id", "title", "body"]
+    return posts_with_comments(posts, comments, columns, F.struct(*_COMMENT.columns))
 
 
 @batch_job
 def nest_post_comments_job(
-    spark: SparkSession, posts: str, comments: str, output: str, max_list_bytes: int = MAX_LIST_BYTES
+    spark: SparkSession, posts: str, comments: str, output: str, page_size: int | None = None
 ) -> Report:
     """Write one ``post`` element to a line, with a ``comments`` child per comment and all attributes of both."""
     counters = Counters()
-    nested = posts_with_comments(
-        Dump.from_files(spark, posts, POSTS, counters, numbered=True).records,
-        Dump.from_files(spark, comments, COMMENTS, counters, numbered=True).records,
-        ["attribute_text"],
-        element("comments", "attribute_text"),
-        max_list_bytes,
+    write_nested_posts(
+        Dump.from_files(spark, posts, POSTS, counters, numbered=True),
+        Dump.from_files(spark, comments, COMMENTS, counters, numbered=True),
+        output,
+        page_size,
     )
-    write_lines(nested.select(element("post", "attribute_text", "comments").alias("line")), output)
     return counters.report()
 
 
 def questions_with_answers(
-    posts: DataFrame, columns: list[str], answer: Column, max_list_bytes: int = MAX_LIST_BYTES
+    posts: DataFrame, columns: list[str], answer: Column, order: str = "line_no", page_size: int | None = None
 ) -> DataFrame:
     """The ``columns`` of each question's last record, with one ``answer`` per record of any other type under it."""
+    posts = materialize(posts.select("line_no", "id", "post_type_id", "parent_id", *columns))
     questions = _latest(posts.where(F.col("post_type_id") == QUESTION), "question_id", columns)
     answers = posts.where(F.col("post_type_id") != QUESTION).withColumnRenamed("parent_id", "question_id")
-    return nest(questions, answers, "question_id", "answers", answer, "line_no", max_list_bytes)
+    return nest(questions, answers, "question_id", "answers", answer, order, page_size=page_size)
+
+
+def _write_questions(posts: DataFrame, output: str, keep_comments: bool, order: str, page_size: int | None) -> None:
+    comments = F.transform("child_texts", lambda text: element("comments", text))
+    posts = posts.withColumn("comments", comments if keep_comments else F.array().cast("array<string>"))
+    answer = element("answers", "attribute_text", "comments")
+    nested = questions_with_answers(posts, ["attribute_text", "comments"], answer, order, page_size)
+    children = F.concat("comments", "answers")
+    if page_size is not None:
+        children = F.when(F.col("part_no") == 1, children).otherwise(F.col("answers"))
+    _write_elements(nested, "question", children, output)
 
 
 def nest_question_answers(spark: SparkSession, tables: str) -> DataFrame:
     """Each archived question with the list of its answers."""
-    columns = ["title", "body", "score", "owner_user_id"]
-    records = nested_records(read_spread(spark, tables, "nested_dump"))
-    posts = materialize(records.select("line_no", "id", "post_type_id", "parent_id", *columns))
-    return questions_with_answers(posts, columns, F.struct("id", "post_type_id", "score", "owner_user_id", "body"))
+    posts = nested_records(read_spread(spark, tables, "nested_dump"))
+    return questions_with_answers(posts, _QUESTION_COLUMNS, F.struct(*_ANSWER_COLUMNS))
 
 
 @batch_job
 def nest_question_answers_job(
-    spark: SparkSession, posts: str, output: str, keep_comments: bool = False, max_list_bytes: int = MAX_LIST_BYTES
+    spark: SparkSession, posts: str, output: str, keep_comments: bool = False, page_size: int | None = None
 ) -> Report:
     """Regroup nested post lines into one ``question`` element to a line, with an ``answers`` child per answer.
 
@@ -89,49 +118,59 @@ def nest_question_answers_job(
     """
     counters = Counters()
     records = nested_records(read_lines(spark, posts, numbered=True), counters=counters)
-    comments = F.transform("child_texts", lambda text: element("comments", text))
-    own = (comments if keep_comments else F.array().cast("array<string>")).alias("comments")
-    with cached(records.select("line_no", "id", "post_type_id", "parent_id", "attribute_text", own)) as rows:
-        answer = element("answers", "attribute_text", "comments")
-        nested = questions_with_answers(rows, ["attribute_text", "comments"], answer, max_list_bytes)
-        line = element("question", "attribute_text", F.concat("comments", "answers"))
-        write_lines(nested.select(line.alias("line")), output)
+    _write_questions(records, output, keep_comments, "line_no", page_size)
     return counters.report()
 
 
-def _threads_fit(posts: DataFrame, comments: DataFrame, max_bytes: int) -> bool:
-    """Whether every thread fits into one row. Only sizes are shuffled to find out."""
-    if not might_exceed(max_bytes, posts, comments):
-        return True
-    sizes = posts.select("post_id", "question_id", row_bytes(posts).alias("own"))
-    totals = (
-        sizes.join(group_bytes(comments, "post_id"), "post_id", "left")
-        .groupBy("question_id")
-        .agg(F.sum(F.col("own") + F.zeroifnull("bytes")).alias("bytes"))
-    )
-    return totals.where(F.col("bytes") > max_bytes).count() == 0
+def nest_dumps_to_questions(spark: SparkSession, tables: str) -> DataFrame:
+    """Each question of the flat dumps with its comments, its answers by id and theirs, by way of nested post files."""
+    files = intermediate_path(spark)
+    write_nested_posts(*(Dump.from_table(spark, tables, name) for name in ("post_dump", "comment_dump")), files)
+    comments = F.expr(f"transform(children, child -> struct({', '.join(typed_columns_sql('child', _COMMENT))}))")
+    posts = nested_records(read_lines(spark, files)).withColumn("comments", comments)
+    return questions_with_answers(posts, [*_QUESTION_COLUMNS, "comments"], F.struct(*_ANSWER_COLUMNS, "comments"), "id")
 
 
-def threads(posts: DataFrame, comments: DataFrame, max_list_bytes: int = MAX_LIST_BYTES) -> DataFrame:
-    """Each question with its comments, its answers and their comments, every list ascending by id."""
+@batch_job
+def nest_dumps_to_questions_job(spark: SparkSession, posts: str, comments: str, output: str) -> Report:
+    """Go from flat dumps to one ``question`` element to a line, with its comments, its answers and theirs."""
+    files = intermediate_path(spark)
+    report = nest_post_comments_job(spark, posts, comments, files)
+    _write_questions(nested_records(read_lines(spark, files)), output, keep_comments=True, order="id", page_size=None)
+    return report
+
+
+def _in_threads(posts: DataFrame) -> DataFrame:
+    """The questions, and the posts of other types whose parent is one, each with that ``question_id``."""
     is_question = F.col("post_type_id") == QUESTION
     thread = F.when(is_question, F.col("id")).when(~is_question, F.col("parent_id")).alias("question_id")
-    own = ("id", "post_type_id", "owner_user_id", "score", "title", "body")
-    posts = posts.select(thread, F.col("id").alias("post_id"), *own).where(present("question_id"))
-    comments = comments.select("post_id", "id", "user_id", "text")
-    limit = None if _threads_fit(posts, comments, max_list_bytes) else max_list_bytes
-
-    comment = F.struct("id", "user_id", "text")
-    commented = nest(posts, comments, "post_id", "comments", comment, max_bytes=limit, distinct=True)
-    # A question goes into its own thread, without its body, so that all comments take the same route.
-    post = F.struct("id", "owner_user_id", "score", F.when(~is_question, F.col("body")).alias("body"), "comments")
-    return nest(posts.where(is_question), commented, "question_id", "posts", post, max_bytes=limit).selectExpr(
-        "question_id",
-        "title",
-        "body",
-        "sort_array(flatten(filter(posts, post -> post.id = question_id).comments)) as comments",
-        "filter(posts, post -> post.id <> question_id) as answers",
+    own = ("id", "owner_user_id", "score", "title", "body")
+    posts = posts.select(thread, F.col("id").alias("post_id"), is_question.alias("is_question"), *own)
+    questions = posts.where("is_question").select("question_id")
+    return salted_join(posts.where(present("question_id")), questions, "question_id", "semi")
+
+
+def threads(posts: DataFrame, comments: DataFrame) -> DataFrame:
+    """Each question with its comments, its answers and their comments, every list ascending by id."""
+    comment, answer = F.struct("id", "user_id", "text"), F.struct("id", "owner_user_id", "score", "body", "comments")
+    commented = materialize(nest(_in_threads(posts), comments, "post_id", "comments", comment, "id", distinct=True))
+    questions = commented.where("is_question").select("question_id", "title", "body", "comments")
+    return nest(questions, commented.where("not is_question"), "question_id", "answers", answer, "id")
+
+
+def thread_pages(posts: DataFrame, comments: DataFrame, page_size: int) -> DataFrame:
+    """Threads as pages of ``entries``: the question and then each answer, every post followed by its comments."""
+    posts = _in_threads(posts)
+    homes = posts.select("post_id", "question_id", "is_question")
+    remarks = salted_join(distinct_comments(comments, "post_id", "user_id", "score", "text"), homes, "post_id")
+    entries = (
+        posts.withColumnsRenamed({"owner_user_id": "user_id", "body": "text"})
+        .withColumn("kind", F.lit("post"))
+        .unionByName(remarks.withColumn("kind", F.lit("comment")), allowMissingColumns=True)
     )
+    entry = F.struct("kind", "id", "post_id", "user_id", "score", "title", "text")
+    order = F.expr("struct(not is_question, post_id, kind = 'comment', id)")
+    return collect_lists(entries, "question_id", "entries", entry, order, page_size=page_size)
 
 
 def question_threads(spark: SparkSession, tables: str) -> DataFrame:
@@ -141,11 +180,40 @@ def question_threads(spark: SparkSession, tables: str) -> DataFrame:
 
 @batch_job
 def question_threads_job(
-    spark: SparkSession, posts: str, comments: str, output: str, max_list_bytes: int = MAX_LIST_BYTES
+    spark: SparkSession, posts: str, comments: str, output: str, page_size: int | None = None
+) -> Report:
+    """Write the threads of a post table and a comment table, or their pages, one JSON document to a line."""
+    counters, inputs = Counters(), (read_entity(spark, posts, POSTS), read_entity(spark, comments, COMMENTS))
+    nested = threads(*inputs) if page_size is None else thread_pages(*inputs, page_size)
+    write_documents(counters.watch_all(nested), output)
+    return counters.report()
+
+
+def history_pages(posts: DataFrame, comments: DataFrame, page_size: int = HISTORY_PAGE_SIZE) -> DataFrame:
+    """Everything that each user wrote, as pages of ``entries``.
+
+    They are in order of time, those without one last, then posts before comments, then by id. A redelivered
+    comment counts once, and users need not be known.
+    """
+    own = ("id", "creation_date", "score")
+    posted = posts.selectExpr("owner_user_id as user_id", "'post' as kind", "id as post_id", "body as text", *own)
+    entries = posted.union(comments.selectExpr("user_id", "'comment'", "post_id", "text", *own).distinct())
+    entry = F.struct("kind", "id", "post_id", "creation_date", "score", "text")
+    order = F.expr("struct(creation_date is null, creation_date, kind = 'comment', id)")
+    return collect_lists(entries, "user_id", "entries", entry, order, page_size=page_size)
+
+
+def user_history_pages(spark: SparkSession, tables: str, page_size: int = HISTORY_PAGE_SIZE) -> DataFrame:
+    """Each user's posts and comments in order of time, in numbered pages that hold even the busiest user's whole."""
+    return history_pages(read_table(spark, tables, "site_posts"), read_table(spark, tables, "site_comments"), page_size)
+
+
+@batch_job
+def user_history_pages_job(
+    spark: SparkSession, posts: str, comments: str, output: str, page_size: int = HISTORY_PAGE_SIZE
 ) -> Report:
-    """Write the threads of a post table and a comment table, one JSON document to a line."""
+    """Write every user's history from a post table and a comment table, one JSON document per page."""
     counters = Counters()
-    nested = threads(read_entity(spark, posts, POSTS), read_entity(spark, comments, COMMENTS), max_list_bytes)
-    documents = nested.select(F.to_json(F.struct("*"), {"ignoreNullFields": "false"}).alias("line"))
-    write_lines(counters.watch_all(documents), output)
+    pages = history_pages(read_entity(spark, posts, POSTS), read_entity(spark, comments, COMMENTS), page_size)
+    write_documents(counters.watch_all(pages), output)
     return counters.report()

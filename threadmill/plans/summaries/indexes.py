@@ -1,6 +1,6 @@
 """Inverted indexes from links and words to the posts that hold them.
 
-A list of ids that is too long for one row is continued in further rows with the same key.
+Each list of ids is whole, in one row or line. Given a ``page_size``, every list is written as numbered pages instead.
 """
 
 from __future__ import annotations
@@ -12,10 +12,10 @@ from threadmill.functions import present
 from threadmill.functions.text import post_words, wiki_links
 from threadmill.functions.times import month_start
 from threadmill.operators.aggregates import count_by, count_within_rows
-from threadmill.operators.nesting import MAX_LIST_BYTES, Parts, collect_lists, sorted_list
+from threadmill.operators.nesting import collect_lists, sorted_list
 from threadmill.plans import batch_job
 from threadmill.runtime.counters import Counters, Report
-from threadmill.runtime.sizing import FIELD_BYTES
+from threadmill.runtime.sizing import FIELD_BYTES, task_bytes
 from threadmill.schemas import POSTS, QUESTION
 from threadmill.sources.dumps import Dump
 from threadmill.sources.sinks import write_table, write_tsv
@@ -24,11 +24,11 @@ from threadmill.sources.tables import read_entity, read_spread
 WIKI_DOMAIN = "pedia.example"
 
 
-def link_index(posts: DataFrame, domain: str, max_list_bytes: int = MAX_LIST_BYTES) -> DataFrame:
+def link_index(posts: DataFrame, domain: str, page_size: int | None = None) -> DataFrame:
     """For each ``url``, the ascending ``post_ids`` of all posts but questions, once per citation."""
     citing = posts.where(~F.col("post_type_id").eqNullSafe(QUESTION)).where(present("id"))
     citations = citing.select("id", F.explode(wiki_links("body", domain)).alias("url"))
-    return collect_lists(citations, "url", "post_ids", "id", max_bytes=max_list_bytes)
+    return collect_lists(citations, "url", "post_ids", "id", page_size=page_size)
 
 
 def wiki_link_index(spark: SparkSession, tables: str, domain: str = WIKI_DOMAIN) -> DataFrame:
@@ -38,27 +38,32 @@ def wiki_link_index(spark: SparkSession, tables: str, domain: str = WIKI_DOMAIN)
 
 @batch_job
 def wiki_link_index_job(
-    spark: SparkSession, posts: str, output: str, domain: str = WIKI_DOMAIN, max_list_bytes: int = MAX_LIST_BYTES
+    spark: SparkSession, posts: str, output: str, domain: str = WIKI_DOMAIN, page_size: int | None = None
 ) -> Report:
-    """Write lines of encyclopedia link and the space-separated ids of the posts that cite it."""
+    """Write lines of encyclopedia link and the space-separated ids of the posts that cite it.
+
+    With a page size, the number of the page and of all pages stand between the two.
+    """
     counters = Counters()
-    index = link_index(Dump.from_files(spark, posts, POSTS, counters).records, domain, max_list_bytes)
+    index = link_index(Dump.from_files(spark, posts, POSTS, counters).records, domain, page_size)
     write_tsv(index.withColumn("post_ids", F.array_join(F.col("post_ids").cast("array<string>"), " ")), output)
     return counters.report()
 
 
-def word_index(posts: DataFrame, max_list_bytes: int = MAX_LIST_BYTES) -> DataFrame:
+def word_index(posts: DataFrame, page_size: int | None = None) -> DataFrame:
     """For each ``word`` and ``month_start``, the ascending ``post_ids`` and the number of ``occurrences``.
 
     No list is longer than its month has posts, so the lists are measured only if a month has very many.
     """
     worded = posts.select("id", month_start("creation_date").alias("month_start"), post_words().alias("words"))
-    postings, groups = count_within_rows(worded, "words", "word", "uses"), ["word", "month_start"]
-    if count_by(worded, ["month_start"], "posts").where(F.col("posts") * FIELD_BYTES > max_list_bytes).count():
-        parts = Parts.of(postings.withColumn("list", F.concat_ws(" ", *groups)), "list", max_list_bytes)
-        postings, groups = parts.rows, groups + parts.columns
-    index = postings.groupBy(*groups).agg(sorted_list("id").alias("post_ids"), F.sum("uses").alias("occurrences"))
-    return index.select("word", "month_start", "post_ids", "occurrences")
+    postings, keys = count_within_rows(worded, "words", "word", "uses"), ["word", "month_start"]
+    too_many = F.col("posts") * FIELD_BYTES > task_bytes(posts.sparkSession)
+    if page_size is None and count_by(worded, ["month_start"], "posts").where(too_many).isEmpty():
+        return postings.groupBy(*keys).agg(sorted_list("id").alias("post_ids"), F.sum("uses").alias("occurrences"))
+    named, posting = postings.withColumn("list", F.concat_ws(" ", *keys)), F.struct("id", "uses")
+    index = collect_lists(named, "list", "postings", posting, page_size=page_size, carried=keys)
+    occurrences = "aggregate(postings.uses, 0L, (total, uses) -> total + uses) as occurrences"
+    return index.selectExpr("*", "postings.id as post_ids", occurrences).drop("list", "postings")
 
 
 def post_word_index(spark: SparkSession, tables: str) -> DataFrame:
@@ -67,9 +72,9 @@ def post_word_index(spark: SparkSession, tables: str) -> DataFrame:
 
 
 @batch_job
-def post_word_index_job(spark: SparkSession, posts: str, output: str, max_list_bytes: int = MAX_LIST_BYTES) -> Report:
+def post_word_index_job(spark: SparkSession, posts: str, output: str, page_size: int | None = None) -> Report:
     """Write the search index of a post table. Its files are sorted by word, so a look-up skips most of each."""
     counters = Counters()
-    index = word_index(read_entity(spark, posts, POSTS), max_list_bytes)
+    index = word_index(read_entity(spark, posts, POSTS), page_size)
     write_table(counters.watch_all(index).sortWithinPartitions("word", "month_start"), output)
     return counters.report()

@@ -15,6 +15,10 @@ from threadmill.runtime.counters import Counters
 from threadmill.schemas import POSTS, Entity
 from threadmill.sources.dumps import FRAMING, MALFORMED, RECORD, count_kinds
 
+# What XML allows between elements and carries no data here: comments, instructions, CDATA sections and text.
+_ASIDE = r"<!--(?:[^-]++|-(?!-))*+-->|<\?(?:[^?]++|\?(?!>))++\?>|<!\[CDATA\[(?:[^\]]++|\](?!\]>))*+\]\]>"
+_FILLER = rf"(?:[^<>&]++|&(?:amp|lt|gt|quot|apos|#\d++|#x\p{{XDigit}}++);|{_ASIDE})*+"
+
 
 def nested_records(
     lines: DataFrame,
@@ -29,11 +33,13 @@ def nested_records(
     """
 
     def shape(name: str, content: str) -> str:
-        return rf"<{name}(?:\s[^<]*)?(?:/>|(?<!/)>{content}\s*+</{name}\s*+>)"
+        return rf"<{name}(?:\s[^<]*)?(?:/>|(?<!/)>{content}{_FILLER}</{name}\s*+>)"
 
-    outline = shape(parent, rf"(?:\s*+{shape(child, '')})*+")
+    outline = shape(parent, f"(?:{_FILLER}{shape(child, '')})*+")
     start_tag = rf"<(?:{parent}|{child})(?=[\s/>])([^<]*)(?<!/)/?>"
-    texts = F.when(F.col("line").rlike(rf"\A\s*+{outline}\s*+\z"), F.regexp_extract_all("line", F.lit(start_tag), 1))
+    line = F.col("line")
+    markup = F.when(line.contains("<!") | line.contains("<?"), F.regexp_replace(line, _ASIDE, "")).otherwise(line)
+    texts = F.when(line.rlike(rf"\A\s*+{outline}\s*+\z"), F.regexp_extract_all(markup, F.lit(start_tag), 1))
     whole = F.forall("_maps", lambda attributes: attributes.isNotNull())
     parsed = (
         lines.withColumn("_texts", texts)
