@@ -7,10 +7,9 @@ from pyspark.sql import functions as F
 
 from threadmill.plans import batch_job
 from threadmill.runtime.counters import Counters, Report
-from threadmill.runtime.files import publishing
-from threadmill.runtime.workspace import cached
-from threadmill.schemas import COMMENTS, entity_named
-from threadmill.sources.dumps import MALFORMED, RECORD, Dump
+from threadmill.runtime.files import exists, publishing, rename, staging
+from threadmill.schemas import COMMENTS, TEXT, entity_named
+from threadmill.sources.dumps import FRAMING, MALFORMED, RECORD, Dump
 from threadmill.sources.lines import read_lines
 from threadmill.sources.nested import flatten_children, nested_records
 from threadmill.sources.sinks import write_table
@@ -42,15 +41,24 @@ def ingest_dump_job(spark: SparkSession, entity: str, dump: str, output: str) ->
     """Load a dump of users, posts or comments into a typed table.
 
     The table goes to ``output/rows``. Malformed lines go to ``output/quarantine``, with file name and
-    line number. Each line is parsed once for both.
+    line number. One pass parses each line and writes both.
     """
     counters = Counters()
     source = Dump.from_files(spark, dump, entity_named(entity), counters, numbered=True)
-    is_malformed = F.col("kind") == MALFORMED
-    needed = source.parsed.drop("attribute_text", "attributes").withColumn("line", F.when(is_malformed, F.col("line")))
-    with publishing(spark, output) as draft, cached(needed) as parsed:
-        parsed.where(F.col("kind") == RECORD).select("line_no", *source.entity.columns).write.parquet(f"{draft}/rows")
-        parsed.where(is_malformed).select(*source.lines.columns).write.parquet(f"{draft}/quarantine")
+    schema, is_malformed = typed_rows(source).schema, F.col("kind") == MALFORMED
+    # A malformed line has no values, so it travels in one of the table's text columns to a folder of its own.
+    carrier = next(column for column, kind in source.entity.types.items() if kind == TEXT)
+    carried = F.when(is_malformed, F.to_json(F.struct(*source.lines.columns))).otherwise(F.col(carrier))
+    lines = source.parsed.where(F.col("kind") != FRAMING).withColumn(carrier, carried)
+    with publishing(spark, output) as draft, staging(spark, draft) as staged:
+        lines.select(*schema.names, "kind").write.partitionBy("kind").parquet(staged)
+        written = spark.read.schema(f"{schema.toDDL()}, kind string").parquet(staged)
+        broken = written.where(is_malformed).select(F.from_json(carrier, source.lines.schema).alias("evidence"))
+        broken.select("evidence.*").write.parquet(f"{draft}/quarantine")
+        if exists(spark, f"{staged}/kind={RECORD}"):
+            rename(spark, f"{staged}/kind={RECORD}", f"{draft}/rows")
+        else:
+            written.limit(0).drop("kind").write.parquet(f"{draft}/rows")
     return counters.report()
 
 

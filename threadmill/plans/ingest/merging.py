@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,11 +12,14 @@ from threadmill.operators.ranking import first_per_key, last_per_key
 from threadmill.plans import batch_job
 from threadmill.runtime.counters import Counters, Report
 from threadmill.runtime.files import list_names, publishing
-from threadmill.runtime.workspace import scratch_path
+from threadmill.runtime.workspace import materialize, scratch_path
 from threadmill.schemas import COMMENTS, USERS
 from threadmill.sources.dumps import Dump
+from threadmill.sources.lines import is_parquet, list_files, read_lines, read_listed_files
 from threadmill.sources.sinks import write_table
-from threadmill.sources.tables import read_entity, read_table
+from threadmill.sources.tables import read_entity, read_spread, read_table
+
+_NOTHING_NEW = {"comments_read": 0, "comments_malformed": 0, "comments_framing": 0, "inserted": 0}
 
 
 def merge_users(users: DataFrame, dump: Dump) -> DataFrame:
@@ -49,12 +50,13 @@ def upsert_users_from_dump_job(spark: SparkSession, users: str, dump: str, outpu
 class CommentTable:
     """A table with one row per comment id, which grows by one folder per load.
 
-    A load's rows appear together with its note of how far each file was read, or not at all. So a
-    stopped load can be run again, and lines that were loaded before are not even parsed.
+    A load's rows appear together with its note of the files that it read, or not at all, so a stopped load can
+    be run again. A file is known by its path, size and time of change. If any of these is new it is read in
+    full, which is harmless, since no id is inserted twice.
     """
 
     _ROWS = f"{COMMENTS.ddl}, source_file string"
-    _FILES = "file string, lines_read bigint"
+    _FILES = "file string, version string"
     _INITIAL, _LOAD = "initial", "load-"
 
     def __init__(self, spark: SparkSession, path: str) -> None:
@@ -65,8 +67,8 @@ class CommentTable:
         return self._read("rows", self._ROWS, self._folders(self._INITIAL, self._LOAD))
 
     def loaded_files(self) -> DataFrame:
-        """Each file, with the number of the last line that was read from it."""
-        return self._furthest(self._read("files", self._FILES, self._folders(self._LOAD)), "lines_read")
+        """Each ``version`` of each ``file`` that has been read."""
+        return self._read("files", self._FILES, self._folders(self._LOAD))
 
     def start_with(self, comments: DataFrame) -> None:
         """Fill a new table with the comments loaded so far. Does nothing to a table that has content."""
@@ -75,25 +77,31 @@ class CommentTable:
             with publishing(self._spark, f"{self._path}/{self._INITIAL}") as draft:
                 rows.write.parquet(f"{draft}/rows")
 
-    def append(self, dump: Dump) -> Report:
-        """Insert the first record of every id that the table lacks."""
-        loads = self._folders(self._LOAD)
-        from_text = "line_in_file" in dump.lines.columns
-        file, position = ("file_path", "line_in_file") if from_text else ("file_name", "line_no")
-        lines = dump.lines.withColumn("file", F.col(file))
-        if loads:
-            lines = lookup_join(lines, self.loaded_files(), "file", "left")
-            lines = lines.where(f"lines_read is null or {position} > lines_read")
-            if lines.isEmpty():
-                return {"comments_read": 0, "comments_malformed": 0, "inserted": 0}
-
-        counters = Counters()
-        records = replace(dump, lines=lines, counters=counters).records.where(present("id"))
+    def append_files(self, path: str) -> Report:
+        """Insert the first record of every id that the table lacks. Known files are not even opened."""
+        files = self._unknown(list_files(self._spark, path))
+        names = [row.file for row in files.collect()]
+        return self._insert(read_listed_files(self._spark, names), files) if names else dict(_NOTHING_NEW)
+
+    def append_lines(self, lines: DataFrame) -> Report:
+        """Do the same from a table of lines. There a file is known by its name and a checksum of its lines."""
+        checksum = F.expr("concat(count(*), ' lines with checksum ', bit_xor(xxhash64(line_no, line))) as version")
+        files = self._unknown(lines.groupBy(F.col("file_name").alias("file")).agg(checksum))
+        if files.isEmpty():
+            return dict(_NOTHING_NEW)
+        return self._insert(lookup_join(lines, files.selectExpr("file as file_name"), "file_name"), files)
+
+    def _unknown(self, files: DataFrame) -> DataFrame:
+        return materialize(files.join(self.loaded_files(), files.columns, "anti"))
+
+    def _insert(self, lines: DataFrame, files: DataFrame) -> Report:
+        counters, number = Counters(), len(self._folders(self._LOAD))
+        records = Dump(lines, COMMENTS, counters).records.where(present("id"))
         records = records.selectExpr(*COMMENTS.columns, "file_name as source_file", "line_no")
         new = first_per_key(records, ["id"], "line_no").drop("line_no").join(self.read().select("id"), "id", "anti")
-        with publishing(self._spark, f"{self._path}/{self._LOAD}{len(loads):08d}") as draft:
+        with publishing(self._spark, f"{self._path}/{self._LOAD}{number:08d}") as draft:
             counters.watch_all(new, "inserted").write.parquet(f"{draft}/rows")
-            self._furthest(lines, position).write.parquet(f"{draft}/files")
+            write_table(files, f"{draft}/files")
         return counters.report()
 
     def _folders(self, *prefixes: str) -> list[str]:
@@ -102,16 +110,12 @@ class CommentTable:
     def _read(self, part: str, schema: str, folders: list[str]) -> DataFrame:
         return self._spark.read.schema(schema).parquet(*(f"{self._path}/{name}/{part}" for name in folders))
 
-    @staticmethod
-    def _furthest(lines: DataFrame, position: str) -> DataFrame:
-        return lines.groupBy("file").agg(F.max(position).alias("lines_read"))
-
 
 def append_new_comments(spark: SparkSession, tables: str) -> DataFrame:
     """Add the dump's new comments to a fresh copy of the comment table, and return that copy."""
     table = CommentTable(spark, scratch_path(spark, "comments"))
     table.start_with(read_table(spark, tables, "site_comments"))
-    table.append(Dump.from_table(spark, tables, "comment_dump"))
+    table.append_lines(read_spread(spark, tables, "comment_dump"))
     return table.read()
 
 
@@ -124,4 +128,4 @@ def append_new_comments_job(spark: SparkSession, dump: str, table: str, start_wi
     target = CommentTable(spark, table)
     if start_with is not None:
         target.start_with(read_entity(spark, start_with, COMMENTS))
-    return target.append(Dump.from_files(spark, dump, COMMENTS, numbered=True))
+    return target.append_lines(read_lines(spark, dump)) if is_parquet(dump) else target.append_files(dump)
