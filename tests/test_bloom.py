@@ -8,7 +8,11 @@ from tests.support import assert_same_rows, dicts, duck, plan, tuples
 from threadmill import crosscheck
 from threadmill.operators.bloom import BloomFilter, BloomShape
 from threadmill.plans.filtering.membership import bloom_filter_comments, bloom_train_commenters
-from threadmill.plans.joins.authors import bloom_join_reputable_full
+from threadmill.plans.joins.authors import (
+    bloom_join_reputable_anti,
+    bloom_join_reputable_full,
+    bloom_join_reputable_right,
+)
 
 
 @pytest.fixture(scope="module")
@@ -83,3 +87,15 @@ def test_the_full_join_adds_only_a_few_whole_false_positives(spark, site):
     written = Counter(found["user_id"] for found in duck(site, "select user_id from site_comments"))
     assert None not in extra and len(extra) <= 0.03 * len(written) + 5
     assert all(written[user] == count for user, count in extra.items())
+    unmatched = [pair for pair in joined if None in (pair["u_id"], pair["c_id"])]
+    assert_same_rows(dicts(bloom_join_reputable_anti(spark, site)), unmatched)
+
+
+def test_the_right_join_adds_only_a_few_whole_false_positives(spark, site):
+    joined = dicts(bloom_join_reputable_right(spark, site))
+    required = duck(site, crosscheck.statement("bloom_join_reputable_inner"))
+    assert_same_rows([pair for pair in joined if pair["user_line"]], required)
+    extra = Counter(pair["user_id"] for pair in joined if not pair["user_line"])
+    written = Counter(found["user_id"] for found in duck(site, f"from {crosscheck.statement('comment_lines')}"))
+    assert None not in extra and len(extra) <= 0.03 * len(written) + 5
+    assert all(written[user] == count for user, count in extra.items())

@@ -6,7 +6,7 @@
 * a **presorted** join, which pays for one shuffle and then serves any number of joins without one.
 
 Each takes raw dumps, and pairs their whole lines, or loaded tables, and pairs all their columns under
-the prefixes ``u_`` and ``c_``.
+the prefixes ``u_`` and ``c_``. Files that are **keyed** already are joined by those keys, without parsing.
 """
 
 from __future__ import annotations
@@ -17,21 +17,23 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from threadmill.functions.xml import typed_sql
 from threadmill.operators.bloom import BloomFilter
 from threadmill.operators.joins import LOOKUP_TYPES, equi_join, join_type, lookup_join, prefixed
 from threadmill.operators.ranking import last_per_key
 from threadmill.operators.skew import HotKeys
 from threadmill.plans import batch_job
+from threadmill.plans.filtering.lines import key_lines_by_attribute_job
 from threadmill.runtime.counters import Counters, Report
 from threadmill.runtime.files import exists
 from threadmill.runtime.sizing import skew_sample
 from threadmill.runtime.workspace import materialize, scratch_path
-from threadmill.schemas import COMMENTS, USERS, Entity
+from threadmill.schemas import COMMENTS, INTEGER, USERS, Entity
 from threadmill.sources.dumps import Dump
-from threadmill.sources.lines import is_parquet
-from threadmill.sources.presorted import PRESORTED_JOIN_TYPES, join_presorted, save_presorted
+from threadmill.sources.lines import is_parquet, list_files, read_keyed_lines
+from threadmill.sources.presorted import PRESORTED_JOIN_TYPES, join_presorted, presorted_origin, save_presorted
 from threadmill.sources.sinks import write_table, write_tsv
-from threadmill.sources.tables import read_entity, read_table
+from threadmill.sources.tables import read_entity, read_table, table_path
 
 KEY = "user_id"
 REPUTABLE_ABOVE = 1500
@@ -62,6 +64,14 @@ class Side:
         comments = prefixed(table, "c_")
         return cls(comments, skew_sample(comments)).select("*", f"c_user_id as {KEY}")
 
+    @classmethod
+    def of_keyed_lines(cls, lines: DataFrame, entity: Entity, counters: Counters) -> Side:
+        """Lines whose key is no integer match nothing, and are counted as ``<entity>_without_key``."""
+        value = "user_line" if entity is USERS else "comment_line"
+        side = cls(lines, skew_sample(lines)).select(f"{typed_sql('key_text', INTEGER)} as {KEY}", f"line as {value}")
+        counts = {f"{entity.name}_read": F.col(KEY).isNotNull(), f"{entity.name}_without_key": F.col(KEY).isNull()}
+        return cls(counters.watch(side.rows, counts), side.sample)
+
     @classmethod
     def at(cls, spark: SparkSession, path: str, entity: Entity, counters: Counters, numbered: bool = False) -> Side:
         """The dump or the loaded table at a path."""
@@ -89,8 +99,13 @@ def _loaded(spark: SparkSession, tables: str) -> tuple[Side, Side]:
     return Side.of_table(users, USERS), Side.of_table(comments, COMMENTS)
 
 
-def _inputs(spark: SparkSession, users: str, comments: str, counters: Counters) -> tuple[Side, Side]:
-    return Side.at(spark, users, USERS, counters), Side.at(spark, comments, COMMENTS, counters)
+def _inputs(
+    spark: SparkSession, users: str, comments: str, counters: Counters, number_users: bool = False
+) -> tuple[Side, Side]:
+    left, right = Side.at(spark, users, USERS, counters, number_users), Side.at(spark, comments, COMMENTS, counters)
+    if ("user_line" in left.rows.columns) != ("comment_line" in right.rows.columns):
+        raise ValueError("join two dumps or two tables; ingest-dump turns a dump into a table")
+    return left, right
 
 
 def _write(
@@ -140,18 +155,43 @@ def join_users_comments_job(spark: SparkSession, users: str, comments: str, outp
     return _write(shuffle_join(*_inputs(spark, users, comments, counters), how), output, counters)
 
 
+def keyed_join(spark: SparkSession, users: str, comments: str, how: str, counters: Counters) -> DataFrame:
+    """Join two folders of lines that each start with a user id and a tab."""
+    user_side = Side.of_keyed_lines(read_keyed_lines(spark, users), USERS, counters)
+    comment_side = Side.of_keyed_lines(read_keyed_lines(spark, comments), COMMENTS, counters)
+    return shuffle_join(user_side, comment_side, how)
+
+
+def join_keyed_files(spark: SparkSession, tables: str, how: str = "inner") -> DataFrame:
+    """Write the user and comment dumps as keyed files, and pair their lines from those files alone."""
+    how, folder = join_type(how, PRESORTED_JOIN_TYPES), scratch_path(spark, "keyed-lines")
+    for dump, attribute in (("user_dump", "Id"), ("comment_dump", "UserId")):
+        key_lines_by_attribute_job(spark, table_path(tables, dump), f"{folder}/{dump}", attribute)
+    return keyed_join(spark, f"{folder}/user_dump", f"{folder}/comment_dump", how, Counters())
+
+
+@batch_job
+def join_keyed_files_job(spark: SparkSession, users: str, comments: str, output: str, how: str) -> Report:
+    """Join the user and comment files that key-lines-by-attribute wrote, inner or outer."""
+    how, counters = join_type(how, PRESORTED_JOIN_TYPES), Counters()
+    return _write(keyed_join(spark, users, comments, how, counters), output, counters)
+
+
 def bloom_join(users: Side, comments: Side, how: str, filter_path: str, above: int = REPUTABLE_ABOVE) -> DataFrame:
     """Join the users of reputation ``above`` a bound with the comments that pass a filter of their ids.
 
     The filter at the path is used, or trained and saved there first. Comments that it rejects are never
-    shuffled. Its false positives match nobody, so they show only in right, full and anti joins.
+    shuffled. Its false positives match nobody, so they show only in right, full and anti joins. A saved
+    filter that lacks one of the users would lose their comments, and is refused.
     """
     spark = users.rows.sparkSession
     reputable = users.apply(lambda rows: rows.where(F.col("reputation") > above))
+    reputable = Side(materialize(reputable.rows), reputable.sample)
     if exists(spark, filter_path):
         ids = BloomFilter.load(spark, filter_path)
+        if lacking := ids.mark(reputable.rows.select(KEY).dropna(), KEY).where("not accepted").first():
+            raise ValueError(f"the filter in {filter_path} rejects user {lacking[KEY]}; it was trained on other users")
     else:
-        reputable = Side(materialize(reputable.rows), reputable.sample)
         ids = BloomFilter.train(reputable.rows, KEY).save(filter_path)
     return shuffle_join(reputable, comments.apply(lambda rows: ids.screen(rows, KEY)), how)
 
@@ -172,6 +212,17 @@ def bloom_join_reputable_full(spark: SparkSession, tables: str) -> DataFrame:
     return bloom_join(*_loaded(spark, tables), "full", scratch_path(spark, "user-filter")).selectExpr(*ROW_PAIR)
 
 
+def bloom_join_reputable_right(spark: SparkSession, tables: str) -> DataFrame:
+    """Every comment line that passes the filter, with its author's line if the author is reputable."""
+    joined = bloom_join(*_dumps(spark, tables), "right", scratch_path(spark, "user-filter"))
+    return joined.selectExpr(*LINE_PAIR, "reputation")
+
+
+def bloom_join_reputable_anti(spark: SparkSession, tables: str) -> DataFrame:
+    """The reputable users who never commented, and the comments that the filter let through by mistake."""
+    return bloom_join(*_loaded(spark, tables), "anti", scratch_path(spark, "user-filter")).selectExpr(*ROW_PAIR)
+
+
 @batch_job
 def bloom_join_reputable_job(
     spark: SparkSession,
@@ -208,14 +259,13 @@ def lookup_comment_authors_left(spark: SparkSession, tables: str) -> DataFrame:
 def lookup_comment_authors_job(spark: SparkSession, comments: str, users: str, output: str, how: str) -> Report:
     """Attach each comment's author from a side table: inner or leftouter."""
     how, counters = join_type(how, LOOKUP_TYPES), Counters()
-    authors = Side.at(spark, users, USERS, counters, numbered=True)
-    joined = look_up_authors(authors, Side.at(spark, comments, COMMENTS, counters), how)
+    joined = look_up_authors(*_inputs(spark, users, comments, counters, number_users=True), how)
     return _write(joined, output, counters, lines=("comment_line", "user_line"))
 
 
-def presorted_join(users: Side, comments: Side, how: str, path: str) -> DataFrame:
+def presorted_join(users: Side, comments: Side, how: str, path: str, origin: str = "") -> DataFrame:
     """Save both sides sorted and split alike, and merge the saved copies."""
-    save_presorted(users.rows, comments.rows, KEY, path, left_hot=users.hot_keys(), right_hot=comments.hot_keys())
+    save_presorted(users.rows, comments.rows, KEY, path, None, users.hot_keys(), comments.hot_keys(), origin)
     return join_presorted(users.rows.sparkSession, path, how)
 
 
@@ -231,8 +281,21 @@ def presorted_join_outer(spark: SparkSession, tables: str) -> DataFrame:
 
 @batch_job
 def presorted_join_job(spark: SparkSession, users: str, comments: str, prepared: str, output: str, how: str) -> Report:
-    """Join the copies in ``prepared``, inner or outer. The inputs are read only if the copies are not there yet."""
+    """Join the copies in ``prepared``, inner or outer. The inputs are read only if the copies are not there yet.
+
+    The inputs may be gone by then. If they are there but are not those that were copied, the job is refused.
+    """
     how, counters = join_type(how, PRESORTED_JOIN_TYPES), Counters()
-    if exists(spark, prepared):
-        return _write(join_presorted(spark, prepared, how), output, counters)
-    return _write(presorted_join(*_inputs(spark, users, comments, counters), how, prepared), output, counters)
+    if not exists(spark, prepared):
+        sides = _inputs(spark, users, comments, counters)
+        return _write(presorted_join(*sides, how, prepared, _origin(spark, users, comments)), output, counters)
+    inputs_remain = exists(spark, users) and exists(spark, comments)
+    if inputs_remain and presorted_origin(spark, prepared) != _origin(spark, users, comments):
+        raise ValueError(f"{prepared} was prepared from other files; name a new folder for these")
+    return _write(join_presorted(spark, prepared, how), output, counters)
+
+
+def _origin(spark: SparkSession, users: str, comments: str) -> str:
+    """A checksum of the names, sizes and times of the inputs' files."""
+    files = list_files(spark, users).union(list_files(spark, comments))
+    return files.selectExpr("hex(bit_xor(xxhash64(file, version)))").first()[0]

@@ -26,11 +26,12 @@ def save_presorted(
     buckets: int | None = None,
     left_hot: HotKeys | None = None,
     right_hot: HotKeys | None = None,
+    origin: str = "",
 ) -> None:
     """Save the rows that have a key as two bucketed tables, with one sorted file per bucket.
 
     Hot keys are salted before they are bucketed, so that no bucket outgrows the others. By default the
-    number of buckets follows the size of the input.
+    number of buckets follows the size of the input. ``origin`` is a note that tells these inputs from others.
     """
     spark = left.sparkSession
     left, right = (side.where(F.col(key).isNotNull()) for side in (left, right))
@@ -41,7 +42,7 @@ def save_presorted(
         HotKeys.of(right, key) if right_hot is None else right_hot,
     )
     sides = {"left": (salting.left(left), salting.left_hot), "right": (salting.right(right), salting.right_hot)}
-    layout = {"key": key, "buckets": buckets}
+    layout = {"key": key, "buckets": buckets, "origin": origin}
     with publishing(spark, path) as draft:
         for side, (rows, hot) in sides.items():
             writer = rows.repartition(buckets, *salting.columns).write.bucketBy(buckets, *salting.columns)
@@ -51,6 +52,10 @@ def save_presorted(
         write_note(spark, f"{draft}/layout.json", json.dumps(layout))
 
 
+def presorted_origin(spark: SparkSession, path: str) -> str | None:
+    return json.loads(read_note(spark, f"{path}/layout.json")).get("origin")
+
+
 def join_presorted(spark: SparkSession, path: str, how: str) -> DataFrame:
     """Merge the tables that :func:`save_presorted` wrote, in this or any later session."""
     how = join_type(how, PRESORTED_JOIN_TYPES)
