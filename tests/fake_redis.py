@@ -14,6 +14,10 @@ class FolderClient:
         for key, value in mapping.items():
             (self._folder / name / key).write_text(value)
 
+    def hdel(self, name: str, *keys: str) -> None:
+        for key in keys:
+            (self._folder / name / key).unlink(missing_ok=True)
+
     def hscan_iter(self, name: str, count: int) -> list[tuple[str, str]]:
         """Every entry comes twice, as it may from a real host."""
         return 2 * [(entry.name, entry.read_text()) for entry in (self._folder / name).glob("*")]

@@ -9,14 +9,14 @@ from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from tests.support import read_text, tuples, write_text
-from threadmill.operators.ordering import shuffle_into_files
+from threadmill.operators.ordering import shuffle_into_files, sort_into_files
 from threadmill.runtime.counters import Counters
 from threadmill.runtime.files import exists, publishing
 from threadmill.runtime.session import configured
-from threadmill.runtime.workspace import discarding_intermediates, materialize, shared_folder
+from threadmill.runtime.workspace import discarding_intermediates, distill, materialize, shared_folder
 from threadmill.sources.keyed_table import KeyedTable
 from threadmill.sources.lines import read_lines, read_tsv
-from threadmill.sources.sinks import write_lines, write_tsv
+from threadmill.sources.sinks import write_lines, write_ordered, write_tsv
 
 
 def test_lines_are_numbered_across_blocks_and_files(spark, tmp_path):
@@ -37,6 +37,22 @@ def test_a_large_gzip_file_is_worked_on_by_several_tasks(spark, tmp_path):
         assert read_lines(spark, folder).select(F.spark_partition_id()).distinct().count() > 1
 
 
+def test_files_in_subfolders_are_read_in_the_order_of_their_paths(spark, tmp_path):
+    for name in ("b.xml", "a/2.xml.gz", "a/x=1/3.xml", "_hidden/4.xml"):
+        write_text(tmp_path / "in" / name, [name])
+    lines = read_lines(spark, str(tmp_path / "in"), numbered=True)
+    assert tuples(lines.select("line_no", "line")) == [(1, "a/2.xml.gz"), (2, "a/x=1/3.xml"), (3, "b.xml")]
+
+
+def test_sorted_output_has_the_requested_folders_however_small_its_parts(spark, out):
+    rows = spark.range(9_000).selectExpr("id", "if(id % 3 = 0, '02000', lpad(id, 5, '0')) as key")
+    write_ordered(sort_into_files(rows.withColumn("line", F.col("key")), "key", "id", 5, part_bytes=4_096), out)
+    folders = [read_text(folder) for folder in sorted(Path(out).glob("file_index=*"))]
+    assert len(folders) == 5 and all(folders) and sum("02000" in lines for lines in folders) == 1
+    assert sum(folders, []) == sorted(found.key for found in rows.collect())
+    assert max(len(part.read_text().split()) for part in Path(out).rglob("part-*")) < 900
+
+
 def test_a_folder_without_files_is_an_error(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         read_lines(spark, str(tmp_path))
@@ -82,6 +98,13 @@ def test_intermediates_lie_in_the_shared_folder_and_only_a_blocks_own_are_discar
     assert earlier.count() == 3
 
 
+def test_only_the_result_of_a_distilled_computation_stays(spark):
+    steps = []
+    result = distill(spark, lambda: steps.append(materialize(spark.range(3))) or steps[0].where("id > 0"))
+    assert not exists(spark, steps[0].inputFiles()[0])
+    assert tuples(result) == [(1,), (2,)]
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
@@ -107,6 +130,15 @@ def test_a_keyed_table_upserts_ignores_replays_and_compacts(spark, out):
     assert len(table.superseded_folders()) == 3
 
 
+def test_a_keyed_table_expires_its_own_replaced_folders_and_no_others(spark, out):
+    KeyedTable(spark, out, "id long", ["id"]).upsert(spark.range(1))
+    table = KeyedTable(spark, out, "id long", ["id"], max_changes=1)
+    for size in (2, 3, 4):
+        table.upsert(spark.range(size))
+    left = [path.name.lstrip("0") for path in sorted(Path(out).iterdir())]
+    assert left == ["-changes", "2-snapshot", "3-changes", "3-snapshot"] and table.read().count() == 4
+
+
 def test_a_task_that_fails_and_runs_again_neither_loses_nor_doubles_rows(spark, out):
     @F.udf("string", useArrow=False)
     def fail_once(number):

@@ -7,12 +7,13 @@ from xml.etree import ElementTree
 
 import pytest
 
-from tests.support import assert_matches_sql, read_folders, read_text, row, tuples, write_text
+from tests.support import assert_matches_sql, bytes_read, read_folders, read_text, row, tuples, write_text
 from threadmill import catalog
 from threadmill.cli import build_parser, main
+from threadmill.plans.ingest import merging
 from threadmill.plans.ingest.merging import CommentTable
-from threadmill.schemas import COMMENTS
-from threadmill.sources.dumps import Dump
+from threadmill.runtime.session import configured
+from threadmill.schemas import COMMENTS, POSTS, USERS
 from threadmill.sources.lines import read_keyed_lines
 from threadmill.sources.tables import read_table, table_path
 
@@ -59,9 +60,9 @@ def run(spark, delivery, awkward, tmp_path, out, capsys):
     return run_command
 
 
-USER_COUNTS = {"users_read": 3, "users_malformed": 1}
-POST_COUNTS = {"posts_read": 3, "posts_malformed": 1}
-COMMENT_COUNTS = {"comments_read": 4, "comments_malformed": 1}
+USER_COUNTS = {"users_read": 3, "users_malformed": 1, "users_framing": 3}
+POST_COUNTS = {"posts_read": 3, "posts_malformed": 1, "posts_framing": 3}
+COMMENT_COUNTS = {"comments_read": 4, "comments_malformed": 1, "comments_framing": 3}
 PAIRS = [f"{user}\t{comment}" for user in (ANN_BEFORE, ANN) for comment in (FIRST, SECOND)]
 UNMATCHED = [f"{BOB}\t", f"\t{UNKNOWN}"]
 
@@ -143,6 +144,11 @@ def test_folders_written_and_counts_reported(run, tmp_path, out, command):
         "join-users-comments {users} {comments} {out} sideways",
         "lookup-comment-authors {comments} {users} {out} fullouter",
         "presorted-join {users} {comments} {tmp}/prepared {out} anti",
+        "join-users-comments {users} {site_comments} {out} inner",
+        "lookup-comment-authors {comments} {site_users} {out} inner",
+        "join-keyed-files {users} {comments} {out} leftouter",
+        "user-history-pages {site_posts} {site_comments} {out} --page-size 0",
+        "store-sync-reputation {site_users} , karma {out} --store-folder {tmp}/store",
         "sample-dump-lines {users} {out} 5",
         "bin-users-by-reputation {posts} {tmp} {out}",
         "month-folders-read {tmp} JAN,SMARCH {out}",
@@ -183,17 +189,30 @@ def test_the_top_users_are_in_one_file_highest_first(run, out):
 
 
 def test_sorted_files_are_named_in_order(run, out):
-    assert run("sort-users-by-last-access {users} {out} --files 3") == USER_COUNTS
-    assert read_text(out) == [BOB, ANN_BEFORE, ANN] and len(list(Path(out).glob("part-*"))) == 3
+    assert run("sort-users-by-last-access {users} {out} --files 4") == USER_COUNTS
+    assert read_folders(out) == {"00000": [BOB], "00001": [ANN_BEFORE], "00002": [ANN], "00003": []}
 
 
 def test_keyed_lines_read_back_whole(spark, run, tmp_path, out):
-    assert run("key-lines-by-attribute {comments} {out} UserId") == {"records_read": 4, "records_malformed": 1}
+    report = run("key-lines-by-attribute {comments} {out} UserId")
+    assert report == {"records_read": 4, "records_malformed": 1, "records_framing": 3}
     assert tuples(read_keyed_lines(spark, out)) == [("1", FIRST), ("1", SECOND), ("3", UNKNOWN)]
     run("key-lines-by-attribute {comments} {tmp}/names UserDisplayName")
     assert tuples(read_keyed_lines(spark, str(tmp_path / "names"))) == [("a\tguest", GUEST)]
 
 
+def test_keyed_files_are_joined_by_the_keys_written_in_them(run, tmp_path, out):
+    run("key-lines-by-attribute {users} {tmp}/users Id")
+    run("key-lines-by-attribute {comments} {tmp}/comments UserId")
+    write_text(tmp_path / "comments" / "more.gz", ["n/a\tno integer", "no tab"])
+    report = run("join-keyed-files {tmp}/users {tmp}/comments {out} Outer")
+    assert report == dict(users_read=3, users_without_key=0, comments_read=3, comments_without_key=2, written=6)
+    assert sorted(read_text(out)) == sorted(PAIRS + UNMATCHED)
+    write_text(tmp_path / "comments" / "last", ["02\t any\tvalue "])
+    run("join-keyed-files {tmp}/users {tmp}/comments {tmp}/inner inner")
+    assert sorted(read_text(tmp_path / "inner")) == sorted([*PAIRS, f"{BOB}\t any\tvalue "])
+
+
 ANONYMOUS = sorted(
     line.strip()
     for line in [
@@ -225,8 +244,17 @@ def test_a_filter_trained_from_files_screens_words_and_ids(run, tmp_path, out):
     assert run("bloom-train {site_comments} {tmp}/commenters --column user_id")["key_count"] == 5
     assert run("bloom-filter-comments {comments} {out} {tmp}/filter") == COMMENT_COUNTS | {"kept": 2}
     assert read_text(out) == [FIRST, SECOND]
-    run("bloom-join-reputable {users} {comments} {tmp}/joined rightouter {tmp}/filter")
-    assert read_text(tmp_path / "joined") == [f"\t{UNKNOWN}"]
+
+
+def test_a_saved_filter_is_used_only_if_it_holds_every_kept_user(run, tmp_path, out):
+    write_text(tmp_path / "keys" / "ids.txt", ["1", "3"])
+    run("bloom-train {tmp}/keys {tmp}/filter")
+    run("bloom-join-reputable {users} {comments} {out} rightouter {tmp}/filter")
+    assert sorted(read_text(out)) == sorted([*PAIRS[2:], f"\t{UNKNOWN}"])
+    run("bloom-join-reputable {users} {comments} {tmp}/unmatched anti {tmp}/filter")
+    assert read_text(tmp_path / "unmatched") == [f"\t{UNKNOWN}"]
+    run("bloom-join-reputable {users} {comments} {tmp}/wider inner {tmp}/filter --above 15", status=2)
+    assert not (tmp_path / "wider").exists()
 
 
 def test_prepared_copies_are_joined_again_without_the_inputs(run, tmp_path, out):
@@ -234,6 +262,8 @@ def test_prepared_copies_are_joined_again_without_the_inputs(run, tmp_path, out)
     assert report == USER_COUNTS | COMMENT_COUNTS | {"written": 4}
     assert run("presorted-join gone gone {tmp}/prepared {tmp}/again OUTER") == {"written": 6}
     assert sorted(read_text(tmp_path / "again")) == sorted(PAIRS + UNMATCHED)
+    assert run("presorted-join {users} {comments} {tmp}/prepared {tmp}/same inner") == {"written": 4}
+    run("presorted-join {users}/0.xml {comments} {tmp}/prepared {tmp}/changed inner", status=2)
 
 
 def test_loaded_tables_are_joined_into_a_table(spark, run, awkward, out):
@@ -257,17 +287,108 @@ def test_dumps_are_nested_regrouped_and_flattened_again(spark, run, tmp_path, ou
     assert question[0].attrib == ElementTree.fromstring(FIRST).attrib
 
     write_text(Path(out) / "part-cut", ['<post Id="13" PostTypeId="1">'])
-    assert run("nest-question-answers {out} {tmp}/plain") == POST_COUNTS
+    assert run("nest-question-answers {out} {tmp}/plain") == POST_COUNTS | {"posts_framing": 0}
     assert list(map(outline, read_text(tmp_path / "plain"))) == [["question", 10, ["answers", 11]]]
     run("nest-question-answers {out} {tmp}/deep --keep-comments")
     (deep,) = read_text(tmp_path / "deep")
     assert outline(deep) == ["question", 10, *on_question, ["answers", 11, on_answer]]
+    assert run("nest-dumps-to-questions {posts} {comments} {tmp}/direct") == POST_COUNTS | COMMENT_COUNTS
+    assert read_text(tmp_path / "direct") == [deep]
 
-    assert run("flatten-nested-comments {out} {tmp}/flat") == POST_COUNTS
+    assert run("flatten-nested-comments {out} {tmp}/flat") == POST_COUNTS | {"posts_framing": 0}
     flat = spark.read.parquet(str(tmp_path / "flat")).select("post_id", "child_no", "comment_id")
     assert tuples(flat) == [(10, 1, 100), (10, 2, 103), (11, 1, 101)]
 
 
+def test_with_a_page_size_every_list_is_written_as_numbered_pages(run, tmp_path, out):
+    def pages(folder: str | Path) -> list[tuple]:
+        numbers = re.compile(r'PartNo="(.)" PartCount="(.)"')
+        return sorted((outline(line), *numbers.search(line).groups()) for line in read_text(folder))
+
+    run("nest-post-comments {posts} {comments} {out} --page-size 1")
+    assert pages(out) == [
+        (["post", 10, ["comments", 100]], "1", "2"),
+        (["post", 10, ["comments", 103]], "2", "2"),
+        (["post", 11, ["comments", 101]], "1", "1"),
+        (["post", 12], "1", "1"),
+    ]
+    answers = [f'<post Id="{post_id}" PostTypeId="2" ParentId="1"/>' for post_id in (3, 2)]
+    write_text(tmp_path / "nested" / "0.xml", ['<post Id="1" PostTypeId="1"><comments Id="9"/></post>', *answers])
+    run("nest-question-answers {tmp}/nested {tmp}/questions --keep-comments --page-size 1")
+    assert pages(tmp_path / "questions") == [
+        (["question", 1, ["answers", 2]], "2", "2"),
+        (["question", 1, ["comments", 9], ["answers", 3]], "1", "2"),
+    ]
+    run("wiki-link-index {posts} {tmp}/links --domain w.example --page-size 1")
+    assert sorted(read_text(tmp_path / "links")) == [f"http://en.w.example/wiki/a\t{page}\t2\t11" for page in (1, 2)]
+
+
+def test_xml_comments_and_text_between_children_are_skipped(spark, run, tmp_path, out):
+    lines = [
+        '<post Id="1"><!-- <comments Id="7"/> --><comments Id="2"><?pi?></comments>a &amp; b<comments Id="3"/></post>',
+        '<post Id="4"><!-- two -- dashes --></post>',
+        '<post Id="<!-- -->5"/>',
+    ]
+    write_text(tmp_path / "nested" / "0.xml", lines)
+    assert run("flatten-nested-comments {tmp}/nested {out}") == dict(posts_read=1, posts_malformed=2, posts_framing=0)
+    assert tuples(spark.read.parquet(out).select("post_id", "comment_id")) == [(1, 2), (1, 3)]
+
+
+def test_a_history_is_written_page_by_page(run, out):
+    report = run("user-history-pages {site_posts} {site_comments} {out} --page-size 2")
+    pages = list(map(json.loads, read_text(out)))
+    assert report == {"written": len(pages)} and max(page["part_count"] for page in pages) > 1
+    assert all(len(page["entries"]) == 2 or page["part_no"] == page["part_count"] for page in pages)
+
+
+def test_an_export_is_published_with_every_line_accounted_for(spark, run, tmp_path, out):
+    write_text(tmp_path / "comments" / "0.xml", [FIRST, row(Id=104, PostId=12), row(Id=105, PostId=11, UserId=3), row()])
+    report = run("load-site-export {users} {posts} {tmp}/comments {out}")
+    assert {name: count for name, count in report.items() if count} == USER_COUNTS | POST_COUNTS | {
+        **dict(users_loaded=2, users_superseded=1, posts_loaded=2, posts_orphan=1),
+        **dict(comments_read=4, comments_loaded=2, comments_orphan=1, comments_no_id=1),
+    }
+    users, posts, comments = (spark.read.parquet(f"{out}/{name}") for name in ("users", "posts", "comments"))
+    assert [users.columns, posts.columns, comments.columns] == [USERS.columns, POSTS.columns, COMMENTS.columns]
+    assert tuples(users.select("id", "reputation")) == [(1, 6000), (2, 20)]
+    assert tuples(posts.select("id", "owner_user_id")) == [(10, 1), (11, 1)]
+    assert tuples(comments.select("id", "user_id")) == [(100, 1), (105, None)]
+    assert tuples(spark.read.parquet(f"{out}/quarantine").select("dump", "file_name", "line_in_file", "status")) == [
+        ("comments", "0.xml", 2, "orphan"),
+        ("comments", "0.xml", 4, "no_id"),
+        ("posts", "1.xml.gz", 1, "orphan"),
+        ("posts", "1.xml.gz", 2, "malformed"),
+        ("users", "0.xml", 3, "superseded"),
+        ("users", "1.xml.gz", 2, "malformed"),
+    ]
+
+
+@pytest.mark.parametrize(
+    "command, scans",
+    [
+        ("sample-dump-lines {tmp}/dump {out} 0.5", 1),
+        ("anonymize-comments {tmp}/dump {out} 7", 1),
+        ("anonymize-and-distinct {tmp}/dump {out}", 1),
+        ("ingest-dump comments {tmp}/dump {out}", 2),
+        ("lookup-comment-authors {comments} {tmp}/dump {out} inner", 2),
+    ],
+)
+def test_a_dump_is_read_again_only_to_number_its_lines_and_settings_stay(spark, run, tmp_path, command, scans):
+    write_text(tmp_path / "dump" / "0.xml", [row(Id=1).ljust(9_999)] * 100)
+    settings, before = spark.conf.getAll, bytes_read(spark)
+    run(command)
+    assert round((bytes_read(spark) - before) / 10**6) == scans
+    assert spark.conf.getAll == settings
+
+
+def test_a_sample_of_files_does_not_depend_on_the_sessions_splits(spark, run, tmp_path, out):
+    write_text(tmp_path / "lines" / "0.txt", map(str, range(2_000)))
+    run("sample-dump-lines {tmp}/lines {out} 0.5")
+    with configured(spark, {"spark.sql.files.maxPartitionBytes": "1k"}):
+        run("sample-dump-lines {tmp}/lines {tmp}/again 0.5")
+    assert read_text(out) == read_text(tmp_path / "again") and 900 < len(read_text(out)) < 1_100
+
+
 def test_each_bin_of_saved_files_succeeds_or_fails_by_itself(run, tmp_path, out):
     run("bin-users-by-activity {posts} {users} {tmp}/bins")
     report = run("mean-reputation-of-bin-files {tmp}/bins/bin=belowAverage {tmp}/bins/bin=aboveAverage {out}")
@@ -282,6 +403,14 @@ def test_a_load_quarantines_malformed_lines_with_their_place(spark, run, out):
     assert tuples(spark.read.parquet(f"{out}/rows").select("line_no", "reputation")) == [(3, 10), (4, 20), (5, 6000)]
     quarantine = spark.read.parquet(f"{out}/quarantine").select("file_name", "line_in_file", "line")
     assert tuples(quarantine) == [("1.xml.gz", 2, CUT_OFF)]
+    assert spark.read.parquet(f"{out}/rows").columns == ["line_no", *USERS.columns]
+    assert sorted(path.name for path in Path(out).iterdir()) == ["quarantine", "rows"]
+
+
+def test_a_load_in_the_wrong_format_reports_framing_and_gives_empty_tables(spark, run, tmp_path, out):
+    write_text(tmp_path / "other" / "0.csv", ["id,reputation", "1,10"])
+    assert run("ingest-dump users {tmp}/other {out}") == dict(users_read=0, users_malformed=0, users_framing=2)
+    assert spark.read.parquet(f"{out}/rows").isEmpty() and spark.read.parquet(f"{out}/quarantine").isEmpty()
 
 
 def test_files_and_attributes_of_several_folders_are_audited(run, delivery, tmp_path, out):
@@ -297,10 +426,22 @@ def test_merging_the_same_dump_again_changes_nothing(run):
     assert run("upsert-users-from-dump {out} {users} {tmp}/next") == once | dict(updated=0, unchanged=2)
 
 
+def appended(read: int, malformed: int, framing: int, inserted: int) -> dict:
+    return dict(comments_read=read, comments_malformed=malformed, comments_framing=framing, inserted=inserted)
+
+
+def test_appending_reads_a_replaced_file_in_full(spark, run, tmp_path, out):
+    write_text(tmp_path / "in" / "a {b} [c] *%.xml", [row(Id=n) for n in (1, 2, 3)])
+    assert run("append-new-comments {tmp}/in {out}") == appended(3, 0, 0, inserted=3)
+    write_text(tmp_path / "in" / "a {b} [c] *%.xml", [row(Id=n) for n in (4, 5, 6, 3, 7)])
+    assert run("append-new-comments {tmp}/in {out}") == appended(5, 0, 0, inserted=4)
+    assert tuples(CommentTable(spark, out).read().select("id")) == [(n,) for n in range(1, 8)]
+
+
 def test_appending_skips_the_files_that_were_loaded(spark, run, out):
-    assert run("append-new-comments {comments}/0.xml {out}") == dict(comments_read=2, comments_malformed=0, inserted=2)
-    assert run("append-new-comments {comments} {out}") == dict(comments_read=2, comments_malformed=1, inserted=2)
-    assert run("append-new-comments {comments} {out}") == dict(comments_read=0, comments_malformed=0, inserted=0)
+    assert run("append-new-comments {comments}/0.xml {out}") == appended(2, 0, 2, inserted=2)
+    assert run("append-new-comments {comments} {out}") == appended(2, 1, 1, inserted=2)
+    assert run("append-new-comments {comments} {out}") == appended(0, 0, 0, inserted=0)
     loaded = tuples(CommentTable(spark, out).read().select("id", "source_file"))
     assert loaded == [(100, "0.xml"), (101, "0.xml"), (102, "1.xml.gz"), (103, "1.xml.gz")]
 
@@ -308,13 +449,13 @@ def test_appending_skips_the_files_that_were_loaded(spark, run, out):
 def test_appending_in_pieces_and_after_a_stop_equals_one_run(spark, tables, out, monkeypatch):
     table, lines = CommentTable(spark, out), read_table(spark, tables, "comment_dump")
     table.start_with(read_table(spark, tables, "site_comments"))
-    table.append(Dump(lines.where("line_no < 500"), COMMENTS))
+    table.append_lines(lines.where("line_no < 500"))
     with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
         # Stop after the rows have been written, but before the note of what was read.
-        patch.setattr(table, "loaded_files", lambda files=table.loaded_files(): files)
-        patch.setattr(table, "_furthest", lambda *_: 1 / 0)
-        table.append(Dump(lines, COMMENTS))
-    table.append(Dump(lines, COMMENTS))
+        patch.setattr(merging, "write_table", lambda *_: 1 / 0)
+        table.append_lines(lines)
+    table.append_lines(lines)
+    assert table.append_lines(lines) == appended(0, 0, 0, inserted=0)
     assert_matches_sql(table.read(), "append_new_comments", tables)
 
 
@@ -329,7 +470,8 @@ def test_no_file_of_an_unrequested_month_is_opened(run, tmp_path, out):
 def test_generated_and_exported_dumps_load_again(run, tmp_path):
     write_text(tmp_path / "words" / "list.txt", ["R&D", "<3", '26"'])
     assert run("generate-comments 3 20 {tmp}/words {tmp}/made") == {"written": 60}
-    assert run("ingest-dump comments {tmp}/made {out}") == {"comments_read": 60, "comments_malformed": 0}
+    report = run("ingest-dump comments {tmp}/made {out}")
+    assert report == {"comments_read": 60, "comments_malformed": 0, "comments_framing": 0}
     assert run("export-xml comments {out}/rows {tmp}/again") == {"written": 60}
     assert sorted(read_text(tmp_path / "again")) == sorted(read_text(tmp_path / "made"))
 

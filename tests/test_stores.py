@@ -2,8 +2,9 @@ from datetime import datetime
 
 import pytest
 
-from tests.support import plan, read_text, row, tuples, write_text
+from tests.support import plan, read_text, row, tuples, write_parquet, write_text
 from threadmill.plans.stores import reputations
+from threadmill.schemas import STORE_ENTRIES, USERS
 from threadmill.sources.redis_store import RedisStore
 from threadmill.sources.stores import Location, TableStore, hash_locations
 
@@ -55,11 +56,29 @@ def test_hosts_and_hash_must_be_named(hosts, name):
         hash_locations(hosts, name)
 
 
+def test_a_sync_repairs_the_hash_and_a_second_one_changes_nothing(spark, store, tmp_path, out, monkeypatch):
+    monkeypatch.setattr(reputations, "_open", lambda *_: store)
+    hosts = hosts_in(tmp_path, range(6))
+    before = [(2, "karma", "7", "30"), (0, "karma", "7", "30"), (3, "karma", "8", "4 "), (1, "karma", "6", "1")]
+    before = [(hosts[host], *entry) for host, *entry in [*before, (0, "other", "7", "1")]]
+    store.write(spark.createDataFrame(before, STORE_ENTRIES).coalesce(1))
+    rows = [dict(id=6), dict(id=7, reputation=30), dict(id=8, reputation=4), dict(id=9, reputation=-5)]
+    arguments = write_parquet(tmp_path / "users.parquet", USERS.ddl, rows), ",".join(hosts), "karma"
+    report = reputations.store_sync_reputation_job(spark, *arguments, str(tmp_path / "changes"))
+    assert report == dict(inserted=1, deleted=2, updated=1, unchanged=1)
+    changes = spark.read.parquet(str(tmp_path / "changes")).select("entry_key", "outcome")
+    assert tuples(changes) == [("6", "deleted"), ("7", "deleted"), ("8", "updated"), ("9", "inserted")]
+    again = reputations.store_sync_reputation_job(spark, *arguments, str(tmp_path / "again"))
+    assert again == dict(inserted=0, deleted=0, updated=0, unchanged=3)
+    assert tuples(store.read([Location(hosts[0], "other")])) == before[-1:]
+
+
 def test_the_jobs_fill_and_export_a_store(spark, store, tmp_path, out, monkeypatch):
     monkeypatch.setattr(reputations, "RedisStore", lambda _: store)
     hosts, folder = ",".join(hosts_in(tmp_path, range(6))), out if isinstance(store, TableStore) else None
     lines = [row(Id=7, Reputation=30, LastAccessDate="2013-03-01T00:00:00.000"), row(Id=8, Reputation=4), "<row"]
-    dump, counts = write_text(tmp_path / "users" / "0.xml", lines), {"users_read": 2, "users_malformed": 1}
+    dump = write_text(tmp_path / "users" / "0.xml", lines)
+    counts = {"users_read": 2, "users_malformed": 1, "users_framing": 0}
     assert reputations.store_write_reputation_job(spark, dump, hosts, "karma", folder) == counts
     assert reputations.store_write_by_month_job(spark, dump, hosts, folder) == counts | {"bad_dates": 1}
     assert reputations.store_read_hash_job(spark, hosts, "karma", str(tmp_path / "hash"), folder) == {"written": 2}

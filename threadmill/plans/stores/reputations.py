@@ -16,16 +16,17 @@ from threadmill.functions.text import escape_field
 from threadmill.functions.times import MONTH_NAMES, month_numbers
 from threadmill.plans import batch_job
 from threadmill.runtime.counters import Counters, Report
-from threadmill.runtime.workspace import scratch_path
+from threadmill.runtime.workspace import materialize, scratch_path
 from threadmill.schemas import USERS
 from threadmill.sources.dumps import Dump
 from threadmill.sources.redis_store import RedisStore
-from threadmill.sources.sinks import write_tsv
+from threadmill.sources.sinks import write_table, write_tsv
 from threadmill.sources.stores import Location, Store, TableStore, hash_locations, host_list, route_entries
-from threadmill.sources.tables import read_table
+from threadmill.sources.tables import read_entity, read_table
 
 SITE_HOSTS = ",".join(f"kv{number}.example" for number in range(6))
 REPUTATION_HASH = "reputation"
+SYNC_OUTCOMES = INSERTED, DELETED, UPDATED, UNCHANGED = ("inserted", "deleted", "updated", "unchanged")
 
 
 def month_homes(hosts: str | Sequence[str]) -> list[Location]:
@@ -45,6 +46,26 @@ def write_reputations(users: DataFrame, store: Store, hosts: str | Sequence[str]
     store.write(route_entries(_last_reputations(users), hosts, hash_name))
 
 
+def differences(users: DataFrame, store: Store, hosts: str | Sequence[str], hash_name: str) -> DataFrame:
+    """Each entry that the hash has or should have, with its ``old_value``, ``new_value`` and ``outcome``.
+
+    It should have one entry per user with a reputation, on the host that the id routes to, and nothing else.
+    """
+    rated = users.where(present("reputation"))
+    pairs = rated.selectExpr("string(id) as entry_key", "string(reputation) as entry_value")
+    wanted = route_entries(pairs, hosts, hash_name).selectExpr("host", "entry_key", "entry_value as new_value")
+    found = store.read(hash_locations(hosts, hash_name)).selectExpr("host", "entry_key", "entry_value as old_value")
+    old, new = F.col("old_value"), F.col("new_value")
+    outcome = F.when(old.isNull(), INSERTED).when(new.isNull(), DELETED).when(old != new, UPDATED).otherwise(UNCHANGED)
+    return found.join(wanted, ["host", "entry_key"], "full").withColumn("outcome", outcome)
+
+
+def repair(store: Store, hash_name: str, saved_differences: DataFrame) -> None:
+    """Apply differences. They must have been saved, since computing them again would see the repaired entries."""
+    changes = saved_differences.where(F.col("outcome") != UNCHANGED).withColumn("hash_name", F.lit(hash_name))
+    store.write(changes.selectExpr("host", "hash_name", "entry_key", "new_value as entry_value"))
+
+
 def write_by_month(users: DataFrame, store: Store, hosts: str | Sequence[str]) -> None:
     """Set each user's reputation in the hash of their month of last access, whatever the year."""
     dated = users.where(present("last_access_date"))
@@ -91,6 +112,14 @@ def store_write_by_month(spark: SparkSession, tables: str) -> DataFrame:
     return store.read([location for name in MONTH_NAMES for location in hash_locations(SITE_HOSTS, name)])
 
 
+def store_sync_reputation(spark: SparkSession, tables: str) -> DataFrame:
+    """Make the reputation hash agree with the user table, and return what became of each entry."""
+    store = _site_store(spark, tables)
+    found = materialize(differences(read_table(spark, tables, "site_users"), store, SITE_HOSTS, REPUTATION_HASH))
+    repair(store, REPUTATION_HASH, found)
+    return found
+
+
 def _open(spark: SparkSession, store_folder: str | None) -> Store:
     return RedisStore(spark) if store_folder is None else TableStore(spark, store_folder)
 
@@ -130,6 +159,20 @@ def store_write_reputation_job(
     return counters.report()
 
 
+@batch_job
+def store_sync_reputation_job(
+    spark: SparkSession, users: str, hosts: str, hash_name: str, output: str, store_folder: str | None = None
+) -> Report:
+    """Repair missing, outdated, misplaced and obsolete entries of a hash, and write the changes as a table."""
+    counters, store = Counters(), _open(spark, store_folder)
+    found = differences(read_entity(spark, users, USERS), store, hosts, hash_name)
+    changes = materialize(counters.watch_values(found, "outcome", SYNC_OUTCOMES).where(F.col("outcome") != UNCHANGED))
+    report = counters.report()
+    repair(store, hash_name, changes)
+    write_table(changes, output)
+    return report
+
+
 @batch_job
 def store_write_by_month_job(
     spark: SparkSession, users: str, hosts: str = SITE_HOSTS, store_folder: str | None = None

@@ -1,22 +1,25 @@
 """A Parquet table that takes upserts, kept as a series of numbered folders.
 
-A change costs as much as its own rows, never a rewrite of the table. Each folder appears atomically and
-each number is used once, so a stopped or replayed write neither loses nor doubles a row. There is one
-writer at a time.
+A change costs as much as its own rows; after ``max_changes`` of them the table is rewritten as a snapshot.
+Each folder appears atomically and each number is used once, so a stopped or replayed write neither loses
+nor doubles a row. There is one writer at a time.
+
+A writer removes its own folders once two snapshots have followed them, which gives readers a whole cycle to
+finish. It never removes what earlier runs wrote; :meth:`KeyedTable.superseded_folders` lists that.
 """
 
 from __future__ import annotations
 
 import re
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from threadmill.operators.ranking import last_per_key
-from threadmill.runtime.files import list_names
+from threadmill.runtime.files import list_names, resolve
 from threadmill.sources.sinks import write_table
 from threadmill.sources.tables import small_table
 
@@ -39,6 +42,7 @@ class KeyedTable:
     partition_by: Sequence[str] = ()
     base: DataFrame | None = None
     max_changes: int = 16
+    _written: list[str] = field(default_factory=list, init=False, repr=False)
 
     def read(self) -> DataFrame:
         """The current rows. Filters on the keys reach the files."""
@@ -59,15 +63,27 @@ class KeyedTable:
         if version is not None and version <= latest:
             return False
         version = latest + 1 if version is None else version
-        write_table(rows, f"{self.path}/{version:010d}-{_CHANGES}", self.partition_by)
+        self._write(rows, version, _CHANGES)
         if len(self._live_folders()) > self.max_changes:
-            write_table(self.read(), f"{self.path}/{version:010d}-{_SNAPSHOT}", self.partition_by)
+            self._expire_own_folders()
+            self._write(self.read(), version, _SNAPSHOT)
         return True
 
     def superseded_folders(self) -> list[str]:
         """Folders that a snapshot has replaced. They may be expired once no earlier reader is running."""
         return [f"{self.path}/{name}" for name in self._folders()[: -len(self._live_folders())]]
 
+    def _write(self, rows: DataFrame, version: int, kind: str) -> None:
+        folder = f"{self.path}/{version:010d}-{kind}"
+        write_table(rows, folder, self.partition_by)
+        self._written.append(folder)
+
+    def _expire_own_folders(self) -> None:
+        superseded = self.superseded_folders()
+        while self._written and self._written[0] in superseded:
+            system, location = resolve(self.spark, self._written.pop(0))
+            system.delete(location, True)
+
     def _folders(self) -> list[str]:
         pattern = re.compile(rf"\d{{10}}-({_CHANGES}|{_SNAPSHOT})")
         return [name for name in list_names(self.spark, self.path) if pattern.fullmatch(name)]

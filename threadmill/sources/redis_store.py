@@ -73,7 +73,7 @@ class RedisHashes(DataSource):
 
     def writer(self, schema, overwrite: bool) -> DataSourceArrowWriter:
         if overwrite:
-            raise ValueError("entries are only ever set, never cleared; use the mode append")
+            raise ValueError("a whole hash is never cleared; use the mode append")
         return _HashWriter(self.options["connector"])
 
 
@@ -108,5 +108,8 @@ class _HashWriter(DataSourceArrowWriter):
                 for (host, hash_name), page in pages.items():
                     if host not in clients:
                         clients[host] = connections.enter_context(closing(resolve_name(self._connector)(host)))
-                    clients[host].hset(hash_name, mapping=page)
+                    if values := {key: value for key, value in page.items() if value is not None}:
+                        clients[host].hset(hash_name, mapping=values)
+                    if obsolete := page.keys() - values.keys():
+                        clients[host].hdel(hash_name, *obsolete)
         return WriterCommitMessage()

@@ -31,7 +31,7 @@ class Store(Protocol):
         """The entries of these hashes. No other host is contacted."""
 
     def write(self, entries: DataFrame) -> None:
-        """Set entries that differ in host, hash or key. Doing so twice changes nothing."""
+        """Set entries that differ in host, hash or key; a null value deletes one. A rerun changes nothing."""
 
 
 class TableStore:
@@ -49,7 +49,8 @@ class TableStore:
         for host, hash_name in locations:
             hosts_by_hash.setdefault(hash_name, []).append(host)
         wanted = ((F.col("hash_name") == name) & F.col("host").isin(hosts) for name, hosts in hosts_by_hash.items())
-        return self._table.read().where(reduce(or_, wanted, F.lit(False))).select(*ENTRY_KEY, "entry_value")
+        entries = self._table.read().where(reduce(or_, wanted, F.lit(False)))
+        return entries.where("entry_value is not null").select(*ENTRY_KEY, "entry_value")
 
     def write(self, entries: DataFrame) -> None:
         self._table.upsert(entries)
