@@ -1,5 +1,6 @@
 """Reading lines, publishing outputs, counting, and the shared folder."""
 
+import time
 from datetime import datetime
 from pathlib import Path
 from types import SimpleNamespace
@@ -151,3 +152,15 @@ def test_a_task_that_fails_and_runs_again_neither_loses_nor_doubles_rows(spark,
     write_lines(counters.watch_all(shuffled.select(fail_once("id").alias("line"))), out)
     assert read_text(out) == [str(found.id) for found in shuffled.collect()]
     assert counters.report() == {"written": 1_000}
+
+
+def test_a_materialized_table_frees_its_shuffle_files(spark):
+    def shuffle_files() -> set[Path]:
+        folders = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().localDirsString()
+        return {file for folder in folders for file in Path(folder).glob("*/shuffle_*.data")}
+
+    before, deadline = shuffle_files(), time.monotonic() + 10
+    materialize(spark.range(1_000).repartition(3, "id"))
+    while shuffle_files() - before:
+        assert time.monotonic() < deadline
+        time.sleep(0.05)
