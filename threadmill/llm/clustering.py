@@ -18,11 +18,12 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from threadmill.llm.components import star_components
-from threadmill.llm.corpus import match_keys
+from threadmill.llm.components import large_star, star_components
+from threadmill.llm.corpus import MAX_BROADCAST_KEYS
 from threadmill.llm.minhash import MinHash
 from threadmill.llm.shingles import shingle_set
 from threadmill.llm.tasks import map_groups, map_texts
+from threadmill.operators.joins import lookup_join
 from threadmill.operators.skew import salted_join
 from threadmill.runtime.workspace import materialize, materialize_measured
 
@@ -56,10 +57,12 @@ def cluster_texts(texts: DataFrame, minhash: MinHash, tile_members: int = TILE_M
 def _components(sets: DataFrame, texts: DataFrame, minhash: MinHash, tile_members: int) -> DataFrame:
     crowded = F.col("bucket_rows") > tile_members
     members, measured = materialize_measured(_colliding(sets, minhash), crowded=F.count_if(crowded))
-    texts = materialize(match_keys(texts, members, {"id": texts["id"]}, "semi").distinct())
+    ids = members.select("id").distinct()
+    ids = F.broadcast(ids) if measured["rows"] <= MAX_BROADCAST_KEYS else ids
+    texts, signatures = materialize(texts.join(ids, "id", "semi").distinct()), sets.join(ids, "id", "semi")
 
     def links(tiles: DataFrame) -> DataFrame:
-        signed = tiles.join(sets.select("id", "size", "signature"), ["id", "size"]).select(*tiles.columns, "signature")
+        signed = tiles.join(signatures, ["id", "size"]).select(*tiles.columns, "signature")
         columns = "bucket long, tile long, id long, component long, partners array<long>"
         screened = map_groups(signed, 2, minhash.screen, columns)
         return map_groups(
@@ -68,8 +71,9 @@ def _components(sets: DataFrame, texts: DataFrame, minhash: MinHash, tile_member
 
     if not measured["crowded"]:
         return star_components(links(_tiles(members.withColumn("component", F.col("id")), tile_members)))
-    led = star_components(links(_leader_tiles(members.where(crowded), tile_members)))
-    members = _without_loners(materialize(_relabel(members, led)), texts, minhash, tile_members)
+    led = materialize(links(_leader_tiles(members.where(crowded), tile_members)))
+    leaders = large_star(led.groupBy("a").agg(F.min("b")).toDF("node", "parent")).toDF("node", "component")
+    members = _without_loners(materialize(_relabel(members, leaders)), texts, minhash, tile_members)
     return star_components(links(_tiles(members, tile_members)).union(led))
 
 
@@ -77,7 +81,7 @@ def _colliding(sets: DataFrame, minhash: MinHash) -> DataFrame:
     """The members of every bucket that has several. Of buckets with the same members, the first band's stays."""
     banded = sets.withColumn("band", F.explode(F.sequence(F.lit(0), F.lit(minhash.bands - 1))))
     placed = banded.select(minhash.bucket("signature", "band").alias("bucket"), "band", "id", "size")
-    buckets = materialize(
+    buckets = (
         placed.groupBy("bucket")
         .agg(
             F.count("*").alias("bucket_rows"),
@@ -90,7 +94,7 @@ def _colliding(sets: DataFrame, minhash: MinHash) -> DataFrame:
         .agg(F.min_by("bucket", "band").alias("bucket"), F.min("band").alias("band"))
         .drop("membership")
     )
-    return salted_join(placed.drop("band"), buckets, "bucket")
+    return lookup_join(placed.drop("band"), buckets, "bucket")
 
 
 def _relabel(rows: DataFrame, labels: DataFrame) -> DataFrame:
@@ -124,7 +128,7 @@ def _tiles(members: DataFrame, tile_members: int) -> DataFrame:
 
 def _leader_tiles(crowded: DataFrame, tile_members: int) -> DataFrame:
     """Tiles in which each leader meets the members of all its buckets."""
-    followers = materialize(crowded.selectExpr("leader as bucket", "id", "size").distinct())
+    followers = crowded.selectExpr("leader as bucket", "id", "size").distinct()
     loads = followers.groupBy("bucket").agg(F.sum(_load()).alias("load"), F.lit(1).alias("outside_load"))
     roles = "cast(null as int) as band", "id as component", "id = bucket as outside"
     return _deal(salted_join(followers, loads, "bucket").selectExpr("*", *roles), tile_members)
@@ -145,8 +149,8 @@ def _deal(members: DataFrame, tile_members: int) -> DataFrame:
 
 def _without_loners(members: DataFrame, texts: DataFrame, minhash: MinHash, tile_members: int) -> DataFrame:
     """Thin out the buckets that are still crowded. A link needs ``percent`` of a set to occur in another component."""
-    crowds, measured = materialize_measured(_open_buckets(members).where(F.col("outside_load") > tile_members))
-    if not measured["rows"]:
+    crowds = _open_buckets(members).where(F.col("outside_load") > tile_members)
+    if not crowds.count():
         return members
 
     def list_shingles(part: list[bytes]) -> Iterator[tuple[int, np.ndarray]]:

@@ -1,8 +1,8 @@
 """Connected components by alternating large-star and small-star steps (Kiveris et al., 2014).
 
 An edge always points from a ``node`` to a smaller ``parent``. Neither step gathers a node's neighbours: each is
-a partial minimum and a salted join, so a hub with a third of all edges is spread over many tasks. Every step
-is saved to the shared folder, and a lost executor repeats none.
+a partial minimum and a salted join, so a hub with a third of all edges is spread over many tasks. Every pair of
+steps is saved to the shared folder, and a lost executor repeats none.
 """
 
 from __future__ import annotations
@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from threadmill.operators.skew import salted_join
-from threadmill.runtime.workspace import materialize, materialize_measured
+from threadmill.runtime.workspace import materialize
 
 
 def star_components(links: DataFrame) -> DataFrame:
@@ -20,27 +20,28 @@ def star_components(links: DataFrame) -> DataFrame:
     The smallest node itself gets no row, just like a node without links.
     """
     edges = materialize(links.where("a <> b").selectExpr("greatest(a, b) as node", "least(a, b) as parent").distinct())
-    while True:
-        lowest, measured = materialize_measured(_neighbourhoods(edges), unsettled=F.count_if("unsettled"))
-        if not measured["unsettled"]:
-            return edges.withColumnRenamed("parent", "component")
-        edges = materialize(_small_star(materialize(_large_star(edges, lowest))))
+    while _unsettled_nodes(edges):
+        edges = materialize(small_star(large_star(edges)))
+    return edges.withColumnRenamed("parent", "component")
 
 
-def _neighbourhoods(edges: DataFrame) -> DataFrame:
-    """The lowest neighbour of each node that has a parent. In a forest of stars, that is its only neighbour."""
-    ends = edges.selectExpr("inline(array(struct(node, parent as other), struct(parent as node, node as other)))")
-    around = ends.groupBy("node").agg(F.min("other").alias("lowest"), (F.count("*") > 1).alias("unsettled"))
-    return around.where("lowest < node")
-
-
-def _large_star(edges: DataFrame, lowest: DataFrame) -> DataFrame:
+def large_star(edges: DataFrame) -> DataFrame:
     """Every node hands its larger neighbours to the lowest node that it knows."""
-    joined = salted_join(edges, lowest.selectExpr("node as parent", "lowest"), "parent", "left")
+    joined = salted_join(edges, _lowest_parents(edges).withColumnRenamed("node", "parent"), "parent", "left")
     return joined.selectExpr("node", "coalesce(lowest, parent) as parent")
 
 
-def _small_star(edges: DataFrame) -> DataFrame:
+def small_star(edges: DataFrame) -> DataFrame:
     """Every node hands itself and its smaller neighbours to the lowest of those."""
-    joined = salted_join(edges, edges.groupBy("node").agg(F.min("parent").alias("lowest")), "node")
+    joined = salted_join(edges, _lowest_parents(edges), "node")
     return joined.selectExpr("if(parent = lowest, node, parent) as node", "lowest as parent").distinct()
+
+
+def _lowest_parents(edges: DataFrame) -> DataFrame:
+    return edges.groupBy("node").agg(F.min("parent").alias("lowest"))
+
+
+def _unsettled_nodes(edges: DataFrame) -> int:
+    """In a forest of stars, a node that has a parent has no other neighbour."""
+    ends = edges.selectExpr("stack(2, node, true, parent, false) as (node, has_parent)")
+    return ends.groupBy("node").agg(F.expr("any(has_parent) and count(*) > 1 as unsettled")).where("unsettled").count()
