@@ -28,12 +28,12 @@ def unigram(scores: dict[str, float], byte_fallback: bool) -> Unigram:
     st.booleans(),
 )
 def test_ties_and_unknown_characters_go_as_in_a_unigram_tokenizer(scores, text, byte_fallback):
-    tokens, viterbi_tokens, _ = PieceCounter(scores, byte_fallback).count(text)
+    (tokens,), (viterbi_tokens,), _ = PieceCounter(scores, byte_fallback).count([text])
     assert tokens == viterbi_tokens == len(unigram(scores, byte_fallback).tokenize(text))
 
 
 def test_a_tie_goes_to_the_longer_last_piece():
-    assert PieceCounter({"a": -1.0, "b": -1.0, "ab": -2.0}, True).count("ab") == (1, 1, -2.0)
+    assert PieceCounter({"a": -1.0, "b": -1.0, "ab": -2.0}, True).count(["ab"]) == [[1], [1], [-2.0]]
 
 
 def test_odd_rows_count_as_in_both_tokenizers(spark):

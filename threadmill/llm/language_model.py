@@ -13,25 +13,24 @@ from __future__ import annotations
 
 import math
 import zlib
-from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import chain, repeat
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from threadmill.llm.corpus import id_and_text
 from threadmill.llm.log_bilinear import LogBilinear
-from threadmill.llm.tasks import map_texts, text_slices, utf8_texts
+from threadmill.llm.tasks import WORD_SLICE_BYTES, map_text_arrays, text_slices
 from threadmill.operators.skew import salted_join
 from threadmill.runtime.workspace import materialize
 
-# No word can be equal to it. It is symbol 0, and also the context before the first word of a text.
-END = b"\n"
+# No lower-cased word is equal to it. It is symbol 0, and also the context before the first word of a text.
+END = b"END"
 
 # Training goes through the corpus once, in stages that take these ranges of 32 hash buckets. The weights of all
 # tasks are averaged after each stage, and the short first one makes them agree before the long one.
@@ -39,7 +38,8 @@ _STAGES = [(0, 1), (2, 31)]
 _BUCKETS = 32
 
 _MAX_SENT_WORD_BYTES = 64
-_COUNTED_AT_ONCE = 600_000
+_CLASS_BYTES = 3
+_READ_BYTES = 8 * 2**20
 
 
 class Lexicon:
@@ -47,22 +47,21 @@ class Lexicon:
 
     def __init__(self, counts: dict[bytes, int], own_symbols: int, classes: int) -> None:
         words = [END, *sorted(counts.keys() - {END}, key=lambda word: (-counts[word], word))]
-        self.own_words, self.classes = words[:own_symbols], classes
-        self.numbers = {word: number for number, word in enumerate(words)}
+        self.words, self.own_words, self.classes = pa.array(words), words[:own_symbols], classes
         self.counts = np.array([counts.get(word, 0) for word in words])
-        self.symbols = np.array([*range(len(self.own_words)), *map(self.class_of, words[own_symbols:])])
+        self.symbols = np.array([*range(len(self.own_words)), *map(self.class_of, words[own_symbols:])], np.int32)
 
     def class_of(self, word: bytes) -> int:
-        return len(self.own_words) + zlib.crc32(word[:3]) % self.classes
+        return len(self.own_words) + zlib.crc32(word[:_CLASS_BYTES]) % self.classes
 
-    def read(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, list[bytes]]:
+    def read(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, pa.Array]:
         """For the tokens of the texts: their numbers (-1 if rare), their grams of three symbols, and the rare words."""
-        tokens = list(chain.from_iterable([*text.lower().split(), END] for text in texts))
-        numbers = np.fromiter(map(self.numbers.get, tokens, repeat(-1)), np.intp, len(tokens))
-        rare_places = np.flatnonzero(numbers < 0)
-        rare = [tokens[place] for place in rare_places.tolist()]
-        symbols = self.symbols[numbers]
-        symbols[rare_places] = list(map(self.class_of, rare))
+        tokens = _tokens(texts)
+        numbers = pc.index_in(tokens, self.words).fill_null(-1).to_numpy()
+        rare, symbols = tokens.filter(numbers < 0), self.symbols[numbers]
+        beginnings = pc.binary_slice(rare, 0, _CLASS_BYTES).dictionary_encode()
+        classes = np.fromiter(map(self.class_of, beginnings.dictionary.to_pylist()), np.int32)
+        symbols[numbers < 0] = classes[beginnings.indices.to_numpy()]
         previous = np.roll(symbols, 1)
         return numbers, np.stack([np.where(previous, np.roll(symbols, 2), 0), previous, symbols]), rare
 
@@ -124,19 +123,19 @@ def score_documents(docs: DataFrame, model: LanguageModel, *carried: Column) ->
     lexicon, network, normalizers = model.lexicon, model.network, model.network.log_normalizers()
     log_shares = np.log10(model.shares)
 
-    def score(texts: list[bytes]) -> Iterator[tuple]:
+    def score(texts: pa.Array) -> list:
         numbers, grams, rare = lexicon.read(texts)
         counts = np.where(numbers < 0, 0, lexicon.counts[numbers])
         per_share = network.log_probabilities(grams, normalizers) / math.log(10) - log_shares[grams[-1]]
         starts = np.flatnonzero(np.roll(numbers, 1) == 0)
-        per_token = np.ones_like(numbers), counts > 0, np.log10(counts + 1), per_share, numbers < 0
-        *sums, rare_counts = (np.add.reduceat(values, starts).tolist() for values in per_token)
-        rare_ends = np.cumsum(rare_counts).tolist()
-        return zip(*sums, (rare[end - count : end] for count, end in zip(rare_counts, rare_ends)))
+        per_token = np.ones_like(counts), counts > 0, np.log10(counts + 1), per_share, numbers < 0
+        *sums, rare_counts = (np.add.reduceat(values, starts) for values in per_token)
+        return [*sums, pa.ListArray.from_arrays(np.cumsum([0, *rare_counts]), rare)]
 
     columns = "n_tokens long, _known long, _log_counts double, _log_per_share double, _rare array<binary>"
     rows = id_and_text(docs, *carried)
-    partial = materialize(map_texts(rows, score, columns).withColumn("_row", F.monotonically_increasing_id()))
+    scored = map_text_arrays(rows, score, columns, _READ_BYTES)
+    partial = materialize(scored.withColumn("_row", F.monotonically_increasing_id()))
     rare_sums = (
         salted_join(partial.select("_row", F.explode("_rare").alias("word")), model.counts, "word")
         .groupBy("_row")
@@ -154,21 +153,15 @@ def score_documents(docs: DataFrame, model: LanguageModel, *carried: Column) ->
     )
 
 
-def _count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    counts = Counter()
+def _tokens(texts: pa.Array) -> pa.Array:
+    """The tokens of all texts, end to end."""
+    ended = pc.binary_join_element_wise(pc.ascii_lower(texts.cast(pa.string()).fill_null("")), END.decode(), " ")
+    return pc.ascii_split_whitespace(pc.ascii_ltrim_whitespace(ended)).flatten().cast(pa.binary())
 
-    def flush() -> pa.RecordBatch:
-        columns = pa.array(list(counts), pa.binary()), pa.array(list(counts.values()), pa.int64())
-        counts.clear()
-        return pa.record_batch(list(columns), ["word", "count"])
 
-    for part in text_slices(batches):
-        counts[END] += len(part)
-        for text in utf8_texts(part):
-            counts.update(text.lower().split())
-        if len(counts) >= _COUNTED_AT_ONCE:
-            yield flush()
-    yield flush()
+def _count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for part in text_slices(batches, WORD_SLICE_BYTES):
+        yield pa.record_batch(_tokens(part["text"]).value_counts().flatten(), ["word", "count"])
 
 
 def _symbol_shares(counts: DataFrame, lexicon: Lexicon) -> np.ndarray:
@@ -176,7 +169,7 @@ def _symbol_shares(counts: DataFrame, lexicon: Lexicon) -> np.ndarray:
     own = len(lexicon.own_words)
     shares = np.concatenate([lexicon.counts[:own] + 1.0, np.ones(lexicon.classes)])
     classed = counts.where(~F.col("word").isin([F.lit(word) for word in lexicon.own_words]))
-    word_class = F.crc32(F.substring("word", 1, 3)) % lexicon.classes
+    word_class = F.crc32(F.substring("word", 1, _CLASS_BYTES)) % lexicon.classes
     for number, total in classed.groupBy(word_class).agg(F.sum(F.col("count") + 1)).collect():
         shares[own + number] += total
     return shares
@@ -190,8 +183,8 @@ def _train(
     def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         random = np.random.default_rng([*seed, TaskContext.get().partitionId()])
         local, local_squares, tokens = LogBilinear(network.frequencies, network.weights.copy()), squares.copy(), 0
-        for part in text_slices(batches):
-            _, grams, _ = lexicon.read(utf8_texts(part))
+        for part in text_slices(batches, _READ_BYTES):
+            _, grams, _ = lexicon.read(part["text"])
             local.learn(grams, local_squares, random)
             tokens += grams.shape[1]
         if tokens:

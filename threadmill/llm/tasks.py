@@ -1,8 +1,8 @@
-"""How Python code gets at texts inside a task: as UTF-8 bytes, a bounded amount at a time."""
+"""How Python code gets at texts inside a task: in Arrow batches, a bounded amount at a time."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from itertools import groupby, islice
 from operator import itemgetter
 
@@ -14,6 +14,10 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
 SLICE_BYTES = 2 * 2**20
+
+# For work that is done once per distinct word of a slice: the more text, the more often a word is met again.
+WORD_SLICE_BYTES = 40 * 2**20
+
 _ROW_BYTES = 256
 _OUTPUT_ROWS = 1024
 
@@ -31,46 +35,64 @@ class Memo(dict):
         return value
 
 
-def text_slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Cut batches so that each holds at most ``SLICE_BYTES`` of ``text``, apart from its last row."""
+def text_slices(batches: Iterable[pa.RecordBatch], slice_bytes: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+    """Cut batches so that each holds at most ``slice_bytes`` of ``text``, apart from its last row."""
     for batch in batches:
         sizes = pc.binary_length(batch["text"]).fill_null(0).to_numpy().astype(np.int64) + _ROW_BYTES
-        starts = np.flatnonzero(np.diff((np.cumsum(sizes) - sizes) // SLICE_BYTES, prepend=-1))
+        starts = np.flatnonzero(np.diff((np.cumsum(sizes) - sizes) // slice_bytes, prepend=-1))
         for start, stop in zip(starts, [*starts[1:], len(batch)]):
             yield batch.slice(start, stop - start)
 
 
-def utf8_texts(batch: pa.RecordBatch) -> list[bytes]:
-    """The ``text`` column as bytes, null as empty. ``bytes.lower`` and ``bytes.split`` touch ASCII only."""
-    return batch["text"].cast(pa.large_binary()).fill_null(b"").to_pylist()
+def as_bytes(texts: pa.Array) -> list[bytes]:
+    """Texts as UTF-8, null as empty. ``bytes.lower`` and ``bytes.split`` touch ASCII only."""
+    return texts.cast(pa.large_binary()).fill_null(b"").to_pylist()
 
 
-def map_texts(rows: DataFrame, describe: Callable[[list[bytes]], Iterable[tuple]], columns: str) -> DataFrame:
-    """Replace ``text`` by ``columns``. ``describe`` gets a slice of texts and gives one tuple for each."""
-    added = StructType.fromDDL(columns)
-    schema = StructType([*(field for field in rows.schema if field.name != "text"), *added])
-    added_type, names = to_arrow_type(added), schema.names
+def map_text_arrays(
+    rows: DataFrame, describe: Callable[[pa.Array], Sequence], columns: str, slice_bytes: int = SLICE_BYTES
+) -> DataFrame:
+    """Replace ``text`` by ``columns``. ``describe`` gets a slice of texts and gives one array per column."""
+    schema = StructType([*(field for field in rows.schema if field.name != "text"), *StructType.fromDDL(columns)])
+    names = schema.names
 
     def describe_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in text_slices(batches):
-            values = pa.array(list(describe(utf8_texts(part))), added_type)
-            yield pa.record_batch([*part.drop_columns("text").columns, *values.flatten()], names)
+        for part in text_slices(batches, slice_bytes):
+            yield pa.record_batch([*part.drop_columns("text").columns, *describe(part["text"])], names)
 
     return rows.mapInArrow(describe_texts, schema)
 
 
-def map_rows(rows: DataFrame, transform: Callable[[Iterator[tuple]], Iterator[tuple]], columns: str) -> DataFrame:
-    """Stream each partition's rows, as tuples, through a generator that yields rows of ``columns``."""
+def map_texts(rows: DataFrame, describe: Callable[[list[bytes]], Iterable[tuple]], columns: str) -> DataFrame:
+    """Like :func:`map_text_arrays`, where ``describe`` gets the texts as bytes and gives one tuple for each."""
+    row_type = to_arrow_type(StructType.fromDDL(columns))
+    return map_text_arrays(rows, lambda texts: pa.array(list(describe(as_bytes(texts))), row_type).flatten(), columns)
+
+
+def map_batches(
+    rows: DataFrame, transform: Callable[[Iterator[pa.RecordBatch]], Iterator[tuple]], columns: str
+) -> DataFrame:
+    """Stream each partition's batches through a generator that yields rows of ``columns`` as tuples."""
     schema = StructType.fromDDL(columns)
-    row_type, has_text = to_arrow_type(schema), "text" in rows.columns
+    row_type = to_arrow_type(schema)
 
-    def transform_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts = text_slices(batches) if has_text else batches
-        results = transform(row for part in parts for row in zip(*(column.to_pylist() for column in part.columns)))
+    def transform_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        results = transform(batches)
         while held := list(islice(results, _OUTPUT_ROWS)):
             yield pa.RecordBatch.from_struct_array(pa.array(held, row_type))
 
-    return rows.mapInArrow(transform_rows, schema)
+    return rows.mapInArrow(transform_batches, schema)
+
+
+def map_rows(rows: DataFrame, transform: Callable[[Iterator[tuple]], Iterator[tuple]], columns: str) -> DataFrame:
+    """Like :func:`map_batches`, where the generator also gets its rows as tuples."""
+    has_text = "text" in rows.columns
+
+    def transform_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+        parts = text_slices(batches) if has_text else batches
+        return transform(row for part in parts for row in zip(*(column.to_pylist() for column in part.columns)))
+
+    return map_batches(rows, transform_rows, columns)
 
 
 def map_groups(

@@ -2,7 +2,8 @@
 
 An Aho-Corasick automaton finds every piece that occurs in a word. Dynamic programming over those matches
 carries only the best score and the number of pieces up to each character, so there is no path to trace back.
-Among equal scores the longer last piece wins, as in the unigram tokenizers. Each task does that once per word.
+Among equal scores the longer last piece wins, as in the unigram tokenizers. Each distinct word of a batch
+is counted once.
 
 That is the whole tokenizer if the vocabulary is a unigram model. If it is a BPE model, the tokenizer takes not
 the best-scoring path through the matches but the only one whose neighbouring pieces survive its merges. The
@@ -12,25 +13,23 @@ same sweep follows that path too, so the count is the tokenizer's own for both k
 from __future__ import annotations
 
 import math
-import re
-import struct
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from itertools import pairwise
 
 import ahocorasick
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from sentencepiece import SentencePieceProcessor
 
 from threadmill.llm.corpus import id_and_text
-from threadmill.llm.tasks import Memo, map_texts
+from threadmill.llm.tasks import WORD_SLICE_BYTES, map_text_arrays
 
-SPACE = "▁"
+# The mark for a space is held as one byte that UTF-8 never uses.
+_SPACE, _SPACE_BYTE = "▁".encode(), b"\xff"
 
 # An unknown character scores this much less than the worst piece.
 _UNKNOWN_PENALTY = 10
-_COUNTS = np.dtype([("tokens", "<i8"), ("viterbi_tokens", "<i8"), ("viterbi_score", "<f8")])
-_PACKED_COUNTS = "<qqd"
 
 
 class PieceCounter:
@@ -47,21 +46,37 @@ class PieceCounter:
         for piece, score in scores.items():
             self._automaton.add_word(piece, (len(piece), score, piece))
         self._automaton.make_automaton()
-        self._words, self._neighbours = Memo(self._count_word), Memo(self._stay_apart, 300_000)
-        self._word_pattern = self._independent_stretches()
-
-    def count(self, text: str) -> tuple[int, int, float]:
-        """The tokenizer's number of tokens, and the number and summed score of the best-scoring pieces."""
-        words = np.frombuffer(b"".join(map(self._words.__getitem__, self._word_pattern.findall(text))), _COUNTS)
-        return tuple(words[name].sum().item() for name in _COUNTS.names)
-
-    def _independent_stretches(self) -> re.Pattern:
-        """Cut texts before spaces and around line breaks, as far as no token can reach across those."""
-        if SPACE not in self._scores or any(SPACE in piece.lstrip(SPACE) for piece in self._scores):
-            return re.compile("(?s).+")
-        if not self._byte_fallback or any("\n" in piece for piece in self._scores):
-            return re.compile(f"{SPACE}+[^{SPACE}]*|[^{SPACE}]+")
-        return re.compile(f"{SPACE}+[^{SPACE}\n]*|[^{SPACE}\n]+|\n")
+        self._cuts = self._safe_cuts()
+        self._neighbours: dict[tuple[str | None, str], bool] = {}
+
+    def count(self, texts: Iterable[str]) -> list[np.ndarray]:
+        """For each text: the tokenizer's number of tokens, and the number and summed score of the best pieces."""
+        encoded = [_compact(text) for text in texts]
+        data, ends = np.frombuffer(b"".join(encoded), np.uint8), np.cumsum([0, *map(len, encoded)])
+        is_cut = np.ones(len(data) + 1, bool)
+        for start, end in pairwise(ends):
+            is_cut[start + 1 : end] = self._cuts[data[start:end][:-1], data[start:end][1:]]
+        cuts = np.flatnonzero(is_cut)
+        words = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, [None, pa.py_buffer(cuts), pa.py_buffer(data)])
+        distinct = words.dictionary_encode()
+
+        self._neighbours.clear()
+        results = (self._count_word(word.as_py().replace(_SPACE_BYTE, _SPACE).decode()) for word in distinct.dictionary)
+        table, numbers = np.fromiter(results, (np.float64, 3)), distinct.indices.to_numpy()
+        sums = (table.take(numbers[first:stop], axis=0).sum(axis=0) for first, stop in pairwise(cuts.searchsorted(ends)))
+        tokens, viterbi_tokens, scores = np.fromiter(sums, (np.float64, 3)).T
+        return [tokens.astype(np.int64), viterbi_tokens.astype(np.int64), scores.copy()]
+
+    def _safe_cuts(self) -> np.ndarray:
+        """For every two bytes, whether no token can hold them side by side. Texts fall into words there."""
+        cuts = np.ones((256, 256), bool)
+        for piece in map(_compact, self._scores):
+            cuts[list(piece[:-1]), list(piece[1:])] = False
+        cuts[:, 0x80:0xC0] = False
+        if not self._byte_fallback:
+            known = [character[0] for character in map(_compact, self._characters) if len(character) == 1]
+            cuts[:, np.setdiff1d(range(256), known)] = False
+        return cuts
 
     def _matches(self, word: str) -> Iterator[tuple[int, tuple[int, float, str]]]:
         """Pieces by the index of their last character, longest first. An unknown character is an empty piece."""
@@ -70,7 +85,7 @@ class PieceCounter:
         unknown = [(at, (1, self._unknown_score, "")) for at, char in enumerate(word) if char not in self._characters]
         return iter(sorted([*self._automaton.iter(word), *unknown], key=lambda match: match[0]))
 
-    def _count_word(self, word: str) -> bytes:
+    def _count_word(self, word: str) -> tuple[int, int, float]:
         # Entry i describes the path through character i. The extra last entry, index -1, is the empty path.
         scores, counts, pieces = [-math.inf] * len(word) + [0.0], [0] * (len(word) + 1), [None] * (len(word) + 1)
         merged_counts, merged = counts.copy(), pieces.copy()
@@ -80,10 +95,15 @@ class PieceCounter:
             if scores[before] + score > scores[last]:
                 scores[last], pieces[last] = scores[before] + score, piece
                 counts[last] = counts[before] + (1 if piece else self._unknown_tokens(word[last], pieces[before]))
-            if merging and merged[last] is None and neighbours[merged[before], piece]:
+            if not merging or merged[last] is not None:
+                continue
+            pair = merged[before], piece
+            if (apart := neighbours.get(pair)) is None:
+                apart = neighbours[pair] = self._stay_apart(pair)
+            if apart:
                 added = 1 if piece else self._unknown_tokens(word[last], merged[before])
                 merged[last], merged_counts[last] = piece, merged_counts[before] + added
-        return struct.pack(_PACKED_COUNTS, (merged_counts if merging else counts)[-2], counts[-2], scores[-2])
+        return (merged_counts if merging else counts)[-2], counts[-2], scores[-2]
 
     def _unknown_tokens(self, character: str, previous: str | None) -> int:
         return len(character.encode()) if self._byte_fallback else int(previous != "")
@@ -115,10 +135,16 @@ def count_tokens(docs: DataFrame, model_path: str) -> DataFrame:
     scores = {model.id_to_piece(i): model.get_score(i) for i in ids if not any(test(i) for test in special)}
     counter = PieceCounter(scores, byte_fallback=any(map(model.is_byte, ids)), merging=not _is_unigram(model))
 
-    def count(texts: list[bytes]) -> Iterator[tuple[int, int, float]]:
-        return (counter.count(model.normalize(text.decode(errors="replace"))) for text in texts)
+    def count(texts: pa.Array) -> list[np.ndarray]:
+        present = texts.cast(pa.large_binary()).fill_null(b"")
+        return counter.count(model.normalize(text.as_py().decode(errors="replace")) for text in present)
 
-    return map_texts(id_and_text(docs), count, "n_tokens long, viterbi_tokens long, viterbi_score double")
+    columns = "n_tokens long, viterbi_tokens long, viterbi_score double"
+    return map_text_arrays(id_and_text(docs), count, columns, WORD_SLICE_BYTES)
+
+
+def _compact(text: str) -> bytes:
+    return text.encode().replace(_SPACE, _SPACE_BYTE)
 
 
 def _is_unigram(model: SentencePieceProcessor) -> bool:
