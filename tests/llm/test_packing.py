@@ -2,6 +2,7 @@ import random
 import zlib
 from collections import Counter, defaultdict
 
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -11,7 +12,6 @@ from tests.llm.support import ODD_ROWS, corpus, table_rows
 from tests.support import plan
 from threadmill.llm.packing import assemble_sequences, cut, harmonic_bins, pack_documents
 from threadmill.llm.queries import PACKING_VOCABULARY, packed_pieces
-from threadmill.llm.tasks import Memo
 from threadmill.llm.tokenizing import Encoder, pack_ids, vocabulary_path
 
 
@@ -44,22 +44,17 @@ FRAGMENTS = [*" \n\t\x1c\x85 .,!?'-1ÀÿßµΣİ́", "'S", "'re", "Word", "<|en
 @settings(max_examples=500, deadline=None)
 @given(st.lists(st.sampled_from(FRAGMENTS) | st.text(max_size=3)).map("".join))
 def test_encoding_word_by_word_gives_the_tokenizers_ids(tokenizer, encoder, text):
-    assert encoder.encode(text.encode()) == pack_ids(ids_of(tokenizer, text))
+    assert encoder.encode(pa.array([text]))[0].as_py() == pack_ids(ids_of(tokenizer, text))
 
 
 def test_every_latin_letter_takes_the_short_way_correctly(tokenizer, encoder):
     text = " ".join(f"{chr(code)} a{chr(code)}b?!" for code in range(0x180))
-    assert encoder.encode(text.encode()) == pack_ids(ids_of(tokenizer, text))
+    assert encoder.encode(pa.array([text]))[0].as_py() == pack_ids(ids_of(tokenizer, text))
 
 
 def test_a_tokenizer_that_keeps_white_space_gets_whole_texts():
     path, text = vocabulary_path("byte_bpe_50k.json"), "Two  spaces\n and Capitals"
-    assert Encoder(path).encode(text.encode()) == pack_ids(ids_of(Tokenizer.from_file(path), text))
-
-
-def test_a_memo_stays_within_its_capacity():
-    memo = Memo(str.upper, capacity=2)
-    assert [memo[word] for word in "abcabc"] == list("ABCABC") and len(memo) <= 2
+    assert Encoder(path).encode(pa.array([text]))[0].as_py() == pack_ids(ids_of(Tokenizer.from_file(path), text))
 
 
 def test_a_full_bin_holds_k_pieces_of_class_k():

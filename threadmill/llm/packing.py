@@ -15,12 +15,13 @@ from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from threadmill.llm.corpus import id_and_text
-from threadmill.llm.tasks import map_groups, map_rows
+from threadmill.llm.tasks import WORD_SLICE_BYTES, map_batches, map_groups, text_slices
 from threadmill.llm.tokenizing import ID_BYTES, Encoder, pack_ids
 
 CAPACITY = 2048
@@ -54,17 +55,20 @@ def pack_documents(
         raise ValueError("the capacity must be positive and the waste not negative")
     encoder, end = Encoder(tokenizer_path), pack_ids([end_id])
 
-    def pack(rows: Iterator[tuple]) -> Iterator[tuple]:
-        encoded = ((doc_id, encoder.encode(text or b"") + end) for doc_id, text in rows)
-        pieces = (piece for doc_id, ids in encoded for piece in cut(doc_id, ids, capacity, max_waste))
+    def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[Piece]:
+        for part in text_slices(batches, WORD_SLICE_BYTES):
+            for doc_id, ids in zip(part["doc_id"].to_pylist(), encoder.encode(part["text"])):
+                yield from cut(doc_id, ids.as_py() + end, capacity, max_waste)
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         first_id = TaskContext.get().partitionId() * _SEQUENCES_PER_TASK
-        for sequence_id, sequence in enumerate(harmonic_bins(pieces, capacity), first_id):
+        for sequence_id, sequence in enumerate(harmonic_bins(pieces(batches), capacity), first_id):
             offset = 0
             for piece in sequence:
                 yield *piece, sequence_id, offset
                 offset += piece.length
 
-    return map_rows(id_and_text(docs).withColumn("text", F.col("text").cast("binary")), pack, _PIECE_COLUMNS)
+    return map_batches(id_and_text(docs), pack, _PIECE_COLUMNS)
 
 
 def assemble_sequences(pieces: DataFrame, capacity: int = CAPACITY, padding_id: int = 0) -> DataFrame:

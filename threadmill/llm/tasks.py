@@ -22,19 +22,6 @@ _ROW_BYTES = 256
 _OUTPUT_ROWS = 1024
 
 
-class Memo(dict):
-    """Answers of a costly function of words. It starts afresh when full; common words are back at once."""
-
-    def __init__(self, compute: Callable, capacity: int = 600_000) -> None:
-        self.compute, self.capacity = compute, capacity
-
-    def __missing__(self, key):
-        if len(self) >= self.capacity:
-            self.clear()
-        self[key] = value = self.compute(key)
-        return value
-
-
 def text_slices(batches: Iterable[pa.RecordBatch], slice_bytes: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """Cut batches so that each holds at most ``slice_bytes`` of ``text``, apart from its last row."""
     for batch in batches:

@@ -5,11 +5,16 @@ from __future__ import annotations
 import json
 import os
 import re
+import string
 import struct
+from codecs import charmap_decode
+from collections.abc import Callable
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from threadmill.llm.tasks import Memo
+from threadmill.llm.tasks import as_bytes
 
 ID_BYTES = 4
 
@@ -25,11 +30,14 @@ _WORD_PRE_TOKENIZERS = [
     {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False},
 ]
 
-_PLAIN_WORD = re.compile("([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,;:!?]*)")
+# Latin-1 letters, which normalization only lower-cases, and marks that start no contraction or special token.
+_LETTERS = string.ascii_letters + "".join(filter(str.isalpha, map(chr, range(0xC0, 0x100))))
+_MARKS = '.,;:!?"()#$%&*'
+_PLAIN_WORD = f"^[{_LETTERS}]+[{_MARKS}]*$"
 
 # Byte-level vocabularies write the bytes without a visible Latin-1 character as the code points from 256 on.
-_INVISIBLE_BYTES = [*range(0x21), *range(0x7F, 0xA1), 0xAD]
-_BYTE_CHARACTERS = [256 + _INVISIBLE_BYTES.index(byte) if byte in _INVISIBLE_BYTES else byte for byte in range(256)]
+_INVISIBLE = [*range(0x21), *range(0x7F, 0xA1), 0xAD]
+_SPELLING = "".join(chr(256 + _INVISIBLE.index(byte) if byte in _INVISIBLE else byte) for byte in range(256))
 
 
 def vocabulary_path(name: str, folder: str | None = None) -> str:
@@ -45,32 +53,44 @@ def pack_ids(ids: list[int]) -> bytes:
 class Encoder:
     """Gives exactly the tokenizer's ids, without added special tokens. Executors get it with their tasks.
 
-    A tokenizer that drops white space encodes each word on its own, so each distinct word is encoded once per
-    task, and one of plain Latin letters goes straight to the merges. Any other tokenizer gets whole texts.
+    A tokenizer that drops white space encodes each word on its own. Then each distinct word of a batch is encoded
+    once, and its plain Latin letters go straight to the merges. Any other tokenizer gets whole texts.
     """
 
     def __init__(self, path: str) -> None:
         self._tokenizer = Tokenizer.from_file(path)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._words = Memo(self._encode_word) if _works_word_by_word(json.loads(self._tokenizer.to_str())) else None
-
-    def encode(self, text: bytes) -> bytes:
-        if self._words is None:
-            return self._encode_whole(text.decode(errors="replace"))
-        return b"".join(map(self._words.__getitem__, text.split()))
-
-    def _encode_whole(self, text: str) -> bytes:
-        return pack_ids(self._tokenizer.encode(text, add_special_tokens=False).ids)
-
-    def _encode_word(self, word: bytes) -> bytes:
-        text = word.decode(errors="replace")
-        if not (plain := _PLAIN_WORD.fullmatch(text)):
-            return self._encode_whole(text)
-        if (letters := plain[1].lower()) != text:
-            return self._words[letters.encode()] + self._words[plain[2].encode()]
-        spelled = text if text.isascii() else word.decode("latin-1").translate(_BYTE_CHARACTERS)
-        return pack_ids([token.id for token in self._tokenizer.model.tokenize(spelled)])
+        self._word_by_word = _works_word_by_word(json.loads(self._tokenizer.to_str()))
+
+    def encode(self, texts: pa.Array) -> pa.Array:
+        """The packed ids of each text, and none for null."""
+        if not self._word_by_word:
+            return self._encode_whole(texts)
+        words = pc.ascii_split_whitespace(texts.fill_null(""))
+        ids = _once_per_value(self._encode_words, words.flatten())
+        return pc.binary_join(pa.ListArray.from_arrays(words.offsets, ids), b"")
+
+    def _encode_words(self, words: pa.Array) -> pa.Array:
+        is_plain = pc.match_substring_regex(words, _PLAIN_WORD)
+        letters = pc.utf8_lower(pc.if_else(is_plain, pc.ascii_rtrim(words, _MARKS), ""))
+        rest = pc.if_else(is_plain, pc.utf8_ltrim(pc.if_else(is_plain, words, ""), _LETTERS), words)
+        parts = _once_per_value(self._merge, letters), _once_per_value(self._encode_whole, rest)
+        return pc.binary_join_element_wise(*parts, b"")
+
+    def _encode_whole(self, texts: pa.Array) -> pa.Array:
+        decoded = (text.decode(errors="replace") for text in as_bytes(texts))
+        return pa.array([pack_ids(self._tokenizer.encode(t, add_special_tokens=False).ids) for t in decoded], "binary")
+
+    def _merge(self, words: pa.Array) -> pa.Array:
+        merge = self._tokenizer.model.tokenize
+        spelled = (charmap_decode(word, "strict", _SPELLING)[0] for word in as_bytes(words))
+        return pa.array([pack_ids([token.id for token in merge(word)]) for word in spelled], "binary")
+
+
+def _once_per_value(compute: Callable[[pa.Array], pa.Array], values: pa.Array) -> pa.Array:
+    distinct = values.dictionary_encode()
+    return compute(distinct.dictionary).take(distinct.indices)
 
 
 def _works_word_by_word(settings: dict) -> bool:
