@@ -7,6 +7,7 @@ from itertools import combinations
 import pytest
 
 from tests.support import tuples
+from threadmill.operators import similarity
 from threadmill.operators.cooccurrence import overlap_matrix
 from threadmill.operators.graphs import connected_components, page_rank
 from threadmill.operators.similarity import Overlap, shared_token_groups, shared_token_pairs, shared_token_pairs_within
@@ -17,8 +18,8 @@ ROUTES = {
     "rare": Overlap(3, max_block=1000),
     "combinations": Overlap(3, max_block=0, max_combined_tokens=30),
     "long": Overlap(3, max_block=0, max_combined_tokens=0, tile_size=7),
-    "mixed": Overlap(3, max_block=6, max_combined_tokens=5, tile_size=2),
-    "two shared": Overlap(2, max_block=6, max_combined_tokens=5),
+    "mixed": Overlap(3, max_block=6, max_combined_tokens=4, max_paired_tokens=8, tile_size=2),
+    "two shared": Overlap(2, max_block=6, max_combined_tokens=4, max_paired_tokens=8),
 }
 
 
@@ -83,6 +84,16 @@ def test_a_huge_campaign_of_long_and_varied_texts_is_grouped_too(spark):
     assert tuples(groups.groupBy("group_id", "group_size").count()) == [(0, 20_000, 20_000)]
 
 
+def test_long_texts_of_common_words_shuffle_hardly_more_candidates_than_pairs(spark, monkeypatch):
+    # Of the 4.5 million pairs, a third share a word and one in 150 shares three.
+    text = "array_join(transform(sequence(1, 20), place -> pmod(xxhash64(id, place), 1000)), ' ')"
+    shuffled, verify = [], similarity._verify
+    monkeypatch.setattr(similarity, "_verify", lambda pairs, *more: shuffled.append(pairs) or verify(pairs, *more))
+    rows = spark.range(3_000).selectExpr("id", f"{text} as text")
+    found = shared_token_pairs(rows, "id", "text", Overlap(max_block=20)).count()
+    assert 20_000 < found <= shuffled[0].count() < 1.5 * found
+
+
 def test_components_of_long_chains_that_are_scattered_over_tasks(spark):
     nodes = random.Random(1).sample(range(-(10**12), 10**12), 600)
     edges = [(a, b) for i, (a, b) in enumerate(zip(nodes, nodes[1:])) if i not in (1, 99)]

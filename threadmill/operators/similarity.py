@@ -6,14 +6,16 @@ after the size-aware overlap join of Deng, Tao and Li (2018):
 * If the texts share a **rare** token, they meet in that token's small block.
 * Otherwise they share only common tokens. Texts with **few** common tokens are filed under each
   combination of as many as must be shared, and whatever meets there is a match.
-* Texts with **many** would have too many combinations. They look for partners token by token, leaving
-  out their most frequent ones: enough shared tokens always include one of the others.
+* Texts with **many** would have too many combinations. They are filed under pairs of tokens, or the very
+  longest under single ones, and bring their more frequent tokens along. A pair of texts is tested right
+  where it meets, and only matches are shuffled on.
 
 So the few tokens that stand in a large share of all texts never bring two of them together on their own.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import reduce
 from itertools import combinations
@@ -41,6 +43,7 @@ class Overlap:
     min_shared: int = 3
     max_block: int = 48
     max_combined_tokens: int = 12
+    max_paired_tokens: int = 64
     tile_size: int = 500
 
     def __post_init__(self) -> None:
@@ -64,7 +67,7 @@ def shared_token_pairs_within(
     A scope that is no larger than a block is a block already, and needs no index.
     """
     rows = rows.where(present(scope, text))
-    crowded = materialize(count_by(rows, [scope], "_size").where(F.col("_size") > overlap.max_block))
+    crowded = count_by(rows, [scope], "_size").where(F.col("_size") > overlap.max_block)
     sized = lookup_join(rows, crowded, scope, "left")
 
     indexed = _tokenized(sized.where("_size is not null").select(*rows.columns).distinct(), key, text)
@@ -90,12 +93,12 @@ def shared_token_groups(rows: DataFrame, key: str, text: str, overlap: Overlap =
     texts = _tokenized(rows.select(key, text), key, text)
     index = _Index.of(texts, overlap)
     links = [_links(_pairs_in_small_blocks(index.rare), texts, overlap)]
-    if index.has_common:
-        alike = index.common.groupBy("terms").agg(F.min("_doc").alias("_doc"))
+    if index.longest:
+        alike = materialize(index.common.groupBy("terms").agg(F.min("_doc").alias("_doc")))
         by_all_terms = index.common.select(F.array_join("terms", " ").alias("block"), "_doc")
         links.append(_with_hubs(by_all_terms.union(_combinations(alike, overlap))).select("hub", "_doc"))
-        if index.has_long:
-            links.append(_links_of_long_texts(alike, texts, overlap))
+        if index.longest > overlap.max_combined_tokens:
+            links.append(_links_of_long_texts(alike, index.longest, texts, overlap))
 
     labels = connected_components(reduce(DataFrame.union, links)).toDF(key, "component")
     members = texts.select(key).join(labels, key, "left").withColumn("component", F.coalesce("component", key))
@@ -114,8 +117,7 @@ class _Index:
 
     rare: DataFrame
     common: DataFrame
-    has_common: bool
-    has_long: bool
+    longest: int
 
     @classmethod
     def of(cls, texts: DataFrame, overlap: Overlap, *scopes: str) -> _Index:
@@ -128,29 +130,23 @@ class _Index:
         is_rare = F.col("frequency") <= overlap.max_block
         common = postings.where(~is_rare).groupBy("_doc").agg(sorted_list("block", "frequency").alias("terms"))
         common, found = materialize_measured(
-            common.where(F.size("terms") >= overlap.min_shared), long=F.count_if(_is_long(overlap))
+            common.where(F.size("terms") >= overlap.min_shared), longest=F.max(F.size("terms"))
         )
-        return cls(postings.where(is_rare), common, found["rows"] > 0, found["long"] > 0)
-
-
-def _is_long(overlap: Overlap) -> Column:
-    return F.size("terms") > overlap.max_combined_tokens
+        return cls(postings.where(is_rare), common, found["longest"] or 0)
 
 
 def _pairs_by_index(texts: DataFrame, overlap: Overlap, *scopes: str) -> DataFrame:
     index = _Index.of(texts, overlap, *scopes)
-    candidates = _pairs_in_small_blocks(index.rare)
-    if index.has_common:
-        blocks = _combinations(index.common, overlap)
-        candidates = candidates.union(_meetings(blocks, blocks, overlap).where("a < b"))
-    if index.has_long:
-        postings = _rarer_terms(index.common, overlap)
-        candidates = candidates.union(_meetings(postings.where("is_long"), postings, overlap))
-    return _verify(candidates, texts, overlap)
+    candidates = [_pairs_in_small_blocks(index.rare)]
+    if index.longest:
+        blocks = _combinations(index.common, overlap).toDF("block", "member")
+        candidates.append(_meetings(blocks, blocks, overlap).where("a < b"))
+        candidates += _matches_of_long_texts(index.common.withColumn("leader", F.col("_doc")), index.longest, overlap)
+    return _verify(reduce(DataFrame.union, candidates), texts, overlap)
 
 
-def _pairs_in_small_blocks(postings: DataFrame) -> DataFrame:
-    return _pair_up(postings.groupBy("block").agg(F.collect_list("_doc").alias("members")))
+def _pairs_in_small_blocks(postings: DataFrame, member: str = "_doc") -> DataFrame:
+    return _pair_up(postings.groupBy("block").agg(F.collect_list(member).alias("members")))
 
 
 def _pair_up(blocks: DataFrame) -> DataFrame:
@@ -169,41 +165,74 @@ def _combinations(common: DataFrame, overlap: Overlap) -> DataFrame:
     )
 
 
-def _rarer_terms(common: DataFrame, overlap: Overlap) -> DataFrame:
-    """File each text under its common tokens, but for the ``min_shared - 1`` most frequent."""
-    kept = F.slice("terms", 1, F.size("terms") - (overlap.min_shared - 1))
-    return common.select(F.explode(kept).alias("block"), "_doc", _is_long(overlap).alias("is_long"))
-
+def _with_hubs(postings: DataFrame) -> DataFrame:
+    """Add the least text of each block as its ``hub``."""
+    return salted_join(postings, postings.groupBy("block").agg(F.min("_doc").alias("hub")), "block")
 
-def _with_hubs(postings: DataFrame, value: str = "_doc") -> DataFrame:
-    """Add the least value of each block as its ``hub``."""
-    return salted_join(postings, postings.groupBy("block").agg(F.min(value).alias("hub")), "block")
 
-
-def _links_of_long_texts(common: DataFrame, texts: DataFrame, overlap: Overlap) -> DataFrame:
+def _links_of_long_texts(common: DataFrame, longest: int, texts: DataFrame, overlap: Overlap) -> DataFrame:
     """Enough links to connect whatever matches a long text.
 
-    Every text is first tried against the hubs of its blocks, and follows the least one that it matches.
-    Texts with the same leader are connected already, so within a block only those that do not follow its
-    least leader are compared with the rest. Near copies all follow one leader.
+    Every text is first tried against the hub of each of its tokens, and follows the least one that it matches.
+    Texts with the same leader are connected already and are not compared. Near copies all follow one leader.
     """
-    postings = _rarer_terms(common, overlap)
+    postings = common.select(F.explode("terms").alias("block"), "_doc")
     to_hubs = materialize(_links(_with_hubs(postings).selectExpr("hub as a", "_doc as b"), texts, overlap))
     leaders = to_hubs.groupBy(F.col("b").alias("_doc")).agg(F.min("a").alias("leader"))
-    led = postings.join(leaders, "_doc", "left").withColumn("leader", F.coalesce("leader", "_doc"))
-    led = materialize(_with_hubs(led, "leader"))
-    long_strays = _meetings(led.where("is_long and leader <> hub"), led, overlap)
-    short_strays = _meetings(led.where("not is_long and leader <> hub"), led.where("is_long"), overlap)
-    return to_hubs.union(_links(long_strays.union(short_strays), texts, overlap))
+    led = materialize(common.join(leaders, "_doc", "left").withColumn("leader", F.coalesce("leader", "_doc")))
+    return to_hubs.union(_links(reduce(DataFrame.union, _matches_of_long_texts(led, longest, overlap)), texts, overlap))
+
+
+def _matches_of_long_texts(led: DataFrame, longest: int, overlap: Overlap) -> Iterator[DataFrame]:
+    """The texts ``a`` and ``b`` with different leaders that share enough common tokens, if one of them is long."""
+    hashed = led.repartition(shuffle_partitions(led.sparkSession), "_doc").withColumn(
+        "terms", evaluated_once(F.transform("terms", lambda term: F.xxhash64(term)))
+    )
+    size = F.size("terms")
+    if min(longest, overlap.max_paired_tokens) > overlap.max_combined_tokens:
+        paired = hashed.where(size <= overlap.max_paired_tokens)
+        yield _matches(paired, size > overlap.max_combined_tokens, min(2, overlap.min_shared), overlap)
+    if longest > overlap.max_paired_tokens:
+        yield _matches(hashed, size > overlap.max_paired_tokens, 1, overlap)
+
+
+def _matches(led: DataFrame, is_long: Column, filed: int, overlap: Overlap) -> DataFrame:
+    """File the texts under every ``filed`` of their terms, with the ``rest`` that follows, and test what meets.
+
+    Among the blocks that two matching texts share, there is always one after whose terms exactly as many shared
+    ones remain as are still missing. Only such a block reports the pair.
+    """
+    missing, chosen = overlap.min_shared - filed, led.selectExpr("*", "0L as block", "0 as place")
+    for spare in range(overlap.min_shared - 1, missing - 1, -1):
+        chosen = chosen.withColumn("place", F.expr(f"explode(sequence(place + 1, size(terms) - {spare}))"))
+        chosen = chosen.withColumn("block", F.expr("xxhash64(block, terms[place - 1])"))
+    rest = F.expr("slice(terms, place + 1, size(terms)) as rest")
+    postings = chosen.select("block", "leader", F.struct("_doc", "leader", is_long.alias("long"), rest).alias("member"))
+
+    sizes = postings.groupBy("block").agg(F.count("*").alias("size"), F.min("leader").alias("hub"))
+    crowded, found = materialize_measured(sizes.where(F.col("size") > overlap.max_block).drop("size"))
+    if found["rows"]:
+        marked = lookup_join(postings, crowded, "block", "left")
+        crowd = marked.where("hub is not null")
+        strays, followers = crowd.where("leader <> hub"), crowd.where("leader = hub")
+        met = (
+            _pairs_in_small_blocks(marked.where("hub is null"), "member")
+            .union(_meetings(strays.where("member.long"), crowd, overlap))
+            .union(_meetings(strays.where("not member.long"), followers.where("member.long"), overlap))
+        )
+    else:
+        met = _pairs_in_small_blocks(postings, "member")
+    wanted = met.where("(a.long or b.long) and a.leader <> b.leader")
+    return wanted.where(f"size(array_intersect(a.rest, b.rest)) = {missing}").selectExpr("a._doc as a", "b._doc as b")
 
 
 def _meetings(first: DataFrame, second: DataFrame, overlap: Overlap) -> DataFrame:
-    """The texts ``a`` and ``b`` that share a block.
+    """The members ``a`` and ``b`` that share a block.
 
     The work of a block grows with the square of its size, so each is cut into a grid of tiles with
     about ``tile_size`` texts of either side, and the tiles are dealt out over all tasks.
     """
-    sides = first.selectExpr("block", "_doc as a", "null as b").union(second.selectExpr("block", "null", "_doc"))
+    sides = first.selectExpr("block", "member as a", "null as b").union(second.selectExpr("block", "null", "member"))
     grids = sides.groupBy("block").agg(
         F.ceil(F.count("a") / overlap.tile_size).alias("height"),
         F.ceil(F.count("b") / overlap.tile_size).alias("width"),
