@@ -15,6 +15,7 @@ SIZE_DEPENDENT = (
     "bloom_join_reputable_left",
     "join_users_comments_anti",
     "join_users_comments_full",
+    "load_site_export",
     "presorted_join_outer",
     "similar_comment_pairs",
     "top_words_by_tag",

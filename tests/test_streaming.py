@@ -104,22 +104,36 @@ def test_a_flood_of_redeliveries_raises_one_alert(spark, awkward, tmp_path, out)
     assert tuples(routing.alerts(spark, out)) == [(1, None, None, None, ["hot"], None)]
 
 
+def test_the_state_of_a_hot_post_is_spread_over_however_many_partitions(spark, tmp_path):
+    posts, comments = (table_path(str(tmp_path), name) for name in ("posts", "comments"))
+    noon = "timestamp_ntz'2012-01-01 12:00:00' as creation_date"
+    spark.range(3_000).selectExpr("id", noon).write.parquet(posts)
+    spark.range(9_000).selectExpr("id", "if(id % 3 = 0, 0, id div 3) as post_id", noon).write.parquet(comments)
+    for partitions in (2, 12):
+        output = tmp_path / f"out{partitions}"
+        with configured(spark, {"spark.sql.shuffle.partitions": str(partitions)}):
+            assert routing.stream_post_comment_join_job(spark, posts, comments, str(output))["matches"] == 9_000
+        # Each state partition writes the matches of its comments to a file of its own.
+        fullest = max(pq.read_metadata(file).num_rows for file in (output / "table").glob("part-*"))
+        assert fullest < 1.4 * 9_000 / partitions
+
+
 def test_arriving_text_files_are_loaded_and_broken_lines_set_aside(spark, tmp_path, out):
     # Made up, and cut off on purpose.
     broken = '<row Id="2" Te'
-    folder = write_text(tmp_path / "in" / "0.xml", ["<comments>", row(Id=1, Text="a"), broken])
-    assert ingest.stream_ingest_comments_job(spark, folder, out) == {"batches": 1, "loaded": 1, "quarantined": 1}
+    folder = write_text(tmp_path / "in" / "0.xml", ["<comments>", row(Id=1, Text="a"), broken, broken, broken])
+    assert ingest.stream_ingest_comments_job(spark, folder, out) == {"batches": 1, "loaded": 1, "quarantined": 3}
     write_text(tmp_path / "in" / "1.xml.gz", [row(Text="a", Id=1), row(Id=1, Text=""), row(Id=1)])
     assert ingest.stream_ingest_comments_job(spark, folder, out) == {"batches": 1, "loaded": 2, "quarantined": 0}
     assert ingest.stream_ingest_comments_job(spark, folder, out) == {"batches": 0}
     assert tuples(ingest.ingested_comments(spark, out).select("id", "text")) == [(1, None), (1, ""), (1, "a")]
-    assert tuples(ingest.quarantined_lines(spark, out)) == [("0.xml", broken)]
+    assert tuples(ingest.quarantined_lines(spark, out)) == [("0.xml", broken)] * 3
 
 
 def test_an_earlier_file_that_arrives_late_does_not_win(spark, tmp_path, out):
     folder = write_text(tmp_path / "in" / "1.xml", [row(Id=1, Reputation=2), row(Id=1, Reputation=3), "<row"])
     report = ingest.stream_reputation_upserts_job(spark, folder, out)
-    assert report == {"batches": 1, "users_read": 2, "users_malformed": 1}
+    assert report == {"batches": 1, "users_read": 2, "users_malformed": 1, "users_framing": 0}
     write_text(tmp_path / "in" / "0.xml.gz", ["", "", row(Id=1, Reputation=1), row(Id=2, Reputation=1)])
     ingest.stream_reputation_upserts_job(spark, folder, out)
     assert tuples(ingest.reputation_table(spark, out).read().select("user_id", "reputation")) == [(1, 3), (2, 1)]

@@ -24,14 +24,16 @@ _LOADED = f"{COMMENTS.ddl}, file_name string, line string, kind string"
 def stream_ingest_comments_job(spark: SparkSession, dump: str, output: str, every: str | None = None) -> Report:
     """Append the comments of arriving dump files to a table, and set malformed lines aside.
 
-    A record whose seven values have all come before is dropped; a changed version of an id is kept.
-    Records and malformed lines are two partitions of one sink, so a batch commits both or neither.
+    A record whose seven values have all come before is dropped; a changed version of an id is kept. Every
+    malformed line is set aside, also one that equals another. The two are partitions of one sink, so a batch
+    commits both or neither.
     """
     parsed = Dump(line_stream(spark, dump), COMMENTS).parsed.where(F.col("kind") != FRAMING)
     is_malformed = F.col("kind") == MALFORMED
     evidence = (F.when(is_malformed, F.col(name)).alias(name) for name in ("file_name", "line"))
     rows = parsed.select(*COMMENTS.columns, *evidence, "kind")
-    rows = rows.withColumn("fingerprint", F.unhex(F.sha2(F.to_json(F.struct("*")), 256)))
+    content = F.when(is_malformed, F.expr("uuid()")).otherwise(F.to_json(F.struct("*")))
+    rows = rows.withColumn("fingerprint", F.unhex(F.sha2(content, 256)))
     new = drop_redeliveries(rows, "fingerprint").drop("fingerprint")
     return append_to(counted(new, {"loaded": ~is_malformed, "quarantined": is_malformed}), output, every, by=["kind"])
 

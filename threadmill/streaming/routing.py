@@ -11,6 +11,7 @@ from threadmill.operators.joins import lookup_join
 from threadmill.operators.nesting import sorted_list
 from threadmill.plans.layout.folders import bin_names, bin_posts
 from threadmill.runtime.counters import Report
+from threadmill.runtime.sizing import fits_broadcast
 from threadmill.runtime.workspace import scratch_path
 from threadmill.schemas import COMMENTS, POSTS, USERS
 from threadmill.sources.lines import read_words
@@ -21,13 +22,14 @@ from threadmill.streaming.streams import (
     counted,
     drop_redeliveries,
     read_appended,
+    state_partitions,
     table_stream,
 )
 
 MAX_INLINE_WORDS = 5_000
 
-# The comments of one post are kept in this many pieces of state. It is part of a checkpoint's layout.
-_PIECES_PER_POST = 4
+# A busy post's comments are kept in this many pieces per state partition. It is part of a checkpoint's layout.
+_PIECES_PER_PARTITION = 8
 
 _ALERTS = (
     "comment_id bigint, post_id bigint, user_id bigint, creation_date timestamp_ntz, "
@@ -73,7 +75,8 @@ def stream_hot_comment_alerts_job(
     """Append one alert, with the author's reputation, for each arriving comment that holds a watched word.
 
     A short watch list is matched as the comments are read, so that only alerts enter the state. A long
-    one is joined with each batch instead.
+    one is joined with each batch instead. Users that are too many to broadcast are not shuffled either: each
+    batch picks its few authors from them.
     """
     words = read_words(spark, hot_words).distinct()
     listed = [row.word for row in words.limit(MAX_INLINE_WORDS + 1).collect()]
@@ -82,9 +85,14 @@ def stream_hot_comment_alerts_job(
     arriving = table_stream(spark, comments, COMMENTS.ddl).selectExpr(
         "id as comment_id", "post_id", "user_id", "creation_date", "text"
     )
+    few_authors = fits_broadcast(authors)
 
     def complete(batch: DataFrame) -> DataFrame:
-        return lookup_join(batch if is_short else _match_joined(batch, words), authors, "user_id", "left")
+        found = batch if is_short else _match_joined(batch, words)
+        if few_authors:
+            return found.join(F.broadcast(authors), "user_id", "left")
+        needed = lookup_join(authors, found.select("user_id").distinct(), "user_id")
+        return lookup_join(found, needed, "user_id", "left")
 
     new = drop_redeliveries(_match_listed(arriving, listed) if is_short else arriving, "comment_id")
     return append_through(new, complete, output, every)
@@ -105,15 +113,21 @@ def stream_hot_comment_alerts(spark: SparkSession, tables: str) -> DataFrame:
 def stream_post_comment_join_job(
     spark: SparkSession, posts: str, comments: str, output: str, every: str | None = None
 ) -> Report:
-    """Append each comment that was made within a day of its post, whichever of the two arrives first."""
+    """Append each comment that was made within a day of its post, whichever of the two arrives first.
+
+    A post's comments are spread over all state partitions, in pieces. The first comment of each piece asks for a
+    copy of the post, so a busy post is copied everywhere and a quiet one only as often as it has comments.
+    """
     posted = table_stream(spark, posts, POSTS.ddl).where(present("creation_date"))
     posted = posted.selectExpr("id as post_id", "owner_user_id", "creation_date as post_time")
     commented = table_stream(spark, comments, COMMENTS.ddl).where(present("post_id", "creation_date"))
     commented = commented.selectExpr("id as comment_id", "post_id", "user_id", "creation_date as comment_time")
+    pieces = _PIECES_PER_PARTITION * state_partitions(spark, output)
+    commented = commented.withColumn("piece", F.concat_ws("/", "post_id", F.pmod(F.hash("comment_id"), F.lit(pieces))))
+    copies = drop_redeliveries(commented.select("piece", "post_id"), "piece").join(posted, "post_id").drop("post_id")
     matches = (
         drop_redeliveries(commented, "comment_id")
-        .withColumn("piece", F.pmod(F.hash("comment_id"), F.lit(_PIECES_PER_POST)))
-        .join(posted.withColumn("piece", F.explode(F.lit(list(range(_PIECES_PER_POST))))), ["post_id", "piece"])
+        .join(copies, "piece")
         .where("comment_time between post_time and post_time + interval 24 hours")
         .drop("piece")
     )

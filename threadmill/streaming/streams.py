@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter
 
 from threadmill.runtime.counters import Counters, Report
-from threadmill.runtime.files import exists, is_file
+from threadmill.runtime.files import exists, is_file, publishing, read_note, write_note
 from threadmill.runtime.session import configured, is_single_machine
-from threadmill.runtime.workspace import cached
+from threadmill.runtime.workspace import cached, discarding_intermediates
 from threadmill.schemas import LINES
 from threadmill.sources.keyed_table import KeyedTable
 from threadmill.sources.lines import is_parquet, locate_lines
@@ -87,6 +87,15 @@ def _state_settings(spark: SparkSession) -> dict[str, str]:
     return {name: value for name, value in defaults.items() if spark.conf.get(name, None) is None}
 
 
+def state_partitions(spark: SparkSession, output: str) -> int:
+    """The number of state partitions of the stream that writes to ``output``, which its first run fixes."""
+    if not exists(spark, f"{output}/layout"):
+        name = "spark.sql.shuffle.partitions"
+        with publishing(spark, f"{output}/layout") as draft:
+            write_note(spark, f"{draft}/partitions", _state_settings(spark).get(name) or spark.conf.get(name))
+    return int(read_note(spark, f"{output}/layout/partitions"))
+
+
 def run(spark: SparkSession, writer: DataStreamWriter, output: str, every: str | None) -> Report:
     """Work off what has arrived and stop or, given an interval such as ``1 minute``, keep running."""
     trigger = {"availableNow": True} if every is None else {"processingTime": every}
@@ -117,7 +126,7 @@ def append_through(rows: DataFrame, step: Callable[[DataFrame], DataFrame], outp
 
     def write(batch: DataFrame, batch_id: int) -> None:
         folder, counters = f"{output}/table/batch={batch_id}", Counters()
-        with cached(batch) as held:
+        with cached(batch) as held, discarding_intermediates(batch.sparkSession):
             _commit_state(held)
             if not exists(batch.sparkSession, folder):
                 write_table(counters.watch_all(step(held)), folder)
