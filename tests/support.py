@@ -23,9 +23,9 @@ _ARROW_TYPES = {"bigint": pa.int64(), "string": pa.string(), "timestamp_ntz": pa
 def duck(tables: str | Path, sql: str) -> list[dict]:
     """Run SQL in DuckDB over the tables of a folder."""
     connection = duckdb.connect()
-    for name in SCHEMAS:
-        if (path := Path(tables) / f"{name}.parquet").exists():
-            connection.execute(f"create view {name} as select * from '{path}'")
+    for path in Path(tables).glob("*.parquet"):
+        if path.stem in sql:
+            connection.execute(f"create view {path.stem} as select * from '{path}'")
     return connection.sql(sql).to_arrow_table().to_pylist()
 
 

@@ -6,7 +6,7 @@ import argparse
 import inspect
 import sys
 import typing
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import SparkSession
 
@@ -17,6 +17,8 @@ from threadmill.runtime.counters import Counters, JobFailed, Report
 from threadmill.runtime.session import build_session
 from threadmill.sources.sinks import write_table
 
+Commands = Mapping[str, Callable[..., Report]]
+
 
 @batch_job
 def query(spark: SparkSession, name: str, tables: str, output: str) -> Report:
@@ -29,12 +31,13 @@ def query(spark: SparkSession, name: str, tables: str, output: str) -> Report:
     return counters.report()
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(commands: Commands | None = None) -> argparse.ArgumentParser:
+    """A parser for the given jobs, by default those of the site."""
     parser = argparse.ArgumentParser(prog="threadmill", description=threadmill.__doc__)
-    commands = parser.add_subparsers(title="commands", metavar="COMMAND", required=True)
-    for name, job in {"query": query, **catalog.jobs()}.items():
+    choices = parser.add_subparsers(title="commands", metavar="COMMAND", required=True)
+    for name, job in (commands or {"query": query, **catalog.jobs()}).items():
         summary = inspect.getdoc(job)
-        command = commands.add_parser(name.replace("_", "-"), help=summary.splitlines()[0], description=summary)
+        command = choices.add_parser(name.replace("_", "-"), help=summary.splitlines()[0], description=summary)
         _add_arguments(command, job)
         command.set_defaults(job=job)
     return parser
@@ -55,9 +58,9 @@ def _add_arguments(command: argparse.ArgumentParser, job: Callable[..., Report])
             command.add_argument(option, default=parameter.default, help="default: %(default)s", **settings)
 
 
-def main(argv: Sequence[str] | None = None) -> int:
+def main(argv: Sequence[str] | None = None, commands: Commands | None = None) -> int:
     """Run a job and print its report as tab-separated lines. Returns the exit status."""
-    arguments = vars(build_parser().parse_args(argv))
+    arguments = vars(build_parser(commands).parse_args(argv))
     job = arguments.pop("job")
     spark = SparkSession.getActiveSession() or build_session(f"threadmill {job.__name__}")
     try:

@@ -84,7 +84,7 @@ def sort_into_files(
     quantiles = [drawn[len(drawn) * part // parts] for part in range(1, parts)] if drawn and parts > files else []
     starts = sorted({*file_starts, *quantiles})
     table = constant([{"key": text, "lot": lot} for text, lot in starts], "array<struct<key string, lot bigint>>")
-    placed = rows.withColumn("_part", _count_up_to(table, len(starts), place))
+    placed = rows.withColumn("_part", count_up_to(table, len(starts), place))
     return Layout(placed, [key], [0, *(bisect_right(file_starts, start) for start in starts)], files)
 
 
@@ -126,7 +126,7 @@ def _parts_per_file(rows: DataFrame, files: int, part_bytes: int | None) -> int:
     return min(math.ceil(parts / files), _MAX_FILES // files)
 
 
-def _count_up_to(table: Column, length: int, value: Column) -> Column:
+def count_up_to(table: Column, length: int, value: Column) -> Column:
     """How many elements of a sorted array are at most ``value``, found by binary search."""
     steps = constant([2**bit for bit in reversed(range(length.bit_length()))], "array<int>")
 
