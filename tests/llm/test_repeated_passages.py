@@ -55,6 +55,10 @@ def test_a_passage_is_found_wherever_the_lines_fall(by_id):
     assert by_id[200].n_removed_words >= 25
 
 
+def test_the_first_holder_of_a_repeat_is_marked_too(by_id):
+    assert {doc_id for doc_id, row in by_id.items() if row.has_repeats} == {*ROWS, *chain()} - {3, 5}
+
+
 def test_spans_name_exactly_what_went(by_id):
     for doc_id, text in ROWS.items():
         for start, end in reversed(by_id[doc_id].spans):
@@ -71,7 +75,7 @@ def test_no_rows(spark):
 
 
 def test_the_corpus_loses_its_repeats_and_nothing_else(spark, tables):
-    flagged = {row.doc_id for row in documents_without_repeats(spark, tables).where("has_repeats").collect()}
+    flagged = {row.doc_id for row in documents_without_repeats(spark, tables).collect() if row.n_removed_words}
 
     def repeating(width: int, also_within: bool) -> set[int]:
         first, found = {}, set()

@@ -1,7 +1,7 @@
 """Each operator applied to a whole corpus with its production settings, as a flat report.
 
 ``tables`` is a folder with ``documents.parquet`` and, where a query needs them, ``benchmark.parquet`` and
-``labels.parquet``. Texts, spans and token ids are reduced to checksums, so that two runs are easy to compare.
+``labels.parquet``. Bulky values are mostly reduced to checksums, so that two runs are easy to compare.
 """
 
 from __future__ import annotations
@@ -30,8 +30,8 @@ COUNTING_VOCABULARY = "piece_bpe_32k.model"
 
 def document_shards(spark: SparkSession, tables: str) -> DataFrame:
     """Each document's shard and slot, among 16 shards of nearly equal bytes that keep equal texts together."""
-    placed = assign_shards(_documents(spark, tables), SHARDS, F.crc32(F.coalesce("text", F.lit(""))).alias("text_crc32"))
-    return placed.selectExpr(
+    checksum = F.crc32(F.coalesce("text", F.lit(""))).alias("text_crc32")
+    return assign_shards(_documents(spark, tables), SHARDS, checksum).selectExpr(
         "doc_id", "size", "text_crc32", "'bytes' as law", "shard", "slot", "cast(null as int) as grown_shard"
     )
 
@@ -91,8 +91,7 @@ def benchmark_overlap(spark: SparkSession, tables: str) -> DataFrame:
 
 def documents_without_repeats(spark: SparkSession, tables: str) -> DataFrame:
     """Each document's text without the paragraphs and passages that earlier ones have, and how much went."""
-    cleaned = remove_repeated_passages(_spread_documents(spark, tables))
-    return cleaned.drop("spans").withColumn("has_repeats", F.col("n_removed_words") > 0)
+    return remove_repeated_passages(_spread_documents(spark, tables)).drop("spans")
 
 
 def document_likelihoods(spark: SparkSession, tables: str) -> DataFrame:

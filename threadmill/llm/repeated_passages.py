@@ -28,7 +28,7 @@ from threadmill.runtime.workspace import distill, materialize
 _DOCUMENT = ["doc_id", "text_hash"]
 _RESULT = (
     "doc_id long, text string, n_words long, n_removed_words long, n_removed_paragraphs long, "
-    "spans array<struct<start: long, end: long>>"
+    "spans array<struct<start: long, end: long>>, has_repeats boolean"
 )
 _IS_SPACE = np.array([bytes([byte]).isspace() for byte in range(256)])
 _SPACE = re.compile(rb"\s*")
@@ -43,16 +43,17 @@ def remove_repeated_passages(docs: DataFrame, min_words: int = 50, minhash: MinH
     in a document with a lower id, at least half go, however the lines fall; a repeat of fewer than half as many
     never does. Words are split at ASCII white space and compared with A-Z in lower case.
 
-    ``n_words`` counts the original words, and ``spans`` gives the removed ranges of code points. A null text stays
-    null. A row without an id is neither changed nor compared. Repeated rows get the same result.
+    ``has_repeats`` is also true where the first of several stays. ``n_words`` counts the original words, and
+    ``spans`` gives the removed ranges of code points. A null text stays null. A row without an id is neither changed
+    nor compared. Repeated rows get the same result.
     """
     if not 2 <= min_words <= 2 * MAX_WIDTH:
         raise ValueError(f"min_words must lie between 2 and {2 * MAX_WIDTH}")
     minhash = minhash or MinHash(hashes=108, max_miss=5e-5)
     rows = id_and_text(docs, F.xxhash64("text").alias("text_hash"))
     named = rows.where("doc_id is not null")
-    lines = distill(docs.sparkSession, lambda: _later_paragraphs(named, min_words, minhash))
-    runs = distill(docs.sparkSession, lambda: _later_runs(named, min_words))
+    lines = distill(docs.sparkSession, lambda: _repeated_paragraphs(named, min_words, minhash))
+    runs = distill(docs.sparkSession, lambda: _repeated_runs(named, min_words))
     cuts = (
         lines.unionByName(runs, allowMissingColumns=True)
         .groupBy(*_DOCUMENT)
@@ -60,25 +61,27 @@ def remove_repeated_passages(docs: DataFrame, min_words: int = 50, minhash: MinH
     )
 
     def remove(marked: Iterator[tuple]) -> Iterator[tuple]:
-        return ((doc_id, *_cut(text, lines, starts, min_words // 2)) for doc_id, text, lines, starts in marked)
+        for doc_id, text, later_lines, starts in marked:
+            yield doc_id, *_cut(text, later_lines, starts, min_words // 2), starts is not None
 
     joined = rows.join(cuts.hint("shuffle_hash"), _DOCUMENT, "left")
     return map_rows(joined.select("doc_id", F.col("text").cast("binary"), "lines", "starts"), remove, _RESULT)
 
 
-def _later_paragraphs(rows: DataFrame, min_words: int, minhash: MinHash) -> DataFrame:
-    """The ``line`` of each long paragraph that is not the first of its component."""
+def _repeated_paragraphs(rows: DataFrame, min_words: int, minhash: MinHash) -> DataFrame:
+    """The ``line`` of each long paragraph in a component of several; null for the first, which stays."""
     lines = rows.select(*_DOCUMENT, F.posexplode(F.split("text", "\n")).alias("line", "text"))
     long_lines = lines.where(F.col("text").rlike(rf"\A(?:\s*+\S++){{{min_words}}}"))
     paragraphs = materialize(long_lines.withColumn("id", F.monotonically_increasing_id()))
     placed = paragraphs.select("id", F.struct("doc_id", "line", "text_hash").alias("place"))
     clustered = materialize(cluster_texts(paragraphs, minhash).join(placed, "id").select("component", "place"))
-    firsts = clustered.groupBy("component").agg(F.min("place").alias("first"), F.count("*").alias("n")).where("n > 1")
-    return salted_join(clustered, firsts, "component").where("place <> first").select("place.*")
+    bounds = clustered.groupBy("component").agg(F.min("place").alias("first"), F.max("place").alias("last"))
+    repeated = salted_join(clustered, bounds.where("first <> last").drop("last"), "component")
+    return repeated.selectExpr("place.doc_id", "place.text_hash", "if(place = first, null, place.line) as line")
 
 
-def _later_runs(rows: DataFrame, min_words: int) -> DataFrame:
-    """The ``start`` of each run of words that is the minimum of a window, here and in a document with a lower id."""
+def _repeated_runs(rows: DataFrame, min_words: int) -> DataFrame:
+    """The ``start`` of each run of words that is a window's minimum in several documents; null in the first."""
     minima = materialize(
         map_texts(
             rows,
@@ -89,7 +92,7 @@ def _later_runs(rows: DataFrame, min_words: int) -> DataFrame:
     runs = minima.select(*_DOCUMENT, F.inline(F.arrays_zip("run", "start")))
     holders = runs.groupBy("run").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
     shared = materialize(holders.where("first < last").drop("last"))
-    return salted_join(runs, shared, "run").where("doc_id > first").select(*_DOCUMENT, "start")
+    return salted_join(runs, shared, "run").selectExpr(*_DOCUMENT, "if(doc_id = first, null, start) as start")
 
 
 def _window_minima(text: bytes, window_words: int) -> tuple[np.ndarray, np.ndarray]:
@@ -115,10 +118,10 @@ def _sliding(combine: np.ufunc, values: np.ndarray, window: int) -> np.ndarray:
 
 def _cut(text: bytes | None, lines: list[int] | None, run_starts: list[int] | None, run_words: int) -> tuple:
     """Remove whole lines and runs of words, each stretch with the white space after it."""
-    data = np.frombuffer(text or b"", np.uint8)
-    starts, ends = np.flatnonzero(np.diff(_IS_SPACE[data], prepend=True, append=True)).reshape(-1, 2).T
-    if lines is None:
-        return None if text is None else _decoded(text), len(starts), 0, 0, []
+    if not lines and not run_starts:
+        return (None, 0, 0, 0, []) if text is None else (_decoded(text), len(text.split()), 0, 0, [])
+    data = np.frombuffer(text, np.uint8)
+    starts, ends = np.flatnonzero(np.diff(_IS_SPACE.take(data), prepend=True, append=True)).reshape(-1, 2).T
     removed = np.isin(np.flatnonzero(data == ord("\n")).searchsorted(starts), lines)
     for first in run_starts:
         removed[first : first + run_words] = True
