@@ -3,15 +3,19 @@
 Each stage is a function of ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of the corpus tables. All but
 the last return the columns that they were given, whatever their names, and an empty table stays empty. Each
 result is written as Parquet to the shared checkpoint folder and read back, so a lost executor repeats no stage.
+
+``python corpus_pipeline.py build TABLES OUTPUT`` runs it from the command line.
 """
 
 from __future__ import annotations
 
+import sys
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from threadmill.cli import main
 from threadmill.llm.corpus import read_corpus_table
 from threadmill.llm.decontamination import drop_contaminated
 from threadmill.llm.language_id import fit_language_identifier, keep_identified
@@ -20,7 +24,10 @@ from threadmill.llm.packing import pack_documents
 from threadmill.llm.queries import PACKING_VOCABULARY
 from threadmill.llm.secret_scan import redact_secrets
 from threadmill.llm.tokenizing import vocabulary_path
+from threadmill.plans import batch_job
+from threadmill.runtime.counters import Report
 from threadmill.runtime.workspace import distill
+from threadmill.sources.sinks import write_table
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -70,3 +77,13 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = distill(spark, partial(stage, spark, docs, sf_dir))
     return docs
+
+
+@batch_job
+def build(spark: SparkSession, tables: str, output: str) -> Report:
+    """Clean and pack the documents in a folder of corpus tables, and write the pieces of the sequences."""
+    return {"pieces": write_table(run(spark, tables), output).count()}
+
+
+if __name__ == "__main__":
+    sys.exit(main(commands={"build": build}))
