@@ -5,15 +5,11 @@ from __future__ import annotations
 import random
 from pathlib import Path
 
-import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, dicts
-from threadmill import crosscheck
-
 # Names that the operators use for their results and on the way.
 CLASHING = (
     "id size shard slot _key spans score lang_pred text_hash kept component n n_words words place ids start row _row"
@@ -61,10 +57,3 @@ def in_order(rows) -> list[tuple]:
 
 def table_rows(tables: str, name: str) -> list[dict]:
     return pq.read_table(Path(tables) / f"{name}.parquet").to_pylist()
-
-
-def assert_matches_sql(frame: DataFrame, name: str, tables: str) -> None:
-    connection = duckdb.connect()
-    for table in ("documents", "benchmark"):
-        connection.execute(f"create view {table} as select * from '{tables}/{table}.parquet'")
-    assert_same_rows(dicts(frame), connection.sql(crosscheck.statement(name)).to_arrow_table().to_pylist())

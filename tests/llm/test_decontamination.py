@@ -2,7 +2,8 @@ import re
 
 import pytest
 
-from tests.llm.support import ODD_ROWS, assert_matches_sql, corpus, in_order, prose
+from tests.llm.support import ODD_ROWS, corpus, in_order, prose
+from tests.support import assert_matches_sql
 from threadmill.llm.decontamination import drop_contaminated, find_contamination
 from threadmill.llm.queries import benchmark_overlap
 

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from threadmill.runtime.workspace import materialize_measured
 from threadmill.sources.tables import table_path
 
-# Two million keys of one or two integers make a hash table of less than 128 MiB.
-MAX_BROADCAST_KEYS = 2_000_000
+# A million keys of one or two integers make a hash table of less than 128 MiB.
+MAX_BROADCAST_KEYS = 1_000_000
 
 
 def read_corpus_table(spark: SparkSession, tables: str, name: str) -> DataFrame:

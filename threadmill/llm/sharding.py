@@ -5,7 +5,8 @@ of groups. The smallest capacity with which a greedy pass needs no further shard
 
 The search does not see every group. It sees totals over blocks of the hash range and treats a block of
 several groups as divisible, which gives a lower bound. Blocks that the greedy pass cuts through are then
-opened by Spark, until it cuts through none. The bound is then attained, so it is the exact optimum.
+opened by Spark, until it cuts through none. The bound is then attained, so it is the exact optimum. Each
+opening adds at most 2,048 totals per shard, however many documents there are.
 """
 
 from __future__ import annotations
@@ -19,8 +20,10 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from threadmill.functions import constant
 from threadmill.llm.corpus import id_and_text
 from threadmill.operators.numbering import number_rows
+from threadmill.operators.ordering import count_up_to
 from threadmill.runtime.files import publishing
 from threadmill.runtime.workspace import materialize
 
@@ -47,14 +50,14 @@ def assign_shards(docs: DataFrame, shards: int, *carried: Column) -> DataFrame:
     there are too few groups.
     """
     rows = materialize(docs.select(F.col("doc_id").cast("long"), _size().alias("size"), *carried, _key().alias("_key")))
-    placed = rows.withColumn("shard", _shard_of(F.col("_key"), shard_starts(rows, shards)))
+    placed = rows.withColumn("shard", _shard(shard_starts(rows, shards)))
     return number_rows(placed, ["shard"], ["_key", "doc_id"], "slot").drop("_key", "group_rows")
 
 
 def write_shards(docs: DataFrame, shards: int, output: str) -> None:
     """Write ``doc_id`` and ``text`` to one folder per shard, whose files in name order follow the slots."""
     rows = id_and_text(docs, _key().alias("_key"), _size().alias("size"))
-    placed = rows.withColumn("shard", _shard_of(F.col("_key"), shard_starts(rows, shards)))
+    placed = rows.withColumn("shard", _shard(shard_starts(rows, shards)))
     ordered = placed.repartitionByRange("_key", "doc_id").sortWithinPartitions("shard", "_key", "doc_id")
     with publishing(docs.sparkSession, output) as draft:
         ordered.select("doc_id", "text", "shard").write.partitionBy("shard").parquet(draft)
@@ -147,10 +150,5 @@ def _even_cuts(edges: Sequence[int], shards: int, capacity: int) -> list[int]:
     return cuts[1:]
 
 
-def _shard_of(key: Column, starts: Sequence[int], first: int = 0) -> Column:
-    """A binary search among the starts, as an expression."""
-    if not starts:
-        return F.lit(first)
-    half = len(starts) // 2
-    lower, upper = _shard_of(key, starts[:half], first), _shard_of(key, starts[half + 1 :], first + half + 1)
-    return F.when(key < starts[half], lower).otherwise(upper)
+def _shard(starts: list[int]) -> Column:
+    return count_up_to(constant(starts, "array<bigint>"), len(starts), F.col("_key"))
