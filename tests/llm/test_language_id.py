@@ -17,7 +17,8 @@ def tagger():
 @pytest.fixture(scope="module")
 def identifier(spark):
     """Two made-up languages have the same letters in another order, which only a network with memory can tell."""
-    rows = [(1, "abc" * 99, "up"), (2, "cba" * 99, "down"), (3, prose(3, 99), "prose"), (4, "zzz", None), (5, None, "x")]
+    rows = [(1, "abc" * 99, "up"), (2, "cba" * 99, "down"), (3, prose(3, 99), "prose")]
+    rows += [(4, "zzz", None), (5, None, "unused")]
     return fit_language_identifier(corpus(spark, rows), max_samples=300, steps=60)
 
 

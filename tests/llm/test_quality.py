@@ -64,4 +64,5 @@ def test_the_report_is_exact_and_agrees_with_labels_that_it_never_saw(spark, tab
     known = {row["doc_id"]: row["quality"] for row in table_rows(tables, "labels")}
     shown = labels(spark, [item for item in known.items() if item[0] % 2])
     judged = judge_quality(spark.read.parquet(f"{tables}/documents.parquet"), shown).where("not base_failed").collect()
-    assert np.mean([row.kept == known[row.doc_id] for row in judged if row.doc_id in known and row.doc_id % 2 == 0]) > 0.95
+    hidden = [row for row in judged if row.doc_id in known and row.doc_id % 2 == 0]
+    assert np.mean([row.kept == known[row.doc_id] for row in hidden]) > 0.95

@@ -65,7 +65,8 @@ def pack(
 @batch_job
 def decontaminate(spark: SparkSession, documents: str, benchmark: str, output: str, window_words: int = 10) -> Report:
     """Write the documents that hold no passage of a benchmark item."""
-    return _publish(drop_contaminated(spark.read.parquet(documents), spark.read.parquet(benchmark), window_words), output)
+    clean = drop_contaminated(spark.read.parquet(documents), spark.read.parquet(benchmark), window_words)
+    return _publish(clean, output)
 
 
 @batch_job

@@ -18,7 +18,6 @@ import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from threadmill.llm.corpus import id_and_text
 from threadmill.llm.tasks import WORD_SLICE_BYTES, map_batches, map_groups, text_slices

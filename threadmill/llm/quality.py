@@ -12,11 +12,12 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from threadmill.functions.hashing import draw_fraction
 from threadmill.llm.corpus import id_and_text
 from threadmill.llm.isolation_forest import IsolationForest
 from threadmill.llm.shingles import run_hashes
 from threadmill.llm.tasks import map_texts
-from threadmill.runtime.workspace import materialize
+from threadmill.runtime.workspace import materialize, materialize_measured
 
 MIN_WORDS = 50
 MAX_REPEAT_PERCENT = 50
@@ -72,13 +73,13 @@ def judge_quality(
     Labels with a null are ignored, and of several for one id the lowest counts. Unless both good and bad
     documents are labelled, the threshold is ``UNCALIBRATED_THRESHOLD``. A row without an id is judged as usual.
     """
-    statistics = materialize(rule_statistics(docs))
-    sample = (
-        statistics.where("not base_failed")
-        .select(F.xxhash64(F.lit(seed), "doc_id", *_STATISTICS).alias("lot"), _features().alias("features"))
-        .orderBy("lot")
-        .limit(trees * sample_size)
+    statistics, measured = materialize_measured(rule_statistics(docs), passing=F.count_if(~F.col("base_failed")))
+    lots = statistics.where("not base_failed").select(
+        draw_fraction(seed, "doc_id", *_STATISTICS).alias("lot"), _features().alias("features")
     )
+    # Without this cut, every task would send in a full sample of its own.
+    lowest = lots.where(F.col("lot") * measured["passing"] < 2 * trees * sample_size).distinct()
+    sample = lowest.orderBy("lot").limit(trees * sample_size)
     points = np.array([row.features for row in sample.collect()]).reshape(-1, len(_FEATURES))
     forest = IsolationForest.fit(points, trees, sample_size, seed)
 

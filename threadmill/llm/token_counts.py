@@ -63,7 +63,7 @@ class PieceCounter:
         self._neighbours.clear()
         results = (self._count_word(word.as_py().replace(_SPACE_BYTE, _SPACE).decode()) for word in distinct.dictionary)
         table, numbers = np.fromiter(results, (np.float64, 3)), distinct.indices.to_numpy()
-        sums = (table.take(numbers[first:stop], axis=0).sum(axis=0) for first, stop in pairwise(cuts.searchsorted(ends)))
+        sums = (table.take(numbers[start:end], axis=0).sum(axis=0) for start, end in pairwise(cuts.searchsorted(ends)))
         tokens, viterbi_tokens, scores = np.fromiter(sums, (np.float64, 3)).T
         return [tokens.astype(np.int64), viterbi_tokens.astype(np.int64), scores.copy()]
 
