@@ -2,6 +2,7 @@
 
 import random
 from collections import Counter
+from itertools import product
 
 import numpy as np
 import pytest
@@ -90,7 +91,7 @@ def test_planted_topics_are_found(spark, out):
     dice, themes = random.Random(6), "xyz"
     bodies = [" ".join(themes[i % 3] + letter for letter in dice.choices("abcdefghij", k=12)) for i in range(300)]
     rows = [(i, None, f"<p>the {body}</p>") for i, body in enumerate(bodies)] + [(-1, "the", None)]
-    settings = topics.TopicSettings(topics=3, max_share=0.5, steps=10)
+    settings = topics.TopicSettings(topics=3, max_share=0.5, passes=10)
     planted = spark.createDataFrame(rows, "id long, title string, body string").coalesce(1)
     mixes = topics.topic_mixes(planted, out, settings)
     wordless, *posts = mixes.orderBy("post_id").collect()
@@ -99,7 +100,19 @@ def test_planted_topics_are_found(spark, out):
     for post in posts:
         assert {word[0] for word in post.topic_words} == {themes[post.post_id % 3]}
         assert sum(post.topic_mix) == pytest.approx(1) and post.topic_share > 0.8
-    assert PipelineModel.load(out).stages[1].getK() == 3
+    assert PipelineModel.load(out).stages[-1].getK() == 3
+
+
+def test_a_topic_of_words_that_all_rank_below_thousands_of_others_is_found(spark, out):
+    dice, names = random.Random(7), ["".join(letters) for letters in product("abcdefghijklm", repeat=3)]
+    usual = [" ".join(dice.sample(names[i % 2 :: 2], 130)) for i in range(600)]
+    planted = [" ".join(dice.choices([f"rare{name}" for name in names[:30]], k=2_000)) for _ in range(20)]
+    usage = Counter(word for body in usual + planted for word in set(body.split()))
+    assert not any(word.startswith("rare") for word, _ in usage.most_common(2_100))
+    posts = spark.createDataFrame(enumerate(planted + usual), "id long, body string").withColumn("title", F.lit(""))
+    mixes = topics.topic_mixes(posts, out, topics.TopicSettings(topics=4, passes=10)).collect()
+    for post in mixes:
+        assert {word.startswith("rare") for word in post.topic_words} == {post.post_id < 20}
 
 
 @pytest.mark.parametrize(

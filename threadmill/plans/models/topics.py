@@ -1,12 +1,12 @@
-"""Topics of posts, learned by online latent Dirichlet allocation, to find bins that the tags miss."""
+"""Topics of posts, learned by latent Dirichlet allocation, to find bins that the tags miss."""
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel
-from pyspark.ml.clustering import LDA
-from pyspark.ml.feature import CountVectorizerModel
+from pyspark.ml.clustering import LDA, LDAModel
+from pyspark.ml.feature import HashingTF, StopWordsRemover
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,11 +14,12 @@ from pyspark.sql import functions as F
 from threadmill.functions import constant, present
 from threadmill.functions.text import post_words
 from threadmill.operators.aggregates import count_items
+from threadmill.operators.joins import lookup_join
 from threadmill.plans import batch_job
 from threadmill.runtime.counters import Report
 from threadmill.runtime.files import publishing
 from threadmill.runtime.sizing import use_idle_cores
-from threadmill.runtime.workspace import materialize_measured, scratch_path
+from threadmill.runtime.workspace import materialize, materialize_measured, scratch_path
 from threadmill.schemas import POSTS
 from threadmill.sources.sinks import write_table
 from threadmill.sources.tables import read_entity, read_table
@@ -28,59 +29,86 @@ _WORDS_PER_LABEL = 8
 
 @dataclass(frozen=True)
 class TopicSettings:
-    """The model has ``topics`` times ``vocabulary`` numbers, however many posts there are.
+    """The model has ``topics`` times ``features`` numbers, and no setting depends on the size of the input.
 
-    A word in more than ``max_share`` of the posts, or in only one, says nothing about a topic. The
-    ``steps`` of training together read as many posts as there are, and more if that would leave a step
-    with fewer than ``min_step_posts``. ``mixing`` is the prior on a post's topics; much lower values let
-    posts settle on a topic before the topics have formed.
+    Every word is hashed to one of the features, so none is dropped for being rare; with more words than
+    features, some share one. Only words in more than ``max_share`` of the posts are left out, as they say nothing
+    about a topic. Each of the ``passes`` of training draws, from all posts, as many as there are. ``mixing`` is
+    the prior on a post's topics; much lower values let posts settle on a topic before the topics have formed.
+    Training can get stuck with two themes in one topic, so the likeliest model of several random ``starts`` is kept.
     """
 
     topics: int = 20
-    vocabulary: int = 2_000
+    features: int = 2**15
     max_share: float = 0.1
-    steps: int = 20
-    min_step_posts: int = 3_000
-    mixing: float = 0.5
+    passes: int = 10
+    starts: int = 2
+    mixing: float = 1.0
     seed: int = 0
 
 
-def choose_vocabulary(worded: DataFrame, posts: int, settings: TopicSettings) -> list[str]:
-    spread = count_items(worded, F.array_distinct("words"), "word", "posts")
-    telling = spread.where(F.col("posts").between(2, max(posts * settings.max_share, 2)))
-    return [row.word for row in telling.orderBy(F.desc("posts"), "word").limit(settings.vocabulary).collect()]
-
-
 def topic_mixes(posts: DataFrame, model_path: str, settings: TopicSettings = TopicSettings()) -> DataFrame:
     """Learn and save a model, and give each post its ``topic_mix`` and its leading ``topic``.
 
     ``topic_share`` is that topic's part of the mix and ``topic_words`` are its likeliest words. All four
-    are null for a post without any word of the vocabulary.
+    are null for a post that has no words but the commonest.
     """
-    spark = posts.sparkSession
     spread = use_idle_cores(posts.select("id", "title", "body"), "id")
     worded, counted = materialize_measured(spread.select(F.col("id").alias("post_id"), post_words().alias("words")))
-    vocabulary = choose_vocabulary(worded, counted["rows"], settings)
-    if not vocabulary:
+    # There are at most 1 / max_share times as many such words as an average post has.
+    too_common = F.col("posts") > counted["rows"] * settings.max_share
+    usage, found = materialize_measured(
+        count_items(worded, F.array_distinct("words"), "word", "posts"), telling=F.count_if(~too_common)
+    )
+    if not found["telling"]:
         return _describe(worded.withColumn("topic_mix", F.lit(None).cast("array<double>")), [])
 
-    counter = CountVectorizerModel.from_vocabulary(vocabulary, inputCol="words", outputCol="features")
-    topics = LDA(
+    commonest = [row.word for row in usage.where(too_common).collect()]
+    remover = StopWordsRemover(inputCol="words", outputCol="telling", stopWords=commonest, caseSensitive=True)
+    hasher = HashingTF(inputCol="telling", outputCol="features", numFeatures=settings.features)
+    topics = _fit(hasher.transform(remover.transform(worded)), settings)
+    model = PipelineModel([remover, hasher, topics])
+    with publishing(posts.sparkSession, model_path) as draft:
+        model.save(draft)
+
+    mix = vector_to_array("topicDistribution").alias("topic_mix")
+    mixes = materialize(model.transform(worded).select("post_id", "telling", mix))
+    return _describe(mixes, _labels(topics, hasher, usage, mixes))
+
+
+def _fit(counts: DataFrame, settings: TopicSettings) -> LDAModel:
+    trainer = LDA(
         k=settings.topics,
-        maxIter=settings.steps,
-        subsamplingRate=min(max(1 / settings.steps, settings.min_step_posts / counted["rows"]), 1.0),
+        maxIter=settings.passes,
+        subsamplingRate=1.0,
         docConcentration=[settings.mixing],
         optimizeDocConcentration=False,
-        learningOffset=1.0,
-        seed=settings.seed,
-    ).fit(counter.transform(worded))
-    model = PipelineModel([counter, topics])
-    with publishing(spark, model_path) as draft:
-        model.save(draft)
-
-    likeliest = sorted(topics.describeTopics(_WORDS_PER_LABEL).collect())
-    mixes = model.transform(worded).withColumn("topic_mix", vector_to_array("topicDistribution"))
-    return _describe(mixes, [[vocabulary[index] for index in topic.termIndices] for topic in likeliest])
+        # Features that no word uses must carry little weight, from the prior or from the random start.
+        topicConcentration=0.01,
+        learningOffset=0.001,
+    )
+    models = (trainer.fit(counts, {trainer.seed: settings.seed + start}) for start in range(settings.starts))
+    return max(models, key=lambda model: model.logLikelihood(counts))
+
+
+def _labels(topics: LDAModel, hasher: HashingTF, usage: DataFrame, mixes: DataFrame) -> list[list[str]]:
+    """The likeliest features of each topic, each named by that of its words which the topic's posts use most."""
+    described = topics.describeTopics(_WORDS_PER_LABEL)
+    likeliest = described.selectExpr("topic", "posexplode(termIndices) as (place, feature)")
+    hashed = hasher.transform(usage.withColumn("telling", F.array("word")))
+    features = hashed.select("word", F.unwrap_udt("features")["indices"][0].alias("feature"))
+    uses = mixes.select("topic_mix", F.explode("telling").alias("word"))
+    named = (
+        lookup_join(uses, features.join(F.broadcast(likeliest), "feature"), "word")
+        .groupBy("topic", "place", "word")
+        .agg(F.expr("sum(topic_mix[topic]) as weight"))
+        .groupBy("topic", "place")
+        .agg(F.max_by("word", F.struct("weight", "word")))
+    )
+    labels = [[] for _ in range(topics.getK())]
+    for topic, _, word in sorted(named.collect()):
+        labels[topic].append(word)
+    return labels
 
 
 def _describe(mixes: DataFrame, labels: list[list[str]]) -> DataFrame:
@@ -95,16 +123,24 @@ def _describe(mixes: DataFrame, labels: list[list[str]]) -> DataFrame:
     )
 
 
-def discover_post_topics(spark: SparkSession, tables: str) -> DataFrame:
+def discover_post_topics(spark: SparkSession, tables: str, settings: TopicSettings = TopicSettings()) -> DataFrame:
     """Every post's mix of twenty learned topics."""
-    return topic_mixes(read_table(spark, tables, "site_posts"), scratch_path(spark, "topic-model"))
+    return topic_mixes(read_table(spark, tables, "site_posts"), scratch_path(spark, "topic-model"), settings)
 
 
 @batch_job
 def discover_post_topics_job(
-    spark: SparkSession, posts: str, model: str, output: str, topics: int = 20, seed: int = 0
+    spark: SparkSession,
+    posts: str,
+    model: str,
+    output: str,
+    topics: int = TopicSettings.topics,
+    features: int = TopicSettings.features,
+    passes: int = TopicSettings.passes,
+    seed: int = 0,
 ) -> Report:
     """Learn and save topics, write each post's mix, and report each topic's words and number of posts."""
-    mixes = topic_mixes(read_entity(spark, posts, POSTS), model, TopicSettings(topics=topics, seed=seed))
+    settings = TopicSettings(topics=topics, features=features, passes=passes, seed=seed)
+    mixes = topic_mixes(read_entity(spark, posts, POSTS), model, settings)
     sizes = write_table(mixes, output).where(present("topic")).groupBy("topic", "topic_words").count()
     return {f"topic_{topic}": f"{count} posts: {' '.join(words)}" for topic, words, count in sorted(sizes.collect())}
