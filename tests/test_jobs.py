@@ -342,7 +342,8 @@ def test_a_history_is_written_page_by_page(run, out):
 
 
 def test_an_export_is_published_with_every_line_accounted_for(spark, run, tmp_path, out):
-    write_text(tmp_path / "comments" / "0.xml", [FIRST, row(Id=104, PostId=12), row(Id=105, PostId=11, UserId=3), row()])
+    lines = [FIRST, row(Id=104, PostId=12), row(Id=105, PostId=11, UserId=3), row()]
+    write_text(tmp_path / "comments" / "0.xml", lines)
     report = run("load-site-export {users} {posts} {tmp}/comments {out}")
     assert {name: count for name, count in report.items() if count} == USER_COUNTS | POST_COUNTS | {
         **dict(users_loaded=2, users_superseded=1, posts_loaded=2, posts_orphan=1),

@@ -10,9 +10,10 @@ from threadmill import catalog
 
 NOON = datetime(2012, 1, 31, 12)
 NEXT_DAY = NOON + timedelta(days=1)
+ASKED_AT_NOON = dict(post_type_id=1, creation_date=NOON)
 
-# Each is used four times, which makes these the 200 commonest words.
-FILLER = " ".join(4 * [f"zz{first}{second}" for first, second in product("abcdefghij", "abcdefghijklmnopqrst")])
+# Each is used eight times, which makes these the 200 commonest words.
+FILLER = " ".join(8 * [f"zz{first}{second}" for first, second in product("abcdefghij", "abcdefghijklmnopqrst")])
 
 
 def answer(post_id: int, parent: int | None, owner: int | None, score: int | None, seconds: float, **more) -> dict:
@@ -30,9 +31,9 @@ SITE = {
         dict(id=5, reputation=-1, location="TX"),
     ],
     "site_posts": [
-        dict(id=10, post_type_id=1, owner_user_id=1, tags="<Oil><oil><gear>", accepted_answer_id=20, creation_date=NOON),
-        dict(id=11, post_type_id=1, owner_user_id=1, tags="<gear>", accepted_answer_id=10, creation_date=NOON),
-        dict(id=12, post_type_id=1, tags="<bell>", creation_date=NOON),
+        dict(ASKED_AT_NOON, id=10, owner_user_id=1, tags="<Oil><oil><gear>", accepted_answer_id=20),
+        dict(ASKED_AT_NOON, id=11, owner_user_id=1, tags="<gear>", accepted_answer_id=10),
+        dict(ASKED_AT_NOON, id=12, tags="<bell>"),
         answer(20, parent=10, owner=2, score=3, seconds=10.5, tags="<ignored>"),
         answer(21, parent=10, owner=9, score=3, seconds=-60),
         answer(22, parent=11, owner=2, score=None, seconds=110.5),
@@ -45,7 +46,7 @@ SITE = {
         dict(id=101, post_id=20, user_id=1, text="its 😀 hot", creation_date=NEXT_DAY),
         dict(id=102, post_id=22, text="bent hot bent", creation_date=NOON),
         dict(id=103, post_id=24, user_id=2, text="Hot, lost"),
-        dict(id=104, post_id=404, user_id=9, text=f"{FILLER} {FILLER}", creation_date=NOON),
+        dict(id=104, post_id=404, user_id=9, text=FILLER, creation_date=NOON),
         dict(id=105, post_id=404, user_id=9),
     ],
     "hot_words": [dict(word="hot"), dict(word="hot"), dict(word="It's"), dict(word="lost")],

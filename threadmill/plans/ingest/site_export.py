@@ -73,7 +73,8 @@ def _mark_orphans(rows: DataFrame, reference: str, parents: DataFrame, needs_par
 
 
 def _with_authors(rows: DataFrame, reference: str, users: DataFrame) -> DataFrame:
-    return _resolve(rows, reference, users).withColumn("author_id", F.when(F.col("status") == LOADED, F.col("target_id")))
+    author = F.when(F.col("status") == LOADED, F.col("target_id"))
+    return _resolve(rows, reference, users).withColumn("author_id", author)
 
 
 def load_site_export(spark: SparkSession, tables: str) -> DataFrame:

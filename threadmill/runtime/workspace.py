@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import atexit
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator
@@ -21,7 +22,7 @@ _open_scopes: ContextVar[tuple[list[str], ...]] = ContextVar("open_scopes", defa
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder under ``spark.checkpoint.dir``.
 
-    Only a single-machine session may leave that unset, and then gets a temporary folder.
+    Only a single-machine session may leave that unset, and then gets a temporary folder until Python exits.
     """
     context = spark.sparkContext
     named, in_use = spark.conf.get("spark.checkpoint.dir", None), context.getCheckpointDir()
@@ -30,7 +31,9 @@ def shared_folder(spark: SparkSession) -> str:
     elif not in_use:
         if not is_single_machine(spark):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="threadmill-"))
+        temporary = tempfile.TemporaryDirectory(prefix="threadmill-", ignore_cleanup_errors=True)
+        atexit.register(temporary.cleanup)
+        context.setCheckpointDir(temporary.name)
     return context.getCheckpointDir()
 
 
