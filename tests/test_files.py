@@ -164,3 +164,9 @@ def test_a_materialized_table_frees_its_shuffle_files(spark):
     while shuffle_files() - before:
         assert time.monotonic() < deadline
         time.sleep(0.05)
+
+
+def test_a_small_intermediate_gets_few_files_without_adaptive_execution(spark):
+    with configured(spark, {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "600"}):
+        table = materialize(spark.range(5_000).selectExpr("id div 2").distinct())
+    assert table.count() == 2_500 and len(table.inputFiles()) <= spark.sparkContext.defaultParallelism

@@ -22,6 +22,9 @@ _SAMPLE_BYTES_PER_PARTITION = 64 * 2**10
 # Less compressed text than this is parsed faster than it is handed to another task.
 _LEAST_TASK_BYTES = 192 * 2**10
 
+# With both of these, Spark merges small shuffle partitions by itself.
+_MERGING_SETTINGS = ("spark.sql.adaptive.enabled", "spark.sql.adaptive.coalescePartitions.enabled")
+
 
 def size_setting(spark: SparkSession, name: str) -> int:
     """A setting such as ``64MB``, in bytes."""
@@ -80,6 +83,16 @@ def partitions_for(rows: DataFrame) -> int:
     return min(shuffle_partitions(rows.sparkSession), input_bytes(rows) // _LEAST_TASK_BYTES + 1)
 
 
+def without_tiny_files(rows: DataFrame) -> DataFrame:
+    """Gather a small result before it is written, in a session that would write a file per shuffle partition."""
+    spark = rows.sparkSession
+    if all(spark.conf.get(name) == "true" for name in _MERGING_SETTINGS):
+        return rows
+    worthwhile = input_bytes(rows) // size_setting(spark, "spark.sql.files.openCostInBytes")
+    files = max(worthwhile, spark.sparkContext.defaultParallelism)
+    return rows.repartition(files) if 4 * files <= shuffle_partitions(spark) else rows
+
+
 def row_bytes(rows: DataFrame) -> Column:
     """An expression for the approximate uncompressed size of each row."""
     return F.expr(" + ".join(_bytes_sql(f"`{field.name}`", field.dataType) for field in rows.schema))

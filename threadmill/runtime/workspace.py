@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from threadmill.runtime.files import absolute, resolve
 from threadmill.runtime.session import configured, is_single_machine
+from threadmill.runtime.sizing import without_tiny_files
 
 _open_scopes: ContextVar[tuple[list[str], ...]] = ContextVar("open_scopes", default=())
 
@@ -74,7 +75,7 @@ def intermediate_path(spark: SparkSession) -> str:
 def _save(rows: DataFrame, path: str) -> DataFrame:
     # The table replaces the shuffles that led to it, which would otherwise fill the disks until a garbage collection.
     with configured(rows.sparkSession, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}):
-        rows.write.parquet(path)
+        without_tiny_files(rows).write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
