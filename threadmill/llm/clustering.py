@@ -57,8 +57,7 @@ def cluster_texts(texts: DataFrame, minhash: MinHash, tile_members: int = TILE_M
 def _components(sets: DataFrame, texts: DataFrame, minhash: MinHash, tile_members: int) -> DataFrame:
     crowded = F.col("bucket_rows") > tile_members
     members, measured = materialize_measured(_colliding(sets, minhash), crowded=F.count_if(crowded))
-    ids = members.select("id").distinct()
-    ids = F.broadcast(ids) if measured["rows"] <= MAX_BROADCAST_KEYS else ids
+    ids = F.broadcast(members.select("id")) if measured["rows"] <= MAX_BROADCAST_KEYS else members.select("id")
     texts, signatures = materialize(texts.join(ids, "id", "semi").distinct()), sets.join(ids, "id", "semi")
 
     def links(tiles: DataFrame) -> DataFrame:
