@@ -53,7 +53,8 @@ class LogBilinear:
         to_noise = _sigmoid(decoys @ grouped.swapaxes(1, 2) + odds[noise][:, :, None])
         to_predicted = to_data[:, None] * following + (to_noise.swapaxes(1, 2) @ decoys).reshape(predicted.shape)
 
-        slope = np.zeros_like(self.weights)
+        # Unpickled weights bring their own copy of the data type, on which ``add.at`` is many times slower.
+        slope = np.zeros(len(self.weights), self.weights.dtype.type)
         to_contexts, to_targets, to_places, to_biases = self.parts(slope)
         for place in range(CONTEXT):
             _add_rows(to_contexts, grams[place], to_predicted * places[place])
