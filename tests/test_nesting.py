@@ -72,7 +72,9 @@ def test_a_common_word_keeps_one_row_with_all_its_occurrences(spark, as_if_large
     ]
 
 
-@pytest.mark.parametrize("name", ["nest_post_comments", "nest_question_answers", "question_threads", "wiki_link_index"])
+@pytest.mark.parametrize(
+    "name", ["nest_post_comments", "nest_question_answers", "question_threads", "user_history_pages", "wiki_link_index"]
+)
 def test_the_result_is_the_same_when_most_lists_count_as_long(spark, awkward, name):
     with configured(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "10"}):
         assert_matches_sql(catalog.queries()[name](spark, awkward), name, awkward)

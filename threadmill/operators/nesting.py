@@ -4,8 +4,8 @@ A list comes in one of two shapes, and the caller chooses which; the size of the
 
 * **Whole**: one row per key. A list that is more than one task's worth is sorted in ranges by many tasks, and
   these are only put end to end. One that no row can hold is an error that names its key.
-* **Paged**, given a ``page_size``: rows of consecutive items, with ``part_no`` from 1 and ``part_count``. No task
-  holds more than a page of any list, so there is no limit.
+* **Paged**, given a ``page_size``: rows of consecutive items, with ``part_no`` from 1 and ``part_count``. A long
+  list is numbered in ranges and never gathered, so there is no limit.
 """
 
 from __future__ import annotations
@@ -49,30 +49,36 @@ def collect_lists(
     distinct: bool = False,
     page_size: int | None = None,
     carried: Sequence[str] = (),
+    wanted_keys: DataFrame | None = None,
 ) -> DataFrame:
-    """The sorted list of items of each non-null key, under ``name``. ``carried`` columns follow from the key."""
+    """The sorted list of items of each non-null key, under ``name``.
+
+    ``carried`` columns must follow from the key. Given ``wanted_keys``, the items of all others are dropped
+    before they are gathered.
+    """
+    if page_size is not None and page_size < 1:
+        raise ValueError("a page must hold at least one item")
     ordering = [] if order is None else [as_column(order).alias("_order")]
     entries = rows.where(present(key)).select(key, *carried, *ordering, as_column(item).alias("_item"))
     listed = sorted_list("_item", "_order" if ordering else None, distinct).alias(name)
     keys, sort_by = [key, *carried], "_order" if ordering else "_item"
+
+    short, long = _split_by_length(entries, key, wanted_keys)
+    lists = short.groupBy(*keys).agg(listed)
     if page_size is not None:
-        return _pages(entries.distinct() if distinct else entries, keys, sort_by, listed, page_size)
-    if fits_one_task(entries):
-        return entries.groupBy(*keys).agg(listed)
+        lists = _cut_into_pages(lists, keys, name, page_size)
+    if long is None:
+        return lists
 
-    entries = materialize(entries)
-    long_keys, found = materialize_measured(_keys_above(entries, key, task_bytes(rows.sparkSession)))
-    if not found["rows"]:
-        return entries.groupBy(*keys).agg(listed)
-    marked = lookup_join(entries, long_keys, key, "left")
-    long = marked.where("_bytes is not null").select(*entries.columns)
     long = materialize(long.distinct() if distinct else long)
+    if page_size is not None:
+        pages = F.expr(f"_number div {page_size} + 1"), F.expr(f"(group_rows - 1) div {page_size} + 1")
+        return lists.union(number_rows(long, [key], [sort_by], "_number").groupBy(*keys, *pages).agg(listed))
     if too_long := _keys_above(long.select(key, "_item"), key, MAX_ROW_BYTES).first():
         raise ListTooLong(f"the {name} of {key} {too_long[key]!r} take {too_long['_bytes']} bytes; ask for pages")
     ranged = long.repartitionByRange(key, sort_by).withColumn("_range", F.spark_partition_id())
     ranges = materialize(ranged.groupBy(*keys, "_range").agg(listed))
-    joined = ranges.groupBy(*keys).agg(F.flatten(sorted_list(name, "_range")).alias(name))
-    return marked.where("_bytes is null").groupBy(*keys).agg(listed).unionByName(joined)
+    return lists.union(ranges.groupBy(*keys).agg(F.flatten(sorted_list(name, "_range"))))
 
 
 def nest(
@@ -90,12 +96,11 @@ def nest(
     A parent without children gets an empty list, on one page. Children without a parent are dropped, and in a
     large input before they are gathered, so the children of a deleted parent cannot be too many.
     """
-    ordering = [] if order is None else [as_column(order).alias("_order")]
-    children = children.select(key, *ordering, as_column(item).alias("_item"))
+    wanted_keys = None
     if not fits_one_task(children):
         parents = materialize(parents)
-        children = salted_join(materialize(children.where(present(key))), parents.select(key), key, "semi")
-    lists = collect_lists(children, key, name, "_item", "_order" if ordering else None, distinct, page_size)
+        wanted_keys = parents.select(key)
+    lists = collect_lists(children, key, name, item, order, distinct, page_size, wanted_keys=wanted_keys)
     if page_size is None:
         nested = parents.join(lists, key, "left")
     else:
@@ -104,14 +109,29 @@ def nest(
     return nested.select(*parents.columns, *lists.columns[1:]).withColumn(name, F.coalesce(name, empty))
 
 
+def _split_by_length(entries: DataFrame, key: str, wanted_keys: DataFrame | None) -> tuple[DataFrame, DataFrame | None]:
+    """The entries of the lists that a task can sort, and those of the others if there are any."""
+
+    def wanted(rows: DataFrame) -> DataFrame:
+        return rows if wanted_keys is None else rows.join(wanted_keys, key, "semi")
+
+    if fits_one_task(entries):
+        return wanted(entries), None
+    entries = materialize(entries)
+    long_keys, found = materialize_measured(_keys_above(entries, key, task_bytes(entries.sparkSession)))
+    if not found["rows"]:
+        return wanted(entries), None
+    short = lookup_join(entries, long_keys, key, "left").where("_bytes is null")
+    return wanted(short.drop("_bytes")), lookup_join(entries, wanted(long_keys.select(key)), key)
+
+
 def _keys_above(entries: DataFrame, key: str, limit: int) -> DataFrame:
     sizes = entries.groupBy(key).agg(F.sum(row_bytes(entries.drop(key))).alias("_bytes"))
     return sizes.where(F.col("_bytes") > limit)
 
 
-def _pages(entries: DataFrame, keys: list[str], sort_by: str, listed: Column, page_size: int) -> DataFrame:
-    if page_size < 1:
-        raise ValueError("a page must hold at least one item")
-    numbered = number_rows(materialize(entries), keys[:1], [sort_by], "_number")
-    part_no, part_count = (F.expr(f"{place} div {page_size} + 1") for place in ("_number", "(group_rows - 1)"))
-    return numbered.groupBy(*keys, part_no.alias("part_no"), part_count.alias("part_count")).agg(listed)
+def _cut_into_pages(lists: DataFrame, keys: list[str], name: str, page_size: int) -> DataFrame:
+    counted = lists.withColumn("part_count", F.ceil(F.size(name) / page_size))
+    numbered = counted.withColumn("part_no", F.explode(F.sequence(F.lit(1), "part_count")))
+    page = F.slice(name, ((F.col("part_no") - 1) * page_size + 1).cast("int"), page_size)
+    return numbered.select(*keys, *PAGE_COLUMNS, page.alias(name))

@@ -197,10 +197,10 @@ def history_pages(posts: DataFrame, comments: DataFrame, page_size: int = HISTOR
     """
     own = ("id", "creation_date", "score")
     posted = posts.selectExpr("owner_user_id as user_id", "'post' as kind", "id as post_id", "body as text", *own)
-    entries = posted.union(comments.selectExpr("user_id", "'comment'", "post_id", "text", *own).distinct())
+    entries = posted.union(comments.selectExpr("user_id", "'comment'", "post_id", "text", *own))
     entry = F.struct("kind", "id", "post_id", "creation_date", "score", "text")
     order = F.expr("struct(creation_date is null, creation_date, kind = 'comment', id)")
-    return collect_lists(entries, "user_id", "entries", entry, order, page_size=page_size)
+    return collect_lists(entries, "user_id", "entries", entry, order, distinct=True, page_size=page_size)
 
 
 def user_history_pages(spark: SparkSession, tables: str, page_size: int = HISTORY_PAGE_SIZE) -> DataFrame:
