@@ -34,14 +34,14 @@ _COUNTED_BYTES = {
 _BYTE_CLASSES = np.array([[byte in members for byte in range(256)] for members in _COUNTED_BYTES.values()], np.int64)
 _STATISTICS = ["n_words", "n_lines", "n_dup_lines", "n_repeat_words", *_COUNTED_BYTES]
 
-# What the forest sees, as numerator and denominator. None of it depends on the length of a text.
+# What the forest sees, as numerator and denominator. None of it depends on the length of a text. Repeated
+# lines count through their words; as a share of a few lines they would make many good texts look odd.
 _FEATURES = [
     ("word_chars", "n_words"),
     ("n_symbols", "n_words"),
     ("n_capitals", "word_chars"),
     ("n_punctuation", "word_chars"),
     ("n_punctuation + n_digits", "n_words"),
-    ("n_dup_lines", "n_lines"),
     ("n_repeat_words", "n_words"),
 ]
 _SCORE_STEPS = 1000
