@@ -51,6 +51,13 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, folder):
         assert b"".join(piece.ids for piece in pieces if piece.doc_id == doc_id) == pack_ids(ids)
 
 
+@pytest.mark.parametrize("name", ["near_dedup", "decontamination", "secret_scan", "packing"])
+def test_a_later_stage_keeps_rows_that_hold_nothing(spark, folder, name):
+    docs = corpus(spark, [(1, None), (2, ""), (None, None)]).selectExpr("*", "bigint(null) as n_chars")
+    result = dict(corpus_pipeline.STAGES)[name](spark, docs, folder)
+    assert in_order(result.select("doc_id").collect()) == [(1,), (2,), (None,)]
+
+
 def test_an_empty_corpus_gives_no_pieces(spark, folder):
     corpus(spark, []).write.parquet(f"{folder}/documents.parquet")
     assert corpus_pipeline.run(spark, folder).select("sequence_id", "ids").collect() == []

@@ -70,7 +70,7 @@ def identify_languages(docs: DataFrame, identifier: LanguageIdentifier, *carried
     return map_texts(id_and_text(docs, *carried), identifier.predict, "lang_pred string, score double")
 
 
-def keep_identified(docs: DataFrame, identifier: LanguageIdentifier, min_score: float = 0.4) -> DataFrame:
+def keep_identified(docs: DataFrame, identifier: LanguageIdentifier, min_score: float = 0.65) -> DataFrame:
     """The rows, unchanged, whose text is in a learned language with at least this score. Ids may be null."""
     text_hash = F.xxhash64(docs["text"])
     verdicts = identify_languages(docs, identifier, text_hash.alias("text_hash"))
