@@ -40,15 +40,15 @@ def remove_repeated_passages(docs: DataFrame, min_words: int = 50, minhash: MinH
     A paragraph of at least ``min_words`` words goes if a chain of similar paragraphs leads to an earlier one, by
     id and then by line. By default similar means a Jaccard similarity of 0.75 over 5-word shingles, and a pair
     right at that threshold is found with probability 0.9999. Of any ``min_words`` consecutive words that also stand
-    in a document with a lower id, at least half go, however the lines fall; a repeat of fewer than half as many
+    in a document with a lower id, more than half go, however the lines fall; a repeat of at most half as many
     never does. Words are split at ASCII white space and compared with A-Z in lower case.
 
     ``has_repeats`` is also true where the first of several stays. ``n_words`` counts the original words, and
     ``spans`` gives the removed ranges of code points. A null text stays null. A row without an id is neither changed
     nor compared. Repeated rows get the same result.
     """
-    if not 2 <= min_words <= 2 * MAX_WIDTH:
-        raise ValueError(f"min_words must lie between 2 and {2 * MAX_WIDTH}")
+    if not 2 <= min_words <= MAX_WIDTH:
+        raise ValueError(f"min_words must lie between 2 and {MAX_WIDTH}")
     minhash = minhash or MinHash(hashes=108, max_miss=5e-5)
     rows = id_and_text(docs, F.xxhash64("text").alias("text_hash"))
     named = rows.where("doc_id is not null")
@@ -62,7 +62,7 @@ def remove_repeated_passages(docs: DataFrame, min_words: int = 50, minhash: MinH
 
     def remove(marked: Iterator[tuple]) -> Iterator[tuple]:
         for doc_id, text, later_lines, starts in marked:
-            yield doc_id, *_cut(text, later_lines, starts, min_words // 2), starts is not None
+            yield doc_id, *_cut(text, later_lines, starts, _run_words(min_words)), starts is not None
 
     joined = rows.join(cuts.hint("shuffle_hash"), _DOCUMENT, "left")
     return map_rows(joined.select("doc_id", F.col("text").cast("binary"), "lines", "starts"), remove, _RESULT)
@@ -95,9 +95,14 @@ def _repeated_runs(rows: DataFrame, min_words: int) -> DataFrame:
     return salted_join(runs, shared, "run").selectExpr(*_DOCUMENT, "if(doc_id = first, null, start) as start")
 
 
+def _run_words(window_words: int) -> int:
+    """Just over half a window, so that the minima of consecutive windows leave no word between them."""
+    return window_words // 2 + 1
+
+
 def _window_minima(text: bytes, window_words: int) -> tuple[np.ndarray, np.ndarray]:
     """The hashes and places of the runs that are the least in some window."""
-    width = window_words // 2
+    width = _run_words(window_words)
     runs, per_window = run_hashes(text.lower().split(), width), window_words - width + 1
     if len(runs) < per_window:
         return np.empty(0, np.int64), np.empty(0, np.int32)
