@@ -31,7 +31,7 @@ from threadmill.sources.sinks import write_table
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn the languages from ``lang``, and drop the documents that are clearly in none of them.
+    """Learn the languages from ``lang``, and drop the documents that are not mainly in one of them.
 
     A text that is null or has no letter goes. A document with a null ``lang`` is judged by its text like any
     other. If no document has a language, none can be told and all go.
