@@ -20,11 +20,13 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
 from threadmill.llm.corpus import id_and_text
-from threadmill.llm.tasks import WORD_SLICE_BYTES, map_batches, map_groups, text_slices
+from threadmill.llm.tasks import map_batches, map_groups, text_slices
 from threadmill.llm.tokenizing import ID_BYTES, Encoder, pack_ids
 
 CAPACITY = 2048
 
+# Encoding takes about twelve times a slice of text in memory.
+_ENCODED_BYTES = 12 * 2**20
 _SEQUENCES_PER_TASK = 2**32
 _PIECE_COLUMNS = "doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"
 
@@ -55,7 +57,7 @@ def pack_documents(
     encoder, end = Encoder(tokenizer_path), pack_ids([end_id])
 
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[Piece]:
-        for part in text_slices(batches, WORD_SLICE_BYTES):
+        for part in text_slices(batches, _ENCODED_BYTES):
             for doc_id, ids in zip(part["doc_id"].to_pylist(), encoder.encode(part["text"])):
                 yield from cut(doc_id, ids.as_py() + end, capacity, max_waste)
 
