@@ -10,12 +10,13 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from threadmill.llm.corpus import id_and_text, match_keys
+from threadmill.llm.corpus import id_and_text
 from threadmill.llm.gru import ByteTagger, train
-from threadmill.llm.tasks import map_texts
+from threadmill.llm.tasks import as_bytes, map_texts
 
 UNDETERMINED = "und"
 MAX_LANGUAGES = 1000
@@ -34,7 +35,7 @@ class LanguageIdentifier:
         pooled = self.tagger.pool(texts) if self.tagger else np.zeros((len(texts), 1))
         for text, shares in zip(texts, pooled):
             if self.languages and any(map(str.isalpha, text.decode(errors="replace"))):
-                yield self.languages[shares.argmax()], shares.max()
+                yield self.languages[shares.argmax()], float(shares.max())
             else:
                 yield UNDETERMINED, 0.0
 
@@ -72,10 +73,13 @@ def identify_languages(docs: DataFrame, identifier: LanguageIdentifier, *carried
 
 def keep_identified(docs: DataFrame, identifier: LanguageIdentifier, min_score: float = 0.65) -> DataFrame:
     """The rows, unchanged, whose text is in a learned language with at least this score. Ids may be null."""
-    text_hash = F.xxhash64(docs["text"])
-    verdicts = identify_languages(docs, identifier, text_hash.alias("text_hash"))
-    rejected = verdicts.where((F.col("lang_pred") == UNDETERMINED) | (F.col("score") < min_score))
-    return match_keys(docs, rejected, {"doc_id": docs["doc_id"], "text_hash": text_hash}, "anti")
+
+    @F.arrow_udf("boolean")
+    def is_identified(texts: pa.Array) -> pa.Array:
+        verdicts = identifier.predict(as_bytes(texts))
+        return pa.array([language != UNDETERMINED and score >= min_score for language, score in verdicts], "bool")
+
+    return docs.where(is_identified(F.col("text").cast("string")))
 
 
 def _excerpts(rows: DataFrame, counts: dict[str, int], max_samples: int, seed: int) -> list:
