@@ -31,6 +31,8 @@ _SPACE, _SPACE_BYTE = "▁".encode(), b"\xff"
 # An unknown character scores this much less than the worst piece.
 _UNKNOWN_PENALTY = 10
 
+_THREE_NUMBERS = np.float64, 3
+
 
 class PieceCounter:
     """Counts for a vocabulary of scored pieces, over text that is already normalized.
@@ -51,21 +53,23 @@ class PieceCounter:
 
     def count(self, texts: Iterable[str]) -> list[np.ndarray]:
         """For each text: the tokenizer's number of tokens, and the number and summed score of the best pieces."""
-        encoded = [_compact(text) for text in texts]
-        data, ends = np.frombuffer(b"".join(encoded), np.uint8), np.cumsum([0, *map(len, encoded)])
+        words, bounds = self._split([_compact(text) for text in texts])
+        self._neighbours.clear()
+        spelled = (word.as_py().replace(_SPACE_BYTE, _SPACE).decode() for word in words.dictionary)
+        per_word, numbers = np.fromiter(map(self._count_word, spelled), _THREE_NUMBERS), words.indices.to_numpy()
+        per_text = (per_word.take(numbers[start:end], axis=0).sum(axis=0) for start, end in pairwise(bounds))
+        tokens, viterbi_tokens, scores = np.fromiter(per_text, _THREE_NUMBERS).T
+        return [tokens.astype(np.int64), viterbi_tokens.astype(np.int64), scores.copy()]
+
+    def _split(self, texts: list[bytes]) -> tuple[pa.DictionaryArray, np.ndarray]:
+        """The words of all texts, end to end, and the places among them where one text ends and the next begins."""
+        data, bounds = np.frombuffer(b"".join(texts), np.uint8), np.cumsum([0, *map(len, texts)])
         is_cut = np.ones(len(data) + 1, bool)
-        for start, end in pairwise(ends):
+        for start, end in pairwise(bounds):
             is_cut[start + 1 : end] = self._cuts[data[start:end][:-1], data[start:end][1:]]
         cuts = np.flatnonzero(is_cut)
         words = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, [None, pa.py_buffer(cuts), pa.py_buffer(data)])
-        distinct = words.dictionary_encode()
-
-        self._neighbours.clear()
-        results = (self._count_word(word.as_py().replace(_SPACE_BYTE, _SPACE).decode()) for word in distinct.dictionary)
-        table, numbers = np.fromiter(results, (np.float64, 3)), distinct.indices.to_numpy()
-        sums = (table.take(numbers[start:end], axis=0).sum(axis=0) for start, end in pairwise(cuts.searchsorted(ends)))
-        tokens, viterbi_tokens, scores = np.fromiter(sums, (np.float64, 3)).T
-        return [tokens.astype(np.int64), viterbi_tokens.astype(np.int64), scores.copy()]
+        return words.dictionary_encode(), cuts.searchsorted(bounds)
 
     def _safe_cuts(self) -> np.ndarray:
         """For every two bytes, whether no token can hold them side by side. Texts fall into words there."""
@@ -127,7 +131,8 @@ def count_tokens(docs: DataFrame, model_path: str) -> DataFrame:
 
     ``n_tokens`` is the length of the tokenizer's encoding, without start and end tokens. The other two describe
     the best-scoring segmentation, summed in double precision; for a unigram model both counts are the same.
-    A null or empty text has no tokens and the score 0. It is one pass without a shuffle.
+    A null or empty text has no tokens and the score 0. It is one pass without a shuffle. A model's user-defined
+    symbols are treated as ordinary pieces, so texts that hold one may count differently.
     """
     model = SentencePieceProcessor(model_file=model_path)
     ids = range(model.get_piece_size())
