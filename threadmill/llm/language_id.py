@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from threadmill.llm.corpus import id_and_text
 from threadmill.llm.gru import ByteTagger, train
-from threadmill.llm.tasks import as_bytes, map_texts
+from threadmill.llm.tasks import as_bytes, map_texts, text_slices
 
 UNDETERMINED = "und"
 MAX_LANGUAGES = 1000
@@ -76,7 +76,8 @@ def keep_identified(docs: DataFrame, identifier: LanguageIdentifier, min_score:
 
     @F.arrow_udf("boolean")
     def is_identified(texts: pa.Array) -> pa.Array:
-        verdicts = identifier.predict(as_bytes(texts))
+        parts = text_slices([pa.record_batch({"text": texts})])
+        verdicts = (verdict for part in parts for verdict in identifier.predict(as_bytes(part["text"])))
         return pa.array([language != UNDETERMINED and score >= min_score for language, score in verdicts], "bool")
 
     return docs.where(is_identified(F.col("text").cast("string")))

@@ -25,8 +25,6 @@ from threadmill.llm.tokenizing import ID_BYTES, Encoder, pack_ids
 
 CAPACITY = 2048
 
-# Encoding takes about twelve times a slice of text in memory.
-_ENCODED_BYTES = 12 * 2**20
 _SEQUENCES_PER_TASK = 2**32
 _PIECE_COLUMNS = "doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"
 
@@ -40,7 +38,12 @@ class Piece(NamedTuple):
 
 
 def pack_documents(
-    docs: DataFrame, tokenizer_path: str, capacity: int = CAPACITY, end_id: int = 1, max_waste: int = 16
+    docs: DataFrame,
+    tokenizer_path: str,
+    capacity: int = CAPACITY,
+    end_id: int = 1,
+    max_waste: int = 16,
+    slice_bytes: int = 12 * 2**20,
 ) -> DataFrame:
     """One row per piece: ``doc_id``, ``start``, ``length``, ``ids``, ``doc_tokens``, ``sequence_id`` and ``offset``.
 
@@ -51,13 +54,15 @@ def pack_documents(
 
     Offsets in a sequence are gapless from 0. Sequence ids are unique but not consecutive. They follow the order
     of the input, so a task that reads files gives the same sequences when it is run again.
+
+    ``slice_bytes`` of text are encoded at a time. That takes about twelve times as much memory, and less is slower.
     """
     if capacity < 1 or max_waste < 0:
         raise ValueError("the capacity must be positive and the waste not negative")
     encoder, end = Encoder(tokenizer_path), pack_ids([end_id])
 
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[Piece]:
-        for part in text_slices(batches, _ENCODED_BYTES):
+        for part in text_slices(batches, slice_bytes):
             for doc_id, ids in zip(part["doc_id"].to_pylist(), encoder.encode(part["text"])):
                 yield from cut(doc_id, ids.as_py() + end, capacity, max_waste)
 

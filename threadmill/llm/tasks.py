@@ -29,8 +29,9 @@ def text_slices(batches: Iterable[pa.RecordBatch], slice_bytes: int = SLICE_BYTE
         starts = np.flatnonzero(np.diff((np.cumsum(sizes) - sizes) // slice_bytes, prepend=-1))
         for start, stop in zip(starts, [*starts[1:], len(batch)]):
             yield batch.slice(start, stop - start)
-        # Workers are reused, and Arrow's allocator would keep the peak of this task through all later ones.
+        # Workers are reused, and their allocators would keep the peak of this task through all later ones.
         pa.default_memory_pool().release_unused()
+        pa.system_memory_pool().release_unused()
 
 
 def as_bytes(texts: pa.Array) -> list[bytes]:
