@@ -23,6 +23,7 @@ from threadmill.llm.near_duplicates import drop_near_duplicates
 from threadmill.llm.packing import pack_documents
 from threadmill.llm.queries import PACKING_VOCABULARY
 from threadmill.llm.secret_scan import redact_secrets
+from threadmill.llm.tasks import SLICE_BYTES
 from threadmill.llm.tokenizing import vocabulary_path
 from threadmill.plans import batch_job
 from threadmill.runtime.counters import Report
@@ -59,7 +60,9 @@ def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One row per piece of a 2,048-token sequence, with its ids and their checksum. A null text is the end id."""
-    return pack_documents(docs, vocabulary_path(PACKING_VOCABULARY)).withColumn("ids_crc32", F.crc32("ids"))
+    # The earlier stages have grown the executors' heaps, which leaves the Python workers little room.
+    pieces = pack_documents(docs, vocabulary_path(PACKING_VOCABULARY), slice_bytes=SLICE_BYTES)
+    return pieces.withColumn("ids_crc32", F.crc32("ids"))
 
 
 STAGES = [
