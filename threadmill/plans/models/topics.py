@@ -39,7 +39,7 @@ class TopicSettings:
     """
 
     topics: int = 20
-    features: int = 2**15
+    features: int = 2**13
     max_share: float = 0.1
     passes: int = 10
     starts: int = 2
