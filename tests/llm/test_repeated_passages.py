@@ -1,8 +1,12 @@
+import random
+
 import pytest
+from pyspark.sql import functions as F
 
 from tests.llm.support import ODD_ROWS, corpus, edited, in_order, prose, table_rows
 from threadmill.llm.queries import documents_without_repeats
 from threadmill.llm.repeated_passages import remove_repeated_passages
+from threadmill.llm.repeated_windows import repeated_windows
 
 PARAGRAPH, PASSAGE = prose(1, 60), prose(2, 50)
 ROWS = {
@@ -10,7 +14,7 @@ ROWS = {
     2: f"other é\n{edited(PARAGRAPH, 30).upper()}\nAll rights reserved.",
     3: f"{edited(PARAGRAPH, 20, 40)}\nAll rights reserved.",
     4: f"{prose(4, 55)}\nbetween\n{prose(4, 55)}",
-    5: f"{prose(5, 70)} {prose(2, 24)} {prose(6, 70)}",
+    5: f"{prose(5, 70)} {prose(2, 49)} {prose(6, 70)}",
     **{100 + n: f"{prose(100 + n, 30 + n)} {PASSAGE} {prose(200 + n, 40)}" for n in range(40)},
     200: PASSAGE.replace(" ", "\n"),
 }
@@ -50,9 +54,39 @@ def test_a_passage_is_found_wherever_the_lines_fall(by_id):
     assert by_id[100].text == ROWS[100]
     for n in range(1, 40):
         row = by_id[100 + n]
-        assert 25 <= row.n_removed_words <= 50
-        assert row.text.startswith(prose(100 + n, 30 + n)) and row.text.endswith(prose(200 + n, 40))
-    assert by_id[200].n_removed_words >= 25
+        assert row.n_removed_words == 50
+        assert row.text == f"{prose(100 + n, 30 + n)} {prose(200 + n, 40)}"
+    assert by_id[200].text == ""
+
+
+@pytest.mark.parametrize("width", [2, 9, 50])
+def test_repeated_windows_equal_brute_force(spark, as_if_large, width):
+    dice = random.Random(width)
+    sources = [prose(7, 6 * width).split(), list("abcde" * 2 * width), ["same"] * 6 * width]
+
+    def patchwork() -> str:
+        cuttings = [dice.choice(sources)[dice.randrange(4 * width) :][: dice.randrange(3 * width)] for _ in range(3)]
+        return " ".join(f"{' '.join(cutting)} {prose(dice.getrandbits(32), dice.randrange(3))}" for cutting in cuttings)
+
+    texts = [patchwork() for _ in range(60)]
+    rows = sorted((dice.randrange(80), dice.choice(texts)) for _ in range(100))
+    holders, windows = {}, []
+    for doc_id, text in rows:
+        words = text.split()
+        for at in range(len(words) - width + 1):
+            sharing = holders.setdefault(tuple(words[at : at + width]), set())
+            sharing.add(doc_id)
+            windows.append((doc_id, texts.index(text), at, sharing))
+
+    number = F.array_position(F.lit(texts), F.col("text")) - 1
+    found = repeated_windows(corpus(spark, rows).select("doc_id", number.alias("text_hash"), "text"), width).collect()
+    assert {(doc_id, text, word) for doc_id, text, words in found if words for word in range(*words)} == {
+        (doc_id, text, word)
+        for doc_id, text, at, sharing in windows
+        if min(sharing) < doc_id
+        for word in range(at, at + width)
+    }
+    assert {row[:2] for row in found} == {(doc_id, text) for doc_id, text, _, sharing in windows if len(sharing) > 1}
 
 
 def test_the_first_holder_of_a_repeat_is_marked_too(by_id):

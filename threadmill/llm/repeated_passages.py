@@ -4,8 +4,7 @@ A paragraph is a line. Long paragraphs are banded by MinHash, colliding ones are
 similarity, and of each connected component only the first paragraph stays.
 
 A passage that is pasted into the middle of a line, or spans short lines, makes no two paragraphs alike. For
-those, every window of a document's words counts as a paragraph with a band of one minimum: the least hash of
-its half-length runs. Neighbouring windows share that minimum, so there is only about one row per 13 words.
+those, every window of a document's words counts as a paragraph too; see :mod:`threadmill.llm.repeated_windows`.
 """
 
 from __future__ import annotations
@@ -20,12 +19,12 @@ from pyspark.sql import functions as F
 from threadmill.llm.clustering import cluster_texts
 from threadmill.llm.corpus import id_and_text
 from threadmill.llm.minhash import MinHash
-from threadmill.llm.shingles import MAX_WIDTH, run_hashes
-from threadmill.llm.tasks import map_rows, map_texts
+from threadmill.llm.repeated_windows import DOCUMENT, repeated_windows
+from threadmill.llm.shingles import MAX_WIDTH
+from threadmill.llm.tasks import map_rows
 from threadmill.operators.skew import salted_join
 from threadmill.runtime.workspace import distill, materialize
 
-_DOCUMENT = ["doc_id", "text_hash"]
 _RESULT = (
     "doc_id long, text string, n_words long, n_removed_words long, n_removed_paragraphs long, "
     "spans array<struct<start: long, end: long>>, has_repeats boolean"
@@ -39,9 +38,9 @@ def remove_repeated_passages(docs: DataFrame, min_words: int = 50, minhash: MinH
 
     A paragraph of at least ``min_words`` words goes if a chain of similar paragraphs leads to an earlier one, by
     id and then by line. By default similar means a Jaccard similarity of 0.75 over 5-word shingles, and a pair
-    right at that threshold is found with probability 0.9999. Of any ``min_words`` consecutive words that also stand
-    in a document with a lower id, more than half go, however the lines fall; a repeat of at most half as many
-    never does. Words are split at ASCII white space and compared with A-Z in lower case.
+    right at that threshold is found with probability 0.9999. Any ``min_words`` consecutive words that also stand
+    in a document with a lower id go as well, all of them and however the lines fall, while a shorter repeat
+    stays. Words are split at ASCII white space and compared with A-Z in lower case.
 
     ``has_repeats`` is also true where the first of several stays. ``n_words`` counts the original words, and
     ``spans`` gives the removed ranges of code points. A null text stays null. A row without an id is neither changed
@@ -53,24 +52,24 @@ def remove_repeated_passages(docs: DataFrame, min_words: int = 50, minhash: MinH
     rows = id_and_text(docs, F.xxhash64("text").alias("text_hash"))
     named = rows.where("doc_id is not null")
     lines = distill(docs.sparkSession, lambda: _repeated_paragraphs(named, min_words, minhash))
-    runs = distill(docs.sparkSession, lambda: _repeated_runs(named, min_words))
+    windows = distill(docs.sparkSession, lambda: repeated_windows(named, min_words))
     cuts = (
-        lines.unionByName(runs, allowMissingColumns=True)
-        .groupBy(*_DOCUMENT)
-        .agg(F.collect_set("line").alias("lines"), F.collect_set("start").alias("starts"))
+        lines.unionByName(windows, allowMissingColumns=True)
+        .groupBy(*DOCUMENT)
+        .agg(F.collect_set("line").alias("lines"), F.collect_set("words").alias("passages"))
     )
 
     def remove(marked: Iterator[tuple]) -> Iterator[tuple]:
-        for doc_id, text, later_lines, starts in marked:
-            yield doc_id, *_cut(text, later_lines, starts, _run_words(min_words)), starts is not None
+        for doc_id, text, later_lines, passages in marked:
+            yield doc_id, *_cut(text, later_lines, passages), passages is not None
 
-    joined = rows.join(cuts.hint("shuffle_hash"), _DOCUMENT, "left")
-    return map_rows(joined.select("doc_id", F.col("text").cast("binary"), "lines", "starts"), remove, _RESULT)
+    joined = rows.join(cuts.hint("shuffle_hash"), DOCUMENT, "left")
+    return map_rows(joined.select("doc_id", F.col("text").cast("binary"), "lines", "passages"), remove, _RESULT)
 
 
 def _repeated_paragraphs(rows: DataFrame, min_words: int, minhash: MinHash) -> DataFrame:
     """The ``line`` of each long paragraph in a component of several; null for the first, which stays."""
-    lines = rows.select(*_DOCUMENT, F.posexplode(F.split("text", "\n")).alias("line", "text"))
+    lines = rows.select(*DOCUMENT, F.posexplode(F.split("text", "\n")).alias("line", "text"))
     long_lines = lines.where(F.col("text").rlike(rf"\A(?:\s*+\S++){{{min_words}}}"))
     paragraphs = materialize(long_lines.withColumn("id", F.monotonically_increasing_id()))
     placed = paragraphs.select("id", F.struct("doc_id", "line", "text_hash").alias("place"))
@@ -80,56 +79,15 @@ def _repeated_paragraphs(rows: DataFrame, min_words: int, minhash: MinHash) -> D
     return repeated.selectExpr("place.doc_id", "place.text_hash", "if(place = first, null, place.line) as line")
 
 
-def _repeated_runs(rows: DataFrame, min_words: int) -> DataFrame:
-    """The ``start`` of each run of words that is a window's minimum in several documents; null in the first."""
-    minima = materialize(
-        map_texts(
-            rows,
-            lambda texts: (_window_minima(text, min_words) for text in texts),
-            "run array<long>, start array<int>",
-        )
-    )
-    runs = minima.select(*_DOCUMENT, F.inline(F.arrays_zip("run", "start")))
-    holders = runs.groupBy("run").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
-    shared = materialize(holders.where("first < last").drop("last"))
-    return salted_join(runs, shared, "run").selectExpr(*_DOCUMENT, "if(doc_id = first, null, start) as start")
-
-
-def _run_words(window_words: int) -> int:
-    """Just over half a window, so that the minima of consecutive windows leave no word between them."""
-    return window_words // 2 + 1
-
-
-def _window_minima(text: bytes, window_words: int) -> tuple[np.ndarray, np.ndarray]:
-    """The hashes and places of the runs that are the least in some window."""
-    width = _run_words(window_words)
-    runs, per_window = run_hashes(text.lower().split(), width), window_words - width + 1
-    if len(runs) < per_window:
-        return np.empty(0, np.int64), np.empty(0, np.int32)
-    margin = np.zeros(per_window - 1, np.uint64)
-    minima = np.concatenate([margin, _sliding(np.minimum, runs, per_window), margin])
-    places = np.flatnonzero(runs == _sliding(np.maximum, minima, per_window))
-    return runs[places].view(np.int64), places.astype(np.int32)
-
-
-def _sliding(combine: np.ufunc, values: np.ndarray, window: int) -> np.ndarray:
-    """The minimum or maximum of every window, by doubling."""
-    covered = 1
-    while covered < window:
-        step = min(covered, window - covered)
-        values, covered = combine(values[:-step], values[step:]), covered + step
-    return values
-
-
-def _cut(text: bytes | None, lines: list[int] | None, run_starts: list[int] | None, run_words: int) -> tuple:
-    """Remove whole lines and runs of words, each stretch with the white space after it."""
-    if not lines and not run_starts:
+def _cut(text: bytes | None, lines: list[int] | None, passages: list[list[int]] | None) -> tuple:
+    """Remove whole lines and ranges of words, each stretch with the white space after it."""
+    if not lines and not passages:
         return (None, 0, 0, 0, []) if text is None else (_decoded(text), len(text.split()), 0, 0, [])
     data = np.frombuffer(text, np.uint8)
     starts, ends = np.flatnonzero(np.diff(_IS_SPACE.take(data), prepend=True, append=True)).reshape(-1, 2).T
     removed = np.isin(np.flatnonzero(data == ord("\n")).searchsorted(starts), lines)
-    for first in run_starts:
-        removed[first : first + run_words] = True
+    for first, stop in passages:
+        removed[first:stop] = True
 
     kept, spans, at, code_points = [], [], 0, 0
     for first, stop in np.flatnonzero(np.diff(removed, prepend=False, append=False)).reshape(-1, 2):
