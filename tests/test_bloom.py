@@ -11,6 +11,7 @@ from threadmill.plans.filtering.membership import bloom_filter_comments, bloom_t
 from threadmill.plans.joins.authors import (
     bloom_join_reputable_anti,
     bloom_join_reputable_full,
+    bloom_join_reputable_left,
     bloom_join_reputable_right,
 )
 
@@ -43,6 +44,20 @@ def test_a_filter_too_large_to_broadcast_gives_the_same_answers(spark, evens, as
     assert tuples(shuffled.where("key is null or key = '2'")) == [(None, False), ("2", True)]
 
 
+def test_rows_stay_in_place_if_a_large_filter_accepts_few_of_their_keys(spark, evens, as_if_large):
+    rows = spark.range(5_000).selectExpr("id", "id % 20 as key")
+    screened = replace(evens, max_broadcast_bytes=10_000).screen(rows, "key")
+    assert "hashpartitioning" not in plan(screened)
+    assert tuples(screened) == tuples(evens.screen(rows, "key"))
+
+
+@pytest.mark.parametrize("query", [bloom_join_reputable_left, bloom_join_reputable_full])
+def test_joins_give_the_same_rows_with_a_filter_too_large_to_broadcast(spark, awkward, monkeypatch, query):
+    expected = dicts(query(spark, awkward))
+    monkeypatch.setattr(BloomFilter, "fits_broadcast", False)
+    assert_same_rows(dicts(query(spark, awkward)), expected)
+
+
 def test_inline_and_joined_probes_of_arrays_agree(spark, out):
     small = BloomFilter.train(spark.range(0, 30_000, 10), "id").save(out)
     rows, keys = spark.range(2_000), F.expr("if(id = 0, null, array(string(3 * id), string(3 * id + 1), string(id)))")

@@ -1,9 +1,9 @@
 """Bloom filters that are trained, stored and probed as tables.
 
 The filter is blocked (Putze, Sanders and Singler, 2007): all bits of a key lie in one block, and each
-block is one row. A probe is therefore a single equi-join, which is a broadcast for most filters and a
-shuffle for those that no executor could hold. Blocks are large enough to leave the false-positive rate
-where the usual formula puts it.
+block is one row. A probe is therefore a single equi-join, which is a broadcast for most filters. One that
+no executor could hold is probed with the distinct keys only. Blocks are large enough to leave the
+false-positive rate where the usual formula puts it.
 """
 
 from __future__ import annotations
@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from threadmill.functions import evaluated_once, present
 from threadmill.operators.aggregates import distinct_values
-from threadmill.operators.skew import salted_join
+from threadmill.operators.joins import lookup_join
 from threadmill.runtime.files import publishing, read_note, write_note
 from threadmill.runtime.sizing import MAX_BROADCAST_BYTES
 from threadmill.runtime.workspace import materialize_measured
@@ -124,13 +124,17 @@ class BloomFilter:
 
     def mark(self, rows: DataFrame, key: str, name: str = "accepted") -> DataFrame:
         """Add a column that says whether the filter accepts each row's key. It never accepts null."""
+        if self.fits_broadcast:
+            return self._probe(rows, key, name)
+        accepted = self._probe(distinct_values(rows, key), key, name).where(F.col(name))
+        marked = lookup_join(rows, accepted, key, "left", max_broadcast_bytes=self.max_broadcast_bytes)
+        return marked.select(*rows.columns, present(name).alias(name))
+
+    def _probe(self, rows: DataFrame, key: str, name: str) -> DataFrame:
         probes = rows.withColumn("_digest", F.expr(_digest_sql(key)))
         probes = probes.withColumn("_block", F.expr(self.shape.block_sql("_digest")))
         blocks = self.blocks.toDF("_block", "_words")
-        if self.fits_broadcast:
-            joined = probes.join(F.broadcast(blocks), "_block", "left")
-        else:
-            joined = salted_join(probes, blocks, "_block", "left")
+        joined = probes.join(F.broadcast(blocks) if self.fits_broadcast else blocks, "_block", "left")
         accepted = f"`{key}` is not null and _words is not null and {self.shape.test_sql('_digest', '_words')}"
         return joined.select(*rows.columns, F.expr(accepted).alias(name))
 

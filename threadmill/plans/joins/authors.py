@@ -193,6 +193,9 @@ def bloom_join(users: Side, comments: Side, how: str, filter_path: str, above: i
             raise ValueError(f"the filter in {filter_path} rejects user {lacking[KEY]}; it was trained on other users")
     else:
         ids = BloomFilter.train(reputable.rows, KEY).save(filter_path)
+    if how in ("inner", "left") and not ids.fits_broadcast:
+        # So many ids can only be matched by a shuffle, and these joins drop the same comments by themselves.
+        return shuffle_join(reputable, comments, how)
     return shuffle_join(reputable, comments.apply(lambda rows: ids.screen(rows, KEY)), how)
 
 
