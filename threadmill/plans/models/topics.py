@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
 from pyspark.ml import PipelineModel
 from pyspark.ml.clustering import LDA, LDAModel
 from pyspark.ml.feature import HashingTF, StopWordsRemover
@@ -88,7 +90,25 @@ def _fit(counts: DataFrame, settings: TopicSettings) -> LDAModel:
         learningOffset=0.001,
     )
     models = (trainer.fit(counts, {trainer.seed: settings.seed + start}) for start in range(settings.starts))
-    return max(models, key=lambda model: model.logLikelihood(counts))
+    return max(models, key=lambda model: _log_likelihood(model, counts))
+
+
+def _log_likelihood(model: LDAModel, counts: DataFrame) -> float:
+    """The log probability of all words, given each post's mix.
+
+    Spark's own bound works through the whole topic matrix for every post. This reads only the post's features.
+    """
+    weights = model.topicsMatrix().toArray()
+    chances = np.ascontiguousarray(weights / weights.sum(axis=0))
+
+    @F.arrow_udf("double")
+    def of_post(features: pa.Array, uses: pa.Array, mixes: pa.Array) -> pa.Array:
+        posts = zip(*(column.to_numpy(zero_copy_only=False) for column in (features, uses, mixes)))
+        return pa.array([np.log(chances[used] @ mix) @ times for used, times, mix in posts], pa.float64())
+
+    sparse = F.unwrap_udt("features")
+    likelihood = of_post(sparse["indices"], sparse["values"], vector_to_array("topicDistribution"))
+    return model.transform(counts).agg(F.sum(likelihood)).first()[0]
 
 
 def _labels(topics: LDAModel, hasher: HashingTF, usage: DataFrame, mixes: DataFrame) -> list[list[str]]:
