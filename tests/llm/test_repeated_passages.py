@@ -15,6 +15,7 @@ ROWS = {
     3: f"{edited(PARAGRAPH, 20, 40)}\nAll rights reserved.",
     4: f"{prose(4, 55)}\nbetween\n{prose(4, 55)}",
     5: f"{prose(5, 70)} {prose(2, 49)} {prose(6, 70)}",
+    6: f"{edited(PARAGRAPH, 31).upper()}\nanother é\nAll rights reserved.",
     **{100 + n: f"{prose(100 + n, 30 + n)} {PASSAGE} {prose(200 + n, 40)}" for n in range(40)},
     200: PASSAGE.replace(" ", "\n"),
 }
@@ -40,12 +41,37 @@ def by_id(cleaned):
 
 
 def test_a_similar_paragraph_goes_and_the_rest_stays(by_id):
-    assert by_id[2].text == "other é\nAll rights reserved."
-    assert (by_id[2].n_words, by_id[2].n_removed_words, by_id[2].n_removed_paragraphs) == (65, 60, 1)
+    assert by_id[6].text == "another é\nAll rights reserved."
+    assert (by_id[6].n_words, by_id[6].n_removed_words, by_id[6].n_removed_paragraphs) == (65, 60, 1)
     assert by_id[4].text == f"{prose(4, 55)}\nbetween\n"
     assert all(by_id[doc_id].text == ROWS[doc_id] for doc_id in (1, 3, 5))
 
 
+def test_a_short_repeated_line_goes_with_the_passage_that_it_ends(by_id):
+    assert by_id[2].text == "other é\n"
+    assert (by_id[2].n_words, by_id[2].n_removed_words, by_id[2].n_removed_paragraphs) == (65, 63, 2)
+
+
+def test_an_edited_passage_over_short_paragraphs_goes(spark):
+    # Made up for the test: copies with one word replaced, so that no 50 consecutive words are equal.
+    a, b, c, d = prose(20, 25), prose(21, 48), prose(22, 2), prose(23, 21)
+    rows = {
+        1: f"{a}\n{b}\n{c}\n{d}\nend",
+        2: f"before\n{a}\n\n{edited(b, 24)}\n \n{c}\n{d}\nafter",
+        3: f"{edited(b, 23)}\n{c}",
+        4: f"{edited(b, 22)}\nend",
+        5: f"{a}\nsomething else\n{edited(b, 21)}",
+    }
+    found = sorted(remove_repeated_passages(corpus(spark, list(rows.items()))).collect())
+    assert [(row.text, row.n_removed_words, row.n_removed_paragraphs, row.has_repeats) for row in found] == [
+        (rows[1], 0, 0, True),
+        ("before\nafter", 96, 4, True),
+        ("", 50, 2, True),
+        (rows[4], 0, 0, False),
+        (rows[5], 0, 0, False),
+    ]
+
+
 def test_a_component_keeps_only_its_first_paragraph(by_id):
     assert [by_id[doc_id].text for doc_id in range(10, 14)] == [chain()[10], "", "", ""]
 

@@ -1,14 +1,16 @@
 """Cut repeated paragraphs out of documents, and keep the first of each.
 
-A paragraph is a line. Long paragraphs are banded by MinHash, colliding ones are verified by their exact Jaccard
-similarity, and of each connected component only the first paragraph stays.
+A paragraph is a line. Paragraphs of any length are banded by MinHash, colliding ones are verified by their exact
+Jaccard similarity, and all but the first of each connected component are repeats. Repeats go where enough words of
+them follow each other, so an edited passage over several lines goes while a lone licence line stays.
 
-A passage that is pasted into the middle of a line, or spans short lines, makes no two paragraphs alike. For
+A passage that is pasted into the middle of a line, or broken into other lines, makes no two paragraphs alike. For
 those, every window of a document's words counts as a paragraph too; see :mod:`threadmill.llm.repeated_windows`.
 """
 
 from __future__ import annotations
 
+import math
 import re
 from collections.abc import Iterator
 
@@ -20,8 +22,8 @@ from threadmill.llm.clustering import cluster_texts
 from threadmill.llm.corpus import id_and_text
 from threadmill.llm.minhash import MinHash
 from threadmill.llm.repeated_windows import DOCUMENT, repeated_windows
-from threadmill.llm.shingles import MAX_WIDTH
-from threadmill.llm.tasks import map_rows
+from threadmill.llm.shingles import MAX_WIDTH, shingle_set
+from threadmill.llm.tasks import map_rows, map_texts
 from threadmill.operators.skew import salted_join
 from threadmill.runtime.workspace import distill, materialize
 
@@ -32,65 +34,125 @@ _RESULT = (
 _IS_SPACE = np.array([bytes([byte]).isspace() for byte in range(256)])
 _SPACE = re.compile(rb"\s*")
 
+# The chance, at most, that two similar paragraphs have none of their least shingles in common.
+_MAX_UNSHARED = 1e-6
+
 
 def remove_repeated_passages(docs: DataFrame, min_words: int = 50, minhash: MinHash | None = None) -> DataFrame:
     """One row per input row: ``doc_id``, the remaining ``text``, what was removed, and where.
 
-    A paragraph of at least ``min_words`` words goes if a chain of similar paragraphs leads to an earlier one, by
-    id and then by line. By default similar means a Jaccard similarity of 0.75 over 5-word shingles, and a pair
-    right at that threshold is found with probability 0.9999. Any ``min_words`` consecutive words that also stand
-    in a document with a lower id go as well, all of them and however the lines fall, while a shorter repeat
-    stays. Words are split at ASCII white space and compared with A-Z in lower case.
+    A paragraph is a repeat if a chain of similar paragraphs leads to an earlier one, by id and then by line. A run
+    of consecutive repeats goes if it has at least ``min_words`` words; blank lines do not end a run. By default
+    similar means a Jaccard similarity of 0.75 over 5-word shingles, and a pair right at that threshold is found
+    with probability 0.9999. Any ``min_words`` consecutive words that also stand in a document with a lower id
+    go as well, all of them and however the lines fall, while a shorter repeat stays.
+    Words are split at ASCII white space and compared with A-Z in lower case.
 
-    ``has_repeats`` is also true where the first of several stays. ``n_words`` counts the original words, and
-    ``spans`` gives the removed ranges of code points. A null text stays null. A row without an id is neither changed
-    nor compared. Repeated rows get the same result.
+    ``has_repeats`` is also true where the first of several such runs or passages stays. ``n_words`` counts the
+    original words, and ``spans`` gives the removed ranges of code points. A null text stays null. A row without an
+    id is neither changed nor compared. Repeated rows get the same result.
     """
     if not 2 <= min_words <= MAX_WIDTH:
         raise ValueError(f"min_words must lie between 2 and {MAX_WIDTH}")
     minhash = minhash or MinHash(hashes=108, max_miss=5e-5)
     rows = id_and_text(docs, F.xxhash64("text").alias("text_hash"))
     named = rows.where("doc_id is not null")
-    lines = distill(docs.sparkSession, lambda: _repeated_paragraphs(named, min_words, minhash))
+    lines = distill(docs.sparkSession, lambda: _repeated_paragraphs(named, minhash))
     windows = distill(docs.sparkSession, lambda: repeated_windows(named, min_words))
     cuts = (
         lines.unionByName(windows, allowMissingColumns=True)
         .groupBy(*DOCUMENT)
-        .agg(F.collect_set("line").alias("lines"), F.collect_set("words").alias("passages"))
+        .agg(
+            F.collect_set("line").alias("matched"),
+            F.collect_set(F.when(F.col("is_later"), F.col("line"))).alias("later"),
+            F.collect_set("words").alias("passages"),
+            F.bool_or(F.col("line").isNull()).alias("shares_window"),
+        )
     )
 
     def remove(marked: Iterator[tuple]) -> Iterator[tuple]:
-        for doc_id, text, later_lines, passages in marked:
-            yield doc_id, *_cut(text, later_lines, passages), passages is not None
+        for doc_id, text, matched, later, passages, shares_window in marked:
+            *result, shares_run = _cut(text, matched, later, passages, min_words)
+            yield doc_id, *result, bool(shares_run or shares_window)
 
     joined = rows.join(cuts.hint("shuffle_hash"), DOCUMENT, "left")
-    return map_rows(joined.select("doc_id", F.col("text").cast("binary"), "lines", "passages"), remove, _RESULT)
+    return map_rows(joined.drop("text_hash").withColumn("text", F.col("text").cast("binary")), remove, _RESULT)
 
 
-def _repeated_paragraphs(rows: DataFrame, min_words: int, minhash: MinHash) -> DataFrame:
-    """The ``line`` of each long paragraph in a component of several; null for the first, which stays."""
-    lines = rows.select(*DOCUMENT, F.posexplode(F.split("text", "\n")).alias("line", "text"))
-    long_lines = lines.where(F.col("text").rlike(rf"\A(?:\s*+\S++){{{min_words}}}"))
-    paragraphs = materialize(long_lines.withColumn("id", F.monotonically_increasing_id()))
+def _repeated_paragraphs(rows: DataFrame, minhash: MinHash) -> DataFrame:
+    """The ``line`` of each paragraph in a component of several, and whether it ``is_later`` than the first."""
+    paragraphs = distill(rows.sparkSession, lambda: _linkable_paragraphs(rows, minhash))
     placed = paragraphs.select("id", F.struct("doc_id", "line", "text_hash").alias("place"))
     clustered = materialize(cluster_texts(paragraphs, minhash).join(placed, "id").select("component", "place"))
     bounds = clustered.groupBy("component").agg(F.min("place").alias("first"), F.max("place").alias("last"))
     repeated = salted_join(clustered, bounds.where("first <> last").drop("last"), "component")
-    return repeated.selectExpr("place.doc_id", "place.text_hash", "if(place = first, null, place.line) as line")
+    return repeated.selectExpr("place.doc_id", "place.text_hash", "place.line", "place <> first as is_later")
+
+
+def _linkable_paragraphs(rows: DataFrame, minhash: MinHash) -> DataFrame:
+    """The paragraphs that share one of their least shingles with another, each with ``line``, ``text`` and an ``id``.
+
+    Most paragraphs share none, and so need no signature and no row for each band.
+    """
+    described = map_texts(
+        rows.select("doc_id", "text"),
+        lambda texts: (_least_shingles(text, minhash) for text in texts),
+        "shingle array<long>, line array<int>",
+    )
+    uses = materialize(described).select("doc_id", F.inline(F.arrays_zip("shingle", "line")))
+    shared = materialize(uses.groupBy("shingle").count().where("count > 1").select("shingle"))
+    sharing = salted_join(uses, shared.hint("shuffle_hash"), "shingle", "semi")
+    wanted = materialize(sharing.groupBy("doc_id").agg(F.collect_set("line").alias("lines")))
+    holders = rows.join(wanted.hint("shuffle_hash"), "doc_id")
+
+    def pick(texts: Iterator[tuple]) -> Iterator[tuple]:
+        for doc_id, text_hash, text, numbers in texts:
+            lines = (text or b"").split(b"\n")
+            # Several texts can have the same id, and not all need have the line.
+            yield from ((doc_id, text_hash, line, lines[line]) for line in numbers if line < len(lines))
+
+    texts = holders.select(*DOCUMENT, F.col("text").cast("binary"), "lines")
+    picked = map_rows(texts, pick, "doc_id long, text_hash long, line int, text binary")
+    return picked.withColumn("id", F.monotonically_increasing_id())
 
 
-def _cut(text: bytes | None, lines: list[int] | None, passages: list[list[int]] | None) -> tuple:
-    """Remove whole lines and ranges of words, each stretch with the white space after it."""
-    if not lines and not passages:
-        return (None, 0, 0, 0, []) if text is None else (_decoded(text), len(text.split()), 0, 0, [])
+def _least_shingles(text: bytes, minhash: MinHash) -> tuple[np.ndarray, np.ndarray]:
+    """The least shingles of each line, so many that a similar line has one of them too, and the line of each.
+
+    A similar line lacks at most ``100 - percent`` in a hundred, so one more than that is sure to be enough. A long
+    line needs fewer: each of the least shingles of a pair is in both lines with a chance of ``percent`` at least.
+    """
+    enough = math.ceil(math.log(_MAX_UNSHARED, 1 - minhash.percent / 100))
+    sets = {line: shingle_set(words, minhash.width) for line, words in enumerate(text.split(b"\n")) if words}
+    least = [found[: min(enough, len(found) * (100 - minhash.percent) // 100 + 1)] for found in sets.values()]
+    lines = np.fromiter(sets, np.int32).repeat(np.fromiter(map(len, least), np.int64))
+    return np.concatenate([np.empty(0, np.uint64), *least]).view(np.int64), lines
+
+
+def _cut(
+    text: bytes | None,
+    matched: list[int] | None,
+    later: list[int] | None,
+    passages: list[list[int]] | None,
+    min_words: int,
+) -> tuple:
+    """Remove long runs of ``later`` lines and ranges of words, each stretch with the white space after it.
+
+    The last value tells whether the ``matched`` lines, which include the first of each kind, form a long run.
+    """
+    if not matched and not passages:
+        return (None, 0, 0, 0, [], False) if text is None else (_decoded(text), len(text.split()), 0, 0, [], False)
     data = np.frombuffer(text, np.uint8)
     starts, ends = np.flatnonzero(np.diff(_IS_SPACE.take(data), prepend=True, append=True)).reshape(-1, 2).T
-    removed = np.isin(np.flatnonzero(data == ord("\n")).searchsorted(starts), lines)
+    lines = np.flatnonzero(data == ord("\n")).searchsorted(starts)
+    shares_run = _in_long_runs(lines, matched, min_words).any()
+    removed = _in_long_runs(lines, later, min_words)
+    paragraphs = len(np.unique(lines[removed]))
     for first, stop in passages:
         removed[first:stop] = True
 
     kept, spans, at, code_points = [], [], 0, 0
-    for first, stop in np.flatnonzero(np.diff(removed, prepend=False, append=False)).reshape(-1, 2):
+    for first, stop in _runs(removed):
         start, end = starts[first], _SPACE.match(text, ends[stop - 1]).end()
         if first and b"\n" in text[ends[stop - 1] : end] and b"\n" not in text[ends[first - 1] : start]:
             # The rest of a line goes with the space before it, so that the line break stays.
@@ -99,7 +161,19 @@ def _cut(text: bytes | None, lines: list[int] | None, passages: list[list[int]]
         before = code_points + len(kept[-1])
         at, code_points = end, before + len(_decoded(text[start:end]))
         spans.append((before, code_points))
-    return "".join([*kept, _decoded(text[at:])]), len(starts), np.count_nonzero(removed), len(lines), spans
+    return "".join([*kept, _decoded(text[at:])]), len(starts), np.count_nonzero(removed), paragraphs, spans, shares_run
+
+
+def _in_long_runs(lines: np.ndarray, chosen: list[int], min_words: int) -> np.ndarray:
+    """Given each word's line, whether it is one of ``min_words`` or more consecutive words in ``chosen`` lines."""
+    inside = np.isin(lines, chosen)
+    for first, stop in _runs(inside):
+        inside[first:stop] = stop - first >= min_words
+    return inside
+
+
+def _runs(marked: np.ndarray) -> np.ndarray:
+    return np.flatnonzero(np.diff(marked, prepend=False, append=False)).reshape(-1, 2)
 
 
 def _decoded(text: bytes) -> str:
