@@ -16,6 +16,8 @@ ROWS = {
     4: f"{prose(4, 55)}\nbetween\n{prose(4, 55)}",
     5: f"{prose(5, 70)} {prose(2, 49)} {prose(6, 70)}",
     6: f"{edited(PARAGRAPH, 31).upper()}\nanother é\nAll rights reserved.",
+    7: f"first {prose(30, 50)} second {prose(30, 50)} third {prose(30, 49)}",
+    8: " ".join([prose(31, 10)] * 8),
     **{100 + n: f"{prose(100 + n, 30 + n)} {PASSAGE} {prose(200 + n, 40)}" for n in range(40)},
     200: PASSAGE.replace(" ", "\n"),
 }
@@ -85,6 +87,11 @@ def test_a_passage_is_found_wherever_the_lines_fall(by_id):
     assert by_id[200].text == ""
 
 
+def test_a_passage_that_repeats_within_a_document_stays_once(by_id):
+    assert by_id[7].text == f"first {prose(30, 50)} second third {prose(30, 49)}"
+    assert by_id[8].text.split() == prose(31, 10).split()
+
+
 @pytest.mark.parametrize("width", [2, 9, 50])
 def test_repeated_windows_equal_brute_force(spark, as_if_large, width):
     dice = random.Random(width)
@@ -98,21 +105,24 @@ def test_repeated_windows_equal_brute_force(spark, as_if_large, width):
     rows = sorted((dice.randrange(80), dice.choice(texts)) for _ in range(100))
     holders, windows = {}, []
     for doc_id, text in rows:
-        words = text.split()
+        words, own = text.split(), {}
         for at in range(len(words) - width + 1):
-            sharing = holders.setdefault(tuple(words[at : at + width]), set())
+            window = tuple(words[at : at + width])
+            sharing = holders.setdefault(window, set())
             sharing.add(doc_id)
-            windows.append((doc_id, texts.index(text), at, sharing))
+            windows.append((doc_id, texts.index(text), at, sharing, own.setdefault(window, at) < at))
 
     number = F.array_position(F.lit(texts), F.col("text")) - 1
     found = repeated_windows(corpus(spark, rows).select("doc_id", number.alias("text_hash"), "text"), width).collect()
     assert {(doc_id, text, word) for doc_id, text, words in found if words for word in range(*words)} == {
         (doc_id, text, word)
-        for doc_id, text, at, sharing in windows
-        if min(sharing) < doc_id
+        for doc_id, text, at, sharing, again in windows
+        if min(sharing) < doc_id or again
         for word in range(at, at + width)
     }
-    assert {row[:2] for row in found} == {(doc_id, text) for doc_id, text, _, sharing in windows if len(sharing) > 1}
+    assert {row[:2] for row in found} == {
+        (doc_id, text) for doc_id, text, _, sharing, again in windows if len(sharing) > 1 or again
+    }
 
 
 def test_the_first_holder_of_a_repeat_is_marked_too(by_id):

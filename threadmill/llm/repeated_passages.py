@@ -44,8 +44,8 @@ def remove_repeated_passages(docs: DataFrame, min_words: int = 50, minhash: MinH
     A paragraph is a repeat if a chain of similar paragraphs leads to an earlier one, by id and then by line. A run
     of consecutive repeats goes if it has at least ``min_words`` words; blank lines do not end a run. By default
     similar means a Jaccard similarity of 0.75 over 5-word shingles, and a pair right at that threshold is found
-    with probability 0.9999. Any ``min_words`` consecutive words that also stand in a document with a lower id
-    go as well, all of them and however the lines fall, while a shorter repeat stays.
+    with probability 0.9999. Any ``min_words`` consecutive words that also stand in a document with a lower id,
+    or earlier in the same text, go as well, all of them and however the lines fall, while a shorter repeat stays.
     Words are split at ASCII white space and compared with A-Z in lower case.
 
     ``has_repeats`` is also true where the first of several such runs or passages stays. ``n_words`` counts the

@@ -1,10 +1,10 @@
-"""Find every window of words that stands in several documents, without a row for each window of the corpus.
+"""Find every window of words that stands in several places, without a row for each window of the corpus.
 
 A window is banded by one minimum, the least hash of its half-length runs, so equal windows always collide.
 Neighbouring windows share that minimum and travel as one *stretch*, which makes about one row per 13 words.
 Colliding stretches are verified in two steps. Inside a repeat they are equal as a whole, and one hash settles
 all their windows. Where a repeat starts or ends they differ, and the first holder of each variant is read again
-to compare its windows one by one.
+to compare its windows one by one. Repeats within a text are found while it is read, and need no shuffle.
 """
 
 from __future__ import annotations
@@ -23,7 +23,7 @@ from threadmill.runtime.workspace import materialize
 
 DOCUMENT = ["doc_id", "text_hash"]
 
-_STRETCHES = "minimum array<long>, stretch array<long>, start array<int>, windows array<int>"
+_STRETCHES = "minimum array<long>, stretch array<long>, start array<int>, windows array<int>, own array<array<int>>"
 _WINDOWS = "doc_id long, text_hash long, window array<long>, start array<int>"
 
 # 2 ** 64 divided by the golden ratio, the usual odd multiplier for mixing bits.
@@ -31,13 +31,14 @@ _MIXER = np.uint64(0x9E3779B97F4A7C15)
 
 
 def repeated_windows(rows: DataFrame, width: int) -> DataFrame:
-    """The ranges of ``words``, as first and stop, that lie in windows which a document of a lower id has too.
+    """The ranges of ``words``, as first and stop, that lie in windows which stand in an earlier place too.
 
+    That is in a document of a lower id, or at a lower start in the same text, even if the two windows overlap.
     ``rows`` has ``doc_id``, which is not null, ``text_hash`` and ``text``. Ranges may overlap. The first holder
     of a repeated window is listed with a null range. Windows are compared as 64-bit hashes.
     """
     described = materialize(map_texts(rows, lambda texts: (_stretches(text, width) for text in texts), _STRETCHES))
-    stretches = _unzipped(described)
+    stretches = _unzipped(described.drop("own"))
     varied = (F.min("stretch") < F.max("stretch")).alias("varied")
     colliding = materialize(salted_join(stretches, _shared(stretches, "minimum", varied), "minimum"))
 
@@ -53,6 +54,7 @@ def repeated_windows(rows: DataFrame, width: int) -> DataFrame:
         .selectExpr(*DOCUMENT, words)
         .union(variants.where("first is not null").selectExpr(*DOCUMENT, words))
         .union(equal_windows.selectExpr(*DOCUMENT, words))
+        .union(described.select(*DOCUMENT, F.explode("own")))
     )
 
 
@@ -81,14 +83,27 @@ def _single_windows(rows: DataFrame, stretches: DataFrame, width: int) -> DataFr
 
 
 def _stretches(text: bytes, width: int) -> tuple:
-    """For each run of windows with one minimum: that, the sum of their hashes, the first, and their number."""
+    """For each run of windows with one minimum: that, the sum of their hashes, the first, and their number.
+
+    Last come the ranges of words in which the text repeats itself.
+    """
     runs = _half_runs(text, width)
     if len(runs) < _runs_per_window(width):
-        return [], [], [], []
+        return [], [], [], [], []
     minima = _sliding_minimum(runs, _runs_per_window(width)).view(np.int64)
     bounds = np.flatnonzero(np.concatenate([[True], minima[1:] != minima[:-1], [True]])).astype(np.int32)
-    starts = bounds[:-1]
-    return minima[starts], np.add.reduceat(_window_hashes(runs, width), starts), starts, bounds[1:] - starts
+    starts, hashes = bounds[:-1], _window_hashes(runs, width)
+    return minima[starts], np.add.reduceat(hashes, starts), starts, bounds[1:] - starts, _own_repeats(hashes, width)
+
+
+def _own_repeats(hashes: np.ndarray, width: int) -> list[list[int]]:
+    """The ranges of words in those windows of a text that are equal to an earlier one."""
+    ordered = np.sort(hashes)
+    if (ordered[1:] != ordered[:-1]).all():
+        return []
+    later = np.ones(len(hashes), bool)
+    later[np.unique(hashes, return_index=True)[1]] = False
+    return (np.flatnonzero(np.diff(later, prepend=False, append=False)).reshape(-1, 2) + [0, width - 1]).tolist()
 
 
 def _runs_per_window(width: int) -> int:
