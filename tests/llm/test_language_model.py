@@ -73,6 +73,15 @@ def test_word_order_is_learned(spark):
     assert usual.score > usual.base_score / 3 and reversed_order.score < reversed_order.base_score
 
 
+def test_word_order_is_learned_among_less_common_words_that_begin_alike(spark):
+    commoner, phrase = " ".join(f"word{n}" for n in range(2000)), ["worda", "wordb", "wordc", "wordd"]
+    training = corpus(spark, list(enumerate([commoner] * 201 + [" ".join(phrase * 10)] * 20)), partitions=1)
+    texts = corpus(spark, [(1, " ".join(phrase * 9)), (2, " ".join(phrase[::-1] * 9))])
+    usual, reversed_order = sorted(score_documents(texts, fit_language_model(training)).collect())
+    assert usual.base_score == pytest.approx(reversed_order.base_score)
+    assert usual.score > reversed_order.score + 10
+
+
 def test_no_training_rows_and_no_rows(spark):
     model = fit_language_model(corpus(spark, []), own_symbols=8, classes=8)
     assert score_documents(corpus(spark, []), model).collect() == []

@@ -15,6 +15,7 @@ import math
 import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -78,9 +79,20 @@ class LanguageModel:
     network: LogBilinear
 
 
+@dataclass
+class _Normalizers:
+    """The table is far larger than the network, so the network is broadcast and each worker works it out once."""
+
+    network: LogBilinear
+
+    @cached_property
+    def table(self) -> np.ndarray:
+        return self.network.log_normalizers()
+
+
 def fit_language_model(
     docs: DataFrame,
-    own_symbols: int = 256,
+    own_symbols: int = 4096,
     classes: int = 256,
     dimensions: int = 16,
     epochs: int = 1,
@@ -91,6 +103,7 @@ def fit_language_model(
 
     Each task trains on its own rows and Spark averages the weights, so they depend a little on how the rows are
     partitioned. ``max_sent_words`` bounds the counts that are sent to the tasks instead of being joined.
+    A scoring worker holds four bytes for each pair of the ``own_symbols + classes`` symbols: 76 MB by default.
     """
     texts = id_and_text(docs)
     partial = texts.select("text").mapInArrow(_count_tokens, "word binary, count long")
@@ -120,13 +133,14 @@ def score_documents(docs: DataFrame, model: LanguageModel, *carried: Column) ->
     of that training. ``score`` is the model's log10 probability of the text. ``base_score`` is that of a unigram
     model with one added to each count, to compare with. A null or empty text is the end token alone.
     """
-    lexicon, network, normalizers = model.lexicon, model.network, model.network.log_normalizers()
+    lexicon, network = model.lexicon, model.network
+    normalizers = docs.sparkSession.sparkContext.broadcast(_Normalizers(network))
     log_shares = np.log10(model.shares)
 
     def score(texts: pa.Array) -> list:
         numbers, grams, rare = lexicon.read(texts)
         counts = np.where(numbers < 0, 0, lexicon.counts[numbers])
-        per_share = network.log_probabilities(grams, normalizers) / math.log(10) - log_shares[grams[-1]]
+        per_share = network.log_probabilities(grams, normalizers.value.table) / math.log(10) - log_shares[grams[-1]]
         starts = np.flatnonzero(np.roll(numbers, 1) == 0)
         per_token = np.ones_like(counts), counts > 0, np.log10(counts + 1), per_share, numbers < 0
         *sums, rare_counts = (np.add.reduceat(values, starts) for values in per_token)
@@ -168,10 +182,12 @@ def _symbol_shares(counts: DataFrame, lexicon: Lexicon) -> np.ndarray:
     """For each symbol, the sum of count plus one over its words, and for a class one more for unseen words."""
     own = len(lexicon.own_words)
     shares = np.concatenate([lexicon.counts[:own] + 1.0, np.ones(lexicon.classes)])
-    classed = counts.where(~F.col("word").isin([F.lit(word) for word in lexicon.own_words]))
     word_class = F.crc32(F.substring("word", 1, _CLASS_BYTES)) % lexicon.classes
-    for number, total in classed.groupBy(word_class).agg(F.sum(F.col("count") + 1)).collect():
+    for number, total in counts.groupBy(word_class).agg(F.sum(F.col("count") + 1)).collect():
         shares[own + number] += total
+    for word, count in zip(lexicon.own_words, lexicon.counts):
+        if count:
+            shares[lexicon.class_of(word)] -= count + 1
     return shares
 
 

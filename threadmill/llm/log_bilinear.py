@@ -15,6 +15,7 @@ NOISE_SAMPLES = 8
 
 _BATCH = 1024
 _NOISE_GROUPS = 64
+_TABLE_BLOCK = 512
 _RATE = 0.2
 
 
@@ -77,14 +78,27 @@ class LogBilinear:
             self.weights -= _RATE * slope / np.sqrt(squares)
 
     def log_normalizers(self) -> np.ndarray:
-        """The log of the summed odds of all symbols, for every context: one matrix product per first symbol."""
-        contexts, targets, places, biases = self.parts(self.weights)
-        priors = biases + np.log(self.frequencies).astype(biases.dtype)
-        table = np.empty((len(contexts), len(contexts)))
-        for first, vector in enumerate(contexts):
-            scores = (vector * places[0] + contexts * places[1]) @ targets.T + priors
-            peak = scores.max(axis=1)
-            table[first] = peak + np.log(np.exp(scores - peak[:, None]).sum(axis=1))
+        """The log of the summed odds of all symbols, for every context.
+
+        The odds have one factor for each place, so their sums for all pairs of symbols are a matrix product.
+        """
+        contexts, targets, places, biases = self.parts(self.weights.astype(np.float64))
+        half_priors = (biases + np.log(self.frequencies)) / CONTEXT
+
+        def factors(block: slice, place: int) -> tuple[np.ndarray, np.ndarray]:
+            scores = (contexts[block] * places[place]) @ targets.T
+            scores += half_priors
+            peaks = scores.max(axis=1, keepdims=True)
+            scores -= peaks
+            return np.exp(scores, out=scores), peaks
+
+        table = np.empty((len(contexts), len(contexts)), self.weights.dtype)
+        blocks = [slice(start, start + _TABLE_BLOCK) for start in range(0, len(contexts), _TABLE_BLOCK)]
+        for rows in blocks:
+            first, first_peaks = factors(rows, 0)
+            for columns in blocks:
+                second, second_peaks = factors(columns, 1)
+                table[rows, columns] = np.log(first @ second.T) + first_peaks + second_peaks.T
         return table
 
     def log_probabilities(self, grams: np.ndarray, log_normalizers: np.ndarray) -> np.ndarray:
