@@ -7,6 +7,7 @@ from itertools import product
 import numpy as np
 import pytest
 from pyspark.ml import PipelineModel
+from pyspark.ml.feature import HashingTF
 from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.sql import functions as F
 
@@ -115,6 +116,12 @@ def test_a_topic_of_words_that_all_rank_below_thousands_of_others_is_found(spark
         assert {word.startswith("rare") for word in post.topic_words} == {post.post_id < 20}
 
 
+def test_most_of_ten_thousand_words_have_a_topic_feature_of_their_own(spark):
+    words = spark.createDataFrame([(list(map("".join, product("abcdefghij", repeat=4))),)], "words array<string>")
+    hasher = HashingTF(inputCol="words", outputCol="features", numFeatures=topics.TopicSettings().features)
+    assert (hasher.transform(words).first().features.values == 1).sum() > 7_000
+
+
 @pytest.mark.parametrize(
     "query, rows",
     [
