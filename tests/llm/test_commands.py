@@ -9,13 +9,14 @@ from threadmill.llm.tokenizing import vocabulary_path
 
 def test_every_operator_is_a_command():
     listed = build_parser(COMMANDS).format_help()
-    assert len(COMMANDS) == 10 and all(name.replace("_", "-") in listed for name in COMMANDS)
+    assert len(COMMANDS) == 13 and all(name.replace("_", "-") in listed for name in COMMANDS)
 
 
 @pytest.mark.parametrize(
     "command, vocabulary, column, expected",
     [
         ("redact", [], "text", "a [REDACTED]"),
+        ("depersonalize", [], "text", "a password=example"),
         ("tokens", [COUNTING_VOCABULARY], "n_tokens", 4),
         ("pack", [PACKING_VOCABULARY], "lengths", [5]),
     ],

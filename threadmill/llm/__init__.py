@@ -1,7 +1,7 @@
 """Operators that turn a corpus of documents into training data for language models.
 
-Every operator takes a frame with an integer ``doc_id`` and a string ``text``. It reads no other column unless
-it says so, so further columns may have any name. Its docstring says what becomes of nulls and repeated rows.
+Every operator but whitening takes a frame with an integer ``doc_id`` and a string ``text``. It reads no other column
+unless it says so, so further columns may have any name. Its docstring says what becomes of nulls and repeated rows.
 An empty frame always gives an empty result with the usual columns.
 
 Nothing else in the library depends on this package.

@@ -4,17 +4,20 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from threadmill.llm.collocations import mine_collocations
 from threadmill.llm.decontamination import drop_contaminated
 from threadmill.llm.language_id import fit_language_identifier, identify_languages
 from threadmill.llm.language_model import fit_language_model, score_documents
 from threadmill.llm.minhash import MinHash
 from threadmill.llm.near_duplicates import drop_near_duplicates
 from threadmill.llm.packing import CAPACITY, assemble_sequences, pack_documents
+from threadmill.llm.personal_data import redact_personal_data
 from threadmill.llm.quality import judge_quality
 from threadmill.llm.repeated_passages import remove_repeated_passages
 from threadmill.llm.secret_scan import redact_secrets
 from threadmill.llm.sharding import write_shards
 from threadmill.llm.token_counts import count_tokens
+from threadmill.llm.whitening import fit_whitening, whiten
 from threadmill.plans import batch_job
 from threadmill.runtime.counters import Report
 from threadmill.sources.sinks import write_table
@@ -88,11 +91,48 @@ def tokens(spark: SparkSession, documents: str, model: str, output: str) -> Repo
     return _publish(count_tokens(spark.read.parquet(documents), model), output)
 
 
+@batch_job
+def whiten_embeddings(spark: SparkSession, embeddings: str, output: str, components: int = 8) -> Report:
+    """Write each vec_id with its embedding whitened on the leading principal components."""
+    vectors = spark.read.parquet(embeddings)
+    model = fit_whitening(vectors, components)
+    fit = dict(passes=model.components.passes, explained=model.explained.sum(), identity_error=model.identity_error)
+    return _publish(whiten(vectors, model, "vec_id"), output) | fit
+
+
+@batch_job
+def depersonalize(spark: SparkSession, documents: str, output: str) -> Report:
+    """Write documents with their personal data replaced by its kind."""
+    return _publish(redact_personal_data(spark.read.parquet(documents)), output)
+
+
+@batch_job
+def collocations(
+    spark: SparkSession, documents: str, output: str, top: int = 2000, min_count: int = 10, max_words: int = 3
+) -> Report:
+    """Write the phrases of each language whose words belong together most firmly."""
+    return _publish(mine_collocations(spark.read.parquet(documents), top, min_count, max_words), output)
+
+
 def _publish(rows: DataFrame, output: str) -> Report:
     return {"written": write_table(rows, output).count()}
 
 
 COMMANDS = {
     job.__name__: job
-    for job in (shard, redact, languages, deduplicate, quality, pack, decontaminate, remove_repeats, score, tokens)
+    for job in (
+        shard,
+        redact,
+        languages,
+        deduplicate,
+        quality,
+        pack,
+        decontaminate,
+        remove_repeats,
+        score,
+        tokens,
+        whiten_embeddings,
+        depersonalize,
+        collocations,
+    )
 }

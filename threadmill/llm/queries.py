@@ -1,32 +1,41 @@
 """Each operator applied to a whole corpus with its production settings, as a flat report.
 
-``tables`` is a folder with ``documents.parquet`` and, where a query needs them, ``benchmark.parquet`` and
-``labels.parquet``. Bulky values are mostly reduced to checksums, so that two runs are easy to compare.
+``tables`` is a folder with ``documents.parquet`` and, where a query needs them, ``benchmark.parquet``,
+``labels.parquet`` and ``embeddings.parquet``. Bulky values are mostly reduced to checksums, so that two runs are easy
+to compare.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from threadmill.functions import constant
+from threadmill.llm.collocations import mine_collocations
 from threadmill.llm.corpus import in_fold, read_corpus_table
 from threadmill.llm.decontamination import find_contamination
 from threadmill.llm.language_id import fit_language_identifier, identify_languages
 from threadmill.llm.language_model import fit_language_model, score_documents
 from threadmill.llm.near_duplicates import group_near_duplicates
 from threadmill.llm.packing import pack_documents
+from threadmill.llm.personal_data import SHAPED_KINDS, find_personal_data
 from threadmill.llm.quality import judge_quality
 from threadmill.llm.repeated_passages import remove_repeated_passages
 from threadmill.llm.secret_scan import PATTERN_KINDS, find_secrets
 from threadmill.llm.sharding import assign_shards
+from threadmill.llm.spans import span_report
 from threadmill.llm.token_counts import count_tokens
 from threadmill.llm.tokenizing import vocabulary_path
+from threadmill.llm.whitening import fit_whitening, whiten
 from threadmill.runtime.sizing import use_idle_cores
 
 SHARDS = 16
 PACKING_VOCABULARY = "word_bpe_49k.json"
 COUNTING_VOCABULARY = "piece_bpe_32k.model"
 
+# Embeddings are put on a grid of whole numbers, so that their sums are exact and two runs agree to the last digit.
+GRID_STEPS, GRID_ORIGIN = 1024, 100_000
+
 
 def document_shards(spark: SparkSession, tables: str) -> DataFrame:
     """Each document's shard and slot, among 16 shards of nearly equal bytes that keep equal texts together."""
@@ -38,19 +47,7 @@ def document_shards(spark: SparkSession, tables: str) -> DataFrame:
 
 def document_secrets(spark: SparkSession, tables: str) -> DataFrame:
     """Each document's number of pattern matches by kind, their digest, and all spans as ``kind:start:end``."""
-
-    def of_kinds(*kinds: str) -> Column:
-        return F.filter("spans", lambda span: span.kind.isin(*kinds))
-
-    def listed(spans: Column) -> Column:
-        return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ",")
-
-    return find_secrets(_documents(spark, tables)).select(
-        "doc_id",
-        *(F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in PATTERN_KINDS),
-        F.sha2(listed(of_kinds(*PATTERN_KINDS)), 256).alias("base_sha256"),
-        listed(F.col("spans")).alias("spans"),
-    )
+    return span_report(find_secrets(_documents(spark, tables)), PATTERN_KINDS)
 
 
 def document_languages(spark: SparkSession, tables: str) -> DataFrame:
@@ -106,6 +103,42 @@ def document_token_counts(spark: SparkSession, tables: str) -> DataFrame:
     return count_tokens(_spread_documents(spark, tables), vocabulary_path(COUNTING_VOCABULARY))
 
 
+def whitened_embeddings(spark: SparkSession, tables: str) -> DataFrame:
+    """Each usable embedding's ``whitened`` value on each of the eight leading components, numbered from 1.
+
+    ``deviation`` is its exact squared distance from the mean, times n squared; null if that passes 64 bits.
+    ``explained`` is the component's share of the variance, and ``identity_error`` is the model's.
+    """
+    on_grid = f"transform(embedding, entry -> try_add(floor({GRID_STEPS} * double(entry)), {GRID_ORIGIN})) as embedding"
+    vectors = read_corpus_table(spark, tables, "embeddings").selectExpr("vec_id", on_grid)
+    model = fit_whitening(vectors)
+    count, sums = F.lit(model.count).cast("long"), constant([int(total) for total in model.sums], "array<bigint>")
+    gaps = F.zip_with("embedding", sums, lambda entry, total: F.try_subtract(F.try_multiply(count, entry), total))
+    deviation = F.aggregate(gaps, F.lit(0).cast("long"), lambda total, gap: F.try_add(total, F.try_multiply(gap, gap)))
+    whitened = whiten(vectors, model, "vec_id", "embedding").withColumn("deviation", deviation)
+    return whitened.select("vec_id", "deviation", F.posexplode("whitened").alias("place", "whitened")).select(
+        "vec_id",
+        (F.col("place") + 1).alias("component"),
+        count.alias("n"),
+        "deviation",
+        "whitened",
+        F.get(constant(model.explained.tolist(), "array<double>"), "place").alias("explained"),
+        F.lit(model.identity_error).alias("identity_error"),
+    )
+
+
+def document_personal_data(spark: SparkSession, tables: str) -> DataFrame:
+    """Each document's number of mail and IP addresses, cards and phone numbers, their digest, and all spans."""
+    return span_report(find_personal_data(_documents(spark, tables)), SHAPED_KINDS)
+
+
+def phrase_collocations(spark: SparkSession, tables: str) -> DataFrame:
+    """Each language's 2,000 best phrases: their count ``a``, their parts' ``l`` and ``r``, and all words' ``n``."""
+    counts = "count as a", "left_count as l", "right_count as r", "lang_words as n"
+    best = mine_collocations(_spread_documents(spark, tables))
+    return best.selectExpr("lang", "bigint(rank) as rank", "phrase", *counts, "score")
+
+
 def _documents(spark: SparkSession, tables: str) -> DataFrame:
     return read_corpus_table(spark, tables, "documents")
 
