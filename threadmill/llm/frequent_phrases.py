@@ -32,12 +32,14 @@ MAX_FILTER_BYTES = 64 * 2**20
 # The sample's threshold is this share of the one that its size calls for.
 _LOWERING = 0.8
 _SAMPLE_BUCKETS = 2**20
-_SLICE_BYTES = 12 * 2**20
+_SLICE_BYTES = 6 * 2**20
+_OUTPUT_ROWS = 2**15
 
 _PIECE_ENDS = b".,;:!?\n\v\f\r"
-_SEPARATORS = bytes.maketrans(_PIECE_ENDS + b"\t", b"\n" * len(_PIECE_ENDS) + b" ")
+_TO_FULL_STOPS = bytes.maketrans(_PIECE_ENDS, b"." * len(_PIECE_ENDS))
 
 _KEYS_PER_CELL = 4
+_PROBES_AT_ONCE = 2**14
 
 # 2 ** 64 divided by the golden ratio, the usual odd multiplier for mixing bits.
 _MIXER = np.uint64(0x9E3779B97F4A7C15)
@@ -90,52 +92,63 @@ def count_frequent_phrases(
 
 
 class _Words:
-    """The words of some texts, end to end. ``room`` counts the words from each to the end of its piece."""
-
-    def __init__(self, texts: pa.RecordBatch) -> None:
-        marked = pa.array([text.lower().translate(_SEPARATORS) for text in as_bytes(texts["text"])], pa.binary())
-        pieces = pc.split_pattern(marked, "\n")
-        split = pc.split_pattern(pieces.flatten(), " ")
-        is_word = pc.not_equal(pc.binary_length(split.flatten()), 0)
-        piece_of = pc.list_parent_indices(split).filter(is_word).to_numpy()
-        self.words = split.flatten().filter(is_word)
-        self.langs = texts["lang"].dictionary_encode().take(pc.list_parent_indices(pieces).take(piece_of))
-        self.room = np.cumsum(np.bincount(piece_of))[piece_of] - np.arange(len(piece_of))
+    """The texts of one language, end to end, as ``codes`` into their ``vocabulary``. A full stop ends each piece."""
+
+    def __init__(self, lang: pa.Scalar, texts: pa.Array) -> None:
+        joined = b".".join([b"", *as_bytes(texts), b""]).lower().translate(_TO_FULL_STOPS)
+        spaced = pa.array([joined.replace(b".", b" . ").strip()], pa.large_binary()).view(pa.large_string())
+        encoded = pc.ascii_split_whitespace(spaced).flatten().dictionary_encode()
+        self.lang, self.vocabulary, self.codes = lang, encoded.dictionary.cast(pa.binary()), encoded.indices.to_numpy()
+        self.is_word = self.codes != self.codes[0]
+
+    @classmethod
+    def of_batches(cls, batches: Iterator[pa.RecordBatch]) -> Iterator[_Words]:
+        for batch in batches:
+            langs = batch["lang"].dictionary_encode()
+            by_lang, stops = np.argsort(langs.indices.to_numpy()), np.cumsum(np.bincount(langs.indices))
+            for lang, rows in zip(langs.dictionary, np.split(by_lang, stops)):
+                yield from (cls(lang, part["text"]) for part in text_slices([batch.take(rows)], _SLICE_BYTES))
 
     def hashes(self, longest: int) -> Iterator[np.ndarray]:
-        """For each length from 1, a hash of the language and of that many words from each place on."""
-        words, running = _hashes_of(self.words.dictionary_encode()), _hashes_of(self.langs)
+        """For each length from 1, a hash of the language and of that many codes from each place on."""
+        distinct = map(xxhash.xxh3_64_intdigest, self.vocabulary.to_numpy(zero_copy_only=False))
+        words = np.fromiter(distinct, np.uint64, len(self.vocabulary)).take(self.codes)
+        running = np.full(len(words), xxhash.xxh3_64_intdigest(self.lang.as_buffer()), np.uint64)
         for step in range(longest):
-            running = running * _MIXER + np.roll(words, -step)
+            running = running * _MIXER
+            running[: len(words[step:])] += words[step:]
             running ^= running >> 29
             yield running
 
-    def count(self, length: int, chosen: np.ndarray) -> pa.Table:
-        """How often each phrase of a length starts at the chosen places."""
-        places = np.flatnonzero(chosen & (self.room >= length))
-        parts = [self.words.take(places + step) for step in range(length)] or [pa.repeat(b"", len(places))]
-        found = pa.table({"lang": self.langs.indices.take(places), "phrase": pc.binary_join_element_wise(*parts, b" ")})
-        totals = found.group_by(["lang", "phrase"], use_threads=False).aggregate([([], "count_all")])
-        langs = self.langs.dictionary.take(totals["lang"])
-        return pa.table({"lang": langs, "phrase": totals["phrase"], "count": totals["count_all"]})
+    def count(self, length: int, chosen: np.ndarray) -> Iterator[pa.RecordBatch]:
+        """How often each phrase of a length starts at the chosen places. That of no words starts at every word."""
+        fits = reduce(np.logical_and, (np.roll(self.is_word, -step) for step in range(1, length)), self.is_word)
+        places = np.flatnonzero(chosen & fits)
+        if not length:
+            yield pa.record_batch({"lang": pa.repeat(self.lang, 1), "phrase": [b""], "count": [len(places)]})
+            return
+        found = pa.table({f"word{step}": self.codes[step:].take(places) for step in range(length)})
+        totals = found.group_by(found.column_names, use_threads=False).aggregate([([], "count_all")])
+        for part in totals.to_batches(_OUTPUT_ROWS):
+            phrases = pc.binary_join_element_wise(*map(self.vocabulary.take, part.columns[:length]), b" ")
+            yield pa.record_batch({"lang": pa.repeat(self.lang, len(part)), "phrase": phrases, "count": part[length]})
 
 
 Selection = Iterator[tuple[int, np.ndarray]]
 
 
 def _every_phrase(longest: int, words: _Words) -> Selection:
-    return ((length, words.room > 0) for length in range(1, longest + 1))
+    return ((length, words.is_word) for length in range(1, longest + 1))
 
 
 def _newly_in_reach(filters: tuple[Broadcast, ...], longest: int, words: _Words) -> Selection:
     """The places of the phrases that the last filter brings into the proposals or their border, by length."""
     *earlier, latest = (sent.value for sent in filters)
     if not earlier:
-        yield from ((length, words.room > 0) for length in (0, 1))
+        yield from ((length, words.is_word) for length in (0, 1))
     for length, hashes in enumerate(words.hashes(longest - 1), 2):
-        masks = _masks(hashes)
-        before = reduce(np.logical_or, (_holds(cells, hashes, masks) for cells in earlier), np.zeros(len(hashes), bool))
-        now = before | _holds(latest, hashes, masks)
+        before = reduce(np.logical_or, (_holds(cells, hashes) for cells in earlier), np.zeros(len(hashes), bool))
+        now = before | _holds(latest, hashes)
         yield length, now & np.roll(now, -1) & ~(before & np.roll(before, -1))
 
 
@@ -143,9 +156,9 @@ def _count(texts: DataFrame, select: Callable[[_Words], Selection], min_count: i
     """One pass. Each slice is counted in its task, so the commonest phrase costs one shuffled row a slice."""
 
     def count_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for words in map(_Words, text_slices(batches, _SLICE_BYTES)):
+        for words in _Words.of_batches(batches):
             for length, chosen in select(words):
-                yield from words.count(length, chosen).to_batches(2**16)
+                yield from words.count(length, chosen)
 
     partial_counts = texts.mapInArrow(count_slices, "lang string, phrase binary, count long")
     totals = partial_counts.groupBy("lang", "phrase").agg(F.sum("count").alias("count"))
@@ -159,23 +172,20 @@ def _filter_of(phrases: DataFrame, max_bytes: int) -> Broadcast:
     size = max(min(phrases.count() // _KEYS_PER_CELL, max_bytes // 8), 1)
 
     def set_bits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches):
-            lengths = batch["words"].to_numpy()
-            hashes = np.stack(list(_Words(batch).hashes(lengths.max())))[lengths - 1, np.cumsum(lengths) - lengths]
-            yield pa.record_batch({"cell": _cells(hashes, size), "bits": _masks(hashes).view(np.int64)})
-
-    bits = phrases.selectExpr("lang", "phrase as text", "words").mapInArrow(set_bits, "cell long, bits long")
+        for words in _Words.of_batches(batches):
+            stops = np.flatnonzero(~words.is_word)
+            starts, lengths = stops[:-1] + 1, np.diff(stops) - 1
+            for length, running in enumerate(words.hashes(lengths.max()), 1):
+                hashes = running[starts[lengths == length]]
+                yield pa.record_batch({"cell": _cells(hashes, size), "bits": _masks(hashes).view(np.int64)})
+
+    bits = phrases.selectExpr("lang", "phrase as text").mapInArrow(set_bits, "cell long, bits long")
     filled = bits.groupBy("cell").agg(F.bit_or("bits").alias("bits")).toArrow()
     cells = np.zeros(size, np.int64)
     cells[filled["cell"].to_numpy()] = filled["bits"].to_numpy()
     return phrases.sparkSession.sparkContext.broadcast(cells.view(np.uint64))
 
 
-def _hashes_of(values: pa.DictionaryArray) -> np.ndarray:
-    distinct = values.dictionary.cast(pa.binary()).to_numpy(zero_copy_only=False)
-    return np.fromiter(map(xxhash.xxh3_64_intdigest, distinct), np.uint64, len(distinct))[values.indices.to_numpy()]
-
-
 def _cells(hashes: np.ndarray, size: int) -> np.ndarray:
     return ((hashes >> 32) * np.uint64(size) >> 32).view(np.int64)
 
@@ -184,5 +194,7 @@ def _masks(hashes: np.ndarray) -> np.ndarray:
     return reduce(np.bitwise_or, (np.uint64(1) << (hashes >> shift & 63) for shift in (0, 6, 12)))
 
 
-def _holds(cells: np.ndarray, hashes: np.ndarray, masks: np.ndarray) -> np.ndarray:
-    return cells[_cells(hashes, len(cells))] & masks == masks
+def _holds(cells: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    """Probes go in runs that fit the processor's cache."""
+    runs = np.split(hashes, range(_PROBES_AT_ONCE, len(hashes), _PROBES_AT_ONCE))
+    return np.concatenate([_masks(run) & ~cells.take(_cells(run, len(cells))) == 0 for run in runs])
