@@ -7,13 +7,16 @@ from pyspark.sql import functions as F
 from tests.support import assert_same_rows, dicts, duck, plan, tuples
 from threadmill import crosscheck
 from threadmill.operators.bloom import BloomFilter, BloomShape
-from threadmill.plans.filtering.membership import bloom_filter_comments, bloom_train_commenters
+from threadmill.plans.filtering.membership import bloom_filter_comments, bloom_train_commenters, watched_comments
 from threadmill.plans.joins.authors import (
     bloom_join_reputable_anti,
     bloom_join_reputable_full,
     bloom_join_reputable_left,
     bloom_join_reputable_right,
 )
+from threadmill.schemas import COMMENTS
+from threadmill.sources.dumps import Dump
+from threadmill.sources.tables import read_table
 
 
 @pytest.fixture(scope="module")
@@ -67,6 +70,25 @@ def test_inline_and_joined_probes_of_arrays_agree(spark, out):
     assert (10, "30") in tuples(inline)
 
 
+def test_a_long_watch_list_is_probed_inside_the_row(spark, tables, out):
+    made_up = spark.range(100_000).selectExpr("concat('watched', id) as word")
+    watched = BloomFilter.train(made_up.union(read_table(spark, tables, "hot_words")), "word").save(out)
+    comments = Dump(read_table(spark, tables, "comment_dump"), COMMENTS)
+    kept = watched_comments(comments, watched)
+    own_steps, _, filter_steps = plan(kept).partition("Subqueries")
+    assert not watched.fits_inline and "comment_dump" not in filter_steps
+    assert not [step for step in ("Exchange", "Join", "_bits") if step in own_steps]
+    assert tuples(kept) == tuples(watched_comments(comments, replace(watched, max_broadcast_bytes=0))) != []
+
+
+@pytest.mark.parametrize("max_bytes", [2**20, 0])
+def test_repeated_rows_stay_and_blocks_without_keys_accept_nothing(spark, max_bytes):
+    sparse = BloomFilter.train(spark.range(3), "id", capacity=100_000)
+    rows = spark.range(1_000).selectExpr("id div 2 as id")
+    kept = replace(sparse, max_broadcast_bytes=max_bytes).screen_any(rows, F.expr("array(id + 9, id)"), "first")
+    assert tuples(kept) == [(key, key) for key in (0, 0, 1, 1, 2, 2)]
+
+
 def test_an_empty_filter_accepts_nothing(spark, out):
     nothing = BloomFilter.train(spark.range(0), "id").save(out)
     assert nothing.screen(spark.range(100), "id").isEmpty()

@@ -15,12 +15,14 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from threadmill.functions import evaluated_once, present
+from threadmill.functions import constant, evaluated_once, present
 from threadmill.operators.aggregates import distinct_values
 from threadmill.operators.joins import lookup_join
+from threadmill.operators.nesting import sorted_list
+from threadmill.operators.skew import NO_HOT_KEYS
 from threadmill.runtime.files import publishing, read_note, write_note
 from threadmill.runtime.sizing import MAX_BROADCAST_BYTES
-from threadmill.runtime.workspace import materialize_measured
+from threadmill.runtime.workspace import materialize, materialize_measured
 
 DEFAULT_RATE = 0.01
 MIN_CAPACITY = 100
@@ -38,11 +40,11 @@ class BloomShape:
     hash_count: int
 
     @classmethod
-    def for_keys(cls, capacity: int, rate: float) -> BloomShape:
-        """The smallest shape that holds ``capacity`` keys at the given false-positive rate."""
+    def for_keys(cls, capacity: int, rate: float, max_bits: float = math.inf) -> BloomShape:
+        """The smallest shape that holds ``capacity`` keys at a false-positive rate, or the best of ``max_bits``."""
         if capacity < 1 or not 0 < rate < 1:
             raise ValueError("a filter needs room for at least one key and a rate between 0 and 1")
-        bit_count = max(int(-capacity * math.log(rate) / math.log(2) ** 2), 1)
+        bit_count = max(int(min(-capacity * math.log(rate) / math.log(2) ** 2, max_bits)), 1)
         return cls(bit_count, max(math.floor(bit_count * math.log(2) / capacity + 0.5), 1))
 
     @property
@@ -63,7 +65,8 @@ class BloomShape:
         return [f"int(pmod(xxhash64({digest}, {i}), {own_width}))" for i in range(self.hash_count)]
 
     def test_sql(self, digest: str, words: str) -> str:
-        return " and ".join(f"getbit({words}[{at} >> 6], {at} & 63) = 1" for at in self.positions_sql(digest))
+        tests = (f"getbit({words}[shiftright({at}, 6)], {at} & 63) = 1" for at in self.positions_sql(digest))
+        return " and ".join(tests)
 
 
 def _digest_sql(key: str) -> str:
@@ -81,10 +84,21 @@ class BloomFilter:
     max_broadcast_bytes: int = MAX_BROADCAST_BYTES
 
     @classmethod
-    def train(cls, rows: DataFrame, key: str, capacity: int | None = None, rate: float = DEFAULT_RATE) -> BloomFilter:
-        """Hold a column's non-null values. The default capacity is their number, and at least 100."""
+    def train(
+        cls,
+        rows: DataFrame,
+        key: str,
+        capacity: int | None = None,
+        rate: float = DEFAULT_RATE,
+        max_bytes: float = math.inf,
+    ) -> BloomFilter:
+        """Hold a column's non-null values. The default capacity is their number, and at least 100.
+
+        Rather than grow beyond ``max_bytes``, the filter lets more false positives through.
+        """
         keys, measured = materialize_measured(distinct_values(rows, key))
-        shape = BloomShape.for_keys(max(measured["rows"], MIN_CAPACITY) if capacity is None else capacity, rate)
+        capacity = max(measured["rows"], MIN_CAPACITY) if capacity is None else capacity
+        shape = BloomShape.for_keys(capacity, rate, 8 * max_bytes)
         bits = keys.selectExpr(f"{_digest_sql(key)} as digest").selectExpr(
             f"{shape.block_sql('digest')} as block",
             f"explode(array({', '.join(shape.positions_sql('digest'))})) as position",
@@ -143,17 +157,27 @@ class BloomFilter:
         return self.mark(rows, key, "_accepted").where("_accepted").drop("_accepted")
 
     def screen_any(self, rows: DataFrame, keys: Column, name: str) -> DataFrame:
-        """The rows in whose array of text ``keys`` the filter accepts one, with the first such key.
+        """The rows in whose array of ``keys`` the filter accepts one, with the first such key.
 
-        Unless the filter fits inline, the keys are probed by a join and the rows have to be distinct.
+        A filter that fits a broadcast is probed inside the row, so no row is split up or shuffled. With a larger one
+        the keys alone go to the filter, and only the numbers of the accepted rows come back.
         """
-        if not self.fits_inline:
-            accepted = self.screen(rows.select("*", F.posexplode(keys).alias("_place", name)), name)
-            return accepted.groupBy(*rows.columns).agg(F.min_by(name, "_place").alias(name))
-        saved = dict(self.blocks.collect())
-        table = json.dumps([saved.get(block) for block in range(self.shape.block_count)])
-        words = f"from_json('{table}', 'array<array<bigint>>')[int({self.shape.block_sql('digest')})]"
-        digests = f"transform(_keys, key -> {_digest_sql('key')})"
-        verdicts = f"transform({digests}, digest -> {self.shape.test_sql('digest', words)})"
-        first = evaluated_once(F.expr(f"get(_keys, int(array_position({verdicts}, true)) - 1)"))
-        return rows.withColumn("_keys", keys).select(*rows.columns, first.alias(name)).where(present(name))
+        if not self.fits_broadcast:
+            numbered = materialize(rows.withColumn("_row", F.monotonically_increasing_id()))
+            accepted = self.screen(numbered.select("_row", F.posexplode(keys).alias("_place", name)), name)
+            firsts = accepted.groupBy("_row").agg(F.min_by(name, "_place").alias(name))
+            return lookup_join(numbered, firsts, "_row", find_hot_keys=lambda: NO_HOT_KEYS).drop("_row")
+        test = self.shape.test_sql("digest", f"bits[int({self.shape.block_sql('digest')})]")
+        accepted = f"filter(_keys, key -> key is not null and exists(array({_digest_sql('key')}), digest -> {test}))"
+        # Named only once, the bits are folded into this expression. As a column they would be copied into every row.
+        first = F.expr(f"transform(array(_bits), bits -> get({accepted}, 0))[0]").alias(name)
+        probed = rows.withColumns({"_keys": keys, "_bits": self._bits()}).select(*rows.columns, first)
+        return probed.withColumn(name, evaluated_once(F.col(name))).where(present(name))
+
+    def _bits(self) -> Column:
+        """All blocks as one array, null where no bit is set. Unless it is tiny, it stays out of the query's text."""
+        if self.fits_inline:
+            saved = dict(self.blocks.collect())
+            return constant([saved.get(block) for block in range(self.shape.block_count)], "array<array<bigint>>")
+        numbers = self.blocks.sparkSession.range(self.shape.block_count).toDF("block")
+        return numbers.join(self.blocks, "block", "left").agg(sorted_list("words", "block")).scalar()
