@@ -87,6 +87,7 @@ def test_the_pages_of_a_thread_hold_each_post_and_comment_once_in_reading_order(
         found[page["question_id"]] += [(entry["kind"], entry["id"], entry["text"]) for entry in page["entries"]]
     for thread in duck(tables, crosscheck.statement("question_threads")):
         for post in ({"id": thread["question_id"], **thread}, *thread["answers"]):
-            expected[thread["question_id"]].append(("post", post["id"], post["body"]))
+            kind = "question" if "answers" in post else "answer"
+            expected[thread["question_id"]].append((kind, post["id"], post["body"]))
             expected[thread["question_id"]] += [("comment", said["id"], said["text"]) for said in post["comments"]]
     assert found == expected

@@ -73,6 +73,21 @@ def test_a_sync_repairs_the_hash_and_a_second_one_changes_nothing(spark, store,
     assert tuples(store.read([Location(hosts[0], "other")])) == before[-1:]
 
 
+def test_a_sync_that_stops_while_repairing_loses_no_change(spark, tmp_path, out, monkeypatch):
+    def repair_one_and_stop(store, hash_name, changes):
+        monkeypatch.undo()
+        reputations.repair(store, hash_name, changes.where("entry_key = '7'"))
+        raise ConnectionError
+
+    users = write_parquet(tmp_path / "users", USERS.ddl, [dict(id=7, reputation=30), dict(id=8, reputation=4)])
+    arguments = spark, users, "a,b", "karma", out, str(tmp_path / "store")
+    monkeypatch.setattr(reputations, "repair", repair_one_and_stop)
+    with pytest.raises(ConnectionError):
+        reputations.store_sync_reputation_job(*arguments)
+    assert reputations.store_sync_reputation_job(*arguments) == dict(inserted=1, deleted=0, updated=0, unchanged=1)
+    assert tuples(spark.read.parquet(out).select("entry_key", "outcome")) == [("7", "inserted"), ("8", "inserted")]
+
+
 def test_the_jobs_fill_and_export_a_store(spark, store, tmp_path, out, monkeypatch):
     monkeypatch.setattr(reputations, "RedisStore", lambda _: store)
     hosts, folder = ",".join(hosts_in(tmp_path, range(6))), out if isinstance(store, TableStore) else None

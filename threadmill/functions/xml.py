@@ -8,7 +8,7 @@ only for an element that has a child, so every element is given a marker child,
 from __future__ import annotations
 
 import re
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -73,6 +73,13 @@ def drop_attributes(attributes: ColumnOrName, names: Iterable[str]) -> Column:
     return F.regexp_replace(attributes, rf"(\s++(?!(?:{dropped})\s*+=){_ASSIGNMENT})|\s++(?:{_ASSIGNMENT})?", "$1")
 
 
+def escape_attribute_names(attributes: ColumnOrName, names: Sequence[str]) -> Column:
+    """Put an underscore before the named attributes, and one more before those that would then clash with them."""
+    others = rf"(?:\s++(?!_*+(?:{'|'.join(map(re.escape, names))})\s*+=){_ASSIGNMENT})*+"
+    escaped = F.regexp_replace(attributes, rf"\G({others}\s++)({_ASSIGNMENT})", "$1_$2")
+    return F.when(contains_any(attributes, names), escaped).otherwise(as_column(attributes))
+
+
 def element(name: str, attributes: ColumnOrName, children: ColumnOrName | None = None) -> Column:
     """An element made of attribute text and, optionally, an array of child elements."""
     start = F.concat(F.lit(f"<{name}"), F.rtrim(attributes))

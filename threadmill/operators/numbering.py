@@ -1,4 +1,4 @@
-"""Row numbers within groups of any size."""
+"""Row numbers and running totals within groups of any size."""
 
 from __future__ import annotations
 
@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from threadmill.functions import ColumnOrName
+from threadmill.runtime.sizing import fits_one_task
 from threadmill.runtime.workspace import materialize
 
 
@@ -33,3 +34,26 @@ def number_rows(rows: DataFrame, by: Sequence[str], order: Sequence[ColumnOrName
     )
     number = (F.col("_place") + F.col("_shift")).alias(name)
     return ranged.join(shifts, [*by, "_range"]).select(*rows.columns, number, "group_rows")
+
+
+def running_totals(rows: DataFrame, by: Sequence[str], order: Sequence[str], weights: Sequence[str]) -> DataFrame:
+    """For each weight, add its sum over the earlier rows of the group, ``<weight>_before``, and ``<weight>_total``.
+
+    As in :func:`number_rows`, a large group is summed in ranges. ``by`` must not be null, nor ``order`` have ties.
+    """
+
+    def summed(frame: DataFrame, keys: Sequence[str], sequence: Sequence[str]) -> DataFrame:
+        group = Window.partitionBy(*keys).orderBy(*sequence)
+        earlier = group.rowsBetween(Window.unboundedPreceding, -1)
+        whole = group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        before = {f"{name}_before": F.zeroifnull(F.sum(name).over(earlier)) for name in weights}
+        return frame.withColumns(before | {f"{name}_total": F.sum(name).over(whole) for name in weights})
+
+    if fits_one_task(rows):
+        return summed(rows, by, order)
+    ranged = materialize(rows.repartitionByRange(*by, *order).withColumn("_range", F.spark_partition_id()))
+    runs = summed(ranged.groupBy(*by, "_range").agg(*(F.sum(name).alias(name) for name in weights)), by, ["_range"])
+    joined = summed(ranged, [*by, "_range"], order).alias("own").join(runs.alias("run"), [*by, "_range"])
+    before = (f"own.{name}_before + run.{name}_before as {name}_before" for name in weights)
+    totals = (f"run.{name}_total" for name in weights)
+    return joined.selectExpr(*(f"own.`{name}`" for name in rows.columns), *before, *totals)

@@ -16,6 +16,7 @@ from threadmill.plans import batch_job
 from threadmill.plans.summaries.users import post_counts
 from threadmill.runtime.counters import Counters, JobFailed, Report
 from threadmill.schemas import POSTS, USERS
+from threadmill.sources.discovery import discover
 from threadmill.sources.dumps import Dump
 from threadmill.sources.lines import read_lines
 from threadmill.sources.sinks import write_tsv
@@ -139,8 +140,10 @@ def mean_reputation_of_bin_files_job(spark: SparkSession, below: str, above: str
     Each bin succeeds or fails by itself, and the job fails if either does.
     """
 
-    def average(name: str, source: str) -> None:
-        mean = mean_by(saved_reputations(read_lines(spark, source)), [], "reputation")
+    def average(name: str, path: str) -> None:
+        source = discover(spark, path)
+        rows = saved_reputations(read_lines(spark, path)) if source.has_lines else source.columns("reputation")
+        mean = mean_by(rows, [], "reputation")
         write_tsv(mean.select(F.lit(MEAN_LABEL).alias("label"), "mean"), f"{output}/bin={name}")
 
     with ThreadPoolExecutor() as pool:

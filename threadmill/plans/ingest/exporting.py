@@ -12,7 +12,7 @@ from threadmill.sources.dumps import Dump
 from threadmill.sources.lines import read_lines, read_words
 from threadmill.sources.sinks import write_dump
 from threadmill.sources.synthetic import synthetic_comments
-from threadmill.sources.tables import read_entity, read_spread, read_table
+from threadmill.sources.tables import read_spread, read_table
 
 
 def export_posts_xml(spark: SparkSession, tables: str) -> DataFrame:
@@ -27,7 +27,7 @@ def export_xml_job(spark: SparkSession, entity: str, table: str, output: str) ->
     """Export a table of users, posts or comments as a dump with one element to a line."""
     counters = Counters()
     layout = entity_named(entity)
-    write_dump(counters.watch_all(read_entity(spark, table, layout)), layout, output)
+    write_dump(counters.watch_all(Dump.from_files(spark, table, layout).records), layout, output)
     return counters.report()
 
 

@@ -10,8 +10,7 @@ from threadmill.runtime.counters import Counters, Report
 from threadmill.runtime.files import exists, publishing, rename, staging
 from threadmill.schemas import COMMENTS, TEXT, entity_named
 from threadmill.sources.dumps import FRAMING, MALFORMED, RECORD, Dump
-from threadmill.sources.lines import read_lines
-from threadmill.sources.nested import flatten_children, nested_records
+from threadmill.sources.nested import flatten_children, nested_records, read_nested_posts
 from threadmill.sources.sinks import write_table
 from threadmill.sources.tables import read_spread
 
@@ -48,12 +47,12 @@ def ingest_dump_job(spark: SparkSession, entity: str, dump: str, output: str) ->
     schema, is_malformed = typed_rows(source).schema, F.col("kind") == MALFORMED
     # A malformed line has no values, so it travels in one of the table's text columns to a folder of its own.
     carrier = next(column for column, kind in source.entity.types.items() if kind == TEXT)
-    carried = F.when(is_malformed, F.to_json(F.struct(*source.lines.columns))).otherwise(F.col(carrier))
+    carried = F.when(is_malformed, F.to_json(F.struct(*source.raw.columns))).otherwise(F.col(carrier))
     lines = source.parsed.where(F.col("kind") != FRAMING).withColumn(carrier, carried)
     with publishing(spark, output) as draft, staging(spark, draft) as staged:
         lines.select(*schema.names, "kind").write.partitionBy("kind").parquet(staged)
         written = spark.read.schema(f"{schema.toDDL()}, kind string").parquet(staged)
-        broken = written.where(is_malformed).select(F.from_json(carrier, source.lines.schema).alias("evidence"))
+        broken = written.where(is_malformed).select(F.from_json(carrier, source.raw.schema).alias("evidence"))
         broken.select("evidence.*").write.parquet(f"{draft}/quarantine")
         if exists(spark, f"{staged}/kind={RECORD}"):
             rename(spark, f"{staged}/kind={RECORD}", f"{draft}/rows")
@@ -76,8 +75,7 @@ def flatten_nested_comments(spark: SparkSession, tables: str) -> DataFrame:
 
 @batch_job
 def flatten_nested_comments_job(spark: SparkSession, posts: str, output: str) -> Report:
-    """Read nested post lines back into a table of their comments."""
+    """Read whole or paged post files back into a table of their comments. A missing page fails the job."""
     counters = Counters()
-    records = nested_records(read_lines(spark, posts, numbered=True), counters=counters)
-    write_table(nested_comments(records), output)
+    write_table(nested_comments(read_nested_posts(spark, posts, "id", "children", counters=counters)), output)
     return counters.report()

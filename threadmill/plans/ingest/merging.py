@@ -11,13 +11,14 @@ from threadmill.operators.merging import OUTCOMES, upsert
 from threadmill.operators.ranking import first_per_key, last_per_key
 from threadmill.plans import batch_job
 from threadmill.runtime.counters import Counters, Report
-from threadmill.runtime.files import list_names, publishing
+from threadmill.runtime.files import first_file, list_names, publishing
 from threadmill.runtime.workspace import materialize, scratch_path
 from threadmill.schemas import COMMENTS, USERS
-from threadmill.sources.dumps import Dump
-from threadmill.sources.lines import is_parquet, list_files, read_lines, read_listed_files
+from threadmill.sources.discovery import discover
+from threadmill.sources.dumps import Dump, read_entity
+from threadmill.sources.lines import list_files, read_lines, read_listed_files
 from threadmill.sources.sinks import write_table
-from threadmill.sources.tables import read_entity, read_spread, read_table
+from threadmill.sources.tables import read_spread, read_table
 
 _NOTHING_NEW = {"comments_read": 0, "comments_malformed": 0, "comments_framing": 0, "inserted": 0}
 
@@ -128,4 +129,8 @@ def append_new_comments_job(spark: SparkSession, dump: str, table: str, start_wi
     target = CommentTable(spark, table)
     if start_with is not None:
         target.start_with(read_entity(spark, start_with, COMMENTS))
-    return target.append_lines(read_lines(spark, dump)) if is_parquet(dump) else target.append_files(dump)
+    if first_file(spark, dump) is None:
+        return target.append_files(dump)
+    if (source := discover(spark, dump, COMMENTS)).is_table:
+        return target.append_lines(read_lines(spark, dump, numbered=True, entity=COMMENTS))
+    return target.append_files(source.path)

@@ -94,7 +94,7 @@ def load_site_export_job(spark: SparkSession, users: str, posts: str, comments:
     counters = Counters()
     paths = zip((users, posts, comments), (USERS, POSTS, COMMENTS))
     dumps = [Dump.from_files(spark, path, entity, counters, numbered=True) for path, entity in paths]
-    parsed = [materialize(dump.parsed.select(*dump.lines.columns, "kind", *dump.entity.columns)) for dump in dumps]
+    parsed = [materialize(dump.parsed.select(*dump.raw.columns, "kind", *dump.entity.columns)) for dump in dumps]
     with publishing(spark, output) as draft:
         for dump, lines, account in zip(dumps, parsed, account_for_lines(*parsed)):
             name, status = dump.entity.name, F.col("status")
@@ -104,5 +104,5 @@ def load_site_export_job(spark: SparkSession, users: str, posts: str, comments:
                 loaded = loaded.withColumn(_AUTHOR_COLUMNS[name], F.col("author_id"))
             loaded.select(*dump.entity.columns).write.parquet(f"{draft}/{name}")
             others = lines.join(account.where(status != LOADED), "line_no")
-            others.select(*dump.lines.columns, "status").write.parquet(f"{draft}/quarantine/dump={name}")
+            others.select(*dump.raw.columns, "status").write.parquet(f"{draft}/quarantine/dump={name}")
     return counters.report()

@@ -29,11 +29,12 @@ from threadmill.runtime.files import exists
 from threadmill.runtime.sizing import skew_sample
 from threadmill.runtime.workspace import materialize, scratch_path
 from threadmill.schemas import COMMENTS, INTEGER, USERS, Entity
+from threadmill.sources.discovery import discover
 from threadmill.sources.dumps import Dump
-from threadmill.sources.lines import is_parquet, list_files, read_keyed_lines
+from threadmill.sources.lines import list_files, read_keyed_lines
 from threadmill.sources.presorted import PRESORTED_JOIN_TYPES, join_presorted, presorted_origin, save_presorted
 from threadmill.sources.sinks import write_table, write_tsv
-from threadmill.sources.tables import read_entity, read_table, table_path
+from threadmill.sources.tables import read_table, table_path
 
 KEY = "user_id"
 REPUTABLE_ABOVE = 1500
@@ -74,10 +75,12 @@ class Side:
 
     @classmethod
     def at(cls, spark: SparkSession, path: str, entity: Entity, counters: Counters, numbered: bool = False) -> Side:
-        """The dump or the loaded table at a path."""
-        if is_parquet(path) and "line" not in spark.read.parquet(path).columns:
-            return cls.of_table(read_entity(spark, path, entity), entity)
-        return cls.of_dump(Dump.from_files(spark, path, entity, counters, numbered))
+        """All records of the dump or the table at a path."""
+        source = discover(spark, path, entity)
+        if source.has_lines:
+            return cls.of_dump(Dump.from_files(spark, path, entity, counters, numbered))
+        side = cls.of_table(source.as_entity(source.table, entity), entity)
+        return side.apply(lambda rows: rows.withColumnRenamed("u_line_no", "user_line_no"))
 
     def apply(self, step: Callable[[DataFrame], DataFrame]) -> Side:
         return Side(step(self.rows), None if self.sample is None else step(self.sample))
@@ -242,7 +245,7 @@ def bloom_join_reputable_job(
 
 
 def look_up_authors(users: Side, comments: Side, how: str) -> DataFrame:
-    """Give each comment at most one author. In a dump, a user's last record is the one that counts."""
+    """Give each comment at most one author. Of several records of a user, the last counts."""
     authors = last_per_key(users.rows, [KEY], "user_line_no") if "user_line_no" in users.rows.columns else users.rows
     return lookup_join(comments.rows, authors, KEY, how, comments.hot_keys)
 

@@ -16,9 +16,9 @@ from threadmill.plans import batch_job
 from threadmill.runtime.counters import Counters, Report
 from threadmill.runtime.workspace import scratch_path
 from threadmill.schemas import POSTS, USERS
-from threadmill.sources.dumps import Dump
+from threadmill.sources.dumps import Dump, read_entity
 from threadmill.sources.sinks import write_lines, write_table, write_tsv
-from threadmill.sources.tables import read_entity, read_table, small_table, table_path
+from threadmill.sources.tables import read_table, small_table, table_path
 
 # The tags that have a bin of their own, and the word in a body that has one.
 BIN_TAGS = ("wheels", "chain", "weight", "pedals")

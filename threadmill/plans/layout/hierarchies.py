@@ -12,20 +12,24 @@ from pyspark.sql import functions as F
 
 from threadmill.functions import present
 from threadmill.functions.xml import element, typed_columns_sql
-from threadmill.operators.nesting import collect_lists, nest
+from threadmill.operators.joins import lookup_join
+from threadmill.operators.nesting import PAGE_COLUMNS, collect_lists, nest
 from threadmill.operators.ranking import last_per_key
 from threadmill.operators.skew import salted_join
 from threadmill.plans import batch_job
+from threadmill.plans.layout.question_files import PageLimit, regroup_posts
 from threadmill.runtime.counters import Counters, Report
 from threadmill.runtime.workspace import intermediate_path, materialize
 from threadmill.schemas import COMMENTS, POSTS, QUESTION
-from threadmill.sources.dumps import Dump
+from threadmill.sources.dumps import Dump, read_entity
 from threadmill.sources.lines import read_lines
 from threadmill.sources.nested import nested_records
+from threadmill.sources.pages import own_attributes, page_attributes, write_pages
 from threadmill.sources.sinks import write_documents, write_lines
-from threadmill.sources.tables import distinct_comments, read_entity, read_spread, read_table
+from threadmill.sources.tables import read_spread, read_table
 
 HISTORY_PAGE_SIZE = 100
+THREAD_PAGE_SIZE = 100
 
 _COMMENT = COMMENTS.only("id", "score", "text", "creation_date", "user_id")
 _QUESTION_COLUMNS = ["title", "body", "score", "owner_user_id"]
@@ -37,14 +41,6 @@ def _latest(records: DataFrame, key: str, columns: list[str]) -> DataFrame:
     return last_per_key(keyed, [key], "line_no").drop("line_no")
 
 
-def _write_elements(nested: DataFrame, name: str, children: Column, output: str) -> None:
-    """A page says in the attributes ``PartNo`` and ``PartCount`` which one it is."""
-    attributes = F.col("attribute_text")
-    if "part_no" in nested.columns:
-        attributes = F.format_string('%s PartNo="%d" PartCount="%d"', F.rtrim(attributes), "part_no", "part_count")
-    write_lines(nested.select(element(name, attributes, children).alias("line")), output)
-
-
 def posts_with_comments(
     posts: DataFrame, comments: DataFrame, columns: list[str], comment: Column, page_size: int | None = None
 ) -> DataFrame:
@@ -56,7 +52,11 @@ def posts_with_comments(
 def write_nested_posts(posts: Dump, comments: Dump, output: str, page_size: int | None = None) -> None:
     comment = element("comments", "attribute_text")
     nested = posts_with_comments(posts.records, comments.records, ["attribute_text"], comment, page_size)
-    _write_elements(nested, "post", F.col("comments"), output)
+    attributes = own_attributes("attribute_text")
+    if page_size is None:
+        write_lines(nested.select(element("post", attributes, "comments").alias("line")), output)
+    else:
+        write_pages(nested.select(element("post", page_attributes(attributes), "comments").alias("line")), output)
 
 
 def nest_post_comments(spark: SparkSession, tables: str) -> DataFrame:
@@ -81,25 +81,12 @@ def nest_post_comments_job(
     return counters.report()
 
 
-def questions_with_answers(
-    posts: DataFrame, columns: list[str], answer: Column, order: str = "line_no", page_size: int | None = None
-) -> DataFrame:
+def questions_with_answers(posts: DataFrame, columns: list[str], answer: Column, order: str = "line_no") -> DataFrame:
     """The ``columns`` of each question's last record, with one ``answer`` per record of any other type under it."""
     posts = materialize(posts.select("line_no", "id", "post_type_id", "parent_id", *columns))
     questions = _latest(posts.where(F.col("post_type_id") == QUESTION), "question_id", columns)
     answers = posts.where(F.col("post_type_id") != QUESTION).withColumnRenamed("parent_id", "question_id")
-    return nest(questions, answers, "question_id", "answers", answer, order, page_size=page_size)
-
-
-def _write_questions(posts: DataFrame, output: str, keep_comments: bool, order: str, page_size: int | None) -> None:
-    comments = F.transform("child_texts", lambda text: element("comments", text))
-    posts = posts.withColumn("comments", comments if keep_comments else F.array().cast("array<string>"))
-    answer = element("answers", "attribute_text", "comments")
-    nested = questions_with_answers(posts, ["attribute_text", "comments"], answer, order, page_size)
-    children = F.concat("comments", "answers")
-    if page_size is not None:
-        children = F.when(F.col("part_no") == 1, children).otherwise(F.col("answers"))
-    _write_elements(nested, "question", children, output)
+    return nest(questions, answers, "question_id", "answers", answer, order)
 
 
 def nest_question_answers(spark: SparkSession, tables: str) -> DataFrame:
@@ -112,13 +99,13 @@ def nest_question_answers(spark: SparkSession, tables: str) -> DataFrame:
 def nest_question_answers_job(
     spark: SparkSession, posts: str, output: str, keep_comments: bool = False, page_size: int | None = None
 ) -> Report:
-    """Regroup nested post lines into one ``question`` element to a line, with an ``answers`` child per answer.
+    """Regroup whole or paged post files into one ``question`` element to a line, with an ``answers`` child per answer.
 
-    All attributes are kept. The posts' comments are dropped unless ``keep_comments`` is set.
+    All attributes are kept. The posts' comments are dropped unless ``keep_comments`` is set. A page holds at most
+    ``page_size`` answers and as many comments.
     """
-    counters = Counters()
-    records = nested_records(read_lines(spark, posts, numbered=True), counters=counters)
-    _write_questions(records, output, keep_comments, "line_no", page_size)
+    counters, limit = Counters(), None if page_size is None else PageLimit(page_size)
+    regroup_posts(spark, posts, output, keep_comments, "line_no", limit, counters)
     return counters.report()
 
 
@@ -132,11 +119,16 @@ def nest_dumps_to_questions(spark: SparkSession, tables: str) -> DataFrame:
 
 
 @batch_job
-def nest_dumps_to_questions_job(spark: SparkSession, posts: str, comments: str, output: str) -> Report:
-    """Go from flat dumps to one ``question`` element to a line, with its comments, its answers and theirs."""
-    files = intermediate_path(spark)
-    report = nest_post_comments_job(spark, posts, comments, files)
-    _write_questions(nested_records(read_lines(spark, files)), output, keep_comments=True, order="id", page_size=None)
+def nest_dumps_to_questions_job(
+    spark: SparkSession, posts: str, comments: str, output: str, page_size: int | None = None
+) -> Report:
+    """Go from flat dumps to one ``question`` element to a line, with its comments, its answers and theirs.
+
+    A page holds at most ``page_size`` answers and as many comments, and the post files on the way are paged too.
+    """
+    files, limit = intermediate_path(spark), None if page_size is None else PageLimit(page_size)
+    report = nest_post_comments_job(spark, posts, comments, files, page_size)
+    regroup_posts(spark, files, output, limit=limit)
     return report
 
 
@@ -158,19 +150,30 @@ def threads(posts: DataFrame, comments: DataFrame) -> DataFrame:
     return nest(questions, commented.where("not is_question"), "question_id", "answers", answer, "id")
 
 
-def thread_pages(posts: DataFrame, comments: DataFrame, page_size: int) -> DataFrame:
-    """Threads as pages of ``entries``: the question and then each answer, every post followed by its comments."""
-    posts = _in_threads(posts)
+def thread_pages(posts: DataFrame, comments: DataFrame, page_size: int = THREAD_PAGE_SIZE) -> DataFrame:
+    """Threads as pages of ``entries``, each page with the question's ``title``.
+
+    The question comes first and then its answers by id, every post followed by its comments by id. A redelivered
+    comment counts once.
+    """
+    posts = materialize(_in_threads(posts))
     homes = posts.select("post_id", "question_id", "is_question")
-    remarks = salted_join(distinct_comments(comments, "post_id", "user_id", "score", "text"), homes, "post_id")
+    remarks = lookup_join(comments.select("id", "post_id", "user_id", "score", "text"), homes, "post_id")
     entries = (
         posts.withColumnsRenamed({"owner_user_id": "user_id", "body": "text"})
-        .withColumn("kind", F.lit("post"))
+        .withColumn("kind", F.expr("if(is_question, 'question', 'answer')"))
         .unionByName(remarks.withColumn("kind", F.lit("comment")), allowMissingColumns=True)
     )
-    entry = F.struct("kind", "id", "post_id", "user_id", "score", "title", "text")
+    entry = F.struct("kind", "id", "post_id", "user_id", "score", "text")
     order = F.expr("struct(not is_question, post_id, kind = 'comment', id)")
-    return collect_lists(entries, "question_id", "entries", entry, order, page_size=page_size)
+    questions = posts.where("is_question").select("question_id", "title")
+    pages = nest(questions, entries, "question_id", "entries", entry, order, distinct=True, page_size=page_size)
+    return pages.select("question_id", *PAGE_COLUMNS, "title", "entries")
+
+
+def question_thread_pages(spark: SparkSession, tables: str, page_size: int = THREAD_PAGE_SIZE) -> DataFrame:
+    """The site's threads in reading order, in numbered pages. :func:`question_threads_job` writes them."""
+    return thread_pages(read_table(spark, tables, "site_posts"), read_table(spark, tables, "site_comments"), page_size)
 
 
 def question_threads(spark: SparkSession, tables: str) -> DataFrame:

@@ -16,8 +16,9 @@ from threadmill.runtime.counters import Report
 from threadmill.runtime.files import publishing
 from threadmill.runtime.workspace import materialize, scratch_path
 from threadmill.schemas import ANSWER, POSTS, QUESTION, TIME, USERS
+from threadmill.sources.dumps import read_entity
 from threadmill.sources.sinks import write_table
-from threadmill.sources.tables import read_entity, read_table
+from threadmill.sources.tables import read_table
 
 # What is known of an answer. A missing value counts as 0.
 SIGNALS = {

@@ -13,8 +13,9 @@ from threadmill.plans.summaries.users import with_activity
 from threadmill.runtime.counters import Counters, Report
 from threadmill.runtime.workspace import materialize_measured, scratch_path
 from threadmill.schemas import COMMENTS, POSTS, USERS
+from threadmill.sources.dumps import read_entity
 from threadmill.sources.sinks import write_table
-from threadmill.sources.tables import distinct_comments, read_entity, read_table, small_table
+from threadmill.sources.tables import distinct_comments, read_table, small_table
 
 # A user's point is ln(1 + x) of these.
 MEASURES = ("question_count", "answer_count", "comment_count", "reputation")

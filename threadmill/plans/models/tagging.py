@@ -18,8 +18,9 @@ from threadmill.plans.models import HOLDOUT_FROM
 from threadmill.runtime.counters import Report
 from threadmill.runtime.workspace import materialize, scratch_path
 from threadmill.schemas import POSTS, QUESTION, TIME
+from threadmill.sources.dumps import read_entity
 from threadmill.sources.sinks import write_table
-from threadmill.sources.tables import read_entity, read_spread
+from threadmill.sources.tables import read_spread
 
 _VOTES_PER_WORD = 3
 # A word starts out as if it had been seen in this many average questions.

@@ -23,8 +23,9 @@ from threadmill.runtime.files import publishing
 from threadmill.runtime.sizing import use_idle_cores
 from threadmill.runtime.workspace import materialize, materialize_measured, scratch_path
 from threadmill.schemas import POSTS
+from threadmill.sources.dumps import read_entity
 from threadmill.sources.sinks import write_table
-from threadmill.sources.tables import read_entity, read_table
+from threadmill.sources.tables import read_table
 
 _WORDS_PER_LABEL = 8
 

@@ -16,13 +16,14 @@ from threadmill.functions.text import escape_field
 from threadmill.functions.times import MONTH_NAMES, month_numbers
 from threadmill.plans import batch_job
 from threadmill.runtime.counters import Counters, Report
+from threadmill.runtime.files import exists, rename
 from threadmill.runtime.workspace import materialize, scratch_path
 from threadmill.schemas import USERS
-from threadmill.sources.dumps import Dump
+from threadmill.sources.dumps import Dump, read_entity
 from threadmill.sources.redis_store import RedisStore
-from threadmill.sources.sinks import write_table, write_tsv
+from threadmill.sources.sinks import write_tsv
 from threadmill.sources.stores import Location, Store, TableStore, hash_locations, host_list, route_entries
-from threadmill.sources.tables import read_entity, read_table
+from threadmill.sources.tables import read_table
 
 SITE_HOSTS = ",".join(f"kv{number}.example" for number in range(6))
 REPUTATION_HASH = "reputation"
@@ -163,13 +164,21 @@ def store_write_reputation_job(
 def store_sync_reputation_job(
     spark: SparkSession, users: str, hosts: str, hash_name: str, output: str, store_folder: str | None = None
 ) -> Report:
-    """Repair missing, outdated, misplaced and obsolete entries of a hash, and write the changes as a table."""
+    """Repair missing, outdated, misplaced and obsolete entries of a hash, and write the changes as a table.
+
+    The changes are written to ``<output>.pending`` before they are made. A run that follows a stopped one adds to
+    that list, so the output has every change, although the second run finds only those that were left.
+    """
     counters, store = Counters(), _open(spark, store_folder)
     found = differences(read_entity(spark, users, USERS), store, hosts, hash_name)
     changes = materialize(counters.watch_values(found, "outcome", SYNC_OUTCOMES).where(F.col("outcome") != UNCHANGED))
     report = counters.report()
+    pending, unlisted = f"{output.rstrip('/')}.pending", changes
+    if exists(spark, pending):
+        unlisted = changes.subtract(spark.read.schema(changes.schema).parquet(pending))
+    unlisted.write.mode("append").parquet(pending)
     repair(store, hash_name, changes)
-    write_table(changes, output)
+    rename(spark, pending, output)
     return report
 
 

@@ -15,8 +15,9 @@ from threadmill.plans.summaries.lengths import hourly_lengths
 from threadmill.runtime.counters import Counters, Report
 from threadmill.runtime.workspace import scratch_path
 from threadmill.schemas import COMMENTS
+from threadmill.sources.dumps import read_entity
 from threadmill.sources.sinks import write_table, write_tsv
-from threadmill.sources.tables import read_entity, read_spread, read_table
+from threadmill.sources.tables import read_spread, read_table
 
 
 def monthly_commenter_summaries(comments: DataFrame) -> DataFrame:

@@ -17,11 +17,12 @@ from threadmill.plans import batch_job
 from threadmill.runtime.counters import Counters, Report
 from threadmill.runtime.sizing import FIELD_BYTES, task_bytes
 from threadmill.schemas import POSTS, QUESTION
-from threadmill.sources.dumps import Dump
+from threadmill.sources.dumps import Dump, read_entity
 from threadmill.sources.sinks import write_table, write_tsv
-from threadmill.sources.tables import read_entity, read_spread
+from threadmill.sources.tables import read_spread
 
 WIKI_DOMAIN = "pedia.example"
+INDEX_PAGE_SIZE = 20
 
 
 def link_index(posts: DataFrame, domain: str, page_size: int | None = None) -> DataFrame:
@@ -71,10 +72,17 @@ def post_word_index(spark: SparkSession, tables: str) -> DataFrame:
     return word_index(read_spread(spark, tables, "site_posts"))
 
 
+def post_word_index_pages(spark: SparkSession, tables: str, page_size: int = INDEX_PAGE_SIZE) -> DataFrame:
+    """The search index in numbered pages, which hold even the commonest word's list whole."""
+    return word_index(read_spread(spark, tables, "site_posts"), page_size)
+
+
+def save_word_index(posts: DataFrame, path: str, page_size: int | None = None) -> DataFrame:
+    """Write the index and read it back. Its files are sorted by word, so a look-up skips most of each."""
+    return write_table(word_index(posts, page_size).sortWithinPartitions("word", "month_start"), path)
+
+
 @batch_job
 def post_word_index_job(spark: SparkSession, posts: str, output: str, page_size: int | None = None) -> Report:
-    """Write the search index of a post table. Its files are sorted by word, so a look-up skips most of each."""
-    counters = Counters()
-    index = word_index(read_entity(spark, posts, POSTS), page_size)
-    write_table(counters.watch_all(index).sortWithinPartitions("word", "month_start"), output)
-    return counters.report()
+    """Write the search index of posts as a table, whole or in pages."""
+    return {"written": save_word_index(read_entity(spark, posts, POSTS), output, page_size).count()}

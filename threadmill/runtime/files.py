@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+import re
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 
 from pyspark.sql import SparkSession
 
+# The names that Spark's readers pass over.
+_HIDDEN = re.compile(r"\..*|_[^=]*|.*\._COPYING_")
+
 
 def resolve(spark: SparkSession, path: str):
     """The Hadoop file system that a path lies on, and the path in that system's terms."""
@@ -39,6 +43,34 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in system.listStatus(location))
 
 
+def count_matches(spark: SparkSession, pattern: str) -> int:
+    system, location = resolve(spark, pattern)
+    return len(system.globStatus(location) or ())
+
+
+def first_file(spark: SparkSession, pattern: str, least_bytes: int = 0) -> str | None:
+    """Some file of that size that Spark would read for a path or pattern. No more is listed than it takes."""
+    system, location = resolve(spark, pattern)
+
+    def search(status) -> Iterator[str]:
+        if status.isDirectory():
+            children = system.listStatusIterator(status.getPath())
+            while children.hasNext():
+                if not _HIDDEN.fullmatch((child := children.next()).getPath().getName()):
+                    yield from search(child)
+        elif status.getLen() >= least_bytes:
+            yield status.getPath().toString()
+
+    return next((file for status in system.globStatus(location) or () for file in search(status)), None)
+
+
+def read_start(spark: SparkSession, path: str, size: int) -> bytes:
+    """The first bytes of a file."""
+    system, location = resolve(spark, path)
+    with closing(system.open(location)) as stream:
+        return bytes(stream.readNBytes(size))
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
     system, location = resolve(spark, path)
     system.mkdirs(location)

@@ -8,6 +8,8 @@ After trimming, a line is one of three kinds:
 
 An attribute's text is trimmed and then decoded once. A value that does not fit its column's type makes
 that column null and leaves the rest of the record alone.
+
+A table of users, posts or comments serves as a dump too. Each row is a record, with its values as they are stored.
 """
 
 from __future__ import annotations
@@ -18,12 +20,15 @@ from functools import cache, cached_property
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from threadmill.functions import evaluated_once, xml
+from threadmill.functions import evaluated_once, present, xml
 from threadmill.functions.text import trimmed
+from threadmill.operators.ranking import last_per_key
 from threadmill.runtime.counters import Counters
 from threadmill.runtime.sizing import skew_sample
+from threadmill.runtime.workspace import materialize
 from threadmill.schemas import COMMENTS, POSTS, USERS, Entity
-from threadmill.sources.lines import read_lines
+from threadmill.sources.discovery import discover
+from threadmill.sources.lines import read_lines, steady_splits
 from threadmill.sources.tables import read_spread
 
 RECORD = "record"
@@ -68,19 +73,33 @@ class Dump:
     def from_files(
         cls, spark: SparkSession, path: str, entity: Entity, counters: Counters | None = None, numbered: bool = False
     ) -> Dump:
-        """A dump in a file or folder. ``counters`` receives the number of lines of each kind."""
-        return cls(read_lines(spark, path, numbered), entity, counters)
+        """A dump or table in a file or folder. ``counters`` receives the number of lines of each kind."""
+        return cls(read_lines(spark, path, numbered, entity), entity, counters)
 
     @classmethod
     def from_table(cls, spark: SparkSession, tables: str, name: str) -> Dump:
         """A dump whose lines have been landed in one of the site's tables."""
         return cls(read_spread(spark, tables, name), DUMP_TABLES[name])
 
+    @property
+    def is_typed(self) -> bool:
+        """Whether the lines stand for the rows of a table, whose columns need no parsing."""
+        return "id" in self.lines.columns
+
+    @property
+    def raw(self) -> DataFrame:
+        """Only the lines and where they stand."""
+        return self.lines.drop(*self.entity.columns)
+
     @cached_property
     def parsed(self) -> DataFrame:
         """Every line with the columns of :func:`classify_lines` and the entity's typed columns."""
-        typed = xml.typed_columns_sql("attributes", self.entity)
-        parsed = classify_lines(self.lines, self.trim).selectExpr("*", *typed)
+        if self.is_typed:
+            parsed = self.lines.withColumn("attribute_text", xml.attribute_text("line", "row"))
+            parsed = parsed.withColumns({"attributes": xml.decode_attributes("attribute_text"), "kind": F.lit(RECORD)})
+        else:
+            typed = xml.typed_columns_sql("attributes", self.entity)
+            parsed = classify_lines(self.lines, self.trim).selectExpr("*", *typed)
         return count_kinds(parsed, self.entity.name, self.counters)
 
     @cached_property
@@ -93,6 +112,22 @@ class Dump:
         return None if lines is None else replace(self, lines=lines, counters=None)
 
 
+def read_entity(spark: SparkSession, path: str, entity: Entity) -> DataFrame:
+    """The users, posts or comments of a table or a dump.
+
+    A dump, and a table that ingest-dump made of one, can have several records of an id. The last counts, and records
+    without an id do not.
+    """
+    source = discover(spark, path, entity)
+    if source.has_lines:
+        records = Dump.from_files(spark, path, entity, numbered=True).records
+    elif "line_no" not in (records := source.as_entity(source.table, entity)).columns:
+        return records
+    latest = last_per_key(records.select("line_no", *entity.columns).where(present("id")), ["id"], "line_no")
+    with steady_splits(spark):
+        return materialize(latest.drop("line_no"))
+
+
 def count_kinds(parsed: DataFrame, label: str, counters: Counters | None) -> DataFrame:
     """Have the lines counted as ``<label>_read``, ``<label>_malformed`` and ``<label>_framing``.
 

@@ -10,6 +10,7 @@ finish. It never removes what earlier runs wrote; :meth:`KeyedTable.superseded_f
 
 from __future__ import annotations
 
+import json
 import re
 from collections.abc import Sequence
 from dataclasses import dataclass, field
@@ -19,12 +20,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from threadmill.operators.ranking import last_per_key
-from threadmill.runtime.files import list_names, resolve
+from threadmill.runtime.files import count_matches, exists, list_names, read_note, resolve, write_note
 from threadmill.sources.sinks import write_table
 from threadmill.sources.tables import small_table
 
 _CHANGES = "changes"
 _SNAPSHOT = "snapshot"
+_LAYOUT = "_layout.json"
 
 
 @dataclass(frozen=True)
@@ -44,6 +46,15 @@ class KeyedTable:
     max_changes: int = 16
     _written: list[str] = field(default_factory=list, init=False, repr=False)
 
+    @staticmethod
+    def is_at(spark: SparkSession, path: str) -> bool:
+        return count_matches(spark, f"{path}/[0-9]*-{{{_CHANGES},{_SNAPSHOT}}}") > 0
+
+    @classmethod
+    def open(cls, spark: SparkSession, path: str) -> KeyedTable:
+        """A table by the layout that its writer has noted. One with a ``base`` is not whole, and has no such note."""
+        return cls(spark, path, **json.loads(read_note(spark, f"{path}/{_LAYOUT}")))
+
     def read(self) -> DataFrame:
         """The current rows. Filters on the keys reach the files."""
         folders = self._live_folders()
@@ -63,6 +74,9 @@ class KeyedTable:
         if version is not None and version <= latest:
             return False
         version = latest + 1 if version is None else version
+        if self.base is None and not exists(self.spark, f"{self.path}/{_LAYOUT}"):
+            layout = {"schema": self.schema, "keys": self.keys, "precedence": self.precedence}
+            write_note(self.spark, f"{self.path}/{_LAYOUT}", json.dumps(layout))
         self._write(rows, version, _CHANGES)
         if len(self._live_folders()) > self.max_changes:
             self._expire_own_folders()

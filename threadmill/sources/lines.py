@@ -1,4 +1,4 @@
-"""Text files as rows of lines."""
+"""Text files, and tables that stand in for them, as rows of lines."""
 
 from __future__ import annotations
 
@@ -10,12 +10,17 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from threadmill.functions.text import unescape_field
+from threadmill.functions.xml import entity_element
 from threadmill.operators.joins import lookup_join
 from threadmill.runtime.session import configured
 from threadmill.runtime.sizing import size_setting
-from threadmill.schemas import LINES
+from threadmill.runtime.workspace import materialize
+from threadmill.schemas import Entity
+from threadmill.sources.discovery import PARQUET_START, Source, discover, without_quarantine
 
 _WILDCARD = re.compile(r"[][{}*?\\]")
+_FILE_NAME = "url_decode(replace(_metadata.file_name, '+', '%2B')) as file_name"
+_PLACE = ("file_path", "block_start", "block", "position")
 _LEAST_TASKS = "spark.sql.files.minPartitionNum"
 _FIXED_SPLITS = {
     _LEAST_TASKS: "1024",
@@ -24,29 +29,46 @@ _FIXED_SPLITS = {
 }
 
 
-def is_parquet(path: str) -> bool:
-    """Inputs named ``*.parquet`` are tables; all others are text."""
-    return path.rstrip("/").endswith(".parquet")
-
-
-def read_lines(spark: SparkSession, path: str, numbered: bool = False) -> DataFrame:
+def read_lines(spark: SparkSession, path: str, numbered: bool = False, entity: Entity | None = None) -> DataFrame:
     """Read a file, or all plain and gzip files in and below a folder, as ``line_no``, ``file_name`` and ``line``.
 
     By default ``line_no`` only tells lines apart. With ``numbered`` it counts from 1 through the files
     in name order, and ``file_path`` and ``line_in_file`` are added. That costs one more scan, so ask for
-    it only if the order of delivery matters. A Parquet table of lines brings its own numbers.
+    it only if the order of delivery matters. A table that has line numbers keeps them.
+
+    Each row of any other table is the line that it would have in a dump. Given an ``entity``, the table must be of
+    that entity, and its typed columns come along.
     """
-    if is_parquet(path):
-        return spark.read.schema(LINES).parquet(path)
-    text = spark.read.text(path, recursiveFileLookup=True)
-    if not text.inputFiles():
-        raise FileNotFoundError(f"{path} holds no file")
-    return _lines_of(text, numbered)
+    source = discover(spark, path, entity)
+    if not source.is_table:
+        return _lines_of(text_only(spark.read.options(**source.options).text(source.path)), numbered)
+    lines = table_lines(source, materialize(source.table) if source.is_keyed else source.table, entity)
+    return lines if "line_no" in lines.columns else _lines_of(lines, numbered)
+
+
+def text_only(text: DataFrame) -> DataFrame:
+    """Make a batch or streaming text scan fail at a Parquet file, whose bytes would else pass for odd lines."""
+    refusal = F.raise_error(F.concat("_metadata.file_path", F.lit(" is a Parquet file among text files")))
+    return text.where(F.when(F.col("value").startswith(PARQUET_START), refusal).otherwise(True))
+
+
+def table_lines(source: Source, rows: DataFrame, entity: Entity | None) -> DataFrame:
+    """A batch or streaming scan of a table as lines if it has line numbers, and else as a text scan would give it."""
+    if source.has_lines:
+        file_name = "file_name" if "file_name" in rows.columns else _FILE_NAME
+        return rows.selectExpr("bigint(line_no) as line_no", file_name, "line")
+    if entity is None:
+        rows = without_quarantine(rows)
+        return rows.select(entity_element(Entity("rows", dict(rows.dtypes))).alias("value"))
+    rows = source.as_entity(rows, entity).withColumn("value", entity_element(entity))
+    if "line_no" in rows.columns:
+        return rows.selectExpr("line_no", _FILE_NAME, "value as line", *entity.columns)
+    return rows
 
 
 def read_listed_files(spark: SparkSession, files: Iterable[str]) -> DataFrame:
     """The numbered lines of exactly these files, whatever characters their names hold."""
-    return _lines_of(spark.read.text([_WILDCARD.sub(r"\\\g<0>", file) for file in files]), numbered=True)
+    return _lines_of(text_only(spark.read.text([_WILDCARD.sub(r"\\\g<0>", file) for file in files])), numbered=True)
 
 
 def list_files(spark: SparkSession, path: str) -> DataFrame:
@@ -72,17 +94,18 @@ def fixed_splits(spark: SparkSession) -> AbstractContextManager[None]:
 def _lines_of(text: DataFrame, numbered: bool) -> DataFrame:
     has_gzip = any(name.endswith(".gz") for name in text.inputFiles())
     lines = _spread_large_gzip(text) if has_gzip else _with_positions(text)
-    return number_lines(lines) if numbered else lines.selectExpr("position as line_no", "file_name", "line")
+    return number_lines(lines) if numbered else lines.selectExpr("position as line_no", *lines.drop(*_PLACE).columns)
 
 
 def locate_lines(text: DataFrame) -> DataFrame:
     """Name the file and the block that each line of a batch or streaming text scan came from."""
     return text.selectExpr(
-        "url_decode(replace(_metadata.file_name, '+', '%2B')) as file_name",
+        _FILE_NAME,
         "_metadata.file_path",
         "_metadata.file_block_start as block_start",
         "xxhash64(_metadata.file_path, _metadata.file_block_start, _metadata.file_block_length) as block",
         "value as line",
+        *text.drop("value").columns,
     )
 
 
@@ -117,28 +140,31 @@ def number_lines(lines: DataFrame) -> DataFrame:
     )
     return lookup_join(lines, offsets, "block", "left").selectExpr(
         "position + coalesce(overall, raise_error('the input changed while it was read')) as line_no",
-        "file_name",
-        "line",
+        *lines.drop(*_PLACE).columns,
         "file_path",
         "position + in_file as line_in_file",
     )
 
 
 def read_words(spark: SparkSession, path: str, column: str = "word") -> DataFrame:
-    """A list with one word per line, exactly as written, or the column of a Parquet table."""
-    if is_parquet(path):
-        return spark.read.parquet(path).select(column)
+    """A list with one word per line, exactly as written, or the column of a table."""
+    if (source := discover(spark, path)).is_table:
+        return source.columns(column)
     return read_lines(spark, path).select(F.col("line").alias(column))
 
 
 def read_tsv(spark: SparkSession, path: str, fields: Mapping[str, str]) -> DataFrame:
-    """Read tab-separated fields by position, given their names and types. A missing or unfit one is null."""
+    """Read tab-separated fields by position, or a table's columns by name. A missing or unfit field is null."""
+    if not (source := discover(spark, path)).has_lines:
+        return source.columns(*fields).select(*(F.col(name).try_cast(kind) for name, kind in fields.items()))
     typed = (f"try_cast(get(fields, {i}) as {kind}) as `{name}`" for i, (name, kind) in enumerate(fields.items()))
     return read_lines(spark, path).select(F.split("line", "\t").alias("fields")).selectExpr(*typed)
 
 
 def read_keyed_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Split lines at their first tab into ``key_text`` and ``line``."""
+    """Split lines at their first tab into ``key_text`` and ``line``, or read these columns of a table."""
+    if (source := discover(spark, path)).is_table and (not source.has_lines or "key_text" in source.table.columns):
+        return source.columns("key_text", "line")
     fields = F.split("line", "\t", 2)
     return read_lines(spark, path).select(
         unescape_field(fields[0]).alias("key_text"), F.coalesce(F.get(fields, 1), F.lit("")).alias("line")

@@ -1,25 +1,73 @@
-"""Nested dumps: one ``<post ...><comments ... /></post>`` element to a line.
+"""Nested files: one ``<post ...><comments ... /></post>`` or one ``<question>`` with its ``<answers>`` to a line.
 
 A line counts only as a whole: if any part of it is broken, its intact children are skipped too.
 Attribute text is decoded once and not trimmed.
+
+An element may also be written as pages; see :mod:`threadmill.sources.pages`. The readers never gather these. They
+check that none is missing and tell each row how many comments of its post come before it.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from threadmill.functions import evaluated_once, xml
 from threadmill.functions.text import trimmed
+from threadmill.operators.numbering import running_totals
 from threadmill.runtime.counters import Counters
+from threadmill.runtime.workspace import materialize
 from threadmill.schemas import POSTS, Entity
 from threadmill.sources.dumps import FRAMING, MALFORMED, RECORD, count_kinds
+from threadmill.sources.lines import read_lines
+from threadmill.sources.pages import MARK_NAMES, PAGE_MARKS, complete_pages, own_attributes, pages_written
 
 # What XML allows between elements and carries no data here: comments, instructions, CDATA sections and text.
 _ASIDE = r"<!--(?:[^-]++|-(?!-))*+-->|<\?(?:[^?]++|\?(?!>))++\?>|<!\[CDATA\[(?:[^\]]++|\](?!\]>))*+\]\]>"
 _FILLER = rf"(?:[^<>&]++|&(?:amp|lt|gt|quot|apos|#\d++|#x\p{{XDigit}}++);|{_ASIDE})*+"
 
 
+def _shape(name: str, *children: str) -> str:
+    """The pattern of an element that has any number of children of the given patterns."""
+    content = f"(?:{_FILLER}(?:{'|'.join(children)}))*+" if children else ""
+    return rf"<{name}(?:\s[^<]*)?(?:/>|(?<!/)>{content}{_FILLER}</{name}\s*+>)"
+
+
+def _markup(outline: str) -> Column:
+    """The line without its asides; null unless it is exactly one element of that pattern."""
+    line = F.col("line")
+    plain = F.when(line.contains("<!") | line.contains("<?"), F.regexp_replace(line, _ASIDE, "")).otherwise(line)
+    return F.when(line.rlike(rf"\A\s*+{outline}\s*+\z"), plain)
+
+
+def _attribute_texts(markup: Column) -> Column:
+    """What follows the name in each start tag."""
+    return F.regexp_extract_all(markup, F.lit(r"<[^\s/>]++([^<]*)(?<!/)/?>"), 1)
+
+
+def _all_decoded(maps: Column) -> Column:
+    return F.forall(maps, lambda attributes: attributes.isNotNull())
+
+
+def _kind(is_whole: Column) -> Column:
+    return F.when(is_whole, RECORD).when(trimmed("line") == "", FRAMING).otherwise(MALFORMED)
+
+
+def _parent_and_children(rows: DataFrame, entity: Entity) -> DataFrame:
+    """Take apart ``_texts`` and ``_maps``, which list the attributes of a parent and then of its children."""
+    return (
+        rows.selectExpr(
+            "*",
+            "get(_texts, 0) as attribute_text",
+            "get(_maps, 0) as attributes",
+            "slice(_texts, 2, array_size(_texts)) as child_texts",
+            "slice(_maps, 2, array_size(_maps)) as children",
+        )
+        .selectExpr("*", *xml.typed_columns_sql("attributes", entity))
+        .drop("_texts", "_maps")
+    )
+
+
 def nested_records(
     lines: DataFrame,
     entity: Entity = POSTS,
@@ -27,38 +75,93 @@ def nested_records(
     child: str = "comments",
     counters: Counters | None = None,
 ) -> DataFrame:
-    """The well-formed lines, with the parent's typed columns and raw ``attribute_text``.
+    """The well-formed lines, each on its own, with the parent's typed columns and raw ``attribute_text``.
 
     ``children`` holds one attribute map per child, in order, and ``child_texts`` their raw text.
     """
+    parsed = (
+        lines.withColumn("_texts", _attribute_texts(_markup(_shape(parent, _shape(child)))))
+        .withColumn("_maps", evaluated_once(F.transform("_texts", xml.decode_attributes)))
+        .withColumn("kind", _kind(_all_decoded(F.col("_maps"))))
+    )
+    return count_kinds(_parent_and_children(parsed, entity), entity.name, counters).where(F.col("kind") == RECORD)
+
+
+def read_nested_posts(spark: SparkSession, path: str, *columns: str, counters: Counters | None = None) -> DataFrame:
+    """Some ``columns`` of :func:`nested_records` for files of whole posts, of pages, or of both.
+
+    There is one row per whole post or page, with ``part_no`` and ``part_count``. ``comments_before`` and
+    ``comments_total`` count the post's comments on its earlier pages and on all of them. ``line_no`` is that of its
+    first page, and so tells posts apart. A repeated whole line is a further post, and a repeated page counts once.
+    """
+    lines, promised = read_lines(spark, path, numbered=True), pages_written(spark, path)
+    records = nested_records(lines, counters=counters).withColumn("comments", F.size("child_texts"))
+    records = records.selectExpr("*", *xml.typed_columns_sql("attributes", PAGE_MARKS.only("part_no", "part_count")))
+    is_page = F.coalesce("part_no", "part_count").isNotNull()
+    own = F.when(is_page, xml.drop_attributes("attribute_text", MARK_NAMES)).otherwise(own_attributes("attribute_text"))
+    records = records.withColumn("attribute_text", own).select(
+        "line_no", "part_no", "part_count", "comments", F.col("id").alias("_id"), *columns
+    )
 
-    def shape(name: str, content: str) -> str:
-        return rf"<{name}(?:\s[^<]*)?(?:/>|(?<!/)>{content}{_FILLER}</{name}\s*+>)"
+    def whole(rows: DataFrame) -> DataFrame:
+        one_page = "1L as part_no", "1L as part_count", "0L as comments_before", "bigint(comments) as comments_total"
+        return rows.selectExpr("line_no", *one_page, *columns)
 
-    outline = shape(parent, f"(?:{_FILLER}{shape(child, '')})*+")
-    start_tag = rf"<(?:{parent}|{child})(?=[\s/>])([^<]*)(?<!/)/?>"
-    line = F.col("line")
-    markup = F.when(line.contains("<!") | line.contains("<?"), F.regexp_replace(line, _ASIDE, "")).otherwise(line)
-    texts = F.when(line.rlike(rf"\A\s*+{outline}\s*+\z"), F.regexp_extract_all(markup, F.lit(start_tag), 1))
-    whole = F.forall("_maps", lambda attributes: attributes.isNotNull())
+    if not promised and lines.where(F.col("line").rlike(r"Part(?:No|Count)\s*=")).isEmpty():
+        return whole(records)
+    records = materialize(records)
+    pages = records.where(is_page).selectExpr("_id as id", "part_no", "part_count", "line_no", "comments")
+    pages = complete_pages(pages, "post", promised).withColumn("first_line", F.expr("if(part_no = 1, line_no, 0)"))
+    placed = running_totals(pages, ["id"], ["part_no"], ["comments", "first_line"])
+    paged = placed.join(records.select("line_no", F.struct(*columns).alias("_post")), "line_no")
+    paged = paged.select("first_line_total", "part_no", "part_count", "comments_before", "comments_total", "_post.*")
+    return whole(records.where(~is_page)).union(paged)
+
+
+def read_nested_questions(spark: SparkSession, path: str, *columns: str, counters: Counters | None = None) -> DataFrame:
+    """One row for the question and for each answer on every line of whole or paged question files.
+
+    A row has ``question_id``, the line's ``part_no`` and ``part_count``, ``is_question``, and some ``columns`` of
+    :func:`nested_records`. ``is_start`` is false where a post only goes on from an earlier page, with its id and
+    those of its comments that follow the ``comments_before``. A question that is given twice counts once.
+    """
+    answer = _shape("answers", _shape("comments"))
+    markup = F.col("_markup")
+    posts = F.array_prepend(F.regexp_extract_all(markup, F.lit(answer), 0), F.regexp_replace(markup, answer, ""))
+    decoded = F.transform("_texts", lambda texts: F.transform(texts, xml.decode_attributes))
     parsed = (
-        lines.withColumn("_texts", texts)
-        .withColumn("_maps", evaluated_once(F.transform("_texts", xml.decode_attributes)))
-        .select(
-            *lines.columns,
-            F.when(whole, RECORD).when(trimmed("line") == "", FRAMING).otherwise(MALFORMED).alias("kind"),
-            F.expr("get(_texts, 0) as attribute_text"),
-            F.expr("get(_maps, 0) as attributes"),
-            F.expr("slice(_texts, 2, array_size(_texts)) as child_texts"),
-            F.expr("slice(_maps, 2, array_size(_maps)) as children"),
-        )
-        .selectExpr("*", *xml.typed_columns_sql("attributes", entity))
+        read_lines(spark, path, numbered=True)
+        .withColumn("_markup", _markup(_shape("question", _shape("comments"), answer)))
+        .withColumn("_texts", F.transform(posts, _attribute_texts))
+        .withColumn("_maps", evaluated_once(decoded))
+        .withColumn("kind", _kind(F.forall("_maps", _all_decoded)))
+    )
+    head = Entity("questions", {**POSTS.only("id").types, **PAGE_MARKS.only("part_no", "part_count").types})
+    lines = count_kinds(parsed, head.name, counters).where(F.col("kind") == RECORD)
+    lines = lines.selectExpr("line_no", *xml.typed_columns_sql("_maps[0][0]", head), "_texts", "_maps")
+    elements = lines.selectExpr(
+        "line_no",
+        "id as question_id",
+        "coalesce(part_no, 1) as part_no",
+        "coalesce(part_count, 1) as part_count",
+        "posexplode(arrays_zip(_texts, _maps)) as (_place, _post)",
     )
-    return count_kinds(parsed, entity.name, counters).where(F.col("kind") == RECORD)
+    elements = _parent_and_children(elements.select("*", "_post.*"), POSTS)
+    elements = elements.selectExpr("*", *xml.typed_columns_sql("attributes", PAGE_MARKS.only("comments_before")))
+    roles = "_place = 0 as is_question", "if(_place = 0, part_no = 1, comments_before is null) as is_start"
+    page = "line_no", "question_id", "part_no", "part_count"
+    elements = materialize(elements.selectExpr(*page, *roles, "coalesce(comments_before, 0) comments_before", *columns))
+    pages = elements.where("is_question").select(*page).withColumnRenamed("question_id", "id")
+    current = complete_pages(pages, "question", pages_written(spark, path))
+    return elements if current.count() == pages.count() else elements.join(current, "line_no", "semi")
 
 
 def flatten_children(records: DataFrame, entity: Entity, *parent_columns) -> DataFrame:
-    """One row per child: the given parent columns, ``child_no`` from 1, and the child's typed columns."""
-    children = records.select(*parent_columns, F.posexplode("children").alias("child_no", "_child"))
+    """One row per child: the given parent columns, ``child_no`` from 1, and the child's typed columns.
+
+    The numbers go on through the pages of a post, if the records tell the ``comments_before`` them.
+    """
+    before = (F.col("comments_before") if "comments_before" in records.columns else F.lit(0)).alias("child_no")
+    children = records.select(*parent_columns, before, F.posexplode("children").alias("_at", "_child"))
     typed = children.selectExpr("*", *xml.typed_columns_sql("_child", entity))
-    return typed.withColumn("child_no", F.col("child_no") + 1).drop("_child")
+    return typed.withColumn("child_no", F.col("child_no") + F.col("_at") + 1).drop("_at", "_child")

@@ -28,7 +28,7 @@ def stream_ingest_comments_job(spark: SparkSession, dump: str, output: str, ever
     malformed line is set aside, also one that equals another. The two are partitions of one sink, so a batch
     commits both or neither.
     """
-    parsed = Dump(line_stream(spark, dump), COMMENTS).parsed.where(F.col("kind") != FRAMING)
+    parsed = Dump(line_stream(spark, dump, COMMENTS), COMMENTS).parsed.where(F.col("kind") != FRAMING)
     is_malformed = F.col("kind") == MALFORMED
     evidence = (F.when(is_malformed, F.col(name)).alias(name) for name in ("file_name", "line"))
     rows = parsed.select(*COMMENTS.columns, *evidence, "kind")
@@ -82,7 +82,7 @@ def stream_reputation_upserts_job(spark: SparkSession, dump: str, output: str, e
             if table.upsert(last_per_key(rows, table.keys, F.struct(*table.precedence)), batch_id):
                 totals.update(counters.report())
 
-    return run(spark, line_stream(spark, dump).writeStream.foreachBatch(write), output, every) | dict(totals)
+    return run(spark, line_stream(spark, dump, USERS).writeStream.foreachBatch(write), output, every) | dict(totals)
 
 
 def stream_reputation_upserts(spark: SparkSession, tables: str) -> DataFrame:

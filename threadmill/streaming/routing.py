@@ -14,16 +14,17 @@ from threadmill.runtime.counters import Report
 from threadmill.runtime.sizing import fits_broadcast
 from threadmill.runtime.workspace import scratch_path
 from threadmill.schemas import COMMENTS, POSTS, USERS
+from threadmill.sources.dumps import read_entity
 from threadmill.sources.lines import read_words
-from threadmill.sources.tables import read_entity, table_path
+from threadmill.sources.tables import table_path
 from threadmill.streaming.streams import (
     append_through,
     append_to,
     counted,
     drop_redeliveries,
+    entity_stream,
     read_appended,
     state_partitions,
-    table_stream,
 )
 
 MAX_INLINE_WORDS = 5_000
@@ -43,7 +44,7 @@ _MATCHES = (
 
 def stream_bin_posts_job(spark: SparkSession, posts: str, output: str, every: str | None = None) -> Report:
     """Append arriving posts, whole, to one folder per bin, and report how many each received."""
-    binned = bin_posts(table_stream(spark, posts, POSTS.ddl))
+    binned = bin_posts(entity_stream(spark, posts, POSTS))
     return append_to(counted(binned, {name: F.col("bin") == name for name in bin_names()}), output, every, by=["bin"])
 
 
@@ -82,7 +83,7 @@ def stream_hot_comment_alerts_job(
     listed = [row.word for row in words.limit(MAX_INLINE_WORDS + 1).collect()]
     is_short = len(listed) <= MAX_INLINE_WORDS
     authors = read_entity(spark, users, USERS).selectExpr("id as user_id", "reputation")
-    arriving = table_stream(spark, comments, COMMENTS.ddl).selectExpr(
+    arriving = entity_stream(spark, comments, COMMENTS).selectExpr(
         "id as comment_id", "post_id", "user_id", "creation_date", "text"
     )
     few_authors = fits_broadcast(authors)
@@ -118,9 +119,9 @@ def stream_post_comment_join_job(
     A post's comments are spread over all state partitions, in pieces. The first comment of each piece asks for a
     copy of the post, so a busy post is copied everywhere and a quiet one only as often as it has comments.
     """
-    posted = table_stream(spark, posts, POSTS.ddl).where(present("creation_date"))
+    posted = entity_stream(spark, posts, POSTS).where(present("creation_date"))
     posted = posted.selectExpr("id as post_id", "owner_user_id", "creation_date as post_time")
-    commented = table_stream(spark, comments, COMMENTS.ddl).where(present("post_id", "creation_date"))
+    commented = entity_stream(spark, comments, COMMENTS).where(present("post_id", "creation_date"))
     commented = commented.selectExpr("id as comment_id", "post_id", "user_id", "creation_date as comment_time")
     pieces = _PIECES_PER_PARTITION * state_partitions(spark, output)
     commented = commented.withColumn("piece", F.concat_ws("/", "post_id", F.pmod(F.hash("comment_id"), F.lit(pieces))))

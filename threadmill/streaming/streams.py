@@ -13,12 +13,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter
 
 from threadmill.runtime.counters import Counters, Report
-from threadmill.runtime.files import exists, is_file, publishing, read_note, write_note
+from threadmill.runtime.files import exists, first_file, is_file, publishing, read_note, write_note
 from threadmill.runtime.session import configured, is_single_machine
 from threadmill.runtime.workspace import cached, discarding_intermediates
-from threadmill.schemas import LINES
+from threadmill.schemas import LINES, Entity
+from threadmill.sources.discovery import Source, discover
+from threadmill.sources.dumps import Dump
 from threadmill.sources.keyed_table import KeyedTable
-from threadmill.sources.lines import is_parquet, locate_lines
+from threadmill.sources.lines import locate_lines, table_lines, text_only
 from threadmill.sources.sinks import write_table
 from threadmill.sources.tables import small_table
 
@@ -38,25 +40,38 @@ _ROCKSDB_SETTINGS = {
 }
 
 
-def _load(reader: DataStreamReader, spark: SparkSession, path: str) -> DataFrame:
-    if is_file(spark, path):
+def _load(reader: DataStreamReader, source: Source) -> DataFrame:
+    path = source.path
+    if source.is_keyed:
+        raise ValueError(f"the rows of {path} are replaced rather than appended, so no stream can follow them")
+    if is_file(source.spark, path):
         # A file stream takes a folder or a pattern, so a single file is named by a pattern.
         folder, slash, name = path.rpartition("/")
         path = f"{folder}{slash}{{{name}}}"
     # By default Spark skips a file that is a week older than the newest one.
-    return reader.options(maxFilesPerTrigger=FILES_PER_BATCH, maxFileAge="36500d").load(path)
+    return reader.options(**source.options, maxFilesPerTrigger=FILES_PER_BATCH, maxFileAge="36500d").load(path)
 
 
-def table_stream(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """The rows of the Parquet files that arrive in a folder."""
-    return _load(spark.readStream.format("parquet").schema(schema), spark, path)
+def _arriving(spark: SparkSession, path: str, entity: Entity, awaited_schema: str | None) -> DataFrame:
+    """A folder that is still empty is expected to get a table of the awaited schema, or without one to get text."""
+    if first_file(spark, path) is None:
+        source = Source(spark, path, is_table=awaited_schema is not None, schema=awaited_schema)
+    else:
+        source = discover(spark, path, entity)
+    if not source.is_table:
+        return locate_lines(text_only(_load(spark.readStream.format("text"), source)))
+    lines = table_lines(source, _load(spark.readStream.format("parquet").schema(source.table.schema), source), entity)
+    return lines if "line_no" in lines.columns else locate_lines(lines)
 
 
-def line_stream(spark: SparkSession, path: str) -> DataFrame:
-    """The lines of the plain and gzip files that arrive in a folder, or of a growing table of lines."""
-    if is_parquet(path):
-        return table_stream(spark, path, LINES)
-    return locate_lines(_load(spark.readStream.format("text"), spark, path))
+def line_stream(spark: SparkSession, path: str, entity: Entity) -> DataFrame:
+    """The lines that arrive in and below a folder, exactly those that ``read_lines`` would give for the entity."""
+    return _arriving(spark, path, entity, LINES if path.rstrip("/").endswith(".parquet") else None)
+
+
+def entity_stream(spark: SparkSession, path: str, entity: Entity) -> DataFrame:
+    """The users, posts or comments that arrive in and below a folder, as a table's files or as dump files."""
+    return Dump(_arriving(spark, path, entity, entity.ddl), entity).records.select(*entity.columns)
 
 
 def drop_redeliveries(rows: DataFrame, key: str) -> DataFrame:

@@ -15,7 +15,7 @@ from threadmill.runtime.workspace import scratch_path
 from threadmill.schemas import COMMENTS
 from threadmill.sources.keyed_table import KeyedTable
 from threadmill.sources.tables import table_path
-from threadmill.streaming.streams import drop_redeliveries, table_stream, upsert_into
+from threadmill.streaming.streams import drop_redeliveries, entity_stream, upsert_into
 
 
 def word_count_table(spark: SparkSession, output: str) -> KeyedTable:
@@ -24,7 +24,7 @@ def word_count_table(spark: SparkSession, output: str) -> KeyedTable:
 
 def stream_word_count_job(spark: SparkSession, comments: str, output: str, every: str | None = None) -> Report:
     """Keep a table of word counts over a growing comment table. Every delivery counts."""
-    counts = count_words(table_stream(spark, comments, COMMENTS.ddl))
+    counts = count_words(entity_stream(spark, comments, COMMENTS))
     return upsert_into(counts, word_count_table(spark, output), output, every)
 
 
@@ -42,7 +42,7 @@ def comment_span_table(spark: SparkSession, output: str) -> KeyedTable:
 
 def stream_user_comment_span_job(spark: SparkSession, comments: str, output: str, every: str | None = None) -> Report:
     """Keep each user's first time, last time and number of comments up to date, ignoring redeliveries."""
-    arriving = table_stream(spark, comments, COMMENTS.only("id", "user_id", "creation_date").ddl)
+    arriving = entity_stream(spark, comments, COMMENTS).select("id", "user_id", "creation_date")
     signed = arriving.where(present("user_id", "creation_date"))
     return upsert_into(comment_spans(drop_redeliveries(signed, "id")), comment_span_table(spark, output), output, every)
 
@@ -63,7 +63,7 @@ def stream_hourly_comment_length_job(
     spark: SparkSession, comments: str, output: str, every: str | None = None
 ) -> Report:
     """Keep the number and mean length of comments for each clock hour. Late comments correct past hours."""
-    dated = table_stream(spark, comments, COMMENTS.ddl).where(present("text", "creation_date"))
+    dated = entity_stream(spark, comments, COMMENTS).where(present("text", "creation_date"))
     lengths = dated.select(hour_start("creation_date").alias("hour_start"), F.length("text").alias("length"))
     hours = mean_by(lengths, ["hour_start"], "length").toDF("hour_start", "comment_count", "mean_length")
     return upsert_into(hours, hourly_length_table(spark, output), output, every)
