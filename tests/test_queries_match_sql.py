@@ -16,7 +16,10 @@ SIZE_DEPENDENT = (
     "join_users_comments_anti",
     "join_users_comments_full",
     "load_site_export",
+    "post_word_index_pages",
     "presorted_join_outer",
+    "question_thread_pages",
+    "restore_paged_archive",
     "similar_comment_pairs",
     "top_words_by_tag",
 )
