@@ -4,6 +4,7 @@ import pytest
 
 from tests.llm.support import ODD_ROWS, corpus, in_order, prose
 from tests.support import assert_matches_sql
+from threadmill.llm import decontamination
 from threadmill.llm.decontamination import drop_contaminated, find_contamination
 from threadmill.llm.queries import benchmark_overlap
 
@@ -57,6 +58,28 @@ def test_hits_equal_brute_force(spark, as_if_large, max_broadcast_keys):
     assert in_order(found.drop("text_hash", "spans").collect()) == in_order(brute_force(*row) for row in set(DOCS))
 
 
+def test_the_corpus_is_read_twice_however_large_the_benchmark(spark):
+    rows_read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    docs = corpus(spark, DOCS)
+    find_contamination(docs.mapInArrow(counted, docs.schema), benchmark(spark), max_broadcast_keys=15).collect()
+    assert rows_read.value == 2 * len(DOCS)
+
+
+def test_a_window_is_verified_once_however_many_items_share_it(spark, monkeypatch):
+    pairs, verify, stem = [], decontamination._verify, prose(1, 12)
+    monkeypatch.setattr(decontamination, "_verify", lambda found: pairs.append(found.count()) or verify(found))
+    items = benchmark(spark, [(n, f"{stem} {prose(10 + n, 5)}") for n in range(1_000)])
+    docs = corpus(spark, [(n, f"{prose(2_000 + n, 9)} {stem} zzz {prose(4_000 + n, 9)}") for n in range(1_000)])
+    found = find_contamination(docs, items).selectExpr("n_hit", "size(item_ids)").distinct()
+    assert in_order(found.collect()) == [(12, 1_000)] and 3_000 <= pairs[0] < 3_100
+
+
 def test_lower_containment_finds_an_edited_window(spark):
     docs = corpus(spark, [(1, "x a b c d e f g h ? y j"), (2, "a b c d y f g h i j"), (3, "b c d e f g h i j")])
     found = find_contamination(docs, benchmark(spark, [(1, "a b c d e f g h i j")]), percent=75)

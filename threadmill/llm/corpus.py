@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from threadmill.runtime.workspace import materialize_measured
+from threadmill.operators.bloom import BloomFilter
+from threadmill.runtime.sizing import MAX_BROADCAST_BYTES
+from threadmill.runtime.workspace import materialize, materialize_measured
 from threadmill.sources.tables import table_path
 
 # A million keys of one or two integers make a hash table of less than 128 MiB.
@@ -29,14 +32,47 @@ def in_fold(fold: int, folds: int) -> Column:
     return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % folds == fold, F.lit(False))
 
 
-def match_keys(
-    rows: DataFrame, keys: DataFrame, on: Mapping[str, Column], how: str, max_broadcast_keys: int = MAX_BROADCAST_KEYS
-) -> DataFrame:
-    """A ``semi`` or ``anti`` join in which null equals null and ``rows`` may have columns of any name.
+class KeySet:
+    """The distinct rows of some integer columns, to pick other rows by.
 
-    ``on`` gives an expression over ``rows`` for each integer column of ``keys``. The keys are counted; few enough
-    are broadcast, so that the wide rows stay where they are, and more are joined by a shuffle.
+    Up to ``MAX_BROADCAST_KEYS`` keys are broadcast, so that wide rows stay where they are. Of more, a Bloom filter of
+    bounded size is broadcast, and only the rows that it accepts are shuffled.
     """
-    keys, measured = materialize_measured(keys.select(*on).distinct())
-    side = F.broadcast(keys) if measured["rows"] <= max_broadcast_keys else keys
-    return rows.join(side, [value.eqNullSafe(keys[name]) for name, value in on.items()], how)
+
+    def __init__(self, keys: DataFrame, max_broadcast_keys: int | None = None) -> None:
+        self._keys, measured = materialize_measured(keys.distinct())
+        self._screen = None
+        if measured["rows"] > (MAX_BROADCAST_KEYS if max_broadcast_keys is None else max_broadcast_keys):
+            digests = self._keys.select(_digest(map(F.col, keys.columns)).alias("digest"))
+            screen = BloomFilter.train(digests, "digest", max_bytes=MAX_BROADCAST_BYTES)
+            self._screen = replace(screen, blocks=materialize(screen.blocks))
+
+    def mark_suspects(self, rows: DataFrame, name: str) -> DataFrame:
+        """Add a column that is true at least where the rows' columns of the same names are a key. Moves no row."""
+        columns = self._keys.columns
+        if self._screen is None:
+            marks = F.broadcast(self._keys.withColumn(name, F.lit(True)))
+            return rows.join(marks, columns, "left").fillna(False, name)
+        return self._screen.mark(rows.withColumn("_key", _digest(map(F.col, columns))), "_key", name).drop("_key")
+
+    def match(self, rows: DataFrame, on: Mapping[str, Column], how: str) -> DataFrame:
+        """A ``semi`` or ``anti`` join in which null equals null and the rows may have columns of any name.
+
+        ``on`` gives an expression over the rows for each column of the keys.
+        """
+        keys, names = self._keys, self._keys.columns
+        if self._screen is None:
+            return rows.join(F.broadcast(keys), [on[name].eqNullSafe(keys[name]) for name in names], how)
+        wrapped = rows.select(F.struct("*").alias("_row"), *(on[name].alias(name) for name in names))
+        marked = self.mark_suspects(wrapped, "_suspect")
+        decided = marked.where("_suspect").join(keys, [marked[name].eqNullSafe(keys[name]) for name in names], how)
+        return (decided if how == "semi" else decided.union(marked.where("not _suspect"))).select("_row.*")
+
+
+def match_keys(rows: DataFrame, keys: DataFrame, on: Mapping[str, Column], how: str) -> DataFrame:
+    """Match rows once with the :class:`KeySet` of the columns that ``on`` names."""
+    return KeySet(keys.select(*on)).match(rows, on, how)
+
+
+def _digest(columns: Iterable[Column]) -> Column:
+    return F.xxhash64(*(column.cast("long") for column in columns))

@@ -4,21 +4,22 @@ Items are cut into windows, and a window is a set of short shingles, each with i
 document must contain k of a window's n shingles, it must contain one of any n - k + 1 of them. The rarest are
 chosen for that prefix, by counts over the whole corpus, so that few places of the corpus become candidates.
 Only those places, with the few words around them, are ever shuffled.
+
+The corpus is read twice, however large the benchmark is, and a window is verified once, however many items have it.
 """
 
 from __future__ import annotations
 
-import math
 import string
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from threadmill.llm.corpus import MAX_BROADCAST_KEYS, id_and_text, match_keys
+from threadmill.llm.corpus import KeySet, id_and_text, match_keys
+from threadmill.operators.joins import lookup_join
 from threadmill.operators.skew import salted_join
-from threadmill.runtime.workspace import materialize, materialize_measured
+from threadmill.runtime.workspace import materialize
 
 WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 SHINGLE_WORDS = 3
@@ -29,7 +30,7 @@ def find_contamination(
     benchmark: DataFrame,
     window_words: int = 10,
     percent: int = 100,
-    max_broadcast_keys: int = MAX_BROADCAST_KEYS,
+    max_broadcast_keys: int | None = None,
 ) -> DataFrame:
     """One row per document: ``doc_id``, ``text_hash``, ``n_words``, ``n_hit``, ``item_ids`` and ``spans``.
 
@@ -39,43 +40,61 @@ def find_contamination(
     occurs word for word. ``spans`` gives the ``start`` and ``length`` in words of each occurrence, ``n_hit`` counts
     the words in any, and ``item_ids`` lists the items as sorted strings.
 
-    A null text has no words. An item without an id causes hits but is not listed. Rows that are equal in id, null
-    or not, and in text are reported once.
+    A null text has no words, and one of any length is read whole. An item without an id causes hits but is not
+    listed. Rows that are equal in id, null or not, and in text are reported once. ``max_broadcast_keys`` changes the
+    plan, not the result.
     """
+    windows = materialize(_windows(benchmark, window_words))
+    documents, hits = _occurrences(docs, windows, window_words, percent, max_broadcast_keys)
+    # A window that many items share brings them along as one list, which a document keeps once.
+    items = windows.groupBy("passage").agg(F.sort_array(F.collect_set("item_id")).alias("item_ids"))
+    found = (
+        lookup_join(materialize(hits), items, "passage")
+        .unionByName(documents, allowMissingColumns=True)
+        .groupBy(*documents.columns)
+        .agg(F.flatten(F.collect_set("item_ids")).alias("item_ids"), F.sort_array(F.collect_set("span")).alias("spans"))
+    )
+    covered = F.flatten(F.transform("spans", lambda span: F.sequence(span.start, span.start + span.length - 1)))
+    n_hit = F.size(F.array_distinct(covered)).cast("long").alias("n_hit")
+    item_ids = F.sort_array(F.array_distinct("item_ids")).alias("item_ids")
+    return found.select(*documents.columns, n_hit, item_ids, "spans")
+
+
+def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window_words: int = 10, percent: int = 100) -> DataFrame:
+    """The rows, unchanged, in whose whole text no window of the benchmark occurs.
+
+    Ids and texts may be null, and repeated rows all stay or all go.
+    """
+    _, hits = _occurrences(docs, _windows(benchmark, window_words), window_words, percent)
+    return match_keys(docs, hits, {"doc_id": docs["doc_id"], "text_hash": F.xxhash64(docs["text"])}, "anti")
+
+
+def _occurrences(
+    docs: DataFrame, windows: DataFrame, window_words: int, percent: int, max_broadcast_keys: int | None = None
+) -> tuple[DataFrame, DataFrame]:
+    """Every document with its ``n_words``, and the ``span`` of every occurrence of a distinct window."""
     if window_words < 1 or not 0 < percent <= 100:
         raise ValueError("a window needs a word, and percent must lie between 1 and 100")
-    shingles = materialize(_window_shingles(benchmark, window_words, percent))
+    shingles = materialize(_window_shingles(windows, percent))
     widths = sorted(row.width for row in shingles.select("width").distinct().collect())
     places = _places(docs, widths or [SHINGLE_WORDS])
 
-    counts = _mark(places, shingles, max_broadcast_keys).where("marked").groupBy("shingle").count()
-    prefixes = materialize(_prefixes(shingles, counts))
+    def marked_places(wanted: DataFrame) -> DataFrame:
+        return KeySet(wanted.select("shingle"), max_broadcast_keys).mark_suspects(places, "marked")
+
+    prefixes = materialize(_prefixes(shingles, marked_places(shingles).where("marked").groupBy("shingle").count()))
 
     # Each document's first place stays as well, which saves a pass for counting the words of clean documents.
     reach = F.greatest(F.col("place") - window_words + 1, F.lit(0))
     context = F.when(F.col("marked"), F.slice("words", reach + 1, 2 * window_words - 1))
     candidates = materialize(
-        _mark(places, prefixes, max_broadcast_keys)
+        marked_places(prefixes)
         .where("marked or coalesce(place, 0) = 0")
         .withColumns({"n_words": F.size("words").cast("long"), "context_start": reach, "context": context})
         .drop("words")
     )
-    hits = _verify(salted_join(candidates.where("marked"), prefixes, "shingle"))
     documents = candidates.where("coalesce(place, 0) = 0").select("doc_id", "text_hash", "n_words")
-    found = (
-        hits.unionByName(documents, allowMissingColumns=True)
-        .groupBy(*documents.columns)
-        .agg(*(F.sort_array(F.collect_set(name)).alias(f"{name}s") for name in ("item_id", "span")))
-    )
-    covered = F.flatten(F.transform("spans", lambda span: F.sequence(span.start, span.start + span.length - 1)))
-    n_hit = F.size(F.array_distinct(covered)).cast("long").alias("n_hit")
-    return found.select(*documents.columns, n_hit, "item_ids", "spans")
-
-
-def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window_words: int = 10, percent: int = 100) -> DataFrame:
-    """The rows, unchanged, in whose text no window of the benchmark occurs. Ids and texts may be null."""
-    contaminated = find_contamination(docs, benchmark, window_words, percent).where("n_hit > 0")
-    return match_keys(docs, contaminated, {"doc_id": docs["doc_id"], "text_hash": F.xxhash64(docs["text"])}, "anti")
+    return documents, _verify(salted_join(candidates.where("marked"), prefixes, "shingle"))
 
 
 def _words() -> Column:
@@ -89,14 +108,20 @@ def _shingle(words: str, place: str) -> Column:
     return F.xxhash64("width", *parts).alias("shingle")
 
 
-def _window_shingles(benchmark: DataFrame, window_words: int, percent: int) -> DataFrame:
-    """One row per shingle of each item's distinct windows, with how many of them an occurrence has ``needed``."""
+def _windows(benchmark: DataFrame, window_words: int) -> DataFrame:
+    """Each ``item_id`` with each of its windows, as a ``passage`` of words and spaces."""
     items = benchmark.select(F.col("item_id").cast("string"), _words()).where("size(words) > 0")
     starts = F.sequence(F.lit(1), F.greatest(F.size("words") - window_words + 1, F.lit(1)))
-    windows = F.transform(starts, lambda start: F.slice("words", start, window_words))
+    passages = F.transform(starts, lambda start: F.array_join(F.slice("words", start, window_words), " "))
+    return items.select("item_id", F.explode(passages).alias("passage"))
+
+
+def _window_shingles(windows: DataFrame, percent: int) -> DataFrame:
+    """One row per shingle of each distinct window, with how many of them an occurrence has ``needed``."""
     return (
-        items.select("item_id", F.explode(windows).alias("window"))
+        windows.select("passage")
         .distinct()
+        .withColumn("window", F.split("passage", " "))
         .withColumn("width", F.least(F.size("window"), F.lit(SHINGLE_WORDS)))
         .withColumn("shingles", F.size("window") - F.col("width") + 1)
         .withColumn("needed", F.ceil(F.col("shingles") * percent / 100))
@@ -116,17 +141,9 @@ def _places(docs: DataFrame, widths: Sequence[int]) -> DataFrame:
     )
 
 
-def _mark(places: DataFrame, wanted: DataFrame, max_keys: int) -> DataFrame:
-    """Add ``marked``, true where the shingle is wanted. Too many for one broadcast take one pass per block."""
-    keys, measured = materialize_measured(wanted.select("shingle", F.lit(True).alias("marked")).distinct())
-    count = max(math.ceil(measured["rows"] / max_keys), 1)
-    blocks = (keys.where(F.pmod("shingle", F.lit(count)) == block) for block in range(count))
-    return reduce(DataFrame.union, (places.join(F.broadcast(block), "shingle", "left") for block in blocks))
-
-
 def _prefixes(shingles: DataFrame, counts: DataFrame) -> DataFrame:
     """The rarest shingles of each window, one more than an occurrence may lack."""
-    rarity = Window.partitionBy("item_id", "window").orderBy(F.asc_nulls_first("count"), "shingle", "offset")
+    rarity = Window.partitionBy("passage").orderBy(F.asc_nulls_first("count"), "shingle", "offset")
     ranked = salted_join(shingles, counts, "shingle", "left").withColumn("rank", F.row_number().over(rarity))
     return ranked.where("rank <= shingles - needed + 1 and count > 0").drop("rank", "count")
 
@@ -142,4 +159,4 @@ def _verify(pairs: DataFrame) -> DataFrame:
     )
     span = F.struct(start.alias("start"), length.alias("length")).alias("span")
     verified = aligned.where(fits & (F.size(contained) >= F.col("needed")))
-    return verified.select("doc_id", "text_hash", "n_words", "item_id", span)
+    return verified.select("doc_id", "text_hash", "n_words", "passage", span)
