@@ -2,10 +2,11 @@
 
 1. Texts with equal shingle sets are collapsed, so a million copies cost as much as one.
 2. The others are put into one bucket per band. Buckets with the same members count once.
-3. In a crowded bucket all members are first tested against one leader. That joins a large group of near copies
+3. In a crowded bucket all members are first tested against the shortest. That joins a large group of near copies
    in linear time, and its members are never compared with each other again.
-4. Where a crowd remains, as around a passage that many texts quote, members are dropped that provably share
-   too few shingles with all other components together.
+4. Where a crowd remains, as among the pages of one template, its shingles are counted. Two members that share a
+   rare one meet in a small bucket of their own. Any others overlap in common shingles only, and how many of those
+   each has rules out most members and pairs, exactly.
 5. What is left is cut into tiles of bounded size. A task compares a tile's signatures, texts are fetched
    only for the members that pass, and only links that join two components are emitted.
 """
@@ -13,13 +14,14 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from threadmill.llm.components import large_star, star_components
-from threadmill.llm.corpus import MAX_BROADCAST_KEYS
+from threadmill.llm.corpus import KeySet
 from threadmill.llm.minhash import MinHash
 from threadmill.llm.shingles import shingle_set
 from threadmill.llm.tasks import map_groups, map_texts
@@ -29,6 +31,10 @@ from threadmill.runtime.workspace import materialize, materialize_measured
 
 TILE_MEMBERS = 512
 
+# A bucket of more members is crowded, and a shingle that no more members of all crowds have is rare.
+_CROWD_MEMBERS = 128
+_RARE_HOLDERS = 32
+
 # A longer text counts as several members of a tile, which bounds a tile's memory as well as its rows.
 _SHINGLES_PER_MEMBER = 4096
 
@@ -55,10 +61,12 @@ def cluster_texts(texts: DataFrame, minhash: MinHash, tile_members: int = TILE_M
 
 
 def _components(sets: DataFrame, texts: DataFrame, minhash: MinHash, tile_members: int) -> DataFrame:
-    crowded = F.col("bucket_rows") > tile_members
+    crowd_members = min(tile_members, _CROWD_MEMBERS)
+    crowded = F.col("bucket_rows") > crowd_members
     members, measured = materialize_measured(_colliding(sets, minhash), crowded=F.count_if(crowded))
-    ids = F.broadcast(members.select("id")) if measured["rows"] <= MAX_BROADCAST_KEYS else members.select("id")
-    texts, signatures = materialize(texts.join(ids, "id", "semi").distinct()), sets.join(ids, "id", "semi")
+    ids = KeySet(members.select("id"))
+    texts, signatures = (ids.match(rows, {"id": rows["id"]}, "semi") for rows in (texts, sets))
+    texts, members = materialize(texts.distinct()), members.withColumn("loose", F.lit(False))
 
     def links(tiles: DataFrame) -> DataFrame:
         signed = tiles.join(signatures, ["id", "size"]).select(*tiles.columns, "signature")
@@ -72,7 +80,7 @@ def _components(sets: DataFrame, texts: DataFrame, minhash: MinHash, tile_member
         return star_components(links(_tiles(members.withColumn("component", F.col("id")), tile_members)))
     led = materialize(links(_leader_tiles(members.where(crowded), tile_members)))
     leaders = large_star(led.groupBy("a").agg(F.min("b")).toDF("node", "parent")).toDF("node", "component")
-    members = _without_loners(materialize(_relabel(members, leaders)), texts, minhash, tile_members)
+    members = _thin_crowds(materialize(_relabel(members, leaders)), texts, minhash, crowd_members)
     return star_components(links(_tiles(members, tile_members)).union(led))
 
 
@@ -84,14 +92,14 @@ def _colliding(sets: DataFrame, minhash: MinHash) -> DataFrame:
         placed.groupBy("bucket")
         .agg(
             F.count("*").alias("bucket_rows"),
-            F.min("id").alias("leader"),
+            F.min("id").alias("first"),
             F.bit_xor(F.xxhash64("id")).alias("membership"),
             F.min("band").alias("band"),
         )
         .where("bucket_rows > 1")
-        .groupBy("bucket_rows", "leader", "membership")
+        .groupBy("bucket_rows", "first", "membership")
         .agg(F.min_by("bucket", "band").alias("bucket"), F.min("band").alias("band"))
-        .drop("membership")
+        .drop("first", "membership")
     )
     return lookup_join(placed.drop("band"), buckets, "bucket")
 
@@ -106,28 +114,41 @@ def _load() -> Column:
 
 
 def _open_buckets(members: DataFrame) -> DataFrame:
-    """For each bucket of several components: its ``main`` one, its ``load``, and the part outside the main one."""
-    parts = members.groupBy("bucket", "component").agg(F.sum(_load()).alias("load"))
-    return (
-        parts.groupBy("bucket")
+    """The buckets that may still hold a link, with their ``load`` and the part of it that has to probe.
+
+    Members of one component need not meet, and neither need ``loose`` ones. The largest such set stays passive:
+    the ``main`` component, or the loose members if that is null.
+    """
+    loads = F.sum(_load()).alias("load"), F.sum(_load() * F.col("loose").cast("int")).alias("loose_load")
+    totals = (
+        members.groupBy("bucket", "component")
+        .agg(*loads, F.bool_and("loose").alias("all_loose"))
+        .groupBy("bucket")
         .agg(
-            F.max(F.struct("load", "component"))["component"].alias("main"),
-            F.sum("load").alias("load"),
-            (F.sum("load") - F.max("load")).alias("outside_load"),
+            F.max(F.struct("load", "component")).alias("largest"),
+            *(F.sum(name).alias(name) for name in ("load", "loose_load")),
+            F.expr("count(*) > 1 and not bool_and(all_loose) as is_open"),
         )
-        .where("outside_load > 0")
+    )
+    return totals.where("is_open").selectExpr(
+        "bucket",
+        "if(largest.load >= loose_load, largest.component, null) as main",
+        "load",
+        "load - greatest(largest.load, loose_load) as outside_load",
     )
 
 
 def _tiles(members: DataFrame, tile_members: int) -> DataFrame:
-    """Tiles in which every member outside its bucket's main component meets all others."""
+    """Tiles in which every member outside its bucket's passive set meets all others."""
     loaded = salted_join(members, _open_buckets(members), "bucket")
-    return _deal(loaded.withColumn("outside", F.col("component") != F.col("main")), tile_members)
+    return _deal(loaded.withColumn("outside", F.expr("coalesce(component <> main, not loose)")), tile_members)
 
 
 def _leader_tiles(crowded: DataFrame, tile_members: int) -> DataFrame:
-    """Tiles in which each leader meets the members of all its buckets."""
-    followers = crowded.selectExpr("leader as bucket", "id", "size").distinct()
+    """Tiles in which each leader meets the members of all its buckets. The shortest has the least of its own."""
+    leaders = crowded.groupBy("bucket").agg(F.min(F.struct("size", "id"))["id"].alias("leader"))
+    followers = salted_join(crowded, leaders, "bucket").selectExpr("leader as bucket", "id", "size")
+    followers = materialize(followers.distinct())
     loads = followers.groupBy("bucket").agg(F.sum(_load()).alias("load"), F.lit(1).alias("outside_load"))
     roles = "cast(null as int) as band", "id as component", "id = bucket as outside"
     return _deal(salted_join(followers, loads, "bucket").selectExpr("*", *roles), tile_members)
@@ -146,21 +167,51 @@ def _deal(members: DataFrame, tile_members: int) -> DataFrame:
     )
 
 
-def _without_loners(members: DataFrame, texts: DataFrame, minhash: MinHash, tile_members: int) -> DataFrame:
-    """Thin out the buckets that are still crowded. A link needs ``percent`` of a set to occur in another component."""
-    crowds = _open_buckets(members).where(F.col("outside_load") > tile_members)
-    if not crowds.count():
+def _thin_crowds(members: DataFrame, texts: DataFrame, minhash: MinHash, crowd_members: int) -> DataFrame:
+    """Keep in the crowded buckets only what common shingles can link, and add buckets for the rare ones.
+
+    A text that can share ``overlap`` shingles links with none that is longer than its *reach*. It is ``loose`` if
+    that is less than its own size, and two loose texts never link, as each would have to be the shorter.
+    """
+    crowds, found = materialize_measured(_open_buckets(members).where(F.col("outside_load") > crowd_members))
+    if not found["rows"]:
         return members
 
+    def reach(overlap: str) -> Column:
+        return F.expr(f"{100 + minhash.percent} * {overlap} div {minhash.percent} - size")
+
+    def hopeful(rows: DataFrame, overlap: str) -> DataFrame:
+        enough = rows.where(100 * F.col(overlap) >= minhash.percent * F.col("size"))
+        return enough.withColumn("loose", reach(overlap) < F.col("size"))
+
+    marked = lookup_join(members, crowds.selectExpr("bucket", "true as in_crowd"), "bucket", "left")
+    crowded = marked.where("in_crowd")
+    overlaps = materialize(_overlaps(crowded, texts, minhash.width, min(crowd_members, _RARE_HOLDERS)))
+    staying = materialize(hopeful(crowded.join(overlaps.select("id", "size", "common"), ["id", "size"]), "common"))
+    shortest = staying.groupBy("bucket").agg(F.min("size").alias("shortest"))
+    staying = salted_join(staying, shortest, "bucket").where(reach("common") >= F.col("shortest"))
+    added = hopeful(overlaps, "shared").withColumns({"bucket": F.explode("rare"), "band": F.lit(None).cast("int")})
+    parts = marked.where("in_crowd is null"), staying, added
+    columns = "bucket", "band", "id", "component", "size", "loose"
+    return materialize(reduce(DataFrame.union, (rows.select(*columns) for rows in parts)))
+
+
+def _overlaps(members: DataFrame, texts: DataFrame, width: int, rare_holders: int) -> DataFrame:
+    """How many shingles each member has ``shared`` with other components, and how many of those are ``common``.
+
+    ``rare`` names a bucket for each other one. Shingles with the same holders name the same bucket.
+    """
+
     def list_shingles(part: list[bytes]) -> Iterator[tuple[int, np.ndarray]]:
-        return ((len(found), found.view(np.int64)) for found in (shingle_set(text, minhash.width) for text in part))
+        return ((len(found), found.view(np.int64)) for found in (shingle_set(text, width) for text in part))
 
-    marked = salted_join(members, crowds.selectExpr("bucket", "true as in_crowd"), "bucket", "left")
-    suspects = marked.where("in_crowd").select("id", "component").distinct().join(texts, "id")
+    suspects = members.select("id", "component").distinct().join(texts, "id")
     sets = materialize(map_texts(suspects, list_shingles, "size long, shingles array<long>"))
     uses = sets.select(F.explode("shingles").alias("shingle"), "id", "size", "component")
-    spread = uses.groupBy("shingle").agg((F.min("component") < F.max("component")).alias("spread")).where("spread")
-    shared = salted_join(uses, spread, "shingle").groupBy("id", "size").count()
-    hopeful = shared.where(100 * F.col("count") >= minhash.percent * F.col("size"))
-    judged = marked.join(hopeful.selectExpr("id", "size", "true as hopeful"), ["id", "size"], "left")
-    return materialize(judged.where("in_crowd is null or hopeful").select(*members.columns))
+    shingles = uses.groupBy("shingle").agg(
+        (F.min("component") < F.max("component")).alias("spread"),
+        F.when(F.count("*") <= rare_holders, F.bit_xor(F.xxhash64("id"))).alias("holders"),
+    )
+    tallies = "count(*) as shared", "count_if(holders is null) as common", "collect_set(holders) as rare"
+    shared = lookup_join(uses, shingles.where("spread").drop("spread"), "shingle")
+    return shared.groupBy("id", "component", "size").agg(*map(F.expr, tallies))

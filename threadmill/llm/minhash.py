@@ -18,6 +18,9 @@ from threadmill.llm.shingles import MAX_WIDTH, shingle_set
 _MINIMUM = np.dtype("<u2")
 _SHINGLES_AT_ONCE = 512
 
+# With more partners for each member, counting a tile's shingles costs less than the tests that it saves.
+_BUSY_PARTNERS = 2
+
 
 class MinHash:
     """Links texts whose sets of ``width``-word shingles have a Jaccard similarity of at least ``percent``.
@@ -92,17 +95,31 @@ class MinHash:
                 component = parents[component]
             return component
 
-        for _, _, member, component, _, text in tile:
-            sets[member].append((component, shingle_set(text, self.width)))
-        for _, _, member, _, partners, _ in tile:
+        _, _, members, components, partner_lists, texts = zip(*tile)
+        shingles = [shingle_set(text, self.width) for text in texts]
+        is_busy = sum(map(len, partner_lists)) > _BUSY_PARTNERS * len(tile)
+        most_overlaps = _shared_counts(shingles) if is_busy else map(len, shingles)
+        for member, *described in zip(members, components, shingles, most_overlaps):
+            sets[member].append(described)
+        for member, partners in zip(members, partner_lists):
             pairs = ((one, other) for partner in partners for one in sets[member] for other in sets[partner])
-            for (component, shingles), (other_component, other_shingles) in pairs:
-                low, high = sorted((root(component), root(other_component)))
-                if low != high and self.similar(shingles, other_shingles):
-                    parents[high] = low
+            for (component, one, most), (other_component, other, other_most) in pairs:
+                if self._suffices(min(most, other_most), len(one) + len(other)):
+                    low, high = sorted((root(component), root(other_component)))
+                    if low != high and self.similar(one, other):
+                        parents[high] = low
         return ((component, root(component)) for component in parents)
 
     def similar(self, one: np.ndarray, other: np.ndarray) -> bool:
         """The exact test, on two sorted sets that are not empty."""
         shared = np.count_nonzero(other.take(other.searchsorted(one), mode="clip") == one)
-        return 100 * shared >= self.percent * (len(one) + len(other) - shared)
+        return self._suffices(shared, len(one) + len(other))
+
+    def _suffices(self, shared: int, both_sizes: int) -> bool:
+        return 100 * shared >= self.percent * (both_sizes - shared)
+
+
+def _shared_counts(sets: list[np.ndarray]) -> list[int]:
+    """How many of each set's shingles any other set has too, which bounds its overlap with each of them."""
+    _, numbers, holders = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    return np.add.reduceat(holders[numbers] > 1, np.cumsum([0, *map(len, sets[:-1])])).tolist()

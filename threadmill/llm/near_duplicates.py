@@ -20,6 +20,7 @@ def group_near_duplicates(
     with A-Z in lower case and words split at ASCII white space. A component is named after its smallest id,
     and that document is kept. A text that is null or has no word is linked with nothing. So is a row without an
     id, which is kept and has a null component. Rows that share an id are one document and share a component.
+    A text of any length is compared whole.
     """
     clustered = cluster_texts(id_and_text(docs).toDF("id", "text"), minhash or MinHash(), tile_members)
     return clustered.selectExpr(
@@ -28,7 +29,11 @@ def group_near_duplicates(
 
 
 def drop_near_duplicates(docs: DataFrame, minhash: MinHash | None = None) -> DataFrame:
-    """The rows, unchanged, of the documents that are kept. Of rows that share an id, one with the least text stays."""
+    """The rows, unchanged, of the documents that are kept.
+
+    Of rows that share an id, the one with the least text stays, and among equal texts the least by its other columns,
+    compared as text.
+    """
     groups = group_near_duplicates(docs, minhash).where("doc_id is not null")
     affected, measured = materialize_measured(
         groups.groupBy("doc_id").agg(F.max("kept").alias("kept"), F.count("*").alias("n")).where("not kept or n > 1"),
@@ -39,5 +44,5 @@ def drop_near_duplicates(docs: DataFrame, minhash: MinHash | None = None) -> Dat
     if not measured["repeated"]:
         return single
     repeated = match_keys(docs, affected.where("kept"), on, "semi")
-    least = F.min_by(F.struct("*"), F.struct("text")).alias("row")
+    least = F.min_by(F.struct("*"), F.struct("text", F.struct("*").cast("string"))).alias("row")
     return single.union(repeated.groupBy("doc_id").agg(least).select("row.*"))
