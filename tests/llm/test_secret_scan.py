@@ -6,6 +6,7 @@ import json
 import random
 import re
 import textwrap
+import time
 
 import pytest
 from hypothesis import given
@@ -65,7 +66,11 @@ LOOKALIKES = {
     "random": b"\x30\x82\x01\x00" + noise(256),
     "check numbers differ": SSH_HEAD + ssh(b"sameelse" + ssh(b"ssh-ed25519", noise(61))),
 }
+# How the lines of a PEM file are joined in source code, comments, replies and JSON.
+JOINTS = ['\\n"\n    "', "\\n' +\n\t'", '",\r\n  "', '\\n"\n  + "', "\n# ", "\n> > ", "\n * ", "\n// ", "\\\\n", "\\\n"]
 ENCODINGS = [
+    *(lambda data, joint=joint: pem(data).replace("\n", joint) for joint in JOINTS),
+    lambda data: json.dumps(pem(data))[1:-1].replace("/", "\\/"),
     pem,
     b64,
     lambda data: base64.urlsafe_b64encode(data).decode(),
@@ -89,6 +94,32 @@ def test_what_does_not_parse_as_a_private_key_is_not_reported(name):
     assert not any(confirmed(f"see {encode(LOOKALIKES[name])}.") for encode in ENCODINGS)
 
 
+@pytest.mark.parametrize("joint", ["\n", *JOINTS])
+def test_a_traditional_encrypted_key_needs_whole_cipher_blocks(joint):
+    def armored(size: int) -> str:
+        headers = f"-----\nProc-Type: 4,ENCRYPTED\nDEK-Info: AES-128-CBC,{'0A' * 16}\n\n"
+        return pem(noise(size)).replace("PRIVATE", "RSA PRIVATE").replace("-----\n", headers).replace("\n", joint)
+
+    for size in 592, 608, 624:
+        assert confirmed(f"key {(secret := armored(size))} end") == [("encrypted_key", 4, 4 + len(secret))]
+    assert confirmed(armored(600)) == confirmed(armored(608)[:-40]) == []
+
+
+def test_a_key_is_read_as_far_as_its_own_lengths_say():
+    huge = der(0x30, der(2, b"\0"), *(der(2, noise(20_000)) for _ in range(8)))
+    for encode in ENCODINGS:
+        assert confirmed(secret := encode(huge)) == [("rsa_key", 0, len(secret))]
+
+
+@pytest.mark.parametrize(
+    "head", [b"\x30\x82\xff\xff" + noise(44), RSA[:48], SSH_HEAD[:48], pem(RSA).encode()[:48]], ids=range(4)
+)
+def test_a_megabyte_of_look_alikes_is_not_read_again_and_again(head):
+    started = time.process_time()
+    assert confirmed(f"{b64(head)}\n" * 16_000) == []
+    assert time.process_time() - started < 2
+
+
 def test_a_token_needs_a_header_that_fits_its_signature():
     for good in token({"alg": "HS256", "typ": "JWT"}, 32), token({"alg": "RS256"}, 256):
         assert secret_spans(f"Bearer {good}.") == [("signed_token", 7, 7 + len(good))]

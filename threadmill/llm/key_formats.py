@@ -5,6 +5,7 @@ from __future__ import annotations
 import base64
 import json
 import re
+from typing import Protocol
 
 SSH_MAGIC = b"openssh-key-v1\0"
 
@@ -22,6 +23,10 @@ _KEY_OUTLINES = {
     "encrypted_key": re.compile(r"s\(s\(ds\(.*\)\)o\)"),
 }
 
+# Each of them is a sequence that starts with the version 0 or 1, or with the sequence that names its cipher.
+_LENGTH = rb"(?:[\0-\x7f]|\x81.|\x82..|\x83...|\x84....)"
+_KEY_HEAD = re.compile(rb"\x30%b(?:\x02\x01[\0\x01]|\x30%b\x06)" % (_LENGTH, _LENGTH), re.S)
+
 # The signature sizes in bytes that each signing algorithm of RFC 7518 and RFC 8037 can produce.
 _RSA_SIZES = range(128, 2049)
 _SIGNATURE_SIZES = {
@@ -31,16 +36,27 @@ _SIGNATURE_SIZES = {
 }
 
 
+class Bytes(Protocol):
+    """Bytes, or anything else that has a length and gives slices of bytes."""
+
+    def __len__(self) -> int: ...
+
+    def __getitem__(self, part: slice) -> bytes: ...
+
+
 def from_base64(digits: str) -> bytes:
     """Decode unpadded digits of either base64 alphabet. A last digit that completes no byte is ignored."""
     return base64.urlsafe_b64decode(digits[: len(digits) - (len(digits) % 4 == 1)] + "==")
 
 
-def private_key_at_start(data: bytes) -> tuple[str, int] | None:
+def private_key_at_start(data: Bytes) -> tuple[str, int] | None:
     """The kind and length of the private key that the bytes begin with. Public keys and certificates are none."""
     try:
-        if data.startswith(SSH_MAGIC):
+        head = data[0 : len(SSH_MAGIC)]
+        if head == SSH_MAGIC:
             return "openssh_key", _ssh_key_length(data)
+        if not _KEY_HEAD.match(head):
+            return None
         outline, length = _der_element(data, 0, len(data), _MAX_DEPTH)
     except ValueError:
         return None
@@ -55,11 +71,11 @@ def is_signed_token(header: str, signature: str) -> bool:
         return False
 
 
-def _der_element(data: bytes, at: int, limit: int, depth: int) -> tuple[str, int]:
+def _der_element(data: Bytes, at: int, limit: int, depth: int) -> tuple[str, int]:
     """The outline and end of one element. Its children must fill it exactly, at every level."""
     if at + 2 > limit or not depth:
         raise ValueError("no room for an element")
-    tag, length, at = data[at], data[at + 1], at + 2
+    (tag, length), at = data[at : at + 2], at + 2
     if length & 0x80:
         digits = length & 0x7F
         length, at = int.from_bytes(data[at : at + digits], "big"), at + digits
@@ -77,7 +93,7 @@ def _der_element(data: bytes, at: int, limit: int, depth: int) -> tuple[str, int
     return f"{letter}({''.join(children)})", end
 
 
-def _ssh_key_length(data: bytes) -> int:
+def _ssh_key_length(data: Bytes) -> int:
     cipher, at = _ssh_string(data, len(SSH_MAGIC))
     _, at = _ssh_string(data, at)
     _, at = _ssh_string(data, at)
@@ -92,7 +108,7 @@ def _ssh_key_length(data: bytes) -> int:
     return end
 
 
-def _ssh_string(data: bytes, at: int) -> tuple[bytes, int]:
+def _ssh_string(data: Bytes, at: int) -> tuple[bytes, int]:
     end = at + 4 + int.from_bytes(data[at : at + 4], "big")
     if end > len(data):
         raise ValueError("a string that overruns the key")

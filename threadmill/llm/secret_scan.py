@@ -9,7 +9,6 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
-from itertools import islice
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -17,11 +16,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from threadmill.llm.corpus import id_and_text
-from threadmill.llm.key_formats import from_base64, is_signed_token, private_key_at_start
+from threadmill.llm.key_formats import is_signed_token
+from threadmill.llm.key_text import private_key_spans
+from threadmill.llm.spans import SPANS, Span, replace_spans
 from threadmill.llm.tasks import map_texts
 
-Span = tuple[str, int, int]
-
 # Each kind's pattern, the group that must be long enough, and its least length.
 PATTERN_KINDS = {
     "assign": (
@@ -34,39 +33,24 @@ PATTERN_KINDS = {
 }
 
 # Every secret holds one of these. Arrow tests them in linear time, and Python then reads few texts.
-_HINT = r"(?i:password|passwd|secret|token|api_?key)|[A-Za-z0-9+/_-]{20}"
+_HINT = r"(?i:password|passwd|secret|token|api_?key)|[A-Za-z0-9+/_\\-]{20}"
 
 _TOKEN = re.compile(r"(?<![\w-])(e[wy][\w-]{18,})\.[\w-]*\.([\w-]+)", re.A)
 
-# The encoded first bytes of a DER sequence, an OpenSSH key and PEM armor, at the start of a long run of digits.
-_KEY_START = re.compile(
-    r"(?:(?<![A-Za-z0-9+/])|(?<=\\n)|(?<=0x))"
-    r"(?:(?P<hex>(?:30|6[Ff]70)[0-9A-Fa-f]{30})|(?:M[A-I]|b3Bl|LS0t)[\w+/-]{30})",
-    re.A,
-)
-_WRAPPED_DIGITS = re.compile(r"(?:[\w+/\s-]+|\\[nr])*", re.A)
-_DIGIT = re.compile(r"(?<!\\)[\w+/-]", re.A)
-_HEX_BYTES = re.compile(r"(?:[0-9A-Fa-f]{2})*")
-_OPENING = re.compile(r"-----BEGIN [A-Z ]{1,40}-----(?:\s|\\[nr])*\Z")
-_CLOSING = re.compile(r"={0,2}(?:(?:\s|\\[nr])*-----END [A-Z ]{1,40}-----)?")
-_ARMOR_CHARACTERS = 128
-
-# More than twice what the largest key in use, RSA with 16,384 bits, takes in any of the encodings.
-_MAX_KEY_CHARACTERS = 40_000
-
 
 def find_secrets(docs: DataFrame) -> DataFrame:
     """One row per input row: ``doc_id`` and ``spans``, an array of ``kind``, ``start`` and ``end``.
 
     Offsets count code points and the end is exclusive. Spans may overlap. They are ordered by start; at the
     same start the kinds of ``PATTERN_KINDS`` come first, in that order. A null or empty text has no spans.
+    Texts and keys of any length are read whole, and a repeated row is reported again.
     """
 
     def scan(texts: list[bytes]) -> Iterator[tuple[list[Span]]]:
         hinted = pc.match_substring_regex(pa.array(texts, pa.large_binary()), _HINT).to_pylist()
         return ((secret_spans(text.decode(errors="replace")) if hint else [],) for text, hint in zip(texts, hinted))
 
-    return map_texts(id_and_text(docs), scan, "spans array<struct<kind: string, start: long, end: long>>")
+    return map_texts(id_and_text(docs), scan, SPANS)
 
 
 def redact_secrets(docs: DataFrame, placeholder: str = "[REDACTED]") -> DataFrame:
@@ -91,39 +75,8 @@ def secret_spans(text: str) -> list[Span]:
         if len(match[group]) >= least
     ]
     tokens = [("signed_token", *match.span()) for match in _TOKEN.finditer(text) if is_signed_token(*match.groups())]
-    return sorted([*matched, *tokens, *_private_keys(text)], key=lambda span: span[1])
-
-
-def _private_keys(text: str) -> Iterator[Span]:
-    """Keys in hexadecimal or base64, on one line or many, with their PEM armor if they have any."""
-    at = 0
-    while candidate := _KEY_START.search(text, at):
-        start, at = candidate.span()
-        stretch = _WRAPPED_DIGITS.match(text, start, start + _MAX_KEY_CHARACTERS)[0]
-        digits = "".join(stretch.replace("\\n", "").replace("\\r", "").split())
-        if key := _decode_key(digits, bool(candidate["hex"])):
-            kind, used = key
-            last_digit = next(islice(_DIGIT.finditer(stretch), used - 1, None))
-            opening = _OPENING.search(text, max(start - _ARMOR_CHARACTERS, 0), start)
-            at = _CLOSING.match(text, start + last_digit.end()).end()
-            yield kind, opening.start() if opening else start, at
-
-
-def _decode_key(digits: str, is_hex: bool) -> tuple[str, int] | None:
-    """The kind of key that the digits begin with, and how many of them it takes by its own length fields."""
-    data = bytes.fromhex(_HEX_BYTES.match(digits)[0]) if is_hex else from_base64(digits)
-    if data.startswith(b"-----BEGIN "):
-        inner = next(_private_keys(data.decode("latin-1")), None)
-        key = inner and (inner[0], inner[2] + data.startswith(b"\n", inner[2]))
-    else:
-        key = private_key_at_start(data)
-    return key and (key[0], 2 * key[1] if is_hex else (4 * key[1] + 2) // 3)
+    return sorted([*matched, *tokens, *private_key_spans(text)], key=lambda span: span[1])
 
 
 def _redact(text: str, placeholder: str) -> str:
-    kept, at = [], 0
-    for _, start, end in secret_spans(text):
-        if start >= at:
-            kept.append(text[at:start])
-        at = max(at, end)
-    return placeholder.join([*kept, text[at:]])
+    return replace_spans(text, secret_spans(text), lambda kind: placeholder)
