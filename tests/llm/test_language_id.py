@@ -5,7 +5,7 @@ import pytest
 
 from tests.llm.support import ODD_ROWS, corpus, in_order, prose, table_rows
 from threadmill.llm.gru import PADDING, WINDOW_BYTES, ByteTagger, as_symbols
-from threadmill.llm.language_id import fit_language_identifier, identify_languages, keep_identified
+from threadmill.llm.language_id import LanguageIdentifier, fit_language_identifier, identify_languages, keep_identified
 from threadmill.llm.queries import document_languages
 
 
@@ -37,6 +37,27 @@ def test_backpropagation_agrees_with_finite_differences(tagger):
             assert (loss() - before) / 1e-7 == pytest.approx(slopes[place], abs=1e-5)
 
 
+def test_pooling_equals_the_recurrence_worked_out_byte_by_byte(tagger):
+    def states(direction: int, text: bytes) -> list[np.ndarray]:
+        found = [np.zeros(4)]
+        for byte in text:
+            driven = np.split(tagger.inputs[direction][:, byte], 3)
+            recalled = np.split(tagger.recurrent[direction] @ found[-1], 3)
+            update, reset = (np.clip(driven[gate] + recalled[gate], 0, 1) for gate in (0, 1))
+            found.append((1 - update) * found[-1] + update * np.tanh(driven[2] + reset * recalled[2]))
+        return found[1:]
+
+    text = "grüße, 😀 et cætera".encode()
+    pairs = zip(states(0, text), states(1, text[::-1])[::-1])
+    odds = np.exp([tagger.outputs[0] @ ahead + tagger.outputs[1] @ back + tagger.bias[:, 0] for ahead, back in pairs])
+    assert tagger.pool([text.upper(), b"x" * 99])[0] == pytest.approx((odds / odds.sum(axis=1)[:, None]).mean(axis=0))
+
+
+def test_a_tie_goes_to_the_first_language_by_name(tagger):
+    undecided = tagger._replace(outputs=0 * tagger.outputs, bias=0 * tagger.bias)
+    assert list(LanguageIdentifier(("de", "en", "fr"), undecided).predict([b"text"])) == [("de", pytest.approx(1 / 3))]
+
+
 def test_every_byte_counts_and_padding_does_not(tagger):
     head, tail = b"a" * WINDOW_BYTES, b"other bytes"
     together, alone = tagger.pool([head, tail, head + tail, b""]), tagger.pool([tail])

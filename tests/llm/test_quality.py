@@ -4,6 +4,7 @@ from collections import Counter
 import numpy as np
 
 from tests.llm.support import ODD_ROWS, corpus, in_order, prose, table_rows
+from threadmill.llm import quality
 from threadmill.llm.isolation_forest import IsolationForest
 from threadmill.llm.quality import UNCALIBRATED_THRESHOLD, judge_quality
 from threadmill.llm.queries import document_quality
@@ -58,6 +59,30 @@ def test_an_outlier_has_the_shortest_paths_and_equal_points_tie():
     assert np.allclose(IsolationForest.fit(np.ones((9, 3)), 5, 8, seed=0).scores(points), 0.5)
 
 
+def test_scores_equal_those_of_trees_that_are_walked_recursively():
+    points = np.random.default_rng(1).integers(4, size=(16, 3)).astype(float)
+    forest = IsolationForest.fit(points, 20, 16, seed=0)
+
+    def usual(count: int) -> float:
+        return 2 * sum(1 / n for n in range(1, count)) - 2 * (count - 1) / count
+
+    def path(tree: int, node: int, level: int, fellows: np.ndarray, point: np.ndarray) -> float:
+        if level == 4 or len(np.unique(fellows, axis=0)) == 1:
+            return level + usual(len(fellows))
+        feature, split = forest.features[tree, node], forest.splits[tree, node]
+        right = point[feature] > split
+        return path(tree, 2 * node + 1 + right, level + 1, fellows[(fellows[:, feature] > split) == right], point)
+
+    asked = np.vstack([points, [[9, -9, 1.5]]])
+    lengths = np.array([np.mean([path(tree, 0, 0, points, point) for tree in range(20)]) for point in asked])
+    assert np.allclose(forest.scores(asked), 2 ** (-lengths / usual(16)))
+
+
+def test_of_equally_good_thresholds_the_middle_one_is_taken(spark):
+    scored = spark.createDataFrame([(1, 0.25), (2, 0.75)], "doc_id long, anomaly_score double")
+    assert quality._calibrate(scored, labels(spark, [(1, 1), (2, 0)])) == 0.5
+
+
 def test_the_report_is_exact_and_agrees_with_labels_that_it_never_saw(spark, tables):
     report = document_quality(spark, tables).select(BASE).collect()
     assert in_order(report) == in_order(brute_force(d["doc_id"], d["text"]) for d in table_rows(tables, "documents"))

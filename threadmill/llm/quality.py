@@ -67,11 +67,13 @@ def judge_quality(
 
     The forest is fitted on at most ``trees * sample_size`` documents that pass the rules. Small samples keep a
     common kind of junk from looking normal. ``labels`` has ``doc_id`` and ``quality``, 1 for good and 0 for bad;
-    the threshold is the one that gets the fewest of all labelled, passing documents wrong. A document is kept if
-    it passes the rules and its score is not above the threshold.
+    the threshold is the one that gets the fewest of all labelled, passing documents wrong. Of several
+    such thresholds the middle one is taken, or the upper of two. A document is kept if it passes the rules and its
+    score is not above the threshold.
 
     Labels with a null are ignored, and of several for one id the lowest counts. Unless both good and bad
-    documents are labelled, the threshold is ``UNCALIBRATED_THRESHOLD``. A row without an id is judged as usual.
+    documents are labelled, the threshold is ``UNCALIBRATED_THRESHOLD``. A row without an id is judged as usual,
+    and so are a repeated row and a text of any length.
     """
     statistics, measured = materialize_measured(rule_statistics(docs), passing=F.count_if(~F.col("base_failed")))
     lots = statistics.where("not base_failed").select(

@@ -131,8 +131,9 @@ def count_tokens(docs: DataFrame, model_path: str) -> DataFrame:
 
     ``n_tokens`` is the length of the tokenizer's encoding, without start and end tokens. The other two describe
     the best-scoring segmentation, summed in double precision; for a unigram model both counts are the same.
-    A null or empty text has no tokens and the score 0. It is one pass without a shuffle. A model's user-defined
-    symbols are treated as ordinary pieces, so texts that hold one may count differently.
+    A null or empty text has no tokens and the score 0, and one of any length is counted whole. It is one pass without
+    a shuffle. A model's user-defined symbols are treated as ordinary pieces, so texts that hold one may count
+    differently.
     """
     model = SentencePieceProcessor(model_file=model_path)
     ids = range(model.get_piece_size())
