@@ -1,8 +1,9 @@
 """From raw documents to packed training sequences, in five stages.
 
 Each stage is a function of ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of the corpus tables. All but
-the last return the columns that they were given, whatever their names, and an empty table stays empty. Each
-result is written as Parquet to the shared checkpoint folder and read back, so a lost executor repeats no stage.
+the last return the columns that they were given, whatever their names, and an empty table stays empty. Every stage
+reads whole texts, however long. Each result is written as Parquet to the shared checkpoint folder and read back, so
+a lost executor repeats no stage.
 
 ``python corpus_pipeline.py build TABLES OUTPUT`` runs it from the command line.
 """
@@ -35,9 +36,14 @@ def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     """Learn the languages from ``lang``, and drop the documents that are not mainly in one of them.
 
     A text that is null or has no letter goes. A document with a null ``lang`` is judged by its text like any
-    other. If no document has a language, none can be told and all go.
+    other, and so is each of several equal rows. If there are texts to judge but none of them has a language to learn
+    from, all would go; that is a ``ValueError``.
     """
-    return keep_identified(docs, fit_language_identifier(docs))
+    labelled = docs if "lang" in docs.columns else docs.withColumn("lang", F.lit(None))
+    identifier = fit_language_identifier(labelled)
+    if not identifier.languages and not docs.where(F.col("text").rlike(r"\p{L}")).isEmpty():
+        raise ValueError("no document with a letter has a lang, so no language can be learned")
+    return keep_identified(docs, identifier)
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -46,7 +52,10 @@ def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop every row whose text holds ten consecutive words of a benchmark item. Null and empty texts stay."""
+    """Drop every row whose text holds ten consecutive words of a benchmark item.
+
+    Null and empty texts stay, and repeated rows all stay or all go.
+    """
     return drop_contaminated(docs, read_corpus_table(spark, sf_dir, "benchmark"))
 
 
@@ -59,7 +68,10 @@ def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row per piece of a 2,048-token sequence, with its ids and their checksum. A null text is the end id."""
+    """One row per piece of a 2,048-token sequence, with its ids and their checksum.
+
+    A null or empty text is the end id alone, a long one is cut into pieces, and a repeated row is packed again.
+    """
     # The earlier stages have grown the executors' heaps, which leaves the Python workers little room.
     pieces = pack_documents(docs, vocabulary_path(PACKING_VOCABULARY), slice_bytes=SLICE_BYTES)
     return pieces.withColumn("ids_crc32", F.crc32("ids"))
