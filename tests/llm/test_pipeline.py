@@ -1,11 +1,13 @@
 from functools import partial
 
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
 from tests.llm.support import ODD_ROWS, corpus, edited, in_order, prose
 from tests.support import write_parquet
+from threadmill.llm.corpus import KeySet
 from threadmill.llm.queries import PACKING_VOCABULARY
 from threadmill.llm.tokenizing import pack_ids, vocabulary_path
 from threadmill.runtime.workspace import distill
@@ -26,7 +28,9 @@ def folder(tmp_path) -> str:
     return str(tmp_path)
 
 
-def test_each_stage_acts_on_what_the_one_before_kept(spark, folder):
+@pytest.mark.parametrize("max_broadcast_keys", [1_000_000, 0])
+def test_each_stage_acts_on_what_the_one_before_kept(spark, folder, monkeypatch, max_broadcast_keys):
+    monkeypatch.setattr("threadmill.llm.corpus.MAX_BROADCAST_KEYS", max_broadcast_keys)
     docs = corpus(spark, [(doc_id, text, None if doc_id == 5 else "xx") for doc_id, text in PLANTED + ODD_ROWS])
     docs = docs.selectExpr("*", "bigint(length(text)) as n_chars")
     columns, results = docs.dtypes, []
@@ -58,6 +62,25 @@ def test_a_later_stage_keeps_rows_that_hold_nothing(spark, folder, name):
     assert in_order(result.select("doc_id").collect()) == [(1,), (2,), (None,)]
 
 
+def test_a_corpus_without_languages_is_refused_rather_than_emptied(spark, folder):
+    for docs in corpus(spark, PLANTED), corpus(spark, PLANTED).drop("lang"):
+        with pytest.raises(ValueError, match="no language can be learned"):
+            corpus_pipeline.identify_language(spark, docs, folder)
+    assert corpus_pipeline.identify_language(spark, corpus(spark, [(1, None), (2, "3")]), folder).isEmpty()
+
+
+@pytest.mark.parametrize("how", ["semi", "anti"])
+def test_rows_that_the_screen_rules_out_are_not_shuffled(spark, as_if_large, monkeypatch, how):
+    rows = corpus(spark, [(None, "text"), *((n, "text") for n in range(5_000))]).withColumn("_suspect", F.lit(1))
+    keys = KeySet(spark.range(-1, 100).selectExpr("int(nullif(id, -1)) as key"), max_broadcast_keys=0)
+    joined, join = {}, type(rows).join
+    monkeypatch.setattr(type(rows), "join", lambda left, *rest: join(joined.setdefault(rest[-1], left), *rest))
+    picked = keys.match(rows, {"key": rows["doc_id"]}, how)
+    expected = {None, *range(100)} if how == "semi" else set(range(100, 5_000))
+    assert picked.columns == rows.columns and in_order(picked.select("doc_id").collect()) == in_order(zip(expected))
+    assert joined[how].count() < 250
+
+
 def test_an_empty_corpus_gives_no_pieces(spark, folder):
     corpus(spark, []).write.parquet(f"{folder}/documents.parquet")
     assert corpus_pipeline.run(spark, folder).select("sequence_id", "ids").collect() == []
