@@ -3,10 +3,12 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tests.llm.support import ODD_ROWS, corpus, in_order, table_rows
-from threadmill.llm.language_model import END, fit_language_model, score_documents
+from threadmill.llm import language_model
+from threadmill.llm.language_model import END, Lexicon, fit_language_model, score_documents
 from threadmill.llm.log_bilinear import LogBilinear
 from threadmill.llm.queries import document_likelihoods
 
@@ -82,6 +84,52 @@ def test_word_order_is_learned_among_less_common_words_that_begin_alike(spark):
     assert usual.score > reversed_order.score + 10
 
 
+def zipf_rows(count: int) -> list[tuple]:
+    draws = np.random.default_rng(0).zipf(1.5, (count, 150))
+    return [(number, " ".join(f"w{rank} x{rank % 7}" for rank in ranks)) for number, ranks in enumerate(draws)]
+
+
+def test_neither_the_splits_nor_the_sent_words_change_a_score(spark):
+    rows = [*zipf_rows(150), *ODD_ROWS]
+
+    def scores(partitions: int, max_sent_words: int) -> list[tuple]:
+        docs = corpus(spark, rows[:: (-1) ** partitions], partitions)
+        model = fit_language_model(docs, 100, 8, max_sent_words=max_sent_words, lane_tokens=16_000)
+        assert len(model.lexicon.own_words) == 100
+        return in_order(score_documents(corpus(spark, rows), model).select("doc_id", "score").collect())
+
+    expected = [(doc_id, pytest.approx(score, rel=1e-6)) for doc_id, score in scores(1, 250_000)]
+    assert scores(4, 10) == expected and scores(32, 250_000) == expected
+
+
+def test_every_token_is_trained_on_once_in_its_context(spark):
+    rows = [*ODD_ROWS, (1, "a b c " * 1_500)]
+    lexicon = Lexicon({b"a": 3, b"b": 2}, own_symbols=3, classes=5)
+    chunks = language_model._chunks(corpus(spark, rows).select("doc_id", "text"), lexicon, 0).toArrow()
+    found = np.hstack(list(language_model._gram_runs(chunks.to_batches(), 5_000)))
+    symbols = [[0, 0, *lexicon.read(pa.array([text], pa.string()))[1]] for _, text in rows]
+    assert Counter(zip(*found)) == Counter(gram for text in symbols for gram in zip(text, text[1:], text[2:]))
+    assert [len(stage) for stage in language_model._stages(30)] == [1, 4, 16, 9]
+
+
+def test_the_score_equals_a_softmax_worked_out_token_by_token(spark):
+    rows, text = zipf_rows(20), f"W1 x1 unseen w9 {'y' * 99} x2 w1"
+    model = fit_language_model(corpus(spark, rows), own_symbols=6, classes=3)
+    contexts, targets, places, biases = model.network.parts(model.network.weights.astype(float))
+    counts, own = Counter(token for _, known in rows for token in tokens(known)), model.lexicon.own_words
+
+    def symbol(word: bytes) -> int:
+        return own.index(word) if word in own else len(own) + zlib.crc32(word[:3]) % 3
+
+    expected, before = 0.0, [0, 0]
+    for word in tokens(text):
+        odds = model.network.frequencies * np.exp(targets @ (contexts[before[-2:]] * places).sum(axis=0) + biases)
+        in_class = 1 + sum(count + 1 for other, count in counts.items() if symbol(other) == symbol(word))
+        expected += math.log10(odds[symbol(word)] / odds.sum() * (word in own or (counts[word] + 1) / in_class))
+        before.append(symbol(word))
+    assert score_documents(corpus(spark, [(1, text)]), model).first().score == pytest.approx(expected, rel=1e-5)
+
+
 def test_no_training_rows_and_no_rows(spark):
     model = fit_language_model(corpus(spark, []), own_symbols=8, classes=8)
     assert score_documents(corpus(spark, []), model).collect() == []

@@ -7,6 +7,11 @@ one more share stands for all unseen words. So probabilities sum to one over a v
 
 The counts stay a table. Those of the most frequent words travel to the tasks and the others are joined, so
 the join sees few of the tokens and none of the hot ones.
+
+For training, texts are cut into chunks of symbols, and a hash deals the chunks to *lanes* of about equal size. Each
+lane is one task's run of gradient steps. The lanes of a stage go on from the same weights and are then averaged.
+Stages widen, so the early steps, which matter most, follow one another, and a larger corpus adds further stages.
+Nothing in this depends on how the input is split or ordered.
 """
 
 from __future__ import annotations
@@ -16,29 +21,33 @@ import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import TaskContext
+import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from threadmill.llm.corpus import id_and_text
-from threadmill.llm.log_bilinear import LogBilinear
+from threadmill.llm.log_bilinear import CONTEXT, LogBilinear
 from threadmill.llm.tasks import WORD_SLICE_BYTES, map_text_arrays, text_slices
 from threadmill.operators.skew import salted_join
-from threadmill.runtime.workspace import materialize
+from threadmill.runtime.workspace import discarding_intermediates, materialize
 
 # No lower-cased word is equal to it. It is symbol 0, and also the context before the first word of a text.
 END = b"END"
 
-# Training goes through the corpus once, in stages that take these ranges of 32 hash buckets. The weights of all
-# tasks are averaged after each stage, and the short first one makes them agree before the long one.
-_STAGES = [(0, 1), (2, 31)]
-_BUCKETS = 32
+LANE_TOKENS = 4_000_000
+
+# Each stage of training has this many times the lanes of the one before.
+_WIDENING = 4
+_CHUNK_TOKENS = 2048
+_SYMBOL = np.dtype("<u2")
 
-_MAX_SENT_WORD_BYTES = 64
+# A longer word is held as its beginning, a space and a 128-bit hash, so that every table of words has a bounded size.
+_MAX_WORD_BYTES = 64
 _CLASS_BYTES = 3
 _READ_BYTES = 8 * 2**20
 
@@ -56,15 +65,14 @@ class Lexicon:
         return len(self.own_words) + zlib.crc32(word[:_CLASS_BYTES]) % self.classes
 
     def read(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, pa.Array]:
-        """For the tokens of the texts: their numbers (-1 if rare), their grams of three symbols, and the rare words."""
+        """For the tokens of the texts: their numbers (-1 if rare), their symbols, and the rare words."""
         tokens = _tokens(texts)
         numbers = pc.index_in(tokens, self.words).fill_null(-1).to_numpy()
         rare, symbols = tokens.filter(numbers < 0), self.symbols[numbers]
         beginnings = pc.binary_slice(rare, 0, _CLASS_BYTES).dictionary_encode()
         classes = np.fromiter(map(self.class_of, beginnings.dictionary.to_pylist()), np.int32)
         symbols[numbers < 0] = classes[beginnings.indices.to_numpy()]
-        previous = np.roll(symbols, 1)
-        return numbers, np.stack([np.where(previous, np.roll(symbols, 2), 0), previous, symbols]), rare
+        return numbers, symbols, rare
 
 
 @dataclass(frozen=True)
@@ -97,32 +105,41 @@ def fit_language_model(
     dimensions: int = 16,
     epochs: int = 1,
     max_sent_words: int = 250_000,
+    lane_tokens: int = LANE_TOKENS,
     seed: int = 0,
 ) -> LanguageModel:
     """Count and train on every token of every row. A null text counts as empty, and a repeated row counts again.
 
-    Each task trains on its own rows and Spark averages the weights, so they depend a little on how the rows are
-    partitioned. ``max_sent_words`` bounds the counts that are sent to the tasks instead of being joined.
-    A scoring worker holds four bytes for each pair of the ``own_symbols + classes`` symbols: 76 MB by default.
+    The ``own_symbols`` commonest tokens get vectors of their own, in a tie the first by their bytes. The model follows
+    from the rows and the seed, however they are partitioned. ``max_sent_words`` bounds the further counts that are
+    sent to the tasks instead of being joined, and changes no score. A scoring worker holds four bytes for each pair
+    of the ``own_symbols + classes`` symbols: 76 MB by default.
     """
+    if min(own_symbols, classes) < 1 or own_symbols + classes > np.iinfo(_SYMBOL).max:
+        raise ValueError("there must be an own symbol and a class, and at most 65,535 of both together")
     texts = id_and_text(docs)
     partial = texts.select("text").mapInArrow(_count_tokens, "word binary, count long")
     counts = materialize(partial.groupBy("word").agg(F.sum("count").alias("count")))
     magnitude = F.length(F.bin("count")).alias("bits")
     profile = counts.groupBy(magnitude).agg(F.count("*").alias("words"), F.sum("count").alias("tokens")).collect()
+    tokens, words = sum(row.tokens for row in profile), sum(row.words for row in profile)
 
-    sent_bits = [row.bits for row in profile if sum(r.words for r in profile if r.bits >= row.bits) <= max_sent_words]
-    frequent = magnitude.isin(sent_bits) & (F.length("word") <= _MAX_SENT_WORD_BYTES)
-    sent = counts.where(frequent | (F.col("word") == F.lit(END))).toArrow().to_pydict()
+    def words_from(bits: int) -> int:
+        return sum(row.words for row in profile if row.bits >= bits)
+
+    contenders = counts.where(magnitude.isin([row.bits for row in profile if words_from(row.bits + 1) < own_symbols]))
+    frequent = magnitude.isin([row.bits for row in profile if words_from(row.bits) <= max_sent_words])
+    own = contenders.orderBy(F.desc("count"), "word").limit(own_symbols)
+    sent = own.union(counts.where(frequent | (F.col("word") == F.lit(END)))).toArrow().to_pydict()
     lexicon = Lexicon(dict(zip(sent["word"], sent["count"])), own_symbols, classes)
 
     shares = _symbol_shares(counts, lexicon)
     network = LogBilinear.random(shares / shares.sum(), dimensions, seed)
-    squares = np.ones_like(network.weights)
-    bucket = F.pmod(F.xxhash64(F.lit(seed), "doc_id"), F.lit(_BUCKETS))
-    for stage, (first, last) in enumerate(_STAGES * epochs):
-        network, squares = _train(texts.where(bucket.between(first, last)), lexicon, network, squares, (seed, stage))
-    tokens, words = sum(row.tokens for row in profile), sum(row.words for row in profile)
+    squares, lanes = np.ones_like(network.weights), math.ceil(tokens / lane_tokens)
+    with discarding_intermediates(docs.sparkSession):
+        chunks = materialize(_chunks(texts, lexicon, seed).withColumn("lane", F.pmod("lot", F.lit(lanes))))
+        for number, stage in enumerate(_stages(lanes) * epochs):
+            network, squares = _train(chunks, stage, network, squares, (seed, number), 2 * lane_tokens)
     return LanguageModel(counts, tokens, words, lexicon, shares, network)
 
 
@@ -138,7 +155,8 @@ def score_documents(docs: DataFrame, model: LanguageModel, *carried: Column) ->
     log_shares = np.log10(model.shares)
 
     def score(texts: pa.Array) -> list:
-        numbers, grams, rare = lexicon.read(texts)
+        numbers, symbols, rare = lexicon.read(texts)
+        grams = _grams(symbols)
         counts = np.where(numbers < 0, 0, lexicon.counts[numbers])
         per_share = network.log_probabilities(grams, normalizers.value.table) / math.log(10) - log_shares[grams[-1]]
         starts = np.flatnonzero(np.roll(numbers, 1) == 0)
@@ -170,7 +188,16 @@ def score_documents(docs: DataFrame, model: LanguageModel, *carried: Column) ->
 def _tokens(texts: pa.Array) -> pa.Array:
     """The tokens of all texts, end to end."""
     ended = pc.binary_join_element_wise(pc.ascii_lower(texts.cast(pa.string()).fill_null("")), END.decode(), " ")
-    return pc.ascii_split_whitespace(pc.ascii_ltrim_whitespace(ended)).flatten().cast(pa.binary())
+    tokens = pc.ascii_split_whitespace(pc.ascii_ltrim_whitespace(ended)).flatten().cast(pa.binary())
+    is_long = pc.greater(pc.binary_length(tokens), _MAX_WORD_BYTES)
+    digests = [word[:_CLASS_BYTES] + b" " + xxhash.xxh3_128_digest(word) for word in tokens.filter(is_long).tolist()]
+    return pc.replace_with_mask(tokens, is_long, pa.array(digests)) if digests else tokens
+
+
+def _grams(symbols: np.ndarray) -> np.ndarray:
+    """Each symbol under the two before it. Before the start of a text there are only ends."""
+    previous = np.roll(symbols, 1)
+    return np.stack([np.where(previous, np.roll(symbols, 2), 0), previous, symbols])
 
 
 def _count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -191,23 +218,61 @@ def _symbol_shares(counts: DataFrame, lexicon: Lexicon) -> np.ndarray:
     return shares
 
 
+def _chunks(texts: DataFrame, lexicon: Lexicon, seed: int) -> DataFrame:
+    """The ``symbols`` of each text in chunks, each behind its context and with a ``lot`` drawn from its content."""
+
+    def cut(part: pa.Array) -> list[pa.Array]:
+        symbols = lexicon.read(part)[1].astype(_SYMBOL)
+        step, context = _CHUNK_TOKENS * _SYMBOL.itemsize, bytes(CONTEXT * _SYMBOL.itemsize)
+        led = (context + text.tobytes() for text in np.split(symbols, np.flatnonzero(symbols == 0)[:-1] + 1))
+        starts = ((text, range(0, len(text) - len(context), step)) for text in led)
+        return [pa.array([[text[at : at + len(context) + step] for at in places] for text, places in starts])]
+
+    listed = map_text_arrays(texts, cut, "chunks array<binary>", _READ_BYTES)
+    chunks = listed.select("doc_id", F.posexplode("chunks").alias("place", "symbols"))
+    return chunks.select(F.xxhash64(F.lit(seed), *chunks.columns).alias("lot"), "symbols")
+
+
+def _stages(lanes: int) -> list[range]:
+    bounds = [0]
+    while bounds[-1] < lanes:
+        bounds.append(min(_WIDENING * bounds[-1] + 1, lanes))
+    return [range(*pair) for pair in pairwise(bounds)]
+
+
+def _gram_runs(batches: Iterator[pa.RecordBatch], max_tokens: int) -> Iterator[np.ndarray]:
+    """The grams of a lane's chunks. Only a flood of equal rows makes a lane so long that it takes several runs."""
+
+    def grams_of(chunks: list[bytes]) -> np.ndarray:
+        starts = np.cumsum([0, *map(len, chunks[:-1])]) // _SYMBOL.itemsize
+        return np.delete(_grams(np.frombuffer(b"".join(chunks), _SYMBOL)), starts[:, None] + range(CONTEXT), axis=1)
+
+    held, size = [], 0
+    for chunk in (chunk for batch in batches for chunk in batch["symbols"].to_pylist()):
+        held.append(chunk)
+        if (size := size + len(chunk)) >= max_tokens * _SYMBOL.itemsize:
+            yield grams_of(held)
+            held, size = [], 0
+    if held:
+        yield grams_of(held)
+
+
 def _train(
-    texts: DataFrame, lexicon: Lexicon, network: LogBilinear, squares: np.ndarray, seed: tuple[int, int]
+    chunks: DataFrame, lanes: range, network: LogBilinear, squares: np.ndarray, seed: tuple[int, int], max_tokens: int
 ) -> tuple[LogBilinear, np.ndarray]:
-    """Let every task go on from the same state, and average their states by the tokens that each saw."""
+    """Let each of some lanes go on from the same state, and average their states by the tokens that each saw."""
 
     def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        random = np.random.default_rng([*seed, TaskContext.get().partitionId()])
         local, local_squares, tokens = LogBilinear(network.frequencies, network.weights.copy()), squares.copy(), 0
-        for part in text_slices(batches, _READ_BYTES):
-            _, grams, _ = lexicon.read(part["text"])
-            local.learn(grams, local_squares, random)
+        for grams in _gram_runs(batches, max_tokens):
+            local.learn(grams, local_squares, np.random.default_rng([*seed, tokens, zlib.crc32(grams[-1].tobytes())]))
             tokens += grams.shape[1]
         if tokens:
             state = np.concatenate([local.weights, local_squares]).astype(np.float64)
             yield pa.record_batch({"tokens": [tokens], "state": [state]})
 
-    states = texts.select("text").mapInArrow(train, "tokens long, state array<double>")
+    dealt = chunks.where(F.col("lane").between(lanes[0], lanes[-1])).repartitionById(len(lanes), F.expr("int(lane)"))
+    states = dealt.sortWithinPartitions("lot").select("symbols").mapInArrow(train, "tokens long, state array<double>")
     values = states.select("tokens", F.posexplode_outer("state").alias("place", "value"))
     mean = values.groupBy("place").agg(F.expr("sum(value * tokens) / sum(tokens) as value")).toArrow()
     if not len(mean):

@@ -72,7 +72,7 @@ class LogBilinear:
         starts = range(0, grams.shape[1], _BATCH)
         noises = random.choice(len(self.frequencies), (len(starts), _NOISE_GROUPS, NOISE_SAMPLES), p=self.frequencies)
         for start, noise in zip(starts, noises):
-            batch = grams[:, start : start + _BATCH]
+            batch = grams[:, start : start + _BATCH].astype(np.intp)
             slope = self.gradient(batch, noise[: math.gcd(batch.shape[1], _NOISE_GROUPS)])
             squares += slope * slope
             self.weights -= _RATE * slope / np.sqrt(squares)
