@@ -111,12 +111,14 @@ def test_a_key_is_read_as_far_as_its_own_lengths_say():
         assert confirmed(secret := encode(huge)) == [("rsa_key", 0, len(secret))]
 
 
-@pytest.mark.parametrize(
-    "head", [b"\x30\x82\xff\xff" + noise(44), RSA[:48], SSH_HEAD[:48], pem(RSA).encode()[:48]], ids=range(4)
-)
-def test_a_megabyte_of_look_alikes_is_not_read_again_and_again(head):
-    started = time.process_time()
-    assert confirmed(f"{b64(head)}\n" * 16_000) == []
+HEADS = [b"\x30\x82\xff\xff" + noise(44), RSA, SSH_HEAD, SSH_MAGIC + ssh(bytes(300_000)), pem(RSA).encode()]
+
+
+@pytest.mark.parametrize("gap", ["\n", "\\" * 100_000 + "!"], ids=["lines", "escapes"])
+@pytest.mark.parametrize("head", HEADS, ids=range(len(HEADS)))
+def test_a_megabyte_of_look_alikes_is_not_read_again_and_again(head, gap):
+    started, piece = time.process_time(), b64(head[:48]) + gap
+    assert confirmed(piece * (2**20 // len(piece))) == []
     assert time.process_time() - started < 2
 
 

@@ -94,22 +94,24 @@ def _der_element(data: Bytes, at: int, limit: int, depth: int) -> tuple[str, int
 
 
 def _ssh_key_length(data: Bytes) -> int:
-    cipher, at = _ssh_string(data, len(SSH_MAGIC))
-    _, at = _ssh_string(data, at)
-    _, at = _ssh_string(data, at)
-    keys = int.from_bytes(data[at : at + 4], "big")
-    public, at = _ssh_string(data, at + 4)
-    private, end = _ssh_string(data, at)
-    algorithm, _ = _ssh_string(public, 0)
-    if keys != 1 or not algorithm or not private or len(private) % 8:
+    cipher = _ssh_string(data, len(SSH_MAGIC), len(data))
+    derivation = _ssh_string(data, cipher.stop, len(data))
+    at = _ssh_string(data, derivation.stop, len(data)).stop
+    public = _ssh_string(data, at + 4, len(data))
+    private, algorithm = _ssh_string(data, public.stop, len(data)), _ssh_string(data, public.start, public.stop)
+    keys, size = int.from_bytes(data[at : at + 4], "big"), private.stop - private.start
+    if keys != 1 or algorithm.start == algorithm.stop or not size or size % 8:
         raise ValueError("not one key in whole cipher blocks")
-    if cipher == b"none" and (private[:4] != private[4:8] or _ssh_string(private, 8)[0] != algorithm):
-        raise ValueError("the private part does not belong to the public one")
-    return end
+    if data[cipher] == b"none":
+        checks, named = data[private.start : private.start + 8], _ssh_string(data, private.start + 8, private.stop)
+        if checks[:4] != checks[4:] or data[named] != data[algorithm]:
+            raise ValueError("the private part does not belong to the public one")
+    return private.stop
 
 
-def _ssh_string(data: Bytes, at: int) -> tuple[bytes, int]:
+def _ssh_string(data: Bytes, at: int, limit: int) -> slice:
+    """Where the string lies whose length stands at a place."""
     end = at + 4 + int.from_bytes(data[at : at + 4], "big")
-    if end > len(data):
+    if end > limit:
         raise ValueError("a string that overruns the key")
-    return data[at + 4 : end], end
+    return slice(at + 4, end)

@@ -15,14 +15,14 @@ from threadmill.llm.key_formats import from_base64, private_key_at_start
 from threadmill.llm.spans import Span
 
 # What interrupts digits: white space, escapes, the joint between two quoted lines, and marks of comments and replies.
-_GAP = r"""(?:(?<=\s)(?://+|--)(?=\s)|["'`][\s,+.&\\]*[bu]?["'`]|\\+[nrt]|[\s\\#>*;%])"""
+_GAP = r"""(?:(?<=\s)(?://+|--)(?=\s)|["'`][\s,+.&\\]*[bu]?["'`]|\\[nrt]|[\s\\#>*;%])"""
 _DIGITS = r"(?:[\w+/]+|-(?!----(?:BEGIN|END) ))+"
 _RUN = re.compile(rf"(?=({_GAP}*))\1({_DIGITS})", re.A)
 
 # The encoded first bytes of a DER sequence, an OpenSSH key and PEM armor, at the start of a long run of digits.
 _KEY_START = re.compile(
     r"(?:(?<![A-Za-z0-9+/])|(?<=\\[nrt])|(?<=0x))"
-    r"(?:(?P<hex>(?:30|6[Ff]70)[0-9A-Fa-f]{30})|(?:M[A-I]|b3Bl|LS0t)(?:[\w+/-]|\\+/){30})",
+    r"(?:(?P<hex>(?:30|6[Ff]70)[0-9A-Fa-f]{30})|(?:M[A-I]|b3Bl|LS0t)(?:[\w+/-]|\\{1,7}/){30})",
     re.A,
 )
 _ARMOR_GAP = rf"(?=({_GAP}*))\1"
