@@ -23,7 +23,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from threadmill.llm.tasks import as_bytes, text_slices
+from threadmill.llm.tasks import WORD_SLICE_BYTES, as_bytes, text_slices
 from threadmill.runtime.workspace import materialize
 
 UNDETERMINED = "und"
@@ -32,7 +32,7 @@ MAX_FILTER_BYTES = 64 * 2**20
 # The sample's threshold is this share of the one that its size calls for.
 _LOWERING = 0.8
 _SAMPLE_BUCKETS = 2**20
-_SLICE_BYTES = 6 * 2**20
+_SLICE_BYTES = 4 * 2**20
 _OUTPUT_ROWS = 2**15
 
 _PIECE_ENDS = b".,;:!?\n\v\f\r"
@@ -94,7 +94,7 @@ def count_frequent_phrases(
 class _Words:
     """The texts of one language, end to end, as ``codes`` into their ``vocabulary``. A full stop ends each piece."""
 
-    def __init__(self, lang: pa.Scalar, texts: pa.Array) -> None:
+    def __init__(self, lang: bytes, texts: pa.Array) -> None:
         joined = b".".join([b"", *as_bytes(texts), b""]).lower().translate(_TO_FULL_STOPS)
         spaced = pa.array([joined.replace(b".", b" . ").strip()], pa.large_binary()).view(pa.large_string())
         encoded = pc.ascii_split_whitespace(spaced).flatten().dictionary_encode()
@@ -103,17 +103,18 @@ class _Words:
 
     @classmethod
     def of_batches(cls, batches: Iterator[pa.RecordBatch]) -> Iterator[_Words]:
-        for batch in batches:
-            langs = batch["lang"].dictionary_encode()
+        for batch in text_slices(batches, WORD_SLICE_BYTES):
+            langs, sizes = batch["lang"].dictionary_encode(), pc.binary_length(batch["text"]).fill_null(0).to_numpy()
             by_lang, stops = np.argsort(langs.indices.to_numpy()), np.cumsum(np.bincount(langs.indices))
-            for lang, rows in zip(langs.dictionary, np.split(by_lang, stops)):
-                yield from (cls(lang, part["text"]) for part in text_slices([batch.take(rows)], _SLICE_BYTES))
+            for lang, rows in zip(as_bytes(langs.dictionary), np.split(by_lang, stops)):
+                for part in np.split(rows, np.flatnonzero(np.diff(sizes[rows].cumsum() // _SLICE_BYTES)) + 1):
+                    yield cls(lang, batch["text"].take(part))
 
     def hashes(self, longest: int) -> Iterator[np.ndarray]:
         """For each length from 1, a hash of the language and of that many codes from each place on."""
         distinct = map(xxhash.xxh3_64_intdigest, self.vocabulary.to_numpy(zero_copy_only=False))
         words = np.fromiter(distinct, np.uint64, len(self.vocabulary)).take(self.codes)
-        running = np.full(len(words), xxhash.xxh3_64_intdigest(self.lang.as_buffer()), np.uint64)
+        running = np.full(len(words), xxhash.xxh3_64_intdigest(self.lang), np.uint64)
         for step in range(longest):
             running = running * _MIXER
             running[: len(words[step:])] += words[step:]
@@ -121,17 +122,20 @@ class _Words:
             yield running
 
     def count(self, length: int, chosen: np.ndarray) -> Iterator[pa.RecordBatch]:
-        """How often each phrase of a length starts at the chosen places. That of no words starts at every word."""
+        """How often each phrase of a length starts at the chosen places. That of no words starts at every word.
+
+        Its ``key`` is the language, a line break and the phrase, as one column is cheaper to shuffle than two.
+        """
         fits = reduce(np.logical_and, (np.roll(self.is_word, -step) for step in range(1, length)), self.is_word)
         places = np.flatnonzero(chosen & fits)
         if not length:
-            yield pa.record_batch({"lang": pa.repeat(self.lang, 1), "phrase": [b""], "count": [len(places)]})
+            yield pa.record_batch({"key": [self.lang + b"\n"], "count": [len(places)]})
             return
         found = pa.table({f"word{step}": self.codes[step:].take(places) for step in range(length)})
         totals = found.group_by(found.column_names, use_threads=False).aggregate([([], "count_all")])
         for part in totals.to_batches(_OUTPUT_ROWS):
             phrases = pc.binary_join_element_wise(*map(self.vocabulary.take, part.columns[:length]), b" ")
-            yield pa.record_batch({"lang": pa.repeat(self.lang, len(part)), "phrase": phrases, "count": part[length]})
+            yield pa.record_batch([pc.binary_join_element_wise(self.lang, phrases, b"\n"), part[-1]], ["key", "count"])
 
 
 Selection = Iterator[tuple[int, np.ndarray]]
@@ -160,11 +164,11 @@ def _count(texts: DataFrame, select: Callable[[_Words], Selection], min_count: i
             for length, chosen in select(words):
                 yield from words.count(length, chosen)
 
-    partial_counts = texts.mapInArrow(count_slices, "lang string, phrase binary, count long")
-    totals = partial_counts.groupBy("lang", "phrase").agg(F.sum("count").alias("count"))
-    frequent = totals.where(F.col("count") >= min_count).withColumn("phrase", F.col("phrase").cast("string"))
-    words = F.regexp_count("phrase", F.lit("[^ ]+")).alias("words")
-    return materialize(frequent.select("lang", "phrase", words, "count"))
+    totals = texts.mapInArrow(count_slices, "key binary, count long").groupBy("key").agg(F.sum("count").alias("count"))
+    frequent = totals.where(F.col("count") >= min_count).withColumn("key", F.col("key").cast("string"))
+    phrase = F.substring_index("key", "\n", -1)
+    lang, words = F.left("key", F.length("key") - F.length(phrase) - 1), F.regexp_count(phrase, F.lit("[^ ]+"))
+    return materialize(frequent.select(lang.alias("lang"), phrase.alias("phrase"), words.alias("words"), "count"))
 
 
 def _filter_of(phrases: DataFrame, max_bytes: int) -> Broadcast:
