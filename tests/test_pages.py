@@ -8,6 +8,7 @@ import pytest
 
 from tests.awkward_site import MESSY
 from tests.support import assert_matches_sql, largest_share, read_text, row, tuples, write_site, write_text
+from threadmill import schemas
 from threadmill.cli import main
 from threadmill.operators.numbering import running_totals
 from threadmill.plans.ingest.loading import flatten_nested_comments_job
@@ -18,6 +19,7 @@ from threadmill.plans.layout.hierarchies import (
     nest_question_answers_job,
 )
 from threadmill.runtime.session import configured
+from threadmill.sources.dumps import read_entity
 from threadmill.sources.nested import read_nested_posts
 from threadmill.sources.pages import MissingPages
 from threadmill.sources.tables import table_path
@@ -106,6 +108,10 @@ def test_the_restored_values_are_those_of_the_dumps(spark, threads, out):
     assert_matches_sql(spark.read.parquet(f"{out}/restored"), "restore_paged_archive", threads)
 
 
+def test_the_restored_table_serves_as_a_table_of_comments(spark, files):
+    assert read_entity(spark, f"{files}/restored", schemas.COMMENTS).count() == 23
+
+
 def test_all_attributes_are_kept_even_those_named_like_page_marks(files):
     pages = map(ElementTree.fromstring, read_text(files / "question_pages"))
     firsts = {page.get("Id"): page.attrib for page in pages if page.get("PartNo") == "1"}

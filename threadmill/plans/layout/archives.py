@@ -13,6 +13,7 @@ from threadmill.runtime.files import publishing
 from threadmill.runtime.workspace import discarding_intermediates, intermediate_path
 from threadmill.schemas import COMMENTS, POSTS
 from threadmill.sources.dumps import Dump
+from threadmill.sources.lines import steady_splits
 from threadmill.sources.nested import flatten_children, read_nested_questions
 from threadmill.sources.sinks import write_table
 
@@ -58,9 +59,11 @@ def restored_records(spark: SparkSession, questions: str, counters: Counters | N
 
 def restore_paged_archive(spark: SparkSession, tables: str, page_size: int = ARCHIVE_PAGE_SIZE) -> DataFrame:
     """Archive the post and comment dumps as pages, and restore every thread from the question pages alone."""
+    dumps = [Dump.from_table(spark, tables, name) for name in ("post_dump", "comment_dump")]
     folder = intermediate_path(spark)
-    write_archive(*(Dump.from_table(spark, tables, name) for name in ("post_dump", "comment_dump")), folder, page_size)
-    return restored_records(spark, f"{folder}/question_pages")
+    with steady_splits(spark):
+        write_archive(*dumps, folder, page_size)
+        return restored_records(spark, f"{folder}/question_pages")
 
 
 @batch_job

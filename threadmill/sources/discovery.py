@@ -83,7 +83,8 @@ class Source:
     def as_entity(self, rows: DataFrame, entity: Entity) -> DataFrame:
         """The table's rows, from a batch or a stream, with the entity's columns and any ``line_no`` of their own.
 
-        A column that the table lacks is null, like an absent attribute. A table of something else is refused.
+        A column that the table lacks is null, like an absent attribute. A table of something else is refused. Of a
+        join's pairs, and of the records restored from an archive, the comments are taken.
         """
         stored = set(rows.columns)
         key, prefix, held = next((found for found in _OTHER_KEYS if found[0] in stored), (None, "", None))
@@ -94,6 +95,8 @@ class Source:
             raise ValueError(f"{self.path} is no table of {entity.name}: its columns are {', '.join(rows.columns)}")
         if prefix:
             rows = rows.where(f"{key} is not null")
+        if {"kind", "comment_no"} <= stored:
+            rows = rows.where("kind = 'comment'")
         names = {column: prefix + column for column in entity.columns} | {"id": key}
         values = {column: f"`{name}`" if name in stored else "null" for column, name in names.items()}
         typed = [f"cast({values[column]} as {kind}) as {column}" for column, kind in entity.types.items()]
