@@ -20,12 +20,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from threadmill.operators.ranking import last_per_key
-from threadmill.runtime.files import count_matches, exists, list_names, read_note, resolve, write_note
-from threadmill.sources.sinks import write_table
+from threadmill.runtime.files import count_matches, list_names, publishing, read_note, resolve, write_note
 from threadmill.sources.tables import small_table
 
 _CHANGES = "changes"
 _SNAPSHOT = "snapshot"
+_FOLDER = re.compile(rf"\d{{10}}-({_CHANGES}|{_SNAPSHOT})")
 _LAYOUT = "_layout.json"
 
 
@@ -53,7 +53,8 @@ class KeyedTable:
     @classmethod
     def open(cls, spark: SparkSession, path: str) -> KeyedTable:
         """A table by the layout that its writer has noted. One with a ``base`` is not whole, and has no such note."""
-        return cls(spark, path, **json.loads(read_note(spark, f"{path}/{_LAYOUT}")))
+        latest = max(filter(_FOLDER.fullmatch, list_names(spark, path)))
+        return cls(spark, path, **json.loads(read_note(spark, f"{path}/{latest}/{_LAYOUT}")))
 
     def read(self) -> DataFrame:
         """The current rows. Filters on the keys reach the files."""
@@ -74,9 +75,6 @@ class KeyedTable:
         if version is not None and version <= latest:
             return False
         version = latest + 1 if version is None else version
-        if self.base is None and not exists(self.spark, f"{self.path}/{_LAYOUT}"):
-            layout = {"schema": self.schema, "keys": self.keys, "precedence": self.precedence}
-            write_note(self.spark, f"{self.path}/{_LAYOUT}", json.dumps(layout))
         self._write(rows, version, _CHANGES)
         if len(self._live_folders()) > self.max_changes:
             self._expire_own_folders()
@@ -89,7 +87,11 @@ class KeyedTable:
 
     def _write(self, rows: DataFrame, version: int, kind: str) -> None:
         folder = f"{self.path}/{version:010d}-{kind}"
-        write_table(rows, folder, self.partition_by)
+        with publishing(self.spark, folder) as draft:
+            rows.write.partitionBy(*self.partition_by).parquet(draft)
+            if self.base is None:
+                layout = {"schema": self.schema, "keys": self.keys, "precedence": self.precedence}
+                write_note(self.spark, f"{draft}/{_LAYOUT}", json.dumps(layout))
         self._written.append(folder)
 
     def _expire_own_folders(self) -> None:
@@ -99,8 +101,7 @@ class KeyedTable:
             system.delete(location, True)
 
     def _folders(self) -> list[str]:
-        pattern = re.compile(rf"\d{{10}}-({_CHANGES}|{_SNAPSHOT})")
-        return [name for name in list_names(self.spark, self.path) if pattern.fullmatch(name)]
+        return [name for name in list_names(self.spark, self.path) if _FOLDER.fullmatch(name)]
 
     def _live_folders(self) -> list[str]:
         folders = self._folders()
