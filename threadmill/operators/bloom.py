@@ -58,14 +58,18 @@ class BloomShape:
     def block_sql(self, digest: str) -> str:
         return f"pmod({digest}, {self.block_count}L)"
 
-    def positions_sql(self, digest: str) -> list[str]:
-        """The key's bits within its block. The first blocks are one bit longer, so all add up exactly."""
+    def width_sql(self, block: str) -> str:
+        """The number of bits in a block. The first blocks are one bit longer, so all add up exactly."""
         width, longer = divmod(self.bit_count, self.block_count)
-        own_width = f"{width} + int({self.block_sql(digest)} < {longer})" if longer else width
-        return [f"int(pmod(xxhash64({digest}, {i}), {own_width}))" for i in range(self.hash_count)]
+        return f"if({block} < {longer}, {width + 1}L, {width}L)" if longer else f"{width}L"
 
-    def test_sql(self, digest: str, words: str) -> str:
-        tests = (f"getbit({words}[shiftright({at}, 6)], {at} & 63) = 1" for at in self.positions_sql(digest))
+    def positions_sql(self, digest: str, width: str | None = None) -> list[str]:
+        """The key's bits within its block, whose ``width`` may be at hand already."""
+        width = width or self.width_sql(self.block_sql(digest))
+        return [f"int(pmod(xxhash64({digest}, {i}), {width}))" for i in range(self.hash_count)]
+
+    def test_sql(self, digest: str, words: str, width: str | None = None) -> str:
+        tests = (f"getbit({words}[shiftright({at}, 6)], {at} & 63) = 1" for at in self.positions_sql(digest, width))
         return " and ".join(tests)
 
 
@@ -147,9 +151,11 @@ class BloomFilter:
     def _probe(self, rows: DataFrame, key: str, name: str) -> DataFrame:
         probes = rows.withColumn("_digest", F.expr(_digest_sql(key)))
         probes = probes.withColumn("_block", F.expr(self.shape.block_sql("_digest")))
-        blocks = self.blocks.toDF("_block", "_words")
+        # With the width worked out for every bit, the generated method gets too long for the JVM to compile.
+        blocks = self.blocks.toDF("_block", "_words").withColumn("_width", F.expr(self.shape.width_sql("_block")))
         joined = probes.join(F.broadcast(blocks) if self.fits_broadcast else blocks, "_block", "left")
-        accepted = f"`{key}` is not null and _words is not null and {self.shape.test_sql('_digest', '_words')}"
+        bits_are_set = self.shape.test_sql("_digest", "_words", "_width")
+        accepted = f"`{key}` is not null and _words is not null and {bits_are_set}"
         return joined.select(*rows.columns, F.expr(accepted).alias(name))
 
     def screen(self, rows: DataFrame, key: str) -> DataFrame:
