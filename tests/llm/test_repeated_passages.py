@@ -1,4 +1,5 @@
 import random
+from itertools import combinations, groupby
 
 import pytest
 from pyspark.sql import functions as F
@@ -74,6 +75,43 @@ def test_an_edited_passage_over_short_paragraphs_goes(spark):
     ]
 
 
+def without_repeated_paragraphs(rows: list[tuple], min_words: int) -> dict[int, list[str]]:
+    """The words that stay, by comparing all pairs of paragraphs."""
+    lines = [(doc_id, line.split()) for doc_id, text in sorted(rows) for line in text.split("\n") if line.strip()]
+    sets = [{" ".join(words[at : at + 5]).lower() for at in range(max(len(words) - 4, 1))} for _, words in lines]
+    firsts = list(range(len(lines)))
+    for (a, one), (b, other) in combinations(enumerate(sets), 2):
+        if firsts[a] != firsts[b] and 100 * len(one & other) >= 75 * len(one | other):
+            low, high = sorted((firsts[a], firsts[b]))
+            firsts = [low if first == high else first for first in firsts]
+    staying = {doc_id: [] for doc_id, _ in rows}
+    for (doc_id, is_later), run in groupby(range(len(lines)), lambda at: (lines[at][0], firsts[at] < at)):
+        words = [word for at in run for word in lines[at][1]]
+        staying[doc_id] += words if not is_later or len(words) < min_words else []
+    return staying
+
+
+@pytest.mark.parametrize(("max_keys", "max_bytes"), [(10**6, 2**20), (0, 2**20), (0, 64)])
+def test_the_paragraph_path_equals_brute_force(spark, monkeypatch, max_keys, max_bytes):
+    monkeypatch.setattr("threadmill.llm.corpus.MAX_BROADCAST_KEYS", max_keys)
+    monkeypatch.setattr("threadmill.llm.corpus.MAX_BROADCAST_BYTES", max_bytes)
+    dice = random.Random(0)
+    stock = [prose(seed, size) for seed, size in enumerate([1, 3, 5, 9, 20, 38, 39, 40, 50, 75, 120] * 2)]
+
+    def paragraph() -> str:
+        text = dice.choice([*stock, "", " ", stock[4].upper(), prose(dice.getrandbits(32), 30)])
+        return edited(text, *dice.choices(range(len(text.split()) + 3), k=dice.randrange(3)))
+
+    rows = [(doc_id, "\n".join(paragraph() for _ in range(dice.randint(1, 6)))) for doc_id in range(150)]
+    found = remove_repeated_passages(corpus(spark, rows), paragraphs_only=True).collect()
+    assert {row.doc_id: row.text.split() for row in found} == without_repeated_paragraphs(rows, 50)
+    assert sum(row.n_paragraph_words for row in found) == sum(row.n_removed_words for row in found) > 5_000
+
+
+def test_removed_words_are_split_by_method(by_id):
+    assert [by_id[doc_id][-2:] for doc_id in (1, 6, 101)] == [(0, 0), (60, 0), (0, 50)]
+
+
 def test_a_component_keeps_only_its_first_paragraph(by_id):
     assert [by_id[doc_id].text for doc_id in range(10, 14)] == [chain()[10], "", "", ""]
 

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from threadmill.operators.bloom import BloomFilter
+from threadmill.operators.skew import salted_join
 from threadmill.runtime.sizing import MAX_BROADCAST_BYTES
 from threadmill.runtime.workspace import materialize, materialize_measured
 from threadmill.sources.tables import table_path
@@ -16,6 +17,8 @@ from threadmill.sources.tables import table_path
 # A million keys of one or two integers make a hash table of less than 128 MiB.
 MAX_BROADCAST_KEYS = 1_000_000
 
+_SCREEN_RATE = 0.002
+
 
 def read_corpus_table(spark: SparkSession, tables: str, name: str) -> DataFrame:
     """Read ``documents``, ``benchmark`` or ``labels`` from a folder of Parquet tables."""
@@ -41,11 +44,12 @@ class KeySet:
 
     def __init__(self, keys: DataFrame, max_broadcast_keys: int | None = None) -> None:
         self._keys, measured = materialize_measured(keys.distinct())
-        self._screen = None
+        self._screen, self._is_overfull = None, False
         if measured["rows"] > (MAX_BROADCAST_KEYS if max_broadcast_keys is None else max_broadcast_keys):
             digests = self._keys.select(_digest(map(F.col, keys.columns)).alias("digest"))
-            screen = BloomFilter.train(digests, "digest", max_bytes=MAX_BROADCAST_BYTES)
+            screen = BloomFilter.train(digests, "digest", rate=_SCREEN_RATE, max_bytes=MAX_BROADCAST_BYTES)
             self._screen = replace(screen, blocks=materialize(screen.blocks))
+            self._is_overfull = screen.shape.bit_count == 8 * MAX_BROADCAST_BYTES
 
     def mark_suspects(self, rows: DataFrame, name: str) -> DataFrame:
         """Add a column that is true at least where the rows' columns of the same names are a key. Moves no row."""
@@ -55,6 +59,11 @@ class KeySet:
             return rows.join(marks, columns, "left").fillna(False, name)
         return self._screen.mark(rows.withColumn("_key", _digest(map(F.col, columns))), "_key", name).drop("_key")
 
+    def narrow(self, rows: DataFrame) -> DataFrame:
+        """The rows that have a key of one column, and few others. They are shuffled only behind an overfull filter."""
+        suspects = self.mark_suspects(rows, "_suspect").where("_suspect").drop("_suspect")
+        return salted_join(suspects, self._keys, *self._keys.columns, "semi") if self._is_overfull else suspects
+
     def match(self, rows: DataFrame, on: Mapping[str, Column], how: str) -> DataFrame:
         """A ``semi`` or ``anti`` join in which null equals null and the rows may have columns of any name.
 

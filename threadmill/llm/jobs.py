@@ -73,9 +73,12 @@ def decontaminate(spark: SparkSession, documents: str, benchmark: str, output: s
 
 
 @batch_job
-def remove_repeats(spark: SparkSession, documents: str, output: str, min_words: int = 50) -> Report:
+def remove_repeats(
+    spark: SparkSession, documents: str, output: str, min_words: int = 50, paragraphs_only: bool = False
+) -> Report:
     """Write texts without the paragraphs and passages that earlier documents have."""
-    return _publish(remove_repeated_passages(spark.read.parquet(documents), min_words), output)
+    docs = spark.read.parquet(documents)
+    return _publish(remove_repeated_passages(docs, min_words, paragraphs_only=paragraphs_only), output)
 
 
 @batch_job

@@ -12,14 +12,16 @@ from __future__ import annotations
 
 import math
 import re
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
+from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from threadmill.functions.text import tokens
 from threadmill.llm.clustering import cluster_texts
-from threadmill.llm.corpus import id_and_text
+from threadmill.llm.corpus import KeySet, id_and_text
 from threadmill.llm.minhash import MinHash
 from threadmill.llm.repeated_windows import DOCUMENT, repeated_windows
 from threadmill.llm.shingles import MAX_WIDTH, shingle_set
@@ -29,7 +31,7 @@ from threadmill.runtime.workspace import distill, materialize
 
 _RESULT = (
     "doc_id long, text string, n_words long, n_removed_words long, n_removed_paragraphs long, "
-    "spans array<struct<start: long, end: long>>, has_repeats boolean"
+    "spans array<struct<start: long, end: long>>, has_repeats boolean, n_paragraph_words long, n_window_words long"
 )
 _IS_SPACE = np.array([bytes([byte]).isspace() for byte in range(256)])
 _SPACE = re.compile(rb"\s*")
@@ -38,19 +40,33 @@ _SPACE = re.compile(rb"\s*")
 _MAX_UNSHARED = 1e-6
 
 
-def remove_repeated_passages(docs: DataFrame, min_words: int = 50, minhash: MinHash | None = None) -> DataFrame:
+class _Cut(NamedTuple):
+    text: str | None
+    n_words: int
+    n_removed_words: int = 0
+    n_removed_paragraphs: int = 0
+    spans: Sequence[tuple[int, int]] = ()
+    has_repeats: bool = False
+    n_paragraph_words: int = 0
+    n_window_words: int = 0
+
+
+def remove_repeated_passages(
+    docs: DataFrame, min_words: int = 50, minhash: MinHash | None = None, paragraphs_only: bool = False
+) -> DataFrame:
     """One row per input row: ``doc_id``, the remaining ``text``, what was removed, and where.
 
     A paragraph is a repeat if a chain of similar paragraphs leads to an earlier one, by id and then by line. A run
     of consecutive repeats goes if it has at least ``min_words`` words; blank lines do not end a run. By default
     similar means a Jaccard similarity of 0.75 over 5-word shingles, and a pair right at that threshold is found
-    with probability 0.9999. Any ``min_words`` consecutive words that also stand in a document with a lower id,
-    or earlier in the same text, go as well, all of them and however the lines fall, while a shorter repeat stays.
+    with probability 0.9999. Unless ``paragraphs_only`` is set, any ``min_words`` consecutive words that also stand in
+    a document with a lower id, or earlier in the same text, go as well, all of them and however the lines fall.
     Words are split at ASCII white space and compared with A-Z in lower case.
 
+    Of the ``n_removed_words``, ``n_paragraph_words`` went with their paragraphs and ``n_window_words`` only otherwise.
     ``has_repeats`` is also true where the first of several such runs or passages stays. ``n_words`` counts the
     original words, and ``spans`` gives the removed ranges of code points. A null text stays null. A row without an
-    id is neither changed nor compared. Repeated rows get the same result.
+    id is neither changed nor compared. Repeated rows get the same result, and a text of any length is read whole.
     """
     if not 2 <= min_words <= MAX_WIDTH:
         raise ValueError(f"min_words must lie between 2 and {MAX_WIDTH}")
@@ -58,41 +74,49 @@ def remove_repeated_passages(docs: DataFrame, min_words: int = 50, minhash: MinH
     rows = id_and_text(docs, F.xxhash64("text").alias("text_hash"))
     named = rows.where("doc_id is not null")
     lines = distill(docs.sparkSession, lambda: _repeated_paragraphs(named, minhash))
-    windows = distill(docs.sparkSession, lambda: repeated_windows(named, min_words))
-    cuts = (
-        lines.unionByName(windows, allowMissingColumns=True)
-        .groupBy(*DOCUMENT)
+    repeats = lines.withColumn("words", F.lit(None).cast("array<int>"))
+    if not paragraphs_only:
+        windows = distill(docs.sparkSession, lambda: repeated_windows(named, min_words))
+        repeats = repeats.unionByName(windows, allowMissingColumns=True)
+    cuts = materialize(
+        repeats.groupBy(*DOCUMENT)
         .agg(
             F.collect_set("line").alias("matched"),
             F.collect_set(F.when(F.col("is_later"), F.col("line"))).alias("later"),
             F.collect_set("words").alias("passages"),
             F.bool_or(F.col("line").isNull()).alias("shares_window"),
+            F.sum("length").alias("matched_words"),
         )
+        .where(F.col("shares_window") | (F.col("matched_words") >= min_words))
+        .drop("matched_words")
     )
 
     def remove(marked: Iterator[tuple]) -> Iterator[tuple]:
         for doc_id, text, matched, later, passages, shares_window in marked:
-            *result, shares_run = _cut(text, matched, later, passages, min_words)
-            yield doc_id, *result, bool(shares_run or shares_window)
+            cut = _cut(text, matched, later, passages, min_words)
+            yield doc_id, *cut._replace(has_repeats=bool(cut.has_repeats or shares_window))
 
-    joined = rows.join(cuts.hint("shuffle_hash"), DOCUMENT, "left")
-    return map_rows(joined.drop("text_hash").withColumn("text", F.col("text").cast("binary")), remove, _RESULT)
+    marked = KeySet(cuts.select("doc_id")).mark_suspects(rows, "suspect")
+    joined = marked.where("suspect").join(cuts, DOCUMENT, "left")
+    joined = joined.unionByName(marked.where("not suspect"), allowMissingColumns=True).drop("text_hash", "suspect")
+    return map_rows(joined.withColumn("text", F.col("text").cast("binary")), remove, _RESULT)
 
 
 def _repeated_paragraphs(rows: DataFrame, minhash: MinHash) -> DataFrame:
-    """The ``line`` of each paragraph in a component of several, and whether it ``is_later`` than the first."""
+    """``line`` and ``length`` of each paragraph in a component of several, and if it ``is_later`` than the first."""
     paragraphs = distill(rows.sparkSession, lambda: _linkable_paragraphs(rows, minhash))
-    placed = paragraphs.select("id", F.struct("doc_id", "line", "text_hash").alias("place"))
-    clustered = materialize(cluster_texts(paragraphs, minhash).join(placed, "id").select("component", "place"))
+    placed = paragraphs.select("id", "length", F.struct("doc_id", "line", "text_hash").alias("place"))
+    clustered = materialize(cluster_texts(paragraphs, minhash).join(placed, "id").drop("id", "size"))
     bounds = clustered.groupBy("component").agg(F.min("place").alias("first"), F.max("place").alias("last"))
     repeated = salted_join(clustered, bounds.where("first <> last").drop("last"), "component")
-    return repeated.selectExpr("place.doc_id", "place.text_hash", "place.line", "place <> first as is_later")
+    return repeated.selectExpr("place.*", "length", "place <> first as is_later")
 
 
 def _linkable_paragraphs(rows: DataFrame, minhash: MinHash) -> DataFrame:
-    """The paragraphs that share one of their least shingles with another, each with ``line``, ``text`` and an ``id``.
+    """The paragraphs that share one of their least shingles with another: ``line``, ``text``, ``length`` and an ``id``.
 
-    Most paragraphs share none, and so need no signature and no row for each band.
+    Most paragraphs share none, and so need no signature and no row for each band. A few of those come along all the
+    same, which does no harm and lets the texts stay where they are.
     """
     described = map_texts(
         rows.select("doc_id", "text"),
@@ -100,20 +124,11 @@ def _linkable_paragraphs(rows: DataFrame, minhash: MinHash) -> DataFrame:
         "shingle array<long>, line array<int>",
     )
     uses = materialize(described).select("doc_id", F.inline(F.arrays_zip("shingle", "line")))
-    shared = materialize(uses.groupBy("shingle").count().where("count > 1").select("shingle"))
-    sharing = salted_join(uses, shared.hint("shuffle_hash"), "shingle", "semi")
-    wanted = materialize(sharing.groupBy("doc_id").agg(F.collect_set("line").alias("lines")))
-    holders = rows.join(wanted.hint("shuffle_hash"), "doc_id")
-
-    def pick(texts: Iterator[tuple]) -> Iterator[tuple]:
-        for doc_id, text_hash, text, numbers in texts:
-            lines = (text or b"").split(b"\n")
-            # Several texts can have the same id, and not all need have the line.
-            yield from ((doc_id, text_hash, line, lines[line]) for line in numbers if line < len(lines))
-
-    texts = holders.select(*DOCUMENT, F.col("text").cast("binary"), "lines")
-    picked = map_rows(texts, pick, "doc_id long, text_hash long, line int, text binary")
-    return picked.withColumn("id", F.monotonically_increasing_id())
+    sharing = KeySet(uses.groupBy("shingle").count().where("count > 1").select("shingle")).narrow(uses)
+    address = F.xxhash64("doc_id", "line").alias("address")
+    lines = rows.select(*DOCUMENT, F.posexplode(F.split("text", "\n")).alias("line", "text")).select("*", address)
+    picked = KeySet(sharing.select(address)).narrow(lines).drop("address")
+    return picked.withColumns({"length": F.size(tokens("text")), "id": F.monotonically_increasing_id()})
 
 
 def _least_shingles(text: bytes, minhash: MinHash) -> tuple[np.ndarray, np.ndarray]:
@@ -135,19 +150,19 @@ def _cut(
     later: list[int] | None,
     passages: list[list[int]] | None,
     min_words: int,
-) -> tuple:
+) -> _Cut:
     """Remove long runs of ``later`` lines and ranges of words, each stretch with the white space after it.
 
-    The last value tells whether the ``matched`` lines, which include the first of each kind, form a long run.
+    ``has_repeats`` tells whether the ``matched`` lines, which include the first of each kind, form a long run.
     """
     if not matched and not passages:
-        return (None, 0, 0, 0, [], False) if text is None else (_decoded(text), len(text.split()), 0, 0, [], False)
+        return _Cut(None, 0) if text is None else _Cut(_decoded(text), len(text.split()))
     data = np.frombuffer(text, np.uint8)
     starts, ends = np.flatnonzero(np.diff(_IS_SPACE.take(data), prepend=True, append=True)).reshape(-1, 2).T
     lines = np.flatnonzero(data == ord("\n")).searchsorted(starts)
     shares_run = _in_long_runs(lines, matched, min_words).any()
     removed = _in_long_runs(lines, later, min_words)
-    paragraphs = len(np.unique(lines[removed]))
+    paragraphs, paragraph_words = len(np.unique(lines[removed])), np.count_nonzero(removed)
     for first, stop in passages:
         removed[first:stop] = True
 
@@ -161,7 +176,8 @@ def _cut(
         before = code_points + len(kept[-1])
         at, code_points = end, before + len(_decoded(text[start:end]))
         spans.append((before, code_points))
-    return "".join([*kept, _decoded(text[at:])]), len(starts), np.count_nonzero(removed), paragraphs, spans, shares_run
+    rest, words = "".join([*kept, _decoded(text[at:])]), np.count_nonzero(removed)
+    return _Cut(rest, len(starts), words, paragraphs, spans, shares_run, paragraph_words, words - paragraph_words)
 
 
 def _in_long_runs(lines: np.ndarray, chosen: list[int], min_words: int) -> np.ndarray:

@@ -15,7 +15,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from threadmill.llm.corpus import match_keys
+from threadmill.llm.corpus import KeySet, match_keys
 from threadmill.llm.shingles import run_hashes
 from threadmill.llm.tasks import map_rows, map_texts
 from threadmill.operators.skew import salted_join
@@ -40,7 +40,8 @@ def repeated_windows(rows: DataFrame, width: int) -> DataFrame:
     described = materialize(map_texts(rows, lambda texts: (_stretches(text, width) for text in texts), _STRETCHES))
     stretches = _unzipped(described.drop("own"))
     varied = (F.min("stretch") < F.max("stretch")).alias("varied")
-    colliding = materialize(salted_join(stretches, _shared(stretches, "minimum", varied), "minimum"))
+    shared = _shared(stretches, "minimum", varied)
+    colliding = materialize(salted_join(KeySet(shared.select("minimum")).narrow(stretches), shared, "minimum"))
 
     differing = colliding.where("varied").select(*DOCUMENT, "stretch", "start", "windows")
     variants = materialize(salted_join(differing, _shared(differing, "stretch"), "stretch", "left"))
@@ -77,7 +78,7 @@ def _single_windows(rows: DataFrame, stretches: DataFrame, width: int) -> DataFr
             yield doc_id, text_hash, _window_hashes(_half_runs(text, width), width)[starts], starts
 
     wanted = stretches.groupBy(*DOCUMENT).agg(F.collect_set(F.array("start", "windows")).alias("ranges"))
-    texts = match_keys(rows, stretches, {"doc_id": rows["doc_id"]}, "semi").join(wanted.hint("shuffle_hash"), DOCUMENT)
+    texts = match_keys(rows, stretches, {"doc_id": rows["doc_id"]}, "semi").join(wanted, DOCUMENT)
     holders = texts.select(*DOCUMENT, F.col("text").cast("binary"), "ranges")
     return _unzipped(materialize(map_rows(holders, read, _WINDOWS)))
 
