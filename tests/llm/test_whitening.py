@@ -75,6 +75,15 @@ def test_the_report_equals_a_dense_decomposition(spark, tables):
     assert report.identity_error.nunique() == 1 and report.identity_error.max() < 1e-12
 
 
+def test_the_report_drops_what_has_no_place_on_the_grid(spark, tmp_path):
+    odd = [None, *([0.5, entry] for entry in (None, math.nan, math.inf, -math.inf, 1e300))]
+    vectors(spark, [[-0.0001, 1.0], [0.001, 1.0], *odd]).write.parquet(f"{tmp_path}/embeddings.parquet")
+    assert sorted(map(tuple, whitened_embeddings(spark, str(tmp_path)).collect())) == [
+        pytest.approx((0, 1, 2, 4, -1.0, 1.0, 0.0)),
+        pytest.approx((1, 1, 2, 4, 1.0, 1.0, 0.0)),
+    ]
+
+
 def test_unusable_vectors_are_dropped_and_repeats_count(spark):
     usable = (np.random.default_rng(2).normal(size=(40, 4)) + 1e6).tolist()
     usable += usable[:1] * 20

@@ -7,7 +7,7 @@ to compare.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from threadmill.functions import constant
@@ -107,10 +107,17 @@ def whitened_embeddings(spark: SparkSession, tables: str) -> DataFrame:
     """Each usable embedding's ``whitened`` value on each of the eight leading components, numbered from 1.
 
     ``deviation`` is its exact squared distance from the mean, times n squared; null if that passes 64 bits.
-    ``explained`` is the component's share of the variance, and ``identity_error`` is the model's.
+    ``explained`` is the component's share of the variance, and ``identity_error`` is the model's. A vector with
+    an entry that is null, not finite or too large for the grid has no row.
     """
-    on_grid = f"transform(embedding, entry -> try_add(floor({GRID_STEPS} * double(entry)), {GRID_ORIGIN})) as embedding"
-    vectors = read_corpus_table(spark, tables, "embeddings").selectExpr("vec_id", on_grid)
+
+    def on_grid(entry: Column) -> Column:
+        # Spark's floor would turn NaN and the infinities into numbers. None of them passes this test.
+        scaled = GRID_STEPS * entry.cast("double")
+        return F.when(F.abs(scaled) < 2**62, F.floor(scaled) + GRID_ORIGIN)
+
+    embeddings = read_corpus_table(spark, tables, "embeddings")
+    vectors = embeddings.select("vec_id", F.transform("embedding", on_grid).alias("embedding"))
     model = fit_whitening(vectors)
     count, sums = F.lit(model.count).cast("long"), constant([int(total) for total in model.sums], "array<bigint>")
     gaps = F.zip_with("embedding", sums, lambda entry, total: F.try_subtract(F.try_multiply(count, entry), total))

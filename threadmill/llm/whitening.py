@@ -22,6 +22,7 @@ from threadmill.runtime.sizing import input_bytes, task_bytes
 from threadmill.runtime.workspace import discarding_intermediates, materialize
 
 _SLAB_VALUES = 2**17
+_LEAST_TASK_BYTES = 2 * 2**20
 
 # No task, and not the driver, adds up more partial sums than this.
 _FAN_IN = 64
@@ -97,7 +98,7 @@ def whiten(vectors: DataFrame, model: Whitening, *carried: Column | str, column:
             whitened = pa.ListArray.from_arrays(offsets, ((matrix - mean) @ projection).ravel())
             yield pa.record_batch([*(values.take(places) for values in others), whitened], names)
 
-    return rows.where(F.size("_vector") > 0).mapInArrow(project, schema)
+    return rows.mapInArrow(project, schema)
 
 
 def _projection(components: Eigenpairs) -> np.ndarray:
@@ -108,7 +109,7 @@ def _projection(components: Eigenpairs) -> np.ndarray:
 
 def _usable(vectors: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
     """The places of the finite vectors of a size, and those as a matrix. Arrow turns null entries into NaN."""
-    places = np.flatnonzero(pc.list_value_length(vectors).fill_null(-1).to_numpy() == size)
+    places = np.flatnonzero((pc.list_value_length(vectors).fill_null(0).to_numpy() == size) & (size > 0))
     entries = vectors.take(places).flatten().cast(pa.float64(), safe=False)
     matrix = entries.to_numpy(zero_copy_only=False).reshape(len(places), size)
     finite = np.isfinite(matrix).all(axis=1)
@@ -138,7 +139,8 @@ def _sum_over(slabs: DataFrame, term: Callable[[np.ndarray], np.ndarray], mean:
         return _as_total(np.frombuffer(total.as_buffer()) for batch in batches for total in batch[0])
 
     # Passes are many, so none should start more tasks than its data is worth.
-    tasks = input_bytes(slabs) // task_bytes(slabs.sparkSession) + 1
+    spark, stored = slabs.sparkSession, input_bytes(slabs)
+    tasks = max(stored // task_bytes(spark), min(stored // _LEAST_TASK_BYTES, spark.sparkContext.defaultParallelism), 1)
     totals = slabs.coalesce(tasks).mapInArrow(sum_terms, "total binary")
     while tasks > _FAN_IN:
         tasks = -(-tasks // _FAN_IN)
