@@ -77,6 +77,12 @@ def test_mixed_and_foreign_inputs_fail_instead_of_giving_fewer_rows(spark, table
         read_entity(spark, f"{export}/votes", USERS)
 
 
+@pytest.mark.parametrize("line", ['<post Id="1" />', '<question Id="1" />', f"7\t{row(Id=1)}"])
+def test_nested_and_keyed_files_are_not_taken_for_empty_dumps(spark, tmp_path, line):
+    with pytest.raises(ValueError, match="is no dump of posts: it holds"):
+        Dump.from_files(spark, write_text(tmp_path / "in" / "part-0", [line]), POSTS)
+
+
 def test_a_loaded_export_is_joined_under_the_names_that_the_load_gave(spark, job, tables, export, tmp_path):
     assert_matches_sql(spark.read.parquet(f"{export}/enriched_comments"), "load_and_enrich_comments", tables)
     signed = sorted(found.id for found in spark.read.parquet(f"{export}/comments").collect() if found.user_id)

@@ -9,6 +9,7 @@ The output folder of a job stands for the table in it, so that one job's output
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -21,6 +22,14 @@ from threadmill.sources.keyed_table import KeyedTable
 # The format's magic word, and the first byte of the page header or footer that always follows it.
 PARQUET_START = "PAR1\x15"
 
+# How the text outputs begin that have records in them, but in which a dump's reader would see only framing.
+_NO_DUMPS = {
+    "nested posts, which flatten-nested-comments and nest-question-answers read": r"<post \w+=",
+    "nested questions, which restore-questions reads": r"<question \w+=",
+    "keyed lines, which join-keyed-files reads": r"[^\s<][^\t\n]*\t[ \t]*<row\s",
+}
+_TELLING_BYTES = 256
+
 _VISIBLE = "[^_.]*"
 
 # How a table without an ``id`` names its own key, and the prefix of its other columns. The finest grain is first.
@@ -115,7 +124,13 @@ def discover(spark: SparkSession, path: str, entity: Entity | None = None) -> So
     file = first_file(spark, path, least_bytes=1) or first_file(spark, path)
     if file is None:
         raise FileNotFoundError(f"{path} holds no file")
-    return Source(spark, path, read_start(spark, file, len(PARQUET_START)) == PARQUET_START.encode())
+    start = read_start(spark, file, _TELLING_BYTES).decode("latin-1")
+    if start.startswith(PARQUET_START):
+        return Source(spark, path, is_table=True)
+    for form, pattern in _NO_DUMPS.items():
+        if entity is not None and re.match(pattern, start):
+            raise ValueError(f"{path} is no dump of {entity.name}: it holds {form}")
+    return Source(spark, path, is_table=False)
 
 
 def _data_path(spark: SparkSession, path: str, entity: Entity | None) -> str:
