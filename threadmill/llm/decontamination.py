@@ -21,7 +21,7 @@ from threadmill.operators.joins import lookup_join
 from threadmill.operators.skew import salted_join
 from threadmill.runtime.workspace import materialize
 
-WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+WORD = r"[a-z0-9\P{ASCII}]+"
 SHINGLE_WORDS = 3
 
 
