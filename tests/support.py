@@ -17,7 +17,12 @@ from pyspark.sql import functions as F
 from threadmill import crosscheck
 from threadmill.sources.tables import SCHEMAS
 
-_ARROW_TYPES = {"bigint": pa.int64(), "string": pa.string(), "timestamp_ntz": pa.timestamp("us")}
+_ARROW_TYPES = {
+    "bigint": pa.int64(),
+    "string": pa.string(),
+    "timestamp_ntz": pa.timestamp("us"),
+    "array<float>": pa.list_(pa.float32()),
+}
 
 
 def duck(tables: str | Path, sql: str) -> list[dict]:
