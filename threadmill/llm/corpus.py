@@ -52,7 +52,7 @@ class KeySet:
             self._is_overfull = screen.shape.bit_count == 8 * MAX_BROADCAST_BYTES
 
     def mark_suspects(self, rows: DataFrame, name: str) -> DataFrame:
-        """Add a column that is true at least where the rows' columns of the same names are a key. Moves no row."""
+        """Add a column that is true at least where the columns of the keys' names hold a key without nulls."""
         columns = self._keys.columns
         if self._screen is None:
             marks = F.broadcast(self._keys.withColumn(name, F.lit(True)))

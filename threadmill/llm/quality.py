@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from threadmill.functions.hashing import draw_fraction
 from threadmill.llm.corpus import id_and_text
 from threadmill.llm.isolation_forest import IsolationForest
-from threadmill.llm.shingles import run_hashes
+from threadmill.llm.shingles import run_hashes, word_hashes
 from threadmill.llm.tasks import map_texts
 from threadmill.runtime.workspace import materialize, materialize_measured
 
@@ -97,7 +97,7 @@ def judge_quality(
 
 def _count(text: bytes) -> tuple[int, ...]:
     words, lines = text.split(), [line for line in text.split(b"\n") if line.strip()]
-    _, run_numbers, uses = np.unique(run_hashes(words, 3), return_inverse=True, return_counts=True)
+    _, run_numbers, uses = np.unique(run_hashes(word_hashes(words), 3), return_inverse=True, return_counts=True)
     repeats = uses[run_numbers] > 1
     repeated_words = np.count_nonzero(np.convolve(repeats, [True] * 3)) if repeats.any() else 0
     byte_counts = _BYTE_CLASSES @ np.bincount(np.frombuffer(text, np.uint8), minlength=256)

@@ -13,9 +13,11 @@ from __future__ import annotations
 import math
 import re
 from collections.abc import Iterator, Sequence
+from itertools import accumulate, chain, pairwise
 from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -23,9 +25,9 @@ from threadmill.functions.text import tokens
 from threadmill.llm.clustering import cluster_texts
 from threadmill.llm.corpus import KeySet, id_and_text
 from threadmill.llm.minhash import MinHash
-from threadmill.llm.repeated_windows import DOCUMENT, repeated_windows
-from threadmill.llm.shingles import MAX_WIDTH, shingle_set
-from threadmill.llm.tasks import map_rows, map_texts
+from threadmill.llm.repeated_windows import DOCUMENT, STRETCHES, repeated_windows, text_stretches
+from threadmill.llm.shingles import MAX_WIDTH, distinct_runs, word_hashes
+from threadmill.llm.tasks import as_bytes, map_rows, map_texts, text_slices
 from threadmill.operators.skew import salted_join
 from threadmill.runtime.workspace import distill, materialize
 
@@ -73,10 +75,12 @@ def remove_repeated_passages(
     minhash = minhash or MinHash(hashes=108, max_miss=5e-5)
     rows = id_and_text(docs, F.xxhash64("text").alias("text_hash"))
     named = rows.where("doc_id is not null")
-    lines = distill(docs.sparkSession, lambda: _repeated_paragraphs(named, minhash))
+    described = materialize(_describe(named, minhash, None if paragraphs_only else min_words))
+    lines = distill(docs.sparkSession, lambda: _repeated_paragraphs(named, described, minhash))
     repeats = lines.withColumn("words", F.lit(None).cast("array<int>"))
     if not paragraphs_only:
-        windows = distill(docs.sparkSession, lambda: repeated_windows(named, min_words))
+        stretches = described.drop("shingle", "line")
+        windows = distill(docs.sparkSession, lambda: repeated_windows(named, min_words, stretches))
         repeats = repeats.unionByName(windows, allowMissingColumns=True)
     cuts = materialize(
         repeats.groupBy(*DOCUMENT)
@@ -96,15 +100,34 @@ def remove_repeated_passages(
             cut = _cut(text, matched, later, passages, min_words)
             yield doc_id, *cut._replace(has_repeats=bool(cut.has_repeats or shares_window))
 
+    @F.arrow_udf("long")
+    def count_words(texts: pa.Array) -> pa.Array:
+        parts = text_slices([pa.record_batch({"text": texts})])
+        return pa.array([len(text.split()) for part in parts for text in as_bytes(part["text"])], pa.int64())
+
     marked = KeySet(cuts.select("doc_id")).mark_suspects(rows, "suspect")
-    joined = marked.where("suspect").join(cuts, DOCUMENT, "left")
-    joined = joined.unionByName(marked.where("not suspect"), allowMissingColumns=True).drop("text_hash", "suspect")
-    return map_rows(joined.withColumn("text", F.col("text").cast("binary")), remove, _RESULT)
+    joined = marked.where("suspect").join(cuts, DOCUMENT, "left").drop("text_hash", "suspect")
+    changed = map_rows(joined.withColumn("text", F.col("text").cast("binary")), remove, _RESULT)
+    nothing_cut = (F.array() if value == () else F.lit(value) for value in _Cut._field_defaults.values())
+    return changed.union(marked.where("not suspect").select("doc_id", "text", count_words("text"), *nothing_cut))
+
+
+def _describe(rows: DataFrame, minhash: MinHash, window_words: int | None) -> DataFrame:
+    """Each text's least shingles by line and, given a window, its stretches. Its words are hashed once for both."""
 
+    def describe(text: bytes) -> tuple:
+        lines = [line.split() for line in text.lower().split(b"\n")]
+        words = word_hashes(list(chain.from_iterable(lines)))
+        least = _least_shingles([words[a:b] for a, b in pairwise(accumulate(map(len, lines), initial=0))], minhash)
+        return least + text_stretches(words, window_words) if window_words else least
 
-def _repeated_paragraphs(rows: DataFrame, minhash: MinHash) -> DataFrame:
+    columns = "shingle array<long>, line array<int>"
+    return map_texts(rows, lambda texts: map(describe, texts), f"{columns}, {STRETCHES}" if window_words else columns)
+
+
+def _repeated_paragraphs(rows: DataFrame, described: DataFrame, minhash: MinHash) -> DataFrame:
     """``line`` and ``length`` of each paragraph in a component of several, and if it ``is_later`` than the first."""
-    paragraphs = distill(rows.sparkSession, lambda: _linkable_paragraphs(rows, minhash))
+    paragraphs = distill(rows.sparkSession, lambda: _linkable_paragraphs(rows, described, minhash))
     placed = paragraphs.select("id", "length", F.struct("doc_id", "line", "text_hash").alias("place"))
     clustered = materialize(cluster_texts(paragraphs, minhash).join(placed, "id").drop("id", "size"))
     bounds = clustered.groupBy("component").agg(F.min("place").alias("first"), F.max("place").alias("last"))
@@ -112,18 +135,13 @@ def _repeated_paragraphs(rows: DataFrame, minhash: MinHash) -> DataFrame:
     return repeated.selectExpr("place.*", "length", "place <> first as is_later")
 
 
-def _linkable_paragraphs(rows: DataFrame, minhash: MinHash) -> DataFrame:
+def _linkable_paragraphs(rows: DataFrame, described: DataFrame, minhash: MinHash) -> DataFrame:
     """The paragraphs that share one of their least shingles with another: ``line``, ``text``, ``length`` and an ``id``.
 
     Most paragraphs share none, and so need no signature and no row for each band. A few of those come along all the
     same, which does no harm and lets the texts stay where they are.
     """
-    described = map_texts(
-        rows.select("doc_id", "text"),
-        lambda texts: (_least_shingles(text, minhash) for text in texts),
-        "shingle array<long>, line array<int>",
-    )
-    uses = materialize(described).select("doc_id", F.inline(F.arrays_zip("shingle", "line")))
+    uses = described.select("doc_id", F.inline(F.arrays_zip("shingle", "line")))
     sharing = KeySet(uses.groupBy("shingle").count().where("count > 1").select("shingle")).narrow(uses)
     address = F.xxhash64("doc_id", "line").alias("address")
     lines = rows.select(*DOCUMENT, F.posexplode(F.split("text", "\n")).alias("line", "text")).select("*", address)
@@ -131,14 +149,14 @@ def _linkable_paragraphs(rows: DataFrame, minhash: MinHash) -> DataFrame:
     return picked.withColumns({"length": F.size(tokens("text")), "id": F.monotonically_increasing_id()})
 
 
-def _least_shingles(text: bytes, minhash: MinHash) -> tuple[np.ndarray, np.ndarray]:
+def _least_shingles(paragraphs: list[np.ndarray], minhash: MinHash) -> tuple[np.ndarray, np.ndarray]:
     """The least shingles of each line, so many that a similar line has one of them too, and the line of each.
 
     A similar line lacks at most ``100 - percent`` in a hundred, so one more than that is sure to be enough. A long
     line needs fewer: each of the least shingles of a pair is in both lines with a chance of ``percent`` at least.
     """
     enough = math.ceil(math.log(_MAX_UNSHARED, 1 - minhash.percent / 100))
-    sets = {line: shingle_set(words, minhash.width) for line, words in enumerate(text.split(b"\n")) if words}
+    sets = {line: distinct_runs(words, minhash.width) for line, words in enumerate(paragraphs) if len(words)}
     least = [found[: min(enough, len(found) * (100 - minhash.percent) // 100 + 1)] for found in sets.values()]
     lines = np.fromiter(sets, np.int32).repeat(np.fromiter(map(len, least), np.int64))
     return np.concatenate([np.empty(0, np.uint64), *least]).view(np.int64), lines

@@ -16,28 +16,32 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from threadmill.llm.corpus import KeySet, match_keys
-from threadmill.llm.shingles import run_hashes
+from threadmill.llm.shingles import run_hashes, word_hashes
 from threadmill.llm.tasks import map_rows, map_texts
 from threadmill.operators.skew import salted_join
 from threadmill.runtime.workspace import materialize
 
 DOCUMENT = ["doc_id", "text_hash"]
 
-_STRETCHES = "minimum array<long>, stretch array<long>, start array<int>, windows array<int>, own array<array<int>>"
+STRETCHES = "minimum array<long>, stretch array<long>, start array<int>, windows array<int>, own array<array<int>>"
 _WINDOWS = "doc_id long, text_hash long, window array<long>, start array<int>"
 
 # 2 ** 64 divided by the golden ratio, the usual odd multiplier for mixing bits.
 _MIXER = np.uint64(0x9E3779B97F4A7C15)
 
 
-def repeated_windows(rows: DataFrame, width: int) -> DataFrame:
+def repeated_windows(rows: DataFrame, width: int, described: DataFrame | None = None) -> DataFrame:
     """The ranges of ``words``, as first and stop, that lie in windows which stand in an earlier place too.
 
     That is in a document of a lower id, or at a lower start in the same text, even if the two windows overlap.
     ``rows`` has ``doc_id``, which is not null, ``text_hash`` and ``text``. Ranges may overlap. The first holder
     of a repeated window is listed with a null range. Windows are compared as 64-bit hashes.
+
+    A caller that reads the texts anyway can bring each one's :func:`text_stretches` as a ``described`` table.
     """
-    described = materialize(map_texts(rows, lambda texts: (_stretches(text, width) for text in texts), _STRETCHES))
+    if described is None:
+        described = map_texts(rows, lambda texts: (text_stretches(_hashed(text), width) for text in texts), STRETCHES)
+        described = materialize(described)
     stretches = _unzipped(described.drop("own"))
     varied = (F.min("stretch") < F.max("stretch")).alias("varied")
     shared = _shared(stretches, "minimum", varied)
@@ -75,7 +79,7 @@ def _single_windows(rows: DataFrame, stretches: DataFrame, width: int) -> DataFr
     def read(holders: Iterator[tuple]) -> Iterator[tuple]:
         for doc_id, text_hash, text, ranges in holders:
             starts = np.concatenate([np.arange(start, start + count, dtype=np.int32) for start, count in ranges])
-            yield doc_id, text_hash, _window_hashes(_half_runs(text, width), width)[starts], starts
+            yield doc_id, text_hash, _window_hashes(_half_runs(_hashed(text), width), width)[starts], starts
 
     wanted = stretches.groupBy(*DOCUMENT).agg(F.collect_set(F.array("start", "windows")).alias("ranges"))
     texts = match_keys(rows, stretches, {"doc_id": rows["doc_id"]}, "semi").join(wanted, DOCUMENT)
@@ -83,12 +87,12 @@ def _single_windows(rows: DataFrame, stretches: DataFrame, width: int) -> DataFr
     return _unzipped(materialize(map_rows(holders, read, _WINDOWS)))
 
 
-def _stretches(text: bytes, width: int) -> tuple:
+def text_stretches(words: np.ndarray, width: int) -> tuple:
     """For each run of windows with one minimum: that, the sum of their hashes, the first, and their number.
 
-    Last come the ranges of words in which the text repeats itself.
+    Last come the ranges of words in which the text repeats itself. ``words`` are its hashed words.
     """
-    runs = _half_runs(text, width)
+    runs = _half_runs(words, width)
     if len(runs) < _runs_per_window(width):
         return [], [], [], [], []
     minima = _sliding_minimum(runs, _runs_per_window(width)).view(np.int64)
@@ -111,9 +115,13 @@ def _runs_per_window(width: int) -> int:
     return width - width // 2
 
 
-def _half_runs(text: bytes, width: int) -> np.ndarray:
+def _hashed(text: bytes) -> np.ndarray:
+    return word_hashes(text.lower().split())
+
+
+def _half_runs(words: np.ndarray, width: int) -> np.ndarray:
     """Runs are just over half a window long, so that a window's first and last run cover it."""
-    return run_hashes(text.lower().split(), width // 2 + 1)
+    return run_hashes(words, width // 2 + 1)
 
 
 def _window_hashes(runs: np.ndarray, width: int) -> np.ndarray:

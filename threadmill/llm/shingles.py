@@ -10,16 +10,21 @@ MAX_WIDTH = 256
 _PLACE_WEIGHTS = np.array([xxhash.xxh3_64_intdigest(b"place", seed) | 1 for seed in range(MAX_WIDTH)], np.uint64)
 
 
-def run_hashes(words: list[bytes], width: int) -> np.ndarray:
-    """One hash for each run of ``width`` consecutive words, in order; none if there are fewer words."""
-    if not 0 < width <= len(words):
-        return np.empty(0, np.uint64)
-    hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
-    return np.correlate(hashes, _PLACE_WEIGHTS[:width])
+def word_hashes(words: list[bytes]) -> np.ndarray:
+    return np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
 
 
-def shingle_set(text: bytes, width: int) -> np.ndarray:
-    """The sorted, distinct shingles of a text with A-Z in lower case. Fewer words than ``width`` are one shingle."""
-    words = text.lower().split()
-    shingles = np.sort(run_hashes(words, min(width, len(words))))
+def run_hashes(hashes: np.ndarray, width: int) -> np.ndarray:
+    """One hash for each run of ``width`` consecutive hashed words, in order; none if there are fewer words."""
+    return np.correlate(hashes, _PLACE_WEIGHTS[:width]) if 0 < width <= len(hashes) else hashes[:0]
+
+
+def distinct_runs(hashes: np.ndarray, width: int) -> np.ndarray:
+    """The sorted, distinct shingles of hashed words. Fewer words than ``width`` are one shingle."""
+    shingles = np.sort(run_hashes(hashes, min(width, len(hashes))))
     return np.concatenate([shingles[:1], shingles[1:][shingles[1:] != shingles[:-1]]])
+
+
+def shingle_set(text: bytes, width: int) -> np.ndarray:
+    """The sorted, distinct shingles of a text with A-Z in lower case."""
+    return distinct_runs(word_hashes(text.lower().split()), width)
