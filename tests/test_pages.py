@@ -1,14 +1,26 @@
 """Paged post and question files hold what whole ones do, and none of their pages can go missing unnoticed."""
 
+import json
 import random
+from collections import Counter
 from pathlib import Path
 from xml.etree import ElementTree
 
 import pytest
 
 from tests.awkward_site import MESSY
-from tests.support import assert_matches_sql, largest_share, read_text, row, tuples, write_site, write_text
-from threadmill import schemas
+from tests.support import (
+    assert_matches_sql,
+    assert_same_rows,
+    duck,
+    largest_share,
+    read_text,
+    row,
+    tuples,
+    write_site,
+    write_text,
+)
+from threadmill import crosscheck, schemas
 from threadmill.cli import main
 from threadmill.operators.numbering import running_totals
 from threadmill.plans.ingest.loading import flatten_nested_comments_job
@@ -129,6 +141,22 @@ def test_every_chain_gives_each_answer_and_comment_once(spark, files, out, sourc
         assert ("PartNo" in page.attrib) == (page_size is not None) and not page.findall("*[@PartNo]")
 
 
+def test_the_paged_chain_gives_the_answers_and_comments_of_a_whole_site(spark, tables, tmp_path, out):
+    dumps = [table_path(tables, name) for name in ("post_dump", "comment_dump")]
+    nest_post_comments_job(spark, *dumps, f"{tmp_path}/pages", page_size=2)
+    nest_question_answers_job(spark, f"{tmp_path}/pages", out, keep_comments=True)
+    found = Counter(part.tag.rstrip("s") for line in read_text(out) for part in ElementTree.fromstring(line).iter())
+    assert found == Counter(record["kind"] for record in duck(tables, crosscheck.statement("restore_paged_archive")))
+
+
+def test_thread_pages_and_index_pages_are_written_by_their_commands(spark, awkward, tmp_path, out):
+    posts, comments = (table_path(awkward, name) for name in ("site_posts", "site_comments"))
+    assert main(["question-threads", posts, comments, out, "--page-size", "100"]) == 0
+    assert_same_rows([*map(json.loads, read_text(out))], duck(awkward, crosscheck.statement("question_thread_pages")))
+    assert main(["post-word-index", posts, f"{tmp_path}/index", "--page-size", "20"]) == 0
+    assert_matches_sql(spark.read.parquet(f"{tmp_path}/index"), "post_word_index_pages", awkward)
+
+
 def test_without_comments_a_paged_answer_is_still_one_answer(spark, files, out):
     nest_question_answers_job(spark, f"{files}/post_pages", out)
     assert sorted(len(list(ElementTree.fromstring(line).iter())) for line in read_text(out)) == [1, 1, 8]

@@ -4,6 +4,8 @@ The filter is blocked (Putze, Sanders and Singler, 2007): all bits of a key lie
 block is one row. A probe is therefore a single equi-join, which is a broadcast for most filters. One that
 no executor could hold is probed with the distinct keys only. Blocks are large enough to leave the
 false-positive rate where the usual formula puts it.
+
+A row with many keys is probed without a join: the blocks reach every task as one array, by a scalar subquery.
 """
 
 from __future__ import annotations

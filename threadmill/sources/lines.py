@@ -34,7 +34,7 @@ def read_lines(spark: SparkSession, path: str, numbered: bool = False, entity: E
 
     By default ``line_no`` only tells lines apart. With ``numbered`` it counts from 1 through the files
     in name order, and ``file_path`` and ``line_in_file`` are added. That costs one more scan, so ask for
-    it only if the order of delivery matters. A table that has line numbers keeps them.
+    it only if the order of delivery matters. A table that has line numbers keeps them, so they must be distinct.
 
     Each row of any other table is the line that it would have in a dump. Given an ``entity``, the table must be of
     that entity, and its typed columns come along.
