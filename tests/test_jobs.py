@@ -144,8 +144,8 @@ def test_folders_written_and_counts_reported(run, tmp_path, out, command):
         "join-users-comments {users} {comments} {out} sideways",
         "lookup-comment-authors {comments} {users} {out} fullouter",
         "presorted-join {users} {comments} {tmp}/prepared {out} anti",
-        "join-users-comments {users} {site_comments} {out} inner",
-        "lookup-comment-authors {comments} {site_users} {out} inner",
+        "join-users-comments {users} {site_posts} {out} inner",
+        "lookup-comment-authors {comments} {site_posts} {out} inner",
         "join-keyed-files {users} {comments} {out} leftouter",
         "user-history-pages {site_posts} {site_comments} {out} --page-size 0",
         "store-sync-reputation {site_users} , karma {out} --store-folder {tmp}/store",

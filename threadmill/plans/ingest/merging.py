@@ -131,6 +131,6 @@ def append_new_comments_job(spark: SparkSession, dump: str, table: str, start_wi
         target.start_with(read_entity(spark, start_with, COMMENTS))
     if first_file(spark, dump) is None:
         return target.append_files(dump)
-    if (source := discover(spark, dump, COMMENTS)).is_table:
+    if (source := discover(spark, dump, COMMENTS)).is_table or source.record_pattern:
         return target.append_lines(read_lines(spark, dump, numbered=True, entity=COMMENTS))
     return target.append_files(source.path)

@@ -6,7 +6,8 @@
 * a **presorted** join, which pays for one shuffle and then serves any number of joins without one.
 
 Each takes raw dumps, and pairs their whole lines, or loaded tables, and pairs all their columns under
-the prefixes ``u_`` and ``c_``. Files that are **keyed** already are joined by those keys, without parsing.
+the prefixes ``u_`` and ``c_``. A dump that meets a table takes part with the typed columns of its records.
+Files that are **keyed** already are joined by those keys, without parsing.
 """
 
 from __future__ import annotations
@@ -29,11 +30,11 @@ from threadmill.runtime.files import exists
 from threadmill.runtime.sizing import skew_sample
 from threadmill.runtime.workspace import materialize, scratch_path
 from threadmill.schemas import COMMENTS, INTEGER, USERS, Entity
-from threadmill.sources.discovery import discover
+from threadmill.sources.discovery import Source, discover
 from threadmill.sources.dumps import Dump
 from threadmill.sources.lines import list_files, read_keyed_lines
 from threadmill.sources.presorted import PRESORTED_JOIN_TYPES, join_presorted, presorted_origin, save_presorted
-from threadmill.sources.sinks import write_table, write_tsv
+from threadmill.sources.sinks import write_pairs, write_table
 from threadmill.sources.tables import read_table, table_path
 
 KEY = "user_id"
@@ -60,10 +61,14 @@ class Side:
 
     @classmethod
     def of_table(cls, table: DataFrame, entity: Entity) -> Side:
-        if entity is USERS:
-            return cls(prefixed(table, "u_"), None).select("*", f"u_id as {KEY}", "u_reputation as reputation")
-        comments = prefixed(table, "c_")
-        return cls(comments, skew_sample(comments)).select("*", f"c_user_id as {KEY}")
+        return cls(table, None if entity is USERS else skew_sample(table))._as_columns(entity)
+
+    @classmethod
+    def of_records(cls, dump: Dump) -> Side:
+        """A dump as the table that loading it would give."""
+        sampled = dump.sampled()
+        records = cls(dump.records, sampled and sampled.records)
+        return records.select("line_no", *dump.entity.columns)._as_columns(dump.entity)
 
     @classmethod
     def of_keyed_lines(cls, lines: DataFrame, entity: Entity, counters: Counters) -> Side:
@@ -73,14 +78,11 @@ class Side:
         counts = {f"{entity.name}_read": F.col(KEY).isNotNull(), f"{entity.name}_without_key": F.col(KEY).isNull()}
         return cls(counters.watch(side.rows, counts), side.sample)
 
-    @classmethod
-    def at(cls, spark: SparkSession, path: str, entity: Entity, counters: Counters, numbered: bool = False) -> Side:
-        """All records of the dump or the table at a path."""
-        source = discover(spark, path, entity)
-        if source.has_lines:
-            return cls.of_dump(Dump.from_files(spark, path, entity, counters, numbered))
-        side = cls.of_table(source.as_entity(source.table, entity), entity)
-        return side.apply(lambda rows: rows.withColumnRenamed("u_line_no", "user_line_no"))
+    def _as_columns(self, entity: Entity) -> Side:
+        if entity is not USERS:
+            return self.apply(lambda rows: prefixed(rows, "c_")).select("*", f"c_user_id as {KEY}")
+        users = self.apply(lambda rows: prefixed(rows, "u_").withColumnRenamed("u_line_no", "user_line_no"))
+        return users.select("*", f"u_id as {KEY}", "u_reputation as reputation")
 
     def apply(self, step: Callable[[DataFrame], DataFrame]) -> Side:
         return Side(step(self.rows), None if self.sample is None else step(self.sample))
@@ -105,10 +107,16 @@ def _loaded(spark: SparkSession, tables: str) -> tuple[Side, Side]:
 def _inputs(
     spark: SparkSession, users: str, comments: str, counters: Counters, number_users: bool = False
 ) -> tuple[Side, Side]:
-    left, right = Side.at(spark, users, USERS, counters, number_users), Side.at(spark, comments, COMMENTS, counters)
-    if ("user_line" in left.rows.columns) != ("comment_line" in right.rows.columns):
-        raise ValueError("join two dumps or two tables; ingest-dump turns a dump into a table")
-    return left, right
+    """All records of both inputs: as lines if both are dumps, and else as rows."""
+    left, right = discover(spark, users, USERS), discover(spark, comments, COMMENTS)
+
+    def side(source: Source, entity: Entity, numbered: bool) -> Side:
+        if not source.has_lines:
+            return Side.of_table(source.as_entity(source.complete_table, entity), entity)
+        dump = Dump.from_files(spark, source.path, entity, counters, numbered)
+        return Side.of_dump(dump) if left.has_lines and right.has_lines else Side.of_records(dump)
+
+    return side(left, USERS, number_users), side(right, COMMENTS, False)
 
 
 def _write(
@@ -116,7 +124,7 @@ def _write(
 ) -> Report:
     """Lines are written side by side, with an absent one empty; rows are written as a table."""
     if "user_line" in joined.columns:
-        write_tsv(counters.watch_all(joined).select(*lines), output)
+        write_pairs(counters.watch_all(joined).select(*lines), output)
     else:
         write_table(counters.watch_all(joined).selectExpr(*ROW_PAIR), output)
     return counters.report()

@@ -1,4 +1,4 @@
-"""Archiving dumps as question pages of bounded length, and restoring rows from such an archive."""
+"""Archiving posts and comments as pages of bounded length, in XML or JSON, and restoring rows from those."""
 
 from __future__ import annotations
 
@@ -6,16 +6,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from threadmill.plans import batch_job
-from threadmill.plans.layout.hierarchies import write_nested_posts
+from threadmill.plans.ingest.loading import nested_comments
+from threadmill.plans.layout.hierarchies import thread_pages, write_nested_posts
 from threadmill.plans.layout.question_files import PageLimit, regroup_posts
 from threadmill.runtime.counters import Counters, Report
 from threadmill.runtime.files import publishing
 from threadmill.runtime.workspace import discarding_intermediates, intermediate_path
-from threadmill.schemas import COMMENTS, POSTS
-from threadmill.sources.dumps import Dump
+from threadmill.schemas import COMMENTS, POSTS, QUESTION
+from threadmill.sources.dumps import Dump, read_entity
 from threadmill.sources.lines import steady_splits
-from threadmill.sources.nested import flatten_children, read_nested_questions
-from threadmill.sources.sinks import write_table
+from threadmill.sources.nested import flatten_children, read_nested_posts, read_nested_questions
+from threadmill.sources.sinks import write_documents, write_table
+from threadmill.sources.tables import read_table
 
 ARCHIVE_PAGE_SIZE = 10
 
@@ -89,3 +91,41 @@ def restore_paged_archive_job(
         write_archive(*dumps, draft, page_size)
         restored = restore_questions_job(spark, f"{draft}/question_pages", f"{draft}/restored")
     return counters.report() | restored
+
+
+def flatten_paged_comments(spark: SparkSession, tables: str, page_size: int = ARCHIVE_PAGE_SIZE) -> DataFrame:
+    """Write the dumps as paged post files, and read their comments back. ``child_no`` runs on through the pages."""
+    dumps = [Dump.from_table(spark, tables, name) for name in ("post_dump", "comment_dump")]
+    folder = intermediate_path(spark)
+    with steady_splits(spark):
+        with discarding_intermediates(spark):
+            write_nested_posts(*dumps, folder, page_size)
+        return nested_comments(read_nested_posts(spark, folder, "id", "children")).drop("line_no")
+
+
+def flatten_thread_pages(spark: SparkSession, tables: str, page_size: int = ARCHIVE_PAGE_SIZE) -> DataFrame:
+    """Export the site's threads as JSON pages, and read every question, answer and comment back from those alone.
+
+    ``parent_id`` is an answer's question and a comment's post.
+    """
+    site = [read_table(spark, tables, name) for name in ("site_posts", "site_comments")]
+    folder = intermediate_path(spark)
+    with discarding_intermediates(spark):
+        write_documents(thread_pages(*site, page_size), folder)
+    posts, comments = (read_entity(spark, folder, entity) for entity in (POSTS, COMMENTS))
+    kind = f"if(post_type_id = {QUESTION}, 'question', 'answer') as kind"
+    posts = posts.selectExpr(kind, "id", "parent_id", "owner_user_id as user_id", "score", "title", "body as text")
+    return posts.union(comments.selectExpr("'comment'", "id", "post_id", "user_id", "score", "null", "text"))
+
+
+@batch_job
+def flatten_documents_job(spark: SparkSession, documents: str, output: str) -> Report:
+    """Read threads or histories, whole or in pages, back into the tables posts and comments.
+
+    Columns that the documents leave out are null. A missing page or a broken document fails the job.
+    """
+    with publishing(spark, output) as draft:
+        return {
+            entity.name: write_table(read_entity(spark, documents, entity), f"{draft}/{entity.name}").count()
+            for entity in (POSTS, COMMENTS)
+        }

@@ -37,6 +37,13 @@ def wiki_link_index(spark: SparkSession, tables: str, domain: str = WIKI_DOMAIN)
     return link_index(Dump.from_table(spark, tables, "post_dump").records, domain)
 
 
+def wiki_link_index_pages(
+    spark: SparkSession, tables: str, domain: str = WIKI_DOMAIN, page_size: int = INDEX_PAGE_SIZE
+) -> DataFrame:
+    """The link index in numbered pages, which hold even the list of the most cited article whole."""
+    return link_index(Dump.from_table(spark, tables, "post_dump").records, domain, page_size)
+
+
 @batch_job
 def wiki_link_index_job(
     spark: SparkSession, posts: str, output: str, domain: str = WIKI_DOMAIN, page_size: int | None = None

@@ -1,34 +1,53 @@
-"""What lies at an input path: text or a Parquet table. The files tell, whatever the path is called.
+"""What lies at an input path: text, or a table in Parquet or JSON. The files tell, whatever the path is called.
 
 The output folder of a job stands for the table in it, so that one job's output is the next one's input:
 
 * ``ingest-dump`` for its ``rows``, and ``append-new-comments`` for the rows of all its loads;
-* an export with ``users``, ``posts`` and ``comments`` for the one of them that is asked for;
-* a stream for the committed rows of its ``table``, without the lines that it set aside.
+* an export with ``posts``, ``comments`` and perhaps ``users`` for the one of them that is asked for;
+* a stream for the committed rows of its ``table``, without the lines that it set aside;
+* a join for the comments of its pairs, be they rows or lines;
+* threads and histories, whole or in pages, for the posts or the comments in them.
 """
 
 from __future__ import annotations
 
 import re
+import zlib
 from dataclasses import dataclass
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from threadmill.runtime.files import count_matches, exists, first_file, read_start
+from threadmill.runtime.files import count_matches, exists, first_file, read_note, read_start
 from threadmill.schemas import COMMENTS, POSTS, USERS, Entity
+from threadmill.sources import documents
 from threadmill.sources.keyed_table import KeyedTable
+from threadmill.sources.pages import pages_written
+from threadmill.sources.sinks import PAIRS_NOTE
 
 # The format's magic word, and the first byte of the page header or footer that always follows it.
 PARQUET_START = "PAR1\x15"
 
-# How the text outputs begin that have records in them, but in which a dump's reader would see only framing.
+_GZIP_START = b"\x1f\x8b"
+
+# How the files begin that have records in them, but in which a dump's reader would find none.
 _NO_DUMPS = {
     "nested posts, which flatten-nested-comments and nest-question-answers read": r"<post \w+=",
     "nested questions, which restore-questions reads": r"<question \w+=",
     "keyed lines, which join-keyed-files reads": r"[^\s<][^\t\n]*\t[ \t]*<row\s",
+    f"a join's pairs of lines without their {PAIRS_NOTE} note": r"[ \t]*<row\s[^<\n]*> *\t[ \t]*<row\s",
+    "an ORC or Avro table, which has to be turned into Parquet": r"ORC|Obj\x01",
+    "a zip or 7z archive, which has to be unpacked": r"PK\x03\x04|7z\xbc\xaf",
+    "UTF-16 text, which has to be turned into UTF-8": r"\xff\xfe|\xfe\xff",
+}
+_TELLING_BYTES = 2**14
+
+# Where the comment is in a pair of lines, by the order of the two. Either may be padded with tabs, but each has just
+# one "<", and a comment that comes second was joined by its UserId.
+_COMMENT_IN_PAIR = {
+    "user_line comment_line": r"\A(?:[^<]*<[^<]*>[^<\t]*)?\t([^<]*<[^<]*\sUserId\s*=[^<]*)\z",
+    "comment_line user_line": r"\A([^<]*<[^<]*>[^<\t]*)\t",
 }
-_TELLING_BYTES = 256
 
 _VISIBLE = "[^_.]*"
 
@@ -43,22 +62,27 @@ _OTHER_KEYS = [
 
 @dataclass(frozen=True)
 class Source:
-    """A file, a pattern, or a folder with all files in and below it. A table without files needs a ``schema``."""
+    """A file, a pattern, or a folder with all files in and below it. A table without files needs a ``schema``.
+
+    Of a text with a ``record_pattern``, only that pattern's first group in each line is meant.
+    """
 
     spark: SparkSession
     path: str
     is_table: bool
     schema: str | None = None
+    table_format: str = "parquet"
+    record_pattern: str | None = None
 
     @cached_property
-    def options(self) -> dict[str, bool]:
+    def options(self) -> dict[str, bool | str]:
         """The reader options with which a batch and a stream both see every file.
 
         Spark can either search subfolders or read columns from ``name=value`` folders, and by default skips the
-        files of any other subfolder.
+        files of any other subfolder. A broken JSON document could be a whole thread, so it fails the scan.
         """
         partitions, entries = (count_matches(self.spark, f"{self.path}/{names}") for names in ("[^.]*=*", _VISIBLE))
-        return {"recursiveFileLookup": not (self.is_table and 0 < partitions >= entries)}
+        return {"recursiveFileLookup": not (self.is_table and 0 < partitions >= entries), "mode": "failfast"}
 
     @cached_property
     def is_keyed(self) -> bool:
@@ -71,6 +95,8 @@ class Source:
             return self.spark.read.schema(self.schema).parquet()
         if self.is_keyed:
             return KeyedTable.open(self.spark, self.path).read()
+        if self.table_format == "json":
+            return self.spark.read.json(self.path, documents.noted_schema(self.spark, self.path), **self.options)
         table = self.spark.read.options(**self.options).parquet(self.path)
         if self.options["recursiveFileLookup"] and count_matches(self.spark, f"{self.path}/{_VISIBLE}/{_VISIBLE}"):
             merged = self.spark.read.options(**self.options, mergeSchema=True).parquet(self.path)
@@ -78,6 +104,13 @@ class Source:
                 raise ValueError(f"{self.path} holds tables with different columns; name one of them")
         return table
 
+    @cached_property
+    def complete_table(self) -> DataFrame:
+        """The table for a batch to read. If its rows are pages, each comes once, and a missing one is an error."""
+        if not documents.is_paged(self.table):
+            return self.table
+        return documents.complete_documents(self.table, pages_written(self.spark, self.path))
+
     @property
     def has_lines(self) -> bool:
         """Whether this is text, or text that has been landed in a table as ``line_no`` and ``line``."""
@@ -95,6 +128,8 @@ class Source:
         A column that the table lacks is null, like an absent attribute. A table of something else is refused. Of a
         join's pairs, and of the records restored from an archive, the comments are taken.
         """
+        if documents.record_lists(rows.schema) and (rows := documents.unnested(rows, entity)) is None:
+            raise ValueError(f"{self.path} is no table of {entity.name}: its documents hold none")
         stored = set(rows.columns)
         key, prefix, held = next((found for found in _OTHER_KEYS if found[0] in stored), (None, "", None))
         if "id" in stored:
@@ -124,20 +159,41 @@ def discover(spark: SparkSession, path: str, entity: Entity | None = None) -> So
     file = first_file(spark, path, least_bytes=1) or first_file(spark, path)
     if file is None:
         raise FileNotFoundError(f"{path} holds no file")
-    start = read_start(spark, file, _TELLING_BYTES).decode("latin-1")
+    start = _start_of(spark, file)
     if start.startswith(PARQUET_START):
         return Source(spark, path, is_table=True)
+    return Source(spark, path, is_table=False) if entity is None else _records_in_text(spark, path, entity, start)
+
+
+def _records_in_text(spark: SparkSession, path: str, entity: Entity, start: str) -> Source:
+    if re.match(r'\{\s*"', start) or exists(spark, f"{path}/{documents.SCHEMA_NOTE}"):
+        return Source(spark, path, is_table=True, table_format="json")
+    if exists(spark, f"{path}/{PAIRS_NOTE}"):
+        if entity.name != COMMENTS.name:
+            raise ValueError(f"{path} is no dump of {entity.name}: it holds a join's pairs, which stand for comments")
+        order = read_note(spark, f"{path}/{PAIRS_NOTE}")
+        return Source(spark, path, is_table=False, record_pattern=_COMMENT_IN_PAIR[order])
     for form, pattern in _NO_DUMPS.items():
-        if entity is not None and re.match(pattern, start):
+        if re.match(pattern, start):
             raise ValueError(f"{path} is no dump of {entity.name}: it holds {form}")
     return Source(spark, path, is_table=False)
 
 
+def _start_of(spark: SparkSession, file: str) -> str:
+    """The first bytes of a file's content, unzipped, with one character for each."""
+    start = read_start(spark, file, _TELLING_BYTES)
+    if start.startswith(_GZIP_START):
+        if not file.endswith(".gz"):
+            raise ValueError(f"{file} is compressed with gzip, but Spark unzips only names that end in .gz")
+        start = zlib.decompressobj(16 + zlib.MAX_WBITS).decompress(start, _TELLING_BYTES)
+    return start.decode("latin-1")
+
+
 def _data_path(spark: SparkSession, path: str, entity: Entity | None) -> str:
     def has(*names: str) -> bool:
         return all(exists(spark, f"{path}/{name}") for name in names)
 
-    if entity is not None and has(USERS.name, POSTS.name, COMMENTS.name):
+    if entity is not None and has(POSTS.name, COMMENTS.name):
         return f"{path}/{entity.name}"
     if has("rows", "quarantine"):
         return f"{path}/rows"

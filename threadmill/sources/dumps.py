@@ -121,7 +121,7 @@ def read_entity(spark: SparkSession, path: str, entity: Entity) -> DataFrame:
     source = discover(spark, path, entity)
     if source.has_lines:
         records = Dump.from_files(spark, path, entity, numbered=True).records
-    elif "line_no" not in (records := source.as_entity(source.table, entity)).columns:
+    elif "line_no" not in (records := source.as_entity(source.complete_table, entity)).columns:
         return records
     latest = last_per_key(records.select("line_no", *entity.columns).where(present("id")), ["id"], "line_no")
     with steady_splits(spark):

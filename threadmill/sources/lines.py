@@ -41,8 +41,8 @@ def read_lines(spark: SparkSession, path: str, numbered: bool = False, entity: E
     """
     source = discover(spark, path, entity)
     if not source.is_table:
-        return _lines_of(text_only(spark.read.options(**source.options).text(source.path)), numbered)
-    lines = table_lines(source, materialize(source.table) if source.is_keyed else source.table, entity)
+        return _lines_of(text_lines(source, spark.read.options(**source.options).text(source.path)), numbered)
+    lines = table_lines(source, materialize(source.table) if source.is_keyed else source.complete_table, entity)
     return lines if "line_no" in lines.columns else _lines_of(lines, numbered)
 
 
@@ -52,6 +52,13 @@ def text_only(text: DataFrame) -> DataFrame:
     return text.where(F.when(F.col("value").startswith(PARQUET_START), refusal).otherwise(True))
 
 
+def text_lines(source: Source, text: DataFrame) -> DataFrame:
+    """A batch or streaming text scan, narrowed to the records if its lines hold more than those."""
+    if source.record_pattern is None:
+        return text_only(text)
+    return text_only(text).withColumn("value", F.regexp_extract("value", source.record_pattern, 1)).where("value <> ''")
+
+
 def table_lines(source: Source, rows: DataFrame, entity: Entity | None) -> DataFrame:
     """A batch or streaming scan of a table as lines if it has line numbers, and else as a text scan would give it."""
     if source.has_lines:

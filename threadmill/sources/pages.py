@@ -7,6 +7,8 @@ element are gone.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -41,12 +43,13 @@ def page_attributes(attributes: ColumnOrName) -> Column:
     return F.format_string('%s PartNo="%d" PartCount="%d"', F.rtrim(attributes), "part_no", "part_count")
 
 
-def write_pages(pages: DataFrame, path: str) -> None:
-    """Write the column ``line``, and the note. Spark counts the last stage of a job exactly once, also on retries."""
+def write_pages(pages: DataFrame, path: str, notes: Mapping[str, str] | None = None) -> None:
+    """Write the column ``line``, and the notes. Spark counts the last stage of a job exactly once, also on retries."""
     counters = Counters()
     with publishing(pages.sparkSession, path) as draft:
         counters.watch_all(pages.select("line")).write.text(draft)
-        write_note(pages.sparkSession, f"{draft}/{_NOTE}", str(counters.report()["written"]))
+        for name, text in {_NOTE: str(counters.report()["written"]), **(notes or {})}.items():
+            write_note(pages.sparkSession, f"{draft}/{name}", text)
 
 
 def pages_written(spark: SparkSession, path: str) -> int:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,15 +10,30 @@ from pyspark.sql import functions as F
 from threadmill.functions.times import format_time
 from threadmill.functions.xml import entity_element
 from threadmill.operators.ordering import Layout
-from threadmill.runtime.files import make_folder, publishing
+from threadmill.runtime.files import make_folder, publishing, write_note
 from threadmill.schemas import TIME, Entity
+from threadmill.sources.documents import SCHEMA_NOTE, is_paged
+from threadmill.sources.pages import write_pages
 
+PAIRS_NOTE = "_pairs"
 
-def write_lines(rows: DataFrame, path: str, by: str | None = None) -> None:
-    """Write the column ``line`` unchanged. ``by`` routes it to one ``<by>=<value>`` folder per value."""
+
+def write_lines(rows: DataFrame, path: str, by: str | None = None, notes: Mapping[str, str] | None = None) -> None:
+    """Write the column ``line`` unchanged. ``by`` routes it to one ``<by>=<value>`` folder per value.
+
+    ``notes`` are small files, by name, that tell a later job what the lines are.
+    """
     folders = [by] if by else []
     with publishing(rows.sparkSession, path) as draft:
         rows.select("line", *folders).write.partitionBy(*folders).text(draft)
+        for name, text in (notes or {}).items():
+            write_note(rows.sparkSession, f"{draft}/{name}", text)
+
+
+def write_pairs(pairs: DataFrame, path: str) -> None:
+    """Write ``user_line`` and ``comment_line`` with a tab between, an absent one empty, and note which is first."""
+    line = F.concat_ws("\t", *(F.coalesce(name, F.lit("")) for name in pairs.columns))
+    write_lines(pairs.select(line.alias("line")), path, notes={PAIRS_NOTE: " ".join(pairs.columns)})
 
 
 def write_tsv(rows: DataFrame, path: str, by: str | None = None, separator: str = "\t", null: str = "") -> None:
@@ -40,8 +55,10 @@ def write_dump(rows: DataFrame, entity: Entity, path: str) -> None:
 
 
 def write_documents(rows: DataFrame, path: str) -> None:
-    """Write each row as one line of JSON, nulls included."""
-    write_lines(rows.select(F.to_json(F.struct("*"), {"ignoreNullFields": "false"}).alias("line")), path)
+    """Write each row as one line of JSON, nulls included. Its types, and the number of any pages, are noted."""
+    lines = rows.select(F.to_json(F.struct("*"), {"ignoreNullFields": "false"}).alias("line"))
+    write = write_pages if is_paged(rows) else write_lines
+    write(lines, path, notes={SCHEMA_NOTE: rows.schema.json()})
 
 
 def write_ordered(layout: Layout, path: str) -> None:

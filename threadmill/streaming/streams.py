@@ -20,7 +20,7 @@ from threadmill.schemas import LINES, Entity
 from threadmill.sources.discovery import Source, discover
 from threadmill.sources.dumps import Dump
 from threadmill.sources.keyed_table import KeyedTable
-from threadmill.sources.lines import locate_lines, table_lines, text_only
+from threadmill.sources.lines import locate_lines, table_lines, text_lines
 from threadmill.sources.sinks import write_table
 from threadmill.sources.tables import small_table
 
@@ -59,8 +59,9 @@ def _arriving(spark: SparkSession, path: str, entity: Entity, awaited_schema: st
     else:
         source = discover(spark, path, entity)
     if not source.is_table:
-        return locate_lines(text_only(_load(spark.readStream.format("text"), source)))
-    lines = table_lines(source, _load(spark.readStream.format("parquet").schema(source.table.schema), source), entity)
+        return locate_lines(text_lines(source, _load(spark.readStream.format("text"), source)))
+    reader = spark.readStream.format(source.table_format).schema(source.table.schema)
+    lines = table_lines(source, _load(reader, source), entity)
     return lines if "line_no" in lines.columns else locate_lines(lines)
 
 
