@@ -62,6 +62,13 @@ def test_anchors_find_exactly_what_whole_text_patterns_find(text):
         ('{{"phone_number": "{}"}}', "local_phone", "555.010.0199"),
         ("IBAN {} is mine", "iban", "DE89 3704 0044 0532 0130 00"),
         ("my account is {}.", "iban", "GB82WEST12345698765432"),
+        ("pay to {} BY MONDAY", "iban", "DE89 3704 0044 0532 0130 00"),
+        ("({})", "iban", "FR1420041010050500013M02606"),
+        ("paid by {}.", "card_details", "4111 1111 1111 1111 12/27 123"),
+        ("{} Ann Lee", "card_details", "378282246310005|03|2029|1234"),
+        ("card and code: {}", "card_details", "5555-5555-5555-4444 737"),
+        ("call {}. 2024 was good", "run_on_phone", "+44 20 7946 0958"),
+        ("{} - 0900-1700", "run_on_phone", "+1 (202) 555-0100"),
         ("Routing no. {}", "routing_number", "123456780"),
         ("SSN: {}", "social_security_number", "123-45-6789"),
         ("Kontonummer unbekannt, Acct #{} closed", "account", "0012-3456-78"),
@@ -79,6 +86,9 @@ def test_parsers_settle_the_boundaries(around, kind, value):
     "text",
     [
         "IBAN DE89 3704 0044 0532 0130 01",
+        "DE89 3704 0044 0532 0130 001, XDE89370400440532013000, de89370400440532013000",
+        "4111 1111 1111 1112 12/27, 4111 1111 1111 1111 13/27, 7 4111 1111 1111 1111 12/27",
+        "+1 202 555 0100 1234 5678, +12. 345 678 901 234 567",
         "routing 123456789, SSN 666-45-6789, SSN 123-00-6789",
         "hotel 5550123456 and accounting 12345678 and account 2024",
         "std::vector, a::b, 12:30:45, 00:1a:2b:3c:4d:5e",
@@ -90,7 +100,9 @@ def test_look_alikes_are_left_alone(text):
     assert added(text) == []
 
 
-@pytest.mark.parametrize("unit", ["a", "a@", "1", "1.", "+1 ", "a:", "://", "(at)", "iban ", "1 Ab street ", "mailto:"])
+@pytest.mark.parametrize(
+    "unit", ["a", "a@", "1", "1.", "+1 ", "a:", "://", "(at)", "iban ", "1 Ab street ", "mailto:", "4", "4111 ", "DE89 "]
+)
 def test_hostile_texts_take_linear_time(unit):
     started = time.process_time()
     SCANNER.spans((unit * (300_000 // len(unit)) + "@").encode())
@@ -107,6 +119,18 @@ def test_the_report_equals_the_patterns(spark, tables):
     assert not found
 
 
+def test_placeholders_are_numbered_within_each_text_and_kinds_can_be_chosen(spark):
+    first = "ann@a.example, bo@a.example, ANN@a.example at 10.0.0.1: +1 202 555 0100 or +1 (202) 555-0100"
+    docs = corpus(spark, [(1, first), (2, "bo@a.example"), (3, None)])
+    assert dict(redact_personal_data(docs, ["email", "phone"], numbered=True).select("doc_id", "text").collect()) == {
+        1: "[EMAIL_1], [EMAIL_2], [EMAIL_1] at 10.0.0.1: [PHONE_1] or [PHONE_1]",
+        2: "[EMAIL_1]",
+        3: None,
+    }
+    with pytest.raises(ValueError, match="unknown kind mail"):
+        redact_personal_data(docs, ["mail"])
+
+
 def test_odd_rows_and_redaction(spark):
     long = "word " * 400_000
     texts = [(1, "é😀 zoë@a.example, +1 (202) 555-0100"), (2, f"{long}10.0.0.1"), (3, "0" * 5_000 + ".1.2.3")]

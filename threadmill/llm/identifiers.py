@@ -34,9 +34,37 @@ _THREE_PARTS = re.compile(r"(?:\.[0-9]+){3}")
 _IPV6_REST = re.compile(r"[0-9A-Fa-f:]*(?:(?:\.[0-9]+){3})?")
 _GROUPED_DIGITS = re.compile(r"[0-9](?:[ -]?[0-9])+")
 _DIALLED = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
+_CLOSELY_DIALLED = re.compile(r"\+\d{1,3}(?: ?\(\d{1,4}\))?(?:[ .-]?\d){6,14}(?![ .-]?\d)", re.A)
+_CARD_AND_DETAILS = re.compile(
+    r"(?<![\w+.])(?<!\d[ -])(?P<number>\d{4}(?:[ -]?\d{4}){3}|3[47]\d\d[ -]?\d{6}[ -]?\d{5})"
+    r"(?:[ |](?:0[1-9]|1[0-2])[/|-](?:20)?\d\d(?:[ |]\d{3,4})?|[ |]\d{3}(?![ -]\d))(?!\w)",
+    re.A,
+)
 _LOGIN = re.compile(r"[^\s/?#@<>\"]+(?=@[\w\[])")
 _MAIL_TARGET = re.compile(r"[\w.+-]+%40[\w-]+(?:\.[\w-]+)+")
 
+# The length of an IBAN, and the European countries whose IBANs have it (ISO 13616).
+_IBAN_COUNTRIES = {
+    15: "NO",
+    16: "BE",
+    18: "DK FI NL",
+    19: "SI",
+    20: "AT EE LT LU",
+    21: "CH HR LI LV",
+    22: "BG DE GB IE",
+    24: "CZ ES RO SE SK",
+    25: "PT",
+    26: "IS TR",
+    27: "FR GR IT MC",
+    28: "CY HU PL",
+    31: "MT",
+}
+IBAN_SHAPES = {
+    country: re.compile(rf"(?<!\w){country}\d\d(?: ?[A-Z\d]){{{length - 4}}}(?!\w)", re.A)
+    for length, countries in _IBAN_COUNTRIES.items()
+    for country in countries.split()
+}
+
 # What may stand between a cue and its value, as in "account no.: 123" or '"phone_number": "123"'.
 _LINK = re.compile(r"(?:[ _-]?(?:number|num|nr|no|id))?(?![^\W\d])(?: is\b)?[\s\"'.:=#]{0,6}", re.I)
 
@@ -114,6 +142,27 @@ def phone(text: str, start: int, end: int, floor: int) -> Candidate | None:
     return number and Candidate(*number.span(), 10 <= len(_digits(number[0])) <= 15)
 
 
+def card_details(text: str, start: int, end: int, floor: int) -> Candidate | None:
+    """A card number with its expiry date or security code, whose digits :func:`card` would take for its own."""
+    found = _CARD_AND_DETAILS.match(text, start)
+    return found and Candidate(*found.span(), passes_luhn(_digits(found["number"])))
+
+
+def run_on_phone(text: str, start: int, end: int, floor: int) -> Candidate | None:
+    """A number that :func:`phone` finds too long, because another follows after a full stop, a dash or a bracket."""
+    if not (loose := phone(text, start, end, floor)):
+        return None
+    close = not loose.is_valid and _CLOSELY_DIALLED.match(text, start)
+    return Candidate(*close.span(), 10 <= len(_digits(close[0])) <= 15) if close else None
+
+
+def bare_iban(text: str, start: int, end: int, floor: int) -> Candidate | None:
+    """Without a cue word, an IBAN has to be in capitals and of its country's length."""
+    shape = IBAN_SHAPES.get(text[start : start + 2])
+    found = shape and shape.match(text, start)
+    return found and Candidate(*found.span(), _iban(found[0]) == found[0])
+
+
 def login(text: str, start: int, end: int, floor: int) -> Candidate | None:
     """The user, and any password, between a URL's scheme and its host."""
     found = _LOGIN.match(text, end)

@@ -8,7 +8,7 @@ settle the boundaries and test the checksum or range. The scan is one pass over
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from itertools import product
 from string import digits
 
@@ -25,6 +25,8 @@ from threadmill.llm.tasks import map_texts
 # The kinds that their own shape gives away. All others take a cue, or a closer look at their surroundings.
 SHAPED_KINDS = ("email", "ip", "card", "phone")
 
+_WITHOUT_SEPARATORS = str.maketrans("", "", " -()")
+
 
 def _spellings(*choices: str | list[str]) -> list[str]:
     return ["".join(parts) for parts in product(*choices)]
@@ -36,6 +38,8 @@ _RULES = [
     ("ip", _spellings(digits, ".", digits), identifiers.ipv4),
     ("card", _spellings(digits, ["", " ", "-"], digits), identifiers.card),
     ("phone", _spellings("+", digits), identifiers.phone),
+    ("card_details", _spellings("23456", digits, digits, digits), identifiers.card_details),
+    ("run_on_phone", _spellings("+", digits), identifiers.run_on_phone),
     ("international_email", ["@"], identifiers.international_email),
     ("disguised_email", ["[at]", "(at)", "{at}"], identifiers.spelled_email),
     ("disguised_email", ["mailto:"], identifiers.mail_link),
@@ -43,6 +47,7 @@ _RULES = [
     ("ipv6", _spellings(":", f"{digits}abcdef:"), identifiers.ipv6),
     ("local_phone", ["tel", "telephone", "telefon", "phone", "mobile", "fax", "sms"], identifiers.local_phone),
     ("iban", ["iban", "account", "konto", "compte", "cuenta"], identifiers.iban),
+    ("iban", _spellings([*map(str.lower, identifiers.IBAN_SHAPES)], digits), identifiers.bare_iban),
     ("routing_number", ["routing", "aba"], identifiers.routing_number),
     ("social_security_number", ["ssn", "social security"], identifiers.social_security_number),
     ("account", ["account", "acct", "konto", "compte", "cuenta", "passport"], identifiers.account_number),
@@ -52,6 +57,8 @@ _RULES = [
     ("street", ["calle", "avenida", "paseo", "plaza"], identifiers.spanish_street),
 ]
 
+KINDS = tuple(dict.fromkeys(kind for kind, _, _ in _RULES))
+
 
 class Scanner:
     """Finds the personal data of one text at a time."""
@@ -77,7 +84,7 @@ class Scanner:
                     floors[rule] = candidate.end
                     if candidate.is_valid:
                         found.append((candidate.start, rule, kind, candidate.end))
-        return [(kind, start, end) for start, _, kind, end in sorted(found)]
+        return list(dict.fromkeys((kind, start, end) for start, _, kind, end in sorted(found)))
 
 
 def find_personal_data(docs: DataFrame) -> DataFrame:
@@ -85,35 +92,47 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
 
     Four kinds are known by their shape: an ASCII ``email``; an ``ip`` of four parts up to 255; a ``card`` of 14 to
     19 digits that pass the Luhn test; and a ``phone`` of 10 to 15 digits after a plus. Further kinds are other and
-    disguised mail addresses, logins in URLs, IPv6 and street addresses, and, after a cue word, local phone numbers,
-    IBANs, and routing, social security and account numbers.
+    disguised mail addresses, logins in URLs, IPv6 and street addresses, IBANs, cards and phone numbers that run on
+    into other digits, and, after a cue word, local phone numbers and routing, social security and account numbers.
 
     Offsets count code points and the end is exclusive. Spans of different kinds may overlap. They are ordered by
     start, and then with ``SHAPED_KINDS`` first, in that order. A null or empty text has none. A text of any length is
     read whole, in linear time.
     """
+    scanner = Scanner()
 
     def scan(texts: list[bytes]) -> Iterator[tuple[list[Span]]]:
-        scanner = Scanner()
         return ((scanner.spans(text),) for text in texts)
 
     return map_texts(id_and_text(docs), scan, SPANS)
 
 
-def redact_personal_data(docs: DataFrame) -> DataFrame:
+def redact_personal_data(docs: DataFrame, kinds: Iterable[str] = KINDS, numbered: bool = False) -> DataFrame:
     """The same rows and columns, with personal data in ``text`` replaced by its kind, as in ``[EMAIL]``.
 
+    Only the given ``kinds`` are replaced. With ``numbered``, each text counts its distinct values of a kind from 1,
+    as in ``[EMAIL_2]``: a reader can still tell who is meant again, and nothing links one text with another.
     Overlapping spans become one placeholder, named after the first. Null stays null.
     """
+    kinds, scanner = frozenset(kinds), Scanner()
+    if unknown := sorted(kinds.difference(KINDS)):
+        raise ValueError(f"unknown kind {', '.join(unknown)}; choose from {', '.join(KINDS)}")
+
+    def clean(encoded: bytes) -> str:
+        text, spans = encoded.decode(errors="replace"), [span for span in scanner.spans(encoded) if span[0] in kinds]
+        return replace_spans(text, _numbered(text, spans) if numbered else spans, lambda kind: f"[{kind.upper()}]")
 
     @F.arrow_udf("string")
     def redacted(texts: pa.Array) -> pa.Array:
-        scanner = Scanner()
-
-        def clean(text: bytes) -> str:
-            return replace_spans(text.decode(errors="replace"), scanner.spans(text), lambda kind: f"[{kind.upper()}]")
-
         encoded = (text.as_py() for text in texts.cast(pa.large_binary()))
         return pa.array((None if text is None else clean(text) for text in encoded), texts.type, size=len(texts))
 
     return docs.withColumn("text", redacted(F.col("text").cast("string")))
+
+
+def _numbered(text: str, spans: list[Span]) -> Iterator[Span]:
+    """Values that differ only in case, spaces, dashes and brackets get the same number."""
+    numbers = defaultdict(dict)
+    for kind, start, end in spans:
+        value = text[start:end].casefold().translate(_WITHOUT_SEPARATORS)
+        yield f"{kind}_{numbers[kind].setdefault(value, len(numbers[kind]) + 1)}", start, end
