@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from tests.llm.support import CLASHING, table_rows
 from threadmill.llm import whitening
 from threadmill.llm.chebyshev import leading_eigenpairs
+from threadmill.llm.jobs import whiten_embeddings
 from threadmill.llm.queries import whitened_embeddings
-from threadmill.llm.whitening import fit_whitening, whiten
+from threadmill.llm.whitening import Whitening, fit_whitening, whiten
 
 SPECTRA = {
     "flat": np.linspace(1.2, 1.0, 64),
@@ -106,6 +107,23 @@ def test_directions_without_variance_give_no_component(spark, rows, expected):
     assert [np.round(row.whitened, 9).tolist() for row in found] == expected
 
 
+def test_a_saved_model_puts_later_vectors_into_the_same_space(spark, tmp_path):
+    rows = (np.random.default_rng(4).normal(size=(30, 5)) * np.arange(1, 6)).tolist()
+    reports, found = [], []
+    for name, given in [("first", rows), ("later", [*rows[:2], [1.0], None])]:
+        vectors(spark, given).select("vec_id", "embedding").write.parquet(f"{tmp_path}/{name}")
+        paths = f"{tmp_path}/{name}", f"{tmp_path}/{name}-whitened"
+        reports.append(whiten_embeddings(spark, *paths, components=3, saved_model=f"{tmp_path}/model"))
+        found.append(np.array([row.whitened for row in sorted(spark.read.parquet(paths[1]).collect())]))
+    assert reports[1] == reports[0] | dict(written=2, dropped=2)
+    assert found[1] == pytest.approx(found[0][:2], abs=1e-14)
+
+
+def test_the_model_of_no_vectors_can_be_saved_too(spark, out):
+    fit_whitening(vectors(spark, [])).save(spark, out)
+    assert whiten(vectors(spark, [[1.0]]), Whitening.load(spark, out)).isEmpty()
+
+
 def test_partial_sums_of_many_tasks_are_added_in_a_tree(spark, as_if_large, monkeypatch):
     monkeypatch.setattr(whitening, "_FAN_IN", 2)
     rows = np.random.default_rng(3).normal(size=(3_000, 6)) * np.arange(1, 7)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from threadmill.llm.collocations import mine_collocations
@@ -11,15 +13,16 @@ from threadmill.llm.language_model import fit_language_model, score_documents
 from threadmill.llm.minhash import MinHash
 from threadmill.llm.near_duplicates import drop_near_duplicates
 from threadmill.llm.packing import CAPACITY, assemble_sequences, pack_documents
-from threadmill.llm.personal_data import redact_personal_data
+from threadmill.llm.personal_data import KINDS, redact_personal_data
 from threadmill.llm.quality import judge_quality
 from threadmill.llm.repeated_passages import remove_repeated_passages
 from threadmill.llm.secret_scan import redact_secrets
 from threadmill.llm.sharding import write_shards
 from threadmill.llm.token_counts import count_tokens
-from threadmill.llm.whitening import fit_whitening, whiten
+from threadmill.llm.whitening import Whitening, fit_whitening, whiten
 from threadmill.plans import batch_job
 from threadmill.runtime.counters import Report
+from threadmill.runtime.files import exists
 from threadmill.sources.sinks import write_table
 
 
@@ -95,18 +98,32 @@ def tokens(spark: SparkSession, documents: str, model: str, output: str) -> Repo
 
 
 @batch_job
-def whiten_embeddings(spark: SparkSession, embeddings: str, output: str, components: int = 8) -> Report:
-    """Write each vec_id with its embedding whitened on the leading principal components."""
+def whiten_embeddings(
+    spark: SparkSession, embeddings: str, output: str, components: int = 8, saved_model: str | None = None
+) -> Report:
+    """Write each vec_id with its embedding whitened on the leading principal components.
+
+    The model in ``saved_model`` is used as it is, or fitted and saved there first. Vectors that are unusable or not
+    of its length are counted as dropped.
+    """
     vectors = spark.read.parquet(embeddings)
-    model = fit_whitening(vectors, components)
+    if saved_model is None:
+        model = fit_whitening(vectors, components)
+    elif exists(spark, saved_model):
+        model = Whitening.load(spark, saved_model)
+    else:
+        model = fit_whitening(vectors, components).save(spark, saved_model)
     fit = dict(passes=model.components.passes, explained=model.explained.sum(), identity_error=model.identity_error)
-    return _publish(whiten(vectors, model, "vec_id"), output) | fit
+    report = _publish(whiten(vectors, model, "vec_id"), output)
+    return report | {"dropped": vectors.count() - report["written"]} | fit
 
 
 @batch_job
-def depersonalize(spark: SparkSession, documents: str, output: str) -> Report:
-    """Write documents with their personal data replaced by its kind."""
-    return _publish(redact_personal_data(spark.read.parquet(documents)), output)
+def depersonalize(
+    spark: SparkSession, documents: str, output: str, kinds: Sequence[str] = KINDS, numbered: bool = False
+) -> Report:
+    """Write documents with their personal data replaced by its kind, and if wanted by a number within the text."""
+    return _publish(redact_personal_data(spark.read.parquet(documents), kinds, numbered), output)
 
 
 @batch_job

@@ -7,20 +7,23 @@ traffic follow dimensions times components, whatever the number of rows. Nothing
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable, Iterator
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from threadmill.llm.chebyshev import Eigenpairs, leading_eigenpairs
+from threadmill.runtime.files import publishing, read_note, write_note
 from threadmill.runtime.sizing import input_bytes, task_bytes
 from threadmill.runtime.workspace import discarding_intermediates, materialize
 
+_MODEL_FILE = "whitening.json"
 _SLAB_VALUES = 2**17
 _LEAST_TASK_BYTES = 2 * 2**20
 
@@ -46,6 +49,22 @@ class Whitening:
         """Each component's share of the total variance."""
         return self.components.values / self.variance
 
+    def save(self, spark: SparkSession, path: str) -> Whitening:
+        """Write the model, to the last digit, into a new folder, so that later vectors land in the same space."""
+        with publishing(spark, path) as draft:
+            write_note(spark, f"{draft}/{_MODEL_FILE}", json.dumps(asdict(self), default=np.ndarray.tolist))
+        return self
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> Whitening:
+        def with_arrays(fields: dict) -> dict:
+            return {name: np.array(value) if isinstance(value, list) else value for name, value in fields.items()}
+
+        saved = json.loads(read_note(spark, f"{path}/{_MODEL_FILE}"), object_hook=with_arrays)
+        pairs = saved.pop("components")
+        pairs["vectors"] = pairs["vectors"].reshape(len(saved["sums"]), len(pairs["values"]))
+        return cls(**saved, components=Eigenpairs(**pairs))
+
 
 def fit_whitening(
     vectors: DataFrame, components: int = 8, column: str = "embedding", tolerance: float = 1e-13, seed: int = 0
