@@ -13,6 +13,7 @@ from threadmill.schemas import COMMENTS, POSTS, USERS
 from threadmill.sources.discovery import discover
 from threadmill.sources.dumps import Dump, read_entity
 from threadmill.sources.lines import read_keyed_lines, read_lines, read_tsv, read_words
+from threadmill.sources.pages import MissingPages
 from threadmill.sources.tables import small_table, table_path
 from threadmill.streaming import ingest, summaries
 
@@ -191,6 +192,18 @@ def test_a_tag_export_is_self_contained(job, tables, tmp_path):
         assert report[f"{name}_written"] == len(lines) > 0
 
 
+def test_a_search_counts_a_repeated_page_once_and_notices_a_missing_one(spark):
+    def search(*numbers: int) -> list[tuple]:
+        pages = [dict(word="rim", month_start=None, part_no=n, part_count=2, post_ids=[10 * n]) for n in numbers]
+        columns = "word string, month_start date, part_no bigint, part_count bigint, post_ids array<bigint>"
+        asked = small_table(spark, [dict(search_no=1, text="rim")], "search_no int, text string")
+        return tuples(searching.matching_posts(small_table(spark, pages, columns), asked))
+
+    assert search(2, 1, 2) == [(1, 10), (1, 20)]
+    with pytest.raises(MissingPages, match="the list of rim has 1 of its 2 pages"):
+        search(2, 2)
+
+
 def test_searches_reuse_a_saved_index_of_either_shape(spark, job, tables, tmp_path, monkeypatch):
     posts = table_path(tables, "site_posts")
     write_text(tmp_path / "searches" / "0.txt", searching.EXAMPLE_SEARCHES)

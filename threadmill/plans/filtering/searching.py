@@ -23,6 +23,7 @@ from threadmill.schemas import POSTS
 from threadmill.sources.discovery import discover
 from threadmill.sources.dumps import read_entity
 from threadmill.sources.lines import read_lines
+from threadmill.sources.pages import complete_pages
 from threadmill.sources.sinks import write_table
 from threadmill.sources.tables import read_spread, read_table, small_table
 
@@ -34,15 +35,20 @@ SEARCH_PAGE_SIZE = 10_000
 # Up to so many words are named in the scan itself, which then skips the parts of the index that have none of them.
 MAX_PUSHED_WORDS = 1_000
 
+_PAGE = ("month_start", "part_no", "part_count")
+
 
 def matching_posts(index: DataFrame, searches: DataFrame) -> DataFrame:
     """``search_no`` and ``post_id`` wherever a post has every word of a search's ``text``.
 
-    A search is cut into words as a title is. One without words, or with an unknown word, matches nothing.
+    A search is cut into words as a title is. One without words, or with an unknown word, matches nothing. Of a paged
+    index, a repeated page counts once, and a searched word whose list for a month lacks a page is an error.
     """
     searches = materialize(searches.select("search_no", F.array_distinct(words("text")).alias("words")))
     terms = searches.withColumn("word", F.explode("words"))
-    lists = materialize(_lists_of(index.select("word", "post_ids"), terms.select("word").distinct()))
+    page = _page_columns(index)
+    lists = _lists_of(index.select("word", "post_ids", *page), terms.select("word").distinct())
+    lists = _complete_lists(lists) if page else materialize(lists)
     sizes = lists.groupBy("word").agg(F.sum(F.size("post_ids")).alias("posts"))
     rarest = F.min(F.struct("posts", "word"))["word"].alias("word")
     starts = salted_join(terms, sizes, "word", "left").groupBy("search_no", "words").agg(rarest)
@@ -54,6 +60,15 @@ def matching_posts(index: DataFrame, searches: DataFrame) -> DataFrame:
     return met.where("count = needed").select("search_no", "post_id")
 
 
+def _page_columns(index: DataFrame) -> tuple[str, ...]:
+    return _PAGE if set(_PAGE) <= set(index.columns) else ()
+
+
+def _complete_lists(pages: DataFrame) -> DataFrame:
+    named = pages.selectExpr("*", "concat_ws(' in ', word, month_start) as id", "0 as line_no")
+    return complete_pages(named, "the list of")
+
+
 def _lists_of(index: DataFrame, wanted: DataFrame) -> DataFrame:
     few = [row.word for row in wanted.limit(MAX_PUSHED_WORDS + 1).collect()]
     return index.where(F.col("word").isin(few)) if len(few) <= MAX_PUSHED_WORDS else lookup_join(index, wanted, "word")
@@ -84,6 +99,7 @@ def search_saved_index_job(spark: SparkSession, index: str, posts: str, searches
     asked = read_lines(spark, searches, numbered=True).selectExpr("int(line_no) as search_no", "line as text")
     if not exists(spark, index):
         save_word_index(table, index, SEARCH_PAGE_SIZE)
-    found = search_results(discover(spark, index).columns("word", "post_ids"), table, asked)
+    saved = discover(spark, index)
+    found = search_results(saved.columns("word", "post_ids", *_page_columns(saved.table)), table, asked)
     write_table(counters.watch_all(found, "matches"), output)
     return counters.report()
