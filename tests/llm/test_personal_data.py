@@ -101,7 +101,8 @@ def test_look_alikes_are_left_alone(text):
 
 
 @pytest.mark.parametrize(
-    "unit", ["a", "a@", "1", "1.", "+1 ", "a:", "://", "(at)", "iban ", "1 Ab street ", "mailto:", "4", "4111 ", "DE89 "]
+    "unit",
+    ["a", "a@", "1", "1.", "+1 ", "a:", "://", "(at)", "iban ", "1 Ab street ", "mailto:", "4", "4111 ", "DE89 "],
 )
 def test_hostile_texts_take_linear_time(unit):
     started = time.process_time()
