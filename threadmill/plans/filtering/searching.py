@@ -23,7 +23,7 @@ from threadmill.schemas import POSTS
 from threadmill.sources.discovery import discover
 from threadmill.sources.dumps import read_entity
 from threadmill.sources.lines import read_lines
-from threadmill.sources.pages import complete_pages
+from threadmill.sources.pages import complete_pages, pages_written, require_written_rows
 from threadmill.sources.sinks import write_table
 from threadmill.sources.tables import read_spread, read_table, small_table
 
@@ -93,13 +93,16 @@ def search_saved_index(spark: SparkSession, tables: str, searches: Sequence[str]
 def search_saved_index_job(spark: SparkSession, index: str, posts: str, searches: str, output: str) -> Report:
     """Answer the searches in a file, one to a line, from a word index, which is built if it is not there yet.
 
-    Any index that post-word-index wrote will do. It finds the posts as they were when it was built.
+    Any index that post-word-index wrote will do. It finds the posts as they were when it was built. One that has
+    lost rows since then fails the job, as its words would pass for unknown ones.
     """
     counters, table = Counters(), read_entity(spark, posts, POSTS)
     asked = read_lines(spark, searches, numbered=True).selectExpr("int(line_no) as search_no", "line as text")
     if not exists(spark, index):
         save_word_index(table, index, SEARCH_PAGE_SIZE)
     saved = discover(spark, index)
-    found = search_results(saved.columns("word", "post_ids", *_page_columns(saved.table)), table, asked)
+    page = _page_columns(saved.table)
+    require_written_rows(saved.table, ["word", *(page or ["month_start"])], pages_written(spark, saved.path))
+    found = search_results(saved.columns("word", "post_ids", *page), table, asked)
     write_table(counters.watch_all(found, "matches"), output)
     return counters.report()

@@ -1,4 +1,4 @@
-"""Writing dumps: from a loaded table, or made up for a load test."""
+"""Writing dumps, from a loaded table or made up for a load test, and tables for other tools."""
 
 from __future__ import annotations
 
@@ -8,9 +8,9 @@ from threadmill.plans import batch_job
 from threadmill.runtime.counters import Counters, Report
 from threadmill.runtime.workspace import scratch_path
 from threadmill.schemas import COMMENTS, POSTS, entity_named
-from threadmill.sources.dumps import Dump
+from threadmill.sources.dumps import Dump, read_entity
 from threadmill.sources.lines import read_lines, read_words
-from threadmill.sources.sinks import write_dump
+from threadmill.sources.sinks import write_dump, write_table_as
 from threadmill.sources.synthetic import synthetic_comments
 from threadmill.sources.tables import read_spread, read_table
 
@@ -31,6 +31,24 @@ def export_xml_job(spark: SparkSession, entity: str, table: str, output: str) ->
     return counters.report()
 
 
+def export_posts_csv(spark: SparkSession, tables: str) -> DataFrame:
+    """Export the posts as CSV, and read them back as any job would. Line breaks, padding and empty texts survive."""
+    path = scratch_path(spark, "posts-export")
+    write_table_as(read_spread(spark, tables, "site_posts"), path, "csv")
+    return read_entity(spark, path, POSTS)
+
+
+@batch_job
+def export_table_job(spark: SparkSession, entity: str, source: str, output: str, file_format: str = "csv") -> Report:
+    """Export the users, posts or comments of any input as csv, tsv, json, orc or parquet.
+
+    Of a dump, the last record of each id is taken. Every job reads the result.
+    """
+    counters = Counters()
+    write_table_as(counters.watch_all(read_entity(spark, source, entity_named(entity))), output, file_format)
+    return counters.report()
+
+
 def generate_comments(spark: SparkSession, tables: str, tasks: int = 4, seed: int = 0) -> DataFrame:
     """Made-up comments for a load test that suits the site's size: per task, one for every user."""
     users = read_table(spark, tables, "site_users").count()

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -61,11 +63,11 @@ def ingest_dump_job(spark: SparkSession, entity: str, dump: str, output: str) ->
     return counters.report()
 
 
-def nested_comments(posts: DataFrame) -> DataFrame:
-    """The comments inside nested post records, one row each, with the id of the enclosing post."""
-    children = flatten_children(posts, COMMENTS, "line_no", F.col("id").alias("enclosing_id"))
+def nested_comments(posts: DataFrame, places: Sequence[str] = ("line_no",)) -> DataFrame:
+    """The comments inside nested post records, one row each, with the ``places`` and the id of the enclosing post."""
+    children = flatten_children(posts, COMMENTS, *places, F.col("id").alias("enclosing_id"))
     own = ("score", "text", "creation_date", "user_id", "user_display_name")
-    return children.selectExpr("line_no", "child_no", "enclosing_id as post_id", "id as comment_id", *own)
+    return children.selectExpr(*places, "child_no", "enclosing_id as post_id", "id as comment_id", *own)
 
 
 def flatten_nested_comments(spark: SparkSession, tables: str) -> DataFrame:

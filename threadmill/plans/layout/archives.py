@@ -93,14 +93,20 @@ def restore_paged_archive_job(
     return counters.report() | restored
 
 
+def written_post_pages(spark: SparkSession, site: str, page_size: int) -> str:
+    """Write the dumps among a site's tables as paged post files into an intermediate folder, and name that."""
+    dumps = [Dump.from_table(spark, site, name) for name in ("post_dump", "comment_dump")]
+    folder = intermediate_path(spark)
+    with steady_splits(spark), discarding_intermediates(spark):
+        write_nested_posts(*dumps, folder, page_size)
+    return folder
+
+
 def flatten_paged_comments(spark: SparkSession, tables: str, page_size: int = ARCHIVE_PAGE_SIZE) -> DataFrame:
     """Write the dumps as paged post files, and read their comments back. ``child_no`` runs on through the pages."""
-    dumps = [Dump.from_table(spark, tables, name) for name in ("post_dump", "comment_dump")]
-    folder = intermediate_path(spark)
+    folder = written_post_pages(spark, tables, page_size)
     with steady_splits(spark):
-        with discarding_intermediates(spark):
-            write_nested_posts(*dumps, folder, page_size)
-        return nested_comments(read_nested_posts(spark, folder, "id", "children")).drop("line_no")
+        return nested_comments(read_nested_posts(spark, folder, "id", "children"), places=())
 
 
 def flatten_thread_pages(spark: SparkSession, tables: str, page_size: int = ARCHIVE_PAGE_SIZE) -> DataFrame:

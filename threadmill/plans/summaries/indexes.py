@@ -18,7 +18,8 @@ from threadmill.runtime.counters import Counters, Report
 from threadmill.runtime.sizing import FIELD_BYTES, task_bytes
 from threadmill.schemas import POSTS, QUESTION
 from threadmill.sources.dumps import Dump, read_entity
-from threadmill.sources.sinks import write_table, write_tsv
+from threadmill.sources.pages import write_page_table
+from threadmill.sources.sinks import write_tsv
 from threadmill.sources.tables import read_spread
 
 WIKI_DOMAIN = "pedia.example"
@@ -86,7 +87,7 @@ def post_word_index_pages(spark: SparkSession, tables: str, page_size: int = IND
 
 def save_word_index(posts: DataFrame, path: str, page_size: int | None = None) -> DataFrame:
     """Write the index and read it back. Its files are sorted by word, so a look-up skips most of each."""
-    return write_table(word_index(posts, page_size).sortWithinPartitions("word", "month_start"), path)
+    return write_page_table(word_index(posts, page_size).sortWithinPartitions("word", "month_start"), path)
 
 
 @batch_job

@@ -49,7 +49,12 @@ def count_matches(spark: SparkSession, pattern: str) -> int:
 
 
 def first_file(spark: SparkSession, pattern: str, least_bytes: int = 0) -> str | None:
-    """Some file of that size that Spark would read for a path or pattern. No more is listed than it takes."""
+    """Some file of that size that Spark would read for a path or pattern."""
+    return next(visible_files(spark, pattern, least_bytes), None)
+
+
+def visible_files(spark: SparkSession, pattern: str, least_bytes: int = 0) -> Iterator[str]:
+    """The files of that size that Spark would read for a path or pattern. No more is listed than is asked for."""
     system, location = resolve(spark, pattern)
 
     def search(status) -> Iterator[str]:
@@ -61,13 +66,14 @@ def first_file(spark: SparkSession, pattern: str, least_bytes: int = 0) -> str |
         elif status.getLen() >= least_bytes:
             yield status.getPath().toString()
 
-    return next((file for status in system.globStatus(location) or () for file in search(status)), None)
+    return (file for status in system.globStatus(location) or () for file in search(status))
 
 
-def read_start(spark: SparkSession, path: str, size: int) -> bytes:
-    """The first bytes of a file."""
+def read_start(spark: SparkSession, path: str, size: int, unpacked: bool = False) -> bytes:
+    """The first bytes of a file as they are stored, or ``unpacked`` as Spark's readers would by the file's name."""
     system, location = resolve(spark, path)
-    with closing(system.open(location)) as stream:
+    codecs = spark._jvm.org.apache.spark.sql.execution.datasources.CodecStreams if unpacked else None
+    with closing(codecs.createInputStream(system.getConf(), location) if unpacked else system.open(location)) as stream:
         return bytes(stream.readNBytes(size))
 
 

@@ -1,4 +1,4 @@
-"""What lies at an input path: text, or a table in Parquet or JSON. The files tell, whatever the path is called.
+"""What lies at an input path: text, or a table in Parquet, ORC, JSON or CSV. The files tell, whatever their names.
 
 The output folder of a job stands for the table in it, so that one job's output is the next one's input:
 
@@ -11,36 +11,23 @@ The output folder of a job stands for the table in it, so that one job's output
 
 from __future__ import annotations
 
-import re
-import zlib
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property
+from itertools import islice
 
 from pyspark.sql import DataFrame, SparkSession
 
-from threadmill.runtime.files import count_matches, exists, first_file, read_note, read_start
+from threadmill.runtime.files import count_matches, exists, first_file, read_note, visible_files
 from threadmill.schemas import COMMENTS, POSTS, USERS, Entity
-from threadmill.sources import documents
+from threadmill.sources import documents, formats
+from threadmill.sources.delimited import Header, typed_fields
 from threadmill.sources.keyed_table import KeyedTable
 from threadmill.sources.pages import pages_written
 from threadmill.sources.sinks import PAIRS_NOTE
 
-# The format's magic word, and the first byte of the page header or footer that always follows it.
-PARQUET_START = "PAR1\x15"
-
-_GZIP_START = b"\x1f\x8b"
-
-# How the files begin that have records in them, but in which a dump's reader would find none.
-_NO_DUMPS = {
-    "nested posts, which flatten-nested-comments and nest-question-answers read": r"<post \w+=",
-    "nested questions, which restore-questions reads": r"<question \w+=",
-    "keyed lines, which join-keyed-files reads": r"[^\s<][^\t\n]*\t[ \t]*<row\s",
-    f"a join's pairs of lines without their {PAIRS_NOTE} note": r"[ \t]*<row\s[^<\n]*> *\t[ \t]*<row\s",
-    "an ORC or Avro table, which has to be turned into Parquet": r"ORC|Obj\x01",
-    "a zip or 7z archive, which has to be unpacked": r"PK\x03\x04|7z\xbc\xaf",
-    "UTF-16 text, which has to be turned into UTF-8": r"\xff\xfe|\xfe\xff",
-}
-_TELLING_BYTES = 2**14
+# A text is taken for a dump if one of its first so many files looks like one. The others may be notes beside it.
+_TELLING_FILES = 16
 
 # Where the comment is in a pair of lines, by the order of the two. Either may be padded with tabs, but each has just
 # one "<", and a comment that comes second was joined by its UserId.
@@ -64,7 +51,8 @@ _OTHER_KEYS = [
 class Source:
     """A file, a pattern, or a folder with all files in and below it. A table without files needs a ``schema``.
 
-    Of a text with a ``record_pattern``, only that pattern's first group in each line is meant.
+    Of a text with a ``record_pattern``, only that pattern's first group in each line is meant. Separated text has
+    a ``header``.
     """
 
     spark: SparkSession
@@ -73,6 +61,7 @@ class Source:
     schema: str | None = None
     table_format: str = "parquet"
     record_pattern: str | None = None
+    header: Header | None = None
 
     @cached_property
     def options(self) -> dict[str, bool | str]:
@@ -82,7 +71,8 @@ class Source:
         files of any other subfolder. A broken JSON document could be a whole thread, so it fails the scan.
         """
         partitions, entries = (count_matches(self.spark, f"{self.path}/{names}") for names in ("[^.]*=*", _VISIBLE))
-        return {"recursiveFileLookup": not (self.is_table and 0 < partitions >= entries), "mode": "failfast"}
+        common = {"recursiveFileLookup": not (self.is_table and 0 < partitions >= entries), "mode": "failfast"}
+        return common | (self.header.options if self.header else {})
 
     @cached_property
     def is_keyed(self) -> bool:
@@ -97,9 +87,11 @@ class Source:
             return KeyedTable.open(self.spark, self.path).read()
         if self.table_format == "json":
             return self.spark.read.json(self.path, documents.noted_schema(self.spark, self.path), **self.options)
-        table = self.spark.read.options(**self.options).parquet(self.path)
+        if self.header:
+            return self.spark.read.csv(self.path, self.header.schema, **self.options)
+        table = self.spark.read.load(self.path, self.table_format, **self.options)
         if self.options["recursiveFileLookup"] and count_matches(self.spark, f"{self.path}/{_VISIBLE}/{_VISIBLE}"):
-            merged = self.spark.read.options(**self.options, mergeSchema=True).parquet(self.path)
+            merged = self.spark.read.load(self.path, self.table_format, **self.options, mergeSchema=True)
             if merged.columns != table.columns:
                 raise ValueError(f"{self.path} holds tables with different columns; name one of them")
         return table
@@ -128,6 +120,8 @@ class Source:
         A column that the table lacks is null, like an absent attribute. A table of something else is refused. Of a
         join's pairs, and of the records restored from an archive, the comments are taken.
         """
+        if self.header:
+            rows = typed_fields(rows)
         if documents.record_lists(rows.schema) and (rows := documents.unnested(rows, entity)) is None:
             raise ValueError(f"{self.path} is no table of {entity.name}: its documents hold none")
         stored = set(rows.columns)
@@ -156,39 +150,43 @@ def without_quarantine(rows: DataFrame) -> DataFrame:
 def discover(spark: SparkSession, path: str, entity: Entity | None = None) -> Source:
     """Look at the first file of an input. A file of the other format among the rest fails the scan that meets it."""
     path = _data_path(spark, path.rstrip("/") or path, entity)
+    start = first_start(spark, path)
+    if columnar := formats.table_format(start):
+        return Source(spark, path, is_table=True, table_format=columnar)
+    return Source(spark, path, is_table=False) if entity is None else _records_in_text(spark, path, entity, start)
+
+
+def first_start(spark: SparkSession, path: str) -> str:
+    """How the first file of an input begins that is not empty."""
     file = first_file(spark, path, least_bytes=1) or first_file(spark, path)
     if file is None:
         raise FileNotFoundError(f"{path} holds no file")
-    start = _start_of(spark, file)
-    if start.startswith(PARQUET_START):
-        return Source(spark, path, is_table=True)
-    return Source(spark, path, is_table=False) if entity is None else _records_in_text(spark, path, entity, start)
+    return formats.start_of(spark, file) or next(filter(None, _first_starts(spark, path)), "")
+
+
+def _first_starts(spark: SparkSession, path: str) -> Iterator[str]:
+    return (formats.start_of(spark, file) for file in islice(visible_files(spark, path, least_bytes=1), _TELLING_FILES))
 
 
 def _records_in_text(spark: SparkSession, path: str, entity: Entity, start: str) -> Source:
-    if re.match(r'\{\s*"', start) or exists(spark, f"{path}/{documents.SCHEMA_NOTE}"):
+    if formats.is_json(start) or exists(spark, f"{path}/{documents.SCHEMA_NOTE}"):
         return Source(spark, path, is_table=True, table_format="json")
     if exists(spark, f"{path}/{PAIRS_NOTE}"):
         if entity.name != COMMENTS.name:
             raise ValueError(f"{path} is no dump of {entity.name}: it holds a join's pairs, which stand for comments")
         order = read_note(spark, f"{path}/{PAIRS_NOTE}")
         return Source(spark, path, is_table=False, record_pattern=_COMMENT_IN_PAIR[order])
-    for form, pattern in _NO_DUMPS.items():
-        if re.match(pattern, start):
-            raise ValueError(f"{path} is no dump of {entity.name}: it holds {form}")
+    if form := formats.other_form(start):
+        raise ValueError(f"{path} is no dump of {entity.name}: it holds {form}")
+    if not start.strip() or start.lstrip().startswith("<"):
+        return Source(spark, path, is_table=False)
+    if header := Header.of(start.encode("latin-1").decode(errors="replace")):
+        return Source(spark, path, is_table=True, table_format="csv", header=header)
+    if not any(map(formats.has_elements, _first_starts(spark, path))):
+        raise ValueError(f"{path} is no dump of {entity.name}: it holds neither XML nor a header that names columns")
     return Source(spark, path, is_table=False)
 
 
-def _start_of(spark: SparkSession, file: str) -> str:
-    """The first bytes of a file's content, unzipped, with one character for each."""
-    start = read_start(spark, file, _TELLING_BYTES)
-    if start.startswith(_GZIP_START):
-        if not file.endswith(".gz"):
-            raise ValueError(f"{file} is compressed with gzip, but Spark unzips only names that end in .gz")
-        start = zlib.decompressobj(16 + zlib.MAX_WBITS).decompress(start, _TELLING_BYTES)
-    return start.decode("latin-1")
-
-
 def _data_path(spark: SparkSession, path: str, entity: Entity | None) -> str:
     def has(*names: str) -> bool:
         return all(exists(spark, f"{path}/{name}") for name in names)

@@ -16,7 +16,7 @@ from threadmill.operators.ranking import last_per_key
 from threadmill.runtime.files import exists, read_note
 from threadmill.runtime.workspace import materialize
 from threadmill.schemas import ANSWER, COMMENTS, POSTS, QUESTION, Entity
-from threadmill.sources.pages import complete_pages
+from threadmill.sources.pages import PAGE_NUMBERS, complete_pages
 
 SCHEMA_NOTE = "_schema"
 
@@ -41,14 +41,23 @@ def is_paged(table: DataFrame) -> bool:
     return {"part_no", "part_count"} <= set(table.columns) and bool(record_lists(table.schema))
 
 
+def page_numbers(pages: DataFrame) -> DataFrame:
+    """Each page's ``part_no`` and ``part_count``, and as ``id`` whose page it is."""
+    return pages.select(_owner(pages), *PAGE_NUMBERS[1:]).toDF(*PAGE_NUMBERS)
+
+
+def _owner(pages: DataFrame) -> str:
+    return next((name for name in _OWNERS if name in pages.columns), pages.columns[0])
+
+
 def complete_documents(pages: DataFrame, promised: int) -> DataFrame:
     """A scan of pages, once they are known to be complete. Of a repeated page, the last in file order counts.
 
     Only page numbers are shuffled, unless there are repeats.
     """
-    owner = next((name for name in _OWNERS if name in pages.columns), pages.columns[0])
+    owner = _owner(pages)
     page = [owner, "part_no", "part_count"]
-    numbers = pages.select(*page).toDF("id", *page[1:]).withColumn("line_no", F.lit(0))
+    numbers = page_numbers(pages).withColumn("line_no", F.lit(0))
     if complete_pages(numbers, owner.removesuffix("_id"), promised).count() == numbers.count():
         return pages
     place = F.struct("_metadata.file_path", "_metadata.file_block_start", F.monotonically_increasing_id())

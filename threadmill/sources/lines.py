@@ -16,7 +16,8 @@ from threadmill.runtime.session import configured
 from threadmill.runtime.sizing import size_setting
 from threadmill.runtime.workspace import materialize
 from threadmill.schemas import Entity
-from threadmill.sources.discovery import PARQUET_START, Source, discover, without_quarantine
+from threadmill.sources.discovery import Source, discover, without_quarantine
+from threadmill.sources.formats import TABLE_STARTS
 
 _WILDCARD = re.compile(r"[][{}*?\\]")
 _FILE_NAME = "url_decode(replace(_metadata.file_name, '+', '%2B')) as file_name"
@@ -47,9 +48,13 @@ def read_lines(spark: SparkSession, path: str, numbered: bool = False, entity: E
 
 
 def text_only(text: DataFrame) -> DataFrame:
-    """Make a batch or streaming text scan fail at a Parquet file, whose bytes would else pass for odd lines."""
-    refusal = F.raise_error(F.concat("_metadata.file_path", F.lit(" is a Parquet file among text files")))
-    return text.where(F.when(F.col("value").startswith(PARQUET_START), refusal).otherwise(True))
+    """Make a batch or streaming text scan fail at a columnar file, whose bytes would else pass for odd lines."""
+    line, passes = F.col("value"), F.lit(True)
+    for name, (magic, rest) in TABLE_STARTS.items():
+        article = "an" if name[0] in "AEIOU" else "a"
+        refusal = F.raise_error(F.concat("_metadata.file_path", F.lit(f" is {article} {name} file among text files")))
+        passes = F.when(line.startswith(magic) & line.rlike(rf"\A{magic}{rest}"), refusal).otherwise(passes)
+    return text.where(passes)
 
 
 def text_lines(source: Source, text: DataFrame) -> DataFrame:

@@ -20,7 +20,10 @@ from threadmill.runtime.workspace import materialize
 from threadmill.schemas import POSTS, Entity
 from threadmill.sources.dumps import FRAMING, MALFORMED, RECORD, count_kinds
 from threadmill.sources.lines import read_lines
-from threadmill.sources.pages import MARK_NAMES, PAGE_MARKS, complete_pages, own_attributes, pages_written
+from threadmill.sources.pages import MARK_NAMES, PAGE_MARKS, complete_pages, is_page, own_attributes, pages_written
+
+# A line without this is no page, which can be told before it is parsed.
+MARK_SIGNS = r"Part(?:No|Count)\s*="
 
 # What XML allows between elements and carries no data here: comments, instructions, CDATA sections and text.
 _ASIDE = r"<!--(?:[^-]++|-(?!-))*+-->|<\?(?:[^?]++|\?(?!>))++\?>|<!\[CDATA\[(?:[^\]]++|\](?!\]>))*+\]\]>"
@@ -79,12 +82,25 @@ def nested_records(
 
     ``children`` holds one attribute map per child, in order, and ``child_texts`` their raw text.
     """
+    parsed = classify_nested(lines, entity, parent, child)
+    return count_kinds(parsed, entity.name, counters).where(F.col("kind") == RECORD)
+
+
+def classify_nested(
+    lines: DataFrame, entity: Entity = POSTS, parent: str = "post", child: str = "comments"
+) -> DataFrame:
+    """Every line of a batch or stream with its ``kind``, and the columns that :func:`nested_records` gives a record."""
     parsed = (
         lines.withColumn("_texts", _attribute_texts(_markup(_shape(parent, _shape(child)))))
         .withColumn("_maps", evaluated_once(F.transform("_texts", xml.decode_attributes)))
         .withColumn("kind", _kind(_all_decoded(F.col("_maps"))))
     )
-    return count_kinds(_parent_and_children(parsed, entity), entity.name, counters).where(F.col("kind") == RECORD)
+    return _parent_and_children(parsed, entity)
+
+
+def with_page_numbers(records: DataFrame) -> DataFrame:
+    """Add ``part_no`` and ``part_count``, which are null for a whole element."""
+    return records.selectExpr("*", *xml.typed_columns_sql("attributes", PAGE_MARKS.only("part_no", "part_count")))
 
 
 def read_nested_posts(spark: SparkSession, path: str, *columns: str, counters: Counters | None = None) -> DataFrame:
@@ -95,10 +111,9 @@ def read_nested_posts(spark: SparkSession, path: str, *columns: str, counters: C
     first page, and so tells posts apart. A repeated whole line is a further post, and a repeated page counts once.
     """
     lines, promised = read_lines(spark, path, numbered=True), pages_written(spark, path)
-    records = nested_records(lines, counters=counters).withColumn("comments", F.size("child_texts"))
-    records = records.selectExpr("*", *xml.typed_columns_sql("attributes", PAGE_MARKS.only("part_no", "part_count")))
-    is_page = F.coalesce("part_no", "part_count").isNotNull()
-    own = F.when(is_page, xml.drop_attributes("attribute_text", MARK_NAMES)).otherwise(own_attributes("attribute_text"))
+    records = with_page_numbers(nested_records(lines, counters=counters)).withColumn("comments", F.size("child_texts"))
+    unmarked = xml.drop_attributes("attribute_text", MARK_NAMES)
+    own = F.when(is_page(), unmarked).otherwise(own_attributes("attribute_text"))
     records = records.withColumn("attribute_text", own).select(
         "line_no", "part_no", "part_count", "comments", F.col("id").alias("_id"), *columns
     )
@@ -107,39 +122,42 @@ def read_nested_posts(spark: SparkSession, path: str, *columns: str, counters: C
         one_page = "1L as part_no", "1L as part_count", "0L as comments_before", "bigint(comments) as comments_total"
         return rows.selectExpr("line_no", *one_page, *columns)
 
-    if not promised and lines.where(F.col("line").rlike(r"Part(?:No|Count)\s*=")).isEmpty():
+    if not promised and lines.where(F.col("line").rlike(MARK_SIGNS)).isEmpty():
         return whole(records)
     records = materialize(records)
-    pages = records.where(is_page).selectExpr("_id as id", "part_no", "part_count", "line_no", "comments")
+    pages = records.where(is_page()).selectExpr("_id as id", "part_no", "part_count", "line_no", "comments")
     pages = complete_pages(pages, "post", promised).withColumn("first_line", F.expr("if(part_no = 1, line_no, 0)"))
     placed = running_totals(pages, ["id"], ["part_no"], ["comments", "first_line"])
     paged = placed.join(records.select("line_no", F.struct(*columns).alias("_post")), "line_no")
     paged = paged.select("first_line_total", "part_no", "part_count", "comments_before", "comments_total", "_post.*")
-    return whole(records.where(~is_page)).union(paged)
+    return whole(records.where(~is_page())).union(paged)
 
 
-def read_nested_questions(spark: SparkSession, path: str, *columns: str, counters: Counters | None = None) -> DataFrame:
-    """One row for the question and for each answer on every line of whole or paged question files.
-
-    A row has ``question_id``, the line's ``part_no`` and ``part_count``, ``is_question``, and some ``columns`` of
-    :func:`nested_records`. ``is_start`` is false where a post only goes on from an earlier page, with its id and
-    those of its comments that follow the ``comments_before``. A question that is given twice counts once.
-    """
+def question_records(lines: DataFrame, counters: Counters | None = None) -> DataFrame:
+    """The well-formed lines of question files, with ``id``, any ``part_no`` and ``part_count``, and their posts."""
     answer = _shape("answers", _shape("comments"))
     markup = F.col("_markup")
     posts = F.array_prepend(F.regexp_extract_all(markup, F.lit(answer), 0), F.regexp_replace(markup, answer, ""))
     decoded = F.transform("_texts", lambda texts: F.transform(texts, xml.decode_attributes))
     parsed = (
-        read_lines(spark, path, numbered=True)
-        .withColumn("_markup", _markup(_shape("question", _shape("comments"), answer)))
+        lines.withColumn("_markup", _markup(_shape("question", _shape("comments"), answer)))
         .withColumn("_texts", F.transform(posts, _attribute_texts))
         .withColumn("_maps", evaluated_once(decoded))
         .withColumn("kind", _kind(F.forall("_maps", _all_decoded)))
     )
     head = Entity("questions", {**POSTS.only("id").types, **PAGE_MARKS.only("part_no", "part_count").types})
-    lines = count_kinds(parsed, head.name, counters).where(F.col("kind") == RECORD)
-    lines = lines.selectExpr("line_no", *xml.typed_columns_sql("_maps[0][0]", head), "_texts", "_maps")
-    elements = lines.selectExpr(
+    records = count_kinds(parsed, head.name, counters).where(F.col("kind") == RECORD)
+    return records.selectExpr("line_no", *xml.typed_columns_sql("_maps[0][0]", head), "_texts", "_maps")
+
+
+def read_nested_questions(spark: SparkSession, path: str, *columns: str, counters: Counters | None = None) -> DataFrame:
+    """One row for the question and for each answer on every line of whole or paged question files.
+
+    A row has ``question_id``, the line's ``part_no`` and ``part_count``, ``is_question``, and some ``columns`` of
+    :func:`nested_records`. ``is_start`` is false where a post only goes on from an earlier page, with its id and
+    those of its comments that follow the ``comments_before``. A question that is given twice counts once.
+    """
+    elements = question_records(read_lines(spark, path, numbered=True), counters).selectExpr(
         "line_no",
         "id as question_id",
         "coalesce(part_no, 1) as part_no",

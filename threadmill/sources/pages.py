@@ -7,7 +7,7 @@ element are gone.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,6 +23,8 @@ from threadmill.schemas import INTEGER, Entity, attribute_name
 PAGE_MARKS = Entity("pages", {"part_no": INTEGER, "part_count": INTEGER, "comments_before": INTEGER})
 MARK_NAMES = [attribute_name(column) for column in PAGE_MARKS.columns]
 
+PAGE_NUMBERS = ("id", "part_no", "part_count")
+
 _NOTE = "_pages"
 
 
@@ -33,6 +35,16 @@ class MissingPages(JobFailed):
         super().__init__({"missing_pages": reason})
 
 
+def is_page() -> Column:
+    """Whether a row has any page mark, fitting or not."""
+    return F.coalesce("part_no", "part_count").isNotNull()
+
+
+def is_well_numbered() -> Column:
+    """Whether a page has an id, and a number between 1 and its count."""
+    return F.coalesce(F.col("id").isNotNull() & F.col("part_no").between(1, F.col("part_count")), F.lit(False))
+
+
 def own_attributes(attributes: ColumnOrName) -> Column:
     """Attribute text in which a record's own attributes cannot pass for page marks: those get a leading underscore."""
     return xml.escape_attribute_names(attributes, MARK_NAMES)
@@ -52,6 +64,15 @@ def write_pages(pages: DataFrame, path: str, notes: Mapping[str, str] | None = N
             write_note(pages.sparkSession, f"{draft}/{name}", text)
 
 
+def write_page_table(pages: DataFrame, path: str) -> DataFrame:
+    """Write a Parquet table with a note of how many rows it has, and return a frame that reads it back."""
+    spark = pages.sparkSession
+    with publishing(spark, path) as draft:
+        pages.write.parquet(draft)
+        write_note(spark, f"{draft}/{_NOTE}", str(spark.read.schema(pages.schema).parquet(draft).count()))
+    return spark.read.schema(pages.schema).parquet(path)
+
+
 def pages_written(spark: SparkSession, path: str) -> int:
     """How many pages the note in a folder promises; none if there is no note."""
     return int(read_note(spark, f"{path}/{_NOTE}")) if exists(spark, f"{path}/{_NOTE}") else 0
@@ -63,19 +84,32 @@ def complete_pages(pages: DataFrame, label: str, promised: int = 0) -> DataFrame
     Raises :class:`MissingPages` unless every id has exactly the pages from 1 to its count, and there are as many
     as ``promised``. Pages are only counted, so an element may have any number of them.
     """
-    pages, found = materialize_measured(last_per_key(pages, ["id", "part_no", "part_count"], "line_no"))
-    is_in_range = F.coalesce(F.col("part_no").between(1, F.col("part_count")), F.lit(False))
+    pages, found = materialize_measured(last_per_key(pages, PAGE_NUMBERS, "line_no"))
     tallies = pages.groupBy("id").agg(
         F.count("*").alias("pages"),
         F.min("part_count").alias("least"),
         F.max("part_count").alias("most"),
-        F.bool_and(is_in_range).alias("in_range"),
+        F.bool_and(is_well_numbered()).alias("in_range"),
     )
-    if broken := tallies.where("id is null or not in_range or least <> most or pages <> most").sort("id").first():
+    if broken := tallies.where("not in_range or least <> most or pages <> most").sort("id").first():
         fault = f"{broken.pages} of its {broken.most} pages"
-        if broken.id is None or not broken.in_range or broken.least != broken.most:
+        if not broken.in_range or broken.least != broken.most:
             fault = "pages whose numbers do not fit together"
         raise MissingPages(f"{label} {broken.id} has {fault}")
-    if found["rows"] < promised:
-        raise MissingPages(f"{found['rows']} of the {promised} pages that were written are left")
+    _require(found["rows"], promised)
     return pages
+
+
+def require_written_rows(table: DataFrame, keys: Sequence[str], promised: int) -> None:
+    """Raise :class:`MissingPages` if a table has fewer rows than ``promised``. Its footers alone tell that.
+
+    Only if it has more, so that repeats could hide a loss, are its ``keys`` read.
+    """
+    if promised:
+        rows = table.count()
+        _require(table.select(*keys).distinct().count() if rows > promised else rows, promised)
+
+
+def _require(found: int, promised: int) -> None:
+    if found < promised:
+        raise MissingPages(f"{found} of the {promised} pages that were written are left")

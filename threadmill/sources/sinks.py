@@ -12,11 +12,21 @@ from threadmill.functions.xml import entity_element
 from threadmill.operators.ordering import Layout
 from threadmill.runtime.files import make_folder, publishing, write_note
 from threadmill.schemas import TIME, Entity
+from threadmill.sources.delimited import WRITE_OPTIONS
 from threadmill.sources.documents import SCHEMA_NOTE, is_paged
 from threadmill.sources.pages import write_pages
 
 PAIRS_NOTE = "_pairs"
 
+# Spark's format and options for each kind of flat table.
+_TABLE_WRITERS = {
+    "parquet": ("parquet", {}),
+    "orc": ("orc", {}),
+    "json": ("json", {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}),
+    "csv": ("csv", WRITE_OPTIONS),
+    "tsv": ("csv", {**WRITE_OPTIONS, "sep": "\t"}),
+}
+
 
 def write_lines(rows: DataFrame, path: str, by: str | None = None, notes: Mapping[str, str] | None = None) -> None:
     """Write the column ``line`` unchanged. ``by`` routes it to one ``<by>=<value>`` folder per value.
@@ -78,3 +88,14 @@ def write_table(rows: DataFrame, path: str, by: Sequence[str] = ()) -> DataFrame
     with publishing(rows.sparkSession, path) as draft:
         rows.write.partitionBy(*by).parquet(draft)
     return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
+
+
+def write_table_as(rows: DataFrame, path: str, file_format: str) -> None:
+    """Write a flat table as parquet, orc, json, csv or tsv, so that it reads back with the same values."""
+    if file_format not in _TABLE_WRITERS:
+        raise ValueError(f"unknown format {file_format!r}; choose from {', '.join(_TABLE_WRITERS)}")
+    source, options = _TABLE_WRITERS[file_format]
+    with publishing(rows.sparkSession, path) as draft:
+        rows.write.save(draft, source, **options)
+        if source == "json":
+            write_note(rows.sparkSession, f"{draft}/{SCHEMA_NOTE}", rows.schema.json())

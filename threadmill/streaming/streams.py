@@ -52,7 +52,7 @@ def _load(reader: DataStreamReader, source: Source) -> DataFrame:
     return reader.options(**source.options, maxFilesPerTrigger=FILES_PER_BATCH, maxFileAge="36500d").load(path)
 
 
-def _arriving(spark: SparkSession, path: str, entity: Entity, awaited_schema: str | None) -> DataFrame:
+def _arriving(spark: SparkSession, path: str, entity: Entity | None, awaited_schema: str | None) -> DataFrame:
     """A folder that is still empty is expected to get a table of the awaited schema, or without one to get text."""
     if first_file(spark, path) is None:
         source = Source(spark, path, is_table=awaited_schema is not None, schema=awaited_schema)
@@ -65,7 +65,7 @@ def _arriving(spark: SparkSession, path: str, entity: Entity, awaited_schema: st
     return lines if "line_no" in lines.columns else locate_lines(lines)
 
 
-def line_stream(spark: SparkSession, path: str, entity: Entity) -> DataFrame:
+def line_stream(spark: SparkSession, path: str, entity: Entity | None = None) -> DataFrame:
     """The lines that arrive in and below a folder, exactly those that ``read_lines`` would give for the entity."""
     return _arriving(spark, path, entity, LINES if path.rstrip("/").endswith(".parquet") else None)
 
@@ -138,6 +138,13 @@ def append_to(rows: DataFrame, output: str, every: str | None, by: Sequence[str]
 
 def append_through(rows: DataFrame, step: Callable[[DataFrame], DataFrame], output: str, every: str | None) -> Report:
     """Pass each batch through a batch transformation and append it as a folder of its own, exactly once."""
+    return append_batches(rows, lambda batch, _: step(batch), output, every)
+
+
+def append_batches(
+    rows: DataFrame, step: Callable[[DataFrame, int], DataFrame], output: str, every: str | None
+) -> Report:
+    """Like :func:`append_through`, where the step also gets the batch's number, which a replayed batch keeps."""
     totals: Counter[str] = Counter()
 
     def write(batch: DataFrame, batch_id: int) -> None:
@@ -145,7 +152,7 @@ def append_through(rows: DataFrame, step: Callable[[DataFrame], DataFrame], outp
         with cached(batch) as held, discarding_intermediates(batch.sparkSession):
             _commit_state(held)
             if not exists(batch.sparkSession, folder):
-                write_table(counters.watch_all(step(held)), folder)
+                write_table(counters.watch_all(step(held, batch_id)), folder)
                 totals.update(counters.report())
 
     return run(rows.sparkSession, rows.writeStream.foreachBatch(write), output, every) | dict(totals)
