@@ -1,19 +1,27 @@
 from collections import Counter
 from dataclasses import replace
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, dicts, duck, plan, tuples
+from tests.support import assert_same_rows, dicts, duck, plan, tuples, write_text
 from threadmill import crosscheck
 from threadmill.operators.bloom import BloomFilter, BloomShape
-from threadmill.plans.filtering.membership import bloom_filter_comments, bloom_train_commenters, watched_comments
+from threadmill.plans.filtering.membership import (
+    bloom_extend_job,
+    bloom_filter_comments,
+    bloom_train_commenters,
+    bloom_train_job,
+    watched_comments,
+)
 from threadmill.plans.joins.authors import (
     bloom_join_reputable_anti,
     bloom_join_reputable_full,
     bloom_join_reputable_left,
     bloom_join_reputable_right,
 )
+from threadmill.runtime.counters import JobFailed
 from threadmill.schemas import COMMENTS
 from threadmill.sources.dumps import Dump
 from threadmill.sources.tables import read_table
@@ -136,3 +144,21 @@ def test_the_right_join_adds_only_a_few_whole_false_positives(spark, site):
     written = Counter(found["user_id"] for found in duck(site, f"from {crosscheck.statement('comment_lines')}"))
     assert None not in extra and len(extra) <= 0.03 * len(written) + 5
     assert all(written[user] == count for user, count in extra.items())
+
+
+def test_an_extended_filter_has_the_bits_of_one_trained_on_all_keys(spark, evens):
+    half = BloomFilter.train(spark.range(0, 50_000, 2), "id", capacity=50_000)
+    extended = half.extended(spark.range(40_000, 100_000, 2), "id")
+    assert tuples(extended.blocks) == tuples(evens.blocks)
+    assert 49_950 < extended.key_count <= 50_000
+    assert evens.false_positive_rate() == pytest.approx(0.01, rel=0.1)
+
+
+def test_an_overfull_filter_is_not_saved(spark, tmp_path, out):
+    few, many = (write_text(tmp_path / str(size) / "words", map(str, range(size))) for size in (50, 500))
+    bloom_train_job(spark, write_text(tmp_path / "none" / "words", []), f"{tmp_path}/filter")
+    with pytest.raises(JobFailed, match="overfull"):
+        bloom_extend_job(spark, f"{tmp_path}/filter", many, out)
+    assert not Path(out).exists()
+    assert bloom_extend_job(spark, f"{tmp_path}/filter", few, out)["key_count"] == 50
+    assert BloomFilter.load(spark, out).screen(spark.range(50), "id").count() == 50

@@ -19,7 +19,8 @@ from threadmill.sources.tables import small_table, table_path
 from threadmill.streaming.ingest import ingested_comments
 
 JOBS = catalog.jobs()
-TEXTS = [None, "", " padded\t", 'a "b", c;|', '"', '""', "two\nlines", "cr\r", "cr\r\nlf", "\\", '\\"', "#", "null", "é😀"]
+TEXTS = [None, "", " padded\t", 'a "b", c;|', '"', '""', "two\nlines", "cr\r", "cr\r\nlf"]
+TEXTS += ["\\", '\\"', "#", "null", "é😀"]
 PACKERS = {".gz": gzip.compress, ".bz2": bz2.compress, ".zst": lambda data: pa.compress(data, "zstd", asbytes=True)}
 
 

@@ -72,7 +72,8 @@ def test_a_stream_that_stops_after_letting_pages_go_loses_none(spark, deliver, o
 
 def test_the_buffer_lets_an_element_with_most_of_the_pages_go_whole(spark, as_if_large, tmp_path):
     columns = "if(id < 6000, -1, id) as id", "if(id < 6000, id + 1, 1) as part_no", "if(id < 6000, 6000L, 2) part_count"
-    pages, buffer = write_table(spark.range(9000).selectExpr(*columns), f"{tmp_path}/in"), PageBuffer(spark, str(tmp_path))
+    pages = write_table(spark.range(9000).selectExpr(*columns), f"{tmp_path}/in")
+    buffer = PageBuffer(spark, f"{tmp_path}/buffer")
     assert buffer.exchange(pages.where("part_no <> 77"), 0).isEmpty()
     released = buffer.exchange(pages.where("part_no = 77"), 1)
     assert tuples(released.select("id", "part_no")) == [(-1, number) for number in range(1, 6001)]
@@ -119,7 +120,8 @@ def test_an_audit_accounts_for_every_page_of_threads(spark, tables, tmp_path, ou
     write_text(tmp_path / "in" / "_pages", [str(len(lines))])
     report = JOBS["audit_pages"](spark, write_text(tmp_path / "in" / "a", kept), out)
     assert report["pages_found"] == len(kept) and report["pages_untraced"] > 0
-    assert sum(last - first + 1 for *_, first, last in tuples(spark.read.parquet(f"{out}/gaps"))) == report["pages_missing"]
+    gaps = tuples(spark.read.parquet(f"{out}/gaps"))
+    assert sum(last - first + 1 for *_, first, last in gaps) == report["pages_missing"]
 
 
 @pytest.mark.parametrize(("page_size", "copies"), [(None, 1), (2, 2)])

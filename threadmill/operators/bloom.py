@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import json
 import math
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -80,6 +80,22 @@ def _digest_sql(key: str) -> str:
     return f"xxhash64(cast(`{key}` as string))"
 
 
+def _bits_of(keys: DataFrame, key: str, shape: BloomShape) -> DataFrame:
+    """One row per bit of each key: its ``block``, the ``word`` in that, and ``bits`` with only this one set."""
+    positions = keys.selectExpr(f"{_digest_sql(key)} as digest").selectExpr(
+        f"{shape.block_sql('digest')} as block",
+        f"explode(array({', '.join(shape.positions_sql('digest'))})) as position",
+    )
+    return positions.selectExpr("block", "position >> 6 as word", "shiftleft(1L, position & 63) as bits")
+
+
+def _as_blocks(bits: DataFrame, shape: BloomShape) -> DataFrame:
+    words = bits.groupBy("block", "word").agg(F.bit_or("bits").alias("bits"))
+    sparse = words.groupBy("block").agg(F.expr("map_from_entries(collect_list(struct(word, bits))) as filled"))
+    dense = f"transform(sequence(0, {shape.words_per_block - 1}), word -> coalesce(filled[word], 0L)) as words"
+    return sparse.selectExpr("block", dense)
+
+
 @dataclass(frozen=True)
 class BloomFilter:
     """A set that may accept keys which it does not hold, but never rejects one that it does."""
@@ -105,16 +121,24 @@ class BloomFilter:
         keys, measured = materialize_measured(distinct_values(rows, key))
         capacity = max(measured["rows"], MIN_CAPACITY) if capacity is None else capacity
         shape = BloomShape.for_keys(capacity, rate, 8 * max_bytes)
-        bits = keys.selectExpr(f"{_digest_sql(key)} as digest").selectExpr(
-            f"{shape.block_sql('digest')} as block",
-            f"explode(array({', '.join(shape.positions_sql('digest'))})) as position",
-        )
-        words = bits.groupBy("block", F.expr("position >> 6 as word")).agg(
-            F.expr("bit_or(shiftleft(1L, position & 63)) as bits")
-        )
-        sparse = words.groupBy("block").agg(F.expr("map_from_entries(collect_list(struct(word, bits))) as filled"))
-        dense = f"transform(sequence(0, {shape.words_per_block - 1}), word -> coalesce(filled[word], 0L)) as words"
-        return cls(sparse.selectExpr("block", dense), shape, measured["rows"])
+        return cls(_as_blocks(_bits_of(keys, key, shape), shape), shape, measured["rows"])
+
+    def extended(self, rows: DataFrame, key: str) -> BloomFilter:
+        """The filter of the same shape that also holds a column's non-null values. Its earlier keys are not needed.
+
+        A value that it accepted before cannot be told from an earlier key, and does not add to ``key_count``.
+        """
+        keys = self.mark(materialize(distinct_values(rows, key)), key, "_known")
+        keys, measured = materialize_measured(keys.where("not _known"))
+        held = self.blocks.select("block", F.posexplode("words").alias("word", "bits")).where("bits <> 0")
+        blocks = _as_blocks(held.union(_bits_of(keys, key, self.shape)), self.shape)
+        return replace(self, blocks=blocks, key_count=self.key_count + measured["rows"])
+
+    def false_positive_rate(self) -> float:
+        """The share of foreign keys that the filter accepts, worked out from the bits that are set in each block."""
+        fill = f"aggregate(words, 0, (total, word) -> total + bit_count(word)) / {self.shape.width_sql('block')}"
+        (total,) = self.blocks.selectExpr(f"zeroifnull(sum(pow({fill}, {self.shape.hash_count})))").first()
+        return total / self.shape.block_count
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> BloomFilter:

@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from threadmill.functions.text import tokens
 from threadmill.operators.bloom import DEFAULT_RATE, BloomFilter
 from threadmill.plans import batch_job
-from threadmill.runtime.counters import Counters, Report
-from threadmill.runtime.workspace import scratch_path
+from threadmill.runtime.counters import Counters, JobFailed, Report
+from threadmill.runtime.workspace import materialize, scratch_path
 from threadmill.schemas import COMMENTS
 from threadmill.sources.dumps import Dump
 from threadmill.sources.lines import read_words
@@ -40,6 +42,24 @@ def bloom_train_job(
     return BloomFilter.train(read_words(spark, keys, column), column, expected_keys, rate).save(output).describe()
 
 
+@batch_job
+def bloom_extend_job(
+    spark: SparkSession, saved_filter: str, keys: str, output: str, max_rate: float = 0.05, column: str = "word"
+) -> Report:
+    """Save a copy of a Bloom filter that holds further keys, and report its false-positive rate.
+
+    A filter cannot grow, so leave room with bloom-train's expected keys. If the rate would pass ``max_rate``, the
+    job fails and nothing is saved.
+    """
+    extended = BloomFilter.load(spark, saved_filter).extended(read_words(spark, keys, column), column)
+    extended = replace(extended, blocks=materialize(extended.blocks))
+    report = extended.describe() | {"false_positive_rate": extended.false_positive_rate()}
+    if report["false_positive_rate"] > max_rate:
+        raise JobFailed(report | {"overfull": "train a larger filter"})
+    extended.save(output)
+    return report
+
+
 def watched_comments(comments: Dump, watched: BloomFilter) -> DataFrame:
     """The lines whose text has a token that the filter accepts, with the first as ``matched_token``."""
     texts = comments.records.select("line_no", "line", "text")

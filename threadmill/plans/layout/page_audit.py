@@ -1,4 +1,4 @@
-"""Taking stock of paged files. The readers stop at the first gap; this finds all, so that one delivery can mend them."""
+"""Taking stock of paged files. The readers stop at the first gap; this finds all, for one delivery to mend."""
 
 from __future__ import annotations
 
