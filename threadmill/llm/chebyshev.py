@@ -20,7 +20,9 @@ Product = Callable[[np.ndarray], np.ndarray]
 # An eigenvalue below this share of the largest cannot be told from zero.
 NULL_SHARE = 1e-14
 
-_BLOCK_FACTOR = 3
+# Reading the data costs more than multiplying it, so a block has more vectors than are wanted, by these factors.
+_LEAST_BLOCK_FACTOR, _BLOCK_FACTOR = 3, 8
+
 _FIRST_DEGREE, _MAX_DEGREE = 5, 16
 _FILTERS_PER_BLOCK = 8
 
@@ -52,7 +54,7 @@ def leading_eigenpairs(product: Product, size: int, wanted: int, tolerance: floa
     """
     random = np.random.default_rng(seed)
     matrix = _ProbedMatrix(product, random.normal(size=(size, 1)))
-    block = random.normal(size=(size, min(_BLOCK_FACTOR * wanted, size)))
+    block = random.normal(size=(size, _block_width(size, wanted)))
     for filters in count():
         values, block, images, residuals = _rayleigh_ritz(matrix, block)
         is_null = values <= NULL_SHARE * values[0]
@@ -72,6 +74,11 @@ def leading_eigenpairs(product: Product, size: int, wanted: int, tolerance: floa
             block = np.hstack([block, random.normal(size=block.shape)])[:, :size]
 
 
+def _block_width(size: int, wanted: int) -> int:
+    """A wider block lies further from the damped values and needs fewer passes. Half the dimensions are enough."""
+    return min(max(min(_BLOCK_FACTOR * wanted, size // 2), _LEAST_BLOCK_FACTOR * wanted), size)
+
+
 class _ProbedMatrix:
     """Multiplies blocks. One Lanczos vector rides along, and finds the spectrum's lower end without a pass."""
 
