@@ -63,6 +63,18 @@ def test_the_filter_needs_a_tenth_of_the_passes_of_plain_iteration():
     assert 5 < solve(spectrum)[1].passes < plain_passes / 10
 
 
+def test_the_block_stays_thin_and_the_passes_few_on_wide_isotropic_vectors():
+    matrix, widths = np.cov(np.random.default_rng(0).normal(size=(768, 4_000))), set()
+
+    def product(block: np.ndarray) -> np.ndarray:
+        widths.add(block.shape[1])
+        return matrix @ block
+
+    found = leading_eigenpairs(product, 768, 8, 1e-13)
+    assert found.values == pytest.approx(np.linalg.eigvalsh(matrix)[:-9:-1], rel=1e-12)
+    assert found.passes < 60 and max(widths) < 768 / 10
+
+
 def test_the_report_equals_a_dense_decomposition(spark, tables):
     given = sorted(table_rows(tables, "embeddings"), key=lambda row: row["vec_id"])
     grid = np.floor(1024 * np.array([row["embedding"] for row in given])).astype(np.int64) + 100_000
@@ -80,11 +92,17 @@ def test_the_report_drops_what_has_no_place_on_the_grid(spark, tmp_path):
     odd = [None, *([0.5, entry] for entry in (None, math.nan, math.inf, -math.inf, 1e300))]
     vectors(spark, [[-0.0001, 1.0], [0.001, 1.0], *odd]).write.parquet(f"{tmp_path}/embeddings.parquet")
     assert sorted(map(tuple, whitened_embeddings(spark, str(tmp_path)).collect())) == [
-        pytest.approx((0, 1, 2, 4, -1.0, 1.0, 0.0)),
-        pytest.approx((1, 1, 2, 4, 1.0, 1.0, 0.0)),
+        pytest.approx((0, 1, 2, 4, -1.0, 1.0, 0.0, "4")),
+        pytest.approx((1, 1, 2, 4, 1.0, 1.0, 0.0, "4")),
     ]
 
 
+def test_a_deviation_beyond_64_bits_keeps_its_digits(spark, tmp_path):
+    vectors(spark, [[0.0, 1.0], [1e9 + 1 / 1024, 2.0]]).write.parquet(f"{tmp_path}/embeddings.parquet")
+    found = whitened_embeddings(spark, str(tmp_path)).select("deviation", "deviation_digits").collect()
+    assert set(map(tuple, found)) == {(None, str((1024 * 10**9 + 1) ** 2 + 1024**2))}
+
+
 def test_unusable_vectors_are_dropped_and_repeats_count(spark):
     usable = (np.random.default_rng(2).normal(size=(40, 4)) + 1e6).tolist()
     usable += usable[:1] * 20

@@ -106,9 +106,10 @@ def document_token_counts(spark: SparkSession, tables: str) -> DataFrame:
 def whitened_embeddings(spark: SparkSession, tables: str) -> DataFrame:
     """Each usable embedding's ``whitened`` value on each of the eight leading components, numbered from 1.
 
-    ``deviation`` is its exact squared distance from the mean, times n squared; null if that passes 64 bits.
-    ``explained`` is the component's share of the variance, and ``identity_error`` is the model's. A vector with
-    an entry that is null, not finite or too large for the grid has no row.
+    ``deviation`` is its exact squared distance from the mean, times n squared. Where that passes 64 bits, as it does
+    for some millions of vectors, it is null; ``deviation_digits`` has it up to 38 digits. ``explained`` is the
+    component's share of the variance, and ``identity_error`` is the model's. A vector with an entry that is null,
+    not finite or too large for the grid has no row.
     """
 
     def on_grid(entry: Column) -> Column:
@@ -123,7 +124,8 @@ def whitened_embeddings(spark: SparkSession, tables: str) -> DataFrame:
     gaps = F.zip_with("embedding", sums, lambda entry, total: F.try_subtract(F.try_multiply(count, entry), total))
     deviation = F.aggregate(gaps, F.lit(0).cast("long"), lambda total, gap: F.try_add(total, F.try_multiply(gap, gap)))
     whitened = whiten(vectors, model, "vec_id", "embedding").withColumn("deviation", deviation)
-    return whitened.select("vec_id", "deviation", F.posexplode("whitened").alias("place", "whitened")).select(
+    whitened = whitened.withColumn("digits", F.coalesce("deviation", _wide_sum_of_squares(gaps)).cast("string"))
+    return whitened.select("vec_id", "deviation", "digits", F.posexplode("whitened").alias("place", "whitened")).select(
         "vec_id",
         (F.col("place") + 1).alias("component"),
         count.alias("n"),
@@ -131,6 +133,7 @@ def whitened_embeddings(spark: SparkSession, tables: str) -> DataFrame:
         "whitened",
         F.get(constant(model.explained.tolist(), "array<double>"), "place").alias("explained"),
         F.lit(model.identity_error).alias("identity_error"),
+        F.col("digits").alias("deviation_digits"),
     )
 
 
@@ -146,6 +149,11 @@ def phrase_collocations(spark: SparkSession, tables: str) -> DataFrame:
     return best.selectExpr("lang", "bigint(rank) as rank", "phrase", *counts, "score")
 
 
+def _wide_sum_of_squares(numbers: Column) -> Column:
+    wide, zero = numbers.cast("array<decimal(19, 0)>"), F.lit(0).cast("decimal(38, 0)")
+    return F.aggregate(wide, zero, lambda total, number: F.try_add(total, F.try_multiply(number, number)))
+
+
 def _documents(spark: SparkSession, tables: str) -> DataFrame:
     return read_corpus_table(spark, tables, "documents")
 
