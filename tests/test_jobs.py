@@ -409,11 +409,21 @@ def test_a_load_quarantines_malformed_lines_with_their_place(spark, run, out):
 
 
 def test_a_load_in_the_wrong_format_reports_framing_and_gives_empty_tables(spark, run, tmp_path, out):
-    write_text(tmp_path / "other" / "0.csv", ["id,reputation", "1,10"])
+    write_text(tmp_path / "other" / "0.xml", ["<users>", '<user id="1" reputation="10" />'])
     assert run("ingest-dump users {tmp}/other {out}") == dict(users_read=0, users_malformed=0, users_framing=2)
     assert spark.read.parquet(f"{out}/rows").isEmpty() and spark.read.parquet(f"{out}/quarantine").isEmpty()
 
 
+def test_a_load_takes_separated_text_with_a_header_and_refuses_it_without(spark, run, tmp_path, out):
+    write_text(tmp_path / "bare" / "0.csv", ["1,10"])
+    write_text(tmp_path / "named" / "0.csv", ["id,reputation", "1,10"])
+    run("ingest-dump users {tmp}/bare {out}", status=2)
+    assert run("ingest-dump users {tmp}/named {out}") == dict(users_read=1, users_malformed=0, users_framing=0)
+    assert tuple(spark.read.parquet(f"{out}/rows").select("id", "reputation").first()) == (1, 10)
+    run("key-lines-by-attribute {tmp}/named {tmp}/keyed Reputation")
+    assert read_text(tmp_path / "keyed") == ['10\t<row Id="1" Reputation="10"/>']
+
+
 def test_files_and_attributes_of_several_folders_are_audited(run, delivery, tmp_path, out):
     assert run("audit-dump-files {users} {posts} {out}") == {"files": 4, "damaged_files": 2}
     assert f"{delivery['users']}\t1.xml.gz\t3\t1\t1\t1\t6" in read_text(out)

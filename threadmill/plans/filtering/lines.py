@@ -10,6 +10,7 @@ from threadmill.operators.filters import grep, key_by
 from threadmill.plans import batch_job
 from threadmill.runtime.counters import Counters, Report
 from threadmill.runtime.workspace import scratch_path
+from threadmill.sources.discovery import tabulated_entity
 from threadmill.sources.dumps import classify_lines, count_kinds
 from threadmill.sources.lines import read_keyed_lines, read_lines
 from threadmill.sources.sinks import write_lines, write_tsv
@@ -44,7 +45,8 @@ def key_lines_by_attribute(spark: SparkSession, tables: str, attribute: str = "U
 def key_lines_by_attribute_job(spark: SparkSession, dump: str, output: str, attribute: str) -> Report:
     """Write each record as an attribute's value, a tab and the line, which ``read_keyed_lines`` reads back."""
     counters = Counters()
-    classified = count_kinds(classify_lines(read_lines(spark, dump)), "records", counters)
+    lines = read_lines(spark, dump, entity=tabulated_entity(spark, dump))
+    classified = count_kinds(classify_lines(lines), "records", counters)
     write_tsv(keyed_by_attribute(classified, attribute).select(escape_field("key_text").alias("key"), "line"), output)
     return counters.report()
 

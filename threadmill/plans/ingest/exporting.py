@@ -42,7 +42,7 @@ def export_posts_csv(spark: SparkSession, tables: str) -> DataFrame:
 def export_table_job(spark: SparkSession, entity: str, source: str, output: str, file_format: str = "csv") -> Report:
     """Export the users, posts or comments of any input as csv, tsv, json, orc or parquet.
 
-    Of a dump, the last record of each id is taken. Every job reads the result.
+    Of a dump, the last record of each id is taken. Every job that wants this entity reads the result.
     """
     counters = Counters()
     write_table_as(counters.watch_all(read_entity(spark, source, entity_named(entity))), output, file_format)

@@ -12,6 +12,7 @@ The output folder of a job stands for the table in it, so that one job's output
 from __future__ import annotations
 
 from collections.abc import Iterator
+from contextlib import suppress
 from dataclasses import dataclass
 from functools import cached_property
 from itertools import islice
@@ -156,6 +157,22 @@ def discover(spark: SparkSession, path: str, entity: Entity | None = None) -> So
     return Source(spark, path, is_table=False) if entity is None else _records_in_text(spark, path, entity, start)
 
 
+def tabulated_entity(spark: SparkSession, path: str) -> Entity | None:
+    """What an input in JSON or separated text is a table of, for a job that takes any entity. Otherwise None."""
+    start = first_start(spark, _data_path(spark, path.rstrip("/") or path, None))
+    if formats.is_json(start) or _header(start):
+        for entity in (COMMENTS, POSTS, USERS):
+            with suppress(ValueError):
+                source = discover(spark, path, entity)
+                source.as_entity(source.table, entity)
+                return entity
+    return None
+
+
+def _header(start: str) -> Header | None:
+    return None if start.lstrip().startswith("<") else Header.of(start.encode("latin-1").decode(errors="replace"))
+
+
 def first_start(spark: SparkSession, path: str) -> str:
     """How the first file of an input begins that is not empty."""
     file = first_file(spark, path, least_bytes=1) or first_file(spark, path)
@@ -180,7 +197,7 @@ def _records_in_text(spark: SparkSession, path: str, entity: Entity, start: str)
         raise ValueError(f"{path} is no dump of {entity.name}: it holds {form}")
     if not start.strip() or start.lstrip().startswith("<"):
         return Source(spark, path, is_table=False)
-    if header := Header.of(start.encode("latin-1").decode(errors="replace")):
+    if header := _header(start):
         return Source(spark, path, is_table=True, table_format="csv", header=header)
     if not any(map(formats.has_elements, _first_starts(spark, path))):
         raise ValueError(f"{path} is no dump of {entity.name}: it holds neither XML nor a header that names columns")
