@@ -7,12 +7,14 @@ from itertools import product
 import numpy as np
 import pytest
 from pyspark.ml import PipelineModel
+from pyspark.ml.clustering import LDA
 from pyspark.ml.feature import HashingTF
 from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.sql import functions as F
 
 from tests.support import duck, tuples
 from threadmill import crosscheck
+from threadmill.operators import lda
 from threadmill.plans.models import HOLDOUT_FROM, acceptance, segments, tagging, topics
 from threadmill.sources.tables import read_table, table_path
 
@@ -116,6 +118,41 @@ def test_a_topic_of_words_that_all_rank_below_thousands_of_others_is_found(spark
         assert {word.startswith("rare") for word in post.topic_words} == {post.post_id < 20}
 
 
+@pytest.mark.parametrize("mixing", [1.0, 0.2])
+def test_topics_learned_in_blocks_equal_those_of_mllib(spark, mixing):
+    dice = random.Random(8)
+    texts = [dice.choices("abcdefghijklmnop"[i % 3 * 4 :], k=dice.choice([0, 1, 5, 40, 900])) for i in range(200)]
+    worded = spark.createDataFrame(spark.sparkContext.parallelize(zip(texts), 3), "words array<string>")
+    counts = HashingTF(inputCol="words", outputCol="features", numFeatures=64).transform(worded)
+    priors = {"docConcentration": [mixing], "optimizeDocConcentration": False, "topicConcentration": 0.01}
+    expected = LDA(k=3, maxIter=3, subsamplingRate=1.0, learningOffset=0.001, seed=5, **priors).fit(counts)
+
+    bag = lda.word_bag("features")
+    model = lda.fit_topics(counts.select(bag.alias("bag")), 64, 3, 3, mixing, smoothing=0.01, offset=0.001, seed=5)
+    assert model.topicsMatrix().toArray() == pytest.approx(expected.topicsMatrix().toArray(), rel=1e-7)
+    for row in expected.transform(counts).withColumn("found", lda.infer_topics(spark, model, bag)).collect():
+        assert row.found.mix == pytest.approx(row.topicDistribution.toArray(), rel=1e-7)
+
+
+def test_topics_are_inferred_in_blocks_and_once_for_a_post_drawn_twice(spark, monkeypatch, out):
+    sizes, blocks = spark.sparkContext.accumulator(0), spark.sparkContext.accumulator(0)
+
+    def counting_settle(affinities, *more):
+        sizes.add(len(affinities))
+        blocks.add(1)
+        return lda._settle(affinities, *more)
+
+    # Only the tasks call this, and there the module is unpatched.
+    monkeypatch.setattr(lda, "_settle", counting_settle)
+    bodies = [" ".join(random.Random(i).sample("abcdefghijklmnopqrst", 4)) for i in range(1_000)]
+    posts = spark.createDataFrame(enumerate(bodies), "id long, body string").withColumn("title", F.lit(""))
+    mixes = topics.topic_mixes(posts, out, topics.TopicSettings(topics=3, max_share=0.5, passes=2, starts=1))
+    assert mixes.dropna().count() == 1_000
+    # A pass draws 63% of the posts. The likelihood and the mixes take all of them.
+    assert sizes.value == pytest.approx(2 * 632 + 2 * 1_000, abs=100)
+    assert sizes.value > 10 * blocks.value
+
+
 def test_most_of_ten_thousand_words_have_a_topic_feature_of_their_own(spark):
     words = spark.createDataFrame([(list(map("".join, product("abcdefghij", repeat=4))),)], "words array<string>")
     hasher = HashingTF(inputCol="words", outputCol="features", numFeatures=topics.TopicSettings().features)

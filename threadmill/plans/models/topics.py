@@ -4,12 +4,9 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-import numpy as np
-import pyarrow as pa
 from pyspark.ml import PipelineModel
-from pyspark.ml.clustering import LDA, LDAModel
+from pyspark.ml.clustering import LDAModel
 from pyspark.ml.feature import HashingTF, StopWordsRemover
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,11 +14,12 @@ from threadmill.functions import constant, present
 from threadmill.functions.text import post_words
 from threadmill.operators.aggregates import count_items
 from threadmill.operators.joins import lookup_join
+from threadmill.operators.lda import fit_topics, infer_topics, word_bag
 from threadmill.plans import batch_job
 from threadmill.runtime.counters import Report
 from threadmill.runtime.files import publishing
 from threadmill.runtime.sizing import use_idle_cores
-from threadmill.runtime.workspace import materialize, materialize_measured, scratch_path
+from threadmill.runtime.workspace import cached, materialize, materialize_measured, scratch_path
 from threadmill.schemas import POSTS
 from threadmill.sources.dumps import read_entity
 from threadmill.sources.sinks import write_table
@@ -69,47 +67,42 @@ def topic_mixes(posts: DataFrame, model_path: str, settings: TopicSettings = Top
     commonest = [row.word for row in usage.where(too_common).collect()]
     remover = StopWordsRemover(inputCol="words", outputCol="telling", stopWords=commonest, caseSensitive=True)
     hasher = HashingTF(inputCol="telling", outputCol="features", numFeatures=settings.features)
-    topics = _fit(hasher.transform(remover.transform(worded)), settings)
+    counts = hasher.transform(remover.transform(worded))
+    topics = _fit(counts, settings)
     model = PipelineModel([remover, hasher, topics])
     with publishing(posts.sparkSession, model_path) as draft:
         model.save(draft)
 
-    mix = vector_to_array("topicDistribution").alias("topic_mix")
-    mixes = materialize(model.transform(worded).select("post_id", "telling", mix))
+    mix = infer_topics(posts.sparkSession, topics, word_bag("features"))["mix"].alias("topic_mix")
+    mixes = materialize(counts.select("post_id", "telling", mix))
     return _describe(mixes, _labels(topics, hasher, usage, mixes))
 
 
 def _fit(counts: DataFrame, settings: TopicSettings) -> LDAModel:
-    trainer = LDA(
-        k=settings.topics,
-        maxIter=settings.passes,
-        subsamplingRate=1.0,
-        docConcentration=[settings.mixing],
-        optimizeDocConcentration=False,
-        # Features that no word uses must carry little weight, from the prior or from the random start.
-        topicConcentration=0.01,
-        learningOffset=0.001,
-    )
-    models = (trainer.fit(counts, {trainer.seed: settings.seed + start}) for start in range(settings.starts))
-    return max(models, key=lambda model: _log_likelihood(model, counts))
-
-
-def _log_likelihood(model: LDAModel, counts: DataFrame) -> float:
+    with cached(counts.select(word_bag("features").alias("bag"))) as bags:
+        models = (
+            fit_topics(
+                bags,
+                settings.features,
+                settings.topics,
+                settings.passes,
+                settings.mixing,
+                # Features that no word uses must carry little weight, from the prior or from the random start.
+                smoothing=0.01,
+                offset=0.001,
+                seed=settings.seed + start,
+            )
+            for start in range(settings.starts)
+        )
+        return max(models, key=lambda model: _log_likelihood(model, bags))
+
+
+def _log_likelihood(model: LDAModel, bags: DataFrame) -> float:
     """The log probability of all words, given each post's mix.
 
     Spark's own bound works through the whole topic matrix for every post. This reads only the post's features.
     """
-    weights = model.topicsMatrix().toArray()
-    chances = np.ascontiguousarray(weights / weights.sum(axis=0))
-
-    @F.arrow_udf("double")
-    def of_post(features: pa.Array, uses: pa.Array, mixes: pa.Array) -> pa.Array:
-        posts = zip(*(column.to_numpy(zero_copy_only=False) for column in (features, uses, mixes)))
-        return pa.array([np.log(chances[used] @ mix) @ times for used, times, mix in posts], pa.float64())
-
-    sparse = F.unwrap_udt("features")
-    likelihood = of_post(sparse["indices"], sparse["values"], vector_to_array("topicDistribution"))
-    return model.transform(counts).agg(F.sum(likelihood)).first()[0]
+    return bags.agg(F.sum(infer_topics(bags.sparkSession, model, F.col("bag"))["likelihood"])).first()[0]
 
 
 def _labels(topics: LDAModel, hasher: HashingTF, usage: DataFrame, mixes: DataFrame) -> list[list[str]]:
