@@ -1,13 +1,18 @@
 import random
 from itertools import combinations, groupby
+from pathlib import Path
+from urllib.parse import urlparse
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.support import ODD_ROWS, corpus, edited, in_order, prose, table_rows
+from threadmill.llm.clustering import cluster_texts
 from threadmill.llm.queries import documents_without_repeats
 from threadmill.llm.repeated_passages import remove_repeated_passages
 from threadmill.llm.repeated_windows import repeated_windows
+from threadmill.runtime.workspace import shared_folder
 
 PARAGRAPH, PASSAGE = prose(1, 60), prose(2, 50)
 ROWS = {
@@ -178,6 +183,24 @@ def test_odd_rows_stay(cleaned):
     assert in_order(row[:2] for row in cleaned if row.doc_id not in {**ROWS, **chain()}) == in_order(ODD_ROWS)
 
 
+def test_the_hashes_of_the_texts_leave_the_disk_before_paragraphs_are_clustered(spark, monkeypatch):
+    folder = Path(urlparse(shared_folder(spark)).path)
+    earlier, while_clustering = set(folder.rglob("part-*.parquet")), set()
+
+    def stored_columns() -> set[str]:
+        return {name for file in set(folder.rglob("part-*.parquet")) - earlier for name in pq.read_schema(file).names}
+
+    def watched(*arguments):
+        while_clustering.update(stored_columns())
+        return cluster_texts(*arguments)
+
+    monkeypatch.setattr("threadmill.llm.repeated_passages.cluster_texts", watched)
+    found = remove_repeated_passages(corpus(spark, [(1, PARAGRAPH), (2, PARAGRAPH)]))
+    assert [row.text for row in sorted(found.collect())] == [PARAGRAPH, ""]
+    assert "text" in while_clustering and not while_clustering & {"shingle", "stretch"}
+    assert not stored_columns() & {"shingle", "stretch", "signature", "text", "line", "words"}
+
+
 def test_no_rows(spark):
     assert remove_repeated_passages(corpus(spark, [])).collect() == []
 

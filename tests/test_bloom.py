@@ -22,6 +22,7 @@ from threadmill.plans.joins.authors import (
     bloom_join_reputable_right,
 )
 from threadmill.runtime.counters import JobFailed
+from threadmill.runtime.session import configured
 from threadmill.schemas import COMMENTS
 from threadmill.sources.dumps import Dump
 from threadmill.sources.tables import read_table
@@ -162,3 +163,12 @@ def test_an_overfull_filter_is_not_saved(spark, tmp_path, out):
     assert not Path(out).exists()
     assert bloom_extend_job(spark, f"{tmp_path}/filter", few, out)["key_count"] == 50
     assert BloomFilter.load(spark, out).screen(spark.range(50), "id").count() == 50
+
+
+def test_a_large_filter_is_trained_by_moving_keys_and_not_bits(spark):
+    keys = spark.range(30_000)
+    with configured(spark, {"spark.sql.shuffle.partitions": "64"}):
+        expected = dict(BloomFilter.train(keys, "id").blocks.collect())
+    blocks = BloomFilter.train(keys, "id").blocks
+    assert plan(blocks).count("Arguments: hashpartitioning") == 1
+    assert dict(blocks.collect()) == expected

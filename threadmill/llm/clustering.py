@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from threadmill.llm.components import large_star, star_components
-from threadmill.llm.corpus import KeySet
+from threadmill.llm.corpus import KeySet, sharing_a_key
 from threadmill.llm.minhash import MinHash
 from threadmill.llm.shingles import shingle_set
 from threadmill.llm.tasks import map_groups, map_texts
@@ -88,6 +88,8 @@ def _colliding(sets: DataFrame, minhash: MinHash) -> DataFrame:
     """The members of every bucket that has several. Of buckets with the same members, the first band's stays."""
     banded = sets.withColumn("band", F.explode(F.sequence(F.lit(0), F.lit(minhash.bands - 1))))
     placed = banded.select(minhash.bucket("signature", "band").alias("bucket"), "band", "id", "size")
+    # Nearly all buckets have one member, and are not worth describing.
+    placed = materialize(sharing_a_key(placed, "bucket"))
     buckets = (
         placed.groupBy("bucket")
         .agg(

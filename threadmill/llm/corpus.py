@@ -83,5 +83,10 @@ def match_keys(rows: DataFrame, keys: DataFrame, on: Mapping[str, Column], how:
     return KeySet(keys.select(*on)).match(rows, on, how)
 
 
+def sharing_a_key(rows: DataFrame, key: str) -> DataFrame:
+    """The rows whose integer ``key`` another row has too, and few others. Only the keys are shuffled to count them."""
+    return KeySet(rows.groupBy(key).count().where("count > 1").select(key)).narrow(rows)
+
+
 def _digest(columns: Iterable[Column]) -> Column:
     return F.xxhash64(*(column.cast("long") for column in columns))

@@ -23,13 +23,13 @@ from pyspark.sql import functions as F
 
 from threadmill.functions.text import tokens
 from threadmill.llm.clustering import cluster_texts
-from threadmill.llm.corpus import KeySet, id_and_text
+from threadmill.llm.corpus import KeySet, id_and_text, sharing_a_key
 from threadmill.llm.minhash import MinHash
 from threadmill.llm.repeated_windows import DOCUMENT, STRETCHES, repeated_windows, text_stretches
 from threadmill.llm.shingles import MAX_WIDTH, distinct_runs, word_hashes
 from threadmill.llm.tasks import as_bytes, map_rows, map_texts, text_slices
 from threadmill.operators.skew import salted_join
-from threadmill.runtime.workspace import distill, materialize
+from threadmill.runtime.workspace import distill, materialize, materialized
 
 _RESULT = (
     "doc_id long, text string, n_words long, n_removed_words long, n_removed_paragraphs long, "
@@ -75,25 +75,7 @@ def remove_repeated_passages(
     minhash = minhash or MinHash(hashes=108, max_miss=5e-5)
     rows = id_and_text(docs, F.xxhash64("text").alias("text_hash"))
     named = rows.where("doc_id is not null")
-    described = materialize(_describe(named, minhash, None if paragraphs_only else min_words))
-    lines = distill(docs.sparkSession, lambda: _repeated_paragraphs(named, described, minhash))
-    repeats = lines.withColumn("words", F.lit(None).cast("array<int>"))
-    if not paragraphs_only:
-        stretches = described.drop("shingle", "line")
-        windows = distill(docs.sparkSession, lambda: repeated_windows(named, min_words, stretches))
-        repeats = repeats.unionByName(windows, allowMissingColumns=True)
-    cuts = materialize(
-        repeats.groupBy(*DOCUMENT)
-        .agg(
-            F.collect_set("line").alias("matched"),
-            F.collect_set(F.when(F.col("is_later"), F.col("line"))).alias("later"),
-            F.collect_set("words").alias("passages"),
-            F.bool_or(F.col("line").isNull()).alias("shares_window"),
-            F.sum("length").alias("matched_words"),
-        )
-        .where(F.col("shares_window") | (F.col("matched_words") >= min_words))
-        .drop("matched_words")
-    )
+    cuts = distill(docs.sparkSession, lambda: _cuts(_repeats(named, minhash, min_words, paragraphs_only), min_words))
 
     def remove(marked: Iterator[tuple]) -> Iterator[tuple]:
         for doc_id, text, matched, later, passages, shares_window in marked:
@@ -112,6 +94,38 @@ def remove_repeated_passages(
     return changed.union(marked.where("not suspect").select("doc_id", "text", count_words("text"), *nothing_cut))
 
 
+def _repeats(rows: DataFrame, minhash: MinHash, min_words: int, paragraphs_only: bool) -> DataFrame:
+    """One row for each repeated ``line`` and each repeated range of ``words``.
+
+    The texts' hashes are nearly as large as the texts, so all that needs them comes first. They are gone before the
+    paragraphs' signatures take their room.
+    """
+    spark = rows.sparkSession
+    with materialized(_describe(rows, minhash, None if paragraphs_only else min_words)) as described:
+        stretches = described.drop("shingle", "line")
+        windows = None if paragraphs_only else distill(spark, lambda: repeated_windows(rows, min_words, stretches))
+        paragraphs = distill(spark, lambda: _linkable_paragraphs(rows, described))
+    lines = distill(spark, lambda: _repeated_paragraphs(paragraphs, minhash))
+    repeats = lines.withColumn("words", F.lit(None).cast("array<int>"))
+    return repeats if windows is None else repeats.unionByName(windows, allowMissingColumns=True)
+
+
+def _cuts(repeats: DataFrame, min_words: int) -> DataFrame:
+    """The repeats of each document that has enough of them to matter."""
+    return (
+        repeats.groupBy(*DOCUMENT)
+        .agg(
+            F.collect_set("line").alias("matched"),
+            F.collect_set(F.when(F.col("is_later"), F.col("line"))).alias("later"),
+            F.collect_set("words").alias("passages"),
+            F.bool_or(F.col("line").isNull()).alias("shares_window"),
+            F.sum("length").alias("matched_words"),
+        )
+        .where(F.col("shares_window") | (F.col("matched_words") >= min_words))
+        .drop("matched_words")
+    )
+
+
 def _describe(rows: DataFrame, minhash: MinHash, window_words: int | None) -> DataFrame:
     """Each text's least shingles by line and, given a window, its stretches. Its words are hashed once for both."""
 
@@ -125,9 +139,8 @@ def _describe(rows: DataFrame, minhash: MinHash, window_words: int | None) -> Da
     return map_texts(rows, lambda texts: map(describe, texts), f"{columns}, {STRETCHES}" if window_words else columns)
 
 
-def _repeated_paragraphs(rows: DataFrame, described: DataFrame, minhash: MinHash) -> DataFrame:
+def _repeated_paragraphs(paragraphs: DataFrame, minhash: MinHash) -> DataFrame:
     """``line`` and ``length`` of each paragraph in a component of several, and if it ``is_later`` than the first."""
-    paragraphs = distill(rows.sparkSession, lambda: _linkable_paragraphs(rows, described, minhash))
     placed = paragraphs.select("id", "length", F.struct("doc_id", "line", "text_hash").alias("place"))
     clustered = materialize(cluster_texts(paragraphs, minhash).join(placed, "id").drop("id", "size"))
     bounds = clustered.groupBy("component").agg(F.min("place").alias("first"), F.max("place").alias("last"))
@@ -135,14 +148,14 @@ def _repeated_paragraphs(rows: DataFrame, described: DataFrame, minhash: MinHash
     return repeated.selectExpr("place.*", "length", "place <> first as is_later")
 
 
-def _linkable_paragraphs(rows: DataFrame, described: DataFrame, minhash: MinHash) -> DataFrame:
+def _linkable_paragraphs(rows: DataFrame, described: DataFrame) -> DataFrame:
     """The paragraphs that share one of their least shingles with another: ``line``, ``text``, ``length`` and an ``id``.
 
     Most paragraphs share none, and so need no signature and no row for each band. A few of those come along all the
     same, which does no harm and lets the texts stay where they are.
     """
     uses = described.select("doc_id", F.inline(F.arrays_zip("shingle", "line")))
-    sharing = KeySet(uses.groupBy("shingle").count().where("count > 1").select("shingle")).narrow(uses)
+    sharing = sharing_a_key(uses, "shingle")
     address = F.xxhash64("doc_id", "line").alias("address")
     lines = rows.select(*DOCUMENT, F.posexplode(F.split("text", "\n")).alias("line", "text")).select("*", address)
     picked = KeySet(sharing.select(address)).narrow(lines).drop("address")

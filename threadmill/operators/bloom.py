@@ -23,7 +23,7 @@ from threadmill.operators.joins import lookup_join
 from threadmill.operators.nesting import sorted_list
 from threadmill.operators.skew import NO_HOT_KEYS
 from threadmill.runtime.files import publishing, read_note, write_note
-from threadmill.runtime.sizing import MAX_BROADCAST_BYTES
+from threadmill.runtime.sizing import MAX_BROADCAST_BYTES, shuffle_partitions
 from threadmill.runtime.workspace import materialize, materialize_measured
 
 DEFAULT_RATE = 0.01
@@ -82,10 +82,11 @@ def _digest_sql(key: str) -> str:
 
 def _bits_of(keys: DataFrame, key: str, shape: BloomShape) -> DataFrame:
     """One row per bit of each key: its ``block``, the ``word`` in that, and ``bits`` with only this one set."""
-    positions = keys.selectExpr(f"{_digest_sql(key)} as digest").selectExpr(
-        f"{shape.block_sql('digest')} as block",
-        f"explode(array({', '.join(shape.positions_sql('digest'))})) as position",
-    )
+    digests = keys.selectExpr(f"{_digest_sql(key)} as digest").withColumn("block", F.expr(shape.block_sql("digest")))
+    if shape.block_count > shuffle_partitions(keys.sparkSession):
+        # In a large filter few of a task's bits share a word, so it costs less to move each key than each of its bits.
+        digests = digests.repartition("block")
+    positions = digests.selectExpr("block", f"explode(array({', '.join(shape.positions_sql('digest'))})) as position")
     return positions.selectExpr("block", "position >> 6 as word", "shiftleft(1L, position & 63) as bits")
 
 

@@ -64,6 +64,17 @@ def distill(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
         return _save(compute(), path)
 
 
+@contextmanager
+def materialized(rows: DataFrame) -> Iterator[DataFrame]:
+    """Materialize the rows for the length of a block. The tables that the block makes of them stay."""
+    path = scratch_path(rows.sparkSession, "intermediate")
+    try:
+        yield _save(rows, path)
+    finally:
+        system, location = resolve(rows.sparkSession, path)
+        system.delete(location, True)
+
+
 def intermediate_path(spark: SparkSession) -> str:
     """An unused path in the shared folder, which an enclosing :func:`discarding_intermediates` removes."""
     path = scratch_path(spark, "intermediate")
