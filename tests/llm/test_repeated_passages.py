@@ -1,8 +1,10 @@
 import random
 from itertools import combinations, groupby
 from pathlib import Path
+from unittest import mock
 from urllib.parse import urlparse
 
+import numpy as np
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
@@ -201,6 +203,25 @@ def test_the_hashes_of_the_texts_leave_the_disk_before_paragraphs_are_clustered(
     assert not stored_columns() & {"shingle", "stretch", "signature", "text", "line", "words"}
 
 
+def test_a_thousand_paragraphs_are_shingled_in_one_pass_for_each_width(spark, monkeypatch):
+    lines = [prose(seed, 8) for seed in range(69)]
+    docs = corpus(spark, [(n, "\n".join(lines[n : n + 20])) for n in range(50)])
+    map_in_arrow, passes = type(docs).mapInArrow, []
+
+    def counting_passes(rows, function, schema):
+        if {"shingle", "signature"} & set(schema.names):
+            with mock.patch("numpy.correlate", wraps=np.correlate) as correlate:
+                list(function(rows.toArrow().combine_chunks().to_batches()))
+            passes.append(correlate.call_count)
+            assert correlate.call_count <= 2
+        return map_in_arrow(rows, function, schema)
+
+    monkeypatch.setattr(type(docs), "mapInArrow", counting_passes)
+    found = sorted(remove_repeated_passages(docs).collect())
+    assert [row.text for row in found] == ["\n".join(lines[:20]), *lines[20:]]
+    assert passes == [2, 1]
+
+
 def test_no_rows(spark):
     assert remove_repeated_passages(corpus(spark, [])).collect() == []
 

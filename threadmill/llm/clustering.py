@@ -22,9 +22,9 @@ from pyspark.sql import functions as F
 
 from threadmill.llm.components import large_star, star_components
 from threadmill.llm.corpus import KeySet, sharing_a_key
-from threadmill.llm.minhash import MinHash
+from threadmill.llm.minhash import SKETCHES, MinHash
 from threadmill.llm.shingles import shingle_set
-from threadmill.llm.tasks import map_groups, map_texts
+from threadmill.llm.tasks import HASH_SLICE_BYTES, map_groups, map_text_arrays, map_texts
 from threadmill.operators.joins import lookup_join
 from threadmill.operators.skew import salted_join
 from threadmill.runtime.workspace import materialize, materialize_measured
@@ -42,12 +42,11 @@ _SHINGLES_PER_MEMBER = 4096
 def cluster_texts(texts: DataFrame, minhash: MinHash, tile_members: int = TILE_MEMBERS) -> DataFrame:
     """For each row of ``id`` and ``text``: ``id``, the ``size`` of its set, and the least id of its ``component``.
 
-    Rows without an id or without words are linked with nothing. ``tile_members`` changes the plan, not the result.
+    ``length`` is the number of its words. Rows without an id or without words are linked with nothing.
+    ``tile_members`` changes the plan, not the result.
     """
     texts = texts.select("id", F.col("text").cast("binary"))
-    sketches = materialize(
-        map_texts(texts, lambda part: map(minhash.sketch, part), "size long, fingerprint string, signature binary")
-    )
+    sketches = materialize(map_text_arrays(texts, minhash.sketches, SKETCHES, HASH_SLICE_BYTES))
     linkable = F.col("id").isNotNull() & (F.col("size") > 0)
     sets = materialize(
         sketches.where(linkable)
@@ -56,8 +55,8 @@ def cluster_texts(texts: DataFrame, minhash: MinHash, tile_members: int = TILE_M
     )
     labels = _components(sets, texts, minhash, tile_members)
     by_set = _relabel(sets.selectExpr("fingerprint", "id"), labels).drop("id")
-    linked = salted_join(sketches.where(linkable).select("fingerprint", "id", "size"), by_set, "fingerprint")
-    return linked.drop("fingerprint").unionByName(sketches.where(~linkable).selectExpr("id", "size", "id as component"))
+    linked = salted_join(sketches.where(linkable).drop("signature"), by_set, "fingerprint").drop("fingerprint")
+    return linked.unionByName(sketches.where(~linkable).selectExpr("id", "length", "size", "id as component"))
 
 
 def _components(sets: DataFrame, texts: DataFrame, minhash: MinHash, tile_members: int) -> DataFrame:

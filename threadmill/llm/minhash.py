@@ -8,15 +8,18 @@ from collections.abc import Iterator
 from itertools import accumulate
 
 import numpy as np
+import pyarrow as pa
 import xxhash
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from threadmill.llm.shingles import MAX_WIDTH, shingle_set
+from threadmill.llm.shingles import MAX_WIDTH, Lists, hashed_texts, shingle_set, shingle_sets
+from threadmill.llm.tasks import as_bytes
+
+SKETCHES = "length long, size long, fingerprint string, signature binary"
 
 # A signature keeps this much of each minimum (Li and König, 2010).
 _MINIMUM = np.dtype("<u2")
-_SHINGLES_AT_ONCE = 512
 
 # With more partners for each member, counting a tile's shingles costs less than the tests that it saves.
 _BUSY_PARTNERS = 2
@@ -48,17 +51,29 @@ class MinHash:
 
     def sketch(self, text: bytes) -> tuple[int, str | None, bytes | None]:
         """The size of the text's set, a 128-bit fingerprint of it, and its signature. An empty set has only a size."""
-        shingles = shingle_set(text, self.width)
-        if not len(shingles):
-            return 0, None, None
-        keys = (shingles >> 32).astype(np.uint32)[:, None]
-        minima = np.full(len(self._factors), 2**32 - 1, np.uint32)
-        for first in range(0, len(keys), _SHINGLES_AT_ONCE):
+        _, *columns = self.sketches(pa.array([text]))
+        return tuple(column[0].as_py() for column in columns)
+
+    def sketches(self, texts: pa.Array) -> list[pa.Array]:
+        """The columns of ``SKETCHES``: each text's number of words, and its :meth:`sketch`."""
+        words = hashed_texts(as_bytes(texts))
+        sets = shingle_sets(words, self.width)
+        is_empty = sets.sizes == 0
+        fingerprints = pa.array(list(map(xxhash.xxh3_128_hexdigest, sets.split())), pa.string(), is_empty)
+        signatures = pa.array([minima.tobytes() for minima in self._minima(sets)], pa.binary(), is_empty)
+        return [pa.array(words.sizes), pa.array(sets.sizes), fingerprints, signatures]
+
+    def _minima(self, sets: Lists) -> np.ndarray:
+        keys, firsts = (sets.values >> 32).astype(np.uint32), sets.firsts
+        hashed, by_hash = np.empty_like(keys), np.empty((len(self._factors), len(firsts)), np.uint32)
+        for factor, term, least in zip(self._factors, self._terms, by_hash):
             # Multiply-add hashing modulo 2 ** 32 is universal in its high bits, which decide the minimum.
-            hashed = keys[first : first + _SHINGLES_AT_ONCE] * self._factors
-            hashed += self._terms
-            np.minimum(minima, hashed.min(axis=0), out=minima)
-        return len(shingles), xxhash.xxh3_128_hexdigest(shingles), minima.astype(_MINIMUM).tobytes()
+            np.multiply(keys, factor, out=hashed)
+            hashed += term
+            np.minimum.reduceat(hashed, firsts, out=least)
+        minima = np.zeros((len(sets.sizes), len(by_hash)), _MINIMUM)
+        minima[sets.sizes > 0] = by_hash.T
+        return minima
 
     def bucket(self, signature: str, band: str) -> Column:
         """The bucket that a signature falls into in a band."""
@@ -77,6 +92,8 @@ class MinHash:
         for row in np.flatnonzero(probes):
             fitting = 100 * np.minimum(sizes, sizes[row]) >= self.percent * np.maximum(sizes, sizes[row])
             others = np.flatnonzero(targets & fitting & (components != components[row]) & (~outside | (ids > ids[row])))
+            if not len(others):
+                continue
             agreeing = minima[others] == minima[row]
             alike = np.count_nonzero(agreeing, axis=1) >= self.least_agreement
             by_band = agreeing[alike].reshape(-1, self.bands, self.rows)

@@ -13,7 +13,6 @@ from __future__ import annotations
 import math
 import re
 from collections.abc import Iterator, Sequence
-from itertools import accumulate, chain, pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -21,13 +20,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from threadmill.functions.text import tokens
 from threadmill.llm.clustering import cluster_texts
 from threadmill.llm.corpus import KeySet, id_and_text, sharing_a_key
 from threadmill.llm.minhash import MinHash
 from threadmill.llm.repeated_windows import DOCUMENT, STRETCHES, repeated_windows, text_stretches
-from threadmill.llm.shingles import MAX_WIDTH, distinct_runs, word_hashes
-from threadmill.llm.tasks import as_bytes, map_rows, map_texts, text_slices
+from threadmill.llm.shingles import MAX_WIDTH, Lists, hashed_texts, shingle_sets, word_counts, word_edges
+from threadmill.llm.tasks import HASH_SLICE_BYTES, as_bytes, map_rows, map_text_arrays, text_slices
 from threadmill.operators.skew import salted_join
 from threadmill.runtime.workspace import distill, materialize, materialized
 
@@ -35,7 +33,6 @@ _RESULT = (
     "doc_id long, text string, n_words long, n_removed_words long, n_removed_paragraphs long, "
     "spans array<struct<start: long, end: long>>, has_repeats boolean, n_paragraph_words long, n_window_words long"
 )
-_IS_SPACE = np.array([bytes([byte]).isspace() for byte in range(256)])
 _SPACE = re.compile(rb"\s*")
 
 # The chance, at most, that two similar paragraphs have none of their least shingles in common.
@@ -84,8 +81,9 @@ def remove_repeated_passages(
 
     @F.arrow_udf("long")
     def count_words(texts: pa.Array) -> pa.Array:
-        parts = text_slices([pa.record_batch({"text": texts})])
-        return pa.array([len(text.split()) for part in parts for text in as_bytes(part["text"])], pa.int64())
+        parts = text_slices([pa.record_batch({"text": texts})], HASH_SLICE_BYTES)
+        counts = (word_counts(as_bytes(part["text"])) for part in parts)
+        return pa.array(np.concatenate([np.empty(0, np.int64), *counts]))
 
     marked = KeySet(cuts.select("doc_id")).mark_suspects(rows, "suspect")
     joined = marked.where("suspect").join(cuts, DOCUMENT, "left").drop("text_hash", "suspect")
@@ -129,19 +127,21 @@ def _cuts(repeats: DataFrame, min_words: int) -> DataFrame:
 def _describe(rows: DataFrame, minhash: MinHash, window_words: int | None) -> DataFrame:
     """Each text's least shingles by line and, given a window, its stretches. Its words are hashed once for both."""
 
-    def describe(text: bytes) -> tuple:
-        lines = [line.split() for line in text.lower().split(b"\n")]
-        words = word_hashes(list(chain.from_iterable(lines)))
-        least = _least_shingles([words[a:b] for a, b in pairwise(accumulate(map(len, lines), initial=0))], minhash)
+    def describe(texts: pa.Array) -> list[pa.Array]:
+        lines = [text.split(b"\n") for text in as_bytes(texts)]
+        first_lines = np.cumsum([0, *map(len, lines)])
+        paragraphs = hashed_texts([line for of_text in lines for line in of_text])
+        least = _least_shingles(paragraphs, first_lines, minhash)
+        words = Lists(paragraphs.values, paragraphs.bounds[first_lines])
         return least + text_stretches(words, window_words) if window_words else least
 
     columns = "shingle array<long>, line array<int>"
-    return map_texts(rows, lambda texts: map(describe, texts), f"{columns}, {STRETCHES}" if window_words else columns)
+    return map_text_arrays(rows, describe, f"{columns}, {STRETCHES}" if window_words else columns, HASH_SLICE_BYTES)
 
 
 def _repeated_paragraphs(paragraphs: DataFrame, minhash: MinHash) -> DataFrame:
     """``line`` and ``length`` of each paragraph in a component of several, and if it ``is_later`` than the first."""
-    placed = paragraphs.select("id", "length", F.struct("doc_id", "line", "text_hash").alias("place"))
+    placed = paragraphs.select("id", F.struct("doc_id", "line", "text_hash").alias("place"))
     clustered = materialize(cluster_texts(paragraphs, minhash).join(placed, "id").drop("id", "size"))
     bounds = clustered.groupBy("component").agg(F.min("place").alias("first"), F.max("place").alias("last"))
     repeated = salted_join(clustered, bounds.where("first <> last").drop("last"), "component")
@@ -149,7 +149,7 @@ def _repeated_paragraphs(paragraphs: DataFrame, minhash: MinHash) -> DataFrame:
 
 
 def _linkable_paragraphs(rows: DataFrame, described: DataFrame) -> DataFrame:
-    """The paragraphs that share one of their least shingles with another: ``line``, ``text``, ``length`` and an ``id``.
+    """The paragraphs that share one of their least shingles with another: ``line``, ``text`` and an ``id``.
 
     Most paragraphs share none, and so need no signature and no row for each band. A few of those come along all the
     same, which does no harm and lets the texts stay where they are.
@@ -159,20 +159,25 @@ def _linkable_paragraphs(rows: DataFrame, described: DataFrame) -> DataFrame:
     address = F.xxhash64("doc_id", "line").alias("address")
     lines = rows.select(*DOCUMENT, F.posexplode(F.split("text", "\n")).alias("line", "text")).select("*", address)
     picked = KeySet(sharing.select(address)).narrow(lines).drop("address")
-    return picked.withColumns({"length": F.size(tokens("text")), "id": F.monotonically_increasing_id()})
+    return picked.withColumn("id", F.monotonically_increasing_id())
 
 
-def _least_shingles(paragraphs: list[np.ndarray], minhash: MinHash) -> tuple[np.ndarray, np.ndarray]:
+def _least_shingles(paragraphs: Lists, first_lines: np.ndarray, minhash: MinHash) -> list[pa.Array]:
     """The least shingles of each line, so many that a similar line has one of them too, and the line of each.
 
     A similar line lacks at most ``100 - percent`` in a hundred, so one more than that is sure to be enough. A long
     line needs fewer: each of the least shingles of a pair is in both lines with a chance of ``percent`` at least.
+    Both are listed by text, and ``first_lines`` has the texts' bounds among the ``paragraphs``.
     """
     enough = math.ceil(math.log(_MAX_UNSHARED, 1 - minhash.percent / 100))
-    sets = {line: distinct_runs(words, minhash.width) for line, words in enumerate(paragraphs) if len(words)}
-    least = [found[: min(enough, len(found) * (100 - minhash.percent) // 100 + 1)] for found in sets.values()]
-    lines = np.fromiter(sets, np.int32).repeat(np.fromiter(map(len, least), np.int64))
-    return np.concatenate([np.empty(0, np.uint64), *least]).view(np.int64), lines
+    sets = shingle_sets(paragraphs, minhash.width)
+    counts = np.minimum(sets.sizes * (100 - minhash.percent) // 100 + 1, np.minimum(sets.sizes, enough))
+    places, bounds = sets.heads(counts)
+    lines = np.arange(len(counts)) - first_lines[:-1].repeat(np.diff(first_lines))
+    return [
+        Lists(sets.values[places], bounds[first_lines]).to_arrow(np.int64),
+        Lists(lines.repeat(counts), bounds[first_lines]).to_arrow(np.int32),
+    ]
 
 
 def _cut(
@@ -188,17 +193,16 @@ def _cut(
     """
     if not matched and not passages:
         return _Cut(None, 0) if text is None else _Cut(_decoded(text), len(text.split()))
-    data = np.frombuffer(text, np.uint8)
-    starts, ends = np.flatnonzero(np.diff(_IS_SPACE.take(data), prepend=True, append=True)).reshape(-1, 2).T
-    lines = np.flatnonzero(data == ord("\n")).searchsorted(starts)
-    shares_run = _in_long_runs(lines, matched, min_words).any()
-    removed = _in_long_runs(lines, later, min_words)
-    paragraphs, paragraph_words = len(np.unique(lines[removed])), np.count_nonzero(removed)
-    for first, stop in passages:
-        removed[first:stop] = True
+    starts, ends = word_edges(text)
+    breaks = np.flatnonzero(np.frombuffer(text, np.uint8) == ord("\n"))
+    bounds = [0, *starts.searchsorted(breaks).tolist(), len(starts)]
+    shares_run = bool(_long_runs(bounds, matched, min_words))
+    runs = _long_runs(bounds, later, min_words)
+    paragraphs, paragraph_words = sum(lines for *_, lines in runs), sum(stop - first for first, stop, _ in runs)
+    removed = _merged([*((first, stop) for first, stop, _ in runs), *map(tuple, passages)])
 
     kept, spans, at, code_points = [], [], 0, 0
-    for first, stop in _runs(removed):
+    for first, stop, _ in removed:
         start, end = starts[first], _SPACE.match(text, ends[stop - 1]).end()
         if first and b"\n" in text[ends[stop - 1] : end] and b"\n" not in text[ends[first - 1] : start]:
             # The rest of a line goes with the space before it, so that the line break stays.
@@ -207,20 +211,26 @@ def _cut(
         before = code_points + len(kept[-1])
         at, code_points = end, before + len(_decoded(text[start:end]))
         spans.append((before, code_points))
-    rest, words = "".join([*kept, _decoded(text[at:])]), np.count_nonzero(removed)
+    rest, words = "".join([*kept, _decoded(text[at:])]), sum(stop - first for first, stop, _ in removed)
     return _Cut(rest, len(starts), words, paragraphs, spans, shares_run, paragraph_words, words - paragraph_words)
 
 
-def _in_long_runs(lines: np.ndarray, chosen: list[int], min_words: int) -> np.ndarray:
-    """Given each word's line, whether it is one of ``min_words`` or more consecutive words in ``chosen`` lines."""
-    inside = np.isin(lines, chosen)
-    for first, stop in _runs(inside):
-        inside[first:stop] = stop - first >= min_words
-    return inside
+def _long_runs(bounds: list[int], chosen: list[int], min_words: int) -> list[tuple[int, int, int]]:
+    """Given the words before each line, the runs of ``chosen`` lines that have ``min_words`` or more."""
+    runs = _merged([(bounds[line], bounds[line + 1]) for line in chosen])
+    return [(first, stop, lines) for first, stop, lines in runs if stop - first >= min_words]
 
 
-def _runs(marked: np.ndarray) -> np.ndarray:
-    return np.flatnonzero(np.diff(marked, prepend=False, append=False)).reshape(-1, 2)
+def _merged(ranges: list[tuple[int, int]]) -> list[tuple[int, int, int]]:
+    """Join the ranges that touch or overlap, in order: first, stop, and how many were joined."""
+    runs = []
+    for first, stop in sorted(ranges):
+        if runs and first <= runs[-1][1]:
+            first, reached, joined = runs.pop()
+            runs.append((first, max(reached, stop), joined + 1))
+        else:
+            runs.append((first, stop, 1))
+    return runs
 
 
 def _decoded(text: bytes) -> str:

@@ -12,12 +12,13 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from threadmill.llm.corpus import KeySet, match_keys
-from threadmill.llm.shingles import run_hashes, word_hashes
-from threadmill.llm.tasks import map_rows, map_texts
+from threadmill.llm.shingles import Lists, hashed_texts, run_hashes, word_hashes
+from threadmill.llm.tasks import HASH_SLICE_BYTES, as_bytes, map_rows, map_text_arrays
 from threadmill.operators.skew import salted_join
 from threadmill.runtime.workspace import materialize
 
@@ -25,6 +26,7 @@ DOCUMENT = ["doc_id", "text_hash"]
 
 STRETCHES = "minimum array<long>, stretch array<long>, start array<int>, windows array<int>, own array<array<int>>"
 _WINDOWS = "doc_id long, text_hash long, window array<long>, start array<int>"
+_RANGES = pa.list_(pa.list_(pa.int32()))
 
 # 2 ** 64 divided by the golden ratio, the usual odd multiplier for mixing bits.
 _MIXER = np.uint64(0x9E3779B97F4A7C15)
@@ -39,9 +41,12 @@ def repeated_windows(rows: DataFrame, width: int, described: DataFrame | None =
 
     A caller that reads the texts anyway can bring each one's :func:`text_stretches` as a ``described`` table.
     """
+
+    def describe(texts: pa.Array) -> list[pa.Array]:
+        return text_stretches(hashed_texts(as_bytes(texts)), width)
+
     if described is None:
-        described = map_texts(rows, lambda texts: (text_stretches(_hashed(text), width) for text in texts), STRETCHES)
-        described = materialize(described)
+        described = materialize(map_text_arrays(rows, describe, STRETCHES, HASH_SLICE_BYTES))
     stretches = _unzipped(described.drop("own"))
     varied = (F.min("stretch") < F.max("stretch")).alias("varied")
     shared = _shared(stretches, "minimum", varied)
@@ -79,7 +84,9 @@ def _single_windows(rows: DataFrame, stretches: DataFrame, width: int) -> DataFr
     def read(holders: Iterator[tuple]) -> Iterator[tuple]:
         for doc_id, text_hash, text, ranges in holders:
             starts = np.concatenate([np.arange(start, start + count, dtype=np.int32) for start, count in ranges])
-            yield doc_id, text_hash, _window_hashes(_half_runs(_hashed(text), width), width)[starts], starts
+            first, stop = min(ranges)[0], max(map(sum, ranges)) + width - 1
+            words = word_hashes(text.lower().split(maxsplit=stop)[first:stop])
+            yield doc_id, text_hash, _window_hashes(_half_runs(words, width), width)[starts - first], starts
 
     wanted = stretches.groupBy(*DOCUMENT).agg(F.collect_set(F.array("start", "windows")).alias("ranges"))
     texts = match_keys(rows, stretches, {"doc_id": rows["doc_id"]}, "semi").join(wanted, DOCUMENT)
@@ -87,18 +94,24 @@ def _single_windows(rows: DataFrame, stretches: DataFrame, width: int) -> DataFr
     return _unzipped(materialize(map_rows(holders, read, _WINDOWS)))
 
 
-def text_stretches(words: np.ndarray, width: int) -> tuple:
-    """For each run of windows with one minimum: that, the sum of their hashes, the first, and their number.
+def text_stretches(words: Lists, width: int) -> list[pa.Array]:
+    """For each text's runs of windows with one minimum: that, the sum of their hashes, the first, and their number.
 
-    Last come the ranges of words in which the text repeats itself. ``words`` are its hashed words.
+    Last come the ranges of words in which each text repeats itself. ``words`` are the texts' hashed words.
     """
-    runs = _half_runs(words, width)
-    if len(runs) < _runs_per_window(width):
-        return [], [], [], [], []
-    minima = _sliding_minimum(runs, _runs_per_window(width)).view(np.int64)
-    bounds = np.flatnonzero(np.concatenate([[True], minima[1:] != minima[:-1], [True]])).astype(np.int32)
-    starts, hashes = bounds[:-1], _window_hashes(runs, width)
-    return minima[starts], np.add.reduceat(hashes, starts), starts, bounds[1:] - starts, _own_repeats(hashes, width)
+    places, bounds = words.heads(np.maximum(words.sizes - width + 1, 0))
+    runs = _half_runs(words.values, width)
+    minima, hashes = _sliding_minimum(runs, _runs_per_window(width))[places], _window_hashes(runs, width)[places]
+    stretches = Lists(minima, bounds).changes()
+    firsts = stretches.values
+    columns = [
+        (minima[firsts], np.int64),
+        (np.add.reduceat(hashes, firsts), np.int64),
+        (firsts - bounds[:-1].repeat(stretches.sizes), np.int32),
+        (np.diff(firsts, append=len(places)), np.int32),
+    ]
+    own = pa.array([_own_repeats(of_text, width) for of_text in Lists(hashes, bounds).split()], _RANGES)
+    return [*(Lists(values, stretches.bounds).to_arrow(dtype) for values, dtype in columns), own]
 
 
 def _own_repeats(hashes: np.ndarray, width: int) -> list[list[int]]:
@@ -115,10 +128,6 @@ def _runs_per_window(width: int) -> int:
     return width - width // 2
 
 
-def _hashed(text: bytes) -> np.ndarray:
-    return word_hashes(text.lower().split())
-
-
 def _half_runs(words: np.ndarray, width: int) -> np.ndarray:
     """Runs are just over half a window long, so that a window's first and last run cover it."""
     return run_hashes(words, width // 2 + 1)

@@ -1,8 +1,15 @@
-"""64-bit hashes of words and of runs of words."""
+"""64-bit hashes of words and of runs of words, for one text or for many at once.
+
+On a text as short as a paragraph, a numpy call costs more than its work. Many texts therefore share one array.
+"""
 
 from __future__ import annotations
 
+from itertools import chain, pairwise
+from typing import NamedTuple
+
 import numpy as np
+import pyarrow as pa
 import xxhash
 
 MAX_WIDTH = 256
@@ -10,6 +17,69 @@ MAX_WIDTH = 256
 _PLACE_WEIGHTS = np.array([xxhash.xxh3_64_intdigest(b"place", seed) | 1 for seed in range(MAX_WIDTH)], np.uint64)
 
 
+class Lists(NamedTuple):
+    """Many lists in one array. List ``n`` is ``values[bounds[n] : bounds[n + 1]]``."""
+
+    values: np.ndarray
+    bounds: np.ndarray
+
+    @property
+    def sizes(self) -> np.ndarray:
+        return np.diff(self.bounds)
+
+    @property
+    def firsts(self) -> np.ndarray:
+        """Where the lists that are not empty start."""
+        return self.bounds[:-1][self.sizes > 0]
+
+    def heads(self, sizes: np.ndarray) -> Lists:
+        """The places in ``values`` of each list's first so many."""
+        bounds = np.concatenate([[0], sizes.cumsum()])
+        return Lists(np.arange(bounds[-1]) + (self.bounds - bounds)[:-1].repeat(sizes), bounds)
+
+    def changes(self) -> Lists:
+        """For each list, the places in ``values`` where a run of equal values starts."""
+        is_new = np.ones(len(self.values), bool)
+        np.not_equal(self.values[1:], self.values[:-1], out=is_new[1:])
+        is_new[self.firsts] = True
+        places = np.flatnonzero(is_new)
+        return Lists(places, places.searchsorted(self.bounds))
+
+    def split(self) -> list[np.ndarray]:
+        return [self.values[start:stop] for start, stop in pairwise(self.bounds.tolist())]
+
+    def to_arrow(self, dtype: type) -> pa.Array:
+        return pa.ListArray.from_arrays(pa.array(self.bounds, pa.int32()), self.values.astype(dtype))
+
+
+def word_edges(text: bytes) -> np.ndarray:
+    """Two rows of byte offsets: where the words between ASCII white space start, and where they end."""
+    data = np.frombuffer(b" %b " % text, np.uint8)
+    is_space = (data == ord(" ")) | ((data >= ord("\t")) & (data <= ord("\r")))
+    return np.flatnonzero(is_space[1:] != is_space[:-1]).reshape(-1, 2).T
+
+
+def word_counts(texts: list[bytes]) -> np.ndarray:
+    starts, _ = word_edges(b" ".join(texts))
+    return np.diff(_words_before(texts, starts))
+
+
+def hashed_texts(texts: list[bytes]) -> Lists:
+    """The hashed words of each text, with A-Z in lower case. A word is hashed once, however often it stands."""
+    joined = b" ".join(texts).lower()
+    starts, ends = word_edges(joined)
+    offsets = np.concatenate([[0], (ends - starts).cumsum()], dtype=np.int64)
+    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(joined.translate(None, b" \t\n\v\f\r"))]
+    words = pa.Array.from_buffers(pa.large_binary(), len(starts), buffers).dictionary_encode()
+    hashes = word_hashes(words.dictionary.to_numpy(zero_copy_only=False).tolist())
+    return Lists(hashes.take(words.indices.to_numpy()), _words_before(texts, starts))
+
+
+def _words_before(texts: list[bytes], starts: np.ndarray) -> np.ndarray:
+    """Given where words start in the texts joined by spaces, their number before each text, and last that of all."""
+    return starts.searchsorted(np.cumsum([0, *map(len, texts)]) + np.arange(len(texts) + 1))
+
+
 def word_hashes(words: list[bytes]) -> np.ndarray:
     return np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
 
@@ -28,3 +98,19 @@ def distinct_runs(hashes: np.ndarray, width: int) -> np.ndarray:
 def shingle_set(text: bytes, width: int) -> np.ndarray:
     """The sorted, distinct shingles of a text with A-Z in lower case."""
     return distinct_runs(word_hashes(text.lower().split()), width)
+
+
+def shingle_sets(words: Lists, width: int) -> Lists:
+    """The :func:`distinct_runs` of each list of hashed words."""
+    sizes = words.sizes
+    runs = np.concatenate([run_hashes(words.values, width), np.zeros(width - 1, np.uint64)])
+    short = words.heads(np.where(sizes < width, sizes, 0))
+    weights = _PLACE_WEIGHTS[short.values - words.bounds[:-1].repeat(short.sizes)]
+    runs[short.values[short.firsts]] = np.add.reduceat(words.values[short.values] * weights, short.firsts)
+
+    places, bounds = words.heads(np.maximum(sizes - width + 1, sizes > 0))
+    shingles = Lists(runs[places], bounds)
+    for found in shingles.split():
+        found.sort()
+    places, bounds = shingles.changes()
+    return Lists(shingles.values[places], bounds)

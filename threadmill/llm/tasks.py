@@ -18,6 +18,9 @@ SLICE_BYTES = 2 * 2**20
 # For work that is done once per distinct word of a slice: the more text, the more often a word is met again.
 WORD_SLICE_BYTES = 40 * 2**20
 
+# For many passes over the hashes of a slice's words, which should stay in the processor's cache.
+HASH_SLICE_BYTES = 2**19
+
 _ROW_BYTES = 256
 _OUTPUT_ROWS = 1024
 
