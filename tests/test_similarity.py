@@ -61,6 +61,26 @@ def test_pairs_stay_within_small_and_crowded_scopes(spark):
     assert tuples(found.select("left_id", "right_id", "shared_tokens")) == expected
 
 
+@pytest.mark.parametrize("tile_size, indexed_scopes", [(500, []), (30, [0]), (2, [0, 1])])
+def test_only_scopes_with_more_pairs_than_a_tile_are_indexed(spark, monkeypatch, tile_size, indexed_scopes):
+    texts = made_up_texts(110, 40)
+    scope = {key: 0 if key < 70 else 1 if key < 100 else 2 for key, _ in texts}
+    rows = [(key, scope[key], text) for key, text in texts + texts[:9]]
+    odd = [(None, 1, "w0 w1 w2"), (500, 1, "x y z"), (500, 1, "x y z again"), (501, None, "w0 w1 w2")]
+    rows = spark.createDataFrame(rows + odd, "id bigint, post int, text string").coalesce(1)
+    indexed, by_index = [], similarity._pairs_by_index
+
+    def watched(texts, *arguments):
+        indexed.extend(post for (post,) in tuples(texts.select("post").distinct()))
+        return by_index(texts, *arguments)
+
+    monkeypatch.setattr(similarity, "_pairs_by_index", watched)
+    found = shared_token_pairs_within(rows, "post", "id", "text", Overlap(3, max_block=20, tile_size=tile_size))
+    expected = [pair for pair in matches(texts, 3) if scope[pair[0]] == scope[pair[1]]]
+    assert tuples(found.select("left_id", "right_id", "shared_tokens")) == expected
+    assert indexed == indexed_scopes
+
+
 @pytest.mark.parametrize("route", ["combinations", "long", "mixed"])
 def test_groups_equal_brute_force(spark, route):
     texts = made_up_texts(120, 900)

similar_comments_within_post: compare mid-sized threads in place

Symptom: The query shuffled about six times as many bytes as its input holds.
Evidence: Every post with over 48 comments went through the token index, which shuffles each token, each candidate pair, and a text's tokens with each pair. That last join alone wrote 92 MB.
Fix: A post with no more pairs than one tile of the index (707 comments) is shuffled once and compared where its comments meet. Larger posts still use the index, so the work of one group stays bounded.
Effect: at 1 GB of input CPU 1007 -> 563 s, shuffle 4.69 -> 0.65 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 0.67 GB, longest task 19 -> 32 s, peak JVM execution memory of a task 513 -> 38 MB; at 6 GB of input CPU 3300 -> 2071 s, shuffle 28.91 -> 3.92 GB, spill 0.00 -> 0.00 GB, read 7.24 -> 4.01 GB, longest task 22 -> 34 s, peak JVM execution memory of a task 336 -> 50 MB.

@@ -19,6 +19,7 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import reduce
 from itertools import combinations
+from math import isqrt
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -64,21 +65,25 @@ def shared_token_pairs_within(
 ) -> DataFrame:
     """Like :func:`shared_token_pairs`, among the rows with the same non-null ``scope``. Copies count once.
 
-    A scope that is no larger than a block is a block already, and needs no index.
+    A scope with no more pairs than a block or a tile needs no index: its texts are shuffled once and compared where
+    they meet, whereas the index shuffles every token, every candidate pair, and a text's tokens with each pair.
     """
     rows = rows.where(present(scope, text))
     crowded = count_by(rows, [scope], "_size").where(F.col("_size") > overlap.max_block)
     sized = lookup_join(rows, crowded, scope, "left")
 
-    indexed = _tokenized(sized.where("_size is not null").select(*rows.columns).distinct(), key, text)
+    needs_index = F.zeroifnull("_size") > isqrt(2 * overlap.tile_size**2)
+    indexed = _tokenized(sized.where(needs_index).select(*rows.columns).distinct(), key, text)
 
     def tokenize(row: Column) -> Column:
         return row.withField("_tokens", F.array_distinct(tokens(row[text]))).dropFields(text)
 
-    small = sized.where("_size is null").groupBy(scope)
+    small = sized.where(~needs_index).groupBy(scope, F.isnotnull("_size").alias("crowded"))
     blocks = small.agg(F.transform(sorted_list(F.struct(*rows.columns), key, distinct=True), tokenize).alias("members"))
     fields = [*rows.drop(text).columns, "_tokens"]
-    direct = _pair_up(blocks).selectExpr(
+    # As in the index, the rows of a crowded scope pair only if both have a key and the keys differ.
+    pairs = _pair_up(blocks, "crowded").where(~F.col("crowded") | (F.col("a")[key] < F.col("b")[key]))
+    direct = pairs.selectExpr(
         *(f"{member}.`{name}` as `{side}{name}`" for member, side in zip("ab", _SIDES) for name in fields)
     )
     return _pairs_by_index(indexed, overlap, scope).unionByName(_keep_matches(direct, overlap))
@@ -149,10 +154,11 @@ def _pairs_in_small_blocks(postings: DataFrame, member: str = "_doc") -> DataFra
     return _pair_up(postings.groupBy("block").agg(F.collect_list(member).alias("members")))
 
 
-def _pair_up(blocks: DataFrame) -> DataFrame:
+def _pair_up(blocks: DataFrame, *carried: str) -> DataFrame:
     """Each earlier ``a`` with each later ``b`` among the ``members`` of a block of bounded size."""
-    later = blocks.selectExpr("members", "posexplode_outer(members) as (place, b)").where("place > 0")
-    return later.selectExpr("*", "explode(sequence(0, place - 1)) as earlier").selectExpr("members[earlier] as a", "b")
+    later = blocks.selectExpr(*carried, "members", "posexplode_outer(members) as (place, b)").where("place > 0")
+    pairs = later.selectExpr("*", "explode(sequence(0, place - 1)) as earlier")
+    return pairs.selectExpr(*carried, "members[earlier] as a", "b")
 
 
 def _combinations(common: DataFrame, overlap: Overlap) -> DataFrame:
