@@ -118,6 +118,25 @@ def test_the_state_of_a_hot_post_is_spread_over_however_many_partitions(spark, t
         assert fullest < 1.4 * 9_000 / partitions
 
 
+def test_a_backlog_copies_quiet_posts_once_and_later_comments_still_find_them(spark, tmp_path, out):
+    posts, comments = (table_path(str(tmp_path), name) for name in ("posts", "comments"))
+    noon = "timestamp_ntz'2012-01-01 12:00:00' as creation_date"
+    spark.range(499).selectExpr("id", noon).write.parquet(posts)
+    backlog = spark.range(5_000).selectExpr("id", "id % 500 as post_id", noon)
+    backlog.union(backlog.limit(50)).union(spark.sql(f"select 5000L, null, {noon}")).write.parquet(comments)
+    with configured(spark, {"spark.sql.shuffle.partitions": "2"}):
+        assert routing.stream_post_comment_join_job(spark, posts, comments, out)["matches"] == 4_990
+        piece = routing._piece(spark, comments, str(tmp_path / "unused"), None)
+        assert backlog.withColumnRenamed("id", "comment_id").select(piece).distinct().count() < 700
+
+        spark.range(499, 500).selectExpr("id", noon).write.mode("append").parquet(posts)
+        spark.range(4_500, 6_000).selectExpr("id", "id % 500 as post_id", noon).write.mode("append").parquet(comments)
+        routing.stream_post_comment_join_job(spark, posts, comments, out)
+    assert tuples(routing.early_comments(spark, out).select("comment_id", "post_id")) == [
+        (comment, comment % 500) for comment in range(6_000)
+    ]
+
+
 def test_arriving_text_files_are_loaded_and_broken_lines_set_aside(spark, tmp_path, out):
     # Made up, and cut off on purpose.
     broken = '<row Id="2" Te'

stream_post_comment_join: copy quiet posts once in a backfill

Symptom: Most of the CPU went into state operations on copies of posts.
Evidence: Every post's comments were spread over 96 pieces, so 655,850 comments made 595,612 requests for a copy, each of which passed through three stateful operators.
Fix: A first run that works off a table and stops finds the busy posts in one pass over post_id, in bounded memory. Those are spread as before and every other post is one piece. Resumed and continuous runs, and dump files, still spread every post.
Effect: at 1 GB of input CPU 1457 -> 1168 s, shuffle 0.85 -> 0.49 GB, spill 0.00 -> 0.00 GB, read 0.42 -> 0.36 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 5885 -> 3529 s, shuffle 5.08 -> 2.87 GB, spill 0.00 -> 0.00 GB, read 2.53 -> 2.16 GB, longest task 18 -> 12 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 1 GB of input CPU 1469 -> 1153 s, shuffle 0.78 -> 0.47 GB, spill 0.00 -> 0.00 GB, read 0.38 -> 0.33 GB, longest task 13 -> 7 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from threadmill.functions import evaluated_once, present
@@ -11,9 +11,11 @@ from threadmill.operators.joins import lookup_join
 from threadmill.operators.nesting import sorted_list
 from threadmill.plans.layout.folders import bin_names, bin_posts
 from threadmill.runtime.counters import Report
+from threadmill.runtime.files import exists, first_file
 from threadmill.runtime.sizing import fits_broadcast
 from threadmill.runtime.workspace import scratch_path
 from threadmill.schemas import COMMENTS, POSTS, USERS
+from threadmill.sources.discovery import discover
 from threadmill.sources.dumps import read_entity
 from threadmill.sources.lines import read_words
 from threadmill.sources.tables import table_path
@@ -32,6 +34,9 @@ MAX_INLINE_WORDS = 5_000
 # A busy post's comments are kept in this many pieces per state partition. It is part of a checkpoint's layout.
 _PIECES_PER_PARTITION = 8
 
+# The least share of the rows that Spark's search for frequent items can be asked for.
+_LEAST_SUPPORT = 1e-4
+
 _ALERTS = (
     "comment_id bigint, post_id bigint, user_id bigint, creation_date timestamp_ntz, "
     "hot_tokens array<string>, reputation bigint"
@@ -111,20 +116,44 @@ def stream_hot_comment_alerts(spark: SparkSession, tables: str) -> DataFrame:
     return alerts(spark, output)
 
 
+def _busy_posts(spark: SparkSession, comments: str, share: float) -> list[int] | None:
+    """At most ``1 / share`` posts, among them all that have more than this share of the comments in a table.
+
+    None if nothing has arrived, or only dump lines, which would have to be parsed once more.
+    """
+    if first_file(spark, comments) is None or (source := discover(spark, comments, COMMENTS)).has_lines:
+        return None
+    arrived = source.as_entity(source.table, COMMENTS).where(present("post_id"))
+    return arrived.freqItems(["post_id"], max(share, _LEAST_SUPPORT)).first()[0]
+
+
+def _piece(spark: SparkSession, comments: str, output: str, every: str | None) -> Column:
+    """The piece of its post that a comment is kept in. Any choice gives the same matches, so runs may differ.
+
+    A first run that stops after the backlog can see which posts are busy, and keeps each of the others in one piece.
+    Any other run takes every post for busy: it would have to foresee its comments, or read all earlier ones again.
+    """
+    pieces = _PIECES_PER_PARTITION * state_partitions(spark, output)
+    number = F.pmod(F.hash("comment_id"), F.lit(pieces))
+    is_backfill = every is None and not exists(spark, f"{output}/checkpoint")
+    if is_backfill and (busy := _busy_posts(spark, comments, 1 / pieces)) is not None:
+        number = F.when(F.col("post_id").isin(busy), number).otherwise(0)
+    return F.concat_ws("/", "post_id", number)
+
+
 def stream_post_comment_join_job(
     spark: SparkSession, posts: str, comments: str, output: str, every: str | None = None
 ) -> Report:
     """Append each comment that was made within a day of its post, whichever of the two arrives first.
 
-    A post's comments are spread over all state partitions, in pieces. The first comment of each piece asks for a
-    copy of the post, so a busy post is copied everywhere and a quiet one only as often as it has comments.
+    A busy post's comments are spread over all state partitions, in pieces. The first comment of each piece asks for
+    a copy of the post, so a busy post is copied everywhere and a quiet one at most as often as it has comments.
     """
     posted = entity_stream(spark, posts, POSTS).where(present("creation_date"))
     posted = posted.selectExpr("id as post_id", "owner_user_id", "creation_date as post_time")
     commented = entity_stream(spark, comments, COMMENTS).where(present("post_id", "creation_date"))
     commented = commented.selectExpr("id as comment_id", "post_id", "user_id", "creation_date as comment_time")
-    pieces = _PIECES_PER_PARTITION * state_partitions(spark, output)
-    commented = commented.withColumn("piece", F.concat_ws("/", "post_id", F.pmod(F.hash("comment_id"), F.lit(pieces))))
+    commented = commented.withColumn("piece", _piece(spark, comments, output, every))
     copies = drop_redeliveries(commented.select("piece", "post_id"), "piece").join(posted, "post_id").drop("post_id")
     matches = (
         drop_redeliveries(commented, "comment_id")
