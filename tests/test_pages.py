@@ -14,6 +14,7 @@ from tests.support import (
     assert_same_rows,
     duck,
     largest_share,
+    plan,
     read_text,
     row,
     tuples,
@@ -115,6 +116,29 @@ def test_an_archive_restores_every_record_in_any_order_of_its_lines(spark, files
     ]
 
 
+def test_parsed_pages_are_read_once_for_the_rows_they_give(spark, files):
+    restored = plan(restored_records(spark, f"{files}/question_pages"))
+    assert restored.count(") Scan parquet") == 1
+    assert "Union" not in plan(read_nested_posts(spark, f"{files}/post_pages", "id"))
+
+
+def test_posts_that_go_on_or_lack_values_are_restored_once(spark, tmp_path):
+    lines = [
+        '<question Id="1" PartNo="1" PartCount="2" Score="4" Title="t"><comments/><answers Id="2"/></question>',
+        '<question Id="1" PartNo="2" PartCount="2"><answers Id="2" CommentsBefore="0"><comments/></answers></question>',
+        '<question Id="3"><answers/></question>',
+    ]
+    restored = restored_records(spark, write_text(tmp_path / "in" / "0.xml", lines + lines[:1]))
+    assert tuples(restored.select("question_id", "post_id", "comment_no", "kind", "id", "score", "title")) == [
+        (1, 1, 0, "question", 1, 4, "t"),
+        (1, 1, 1, "comment", None, None, None),
+        (1, 2, 0, "answer", 2, None, None),
+        (1, 2, 1, "comment", None, None, None),
+        (3, None, 0, "answer", None, None, None),
+        (3, 3, 0, "question", 3, None, None),
+    ]
+
+
 def test_the_restored_values_are_those_of_the_dumps(spark, threads, out):
     restore_paged_archive_job(spark, *(table_path(threads, name) for name in ("post_dump", "comment_dump")), out)
     assert_matches_sql(spark.read.parquet(f"{out}/restored"), "restore_paged_archive", threads)

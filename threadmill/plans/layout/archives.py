@@ -42,21 +42,24 @@ def restored_records(spark: SparkSession, questions: str, counters: Counters | N
     """
     columns = *_SHARED, "owner_user_id", "title", "body", "children"
     elements = read_nested_questions(spark, questions, *columns, counters=counters)
-    posts = elements.where("is_start").selectExpr(
+    post = F.struct("is_start", "is_question", *_SHARED, "owner_user_id", "title", "body").alias("post")
+    comment = COMMENTS.only(*_SHARED, "user_id", "text")
+
+    # An empty first child stands for the post itself, so one pass gives a post and its comments.
+    elements = elements.withColumn("children", F.array_prepend("children", F.lit(None)))
+    parent = "question_id", F.col("id").alias("post_id"), post, "comments_before", *_PAGE
+    records = flatten_children(elements, comment, *parent).selectExpr("*", "child_no = comments_before + 1 as is_post")
+    return records.where("post.is_start or not is_post").selectExpr(
         "question_id",
-        "id as post_id",
-        "0L as comment_no",
-        "if(is_question, 'question', 'answer') as kind",
-        *_SHARED,
-        "owner_user_id as user_id",
-        "title",
-        "body as text",
+        "post_id",
+        "if(is_post, 0, child_no - 1) as comment_no",
+        "case when not is_post then 'comment' when post.is_question then 'question' else 'answer' end as kind",
+        *(f"if(is_post, post.{name}, {name}) as {name}" for name in _SHARED),
+        "if(is_post, post.owner_user_id, user_id) as user_id",
+        "if(is_post, post.title, null) as title",
+        "if(is_post, post.body, text) as text",
         *_PAGE,
     )
-    comment = COMMENTS.only(*_SHARED, "user_id", "text")
-    comments = flatten_children(elements, comment, "question_id", F.col("id").alias("post_id"), *_PAGE)
-    comments = comments.withColumnRenamed("child_no", "comment_no").withColumn("kind", F.lit("comment"))
-    return posts.unionByName(comments, allowMissingColumns=True)
 
 
 def restore_paged_archive(spark: SparkSession, tables: str, page_size: int = ARCHIVE_PAGE_SIZE) -> DataFrame:

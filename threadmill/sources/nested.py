@@ -16,7 +16,7 @@ from threadmill.functions import evaluated_once, xml
 from threadmill.functions.text import trimmed
 from threadmill.operators.numbering import running_totals
 from threadmill.runtime.counters import Counters
-from threadmill.runtime.workspace import materialize
+from threadmill.runtime.workspace import materialize_measured
 from threadmill.schemas import POSTS, Entity
 from threadmill.sources.dumps import FRAMING, MALFORMED, RECORD, count_kinds
 from threadmill.sources.lines import read_lines
@@ -124,13 +124,15 @@ def read_nested_posts(spark: SparkSession, path: str, *columns: str, counters: C
 
     if not promised and lines.where(F.col("line").rlike(MARK_SIGNS)).isEmpty():
         return whole(records)
-    records = materialize(records)
+    records, found = materialize_measured(records, pages=F.count_if(is_page()))
     pages = records.where(is_page()).selectExpr("_id as id", "part_no", "part_count", "line_no", "comments")
     pages = complete_pages(pages, "post", promised).withColumn("first_line", F.expr("if(part_no = 1, line_no, 0)"))
     placed = running_totals(pages, ["id"], ["part_no"], ["comments", "first_line"])
     paged = placed.join(records.select("line_no", F.struct(*columns).alias("_post")), "line_no")
-    paged = paged.select("first_line_total", "part_no", "part_count", "comments_before", "comments_total", "_post.*")
-    return whole(records.where(~is_page())).union(paged)
+    paged = paged.selectExpr(
+        "first_line_total as line_no", "part_no", "part_count", "comments_before", "comments_total", "_post.*"
+    )
+    return paged if found["pages"] == found["rows"] else whole(records.where(~is_page())).union(paged)
 
 
 def question_records(lines: DataFrame, counters: Counters | None = None) -> DataFrame:
@@ -168,10 +170,11 @@ def read_nested_questions(spark: SparkSession, path: str, *columns: str, counter
     elements = elements.selectExpr("*", *xml.typed_columns_sql("attributes", PAGE_MARKS.only("comments_before")))
     roles = "_place = 0 as is_question", "if(_place = 0, part_no = 1, comments_before is null) as is_start"
     page = "line_no", "question_id", "part_no", "part_count"
-    elements = materialize(elements.selectExpr(*page, *roles, "coalesce(comments_before, 0) comments_before", *columns))
+    elements = elements.selectExpr(*page, *roles, "coalesce(comments_before, 0) comments_before", *columns)
+    elements, found = materialize_measured(elements, pages=F.count_if("is_question"))
     pages = elements.where("is_question").select(*page).withColumnRenamed("question_id", "id")
     current = complete_pages(pages, "question", pages_written(spark, path))
-    return elements if current.count() == pages.count() else elements.join(current, "line_no", "semi")
+    return elements if current.count() == found["pages"] else elements.join(current, "line_no", "semi")
 
 
 def flatten_children(records: DataFrame, entity: Entity, *parent_columns) -> DataFrame:
